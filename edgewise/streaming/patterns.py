@@ -1,0 +1,117 @@
+"""Patterns in time, matched continuously over a stream of links.
+
+The links so far are kept in the table ``links``. A batch reads back only those near its own in time.
+"""
+
+from __future__ import annotations
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from edgewise.functions.times import bucket, from_micros, micros_in, to_micros
+from edgewise.plans.scratch import stage
+from edgewise.plans.skew import lookup
+from edgewise.sources.store import Draft, Store
+from edgewise.streaming.batches import record_unseen
+
+_BURST = ["src_id", "first", "last", "link_count", "receivers"]
+
+
+def update_replies(within: timedelta, draft: Draft, links: DataFrame) -> None:
+    """Append to ``replies`` each link and a link back that follows it within the given time.
+
+    A match is found in the batch that brings the later arriving of its two links, so only once.
+    """
+    width = micros_in(within)
+    history = draft.read("links") if "links" in draft else None
+    fresh = record_unseen(draft, "links", _timed(links).where("src_id != dst_id"), "link_id")
+    matches = _replies(fresh, fresh, width)
+    if history is not None:
+        earlier = _around(history, fresh, "at", "at", width)
+        matches = _replies(fresh, fresh.union(earlier), width).union(_replies(earlier, fresh, width))
+    draft.append("replies", matches)
+
+
+def _replies(links: DataFrame, replies: DataFrame, width: int) -> DataFrame:
+    """Joined on the period as well, so a busy pair's links meet only those close in time."""
+    asked = links.withColumn("period", F.explode(F.array(bucket("at", width), bucket("at", width) + 1)))
+    answers = replies.selectExpr("link_id reply_id", "dst_id src_id", "src_id dst_id", "at reply_at")
+    return (
+        asked.join(answers.withColumn("period", bucket("reply_at", width)), ["src_id", "dst_id", "period"])
+        .selectExpr("link_id", "reply_id", "src_id", "dst_id", "reply_at - at AS delay_micros")
+        .where(f"delay_micros BETWEEN 1 AND {width}")
+    )
+
+
+def update_bursts(gap: timedelta, fewest_receivers: int, draft: Draft, links: DataFrame) -> None:
+    """Keep each sender's ``bursts``, and as ``alerts`` those that reach enough receivers.
+
+    A burst ends at a pause longer than ``gap``. The stored bursts that new links may extend or join
+    are withdrawn, by adding them again with the opposite sign, and are built anew from their links.
+    """
+    width = micros_in(gap)
+    fresh = record_unseen(draft, "links", _timed(links), "link_id")
+    if "bursts" not in draft:
+        changes = _bursts(fresh, width)
+    else:
+        spans = _spans(fresh.selectExpr("src_id", "at AS first", "at AS last"))
+        stored = _around(draft.read("bursts", _cancel), fresh, "first", "last", width)
+        near = f"last >= since - {width} AND first <= until + {width}"
+        touched = stage(lookup(stored, spans, "src_id").where(near).select(*_BURST))
+        spans = stage(_spans(spans.toDF(*_BURST[:3]).union(touched.select(*_BURST[:3]))))
+        history = _around(draft.read("links"), spans.selectExpr("explode(array(since, until)) at"), "at", "at", 0)
+        affected = history.join(spans, "src_id").where("at BETWEEN since AND until")
+        changes = _bursts(affected, width).unionByName(touched.selectExpr("*", "-1L AS sign"))
+    changes = draft.merge("bursts", changes, _cancel)
+    draft.merge("alerts", changes.where(f"receivers >= {fewest_receivers}"), _cancel)
+
+
+def read_alerts(store: Store) -> DataFrame:
+    return store.read("alerts", _cancel).select(
+        "src_id",
+        from_micros("first").alias("first_at"),
+        from_micros("last").alias("last_at"),
+        "link_count",
+        "receivers",
+    )
+
+
+def _bursts(links: DataFrame, width: int) -> DataFrame:
+    """A sender's links in one period of the gap's length always belong to the same burst.
+
+    So the window runs over periods, of which even the busiest sender has only so many a day.
+    """
+    links = links.withColumn("period", bucket("at", width))
+    periods = links.groupBy("src_id", "period").agg(F.expr("min(at) opens"), F.expr("max(at) closes"))
+    by_time = "OVER (PARTITION BY src_id ORDER BY period)"
+    starts = periods.selectExpr(
+        "*", f"if(opens - lag(closes) {by_time} <= {width}, NULL, opens) AS begins"
+    ).selectExpr("src_id", "period", f"max(begins) {by_time} AS first")
+    return (
+        links.join(starts, ["src_id", "period"])
+        .groupBy("src_id", "first")
+        .agg(F.expr("max(at) last"), F.expr("count(1) link_count"), F.expr("count(DISTINCT dst_id) receivers"))
+        .selectExpr("*", "1L AS sign")
+    )
+
+
+def _cancel(bursts: DataFrame) -> DataFrame:
+    return bursts.groupBy(*_BURST).agg(F.sum("sign").alias("sign")).where("sign != 0")
+
+
+def _spans(intervals: DataFrame) -> DataFrame:
+    return intervals.groupBy("src_id").agg(F.expr("min(first) AS since"), F.expr("max(last) AS until"))
+
+
+def _timed(links: DataFrame) -> DataFrame:
+    return links.select("link_id", "src_id", "dst_id", to_micros("created_at").alias("at")).dropna()
+
+
+def _around(rows: DataFrame, times: DataFrame, first: str, last: str, margin: int) -> DataFrame:
+    """The rows whose interval comes near the range of ``at``, by a filter that reaches the scan."""
+    low, high = times.selectExpr("min(at)", "max(at)").first()
+    if low is None:
+        return rows.limit(0)
+    return rows.where(f"{last} >= {low - margin}L AND {first} <= {high + margin}L")
