@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgewise.plans.network import both_ways, gather, network_of
-from edgewise.plans.scratch import stage
+from edgewise.plans.scratch import save, stage
 from edgewise.plans.skew import lookup
 from edgewise.session import task_count
 
@@ -74,28 +74,31 @@ def _contract(arcs: DataFrame, moved: DataFrame) -> DataFrame:
 
 
 def _move_vertices(arcs: DataFrame, level: int, sweeps: int) -> DataFrame:
-    """Arcs carry their receiver's degree, so that a hub's options are scored where they lie."""
-    degrees = arcs.groupBy(F.col("src").alias("dst")).agg(F.sum("weight").alias("degree"))
-    with network_of(lookup(arcs, degrees, "dst")) as network:
-        start = network.out_totals(community="max(id)", degree="sum(weight)")
-        state = network.advance(start, total="sum(degree)")
-        total = state.metrics["total"]
-        gain = f"weight - degree / {total}D * (volume - if(stays, degree, 0))"
-        best = f"max(struct({gain}, stays, xxhash64(community), community)).community"
-        option = ["id", "degree", "community", "volume"]
-        for sweep in range(sweeps if total else 0):
-            vertices = _with_volume(state.rows)
+    """Arcs carry their receiver's degree, so that a hub's options are scored where they lie.
+
+    Every vertex gets one self-loop without weight, over which it hears of the option to stay.
+    """
+    degrees = save(
+        arcs.groupBy("dst").agg(F.sum("weight").alias("degree")), total="coalesce(sum(degree), 0)"
+    )
+    between = arcs.where("src != dst").join(degrees.rows, "dst")
+    loops = degrees.rows.selectExpr("*", "dst AS src", "0L AS weight")
+    gain = f"weight - degree / {degrees.metrics['total']}D * (volume - if(stays, degree, 0))"
+    best = f"max(struct({gain}, stays, xxhash64(community), community)).community"
+    vertices = degrees.rows.selectExpr("dst AS id", "dst AS community", "degree AS volume")
+    state = vertices
+    with network_of(between.unionByName(loops)) as network:
+        for sweep in range(sweeps):
             may_move = f"pmod(xxhash64(id, '{level}/{sweep}'), {_ONE_SITS_OUT_OF}) > 0"
             options = (
-                network.send(vertices.drop("degree"))
-                .where(f"src != id AND {may_move}")
-                .selectExpr(*option, "weight", "false AS stays")
-                .union(vertices.selectExpr(*option, "0L", "true"))
-                .groupBy(*option)
-                .agg(F.expr("sum(weight) AS weight"), F.expr("bool_or(stays) AS stays"))
+                network.send(vertices)
+                .where(f"src = id OR {may_move}")
+                .groupBy("id", "degree", "community", "volume")
+                .agg(F.expr("sum(weight) AS weight"), F.expr("bool_or(src = id) AS stays"))
             )
-            state = network.advance(gather(options, community=best, degree="max(degree)"))
-    return state.rows.select("id", "community")
+            state = network.advance(gather(options, community=best, degree="max(degree)")).rows
+            vertices = _with_volume(state).drop("degree")
+    return state.select("id", "community")
 
 
 def _with_volume(vertices: DataFrame) -> DataFrame:

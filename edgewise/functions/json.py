@@ -31,8 +31,9 @@ def with_object(rows: DataFrame, name: str, text: Column | str) -> DataFrame:
     sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
     parsed = F.when(text.rlike(r"\A[ \t\r\n]*\{"), F.try_parse_json(sealed))
     whole = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
+    # Filters are not pushed through a generator, so a later one doesn't parse the text again.
     return (
-        rows.withColumn("_sealed", parsed)
+        rows.withColumn("_sealed", F.explode(F.array(parsed)))
         .withColumn(name, F.when(whole, F.try_variant_get("_sealed", "$[0]", "variant")))
         .drop("_sealed")
     )
@@ -87,5 +88,15 @@ def to_text(value: Column) -> Column:
     return F.to_json(value, JSON_OPTIONS)
 
 
+def value_text(value: Column) -> Column:
+    """Any value as JSON text, null included."""
+    return F.regexp_replace(to_text(F.array(value)), r"\A\[|\]\z", "")
+
+
+def wrapped(name: str, text: Column | str) -> Column:
+    """The JSON object with one member, named by a column, whose value is given as JSON text."""
+    return F.concat(F.lit("{"), value_text(F.col(name)), F.lit(":"), text, F.lit("}"))
+
+
 def _only(value: Column | str, sql_type: str) -> Column:
     return F.when(F.schema_of_variant(value) == sql_type, F.try_variant_get(value, "$", sql_type))

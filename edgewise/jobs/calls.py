@@ -13,6 +13,7 @@ from edgewise.plans.frames import union_all
 from edgewise.sources.films import CAPTION, film_graph
 from edgewise.sources.store import Output, Store, publish
 from edgewise.sources.tables import Source, open_tables, small_frame
+from edgewise.statements.answers import answer_calls
 
 _CALLS = f"calls AS (SELECT DISTINCT *, {json_object('parameters')} AS given FROM query_calls)"
 
@@ -51,6 +52,25 @@ WHERE city = 'Velmarrow' AND release_year >= 2005
 """
 
 
+def run_cypher_text(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
+    """Answer the logged Cypher calls, and return a result or error envelope for each.
+
+    ``statements.forms`` lists the statements that can be answered; any other gets the error type
+    'UnsupportedQuery'. ``statements.answers.read_records`` reads the results' rows.
+    """
+    return _answer(film_graph(spark, source), "cypher", output)
+
+
+def run_gremlin_text(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
+    """Answer the logged Gremlin calls, in the same way as ``run_cypher_text``."""
+    return _answer(film_graph(spark, source), "gremlin", output)
+
+
+def _answer(graph: PropertyGraph, language: str, output: Output) -> DataFrame:
+    with Store(graph.spark, output).commit() as draft:
+        return answer_calls(graph, graph.tables["query_calls"], language, draft)
+
+
 def screen_query_calls(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Sort calls into the tables ``gremlin``, ``cypher`` and ``rejected``, with JSON ``errors``."""
     screened = calls.screen(open_tables(spark, source)["query_calls"])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgewise.algorithms import centrality
-from edgewise.operators.topology import arcs_of, attached_edges, vertex_keys
+from edgewise.operators.topology import Numbering, arcs_of, attached_edges, vertex_keys
 from edgewise.plans.frames import union_all
 from edgewise.plans.network import both_ways
 from edgewise.plans.scratch import stage
@@ -24,10 +24,13 @@ def pagerank(spark: SparkSession, source: Source, iterations: int = 20) -> DataF
 def personalized_pagerank(spark: SparkSession, source: Source, iterations: int = 20) -> DataFrame:
     """Rank people and movies by their closeness to verified people, over cast and crew credits."""
     graph = film_graph(spark, source)
-    credits = union_all(attached_edges(graph, credit) for credit in ("ACTED_IN", "DIRECTED"))
-    ties = credits.groupBy("start_id", "end_id").count().toDF("src", "dst", "weight")
-    vertices = graph.vertices().selectExpr("id", "if(verified, 1, 0) AS restart")
-    return centrality.pagerank(vertices, both_ways(ties), iterations)
+    numbering = Numbering(graph)
+    credits = (attached_edges(graph, credit) for credit in ("ACTED_IN", "DIRECTED"))
+    ties = union_all(map(numbering.arcs, credits)).groupBy("src", "dst").count()
+    arcs = both_ways(ties.withColumnRenamed("count", "weight"))
+    vertices = graph.vertices().select(numbering.number("label", "key"), F.expr("if(verified, 1, 0)"))
+    scores = centrality.pagerank(vertices.toDF("id", "restart"), arcs, iterations)
+    return scores.withColumn("id", numbering.text_id("id"))
 
 
 def landmark_betweenness(spark: SparkSession, source: Source, landmarks: int = 8) -> DataFrame:

@@ -37,7 +37,8 @@ _ENTRIES = f"""fetches AS (
 
 def read_schema_documents(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Flatten the documents into a ``catalog``, and put unreadable fetches into ``quarantine``."""
-    entries = documents.document_entries(open_tables(spark, source)["schema_documents"])
+    fetches = open_tables(spark, source).spread("schema_documents", "fetch_id")
+    entries = documents.document_entries(fetches)
     fetch = ["fetch_id", "graph_name", "fetched_at"]
     entry = ["kind", "entry_no", "label", "elements", "properties"]
     store = Store(spark, output)
@@ -97,7 +98,7 @@ FROM newest WHERE document IS NULL AND graph_name <> 'films'
 
 def schema_drift(spark: SparkSession, source: Source) -> DataFrame:
     """Find the labels and properties that came or went between a graph's successive documents."""
-    return documents.drift(open_tables(spark, source)["schema_documents"])
+    return documents.drift(open_tables(spark, source).spread("schema_documents", "fetch_id"))
 
 
 SCHEMA_DRIFT_SQL = f"""

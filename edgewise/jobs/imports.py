@@ -19,7 +19,8 @@ VERTEX_EXPORT_SCHEMA = (
 
 def convert_raw_records(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Convert raw records to plain JSON ``records``, with ``row_counts`` and a ``quarantine``."""
-    converted = records.convert_records(open_tables(spark, source)["raw_records"])
+    raw = open_tables(spark, source).spread("raw_records", "record_id")
+    converted = records.convert_records(raw)
     keys, results = ["record_id", "result_id"], ["converted", "nodes", "relationships", "paths"]
     line = F.format_string('{"record_id":%s,"result_id":%s,"record":%s}', *keys, "converted")
     store = Store(spark, output)
@@ -41,7 +42,8 @@ def convert_raw_records(spark: SparkSession, source: Source, output: Output = No
 
 def graph_from_raw_records(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Rebuild the tables ``nodes`` and ``relationships`` from the elements inside raw records."""
-    elements = records.extract_elements(open_tables(spark, source)["raw_records"])
+    raw = open_tables(spark, source).spread("raw_records", "record_id")
+    elements = records.extract_elements(raw)
     tables = {"nodes": elements.drop("start_id", "end_id").columns, "relationships": elements.columns}
     store = Store(spark, output)
     with store.commit() as draft:

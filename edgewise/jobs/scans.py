@@ -169,10 +169,11 @@ GROUP BY ALL
 
 def json_property_entries(spark: SparkSession, source: Source) -> DataFrame:
     """Turn each person's JSON profile into one typed row per member."""
-    return json_properties.member_rows(open_tables(spark, source)["people"], "person_id", "profile")
+    people = open_tables(spark, source).spread("people", "person_id")
+    return json_properties.member_rows(people, "person_id", "profile")
 
 
 def json_property_schema(spark: SparkSession, source: Source) -> DataFrame:
     """Find every nested path and type in the JSON profiles, and how many people have it."""
-    counts = json_properties.path_counts(open_tables(spark, source)["people"], "profile")
-    return counts.withColumnRenamed("count", "vertices")
+    people = open_tables(spark, source).spread("people", "person_id")
+    return json_properties.path_counts(people, "profile").withColumnRenamed("count", "vertices")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -14,11 +15,13 @@ from pyspark.sql import functions as F
 
 from edgewise.functions.values import json_safe
 from edgewise.graph import PropertyGraph
+from edgewise.operators.calls import LANGUAGES
 from edgewise.operators.traversal import EdgeTraversal, Traversal, VertexTraversal
 from edgewise.plans.frames import quoted
 from edgewise.plans.scratch import observe
 from edgewise.sources.store import Draft, Output, Store
 from edgewise.sources.tables import small_frame
+from edgewise.statements.answers import answer_calls, read_records
 
 Query = str | Callable[..., DataFrame | Traversal]
 
@@ -30,6 +33,14 @@ _METADATA_TYPES = {
 }
 
 
+class RefusedQuery(Exception):
+    """Query text that was not run, with the type of error that says why."""
+
+    def __init__(self, message: str, error_type: str) -> None:
+        super().__init__(message)
+        self.error_type = error_type
+
+
 @dataclass(frozen=True)
 class QueryResult:
     """A query's rows as read back from the JSON written, and its metadata.
@@ -51,17 +62,23 @@ def run_query(
     query: Query,
     parameters: Mapping[str, Any] | None = None,
     output: Output = None,
+    language: str = "sql",
 ) -> QueryResult:
     """Run a query and write the JSON tables ``data`` and ``metadata``. A failure is not raised.
 
-    The query is SQL over the graph's views with ``:name`` parameters, or a function of the graph
-    and the parameters that returns a DataFrame or a traversal. The executors write the rows and
-    count them on the way, so a result may be of any size.
+    The query is a function of the graph and the parameters that returns a DataFrame or a traversal,
+    or it is text: SQL over the graph's views with ``:name`` parameters, or with a ``language`` of
+    'cypher' or 'gremlin' one of ``statements.forms``, whose rows are JSON in the column ``value``.
+    The executors write the rows and count them on the way, so a result may be of any size.
     """
     with Store(graph.spark, output).commit() as draft:
         started = time.monotonic()
         try:
-            data, outcome = _deliver(draft, _rows_of(graph, query, parameters or {}))
+            if language == "sql":
+                data, outcome = _deliver(draft, _rows_of(graph, query, parameters or {}))
+            else:
+                records = _records_of(graph, query, parameters or {}, language)
+                data, outcome = _deliver(draft, records, "text")
         except Exception as error:
             data, outcome = _deliver(draft, small_frame(graph.spark, [], "value string"))
             outcome |= {"error": error_message(error), "error_type": error_type(error)}
@@ -79,6 +96,8 @@ def error_message(error: Exception) -> str:
 
 def error_type(error: Exception) -> str:
     """Spark's error condition, such as ``PATH_NOT_FOUND``, or else the exception's class."""
+    if isinstance(error, RefusedQuery):
+        return error.error_type
     if isinstance(error, Py4JJavaError):
         return _root_cause(error).getClass().getSimpleName()
     condition = error.getCondition() if isinstance(error, PySparkException) else None
@@ -101,7 +120,23 @@ def _rows_of(graph: PropertyGraph, query: Query, parameters: Mapping[str, Any])
     return result.rows if isinstance(result, Traversal) else result
 
 
-def _deliver(draft: Draft, rows: DataFrame) -> tuple[DataFrame, dict[str, Any]]:
+def _records_of(
+    graph: PropertyGraph, text: str, parameters: Mapping[str, Any], language: str
+) -> DataFrame:
+    if language not in LANGUAGES:
+        raise RefusedQuery(f"The language {language} is unknown", "InvalidArguments")
+    schema = "call_id bigint, query_language string, query_text string, parameters string"
+    call = small_frame(graph.spark, [(0, language, text, json.dumps(dict(parameters)))], schema)
+    with Store(graph.spark).commit() as scratch:
+        envelope = answer_calls(graph, call, language, scratch).first()
+    if envelope["error"]:
+        raise RefusedQuery(envelope["error"], envelope["error_type"])
+    return read_records(scratch).selectExpr("record AS value")
+
+
+def _deliver(
+    draft: Draft, rows: DataFrame, file_format: str = "json"
+) -> tuple[DataFrame, dict[str, Any]]:
     columns = [json_safe(F.col(quoted(f.name)), f.dataType).alias(f.name) for f in rows.schema]
     counted, observation = observe(rows.select(*columns), {"row_count": "count(1)"})
-    return draft.replace("data", counted, "json"), observation.get
+    return draft.replace("data", counted, file_format), observation.get

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgewise.graph import PropertyGraph
@@ -35,6 +35,36 @@ def _between_two(graph: PropertyGraph, edge_type: str) -> DataFrame:
     return attached_edges(graph, edge_type).where("start_label != end_label OR src != dst")
 
 
+class Numbering:
+    """One number per vertex across all labels, which hashes and shuffles faster than a text id.
+
+    It is computed from key and label, so no join is needed to get it or to undo it.
+    """
+
+    def __init__(self, graph: PropertyGraph) -> None:
+        self._labels = [source.label for source in graph.mapping.vertices]
+        extremes = graph.vertices().selectExpr("min(key)", "max(key)").first()
+        fits = all(abs(key or 0) < 2**62 // len(self._labels) for key in extremes)
+        self._type = "bigint" if fits else "decimal(28)"
+
+    def number(self, label: str, key: str) -> Column:
+        """The number of the vertex whose label and key are in the named columns."""
+        index = " ".join(f"WHEN '{name}' THEN {i}" for i, name in enumerate(self._labels))
+        number = f"CAST({key} AS {self._type}) * {len(self._labels)} + CASE {label} {index} END"
+        return F.expr(number)
+
+    def arcs(self, edges: DataFrame) -> DataFrame:
+        """Edges as the numbers ``src`` and ``dst``."""
+        ends = self.number("start_label", "src"), self.number("end_label", "dst")
+        return edges.select(*ends).toDF("src", "dst")
+
+    def text_id(self, number: str) -> Column:
+        """The id of the vertex whose number is in the named column."""
+        index = f"int(pmod({number}, {len(self._labels)}))"
+        key = F.expr(f"({number} - {index}) div {len(self._labels)}")
+        return F.concat_ws(":", F.lit(self._labels)[F.expr(index)], key)
+
+
 def degrees(graph: PropertyGraph) -> DataFrame:
     """Each vertex's ``out_degree``, ``in_degree`` and number of distinct other ``neighbours``.
 

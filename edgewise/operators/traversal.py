@@ -25,6 +25,8 @@ if TYPE_CHECKING:
 _NEAR = {"out": ("start_label", "src"), "in": ("end_label", "dst")}
 _FAR = {"out": _NEAR["in"], "in": _NEAR["out"]}
 
+_LISTED_TYPE = "struct<property:string,value_type:string,text_value:string,double_value:double>"
+
 
 @dataclass(frozen=True, repr=False, eq=False)
 class Traversal:
@@ -185,13 +187,19 @@ class ElementTraversal(Traversal):
 
         Floating-point values are in ``double_value``, all others in ``text_value``.
         """
-        lists = [
-            _listing(name, data_type)
-            for name, data_type in self._property_types().items()
-            if not names or name in names
+        types = {n: t for n, t in self._property_types().items() if not names or n in names}
+        lists = [name for name in types if isinstance(types[name], ArrayType)]
+        # Each list is unwound in a scan of its own, which reads no other property.
+        single = [_listed(n, F.col(quoted(n)), t) for n, t in types.items() if n not in lists]
+        parts = [self.rows.withColumn("_entry", F.explode(F.array(*single)))] + [
+            self.rows.withColumn("_value", F.explode(quoted(name))).withColumn(
+                "_entry", _listed(name, F.col("_value"), types[name].elementType)
+            )
+            for name in lists
         ]
-        entries = F.concat(F.expr(f"CAST(array() AS {_LISTING_TYPE})"), *lists)
-        listed = self.rows.select(*self.kept, "id", F.inline(entries))
+        entry = F.col("_entry").cast(_LISTED_TYPE)
+        listed = union_all(rows.select(*self.kept, "id", entry) for rows in parts)
+        listed = listed.select(*self.kept, "id", "_entry.*")
         return listed.where("text_value IS NOT NULL OR double_value IS NOT NULL")
 
     def value_map(self, *names: str) -> DataFrame:
@@ -313,27 +321,12 @@ class EdgeTraversal(ElementTraversal):
         return VertexTraversal(self.graph, rows, sources, self._steps(step), self.kept)
 
 
-_LISTING_TYPE = (
-    "array<struct<property:string,value_type:string,text_value:string,double_value:double>>"
-)
-
-
-def _listing(name: str, data_type: DataType) -> Column:
-    """A property's values as a list of listing entries."""
-    value_type = values.entry_type(data_type)
-    type_name = values.type_name(value_type)
-
-    def entry(value: Column) -> Column:
-        text, number = values.as_text(value, value_type), F.lit(None)
-        if type_name == "double":
-            text, number = F.lit(None), value
-        return F.struct(F.lit(name), F.lit(type_name), text, number)
-
-    if isinstance(data_type, ArrayType):
-        entries = F.transform(F.expr(f"coalesce({quoted(name)}, array())"), entry)
-    else:
-        entries = F.array(entry(F.col(quoted(name))))
-    return entries.cast(_LISTING_TYPE)
+def _listed(name: str, value: Column, data_type: DataType) -> Column:
+    type_name = values.type_name(data_type)
+    text, number = values.as_text(value, data_type), F.lit(None)
+    if type_name == "double":
+        text, number = F.lit(None), value
+    return F.struct(F.lit(name), F.lit(type_name), text, number).cast(_LISTED_TYPE)
 
 
 def _join_columns(label_count: int) -> list[str]:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgewise.plans.scratch import Saved, checkpoint, save
-from edgewise.plans.skew import hot_keys
+from edgewise.plans.skew import hot_keys, hot_rows
 from edgewise.session import scoped_settings
 
 # A partition gets at least enough rows to be worth a task, and no more than a task can hash.
@@ -28,10 +28,8 @@ class Network:
     """
 
     def __init__(self, arcs: DataFrame, arc_count: int, partitions: int) -> None:
-        self.arcs = arcs
-        self.arc_count = arc_count
         self._state: Saved | None = None
-        self._hubs = hot_keys(arcs, ["src"])
+        self._hubs = hot_keys(arcs, ["src"]) if arc_count > hot_rows(arcs.sparkSession) else None
         if self._hubs is None:
             self._keys = ["src"]
         else:

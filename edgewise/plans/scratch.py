@@ -1,8 +1,15 @@
-"""Lineage cuts that outlive an executor: intermediate tables in the cluster's shared folder."""
+"""Lineage cuts that outlive an executor: intermediate tables in the cluster's shared folder.
+
+What is saved here goes when it is released, when its ``scratch_scope`` ends, or else when the
+application does. Only folders that this module made in the same run are ever removed.
+"""
 
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 from uuid import uuid4
@@ -15,6 +22,7 @@ from edgewise.sources.files import Location
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _RUN = f"edgewise-{uuid4().hex}"
+_SAVED_IN_SCOPE: ContextVar[list[Saved]] = ContextVar("saved_in_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,9 +36,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        made = tempfile.mkdtemp(prefix="edgewise-")
-        _remove_at_exit(spark, made)
-        folder = made
+        folder = _own_folder(spark, tempfile.mkdtemp(prefix="edgewise-"))
     if not in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -38,15 +44,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A path that nothing has used yet. What is put there goes when the application ends."""
-    run_folder = f"{shared_folder(spark)}/{_RUN}"
-    _remove_at_exit(spark, run_folder)
+    run_folder = _own_folder(spark, f"{shared_folder(spark)}/{_RUN}")
     return f"{run_folder}/{uuid4().hex}"
 
 
-def _remove_at_exit(spark: SparkSession, own_folder: str) -> None:
-    location = Location(spark, own_folder)
+def _own_folder(spark: SparkSession, path: str) -> str:
+    location = Location(spark, path)
     location.make_folder()
     location.file_system.deleteOnExit(location.hadoop_path)
+    return path
 
 
 @dataclass(frozen=True)
@@ -55,12 +61,28 @@ class Saved:
 
     rows: DataFrame
     metrics: dict[str, Any]
-    _folder: str
+    _made: Location
+
+    def __post_init__(self) -> None:
+        self._made.file_system.deleteOnExit(self._made.hadoop_path)
+        _SAVED_IN_SCOPE.get([]).append(self)
 
     def release(self) -> None:
         """Free the space. Nothing may read ``rows`` afterwards."""
-        location = Location(self.rows.sparkSession, self._folder)
-        location.file_system.delete(location.hadoop_path, True)
+        if self._made.file_system.cancelDeleteOnExit(self._made.hadoop_path):
+            self._made.file_system.delete(self._made.hadoop_path, True)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release all that a block saves when it ends, for streams and other long-lived sessions."""
+    token = _SAVED_IN_SCOPE.set([])
+    try:
+        yield
+    finally:
+        for saved in _SAVED_IN_SCOPE.get():
+            saved.release()
+        _SAVED_IN_SCOPE.reset(token)
 
 
 def save(rows: DataFrame, **metrics: str) -> Saved:
@@ -73,7 +95,7 @@ def save(rows: DataFrame, **metrics: str) -> Saved:
     observed, observation = observe(rows, metrics)
     observed.write.parquet(folder)
     written = spark.read.schema(rows.schema).parquet(folder)
-    return Saved(written, observation.get if metrics else {}, folder)
+    return Saved(written, observation.get if metrics else {}, Location(spark, folder))
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -83,11 +105,12 @@ def stage(rows: DataFrame) -> DataFrame:
 
 def checkpoint(rows: DataFrame, **metrics: str) -> Saved:
     """Like ``save``, but as a reliable checkpoint, which keeps the rows' partitioning."""
-    shared_folder(rows.sparkSession)
+    spark = rows.sparkSession
+    shared_folder(spark)
     observed, observation = observe(rows, metrics)
     written = observed.checkpoint()
     folder = written._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
-    return Saved(written, observation.get if metrics else {}, folder)
+    return Saved(written, observation.get if metrics else {}, Location(spark, folder))
 
 
 def observe(rows: DataFrame, metrics: dict[str, str]) -> tuple[DataFrame, Observation]:

@@ -35,6 +35,11 @@ class Tables:
     def _load(self, table: str) -> DataFrame:
         raise LookupError(f"no table is named {table}")
 
+    def spread(self, table: str, key: str) -> DataFrame:
+        """The table for work that is heavy per row, shuffled if its files would leave cores idle."""
+        rows, cores = self[table], self.spark.sparkContext.defaultParallelism
+        return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, key)
+
     def stream(self, table: str, schema: str) -> DataFrame:
         """The table as a stream of the rows added to it."""
         raise LookupError(f"{table} is not stored anywhere that can be streamed")

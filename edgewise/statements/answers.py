@@ -1,0 +1,262 @@
+"""Answering any number of Cypher or Gremlin calls with a fixed number of joins.
+
+Equal statements are answered once, and statements about the same elements find them once. A
+selection with a key joins the elements on it. One that only compares has to look at every element
+of its label, as it would if it ran alone.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
+
+from edgewise.functions import elements, json, values
+from edgewise.graph import PropertyGraph
+from edgewise.operators.calls import screen
+from edgewise.plans.frames import quoted, union_all
+from edgewise.plans.ordering import RunningTotal, in_order
+from edgewise.plans.scratch import save, stage
+from edgewise.plans.skew import lookup
+from edgewise.sources.mapping import ElementSource
+from edgewise.sources.store import Draft, Store
+from edgewise.statements import paths
+from edgewise.statements.forms import SELECTION, number_key, requests_of, text_key
+
+# A selection's elements are handed to its requests in pages, so a limit fetches little beyond it.
+_PAGE = 256
+
+
+def answer_calls(graph: PropertyGraph, calls: DataFrame, language: str, draft: Draft) -> DataFrame:
+    """Answer a log's calls in one language, and return the written table ``envelopes``.
+
+    It has each ``call_id`` once, with a ``row_count`` and either an ``error`` and ``error_type`` or
+    the ``result_id`` under which ``read_records`` has its data.
+    """
+    screened = screen(calls.where(F.col("query_language") == language))
+    statement = "sha2(to_json(struct(query_language, query_text, parameters)), 256)"
+    screened = stage(screened.selectExpr("*", f"if(error IS NULL, {statement}, NULL) AS result_id"))
+    accepted = screened.where("error IS NULL")
+    statements = stage(accepted.select("result_id", "query_text", "parameters").distinct())
+    requests = stage(
+        requests_of(statements, language).selectExpr(
+            "*",
+            "keys IS NOT NULL AND bound IS NOT NULL AS complete",
+            f"unhex(sha2(to_json(struct({', '.join(SELECTION)})), 256)) AS selection",
+        )
+    )
+    _write_results(graph, requests.where("complete"), draft)
+
+    results = union_all(draft.read(table).select("result_id") for table in ("records", "paths"))
+    outcomes = requests.select("result_id", "complete").join(
+        results.groupBy("result_id").count(), "result_id", "left"
+    )
+    answered = lookup(accepted, outcomes, "result_id", "left").selectExpr(
+        "call_id",
+        "if(complete, result_id, NULL) AS result_id",
+        "coalesce(count, 0) AS row_count",
+        """CASE WHEN complete IS NULL THEN 'The text fits none of the supported statement forms'
+                WHEN NOT complete THEN 'The query names a parameter that is not given' END error""",
+        """CASE WHEN complete IS NULL THEN 'UnsupportedQuery'
+                WHEN NOT complete THEN 'MissingParameter' END AS error_type""",
+    )
+    rejected = screened.where("error IS NOT NULL").selectExpr("*", "0L AS row_count")
+    return draft.replace("envelopes", answered.union(rejected.select(*answered.columns)))
+
+
+def read_records(store: Store) -> DataFrame:
+    """Every result's rows: ``result_id``, and the ``record`` as JSON."""
+    return store.read("records").union(paths.as_records(store.read("paths")))
+
+
+def _write_results(graph: PropertyGraph, requests: DataFrame, draft: Draft) -> None:
+    kinds = _kinds_in_use(graph, requests)
+    selections = stage(requests.select("selection", *SELECTION).distinct())
+    found = save(union_all(kind.select(selections) for kind in kinds), hops="bool_or(direction != '')")
+    matches = found.rows.where("direction = ''").select("selection", "id")
+    if found.metrics["hops"]:
+        matches = matches.union(stage(_neighbours(graph, found.rows)))
+
+    sized = stage(
+        lookup(requests.drop("keys"), matches.groupBy("selection").count(), "selection", "left")
+        .withColumn("taken", F.expr("least(coalesce(count, 0), try_cast(most AS bigint))"))
+        .withColumn("listed", F.expr("taken > 0 AND (show != '' OR total != 'count')"))
+    )
+    ranked = in_order(matches, ["selection"], ["id"], rank=RunningTotal())
+    chosen = stage(
+        sized.where("listed")
+        .selectExpr("*", f"explode(sequence(0, (taken - 1) div {_PAGE})) AS page")
+        .join(ranked.selectExpr("*", f"(rank - 1) div {_PAGE} AS page"), ["selection", "page"])
+        .where("rank <= taken")
+        .select("result_id", "id", "kind", "show", "shown", "total", "alias", *paths.REQUEST)
+    )
+    draft.replace("paths", paths.find_paths(graph, chosen.where("show = 'paths'")))
+
+    def shown(total: str) -> DataFrame:
+        rows = chosen.where(f"show != 'paths' AND total = '{total}'")
+        return union_all(kind.show(rows) for kind in kinds)
+
+    counts = union_all(
+        [
+            sized.where("total = 'count'").selectExpr("result_id", "alias", "if(listed, 0, taken) n"),
+            shown("count").selectExpr("result_id", "alias", "1L AS n"),
+        ]
+    )
+    group = F.format_string('{"key":%s,"count":%s}', "value", "count")
+    answers = [
+        shown(""),
+        shown("groupCount").groupBy("result_id", "alias", "value").count().withColumn("value", group),
+        counts.groupBy("result_id", "alias").agg(F.expr("string(sum(n)) AS value")),
+        sized.where("show = 'number'").selectExpr("result_id", "alias", "shown AS value"),
+    ]
+    record = F.when(F.col("alias") == "", F.col("value")).otherwise(json.wrapped("alias", "value"))
+    draft.replace("records", union_all(answers).select("result_id", record.alias("record")))
+
+
+def _kinds_in_use(graph: PropertyGraph, requests: DataFrame) -> list[_Kind]:
+    """Only the kinds and properties that some request names are read from the graph's tables."""
+    declared = {name for source in graph.mapping.sources for name in source.properties}
+    named = requests.selectExpr("kind", "explode(array('', property, tested, shown)) AS name")
+    used = named.where(F.col("name").isin("", "@id", *declared)).distinct().collect()
+    kinds = ["vertex", "edge"] if ("edge", "") in used else ["vertex"]
+    return [_Kind(graph, kind, {name for of, name in used if of == kind}) for kind in kinds]
+
+
+def _neighbours(graph: PropertyGraph, found: DataFrame) -> DataFrame:
+    ways = "explode(if(direction = 'both', array('out', 'in'), array(direction))) AS way"
+    steps = graph.edges().selectExpr(
+        "type", "stack(2, 'out', start_id, end_id, 'in', end_id, start_id) AS (way, id, other)"
+    )
+    return (
+        found.where("direction != ''")
+        .selectExpr("*", ways)
+        .join(steps, ["way", "id"])
+        .where("edge_type IN ('', type)")
+        .join(graph.vertices().selectExpr("id AS other", "label"), "other")
+        .where("end_label IN ('', label)")
+        .selectExpr("selection", "other AS id")
+    )
+
+
+@dataclass(frozen=True)
+class _Kind:
+    """The vertices or the edges of a graph, and those of their properties that are asked about."""
+
+    graph: PropertyGraph
+    name: str
+    used: set[str]
+
+    @cached_property
+    def _sources(self) -> list[ElementSource]:
+        return [source for source in self.graph.mapping.sources if source.kind == self.name]
+
+    @cached_property
+    def _types(self) -> dict[str, DataType]:
+        return self.graph.property_types(self._sources)
+
+    @cached_property
+    def _rows(self) -> DataFrame:
+        """Each element in the struct ``element``, where no property clashes with a request."""
+        rows = self.graph.vertices() if self.name == "vertex" else self.graph.edges()
+        label = "label" if self.name == "vertex" else "type"
+        return rows.selectExpr("id", f"{label} AS own_label", "struct(*) AS element")
+
+    def select(self, selections: DataFrame) -> DataFrame:
+        """The ``id`` of each element that a ``selection`` starts from."""
+        keys = {"": F.array(F.lit("")), "@id": F.array(text_key(F.col("id")))}
+        keys |= {name: _each(name, self._types[name], _key) for name in self._types.keys() & self.used}
+        entries = union_all(
+            self._rows.select("*", F.lit(name).alias("property"), F.explode(held).alias("key"))
+            for name, held in keys.items()
+            if name in self.used or name == ""
+        )
+        wanted = selections.where(F.col("kind") == self.name)
+        lists = [name for name, found in self._types.items() if isinstance(found, ArrayType)]
+        on_list = F.col("property").isin(lists) | F.col("tested").isin(lists)
+        tested = self._by_name("tested", lambda name, found: _each(name, found, _key))
+        return (
+            entries.selectExpr("*", "explode(array(own_label, '')) AS label")
+            .join(wanted.selectExpr("* EXCEPT (keys)", "explode(keys) key"), ["label", "property", "key"])
+            .where((F.col("in_lists") | ~on_list) & ((F.col("tested") == "") | F.exists(tested, _passes)))
+            .select("selection", "id", "direction", "edge_type", "end_label")
+        )
+
+    def show(self, chosen: DataFrame) -> DataFrame:
+        """What each request wants to see of its chosen elements, as JSON in ``value``."""
+        chosen, rows = chosen.where(F.col("kind") == self.name), self._rows
+        if self.name == "edge":
+            rows = lookup(rows, chosen.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
+        shown = chosen.join(rows, "id")
+        return shown.select("result_id", "alias", F.explode(self._shown).alias("value"))
+
+    @cached_property
+    def _shown(self) -> Column:
+        def pairs(name: str) -> Column:
+            key = json.value_text(F.lit(name))
+            texts = _each(name, self._types[name], _json)
+            return F.transform(texts, lambda text: F.format_string('{"key":%s,"value":%s}', key, text))
+
+        def whole(name: str, found: DataType) -> Column:
+            return F.array(_json(_property(name), found))
+
+        show = F.col("show")
+        return (
+            F.when(show == "id", F.array(json.value_text(F.col("id"))))
+            .when(show == "label", F.array(json.value_text(F.col("own_label"))))
+            .when(show == "values", self._by_name("shown", lambda n, found: _each(n, found, _json)))
+            .when(show == "field", F.coalesce(self._by_name("shown", whole), F.lit(["null"])))
+            .when(show == "properties", F.concat(F.array(), *map(pairs, self._types)))
+            .otherwise(F.array(F.coalesce(*map(self._record, self._sources))))
+        )
+
+    def _record(self, source: ElementSource) -> Column:
+        fields = (values.json_safe(_property(n), self._types[n]).alias(n) for n in source.properties)
+        shape = elements.node if self.name == "vertex" else elements.relationship
+        record = json.to_text(shape(F.struct(*fields), within="element"))
+        return F.when(F.col("id").startswith(source.id_prefix), record)
+
+    def _by_name(self, column: str, listed: Callable[[str, DataType], Column]) -> Column:
+        """The list for the property that a request's column names, or null if there is none."""
+        names = sorted(self._types.keys() & self.used)
+        cases = (F.when(F.col(column) == name, listed(name, self._types[name])) for name in names)
+        return F.coalesce(*cases, F.lit(None).cast("array<string>"))
+
+
+def _property(name: str) -> Column:
+    return F.col(f"element.{quoted(name)}")
+
+
+def _each(name: str, data_type: DataType, convert: Callable[[Column, DataType], Column]) -> Column:
+    """A property's non-null values as a list of texts, however many it has."""
+    held = _property(name)
+    if not isinstance(data_type, ArrayType):
+        return F.when(held.isNotNull(), F.array(convert(held, data_type))).otherwise(F.array())
+    entries = F.array_compact(F.coalesce(held, F.array()))
+    return F.transform(entries, lambda entry: convert(entry, data_type.elementType))
+
+
+def _key(value: Column, data_type: DataType) -> Column:
+    is_number = values.type_name(data_type) in ("integer", "decimal", "double", "boolean")
+    return (number_key if is_number else text_key)(values.as_text(value, data_type))
+
+
+def _json(value: Column, data_type: DataType) -> Column:
+    return json.value_text(values.json_safe(value, data_type))
+
+
+def _passes(key: Column) -> Column:
+    """Whether a key passes a selection's test. Text is ordered only with text, and NaN never."""
+    bound, comparison = F.col("bound"), F.col("comparison")
+    texts = key.startswith('"') & bound.startswith('"')
+    gap = F.nanvl(key.try_cast("double") - bound.try_cast("double"), F.lit(None))
+    below, above = (F.when(texts, a).otherwise(b) for a, b in ((key < bound, gap < 0), (key > bound, gap > 0)))
+    return (
+        (comparison.endswith("=") & (key == bound))
+        | (comparison.startswith("<") & below)
+        | (comparison.startswith(">") & above)
+        | ((comparison == "contains") & texts & F.substr(key, F.lit(2)).contains(F.substr(bound, F.lit(2))))
+    )

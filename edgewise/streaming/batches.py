@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from edgewise.plans.frames import union_all
+from edgewise.plans.scratch import scratch_scope
 from edgewise.sources.store import Draft, Store
 from edgewise.sources.tables import small_frame
 
@@ -25,7 +26,7 @@ def start_stream(stream: DataFrame, store: Store, update: Update, **trigger: obj
     """Start applying ``update`` to each micro-batch, going on from where the store left off."""
 
     def commit_batch(batch: DataFrame, _: int) -> None:
-        with store.commit() as draft:
+        with scratch_scope(), store.commit() as draft:
             update(draft, batch)
 
     writer = stream.writeStream.foreachBatch(commit_batch).trigger(**trigger)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgewise.algorithms.components import connected_components
-from edgewise.plans.scratch import save
+from edgewise.plans.scratch import stage
 from edgewise.sources.store import Draft, Store
 
 
@@ -20,17 +20,16 @@ def update_components(draft: Draft, links: DataFrame) -> None:
     if "components" not in draft:
         draft.merge("components", connected_components(_undirected(edges)), _least)
         return
-    known = save(draft.read("components", _least))
+    known = stage(draft.read("components", _least))
     for end in ("src", "dst"):
-        edges = edges.join(known.rows.toDF(end, f"{end}_component"), end, "left")
+        edges = edges.join(known.toDF(end, f"{end}_component"), end, "left")
     joining = edges.where("coalesce(src_component != dst_component, true)").selectExpr(
         "coalesce(src_component, src) AS src", "coalesce(dst_component, dst) AS dst"
     )
     merged = connected_components(_undirected(joining))
     renamed = merged.where("component < id").toDF("component", "merged")
-    moved = known.rows.join(renamed, "component").selectExpr("id", "merged AS component")
+    moved = known.join(renamed, "component").selectExpr("id", "merged AS component")
     draft.merge("components", merged.union(moved), _least)
-    known.release()
 
 
 def read_components(store: Store) -> DataFrame:

@@ -428,6 +428,22 @@ def check_limit_vertices(data, rows):
         assert (row.caption, row.taken) == (properties.get("name", properties.get("title")), len(rows))
 
 
+def check_envelopes(data, rows, language):
+    calls = {call.call_id for call in data.query_calls if call.query_language == language}
+    assert sorted(row.call_id for row in rows) == sorted(calls)
+    for row in rows:
+        assert (row.error is None) == (row.error_type is None) == (row.result_id is not None)
+        assert row.row_count == 0 or row.error is None
+
+
+def check_run_cypher_text(data, rows):
+    check_envelopes(data, rows, "cypher")
+
+
+def check_run_gremlin_text(data, rows):
+    check_envelopes(data, rows, "gremlin")
+
+
 def check_source_status(data, rows):
     assert {row.source: (row.kind, row.row_count) for row in rows} == {
         "Person": ("vertex", len(data.people)),
