@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import DataType
 
 from edgewise.functions.values import json_safe
 from edgewise.plans.frames import quoted
@@ -18,21 +18,20 @@ SEGMENTS_TYPE = (
 )
 
 
-def node(properties: Column, within: str = "") -> Column:
-    """A vertex as ``{id, labels, properties}``. It is the row, or the struct column ``within``."""
-    prefix = _prefix(within)
-    bare = F.expr(f"struct({prefix}id AS id, array({prefix}label) AS labels)")
-    return bare.withField("properties", properties)
+def node(properties: Column) -> Column:
+    """A vertex row as ``{id, labels, properties}``."""
+    return F.struct("id", F.expr("array(label) AS labels"), properties.alias("properties"))
 
 
-def relationship(properties: Column, within: str = "") -> Column:
-    """Like ``node``, for an edge as ``{id, type, startNodeId, endNodeId, properties}``."""
-    return _bare_relationship(_prefix(within)).withField("properties", properties)
+def relationship(properties: Column) -> Column:
+    """An edge row as ``{id, type, startNodeId, endNodeId, properties}``."""
+    return _bare_relationship("").withField("properties", properties)
 
 
-def json_properties(fields: Iterable[StructField]) -> Column:
-    """Property columns as a struct that JSON can hold."""
-    return F.struct(*(json_safe(F.col(quoted(f.name)), f.dataType).alias(f.name) for f in fields))
+def json_record(kind: str, types: Mapping[str, DataType]) -> Column:
+    """A vertex or edge row in its record form, with the given properties as JSON can hold them."""
+    fields = (json_safe(F.col(quoted(name)), found).alias(name) for name, found in types.items())
+    return (node if kind == "vertex" else relationship)(F.struct(*fields))
 
 
 def segment(edge: str, forward: bool = True) -> Column:
@@ -42,16 +41,12 @@ def segment(edge: str, forward: bool = True) -> Column:
     """
     start, end = ("start_id", "end_id") if forward else ("end_id", "start_id")
     return F.struct(
-        F.expr(f"{_prefix(edge)}{start} AS start"),
-        _bare_relationship(_prefix(edge)).alias("relationship"),
-        F.expr(f"{_prefix(edge)}{end} AS `end`"),
+        F.expr(f"{quoted(edge)}.{start} AS start"),
+        _bare_relationship(f"{quoted(edge)}.").alias("relationship"),
+        F.expr(f"{quoted(edge)}.{end} AS `end`"),
     )
 
 
-def _prefix(struct: str) -> str:
-    return f"{quoted(struct)}." if struct else ""
-
-
 def _bare_relationship(prefix: str) -> Column:
     return F.expr(
         f"struct({prefix}id AS id, {prefix}type AS type,"

@@ -93,9 +93,9 @@ def value_text(value: Column) -> Column:
     return F.regexp_replace(to_text(F.array(value)), r"\A\[|\]\z", "")
 
 
-def wrapped(name: str, text: Column | str) -> Column:
-    """The JSON object with one member, named by a column, whose value is given as JSON text."""
-    return F.concat(F.lit("{"), value_text(F.col(name)), F.lit(":"), text, F.lit("}"))
+def wrapped(name: Column, text: Column) -> Column:
+    """The JSON object with one member, whose value is given as JSON text."""
+    return F.concat(F.lit("{"), value_text(name), F.lit(":"), text, F.lit("}"))
 
 
 def _only(value: Column | str, sql_type: str) -> Column:

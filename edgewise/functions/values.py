@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import operator
+from collections.abc import Callable, Iterable
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -36,7 +37,13 @@ _COMPARABLE = {
     "binary": (bytes,),
 }
 
-_LONG_RANGE = range(-(2**63), 2**63)
+_COMPARISONS = {
+    "<": operator.lt,
+    "<=": operator.le,
+    ">": operator.gt,
+    ">=": operator.ge,
+    "contains": F.contains,
+}
 
 
 def type_name(data_type: T.DataType) -> str:
@@ -56,27 +63,59 @@ def finite(number: Column | str) -> Column:
     return F.when(F.abs(number) < float("inf"), number)
 
 
-def holds(column: Column, data_type: T.DataType, value: object) -> Column:
-    """Whether a property equals the value or, as a list, contains it.
+def holds_any(column: Column, data_type: T.DataType, wanted: Iterable[object]) -> Column:
+    """Whether a property equals one of the values or, as a list, contains one.
 
     Numbers compare by value. A value of another kind matches nothing, where a plain comparison
     would cast it or fail.
     """
     name = type_name(entry_type(data_type))
-    comparable = _COMPARABLE.get(name, ())
-    if not isinstance(value, comparable) or isinstance(value, bool) != (name == "boolean"):
-        return F.lit(False)
+    fitting = [value for value in wanted if _is_comparable(value, name)]
     if name == "integer":
         # Compared as integers, values stay exact past 2^53 and the filter reaches the scan.
-        if not Decimal(value).is_finite() or int(value) != value or int(value) not in _LONG_RANGE:
-            return F.lit(False)
-        value = int(value)
-    literal = F.lit(value)
-    if isinstance(value, datetime) and value.tzinfo is None:
-        literal = F.lit(value.isoformat()).cast("timestamp_ntz")
+        fitting = [int(v) for v in fitting if -(2**63) <= v < 2**63 and v == int(v)]
+    if not fitting:
+        return F.lit(False)
     if isinstance(data_type, T.ArrayType):
-        return F.array_contains(column, literal)
-    return column == literal
+        return F.arrays_overlap(column, F.array(*map(_literal, fitting)))
+    return column.isin(*map(_literal, fitting))
+
+
+def compares(column: Column, data_type: T.DataType, comparison: str, value: object) -> Column:
+    """Whether a property is =, <, <=, > or >= the value, or 'contains' it as text.
+
+    As in ``holds_any``, a value of another kind never passes. Neither does NaN.
+    """
+    name = type_name(data_type)
+    if comparison == "=":
+        return holds_any(column, data_type, [value])
+    compare = _COMPARISONS[comparison]
+    if not _is_comparable(value, name) or comparison == "contains" and name != "string":
+        return F.lit(False)
+    passes = compare(column, _literal(value))
+    return passes & ~F.isnan(column) if name == "double" else passes
+
+
+def _is_comparable(value: object, name: str) -> bool:
+    is_truth = isinstance(value, bool)
+    return isinstance(value, _COMPARABLE.get(name, ())) and is_truth == (name == "boolean")
+
+
+def _literal(value: object) -> Column:
+    if isinstance(value, datetime) and value.tzinfo is None:
+        return F.lit(value.isoformat()).cast("timestamp_ntz")
+    too_large = isinstance(value, int) and abs(value) >= 2**63
+    return F.lit(Decimal(value) if too_large else value)
+
+
+def each_as_text(
+    column: Column, data_type: T.DataType, convert: Callable[[Column, T.DataType], Column]
+) -> Column:
+    """A property's non-null values, however many it has, each converted to text."""
+    if not isinstance(data_type, T.ArrayType):
+        return F.when(column.isNotNull(), F.array(convert(column, data_type))).otherwise(F.array())
+    entries = F.array_compact(F.coalesce(column, F.array()))
+    return F.transform(entries, lambda entry: convert(entry, data_type.elementType))
 
 
 def as_text(column: Column, data_type: T.DataType) -> Column:

@@ -13,7 +13,7 @@ from edgewise.plans.frames import union_all
 from edgewise.sources.films import CAPTION, film_graph
 from edgewise.sources.store import Output, Store, publish
 from edgewise.sources.tables import Source, open_tables, small_frame
-from edgewise.statements.answers import answer_calls
+from edgewise.statements.bulk import answer_calls
 
 _CALLS = f"calls AS (SELECT DISTINCT *, {json_object('parameters')} AS given FROM query_calls)"
 
@@ -56,7 +56,7 @@ def run_cypher_text(spark: SparkSession, source: Source, output: Output = None)
     """Answer the logged Cypher calls, and return a result or error envelope for each.
 
     ``statements.forms`` lists the statements that can be answered; any other gets the error type
-    'UnsupportedQuery'. ``statements.answers.read_records`` reads the results' rows.
+    'UnsupportedQuery'. ``statements.bulk.read_records`` reads the results' rows.
     """
     return _answer(film_graph(spark, source), "cypher", output)
 

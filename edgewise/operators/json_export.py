@@ -10,7 +10,6 @@ from edgewise.functions import elements, json
 from edgewise.graph import PropertyGraph
 from edgewise.plans.frames import union_all
 from edgewise.sources.files import Location
-from edgewise.sources.mapping import ElementSource
 from edgewise.sources.store import Store
 
 _TABLES = {"vertex": "nodes", "edge": "relationships"}
@@ -23,7 +22,8 @@ def export_json(graph: PropertyGraph, store: Store) -> None:
     """
     lines, sources = [], {}
     for source in graph.mapping.sources:
-        records = _records(graph, source)
+        record = elements.json_record(source.kind, graph.property_types([source]))
+        records = graph.distinct_frame(source).select(record.alias("record"))
         name, table = source.id_prefix.rstrip(":").replace(":", "-"), _TABLES[source.kind]
         sources[name] = {"table": table, "schema": records.schema["record"].dataType.jsonValue()}
         texts = records.select(json.to_text(F.col("record")).alias("value"))
@@ -50,10 +50,3 @@ def read_export(store: Store) -> dict[str, DataFrame]:
 def _folder(store: Store, name: str) -> str:
     (table_folder,) = store.paths(store.notes["sources"][name]["table"])
     return f"{table_folder}/source={name}"
-
-
-def _records(graph: PropertyGraph, source: ElementSource) -> DataFrame:
-    rows = graph.distinct_frame(source)
-    properties = elements.json_properties(rows.schema[name] for name in source.properties)
-    shape = elements.node if source.kind == "vertex" else elements.relationship
-    return rows.select(shape(properties).alias("record"))

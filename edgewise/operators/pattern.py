@@ -105,6 +105,9 @@ class Pattern:
     def _hop(self, edge_type: str, forward: bool, to: str, edge: str, label: str) -> Pattern:
         source = self._edge_source(edge_type, forward, label or self.labels.get(_variable(to), ""))
         edge = _variable(edge) if edge else f"_edge{len(self.hops)}_{to}"
+        edges = [hop.edge for hop in self.hops]
+        if edge in (to, *self.labels, *edges) or to in edges:
+            raise ValueError("an edge needs a variable of its own")
         near, far = (source.start, source.end) if forward else (source.end, source.start)
         near_key, far_key = ("src", "dst") if forward else ("dst", "src")
         leaves = F.expr(f"{edge}.{near_key} = {self.current}.key")

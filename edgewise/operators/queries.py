@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -15,13 +14,14 @@ from pyspark.sql import functions as F
 
 from edgewise.functions.values import json_safe
 from edgewise.graph import PropertyGraph
-from edgewise.operators.calls import LANGUAGES
+from edgewise.operators.calls import screen
 from edgewise.operators.traversal import EdgeTraversal, Traversal, VertexTraversal
 from edgewise.plans.frames import quoted
 from edgewise.plans.scratch import observe
 from edgewise.sources.store import Draft, Output, Store
 from edgewise.sources.tables import small_frame
-from edgewise.statements.answers import answer_calls, read_records
+from edgewise.statements import single
+from edgewise.statements.forms import RefusedQuery, request_of
 
 Query = str | Callable[..., DataFrame | Traversal]
 
@@ -33,14 +33,6 @@ _METADATA_TYPES = {
 }
 
 
-class RefusedQuery(Exception):
-    """Query text that was not run, with the type of error that says why."""
-
-    def __init__(self, message: str, error_type: str) -> None:
-        super().__init__(message)
-        self.error_type = error_type
-
-
 @dataclass(frozen=True)
 class QueryResult:
     """A query's rows as read back from the JSON written, and its metadata.
@@ -123,20 +115,18 @@ def _rows_of(graph: PropertyGraph, query: Query, parameters: Mapping[str, Any])
 def _records_of(
     graph: PropertyGraph, text: str, parameters: Mapping[str, Any], language: str
 ) -> DataFrame:
-    if language not in LANGUAGES:
-        raise RefusedQuery(f"The language {language} is unknown", "InvalidArguments")
-    schema = "call_id bigint, query_language string, query_text string, parameters string"
-    call = small_frame(graph.spark, [(0, language, text, json.dumps(dict(parameters)))], schema)
-    with Store(graph.spark).commit() as scratch:
-        envelope = answer_calls(graph, call, language, scratch).first()
-    if envelope["error"]:
-        raise RefusedQuery(envelope["error"], envelope["error_type"])
-    return read_records(scratch).selectExpr("record AS value")
+    schema = "query_language string, query_text string, parameters string"
+    call = screen(small_frame(graph.spark, [(language, text, None)], schema)).first()
+    if call["error"]:
+        raise RefusedQuery(call["error"], call["error_type"])
+    return single.answer(graph, request_of(language, text, parameters))
 
 
 def _deliver(
     draft: Draft, rows: DataFrame, file_format: str = "json"
 ) -> tuple[DataFrame, dict[str, Any]]:
-    columns = [json_safe(F.col(quoted(f.name)), f.dataType).alias(f.name) for f in rows.schema]
-    counted, observation = observe(rows.select(*columns), {"row_count": "count(1)"})
+    # Columns are taken by position, which leaves it to the writer to refuse a repeated name.
+    numbered = rows.toDF(*(f"c{index}" for index in range(len(rows.columns))))
+    safe = numbered.select(*(json_safe(F.col(f.name), f.dataType) for f in numbered.schema))
+    counted, observation = observe(safe.toDF(*rows.columns), {"row_count": "count(1)"})
     return draft.replace("data", counted, file_format), observation.get

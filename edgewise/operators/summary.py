@@ -11,6 +11,7 @@ from edgewise.functions.values import type_name
 from edgewise.graph import PropertyGraph
 from edgewise.plans.frames import quoted, union_all
 from edgewise.sources.mapping import EdgeSource, ElementSource
+from edgewise.sources.tables import small_frame
 
 
 def element_counts(graph: PropertyGraph, sources: Sequence[ElementSource] = ()) -> DataFrame:
@@ -25,8 +26,10 @@ def element_counts(graph: PropertyGraph, sources: Sequence[ElementSource] = ())
 
 def summarise(graph: PropertyGraph) -> DataFrame:
     """Elements per non-empty label and edge type, and each kind's total under a null label."""
+    kinds = [("vertex", "", 0), ("edge", "", 0)]
     return (
         element_counts(graph)
+        .union(small_frame(graph.spark, kinds, "kind string, label string, elements bigint"))
         .groupingSets([["kind"], ["kind", "label"]], "kind", "label")
         .agg(F.sum("elements").alias("elements"))
         .where("label IS NULL OR elements > 0")

@@ -6,13 +6,13 @@ bag semantics: an element that is reached twice appears twice, until ``dedup``.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import TYPE_CHECKING, ClassVar, Self
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, DataType, NullType
 
 from edgewise.functions import elements, values
 from edgewise.plans.frames import quoted, union_all
@@ -56,7 +56,9 @@ class Traversal:
         return self._then("limit", self.rows.limit(count), count)
 
     def dedup(self) -> Self:
-        return self._then("dedup", self.rows.distinct())
+        """Keep each result once, with the kept values of any one of its occurrences."""
+        own = [name for name in self.rows.columns if name not in (*self.kept, "_direction")]
+        return self._then("dedup", self.rows.dropDuplicates(self._identity() or own))
 
     def union(self, *others: Self) -> Self:
         """The results of this traversal and of others of the same kind."""
@@ -107,6 +109,10 @@ class Traversal:
         print(self)
         self.rows.explain("formatted")
 
+    def _identity(self) -> list[str]:
+        """Columns that tell results apart, if fewer than all will do."""
+        return []
+
     def _then(self, step: str, rows: DataFrame, *arguments: object) -> Self:
         return replace(self, rows=rows, steps=self._steps(step, *arguments))
 
@@ -152,9 +158,17 @@ class ElementTraversal(Traversal):
         """
         if value is None:
             raise ValueError("no property equals None; use has_not to find absent ones")
-        types = self._property_types()
-        matches = values.holds(F.col(quoted(name)), types[name], value) if name in types else "false"
-        return self._then("has", self.rows.where(matches), name, value)
+        return replace(self.has_any(name, [value]), steps=self._steps("has", name, value))
+
+    def has_any(self, name: str, wanted: Sequence[object]) -> Self:
+        """Like ``has``, for any of several values."""
+        matches = values.holds_any(F.col(quoted(name)), self._property_type(name), wanted)
+        return self._then("has_any", self.rows.where(matches), name, wanted)
+
+    def compare(self, name: str, comparison: str, value: object) -> Self:
+        """Like ``has``, for the comparisons =, <, <=, >, >= and 'contains'."""
+        passes = values.compares(F.col(quoted(name)), self._property_type(name), comparison, value)
+        return self._then("compare", self.rows.where(passes), name, comparison, value)
 
     def has_key(self, name: str) -> Self:
         """Keep the elements that have the property."""
@@ -206,19 +220,28 @@ class ElementTraversal(Traversal):
         """Each element's id and the named properties, or all of them, as columns."""
         return self.project("id", *(names or self._property_types()))
 
+    def _identity(self) -> list[str]:
+        return ["id"] if all(source.key for source in self.sources) else []
+
     def _plain_properties(self, names: tuple[str, ...]) -> Column:
         types = self._property_types()
         plain = {n: values.plain_value(F.col(quoted(n)), types[n]) for n in names or types}
+        if not plain:
+            # Spark's file formats refuse a struct without fields.
+            return F.create_map().cast("map<string,string>")
         return F.struct(*(value.alias(name) for name, value in plain.items()))
 
     def _property_types(self) -> dict[str, DataType]:
         return self.graph.property_types(self.sources)
 
+    def _property_type(self, name: str) -> DataType:
+        return self._property_types().get(name, NullType())
+
     def _is_present(self, name: str) -> str:
         return f"{quoted(name)} IS NOT NULL" if name in self._property_types() else "false"
 
     def _values(self, steps: tuple[str, ...], value: str) -> ValueTraversal:
-        rows = self.rows.selectExpr(*self.kept, f"{value} AS value").where("value IS NOT NULL")
+        rows = self.rows.selectExpr(f"{value} AS value", *self.kept).where("value IS NOT NULL")
         return ValueTraversal(self.graph, rows, (), steps, self.kept)
 
 

@@ -77,6 +77,8 @@ class EdgeSource:
     def __post_init__(self) -> None:
         self.start, self.end = End(*self.start), End(*self.end)
         self.properties = _checked(self.label, self.properties, (*EDGE_COLUMNS, "label"))
+        if self.repeats and not self.key:
+            raise MappingError(f"{self.label} needs a key by which to tell repeated rows")
 
     @property
     def id_prefix(self) -> str:

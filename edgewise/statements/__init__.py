@@ -1,7 +1,7 @@
-"""Answering Cypher and Gremlin calls in bulk.
+"""Answering Cypher and Gremlin statements.
 
-This is no implementation of either language. ``forms`` matches query texts against the few
-statement forms that make up everyday traffic, and ``answers`` joins all the matched calls with the
-graph at once. Any other text gets an error; such a query is written with ``Traversal``, ``Pattern``
-or SQL instead.
+This is no implementation of either language. ``forms`` matches a text against the few statement
+forms that make up everyday traffic; ``single`` answers one such statement as a traversal, and
+``bulk`` joins a whole log of them with the graph at once. Any other text gets an error. Such a
+query is written with ``Traversal``, ``Pattern`` or SQL instead.
 """

@@ -1,0 +1,183 @@
+"""Answering any number of logged calls with a fixed number of joins.
+
+Equal statements are answered once, statements about the same elements find them once, and an
+element that many results show is printed once.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Collection
+from typing import Any
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from edgewise.functions.per_row import per_row, ship_with_tasks
+from edgewise.graph import PropertyGraph
+from edgewise.operators.calls import screen
+from edgewise.plans.frames import union_all
+from edgewise.plans.ordering import RunningTotal, in_order
+from edgewise.plans.scratch import stage
+from edgewise.plans.skew import lookup
+from edgewise.session import task_count
+from edgewise.sources.store import Draft, Store
+from edgewise.sources.tables import small_frame
+from edgewise.statements import paths, selections, views
+from edgewise.statements.forms import BY_ID, RefusedQuery, Request, request_of
+from edgewise.statements.selections import SELECTION
+
+# A selection's elements are handed to its requests in pages, so a limit fetches little beyond it.
+_PAGE = 256
+
+_REQUEST_TYPES = dict.fromkeys((*Request._fields, "error", "error_type"), "string") | {
+    "keys": "array<string>",
+    "in_lists": "boolean",
+    "most": "int",
+    "fewest_hops": "int",
+    "most_hops": "int",
+}
+
+
+def answer_calls(graph: PropertyGraph, calls: DataFrame, language: str, draft: Draft) -> DataFrame:
+    """Answer a log's calls in one language, and return the written table ``envelopes``.
+
+    It has each ``call_id`` once, with a ``row_count`` and either an ``error`` and ``error_type`` or
+    the ``result_id`` under which ``read_records`` has its data.
+    """
+    screened = screen(calls.where(F.col("query_language") == language))
+    screened = stage(screened.withColumn("result_id", _digest("query_text", "parameters")))
+    accepted = screened.where("error IS NULL")
+    requests = stage(_requests(accepted))
+    _write_results(graph, requests.where("error IS NULL"), draft)
+
+    results = union_all(draft.read(table).select("result_id") for table in ("records", "paths"))
+    outcomes = requests.join(results.groupBy("result_id").count(), "result_id", "left")
+    answered = lookup(accepted.select("call_id", "result_id"), outcomes, "result_id")
+    envelopes = union_all([answered, screened.where("error IS NOT NULL")]).selectExpr(
+        "call_id",
+        "if(error IS NULL, result_id, NULL) AS result_id",
+        "coalesce(count, 0) AS row_count",
+        "error",
+        "error_type",
+    )
+    return draft.replace("envelopes", envelopes)
+
+
+def read_records(store: Store) -> DataFrame:
+    """Every result's rows: ``result_id``, and the ``record`` as JSON."""
+    found = store.read("paths").withColumn("value", paths.as_json())
+    return store.read("records").union(found.select("result_id", views.record(F.col("alias"))))
+
+
+def _digest(*columns: str) -> Column:
+    """128 bits that stand for the columns' values, as text."""
+    return F.sha2(F.to_json(F.struct(*columns)), 256).substr(1, 32)
+
+
+def _requests(calls: DataFrame) -> DataFrame:
+    ship_with_tasks(request_of)
+    statement = ("query_language", "query_text", "parameters")
+    schema = ", ".join(f"{name} {data_type}" for name, data_type in _REQUEST_TYPES.items())
+    return (
+        calls.select("result_id", *statement)
+        .distinct()
+        .select("result_id", per_row(_request_row, schema, *statement).alias("request"))
+        .select("result_id", "request.*")
+        .withColumn("selection", _digest(*SELECTION))
+    )
+
+
+def _request_row(language: str, text: str, parameters: str) -> dict[str, Any]:
+    def key(value: Any) -> bytes:
+        return (f'"{value}' if isinstance(value, str) else json.dumps(value)).encode(errors="replace")
+
+    try:
+        request = request_of(language, text, json.loads(parameters))
+    except RefusedQuery as refusal:
+        return {"error": str(refusal), "error_type": refusal.error_type}
+    return request._asdict() | {"keys": list(map(key, request.keys)), "bound": key(request.bound)}
+
+
+def _write_results(graph: PropertyGraph, requests: DataFrame, draft: Draft) -> None:
+    requests = _with_declared_names(graph, requests)
+    # With every name one that the graph declares, there are only so many of these.
+    shapes = requests.select("kind", "property", "tested", "show", "shown", "direction")
+    shapes = shapes.distinct().collect()
+
+    wanted = requests.select("selection", *SELECTION).distinct()
+    selected = stage(selections.select(graph, wanted, {shape[:3] for shape in shapes}))
+    matches = selected.where("direction = ''").select("selection", "id")
+    if any(shape["direction"] for shape in shapes):
+        matches = matches.union(stage(selections.neighbours(graph, selected)))
+
+    sized = stage(
+        lookup(requests.drop(*SELECTION), matches.groupBy("selection").count(), "selection", "left")
+        .withColumn("taken", F.expr("least(coalesce(count, 0), most)"))
+        .withColumn("listed", F.expr("taken > 0 AND (show != '' OR total != 'count')"))
+    )
+    chosen = stage(_take(sized.where("listed"), matches))
+    starts = chosen.where("view = 'paths:'").drop("view", "total")
+    draft.replace("paths", paths.find_paths(graph, starts))
+
+    uses = {(shape["kind"], shape["show"], shape["shown"]) for shape in shapes}
+    printed = stage(_print(graph, chosen.select("id", "view").distinct(), uses))
+    shown = chosen.join(printed, ["id", "view"]).selectExpr("*", "explode(texts) AS value")
+    draft.replace("records", _records(sized, shown))
+
+
+def _with_declared_names(graph: PropertyGraph, requests: DataFrame) -> DataFrame:
+    """Replace the name of any property that the elements don't have by one that stands for all."""
+
+    def declared(column: str) -> Column:
+        known = F.col(column).isin("", BY_ID)
+        for source in graph.mapping.sources:
+            known |= (F.col("kind") == source.kind) & F.col(column).isin(list(source.properties))
+        return F.when(known, F.col(column)).otherwise("@unknown")
+
+    return requests.withColumns({name: declared(name) for name in ("property", "tested", "shown")})
+
+
+def _take(requests: DataFrame, matches: DataFrame) -> DataFrame:
+    """``taken`` elements of each request's selection. They are ranked only if some must be left."""
+    whole, cut = requests.where("taken = count"), requests.where("taken < count")
+    contested = lookup(matches, cut.select("selection").distinct(), "selection", "left_semi")
+    ranked = in_order(contested, ["selection"], ["id"], rank=RunningTotal())
+    leaders = (
+        cut.selectExpr("*", f"explode(sequence(0, (taken - 1) div {_PAGE})) AS page")
+        .join(ranked.selectExpr("*", f"(rank - 1) div {_PAGE} AS page"), ["selection", "page"])
+        .where("rank <= taken")
+    )
+    return union_all([whole.join(matches, "selection"), leaders]).selectExpr(
+        "result_id", "alias", "id", "show || ':' || shown AS view", "total", *paths.REQUEST
+    )
+
+
+def _print(graph: PropertyGraph, wanted: DataFrame, uses: Collection[tuple]) -> DataFrame:
+    """The ``texts`` for each ``id`` and ``view``. ``uses`` lists the views' kind, show and shown."""
+    frames = [small_frame(graph.spark, [], "id string, view string, texts array<string>")]
+    for kind, scan in (("vertex", graph.V), ("edge", graph.E)):
+        if asked := [use[1:] for use in uses if use[0] == kind]:
+            elements = scan()
+            cases = (
+                F.when(F.col("_view") == ":".join(use), views.view(graph, elements.sources, *use))
+                for use in asked
+            )
+            # Elements are costly to print, however few bytes they take in their files.
+            found = elements.rows.join(wanted.toDF("id", "_view"), "id")
+            found = found.dropDuplicates(["id", "_view"]).repartition(task_count(graph.spark), "id")
+            frames.append(found.select("id", "_view", F.coalesce(*cases)).toDF(*frames[0].columns))
+    return union_all(frames)
+
+
+def _records(requests: DataFrame, shown: DataFrame) -> DataFrame:
+    result = ["result_id", "alias"]
+    counted = requests.where("total = 'count'").selectExpr(*result, "if(listed, 0, taken) AS n")
+    counted = counted.union(shown.where("total = 'count'").selectExpr(*result, "1"))
+    answers = [
+        shown.where("total = ''").select(*result, "value"),
+        counted.groupBy(*result).agg(F.expr("string(sum(n)) AS value")),
+        views.group_counts(shown.where("total = 'groupCount'"), *result),
+        requests.where("number != ''").selectExpr(*result, "number AS value"),
+    ]
+    return union_all(answers).select("result_id", views.record(F.col("alias")).alias("record"))

@@ -1,4 +1,4 @@
-"""The statement forms that can be answered, and the request that each call of one makes.
+"""The statement forms that can be answered, and the request that a statement of one makes.
 
 Gremlin::
 
@@ -17,187 +17,189 @@ Here x is a literal or a parameter, and the arrow of the first Cypher form may p
 
 from __future__ import annotations
 
+import json
 import re
+from collections.abc import Mapping
+from types import SimpleNamespace
+from typing import Any, NamedTuple
+
+# The property by which a request names elements by their ids.
+BY_ID = "@id"
+
+
+class Request(NamedTuple):
+    """What a statement asks for. Empty text stands for any or none."""
+
+    # The elements of a kind and label whose property has one of the keys and that pass a test...
+    kind: str = "vertex"
+    label: str = ""
+    property: str = ""
+    keys: tuple = ("",)
+    in_lists: bool = False
+    tested: str = ""
+    comparison: str = "="
+    bound: Any = ""
+    # ...or their neighbours,
+    direction: str = ""
+    edge_type: str = ""
+    end_label: str = ""
+    # how many of them, what to show of each, and whether to count that.
+    most: int | None = None
+    show: str = ""
+    shown: str = ""
+    total: str = ""
+    alias: str = ""
+    number: str = ""
+    path_type: str = ""
+    fewest_hops: int = 0
+    most_hops: int = 0
+
+
+class RefusedQuery(Exception):
+    """Query text that is not run, with the type of error that says why."""
+
+    def __init__(self, message: str, error_type: str = "UnsupportedQuery") -> None:
+        super().__init__(message)
+        self.error_type = error_type
+
+
+def _form(pattern: str) -> re.Pattern:
+    """A regular expression in which a space stands for any white space, or none."""
+    return re.compile(f" {pattern} ;? ".replace(" ", r"[\s﻿]*+"))
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from edgewise.functions import json
-from edgewise.operators.calls import WHITE_SPACE
-from edgewise.plans.frames import union_all
-
-# Which elements a request is about: those of a kind and label whose ``property`` has one of the
-# ``keys`` and that pass a test, or their neighbours. Empty text stands for any or none.
-SELECTION = (
-    *("kind", "label", "property", "keys", "in_lists"),
-    *("tested", "comparison", "bound"),
-    *("direction", "edge_type", "end_label"),
-)
+def _name(slot: str) -> str:
+    return rf"""['"](?P<{slot}>\w+)['"]"""
 
-# What it wants of them.
-DELIVERY = ("most", "show", "shown", "total", "alias", "path_type", "fewest_hops", "most_hops")
 
 _TEXT = r"""'(?:[^'\\]++|\\['"\\])*+'|"(?:[^"\\]++|\\['"\\])*+\""""
-_VALUE = rf"(?:{_TEXT}|-?[0-9]++(?:\.[0-9]++)?|\$?[A-Za-z_]\w*+)"
+_VALUE = rf"(?:{_TEXT}|-?(?:0|[1-9][0-9]{{0,18}})(?:\.[0-9]++)?|\$?[A-Za-z_]\w*+)"
 _VALUES = rf"{_VALUE}(?: , {_VALUE})*+"
 _LIST = rf"\[ (?:{_VALUES})? \]"
 
-
-def _name(slot: str) -> str:
-    return rf"""['"](?P<{slot}>\w+)['"]"""
-
-
-# In these expressions a space stands for any white space, or none.
-_GREMLIN = (
+_GREMLIN = _form(
     rf"g\.(?P<start>[VE])\( (?P<ids>{_LIST}|{_VALUES})? \)"
     rf"(?: \.hasLabel\( {_name('label')} \))?"
     rf"(?: \.has\( {_name('held')} , (?P<value>{_VALUE}) \))?"
     rf"(?: \.(?P<direction>out|in|both)_?\( (?:{_name('edge_type')})? \)"
     rf"(?: \.hasLabel\( {_name('end_label')} \))?)?"
-    r"(?: \.limit\( (?P<most>[0-9]{1,18}) \))?"
+    r"(?: \.limit\( (?P<most>[0-9]{1,9}) \))?"
     rf"(?: \.(?P<step>id|label|properties)\(\)| \.values\( {_name('valued')} \))?"
     r"(?: \.(?P<total>count|groupCount)\(\))?"
     rf"(?: \.by\( (?P<by>label|{_name('grouped')}) \))?"
 )
-_CYPHER_MATCH = (
+_CYPHER_MATCH = _form(
     r"(?i:MATCH) \( (?P<a>\w++)(?: : (?P<label>\w++))?"
     rf"(?: \{{ (?P<held>\w++) : (?P<value>{_VALUE}) \}})? \)"
     r"(?: (?P<tail><?-)\[ \w*+(?: : (?P<edge_type>\w++))? \](?P<head>->?)"
     r" \( (?P<b>\w++)(?: : (?P<end_label>\w++))? \))?"
     r"(?: (?i:WHERE)\b(?! (?i:RETURN))"
-    r"(?: (?:(?P=a)\.(?P<keyed>\w++)|(?i:id)\( (?P=a) \)) (?P<relation>=|(?i:IN)\b)"
-    rf" (?P<ids>{_LIST}|{_VALUE})(?: (?i:AND)\b(?! (?i:RETURN))|(?= (?i:RETURN))))?"
-    rf"(?: (?P=a)\.(?P<tested>\w++) (?P<sign>[<>]=?|=|(?i:CONTAINS)\b) (?P<limit>{_VALUE}))?)?"
+    r"(?: (?P<subject>(?P=a)\.(?P<keyed>\w++)|(?i:id)\( (?P=a) \))"
+    rf" (?:= (?P<equal>{_VALUE})|(?i:IN)\b (?P<among>{_LIST}|{_VALUE}))"
+    r"(?: (?i:AND)\b(?! (?i:RETURN))|(?= (?i:RETURN))))?"
+    rf"(?: (?P=a)\.(?P<tested>\w++) (?P<sign>[<>]=?|=|(?i:CONTAINS)\b) (?P<bound>{_VALUE}))?)?"
     r" (?i:RETURN)\b (?P<column>(?i:count)\( (?P<counted>\*|\w++) \)"
     r"|(?P<returned>\w++)(?:\.(?P<shown>\w++))?)"
-    r"(?: (?i:AS)\b (?P<name>\w++))?(?: (?i:LIMIT)\b (?P<most>[0-9]{1,18}))?"
+    r"(?: (?i:AS)\b (?P<name>\w++))?(?: (?i:LIMIT)\b (?P<most>[0-9]{1,9}))?"
 )
-_CYPHER_PATHS = (
-    r"(?i:MATCH)\b (?P<alias>\w++) = \( (?P<a>\w++)(?: : (?P<label>\w++))? \)"
-    r" -\[ : (?P<path_type>\w++) \* (?P<fewest_hops>[0-9])\.\.(?P<most_hops>[0-9]) \]->"
+_CYPHER_PATHS = _form(
+    r"(?i:MATCH)\b (?P<name>\w++) = \( (?P<a>\w++)(?: : (?P<label>\w++))? \)"
+    r" -\[ : (?P<edge_type>\w++) \* (?P<fewest>[0-9])\.\.(?P<most>[0-9]) \]->"
     r" \( (?!(?P=a)\b)\w*+ \)"
-    rf" (?i:WHERE)\b (?i:id)\( (?P=a) \) = (?P<value>{_VALUE}) (?i:RETURN)\b (?P=alias)"
+    rf" (?i:WHERE)\b (?i:id)\( (?P=a) \) = (?P<value>{_VALUE}) (?i:RETURN)\b (?P=name)"
 )
-_CYPHER_NUMBER = r"(?i:RETURN)\b (?P<shown>0|-?[1-9][0-9]*+)(?: (?i:AS)\b (?P<name>\w++))?"
-
-
-def number_key(text: Column) -> Column:
-    """A number's text in one spelling, so that numbers of any type are equal by value."""
-    return F.coalesce(text.try_cast("decimal(38,18)").cast("string"), text)
-
-
-def text_key(text: Column) -> Column:
-    """Text marked as such, so that it equals no number or truth value."""
-    return F.concat(F.lit('"'), text)
-
-
-def requests_of(statements: DataFrame, language: str) -> DataFrame:
-    """The ``SELECTION`` and ``DELIVERY`` of each ``result_id`` whose text fits a form.
-
-    Statements have ``query_text`` and valid ``parameters``. ``keys`` or ``bound`` is null if a
-    parameter is missing.
-    """
-    forms = {"gremlin": [_gremlin], "cypher": [_cypher_match, _cypher_paths, _cypher_number]}
-    requests = []
-    for form in forms[language]:
-        rows = form(statements)
-        columns = (n if n in rows.columns else f"'' AS {n}" for n in (*SELECTION, *DELIVERY))
-        requests.append(rows.selectExpr("result_id", *columns))
-    return union_all(requests)
-
-
-def _gremlin(statements: DataFrame) -> DataFrame:
-    by_ids = F.col("ids") != ""
-    return (
-        _matching(statements, _GREMLIN)
-        .where("start = 'V' OR direction = ''")
-        .where("by = '' OR total = 'groupCount' AND step || valued = ''")
-        .withColumn("keys", F.when(by_ids, _keys("ids")).otherwise(F.array(_key("value"))))
-        .withColumn("bound", F.when(by_ids | _key("value").isNull(), _key("value")).otherwise(""))
-        .selectExpr(
-            "*",
-            "if(start = 'V', 'vertex', 'edge') AS kind",
-            "if(ids = '', held, '@id') AS property",
-            "true AS in_lists",
-            "if(ids = '', '', held) AS tested",
-            "'=' AS comparison",
-            "if(valued || grouped = '', step || by, 'values') AS show",
-            "valued || grouped AS shown",
-        )
-    )
-
-
-def _cypher_match(statements: DataFrame) -> DataFrame:
-    single = _key(F.concat("value", "ids"))
-    keys = F.when(F.upper("relation") == "IN", _keys("ids")).when(single.isNotNull(), F.array(single))
-    return (
-        _matching(statements, _CYPHER_MATCH)
-        .where("tail || head IN ('', '-->', '<--') AND a != b AND '' IN (held, relation)")
-        .where("returned = if(b = '', a, b) OR counted IN ('*', a, nullif(b, '')) AND most = ''")
-        .withColumns({"keys": keys, "bound": _key("limit")})
-        .selectExpr(
-            "*",
-            "'vertex' AS kind",
-            "if(relation != '' AND keyed = '', '@id', held || keyed) AS property",
-            "false AS in_lists",
-            "lower(sign) AS comparison",
-            "CASE head WHEN '' THEN '' WHEN '->' THEN 'out' ELSE 'in' END AS direction",
-            "if(shown = '', '', 'field') AS show",
-            "if(counted = '', '', 'count') AS total",
-            "if(name = '', column, name) AS alias",
-        )
-    )
-
-
-def _cypher_paths(statements: DataFrame) -> DataFrame:
-    key = _key("value")
-    return (
-        _matching(statements, _CYPHER_PATHS)
-        .withColumn("keys", F.when(key.isNotNull(), F.array(key)))
-        .selectExpr("*", "'vertex' kind", "'@id' property", "false in_lists", "'paths' AS show")
+_CYPHER_NUMBER = _form(r"(?i:RETURN)\b (?P<number>0|-?[1-9][0-9]*+)(?: (?i:AS)\b (?P<name>\w++))?")
+
+
+def request_of(language: str, text: str, parameters: Mapping[str, Any]) -> Request:
+    """The request that a statement makes. It is refused if it fits no form or lacks a parameter."""
+    forms = {
+        "gremlin": {_GREMLIN: _traversal},
+        "cypher": {_CYPHER_MATCH: _match, _CYPHER_PATHS: _paths, _CYPHER_NUMBER: _number},
+    }
+    for form, read in forms[language].items():
+        found = form.fullmatch(text)
+        if found and (request := read(SimpleNamespace(**found.groupdict("")), parameters)):
+            return request
+    raise RefusedQuery("The text fits none of the supported statement forms")
+
+
+def _traversal(slot: SimpleNamespace, parameters: Mapping[str, Any]) -> Request | None:
+    stray_by = slot.by and (slot.total != "groupCount" or slot.step or slot.valued)
+    if stray_by or slot.direction and slot.start == "E":
+        return None
+    value, shown = _value(slot.value, parameters), slot.valued or slot.grouped
+    return Request(
+        kind="vertex" if slot.start == "V" else "edge",
+        label=slot.label,
+        property=BY_ID if slot.ids else slot.held,
+        keys=_values(slot.ids, parameters) if slot.ids else (value,),
+        in_lists=True,
+        tested=slot.held if slot.ids else "",
+        bound=value if slot.ids else "",
+        direction=slot.direction,
+        edge_type=slot.edge_type,
+        end_label=slot.end_label,
+        most=int(slot.most) if slot.most else None,
+        show="values" if shown else slot.step or slot.by,
+        shown=shown,
+        total=slot.total,
     )
 
 
-def _cypher_number(statements: DataFrame) -> DataFrame:
-    return _matching(statements, _CYPHER_NUMBER).selectExpr(
-        "*", "array('') keys", "false in_lists", "'number' show", "if(name = '', shown, name) alias"
+def _match(slot: SimpleNamespace, parameters: Mapping[str, Any]) -> Request | None:
+    direction = {"": "", "-->": "out", "<--": "in"}.get(slot.tail + slot.head)
+    counts = slot.counted in ("*", slot.a, slot.b or "*") and not slot.most
+    returns_last = counts or slot.returned == (slot.b or slot.a)
+    if direction is None or not returns_last or slot.a == slot.b or slot.held and slot.subject:
+        return None
+    equal = _value(slot.value or slot.equal, parameters)
+    return Request(
+        label=slot.label,
+        property=slot.held or slot.keyed or (BY_ID if slot.subject else ""),
+        keys=_values(slot.among, parameters) if slot.among else (equal,),
+        tested=slot.tested,
+        comparison=slot.sign.lower() or "=",
+        bound=_value(slot.bound, parameters),
+        direction=direction,
+        edge_type=slot.edge_type,
+        end_label=slot.end_label,
+        most=int(slot.most) if slot.most else None,
+        show="field" if slot.shown else "",
+        shown=slot.shown,
+        total="count" if counts else "",
+        alias=slot.name or slot.column,
     )
 
 
-def _matching(statements: DataFrame, form: str) -> DataFrame:
-    """The statements of a form, with a column per named group and their parameters as ``given``."""
-    groups = re.compile(form).groupindex
-    numbered = re.sub(r"\(\?P=(\w+)\)", lambda found: rf"\{groups[found[1]]}", form)
-    spaced = re.sub(r"\?P<\w+>", "", numbered).replace(" ", r"\s*+")
-    pattern = rf"\A{WHITE_SPACE}*+{spaced}\s*+;?{WHITE_SPACE}*+\z"
-    slots = {name: F.regexp_extract("query_text", pattern, group) for name, group in groups.items()}
-    rows = json.with_object(statements.where(F.col("query_text").rlike(pattern)), "given", "parameters")
-    return rows.withColumns({"given": json.members("given"), **slots})
-
-
-def _key(token: Column | str) -> Column:
-    """The key of a literal or a parameter; empty for no token, and null for a missing parameter."""
-    token = F.col(token) if isinstance(token, str) else token
-    unquoted = F.regexp_replace(F.substring(token, 2, F.length(token) - 2), r"\\(.)", "$1")
-    return (
-        F.when(token.isin("", "true", "false", "null"), token)
-        .when(token.rlike("^['\"]"), text_key(unquoted))
-        .when(token.rlike("^[-0-9]"), number_key(token))
-        .otherwise(_json_key(_parameter(token)))
+def _paths(slot: SimpleNamespace, parameters: Mapping[str, Any]) -> Request:
+    return Request(
+        label=slot.label,
+        property=BY_ID,
+        keys=(_value(slot.value, parameters),),
+        show="paths",
+        alias=slot.name,
+        path_type=slot.edge_type,
+        fewest_hops=int(slot.fewest),
+        most_hops=int(slot.most),
     )
 
 
-def _keys(slot: str) -> Column:
-    """The keys of a list parameter or of several values; null if a parameter is missing."""
-    listed = F.transform(json.entries(_parameter(F.col(slot))), _json_key)
-    written = F.transform(F.regexp_extract_all(slot, F.lit(_VALUE), 0), lambda token: _key(token))
-    keys = F.coalesce(listed, written)
-    return F.when(F.forall(keys, F.isnotnull), F.array_distinct(keys))
+def _number(slot: SimpleNamespace, _: Mapping[str, Any]) -> Request:
+    return Request(kind="", number=slot.number, alias=slot.name or slot.number)
 
 
-def _parameter(token: Column) -> Column:
-    return F.col("given")[F.ltrim(token, F.lit("$"))]
+def _value(token: str, parameters: Mapping[str, Any]) -> Any:
+    if token[:1] in ("", "'", '"'):
+        return re.sub(r"\\(.)", r"\1", token[1:-1])
+    if token[0] in "-0123456789" or token in ("true", "false", "null"):
+        return json.loads(token)
+    name = token.removeprefix("$")
+    if name not in parameters:
+        raise RefusedQuery(f"The parameter {name} is not given", "MissingParameter")
+    return parameters[name]
 
 
-def _json_key(value: Column) -> Column:
-    return F.coalesce(text_key(json.as_string(value)), number_key(F.to_json(value)))
+def _values(tokens: str, parameters: Mapping[str, Any]) -> tuple:
+    values = [_value(token, parameters) for token in re.findall(_VALUE, tokens)]
+    return tuple(values[0] if len(values) == 1 and isinstance(values[0], list) else values)

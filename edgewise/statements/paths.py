@@ -1,12 +1,12 @@
 """The paths that statements ask for.
 
-They can outnumber all other results together, so they are stored as lists of keys, and become JSON
+They can outnumber all other results together, so they are kept as lists of keys, and become JSON
 only when read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgewise.functions import json
@@ -18,65 +18,66 @@ from edgewise.sources.mapping import EDGE_COLUMNS
 
 REQUEST = ("path_type", "fewest_hops", "most_hops")
 
-_CARRIED = ("result_id", "alias", *REQUEST)
-
 
 def find_paths(graph: PropertyGraph, starts: DataFrame) -> DataFrame:
-    """All paths from each start's vertex ``id`` along its type of edge that use no edge twice.
+    """All paths from each start's vertex ``id`` that fit its ``REQUEST`` and use no edge twice.
 
-    A path has the ``labels`` and ``keys`` of its vertices, and the keys of its ``edges``.
+    A path has its vertices' ``labels``, joined by colons, and their ``keys``, and the keys of its
+    ``edges``. The start's other columns are kept.
     """
     declared = F.col("path_type").isin([source.label for source in graph.mapping.edges])
-    longest = dict(starts.where(declared).groupBy("path_type").agg(F.max("most_hops")).collect())
+    longest = dict(starts.where(declared).groupBy("path_type").max("most_hops").collect())
     sources = [source for source in graph.mapping.edges if source.label in longest]
     frames = [graph.attached(graph.distinct_frame(source), source) for source in sources]
     edges = graph.union(sources, EDGE_COLUMNS, frames).selectExpr(
-        "type AS path_type", "start_label", "src", "key", "end_label", "dst"
+        "type AS path_type", "start_label AS label", "src AS last", "key", "end_label", "dst"
+    )
+    types = dict(edges.dtypes)
+    start = starts.selectExpr(
+        "* EXCEPT (id)",
+        "substring_index(id, ':', 1) AS label",
+        f"CAST(substr(id, instr(id, ':') + 1) AS {types['dst']}) AS last",
+        f"CAST(array() AS array<{types['key']}>) AS edges",
     )
-    layers = [
-        starts.selectExpr(
-            *_CARRIED,
-            "array(substring_index(id, ':', 1)) AS labels",
-            f"array(CAST(substr(id, instr(id, ':') + 1) AS {graph.mapping.key_type})) AS keys",
-            f"CAST(array() AS array<{edges.schema['key'].dataType.simpleString()}>) AS edges",
-        )
-    ]
+    layers = [start.selectExpr("*", "label AS labels", "array(last) AS keys")]
     if longest:
         edges = stage(edges)
-        for _ in range(int(max(longest.values()))):
+        for _ in range(max(longest.values())):
             layers[-1] = stage(layers[-1])
             layers.append(_extended(layers[-1], edges))
-    wanted = union_all(layers).where("size(edges) BETWEEN int(fewest_hops) AND int(most_hops)")
-    return wanted.drop("fewest_hops", "most_hops")
+    wanted = union_all(layers).where("size(edges) >= fewest_hops")
+    return wanted.drop("fewest_hops", "most_hops", "label", "last")
 
 
 def _extended(paths: DataFrame, edges: DataFrame) -> DataFrame:
+    grown = {
+        "label": "end_label",
+        "last": "dst",
+        "labels": "labels || ':' || end_label",
+        "keys": "concat(keys, array(dst))",
+        "edges": "concat(edges, array(key))",
+    }
     # The join multiplies its input, so the input's own size would give it too few tasks.
     return (
-        paths.where("size(edges) < int(most_hops)")
-        .repartition(task_count(paths.sparkSession), "result_id", "edges")
-        .selectExpr("*", "element_at(labels, -1) AS start_label", "element_at(keys, -1) AS src")
-        .join(edges, ["path_type", "start_label", "src"])
+        paths.where("size(edges) < most_hops")
+        .repartition(task_count(paths.sparkSession), "keys", "edges")
+        .join(edges, ["path_type", "label", "last"])
         .where("NOT array_contains(edges, key)")
-        .selectExpr(
-            *_CARRIED,
-            "concat(labels, array(end_label)) AS labels",
-            "concat(keys, array(dst)) AS keys",
-            "concat(edges, array(key)) AS edges",
-        )
+        .selectExpr(*(f"{grown.get(name, name)} AS {name}" for name in paths.columns))
     )
 
 
-def as_records(paths: DataFrame) -> DataFrame:
-    """Stored paths as ``result_id`` and a JSON ``record`` that holds their segments."""
-    start, end = "labels[i] || ':' || keys[i]", "labels[i + 1] || ':' || keys[i + 1]"
+def as_json() -> Column:
+    """A path as JSON, with its ``start`` and its ``segments``."""
+
+    def vertex(index: str) -> str:
+        return f"split_part(labels, ':', {index} + 1) || ':' || keys[{index}]"
+
+    start, end = vertex("i"), vertex("i + 1")
     relationship = f"""named_struct(
-        'id', concat_ws(':', path_type, labels[i], edge), 'type', path_type,
+        'id', concat_ws(':', path_type, split_part(labels, ':', i + 1), edge), 'type', path_type,
         'startNodeId', {start}, 'endNodeId', {end}
     )"""
     segment = f"named_struct('start', {start}, 'relationship', {relationship}, 'end', {end})"
-    path = F.struct(
-        F.expr("labels[0] || ':' || keys[0] AS start"),
-        F.expr(f"transform(edges, (edge, i) -> {segment}) AS segments"),
-    )
-    return paths.select("result_id", json.wrapped("alias", json.to_text(path)).alias("record"))
+    segments = f"transform(edges, (edge, i) -> {segment})"
+    return json.to_text(F.expr(f"struct({vertex('0')} AS start, {segments} AS segments)"))

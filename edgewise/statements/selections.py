@@ -1,0 +1,117 @@
+"""Finding the elements of many requests with one join.
+
+Requests and elements meet on *keys*: text in which a string is marked by a leading quote and a
+number has one spelling, so that values are equal exactly if their keys are. A selection that has
+no key and only compares meets every element of its label, as it would if it ran alone.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
+
+from edgewise.functions import values
+from edgewise.graph import PropertyGraph
+from edgewise.plans.frames import quoted, union_all
+from edgewise.sources.mapping import ElementSource
+from edgewise.sources.tables import small_frame
+from edgewise.statements.forms import BY_ID
+
+# The fields of a request that say which elements it is about.
+SELECTION = (
+    *("kind", "label", "property", "keys", "in_lists"),
+    *("tested", "comparison", "bound"),
+    *("direction", "edge_type", "end_label"),
+)
+
+# Whether an element's ``value`` passes a selection's test. Text is ordered only with text.
+_PASSES = """tested = '' OR endswith(comparison, '=') AND value = bound OR CASE
+    WHEN startswith(value, '"') AND startswith(bound, '"') THEN CASE left(comparison, 1)
+        WHEN '<' THEN value < bound
+        WHEN '>' THEN value > bound
+        WHEN 'c' THEN contains(substr(value, 2), substr(bound, 2)) END
+    WHEN NOT isnan(number) THEN CASE left(comparison, 1)
+        WHEN '<' THEN number < number_bound
+        WHEN '>' THEN number > number_bound END
+END"""
+
+_INDEX_SCHEMA = (
+    "id string, kind string, own_label string, property string, tested string, is_list boolean,"
+    " keys array<string>, tests array<string>"
+)
+
+
+def select(graph: PropertyGraph, selections: DataFrame, uses: Collection[tuple]) -> DataFrame:
+    """The ``id`` of each element that a ``selection`` starts from, with the step to take from it.
+
+    ``uses`` lists the selections' kind, property and tested property, so that no others are read.
+    """
+    indexes = [
+        _index(graph, source, *names)
+        for kind, *names in uses
+        for source in graph.mapping.sources
+        if source.kind == kind and set(names) <= {"", BY_ID, *source.properties}
+    ]
+    entries = (
+        union_all([small_frame(graph.spark, [], _INDEX_SCHEMA), *indexes])
+        .selectExpr("*", "explode(array_distinct(keys)) AS key")
+        .selectExpr("*", "explode(array_distinct(tests)) AS value")
+        .selectExpr("*", "try_cast(value AS double) AS number")
+        .selectExpr("*", "explode(array(own_label, '')) AS label")
+    )
+    wanted = (
+        selections.withColumn("number_bound", F.col("bound").try_cast("double"))
+        .withColumn("bound", _respelled(F.col("bound")))
+        .withColumn("key", F.explode(F.array_distinct(F.transform("keys", _respelled))))
+    )
+    return (
+        entries.join(wanted, ["kind", "label", "property", "key", "tested"])
+        .where(f"(in_lists OR NOT is_list) AND ({_PASSES})")
+        .select("selection", "id", "direction", "edge_type", "end_label")
+    )
+
+
+def neighbours(graph: PropertyGraph, selected: DataFrame) -> DataFrame:
+    """The ``id`` at which each step from a selected vertex arrives, with its ``selection``."""
+    ways = "explode(if(direction = 'both', array('out', 'in'), array(direction))) AS way"
+    steps = graph.edges().selectExpr(
+        "type", "stack(2, 'out', start_id, end_id, 'in', end_id, start_id) AS (way, id, other)"
+    )
+    return (
+        selected.where("direction != ''")
+        .selectExpr("*", ways)
+        .join(steps, ["way", "id"])
+        .where("edge_type IN ('', type)")
+        .join(graph.vertices().selectExpr("id AS other", "label"), "other")
+        .where("end_label IN ('', label)")
+        .selectExpr("selection", "other AS id")
+    )
+
+
+def _index(graph: PropertyGraph, source: ElementSource, keyed: str, tested: str) -> DataFrame:
+    types = graph.property_types([source])
+
+    def keys(name: str) -> Column:
+        if name in types:
+            return values.each_as_text(F.col(quoted(name)), types[name], _key)
+        return F.array(F.concat(F.lit('"'), F.col("id")) if name else F.lit('"'))
+
+    is_list = any(isinstance(types.get(name), ArrayType) for name in (keyed, tested))
+    constants = map(F.lit, (source.kind, source.label, keyed, tested, is_list))
+    rows = graph.frame(source).select("id", *constants, keys(keyed), keys(tested))
+    return rows.toDF("id", "kind", "own_label", "property", "tested", "is_list", "keys", "tests")
+
+
+def _key(value: Column, data_type: DataType) -> Column:
+    text = values.as_text(value, data_type)
+    if values.type_name(data_type) in ("integer", "decimal", "double", "boolean"):
+        return _respelled(text)
+    return F.concat(F.lit('"'), text)
+
+
+def _respelled(key: Column) -> Column:
+    number = F.when(~key.startswith('"'), key.try_cast("decimal(38,18)"))
+    return F.coalesce(number.cast("string"), key)

@@ -1,0 +1,61 @@
+"""Answering one statement as a traversal, whose filters and limit reach the scans."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from edgewise.graph import PropertyGraph
+from edgewise.operators.traversal import ElementTraversal
+from edgewise.sources.tables import small_frame
+from edgewise.statements import paths, views
+from edgewise.statements.forms import BY_ID, Request
+
+
+def answer(graph: PropertyGraph, request: Request) -> DataFrame:
+    """The request's records, as JSON in the column ``value``."""
+    return _values(graph, request).select(views.record(F.lit(request.alias)).alias("value"))
+
+
+def _values(graph: PropertyGraph, request: Request) -> DataFrame:
+    if request.number:
+        return small_frame(graph.spark, [(request.number,)], "value string")
+    chosen = _choose(graph, request)
+    if request.show == "paths":
+        wishes = {name: F.lit(getattr(request, name)) for name in paths.REQUEST}
+        found = paths.find_paths(graph, chosen.project("id", **wishes))
+        return found.select(paths.as_json().alias("value"))
+
+    shown = chosen.rows
+    if request.show or request.total != "count":
+        texts = views.view(graph, chosen.sources, request.show, request.shown)
+        shown = shown.select(F.explode(texts).alias("value"))
+    if request.total == "count":
+        return shown.selectExpr("string(count(1)) AS value")
+    return views.group_counts(shown) if request.total else shown
+
+
+def _choose(graph: PropertyGraph, request: Request) -> ElementTraversal:
+    start = graph.V if request.kind == "vertex" else graph.E
+    # An empty list of ids finds nothing, as does the empty id.
+    ids = [*request.keys, ""] if request.property == BY_ID else None
+    chosen = start(ids, _named(request.label))
+    types = graph.property_types(chosen.sources)
+    on_lists = any(isinstance(types.get(n), ArrayType) for n in (request.property, request.tested))
+    if on_lists and not request.in_lists:
+        chosen = chosen.limit(0)
+    if request.property not in ("", BY_ID):
+        chosen = chosen.has_any(request.property, request.keys)
+    if request.tested:
+        chosen = chosen.compare(request.tested, request.comparison, request.bound)
+    if request.direction:
+        step = {"out": chosen.out, "in": chosen.in_, "both": chosen.both}[request.direction]
+        chosen = step(*_named(request.edge_type))
+    if request.end_label:
+        chosen = chosen.has_label(request.end_label)
+    return chosen if request.most is None else chosen.limit(request.most)
+
+
+def _named(name: str) -> list[str]:
+    return [name] if name else []

@@ -1,0 +1,60 @@
+"""Showing elements and results as JSON text."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
+
+from edgewise.functions import elements, json, values
+from edgewise.graph import PropertyGraph
+from edgewise.plans.frames import quoted
+from edgewise.sources.mapping import ElementSource
+
+
+def view(graph: PropertyGraph, sources: Sequence[ElementSource], show: str, name: str) -> Column:
+    """What a request's ``show`` and ``shown`` give for an element's row, as a list of JSON texts."""
+    types = graph.property_types(sources)
+
+    def pairs(key: str) -> Column:
+        start = F.concat(F.lit('{"key":'), json.value_text(F.lit(key)), F.lit(',"value":'))
+        texts = values.each_as_text(F.col(quoted(key)), types[key], _json)
+        return F.transform(texts, lambda text: F.concat(start, text, F.lit("}")))
+
+    def record(source: ElementSource) -> Column:
+        whole = elements.json_record(source.kind, graph.property_types([source]))
+        return F.when(F.col("id").startswith(source.id_prefix), json.to_text(whole))
+
+    match show:
+        case "" if sources:
+            return F.array(F.coalesce(*map(record, sources)))
+        case "id":
+            return F.array(json.value_text(F.col("id")))
+        case "label":
+            return F.array(json.value_text(F.substring_index("id", ":", 1)))
+        case "properties" if types:
+            return F.concat(*map(pairs, types))
+        case "values" if name in types:
+            return values.each_as_text(F.col(quoted(name)), types[name], _json)
+        case "field" if name in types:
+            return F.array(_json(F.col(quoted(name)), types[name]))
+        case "field":
+            return F.lit(["null"])
+    return F.array().cast("array<string>")
+
+
+def group_counts(shown: DataFrame, *by: str) -> DataFrame:
+    """For each distinct JSON ``value``, one that holds it as ``key`` with its ``count``."""
+    entry = F.format_string('{"key":%s,"count":%s}', "value", "count")
+    return shown.groupBy(*by, "value").count().select(*by, entry.alias("value"))
+
+
+def record(alias: Column) -> Column:
+    """The JSON in ``value``: bare as Gremlin returns it, or as the one column of a Cypher record."""
+    return F.when(alias == "", F.col("value")).otherwise(json.wrapped(alias, F.col("value")))
+
+
+def _json(value: Column, data_type: DataType) -> Column:
+    return json.value_text(values.json_safe(value, data_type))

@@ -5,7 +5,7 @@ import pytest
 
 from edgewise.plans.skew import HOT_ROWS_SETTING
 from edgewise.session import build_session, scoped_settings
-from tests import odd_tables
+from tests import odd_tables, tiny_graph
 
 
 @pytest.fixture(scope="session")
@@ -45,6 +45,11 @@ def empty_dir(tmp_path_factory, data_dir):
     return folder
 
 
+@pytest.fixture(scope="session")
+def tiny(spark):
+    return tiny_graph.graph(spark)
+
+
 @pytest.fixture
 def hot_keys_everywhere(spark):
     """Make a handful of rows count as a hot key, so small tables take the paths for skew."""

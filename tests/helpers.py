@@ -1,5 +1,6 @@
 """Comparing results as bags of plain Python values."""
 
+import json
 import math
 from pathlib import Path
 
@@ -50,3 +51,9 @@ def physical_plan(rows):
     """The text of a DataFrame's plan, as ``explain`` prints it."""
     utilities = rows.sparkSession._jvm.PythonSQLUtils
     return utilities.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+def json_lines(store, table):
+    """A JSON table's records, read without Spark."""
+    files = (file for folder in store.paths(table) for file in Path(folder).rglob("part-*"))
+    return [json.loads(line) for file in files for line in file.read_bytes().splitlines()]

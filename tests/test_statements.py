@@ -1,0 +1,180 @@
+import json
+from collections import defaultdict
+
+import pytest
+
+from edgewise import Store, run_query
+from edgewise.sources.tables import small_frame
+from edgewise.statements import single
+from edgewise.statements.bulk import answer_calls, read_records
+from edgewise.statements.forms import request_of
+from tests.brute_force import canonical
+from tests.tiny_graph import BIG
+
+ADA = {
+    "id": "Person:1",
+    "labels": ["Person"],
+    "properties": {
+        "name": "Ada",
+        "age": 30,
+        "tags": ["a", "b", "a", None],
+        "score": 7.0,
+        "joined": "2024-03-10T02:30:00.123999Z",
+        "active": True,
+    },
+}
+OSLO = {"id": "City:1", "labels": ["City"], "properties": {"name": "Oslo"}}
+
+
+def knows(key, start, end):
+    ends = {"startNodeId": f"Person:{start}", "endNodeId": f"Person:{end}"}
+    return {"id": f"KNOWS:Person:{key}", "type": "KNOWS", **ends}
+
+
+def path(start, *edges):
+    segments = [{"start": e["startNodeId"], "relationship": e, "end": e["endNodeId"]} for e in edges]
+    return {"p": {"start": f"Person:{start}", "segments": segments}}
+
+
+def groups(**counts):
+    return [{"key": key, "count": count} for key, count in counts.items()]
+
+
+# Made-up statements, each with its records, their number where any will do, or its type of error.
+GREMLIN = {
+    "g.V().count()": [8],
+    "g.E().count()": [12],
+    "g.V().limit(1).count()": [1],
+    "g.V().limit(0).count()": [0],
+    "g.V().limit(3)": 3,
+    "\t g.V().limit(10)\n": 8,
+    "g.V().label().groupCount()": groups(Person=5, City=3),
+    "g.E().groupCount().by(label)": groups(KNOWS=8, LIVES_IN=4),
+    "g.V().groupCount().by('tags')": groups(a=2, b=2),
+    "g.V().hasLabel('Studio').count()": [0],
+    "g.V().has('name', 'Oslo')": [OSLO],
+    "g.V().has('name', 'Cy \\'o').id()": ["Person:3"],
+    'g.V().hasLabel("Person").has("tags", tag).id()': ["Person:1"],
+    "g.V().has('age', 30.0).count()": [2],
+    "g.V().has('score', 7).count()": [1],
+    "g.V().has('age', '30').count()": [0],
+    "g.V().has('active', false).values('name')": ["Bo"],
+    f"g.V().has('age', {BIG}).values('age')": [BIG],
+    f"g.V().has('age', {BIG - 1})": [],
+    "g.V().has('colour', 'red')": [],
+    "g.V().values('colour')": [],
+    "g.V().values('tags').count()": [4],
+    "g.V(ids)": [ADA, OSLO],
+    "g.V('Person:1', 'Person:2').has('age', 40).id()": ["Person:2"],
+    "g.V(['City:1']).properties()": [{"key": "name", "value": "Oslo"}],
+    "g.E('KNOWS:Person:10')": [knows(10, 1, 2) | {"properties": {"since": 2020}}] * 2,
+    "g.V('Person:2').out().id()": ["Person:3", "City:1"],
+    "g.V('Person:2').in('KNOWS').limit(2).id()": ["Person:1"] * 2,
+    "g.V('Person:4').both().hasLabel('Person').id()": ["Person:3", "Person:4", "Person:4"],
+    "g.V().has('name', nobody)": "MissingParameter",
+    "g.V(nobody)": "MissingParameter",
+    "g.V().drop()": "UnsupportedQuery",
+    "g.E().out()": "UnsupportedQuery",
+    "g.V().count().by(label)": "UnsupportedQuery",
+    "g.V().has('name', 'constructor')": "UnsafeQuery",
+    "graph.V()": "NotATraversal",
+}
+CYPHER = {
+    "RETURN 1 as result": [{"result": 1}],
+    "MATCH (n) RETURN count(n) as count": [{"count": 8}],
+    "MATCH (n:City) RETURN count(*)": [{"count(*)": 3}],
+    "MATCH (n) RETURN n LIMIT 5": 5,
+    "MATCH (n {name: 'Oslo'}) RETURN n;": [{"n": OSLO}],
+    "MATCH (n:Person {name: $name})-[:LIVES_IN]->(c:City) RETURN c.name": [{"c.name": "Oslo"}],
+    "MATCH (c:City)<-[r]-(p) WHERE c.name = 'Rome' RETURN p.age AS age": [{"age": None}],
+    "MATCH (c:City {name: 'Void'}) RETURN c.colour AS x": [{"x": None}],
+    "MATCH (p:Person)\nWHERE p.name = 'Ada' AND p.score > 6.5 RETURN p": [{"p": ADA}],
+    "MATCH (p) WHERE p.score >= 2.5 RETURN p.score AS s": [{"s": 2.5}, {"s": 7.0}],
+    "MATCH (p) WHERE p.name < 'Bo' RETURN count(p) AS n": [{"n": 2}],
+    "MATCH (p) WHERE p.name > 0 RETURN p": [],
+    "MATCH (p) WHERE p.tags = 'a' RETURN p": [],
+    "match (c) where c.name contains 'sl' return c": [{"c": OSLO}],
+    "MATCH (p) WHERE p.name IN ['Bo', 'Rome', 'Bo', 3] RETURN count(p) AS n": [{"n": 2}],
+    "MATCH (p) WHERE p.name IN [" + "'x', " * 5000 + "'Oslo'] RETURN p": [{"p": OSLO}],
+    "MATCH (p) WHERE id(p) IN $ids RETURN p.name AS n": [{"n": "Ada"}, {"n": "Oslo"}],
+    "MATCH (p {name: $hostile}) RETURN p": [],
+    "MATCH p = (a:Person)-[:KNOWS*0..3]->(b) WHERE id(a) = 'Person:4' RETURN p": [
+        path(4),
+        path(4, knows(15, 4, 4)),
+    ],
+    "MATCH p = (a)-[:KNOWS*2..2]->() WHERE id(a) = 'Person:1' RETURN p": [
+        path(1, knows(10, 1, 2), knows(12, 2, 3)),
+        path(1, knows(11, 1, 2), knows(12, 2, 3)),
+    ],
+    "MATCH p = (a)-[:LIVES_IN*2..2]->() WHERE id(a) = 'Person:1' RETURN p": [],
+    "MATCH (p {name: $nobody}) RETURN p": "MissingParameter",
+    "MATCH (p) WHERE p.age > $nobody RETURN p": "MissingParameter",
+    "MATCH (a)-[:KNOWS]->(b) RETURN a": "UnsupportedQuery",
+    "MATCH (a)-[:KNOWS]-(b) RETURN b": "UnsupportedQuery",
+    "MATCH (a) WHERE a.age = 1 OR a.age = 2 RETURN a": "UnsupportedQuery",
+    "MATCH (n) DETACH DELETE n": "UnsupportedQuery",
+}
+PARAMETERS = {
+    "tag": "a",
+    "name": "Ada",
+    "ids": ["Person:1", "City:1", "City:1", "City:01", 1, None],
+    "hostile": "x' OR '1' = '1",
+}
+CALL_SCHEMA = "call_id bigint, query_language string, query_text string, parameters string"
+CASES = {"gremlin": GREMLIN, "cypher": CYPHER}
+
+
+@pytest.fixture(scope="module")
+def answers(spark, tiny):
+    """The envelope and the records of every statement, each logged twice."""
+    found = {}
+    for language, cases in CASES.items():
+        texts = list(cases)
+        calls = [(n, language, text, json.dumps(PARAMETERS)) for n, text in enumerate(texts)]
+        store, records = Store(spark), defaultdict(list)
+        with store.commit() as draft:
+            log = small_frame(spark, calls * 2, CALL_SCHEMA)
+            envelopes = answer_calls(tiny, log, language, draft).collect()
+        assert len(envelopes) == len(texts)
+        for result_id, record in read_records(store).collect():
+            records[result_id].append(json.loads(record))
+        found |= {texts[row.call_id]: (row, records[row.result_id]) for row in envelopes}
+    return found
+
+
+each_statement = pytest.mark.parametrize(
+    ("language", "text", "expected"),
+    [
+        pytest.param(language, text, expected, id=text[:70])
+        for language, cases in CASES.items()
+        for text, expected in cases.items()
+    ],
+)
+
+
+def assert_records(records, expected):
+    if isinstance(expected, int):
+        assert len(set(map(canonical, records))) == len(records) == expected
+    else:
+        assert sorted(map(canonical, records)) == sorted(map(canonical, expected))
+
+
+@each_statement
+def test_statement_in_a_log(answers, language, text, expected):
+    envelope, records = answers[text]
+    assert envelope.row_count == len(records)
+    if isinstance(expected, str):
+        assert (envelope.error_type, records) == (expected, [])
+    else:
+        assert envelope.error is None
+        assert_records(records, expected)
+
+
+@each_statement
+def test_statement_on_its_own(tiny, language, text, expected):
+    if isinstance(expected, str):
+        result = run_query(tiny, text, PARAMETERS, language=language)
+        assert result.metadata["error_type"] == expected
+    else:
+        rows = single.answer(tiny, request_of(language, text, PARAMETERS)).collect()
+        assert_records([json.loads(row.value) for row in rows], expected)
