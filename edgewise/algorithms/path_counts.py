@@ -1,4 +1,9 @@
-"""Counting short paths without listing them."""
+"""Counting short paths without listing them.
+
+Walks are rows of ``start``, the ``id`` reached, their ``hops`` and the number of ``ways``. A hub, with
+many arcs both in and out, would hand everything behind it to every start that reaches it. So walks
+stop at the first hub they meet, and the walks that leave a hub are counted once for all starts.
+"""
 
 from __future__ import annotations
 
@@ -6,102 +11,162 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgewise.plans.frames import union_all
-from edgewise.plans.scratch import stage
+from edgewise.plans.network import gather
+from edgewise.plans.scratch import save, stage
 from edgewise.plans.skew import lookup
 
-
-def _step(walks: DataFrame, arcs: DataFrame) -> DataFrame:
-    """Walks with ``start``, ``id`` and ``ways``, one arc further and not yet summed."""
-    onward = arcs.selectExpr("src AS id", "dst", "ways AS arc_ways")
-    return walks.join(onward, "id").selectExpr("start", "dst AS id", "ways * arc_ways AS ways")
-
-
-def _summed(*walks: DataFrame) -> DataFrame:
-    return union_all(walks).groupBy("start", "id").agg(F.sum("ways").alias("ways"))
+# A vertex is a hub if more two-step walks pass through it than this many times the graph's arcs.
+_HUB_WALKS_PER_ARC = 8.0
 
 
-def _first_step(arcs: DataFrame, starts: DataFrame) -> DataFrame:
-    return arcs.selectExpr("src AS start", "dst AS id", "ways").join(starts, "start", "left_semi")
-
-
-def trail_counts(edges: DataFrame, starts: DataFrame) -> DataFrame:
+def trail_counts(
+    arcs: DataFrame, starts: DataFrame, hub_bound: float = _HUB_WALKS_PER_ARC
+) -> DataFrame:
     """Per ``start`` and ``hops`` from 1 to 3: the ``paths`` that use no edge twice, and their ends.
 
-    ``edges`` has one row per edge, parallel ones and self-loops included. Walks are counted per
-    start and end by multiplying edge counts. A walk this short repeats an edge only by circling a
-    self-loop twice or by going there, back and there again, and those are subtracted.
+    Arcs have ``ways``, their number of parallel edges, and may be self-loops. A walk this short
+    repeats an edge only by circling a self-loop twice or by going there, back and there again, so
+    walks are counted and those are subtracted.
     """
-    arcs = stage(edges.groupBy("src", "dst").agg(F.count("*").alias("ways")))
+    arcs, hubs = _with_hubs(arcs, hub_bound)
+    onward = _avoiding(arcs, hubs, "src")
+    walks = _walks(arcs, starts, 2, onward)
+    longest = _step(walks.where("hops = 2"), onward)
+    trails = _summed(union_all([walks, longest, _repeating(walks.where("hops = 1"), arcs)]))
+    if hubs is None:
+        parts = [trails.selectExpr("start", "hops", "ways", "int(ways > 0) AS ends")]
+    else:
+        parts = _through_hubs(stage(trails), walks, _walks(arcs, hubs, 2, arcs), hubs)
+    return (
+        union_all(parts)
+        .groupBy("start", "hops")
+        .agg(F.sum("ways").alias("paths"), F.sum("ends").alias("end_vertices"))
+        .where("paths > 0")
+    )
+
+
+def _repeating(first_steps: DataFrame, arcs: DataFrame) -> DataFrame:
+    """The walks of two and three hops that repeat an edge, counted negatively."""
     loops = arcs.where("src = dst")
-    one = stage(
-        _first_step(arcs, starts.selectExpr("id AS start"))
-        .join(loops.selectExpr("src AS start", "ways AS start_loops"), "start", "left")
+    # One loop taken three times falls under all three cases, and must be subtracted only once.
+    thrice = "start_loops + end_loops + back - if(start = id, 2, 0)"
+    return (
+        first_steps.join(loops.selectExpr("src AS start", "ways AS start_loops"), "start", "left")
         .join(loops.selectExpr("src AS id", "ways AS end_loops"), "id", "left")
         .join(arcs.selectExpr("dst AS start", "src AS id", "ways AS back"), ["start", "id"], "left")
         .fillna(0, ["start_loops", "end_loops", "back"])
+        .selectExpr(
+            "start",
+            "id",
+            f"stack(2, 2, -ways * int(start = id), 3, -ways * ({thrice})) AS (hops, ways)",
+        )
     )
-    two = stage(_summed(_step(one, arcs)))
-    twice = one.where("start = id").selectExpr("start", "id", "-ways AS ways")
-    # One loop taken three times falls under all three cases, and must be subtracted only once.
-    thrice = one.selectExpr(
-        "start", "id", "-ways * (start_loops + end_loops + back - if(start = id, 2, 0)) AS ways"
+
+
+def _through_hubs(
+    trails: DataFrame, walks: DataFrame, from_hubs: DataFrame, hubs: DataFrame
+) -> list[DataFrame]:
+    """Rows whose ``ways`` and ``ends`` add up to the totals, given the trails that avoid hubs."""
+    beyond = from_hubs.toDF("hub", "id", "rest", "ways_beyond")
+    entries = stage(
+        walks.join(hubs, "id", "left_semi")
+        .selectExpr("start", "id AS hub", "ways", "hops", "explode(sequence(1, 3 - hops)) AS rest")
+        .withColumn("hops", F.expr("hops + rest"))
     )
-    trails = [one, _summed(two, twice), _summed(_step(two, arcs), thrice)]
-    return (
-        union_all(rows.selectExpr("start", f"{n} AS hops", "ways") for n, rows in enumerate(trails, 1))
-        .where("ways > 0")
-        .groupBy("start", "hops")
-        .agg(F.sum("ways").alias("paths"), F.count("*").alias("end_vertices"))
+    totals = beyond.groupBy("hub", "rest").agg(F.sum("ways_beyond").alias("total"))
+    paths = lookup(entries, totals, ["hub", "rest"]).selectExpr("start", "hops", "ways * total ways")
+
+    # Starts that meet the same hubs with the same hops to spare reach the same vertices by them.
+    classes = entries.groupBy("start", "hops").agg(
+        F.expr("sort_array(collect_list(struct(hub, rest))) AS class")
     )
+    reached = classes.select("class").distinct().selectExpr("class", "inline(class)")
+    sizes = reached.join(beyond, ["hub", "rest"]).groupBy("class").agg(F.expr("count(DISTINCT id) ends"))
+
+    end = ["start", "hops", "id"]
+    also = trails.select(*end).join(entries, ["start", "hops"]).join(beyond, ["hub", "rest", "id"])
+    also = also.groupBy(*end).agg(F.expr("sum(ways * ways_beyond) AS more"))
+    counted = "int(ways + coalesce(more, 0) > 0) - int(more IS NOT NULL) AS ends"
+    own = trails.join(also, end, "left").selectExpr("start", "hops", "ways", counted)
+    return [paths, lookup(classes, sizes, "class").drop("class"), own]
 
 
-def pair_distances(arcs: DataFrame, pairs: DataFrame, most: int) -> DataFrame:
+def pair_distances(
+    arcs: DataFrame, pairs: DataFrame, most: int, hub_bound: float = _HUB_WALKS_PER_ARC
+) -> DataFrame:
     """Each pair's ``distance`` if it is at most ``most``, and its ``path_count`` at that distance.
 
     Pairs are distinct rows of two different vertices ``origin`` and ``goal``. Walks grow forward
     from the origins and backward from the goals for half the distance each, and meet in the middle.
-    A pair goes through the smaller of its two sets of walks and looks the other one up.
     """
-    arcs = stage(arcs).selectExpr("src", "dst", "1L AS ways")
+    arcs, hubs = _with_hubs(arcs.selectExpr("src", "dst", "1L AS ways"), hub_bound)
+    reverse = arcs.selectExpr("dst AS src", "src AS dst", "ways")
+    onward, backward = (_avoiding(rows, hubs, "src") for rows in (arcs, reverse))
     pairs = stage(pairs)
     half = (most + 1) // 2
-    forward = _walks(arcs, pairs.selectExpr("origin AS start"), half)
-    reverse = arcs.selectExpr("dst AS src", "src AS dst", "ways")
-    backward = _walks(reverse, pairs.selectExpr("goal AS start"), max(most - half, 1))
-
-    direct = pairs.join(forward.toDF("origin", "goal", "ways", "hops"), ["origin", "goal"])
-    ahead = forward.where(f"hops = {half}").toDF("origin", "id", "ways_ahead", "hops_ahead")
-    behind = backward.where(f"hops <= {most - half}").toDF("goal", "id", "ways_behind", "hops_behind")
-    far = pairs.join(direct, ["origin", "goal"], "left_anti")
-    far = lookup(far, ahead.groupBy("origin").agg(F.count("*").alias("ahead")), "origin")
-    far = stage(lookup(far, behind.groupBy("goal").agg(F.count("*").alias("behind")), "goal"))
-    met = union_all(
-        [
-            far.where("ahead <= behind").join(ahead, "origin").join(behind, ["goal", "id"]),
-            far.where("ahead > behind").join(behind, "goal").join(ahead, ["origin", "id"]),
-        ]
-    ).selectExpr("origin", "goal", "ways_ahead * ways_behind AS ways", "hops_ahead + hops_behind hops")
+
+    ahead = _walks(arcs, pairs.selectExpr("origin AS id"), half, onward)
+    found = [pairs.join(ahead.toDF("origin", "goal", "hops", "ways"), ["origin", "goal"])]
+    if most > 1:
+        far = pairs.join(found[0], ["origin", "goal"], "left_anti")
+        behind = _walks(reverse, pairs.selectExpr("goal AS id"), most - half, backward)
+        found.append(_meet(far, _avoiding(ahead.where(f"hops = {half}"), hubs, "id"), behind))
+    if most > 1 and hubs is not None:
+        to_hubs = _walks(reverse, hubs, most - 1, backward).toDF("id", "start", "hops", "ways")
+        from_hubs = _walks(arcs, hubs, most - 1, arcs).toDF("id", "start", "hops", "ways")
+        found.append(_meet(pairs, to_hubs, from_hubs))
 
     lengths = range(1, most + 1)
     by_length = [F.expr(f"sum(ways) FILTER (WHERE hops = {n}) AS ways{n}") for n in lengths]
+    distance = F.coalesce(*(F.expr(f"if(ways{n} > 0, {n}, NULL)") for n in lengths))
+    path_count = F.coalesce(*(f"ways{n}" for n in lengths), F.lit(0))
     return (
-        union_all([pairs, direct, met])
+        union_all([pairs, *found])
         .groupBy("origin", "goal")
         .agg(*by_length)
-        .select(
-            "origin",
-            "goal",
-            F.coalesce(*(F.expr(f"if(ways{n} > 0, {n}, NULL)") for n in lengths)).alias("distance"),
-            F.coalesce(*(f"ways{n}" for n in lengths), F.lit(0)).alias("path_count"),
-        )
+        .select("origin", "goal", distance.alias("distance"), path_count.alias("path_count"))
     )
 
 
-def _walks(arcs: DataFrame, starts: DataFrame, most: int) -> DataFrame:
-    """The ``start``, end ``id``, ``ways`` and ``hops`` of the walks of 1 to ``most`` arcs."""
-    layers = [stage(_first_step(arcs, starts.distinct()))]
+def _meet(pairs: DataFrame, from_origins: DataFrame, from_goals: DataFrame) -> DataFrame:
+    """Join each pair's two sets of walks at their ends, going through the smaller of the two."""
+    ahead = from_origins.selectExpr("start AS origin", "id", "hops AS hops1", "ways AS ways1")
+    behind = from_goals.selectExpr("start AS goal", "id", "hops AS hops2", "ways AS ways2")
+    sized = lookup(pairs, ahead.groupBy("origin").agg(F.count("*").alias("ahead")), "origin")
+    sized = stage(lookup(sized, behind.groupBy("goal").agg(F.count("*").alias("behind")), "goal"))
+    met = [
+        sized.where("ahead <= behind").join(ahead, "origin").join(behind, ["goal", "id"]),
+        sized.where("ahead > behind").join(behind, "goal").join(ahead, ["origin", "id"]),
+    ]
+    return union_all(met).selectExpr("origin", "goal", "hops1 + hops2 hops", "ways1 * ways2 ways")
+
+
+def _with_hubs(arcs: DataFrame, bound: float) -> tuple[DataFrame, DataFrame | None]:
+    """The arcs, saved, and the ``id`` of each hub if there are any."""
+    saved = save(arcs, arcs="count(1)")
+    ends = saved.rows.selectExpr("stack(2, src, true, dst, false) AS (id, leaving)")
+    through = gather(ends, walks="double(count_if(leaving)) * count_if(NOT leaving)")
+    hubs = save(through.where(F.col("walks") > bound * saved.metrics["arcs"]), hubs="count(1)")
+    return saved.rows, hubs.rows.select("id") if hubs.metrics["hubs"] else None
+
+
+def _avoiding(rows: DataFrame, hubs: DataFrame | None, column: str) -> DataFrame:
+    return rows if hubs is None else rows.join(hubs.toDF(column), column, "left_anti")
+
+
+def _walks(arcs: DataFrame, starts: DataFrame, most: int, onward: DataFrame) -> DataFrame:
+    """The walks of up to ``most`` hops from each ``id``: one of the arcs, then ``onward`` ones."""
+    first = lookup(arcs, starts.selectExpr("id AS src").distinct(), "src", "left_semi")
+    layers = [stage(first.selectExpr("src AS start", "dst AS id", "1 AS hops", "ways"))]
     while len(layers) < most:
-        layers.append(stage(_summed(_step(layers[-1], arcs))))
-    return union_all(
-        rows.selectExpr("start", "id", "ways", f"{n} AS hops") for n, rows in enumerate(layers, 1)
-    )
+        layers.append(stage(_summed(_step(layers[-1], onward))))
+    return union_all(layers)
+
+
+def _step(walks: DataFrame, arcs: DataFrame) -> DataFrame:
+    further = walks.join(arcs.selectExpr("src AS id", "dst", "ways AS arc_ways"), "id")
+    return further.selectExpr("start", "dst AS id", "hops + 1 AS hops", "ways * arc_ways AS ways")
+
+
+def _summed(walks: DataFrame) -> DataFrame:
+    return walks.groupBy("start", "id", "hops").agg(F.sum("ways").alias("ways"))

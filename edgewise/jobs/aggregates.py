@@ -59,9 +59,16 @@ FROM counted QUALIFY place BETWEEN 21 AND 120
 
 def top_edges_per_vertex(spark: SparkSession, source: Source, count: int = 3) -> DataFrame:
     """Keep the newest few incoming links of every person."""
-    links = topology.attached_edges(film_graph(spark, source), "CONNECTS_TO", once=True)
-    newest = top_per_group(links, ["dst"], [F.desc_nulls_last("created_at"), F.desc("key")], count)
-    return newest.selectExpr("dst AS dst_id", "place", "key AS link_id", "src AS src_id", "created_at")
+    graph = film_graph(spark, source)
+    people = topology.vertex_keys(graph, "Person")
+    links = graph.distinct_frame(graph.source("CONNECTS_TO"))
+    order = [F.desc_nulls_last("created_at"), F.desc("key")]
+    # Receivers are checked last, when even a supernode has only a few rows left.
+    return (
+        top_per_group(links.join(people.toDF("src"), "src", "left_semi"), ["dst"], order, count)
+        .join(people.toDF("dst"), "dst", "left_semi")
+        .selectExpr("dst AS dst_id", "place", "key AS link_id", "src AS src_id", "created_at")
+    )
 
 
 TOP_EDGES_PER_VERTEX_SQL = f"""

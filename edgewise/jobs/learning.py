@@ -16,7 +16,7 @@ from edgewise.learning.classes import classify_vertices
 from edgewise.learning.embeddings import embed_vertices
 from edgewise.learning.links import score_candidates
 from edgewise.learning.numbers import predict_numbers
-from edgewise.operators.topology import attached_edges, pairs_of
+from edgewise.operators.topology import arcs_of, pairs_of
 from edgewise.sources.films import film_graph
 from edgewise.sources.store import Output, Store, publish
 from edgewise.sources.tables import Source
@@ -54,12 +54,8 @@ def predict_links(
     """Score which people two hops apart before a date get in contact from that date on."""
     graph = film_graph(spark, source)
     before = f"created_at < TIMESTAMP_NTZ '{datetime.fromisoformat(cut)}'"
-    arcs = (
-        attached_edges(graph, "CONNECTS_TO")
-        .where("created_at IS NOT NULL AND src != dst")
-        .groupBy("src", "dst")
-        .agg(F.expr(f"bool_or({before}) AS old"), F.expr(f"bool_or(NOT {before}) AS later"))
-    )
+    flags = {"old": f"bool_or({before})", "later": f"bool_or(NOT {before})"}
+    arcs = arcs_of(graph, "CONNECTS_TO", where="created_at IS NOT NULL", **flags)
     people = graph.vertices("Person").selectExpr("key AS id", "city")
     scored = score_candidates(people, arcs, "city", held_out="src % 5 = 0")
     report = partial(quality.ranking_quality, truth="linked_later", score="score")

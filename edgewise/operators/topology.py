@@ -20,19 +20,26 @@ def attached_edges(graph: PropertyGraph, edge_type: str, once: bool = False) ->
     return graph.attached(graph.distinct_frame(source) if once else graph.frame(source), source)
 
 
-def arcs_of(graph: PropertyGraph, edge_type: str) -> DataFrame:
-    """The distinct ``src`` and ``dst`` of edges between two different existing vertices."""
-    return _between_two(graph, edge_type).select("src", "dst").distinct()
+def arcs_of(graph: PropertyGraph, edge_type: str, where: str = "true", **totals: str) -> DataFrame:
+    """The distinct ``src`` and ``dst`` of edges between two different existing vertices.
+
+    ``where`` chooses the edges, and ``totals`` names SQL aggregates over an arc's edges.
+    """
+    source = graph.source(edge_type)
+    edges = graph.frame(source).where(f"(start_label != end_label OR src != dst) AND ({where})")
+    columns = [F.expr(f"{total} AS {name}") for name, total in totals.items()]
+    arcs = edges.groupBy("src", "dst").agg(*columns) if totals else edges.select("src", "dst").distinct()
+    return graph.attached(arcs, source)
 
 
 def pairs_of(graph: PropertyGraph, edge_type: str) -> DataFrame:
     """Each two vertices of one label that an edge joins in either direction, with ``src < dst``."""
-    edges = _between_two(graph, edge_type)
-    return edges.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
-
-
-def _between_two(graph: PropertyGraph, edge_type: str) -> DataFrame:
-    return attached_edges(graph, edge_type).where("start_label != end_label OR src != dst")
+    source = graph.source(edge_type)
+    if source.start.label != source.end.label:
+        raise ValueError(f"{edge_type} joins two labels, whose keys cannot be told apart")
+    edges = graph.frame(source).where("src != dst")
+    pairs = edges.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
+    return graph.attached(pairs, source)
 
 
 class Numbering:

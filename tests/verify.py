@@ -1,7 +1,6 @@
 """Holding a job's result to its SQL statement or its brute-force version."""
 
 import sys
-from functools import cache
 
 from edgewise.cli import all_jobs
 from tests import brute_force
@@ -9,8 +8,6 @@ from tests.helpers import assert_same_rows, duck
 
 JOBS = all_jobs()
 
-data_in = cache(brute_force.Data)
-
 
 def assert_right(name, columns, rows, folder):
     """Assert that the rows are what the named job must return for the tables in the folder."""
@@ -20,9 +17,9 @@ def assert_right(name, columns, rows, folder):
         assert columns == expected.columns
         assert_same_rows(rows, expected.fetchall())
     elif hasattr(brute_force, name):
-        assert_same_rows(rows, getattr(brute_force, name)(data_in(folder)))
+        assert_same_rows(rows, getattr(brute_force, name)(brute_force.Data(folder)))
     else:
-        getattr(brute_force, f"check_{name}")(data_in(folder), rows)
+        getattr(brute_force, f"check_{name}")(brute_force.Data(folder), rows)
 
 
 def run_and_verify(spark, name, folder):
