@@ -70,7 +70,7 @@ def landmark_betweenness(arcs: DataFrame, landmarks: Sequence[int]) -> DataFrame
 
 
 def _on_level(slots: range) -> str:
-    """The level is a column, not a constant, so that every superstep runs the same compiled code."""
+    """The level is a column, not a constant, so every superstep runs the same compiled code."""
     return f"level IN ({', '.join(f'depth{i}' for i in slots)})"
 
 

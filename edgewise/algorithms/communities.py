@@ -7,8 +7,9 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgewise.plans.frames import union_all
 from edgewise.plans.network import both_ways, gather, network_of
-from edgewise.plans.scratch import save, stage
+from edgewise.plans.scratch import Saved, save, stage
 from edgewise.plans.skew import lookup
 from edgewise.session import task_count
 
@@ -37,75 +38,73 @@ def louvain(pairs: DataFrame, sweeps: int = 5, least_gain: float = 0.05) -> tupl
 
     This is a parallel form of the Louvain method (Blondel et al., 2008). On each level, vertices
     move to the neighbouring community that raises modularity most, for some ``sweeps``; then every
-    community becomes a vertex of the next level. It ends with the first level that gains less than
+    community becomes a vertex of the next level. It ends with the first level that gains at most
     ``least_gain``. A community is named after its smallest id, and all choices come from hashes.
     """
     arcs = stage(both_ways(pairs).selectExpr("src", "dst", "1L AS weight"))
-    members = arcs.selectExpr("src AS id", "src AS community").distinct()
-    quality = _modularity(arcs)
+    degrees = _degrees(arcs)
+    members = degrees.rows.selectExpr("id", "id AS community")
+    modularity = degrees.metrics["modularity"]
     for level in count():
-        moved = _move_vertices(arcs, level, sweeps)
-        arcs = stage(_contract(arcs, moved))
-        gain = _modularity(arcs) - quality
+        moved = _move_vertices(arcs, degrees, level, sweeps)
+        arcs = stage(_between_communities(arcs, moved))
+        degrees = _degrees(arcs)
+        gain = degrees.metrics["modularity"] - modularity
         if gain > 0:
-            quality += gain
+            modularity = degrees.metrics["modularity"]
             merged = members.join(moved.toDF("community", "merged"), "community")
-            members = merged.selectExpr("id", "merged AS community") if level else moved
-        if gain < least_gain:
+            members = stage(merged.selectExpr("id", "merged AS community")) if level else moved
+        if gain <= least_gain:
             break
-    members = stage(members)
     names = members.groupBy("community").agg(F.min("id").alias("name"))
-    return lookup(members, names, "community").selectExpr("id", "name AS community"), quality
+    return lookup(members, names, "community").selectExpr("id", "name AS community"), modularity
 
 
-def _modularity(arcs: DataFrame) -> float:
-    """The modularity with every vertex as a community; self-loops hold the weight inside."""
-    sums = arcs.groupBy("src").agg(
-        F.expr("double(sum(weight)) AS volume"), F.expr("sum(if(src = dst, weight, 0)) AS inside")
-    )
-    value = "sum(inside) / sum(volume) - sum(volume * volume) / pow(sum(volume), 2)"
-    return sums.selectExpr(value).first()[0] or 0.0
+def _degrees(arcs: DataFrame) -> Saved:
+    """Each vertex's ``degree``, and the modularity if each is a community with its self-loops."""
+    inside = "sum(if(src = id, weight, 0))"
+    sums = gather(arcs.withColumnRenamed("dst", "id"), degree="sum(weight)", inside=inside)
+    modularity = "sum(inside) / sum(degree) - sum(pow(degree, 2)) / pow(sum(degree), 2)"
+    return save(sums, total="coalesce(sum(degree), 0)", modularity=f"coalesce({modularity}, 0)")
 
 
-def _contract(arcs: DataFrame, moved: DataFrame) -> DataFrame:
+def _between_communities(arcs: DataFrame, moved: DataFrame) -> DataFrame:
     for end in ("src", "dst"):
         arcs = arcs.join(moved.toDF(end, f"{end}_community"), end)
     return arcs.groupBy("src_community", "dst_community").sum("weight").toDF("src", "dst", "weight")
 
 
-def _move_vertices(arcs: DataFrame, level: int, sweeps: int) -> DataFrame:
+def _move_vertices(arcs: DataFrame, degrees: Saved, level: int, sweeps: int) -> DataFrame:
     """Arcs carry their receiver's degree, so that a hub's options are scored where they lie.
 
     Every vertex gets one self-loop without weight, over which it hears of the option to stay.
     """
-    degrees = save(
-        arcs.groupBy("dst").agg(F.sum("weight").alias("degree")), total="coalesce(sum(degree), 0)"
-    )
-    between = arcs.where("src != dst").join(degrees.rows, "dst")
-    loops = degrees.rows.selectExpr("*", "dst AS src", "0L AS weight")
+    receivers = degrees.rows.selectExpr("id AS dst", "degree")
+    between = arcs.where("src != dst").join(receivers, "dst")
+    loops = receivers.selectExpr("*", "dst AS src", "0L AS weight")
     gain = f"weight - degree / {degrees.metrics['total']}D * (volume - if(stays, degree, 0))"
     best = f"max(struct({gain}, stays, xxhash64(community), community)).community"
-    vertices = degrees.rows.selectExpr("dst AS id", "dst AS community", "degree AS volume")
-    state = vertices
+    state = degrees.rows.selectExpr("id", "id AS community", "degree")
     with network_of(between.unionByName(loops)) as network:
         for sweep in range(sweeps):
+            senders = _with_volume(state) if sweep else state.withColumnRenamed("degree", "volume")
             may_move = f"pmod(xxhash64(id, '{level}/{sweep}'), {_ONE_SITS_OUT_OF}) > 0"
             options = (
-                network.send(vertices)
+                network.send(senders)
                 .where(f"src = id OR {may_move}")
                 .groupBy("id", "degree", "community", "volume")
                 .agg(F.expr("sum(weight) AS weight"), F.expr("bool_or(src = id) AS stays"))
             )
             state = network.advance(gather(options, community=best, degree="max(degree)")).rows
-            vertices = _with_volume(state).drop("degree")
     return state.select("id", "community")
 
 
 def _with_volume(vertices: DataFrame) -> DataFrame:
-    """Add the summed degrees of each vertex's community, salted as one may hold most vertices."""
-    salted = vertices.selectExpr("*", f"pmod(hash(id), {task_count(vertices.sparkSession)}) AS salt")
+    """Each vertex with its community's summed degrees, salted as one may hold most vertices."""
+    salted = vertices.withColumn("salt", F.pmod(F.hash("id"), task_count(vertices.sparkSession)))
     volumes = salted.groupBy("community").agg(
         F.expr("sum(degree) AS volume"), F.expr("collect_set(salt) AS salts")
     )
     copies = volumes.selectExpr("community", "volume", "explode(salts) AS salt")
-    return salted.join(copies.hint("shuffle_hash"), ["community", "salt"]).drop("salt")
+    volume = "max(volume) OVER (PARTITION BY community, salt) AS volume"
+    return union_all([salted, copies]).selectExpr("id", "community", volume).dropna(subset="id")

@@ -64,7 +64,7 @@ def strong_components(arcs: DataFrame) -> DataFrame:
 
 
 def _trim(network: Network) -> DataFrame:
-    """The vertices left when those without incoming or outgoing arcs are removed again and again."""
+    """The vertices left after removing, again and again, those without arcs in or arcs out."""
     dead_end = "ins = 0 OR outs = 0"
     degrees = network.out_totals(ins="count_if(NOT forward)", outs="count_if(forward)")
     state = network.advance(degrees, dead=f"count_if({dead_end})")

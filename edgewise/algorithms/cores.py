@@ -21,7 +21,7 @@ def core_numbers(pairs: DataFrame) -> DataFrame:
     """The ``degree`` and ``core`` number of each ``id`` that has a neighbour.
 
     A vertex's bound starts at its degree and falls to the largest k for which k neighbours have a
-    bound of k or more (Montresor, De Pellegrini and Miorandi, 2013). Each vertex keeps those counts,
+    bound of k or more (Montresor, De Pellegrini and Miorandi, 2013). Each keeps those counts,
     so only a vertex whose bound has just fallen sends anything.
     """
     falling = {"falling": "count_if(now < was)"}
@@ -30,7 +30,10 @@ def core_numbers(pairs: DataFrame) -> DataFrame:
         highest = _highest_possible_core(degrees)
         bound = f"int(least(degree, {highest}))"
         start = degrees.selectExpr(
-            "*", f"array_repeat(degree, {bound}) AS support", f"{highest + 1} AS was", f"{bound} now"
+            "*",
+            f"array_repeat(degree, {bound}) AS support",
+            f"{highest + 1} AS was",
+            f"{bound} AS now",
         )
         state = network.advance(start, **falling)
         while state.metrics["falling"]:

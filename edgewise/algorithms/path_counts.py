@@ -1,6 +1,6 @@
 """Counting short paths without listing them.
 
-Walks are rows of ``start``, the ``id`` reached, their ``hops`` and the number of ``ways``. A hub, with
+Walks are rows of ``start``, the ``id`` reached, ``hops`` and the number of ``ways``. A hub, with
 many arcs both in and out, would hand everything behind it to every start that reaches it. So walks
 stop at the first hub they meet, and the walks that leave a hub are counted once for all starts.
 """
@@ -74,14 +74,15 @@ def _through_hubs(
         .withColumn("hops", F.expr("hops + rest"))
     )
     totals = beyond.groupBy("hub", "rest").agg(F.sum("ways_beyond").alias("total"))
-    paths = lookup(entries, totals, ["hub", "rest"]).selectExpr("start", "hops", "ways * total ways")
+    paths = lookup(entries, totals, ["hub", "rest"]).withColumn("ways", F.expr("ways * total"))
 
     # Starts that meet the same hubs with the same hops to spare reach the same vertices by them.
     classes = entries.groupBy("start", "hops").agg(
         F.expr("sort_array(collect_list(struct(hub, rest))) AS class")
     )
     reached = classes.select("class").distinct().selectExpr("class", "inline(class)")
-    sizes = reached.join(beyond, ["hub", "rest"]).groupBy("class").agg(F.expr("count(DISTINCT id) ends"))
+    reached = reached.join(beyond, ["hub", "rest"])
+    sizes = reached.groupBy("class").agg(F.count_distinct("id").alias("ends"))
 
     end = ["start", "hops", "id"]
     also = trails.select(*end).join(entries, ["start", "hops"]).join(beyond, ["hub", "rest", "id"])

@@ -31,7 +31,8 @@ def lower_values(
     for _ in count() if most_steps is None else range(most_steps):
         if not state.metrics["lowered"]:
             break
-        offers = gather(network.send(state.rows.where("lowered")).where(usable), best=f"min({offer})")
+        sent = network.send(state.rows.where("lowered")).where(usable)
+        offers = gather(sent, best=f"min({offer})")
         compared = beside(state.rows.drop("lowered"), offers).selectExpr(
             "id", "least(value, best) AS value", "coalesce(best < value, value IS NULL) AS lowered"
         )
@@ -83,8 +84,8 @@ def earliest_arrivals(edges: DataFrame, sources: DataFrame) -> DataFrame:
 
     The result has ``reached_at`` and the smallest ``key`` among the edges that arrive then.
     """
-    timed = edges.where("created_at IS NOT NULL")
-    with network_of(timed.select("src", "dst", "key", to_micros("created_at").alias("at"))) as network:
+    timed = edges.where("created_at IS NOT NULL").withColumn("at", to_micros("created_at"))
+    with network_of(timed.select("src", "dst", "key", "at")) as network:
         start = sources.selectExpr("id", f"{_BEFORE_ALL_TIME} AS value")
         times = lower_values(network, start, "at", usable="at > value").rows.drop("lowered")
         arriving = gather(network.send(times).where("at > value"), key="min(struct(at, key)).key")

@@ -18,7 +18,7 @@ _STEPS_PER_PLAN = 8
 
 
 def sample_neighbours(pairs: DataFrame, count: int, seed: int = 0) -> DataFrame:
-    """Up to ``count`` neighbours ``dst`` of each ``src``, with their ``slot`` and its ``degree``."""
+    """Up to ``count`` neighbours ``dst`` of each ``src``, with ``slot`` and ``degree``."""
     arcs = both_ways(stage(pairs))
     order = [F.xxhash64(F.lit(seed), "src", "dst"), "dst"]
     degrees = arcs.groupBy("src").agg(F.count("*").alias("degree"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgewise.plans.network import both_ways, gather, network_of
+from edgewise.plans.network import beside, both_ways, gather, network_of
 from edgewise.sources.tables import small_frame
 
 # HyperLogLog's standard error is 1.04 / sqrt(2^bits): 0.8% for one count, 4.6% for one per vertex.
@@ -20,18 +20,19 @@ _TRACKED_ITEMS = 10_000
 
 
 def estimate_distinct(values: DataFrame) -> DataFrame:
-    """One row with the exact ``value_count`` of the column ``value`` and a ``distinct_estimate``."""
+    """The exact ``value_count`` of the column ``value``, and a ``distinct_estimate``."""
     # The sketch takes few types and skips empty text; a hash has neither problem.
     sketch = f"hll_sketch_agg(xxhash64(value), {_COUNT_BITS})"
     return values.where("value IS NOT NULL").selectExpr(
-        "count(1) AS value_count", f"least(hll_sketch_estimate({sketch}), count(1)) distinct_estimate"
+        "count(1) AS value_count",
+        f"least(hll_sketch_estimate({sketch}), count(1)) AS distinct_estimate",
     )
 
 
 def degree_quantiles(edges: DataFrame, per_mille: list[int]) -> DataFrame:
-    """Per ``direction`` and quantile, a ``degree_estimate`` among the ids that have such an edge."""
+    """Per ``direction`` and quantile, a ``degree_estimate`` among the ids with such an edge."""
     ends = edges.selectExpr("stack(2, true, src, false, dst) AS (leaving, id)")
-    shares = ", ".join(f"{value / 1000}D" for value in per_mille)
+    shares = [value / 1000 for value in per_mille]
     return (
         ends.groupBy("leaving", "id")
         .count()
@@ -39,7 +40,7 @@ def degree_quantiles(edges: DataFrame, per_mille: list[int]) -> DataFrame:
         .agg(
             F.count("*").alias("vertices"),
             F.max("count").alias("max_degree"),
-            F.expr(f"percentile_approx(count, array({shares}), {_QUANTILE_ACCURACY}) degree_estimate"),
+            F.percentile_approx("count", shares, _QUANTILE_ACCURACY).alias("degree_estimate"),
         )
         .withColumn("per_mille", F.lit(per_mille))
         .selectExpr(
@@ -70,21 +71,17 @@ def heaviest_receivers(edges: DataFrame, count: int) -> DataFrame:
 
 
 def estimate_reach(pairs: DataFrame, hops: int) -> DataFrame:
-    """For each ``id`` with a neighbour, ``reach``: the vertices within 1 to ``hops`` hops, itself too.
+    """For each ``id`` with a neighbour, its ``reach``: the vertices within 1 to ``hops`` hops.
 
     The first is exact. For the others each vertex holds a sketch of the set, and merges its
     neighbours' sketches once per hop (Boldi, Rosa and Vigna, 2011).
     """
+    sketch = f"hll_union(hll_sketch_agg(dst, {_REACH_BITS}), hll_sketch_agg(id, {_REACH_BITS}))"
+    further = "array_append(reach, greatest(array_max(reach), hll_sketch_estimate(sketch)))"
     with network_of(both_ways(pairs)) as network:
-        sketch = f"hll_union(hll_sketch_agg(dst, {_REACH_BITS}), hll_sketch_agg(id, {_REACH_BITS}))"
         state = network.advance(network.out_totals(reach="array(count(1) + 1)", sketch=sketch)).rows
         for _ in range(hops - 1):
-            inbox = gather(network.send(state.drop("reach")), heard="hll_union_agg(sketch)")
-            # Beyond the first hop, the neighbours' sets cover the vertex's own.
-            grown = state.drop("sketch").join(inbox, "id").selectExpr(
-                "id",
-                "array_append(reach, greatest(array_max(reach), hll_sketch_estimate(heard))) AS reach",
-                "heard AS sketch",
-            )
-            state = network.advance(grown).rows
+            heard = network.send(state).select("id", "sketch").union(state.select("id", "sketch"))
+            grown = beside(state.drop("sketch"), gather(heard, sketch="hll_union_agg(sketch)"))
+            state = network.advance(grown.selectExpr("id", f"{further} AS reach", "sketch")).rows
     return state.drop("sketch")

@@ -34,7 +34,7 @@ def triangle_counts(pairs: DataFrame) -> DataFrame:
 def estimate_triangles(
     pairs: DataFrame, error: float = 0.1, risk: float = 1e-4, seed: int = 0
 ) -> DataFrame:
-    """One row: the exact ``pair_count`` and ``wedges``, a ``triangle_estimate`` and ``transitivity``.
+    """The exact ``pair_count`` and ``wedges``, a ``triangle_estimate`` and the ``transitivity``.
 
     Triangles are counted on a sample of the pairs, which grows until it has found enough of them
     for a Chernoff bound to keep the relative ``error``, but for the given ``risk``. A graph with

@@ -13,6 +13,7 @@ from pyspark.sql.types import DataType, IntegralType
 from edgewise.operators.pattern import Pattern
 from edgewise.operators.traversal import EdgeTraversal, VertexTraversal
 from edgewise.plans.frames import quoted, union_all
+from edgewise.plans.skew import lookup
 from edgewise.sources.mapping import (
     EDGE_COLUMNS,
     VERTEX_COLUMNS,
@@ -124,7 +125,8 @@ class PropertyGraph:
             return rows
         key = quoted(source.key)
         fields = ", ".join(map(quoted, dict.fromkeys(source.columns)))
-        least = rows.where(f"{key} IS NOT NULL").groupBy(key).agg(F.expr(f"min(struct({fields})) _row"))
+        first = F.expr(f"min(struct({fields})) AS _row")
+        least = rows.where(f"{key} IS NOT NULL").groupBy(key).agg(first)
         others = [quoted(name) for name in dict.fromkeys(source.columns) if name != source.key]
         return least.selectExpr(key, *(f"_row.{name}" for name in others))
 
@@ -215,9 +217,8 @@ class PropertyGraph:
         Parameters, written ``:name``, are bound as values and never spliced into the text. The
         text runs as a subquery, so a statement that would change something is a syntax error.
         """
-        names = ", ".join(
-            f"{quoted(name)} AS (TABLE {quoted(view)})" for name, view in self.create_views().items()
-        )
+        views = self.create_views().items()
+        names = ", ".join(f"{quoted(name)} AS (TABLE {quoted(view)})" for name, view in views)
         body = query.strip().removesuffix(";")
         return self.spark.sql(f"WITH {names} (\n{body}\n)", args=dict(parameters or {}))
 
@@ -235,7 +236,8 @@ class PropertyGraph:
         if ids is None:
             return self.union(sources, columns)
         if isinstance(ids, DataFrame):
-            return self.union(sources, columns).join(ids.select("id"), "id", "left_semi")
+            wanted = ids.select("id").distinct()
+            return lookup(self.union(sources, columns), wanted, "id", "left_semi")
         if isinstance(ids, str) or not ids:
             raise ValueError("give a non-empty list of ids, or none at all to scan every element")
         # A filter on the key column reaches the scan; one on the computed id would not.

@@ -73,11 +73,10 @@ def top_edges_per_vertex(spark: SparkSession, source: Source, count: int = 3) ->
 
 TOP_EDGES_PER_VERTEX_SQL = f"""
 WITH {CONTACTS}
-SELECT dst_id,
-       row_number() OVER (PARTITION BY dst_id ORDER BY created_at DESC NULLS LAST, link_id DESC)::INT
-       AS place,
-       link_id, src_id, created_at
-FROM contacts QUALIFY place <= 3
+SELECT dst_id, (row_number() OVER newest)::INT AS place, link_id, src_id, created_at
+FROM contacts
+WINDOW newest AS (PARTITION BY dst_id ORDER BY created_at DESC NULLS LAST, link_id DESC)
+QUALIFY place <= 3
 """
 
 
@@ -154,7 +153,8 @@ LEFT JOIN (
 ) USING (movie_id)
 LEFT JOIN (
     SELECT movie_id,
-           list({person_id: person_id, name: name, role_name: role_name} ORDER BY credit_id) AS roles
+           list({person_id: person_id, name: name, role_name: role_name} ORDER BY credit_id)
+           AS roles
     FROM acting_credits JOIN people USING (person_id)
     GROUP BY movie_id
 ) USING (movie_id)
@@ -166,7 +166,7 @@ def unwind_and_fold(spark: SparkSession, source: Source) -> DataFrame:
     graph = film_graph(spark, source)
     genres = F.array_remove(F.array_distinct(F.transform("genres", lambda g: fold_ascii(g))), "")
     movies = graph.vertices("Movie").select(F.col("key").alias("dst"), genres.alias("genres"))
-    ranked = "sort_array(collect_list(struct(-count, genre, count)) FILTER (WHERE genre IS NOT NULL))"
+    counted = "collect_list(struct(-count, genre, count)) FILTER (WHERE genre IS NOT NULL)"
     return (
         topology.arcs_of(graph, "ACTED_IN")
         .join(movies, "dst")
@@ -174,7 +174,7 @@ def unwind_and_fold(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("person_id", "genre")
         .count()
         .groupBy("person_id")
-        .agg(F.expr(f"{ranked} AS ranked"))
+        .agg(F.expr(f"sort_array({counted}) AS ranked"))
         .selectExpr("person_id", "ranked.genre AS genres", "ranked.count AS movie_counts")
     )
 

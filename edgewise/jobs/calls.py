@@ -52,6 +52,29 @@ WHERE city = 'Velmarrow' AND release_year >= 2005
 """
 
 
+def directors_on_screen(spark: SparkSession, source: Source, since: int = 2005) -> DataFrame:
+    """Find who acted in movies that they directed, by SQL with a parameter on the graph's views."""
+    query = """
+        SELECT Person.id, name, count(1) AS movies, max(release_year) AS last_year
+        FROM (SELECT src, dst FROM DIRECTED INTERSECT SELECT src, dst FROM ACTED_IN)
+        JOIN Person ON Person.key = src
+        JOIN Movie ON Movie.key = dst
+        WHERE release_year >= :since
+        GROUP BY ALL
+    """
+    return film_graph(spark, source).sql(query, {"since": since})
+
+
+DIRECTORS_ON_SCREEN_SQL = """
+SELECT 'Person:' || person_id AS id, name, count(DISTINCT movie_id) AS movies,
+       max(release_year) AS last_year
+FROM directing_credits JOIN acting_credits USING (person_id, movie_id)
+JOIN people USING (person_id) JOIN movies USING (movie_id)
+WHERE release_year >= 2005
+GROUP BY ALL
+"""
+
+
 def run_cypher_text(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Answer the logged Cypher calls, and return a result or error envelope for each.
 
@@ -78,7 +101,8 @@ def screen_query_calls(spark: SparkSession, source: Source, output: Output = Non
     tables = dict.fromkeys(calls.LANGUAGES, accepted) | {"rejected": screened.columns}
     store = Store(spark, output)
     with store.commit() as draft:
-        draft.split(screened, F.expr("if(verdict = 'accepted', query_language, 'rejected')"), tables)
+        destination = F.expr("if(verdict = 'accepted', query_language, 'rejected')")
+        draft.split(screened, destination, tables)
         draft.replace("errors", calls.error_envelopes(draft.read("rejected")), "json")
     return union_all(store.read(t).select("call_id", "verdict", "parameter_count") for t in tables)
 

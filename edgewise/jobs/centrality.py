@@ -28,7 +28,8 @@ def personalized_pagerank(spark: SparkSession, source: Source, iterations: int =
     credits = (attached_edges(graph, credit) for credit in ("ACTED_IN", "DIRECTED"))
     ties = union_all(map(numbering.arcs, credits)).groupBy("src", "dst").count()
     arcs = both_ways(ties.withColumnRenamed("count", "weight"))
-    vertices = graph.vertices().select(numbering.number("label", "key"), F.expr("if(verified, 1, 0)"))
+    restart = F.expr("if(verified, 1, 0)")
+    vertices = graph.vertices().select(numbering.number("label", "key"), restart)
     scores = centrality.pagerank(vertices.toDF("id", "restart"), arcs, iterations)
     return scores.withColumn("id", numbering.text_id("id"))
 

@@ -43,7 +43,8 @@ def label_propagation(spark: SparkSession, source: Source, iterations: int = 10)
     """Find communities by letting each person adopt the commonest label around them."""
     graph = film_graph(spark, source)
     labels = communities.propagate_labels(pairs_of(graph, "CONNECTS_TO"), iterations)
-    everyone = components.with_singletons(vertex_keys(graph, "Person"), labels.toDF("id", "component"))
+    people = vertex_keys(graph, "Person")
+    everyone = components.with_singletons(people, labels.toDF("id", "component"))
     return everyone.toDF("person_id", "community_id", "community_size")
 
 

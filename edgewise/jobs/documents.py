@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from edgewise.functions.times import iso_text
 from edgewise.jobs import film_sql
+from edgewise.jobs.overview import SCHEMA_CATALOG_SQL
 from edgewise.operators import documents
 from edgewise.plans.frames import union_all
 from edgewise.sources.films import film_graph
@@ -67,7 +68,7 @@ FROM fetches WHERE document IS NULL
 
 
 def describe_graph(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
-    """Describe every graph from its newest document, or by counting it, as JSON ``descriptions``."""
+    """Write JSON ``descriptions`` of all graphs, from their newest documents or by counting."""
     graph = film_graph(spark, source)
     described = documents.describe(graph.tables["schema_documents"], [graph])
     return (
@@ -117,3 +118,52 @@ WITH {_ENTRIES}, facts AS (
 SELECT *, 'added' AS drift FROM (FROM later EXCEPT FROM earlier)
 UNION ALL SELECT *, 'removed' FROM (FROM earlier EXCEPT FROM later)
 """
+
+
+def audit_schema_documents(spark: SparkSession, source: Source) -> DataFrame:
+    """Compare the counts and properties that the film graph's documents claim with the graph."""
+    graph = film_graph(spark, source)
+    return documents.audit(graph.tables["schema_documents"], graph)
+
+
+AUDIT_SCHEMA_DOCUMENTS_SQL = f"""
+WITH {_ENTRIES}, own AS (
+    SELECT fetch_id, graph_name FROM fetches WHERE graph_name = 'films' AND document IS NOT NULL
+), claims AS (
+    SELECT fetch_id, kind, label, max(elements) AS claimed, flatten(list(names)) AS named
+    FROM entries JOIN own USING (fetch_id) WHERE label IS NOT NULL GROUP BY fetch_id, kind, label
+), facts AS (
+    SELECT fetch_id, kind, label, elements AS actual, list(property) AS held
+    FROM (SELECT 'films' AS graph_name, * FROM ({SCHEMA_CATALOG_SQL})) JOIN own USING (graph_name)
+    GROUP BY ALL
+), compared AS (
+    SELECT * REPLACE (
+        list_distinct(coalesce(named, [])) AS named, list_distinct(coalesce(held, [])) AS held
+    )
+    FROM claims FULL JOIN facts USING (fetch_id, kind, label)
+)
+SELECT fetch_id, kind, label, claimed, actual,
+       list_sort([p FOR p IN held IF NOT list_contains(named, p)]) AS undocumented,
+       list_sort([p FOR p IN named IF NOT list_contains(held, p)]) AS unknown
+FROM compared
+"""
+
+
+def schema_fetch_outages(spark: SparkSession, source: Source) -> DataFrame:
+    """Find the periods in which a graph's schema could not be fetched."""
+    return documents.outages(open_tables(spark, source).spread("schema_documents", "fetch_id"))
+
+
+SCHEMA_FETCH_OUTAGES_SQL = f"""
+WITH {_ENTRIES}, failures AS (
+    SELECT *, coalesce(http_status BETWEEN 200 AND 299, false) AS answered, (
+        SELECT min({{moment: g.fetched_at, id: g.fetch_id}}) FROM fetches g
+        WHERE g.graph_name = f.graph_name AND g.document IS NOT NULL
+          AND (g.fetched_at, g.fetch_id) > (f.fetched_at, f.fetch_id)
+    ) AS recovery
+    FROM fetches f WHERE document IS NULL
+)
+SELECT graph_name, min(fetched_at) AS began_at, min(recovery.moment) AS ended_at,
+       count(*) FILTER (NOT answered) AS failed_requests, count(*) FILTER (answered) AS bad_bodies
+FROM failures GROUP BY graph_name, recovery
+"""

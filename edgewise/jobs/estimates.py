@@ -23,7 +23,7 @@ PROFILED_COLUMNS = (
 
 
 def approx_property_cardinality(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate how many distinct values some properties have, to tell identifiers from categories."""
+    """Estimate the distinct values of some properties, to tell identifiers from categories."""
     tables = open_tables(spark, source)
 
     def estimate(name: str) -> DataFrame:
@@ -67,14 +67,16 @@ def approx_reach(spark: SparkSession, source: Source, hops: int = 4) -> DataFram
 
 def approx_triangle_count(spark: SparkSession, source: Source, seed: int = 0) -> DataFrame:
     """Estimate the number of triangles in the contact graph, and its transitivity."""
-    return triangles.estimate_triangles(pairs_of(film_graph(spark, source), "CONNECTS_TO"), seed=seed)
+    pairs = pairs_of(film_graph(spark, source), "CONNECTS_TO")
+    return triangles.estimate_triangles(pairs, seed=seed)
 
 
 def sample_neighbours(
     spark: SparkSession, source: Source, count: int = 5, seed: int = 0
 ) -> DataFrame:
-    """Draw a few of each person's neighbours uniformly, so that traversals can pass through hubs."""
-    drawn = sampling.sample_neighbours(pairs_of(film_graph(spark, source), "CONNECTS_TO"), count, seed)
+    """Draw a few of each person's neighbours uniformly, so traversals can pass through hubs."""
+    pairs = pairs_of(film_graph(spark, source), "CONNECTS_TO")
+    drawn = sampling.sample_neighbours(pairs, count, seed)
     return drawn.selectExpr("src AS person_id", "slot", "dst AS neighbour_id", "degree")
 
 
@@ -84,4 +86,5 @@ def random_walks(
     """Take repeatable random walks along contacts from every person."""
     graph = film_graph(spark, source)
     people, arcs = vertex_keys(graph, "Person"), arcs_of(graph, "CONNECTS_TO")
-    return sampling.random_walks(people, arcs, walks, steps, seed).toDF("start_id", "walk_no", "route")
+    routes = sampling.random_walks(people, arcs, walks, steps, seed)
+    return routes.withColumnRenamed("start", "start_id")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from edgewise.operators import records
 from edgewise.plans.frames import union_all
@@ -44,7 +43,10 @@ def graph_from_raw_records(spark: SparkSession, source: Source, output: Output =
     """Rebuild the tables ``nodes`` and ``relationships`` from the elements inside raw records."""
     raw = open_tables(spark, source).spread("raw_records", "record_id")
     elements = records.extract_elements(raw)
-    tables = {"nodes": elements.drop("start_id", "end_id").columns, "relationships": elements.columns}
+    tables = {
+        "nodes": ["kind", "element_id", "labels", "records"],
+        "relationships": elements.columns,
+    }
     store = Store(spark, output)
     with store.commit() as draft:
         draft.split(elements, F.expr("if(kind = 'node', 'nodes', 'relationships')"), tables)
@@ -53,7 +55,7 @@ def graph_from_raw_records(spark: SparkSession, source: Source, output: Output =
 
 def import_vertex_exports(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Import a dump with list-valued properties as typed ``vertices``, with a ``quarantine``."""
-    dump = open_tables(spark, source)["vertex_exports"].to(StructType.fromDDL(VERTEX_EXPORT_SCHEMA))
+    dump = open_tables(spark, source).read("vertex_exports", VERTEX_EXPORT_SCHEMA)
     tables = {
         "vertices": ["vertex_id", "label", "name", "types", "created_at"],
         "quarantine": [*dump.columns, "reason"],

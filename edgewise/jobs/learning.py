@@ -7,7 +7,6 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from edgewise.functions.text import fold_ascii
 from edgewise.functions.values import finite
@@ -42,7 +41,10 @@ def classify_account_type(spark: SparkSession, source: Source, output: Output =
     pairs = pairs_of(graph, "CONNECTS_TO")
     predicted = classify_vertices(people.drop("account_type"), pairs, list(numbers), "city")
     rows = people.join(predicted, "id").selectExpr(
-        "id AS person_id", "account_type AS actual_type", "predicted AS predicted_type", "confidence"
+        "id AS person_id",
+        "account_type AS actual_type",
+        "predicted AS predicted_type",
+        "confidence",
     )
     report = partial(quality.accuracy, actual="actual_type", predicted="predicted_type")
     return _publish_with_report(rows, output, report)
@@ -59,7 +61,8 @@ def predict_links(
     people = graph.vertices("Person").selectExpr("key AS id", "city")
     scored = score_candidates(people, arcs, "city", held_out="src % 5 = 0")
     report = partial(quality.ranking_quality, truth="linked_later", score="score")
-    return _publish_with_report(scored.toDF("src_id", "dst_id", "linked_later", "score"), output, report)
+    rows = scored.toDF("src_id", "dst_id", "linked_later", "score")
+    return _publish_with_report(rows, output, report)
 
 
 def predict_movie_rating(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:

@@ -86,6 +86,26 @@ FROM (SELECT label, kind, elements, unnest(entries) AS entry FROM labels)
 """
 
 
+def edge_multiplicity(spark: SparkSession, source: Source) -> DataFrame:
+    """Find out whether each edge type is one-to-many or many-to-many, and what a hop multiplies."""
+    return summary.multiplicity(film_graph(spark, source))
+
+
+EDGE_MULTIPLICITY_SQL = f"""
+WITH {EDGES}, partners AS (
+    SELECT *, count(DISTINCT end_id) OVER (PARTITION BY edge_type, start_id) AS outs,
+           count(DISTINCT start_id) OVER (PARTITION BY edge_type, end_id) AS ins
+    FROM (SELECT DISTINCT * FROM edges)
+)
+SELECT edge_type, split_part(min(start_id), ':', 1) AS start_label, count(*) AS edges,
+       count(*) FILTER (start_id = end_id) AS self_loops,
+       count(*) - count(DISTINCT (start_id, end_id)) AS parallel_edges,
+       max(outs) AS most_out, max(ins) AS most_in,
+       if(most_in > 1, 'many', 'one') || '-to-' || if(most_out > 1, 'many', 'one') AS shape
+FROM partners GROUP BY edge_type
+"""
+
+
 def source_status(
     spark: SparkSession,
     source: Source,
@@ -100,12 +120,13 @@ def source_status(
 
 def trade_graph_views(spark: SparkSession, source: Source) -> DataFrame:
     """Expose the trade graph as SQL views ``trade_*``, and report how its labels are related."""
-    trade_graph(spark, tables := open_tables(spark, source), line_ids=True).checked().create_views()
+    tables = open_tables(spark, source)
+    trade_graph(spark, tables, line_ids=True).checked().create_views()
+    # Counting needs no edge ids, so the order lines are not numbered for it.
     return summary.structure(trade_graph(spark, tables))
 
 
-TRADE_GRAPH_VIEWS_SQL = """
-WITH vertices (label, key) AS (
+_TRADE = """vertices (label, key) AS (
     SELECT 'Region', r_regionkey FROM region
     UNION ALL SELECT 'Nation', n_nationkey FROM nation
     UNION ALL SELECT 'Customer', c_custkey FROM customer
@@ -122,7 +143,10 @@ WITH vertices (label, key) AS (
     UNION ALL SELECT 'CONTAINS', 'Order', l_orderkey, 'Part', l_partkey FROM lineitem
     UNION ALL SELECT 'FULFILLED_BY', 'Order', l_orderkey, 'Supplier', l_suppkey FROM lineitem
     UNION ALL SELECT 'PERFORMED', 'User', user_id, 'Event', event_id FROM events
-)
+)"""
+
+TRADE_GRAPH_VIEWS_SQL = f"""
+WITH {_TRADE}
 SELECT edge_type, start_label, end_label, count(*) AS edges,
        count(*) FILTER (a.key IS NULL OR b.key IS NULL) AS dangling,
        (SELECT count(*) FROM vertices WHERE label = start_label) AS start_vertices,
@@ -133,3 +157,17 @@ LEFT JOIN vertices b ON b.label = end_label AND b.key = dst
 WHERE src IS NOT NULL AND dst IS NOT NULL
 GROUP BY edge_type, start_label, end_label
 """
+
+
+def trade_graph_summary(spark: SparkSession, source: Source) -> DataFrame:
+    """Count the trade graph's vertices and edges, in all and per label."""
+    return summary.summarise(trade_graph(spark, source))
+
+
+TRADE_GRAPH_SUMMARY_SQL = f"""
+WITH {_TRADE}
+SELECT 'vertex' AS kind, label, count(*) AS elements FROM vertices GROUP BY ROLLUP (label)
+UNION ALL
+SELECT 'edge', edge_type, count(*) FROM edges WHERE src IS NOT NULL AND dst IS NOT NULL
+GROUP BY ROLLUP (edge_type)
+"""

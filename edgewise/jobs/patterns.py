@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from edgewise.functions.values import finite
 from edgewise.jobs.film_sql import GRAPH
+from edgewise.jobs.storage import STABLE_EDGE_IDS_SQL
 from edgewise.plans.frames import union_all
 from edgewise.sources.films import CAPTION, film_graph
 from edgewise.sources.tables import Source
@@ -69,6 +70,24 @@ UNION ALL SELECT 'Person:' || person_id, 0, [] FROM people WHERE verified
 """
 
 
+def purchase_paths(spark: SparkSession, source: Source) -> DataFrame:
+    """Return every path from a customer through an order to a part, with its edges' stable ids."""
+    customer = trade_graph(spark, source, line_ids=True).match("customer", "Customer")
+    paths = customer.out("PLACED", "purchase").out("CONTAINS", "part").paths()
+    ids = paths.select("start_id", "segments.relationship.id", "segments.end")
+    return ids.toDF("start_id", "edge_ids", "ends")
+
+
+PURCHASE_PATHS_SQL = f"""
+SELECT 'Customer:' || c_custkey AS start_id,
+       ['PLACED:Customer:' || o_orderkey, edge_id] AS edge_ids, [line.start_id, end_id] AS ends
+FROM customer
+JOIN orders ON o_custkey = c_custkey
+JOIN ({STABLE_EDGE_IDS_SQL}) line ON line.start_id = 'Order:' || o_orderkey
+JOIN part ON end_id = 'Part:' || p_partkey
+"""
+
+
 def neighbour_hops(spark: SparkSession, source: Source) -> DataFrame:
     """Expand verified people and the movies of 2020 by one hop, both ways and over all types."""
     return (
@@ -227,7 +246,7 @@ def union_matches(spark: SparkSession, source: Source) -> DataFrame:
         for credit in ("ACTED_IN", "DIRECTED")
     )
     variants = {"all": both, "distinct": both.distinct()}
-    return union_all(rows.selectExpr(f"'{name}' AS variant", "*") for name, rows in variants.items())
+    return union_all(v.selectExpr(f"'{name}' AS variant", "*") for name, v in variants.items())
 
 
 UNION_MATCHES_SQL = """

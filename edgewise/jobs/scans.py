@@ -56,7 +56,8 @@ def has_property(spark: SparkSession, source: Source) -> DataFrame:
         vertices.has_label("Studio"),
     ]
     return union_all(
-        matches.project(filter_no=F.lit(number), id="id") for number, matches in enumerate(filters, 1)
+        matches.project(filter_no=F.lit(number), id="id")
+        for number, matches in enumerate(filters, start=1)
     )
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from edgewise.jobs.film_sql import EDGES, GRAPH, VERTICES
 from edgewise.operators import json_export, pair_totals, storage
@@ -46,7 +45,8 @@ def export_graph_json(spark: SparkSession, source: Source, output: Output = None
 def _exported(lines: DataFrame) -> DataFrame:
     record = lines.schema["record"].dataType
     is_edge = "startNodeId" in record.names
-    present = (f"int(record.properties.{quoted(p)} IS NOT NULL)" for p in record["properties"].dataType.names)
+    names = record["properties"].dataType.names
+    present = (f"int(record.properties.{quoted(name)} IS NOT NULL)" for name in names)
     return lines.selectExpr(
         "record.id",
         f"string({'record.startNodeId' if is_edge else 'NULL'}) AS start_id",
@@ -88,12 +88,14 @@ WHERE start_id IN (FROM chosen) AND end_id IN (FROM chosen)
 def detach_delete_people(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Write the graph without its unverified promoters and their edges, and count what went."""
     unverified_promoter = "account_type = 'promoter' AND verified IS NOT TRUE"
-    return storage.detach_delete(film_graph(spark, source), unverified_promoter, Store(spark, output))
+    graph = film_graph(spark, source)
+    return storage.detach_delete(graph, unverified_promoter, Store(spark, output))
 
 
 DETACH_DELETE_PEOPLE_SQL = f"""
 WITH {VERTICES}, {EDGES}, deleted AS (
-    SELECT 'Person:' || person_id FROM people WHERE account_type = 'promoter' AND verified IS NOT TRUE
+    SELECT 'Person:' || person_id FROM people
+    WHERE account_type = 'promoter' AND verified IS NOT TRUE
 ), elements AS (
     SELECT label, id IN (FROM deleted) AS gone FROM vertices
     UNION ALL SELECT edge_type, start_id IN (FROM deleted) OR end_id IN (FROM deleted) FROM edges
@@ -106,7 +108,7 @@ FROM elements GROUP BY label
 
 
 def stable_edge_ids(spark: SparkSession, source: Source) -> DataFrame:
-    """Give the edges made from order lines, which have no key, ids that are the same in every run."""
+    """Give the edges made from order lines, which have no key, the same ids in every run."""
     edges = trade_graph(spark, source, line_ids=True).edges("CONTAINS", "FULFILLED_BY")
     return edges.selectExpr("id AS edge_id", "start_id", "end_id", "quantity", "shipdate")
 
@@ -131,7 +133,7 @@ FROM edges WHERE end_id IS NOT NULL
 
 
 def merge_person_changes(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
-    """Merge the feed of upserts and deletes into a stored table of people, and return that table."""
+    """Merge the feed of upserts and deletes into a stored table of people, and return it."""
     tables, store = open_tables(spark, source), Store(spark, output)
     PERSON_FEED.merge(store, tables["people"], tables["person_changes"])
     return PERSON_FEED.current(store)

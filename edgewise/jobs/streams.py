@@ -16,13 +16,15 @@ from edgewise.jobs.film_sql import CONTACTS
 from edgewise.sources.films import FILM_SCHEMAS, PERSON_FEED, film_graph
 from edgewise.sources.store import Output, Store
 from edgewise.sources.tables import Source, open_tables
-from edgewise.streaming import components, history, ingest, patterns, totals
+from edgewise.streaming import bursts, components, history, ingest, replies, totals
 from edgewise.streaming.batches import Update, catch_up
 
 _LINKS = "once AS (SELECT DISTINCT * FROM links WHERE src_id IS NOT NULL AND dst_id IS NOT NULL)"
 
 
-def _consume(spark: SparkSession, source: Source, output: Output, table: str, update: Update) -> Store:
+def _consume(
+    spark: SparkSession, source: Source, output: Output, table: str, update: Update
+) -> Store:
     stream = open_tables(spark, source).stream(table, FILM_SCHEMAS[table])
     return catch_up(stream, Store(spark, output), update)
 
@@ -81,7 +83,7 @@ GROUP BY ALL
 
 def stream_mutual_links(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Match links with the links back that answer them within an hour."""
-    update = partial(patterns.update_replies, timedelta(hours=1))
+    update = partial(replies.update_replies, timedelta(hours=1))
     return _consume(spark, source, output, "links", update).read("replies")
 
 
@@ -96,8 +98,8 @@ WHERE link.src_id <> link.dst_id AND delay_micros BETWEEN 1 AND 3600000000
 
 def stream_fanout_alerts(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Raise an alert when a sender reaches ten people without pausing for over five minutes."""
-    update = partial(patterns.update_bursts, timedelta(minutes=5), 10)
-    return patterns.read_alerts(_consume(spark, source, output, "links", update))
+    update = partial(bursts.update_bursts, timedelta(minutes=5), 10)
+    return bursts.read_alerts(_consume(spark, source, output, "links", update))
 
 
 STREAM_FANOUT_ALERTS_SQL = f"""
@@ -118,7 +120,8 @@ FROM numbered GROUP BY src_id, burst HAVING receivers >= 10
 def stream_person_history(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Keep every version of every person, from changes that arrive late and repeated."""
     update = partial(history.update_history, PERSON_FEED, open_tables(spark, source)["people"])
-    return history.read_history(PERSON_FEED, _consume(spark, source, output, "person_changes", update))
+    store = _consume(spark, source, output, "person_changes", update)
+    return history.read_history(PERSON_FEED, store)
 
 
 STREAM_PERSON_HISTORY_SQL = """

@@ -27,7 +27,7 @@ def classify_vertices(
     its value of ``group``. A vertex's own class is never among its features.
     """
     by_size = vertices.where("known IS NOT NULL").groupBy("known").count()
-    classes = [row["known"] for row in by_size.orderBy(F.desc("count"), "known").take(_MOST_CLASSES)]
+    classes = [name for name, _ in by_size.orderBy(F.desc("count"), "known").take(_MOST_CLASSES)]
     if len(classes) < 2:
         return vertices.where("known IS NULL").select(
             "id",
@@ -36,7 +36,8 @@ def classify_vertices(
         )
 
     number = F.nullif(F.array_position(F.lit(classes), F.col("known")), F.lit(0)) - 1
-    examples = stage(_features(vertices.withColumn("label", number), pairs, len(classes), numbers, group))
+    labelled = vertices.withColumn("label", number)
+    examples = stage(_features(labelled, pairs, len(classes), numbers, group))
     examples = examples.withColumn("features", array_to_vector("features"))
     learner = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=25, tol=1e-4)
     model = learner.fit(examples.where("label IS NOT NULL"))
@@ -56,7 +57,8 @@ def _features(
     near = {f"near{i}": f"count_if(label = {i})" for i in classes}
     neighbours = gather(heard.withColumnRenamed("dst", "id"), near="count(1)", **near)
     groups = labelled.groupBy(group).agg(
-        F.count("*").alias("peers"), *(F.expr(f"count_if(label = {i}) AS peers{i}") for i in classes)
+        F.count("*").alias("peers"),
+        *(F.expr(f"count_if(label = {i}) AS peers{i}") for i in classes),
     )
     prior = f"{1 / class_count}D"
     features = [

@@ -15,16 +15,20 @@ def embed_vertices(pairs: DataFrame, size: int = 32, steps: int = 3, seed: int =
     hub doesn't pull the whole graph to one point. Each dimension is a column, which makes the sums
     plain aggregates.
     """
+    if steps < 1:
+        raise ValueError("it takes at least one step to learn from the graph")
     names = [f"x{i}" for i in range(size)]
     length = "sqrt(" + " + ".join(f"{x} * {x}" for x in names) + ")"
     draws = [f"xxhash64({seed}L, id, {i}) / {2**63}D AS {x}" for i, x in enumerate(names)]
     sums = {x: f"sum({x})" for x in names}
     with network_of(both_ways(pairs)) as network:
-        state = network.advance(network.out_totals(voices="count(1) + 1").selectExpr("*", *draws)).rows
+        start = network.out_totals(voices="count(1) + 1").selectExpr("*", *draws)
+        state = network.advance(start).rows
         for _ in range(steps):
             scaled = state.selectExpr("*", f"{length} * sqrt(voices) AS scale")
             votes = scaled.selectExpr("id", *(f"{x} / scale AS {x}" for x in names))
             heard = network.send(votes).select(*votes.columns).union(votes)
             state = network.advance(gather(heard, voices="count(1)", **sums)).rows
     unit = ", ".join(f"{x} / length" for x in names)
-    return state.selectExpr("*", f"{length} AS length").selectExpr("id", f"array({unit}) AS embedding")
+    measured = state.selectExpr("*", f"{length} AS length")
+    return measured.selectExpr("id", f"array({unit}) AS embedding")

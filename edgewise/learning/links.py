@@ -39,8 +39,9 @@ def score_candidates(
     score = f"{examples.metrics['rate'] or 0.0!r}D"
     if 0 < (examples.metrics["rate"] or 0) < 1:
         features = array_to_vector(F.array(*(f"f{i}" for i in range(len(_FEATURES)))))
-        training = examples.rows.select(F.expr("int(later) label"), "count", features.alias("features"))
-        model = LogisticRegression(weightCol="count", regParam=1e-5, maxIter=25, tol=1e-5).fit(training)
+        training = examples.rows.withColumns({"label": F.expr("int(later)"), "features": features})
+        learner = LogisticRegression(weightCol="count", regParam=1e-5, maxIter=25, tol=1e-5)
+        model = learner.fit(training)
         terms = [f"{float(w)!r}D * {feature}" for w, feature in zip(model.coefficients, _FEATURES)]
         score = f"1 / (1 + exp(-({model.intercept!r}D + {' + '.join(terms)})))"
     return candidates.where(held_out).selectExpr("src", "dst", "later", f"{score} AS score")
@@ -58,9 +59,10 @@ def _candidates(vertices: DataFrame, arcs: DataFrame, group: str) -> DataFrame:
     second = second.join(facts.selectExpr("id AS src", "1 / (ins + outs) AS share"), "src")
     wedges = (
         first.selectExpr("src", "dst AS middle", "src_degree", "src_code")
-        .join(second.selectExpr("src AS middle", "dst", "dst_degree", "dst_code", "share"), "middle")
+        .join(second.withColumnRenamed("src", "middle"), "middle")
         .where("src != dst")
-        .selectExpr("src", "dst", "src_degree", "dst_degree", "share", "src_code = dst_code AS same")
+        .withColumn("same", F.expr("src_code = dst_code"))
+        .select("src", "dst", "src_degree", "dst_degree", "share", "same")
     )
     back = old.selectExpr("dst AS src", "src AS dst", "true AS back")
     return (

@@ -30,7 +30,8 @@ def predict_numbers(
     """
     mean, low, high = vertices.selectExpr("avg(known)", "min(known)", "max(known)").first()
     if low == high:
-        return vertices.where("known IS NULL").select("id", F.lit(low).cast("double").alias("predicted"))
+        constant = F.lit(low).cast("double")
+        return vertices.where("known IS NULL").select("id", constant.alias("predicted"))
 
     deviations = vertices.select("id", (F.col("known") - mean).alias("deviation"))
     effects = _member_effects(deviations, memberships)
@@ -44,7 +45,8 @@ def predict_numbers(
     learner = LinearRegression(labelCol="known", regParam=0.01, solver="normal")
     model = learner.fit(examples.where("known IS NOT NULL"))
     predicted = F.least(F.greatest(F.nanvl("prediction", F.lit(mean)), F.lit(low)), F.lit(high))
-    return model.transform(examples.where("known IS NULL")).select("id", predicted.alias("predicted"))
+    unknown = model.transform(examples.where("known IS NULL"))
+    return unknown.select("id", predicted.alias("predicted"))
 
 
 def _member_effects(deviations: DataFrame, memberships: Mapping[str, DataFrame]) -> DataFrame:

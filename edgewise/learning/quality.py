@@ -33,7 +33,8 @@ def ranking_quality(rows: DataFrame, truth: str, score: str) -> DataFrame:
     steps = rows.groupBy(F.expr(step)).agg(
         F.expr(f"count_if({truth}) AS hits"), F.expr(f"count_if(NOT {truth}) AS misses")
     )
-    return steps.selectExpr("*", "sum(misses) OVER (ORDER BY step) - misses / 2 AS below").selectExpr(
+    ranked = steps.selectExpr("*", "sum(misses) OVER (ORDER BY step) - misses / 2 AS below")
+    return ranked.selectExpr(
         "coalesce(sum(hits + misses), 0) AS held_out",
         "coalesce(sum(hits), 0) AS positives",
         "try_divide(sum(hits * below), double(sum(hits)) * sum(misses)) AS auc",

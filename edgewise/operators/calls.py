@@ -9,14 +9,14 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from edgewise.functions import json
 from edgewise.functions.text import query_shape
 from edgewise.graph import PropertyGraph
-from edgewise.plans.frames import quoted
+from edgewise.plans.frames import quoted, union_all
 from edgewise.plans.skew import lookup
 
 LANGUAGES = ("gremlin", "cypher")
@@ -25,7 +25,7 @@ LANGUAGES = ("gremlin", "cypher")
 FORBIDDEN_FRAGMENTS = ("System.", "java.", "eval(", "constructor")
 
 # The characters that ECMAScript counts as white space or line ends, as a regular expression.
-WHITE_SPACE = r"[\t\n\x0B\f\r    -     　﻿]"
+WHITE_SPACE = r"[\t\n\x0B\f\r \u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000\ufeff]"
 
 # For each verdict that rejects a call, the type and message of its error.
 REJECTIONS = {
@@ -77,12 +77,15 @@ def error_envelopes(failures: DataFrame) -> DataFrame:
 def requested_ids(calls: DataFrame, traversal: str) -> DataFrame:
     """The distinct ``call_id`` and ``id`` that the calls of a traversal list in ``ids``."""
     lookups = _gremlin(calls).where(F.col("query_text") == traversal)
-    lookups = json.with_object(lookups.select("call_id", "parameters").distinct(), "given", "parameters")
+    lookups = lookups.select("call_id", "parameters").distinct()
+    lookups = json.with_object(lookups, "given", "parameters")
     ids = F.array_distinct(json.as_strings(json.member("given", "ids")))
     return lookups.select("call_id", F.explode(ids).alias("id"))
 
 
-def count_traversals(graph: PropertyGraph, calls: DataFrame, properties: Sequence[str]) -> DataFrame:
+def count_traversals(
+    graph: PropertyGraph, calls: DataFrame, properties: Sequence[str]
+) -> DataFrame:
     """Answer the calls ``g.V()[.hasLabel('L')][.has('P',value)][.limit(N)][.count()]``.
 
     P is one of the given text properties. The vertices are counted once by label, property and
@@ -107,7 +110,8 @@ def count_traversals(graph: PropertyGraph, calls: DataFrame, properties: Sequenc
         F.when(filters, json.as_string(value)).otherwise("").alias("value"),
         (filters & ~json.is_present(value)).alias("failed"),
     )
-    counted = lookup(requests, _match_counts(graph, properties), ["label", "property", "value"], "left")
+    counts = _match_counts(graph, properties)
+    counted = lookup(requests, counts, ["label", "property", "value"], "left")
     passed = "least(coalesce(matches, 0), try_cast(most AS bigint))"
     return counted.selectExpr(
         "call_id",
@@ -122,18 +126,15 @@ def count_traversals(graph: PropertyGraph, calls: DataFrame, properties: Sequenc
 def _match_counts(graph: PropertyGraph, properties: Sequence[str]) -> DataFrame:
     """The vertices per label, property and value. An empty label or property stands for any."""
     types = graph.property_types(graph.mapping.vertices)
-
-    def held(name: str) -> Column:
-        column = F.col(quoted(name))
-        entries = column if isinstance(types[name], ArrayType) else F.array(column)
-        distinct = F.array_distinct(F.coalesce(entries, F.array()))
-        return F.transform(distinct, lambda v: F.struct(F.lit(name).alias("property"), v.alias("value")))
-
-    filters = F.concat(F.expr("array(struct('' AS property, '' AS value))"), *map(held, properties))
+    vertices = graph.vertices()
+    held = [vertices.selectExpr("label", "'' AS property", "'' AS value")]
+    for name in properties:
+        value = F.col(quoted(name))
+        if isinstance(types[name], ArrayType):
+            value = F.explode(F.array_distinct(value))
+        held.append(vertices.select("label", F.lit(name).alias("property"), value.alias("value")))
     return (
-        graph.vertices()
-        .select("label", F.inline(filters))
-        .where("value IS NOT NULL")
+        union_all(held)
         .selectExpr("explode(array(label, '')) AS label", "property", "value")
         .groupBy("label", "property", "value")
         .agg(F.count("*").alias("matches"))

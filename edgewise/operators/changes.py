@@ -68,7 +68,7 @@ class ChangeFeed:
 
     def current(self, store: Store) -> DataFrame:
         """The merged table's live vertices, with the ``outcome`` 'kept', 'updated' or 'created'."""
-        outcome = "CASE WHEN changed_at IS NULL THEN 'kept' WHEN in_base THEN 'updated' ELSE 'created' END"
+        outcome = "if(changed_at IS NULL, 'kept', if(in_base, 'updated', 'created'))"
         rows = store.read("vertices", self._last_events).where("NOT deleted")
         return rows.selectExpr(self.key, *self.values, f"{outcome} AS outcome")
 
@@ -109,7 +109,7 @@ class ChangeFeed:
             union_all([probes.selectExpr("*", "true AS is_probe"), events]),
             [self.key],
             ["at", "is_probe", "probe_id"],
-            (probes if sized_like is None else sized_like).select(self.key).union(changes.select(self.key)),
+            None if sized_like is None else union_all([sized_like, changes]),
             state=Previous("event"),
         )
         alive = timelines.where("is_probe AND NOT state.deleted")

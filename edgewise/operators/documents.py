@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from edgewise.functions import json
 from edgewise.graph import PropertyGraph
-from edgewise.operators.summary import summarise
+from edgewise.operators.summary import catalog, summarise
 from edgewise.plans.frames import union_all
-from edgewise.plans.ordering import Previous, in_order
+from edgewise.plans.ordering import Previous, RunningTotal, in_order
 from edgewise.plans.scratch import stage
 from edgewise.plans.skew import top_per_group
 
@@ -80,11 +80,11 @@ def describe(fetches: DataFrame, graphs: Sequence[PropertyGraph] = ()) -> DataFr
             "label",
             "elements",
             """CASE error
-                WHEN 'http' THEN coalesce('the fetch had status ' || http_status, 'nothing answered')
+                WHEN 'http' THEN coalesce('the status was ' || http_status, 'nothing answered')
                 WHEN 'json' THEN 'the body is not a JSON object'
             END AS reason""",
             "'The graph cannot be described: ' || reason AS error",
-            "CASE error WHEN 'http' THEN 'HttpError' WHEN 'json' THEN 'JsonError' END AS error_type",
+            "decode(error, 'http', 'HttpError', 'json', 'JsonError') AS error_type",
         )
     )
     counted = []
@@ -121,10 +121,64 @@ def drift(fetches: DataFrame) -> DataFrame:
         compared.selectExpr(
             "fetch_id",
             "graph_name",
-            "stack(2, 'added', array_except(facts, earlier), 'removed', array_except(earlier, facts))"
-            " AS (drift, changed)",
+            "stack(2, 'added', array_except(facts, earlier),"
+            " 'removed', array_except(earlier, facts)) AS (drift, changed)",
         )
         .selectExpr("fetch_id", "graph_name", "drift", "explode(changed) AS text")
         .withColumn("fact", F.from_json("text", _FACT_TYPE))
         .select("fetch_id", "fact.*", "graph_name", "drift")
     )
+
+
+def audit(fetches: DataFrame, graph: PropertyGraph) -> DataFrame:
+    """What each readable document of a graph claims per label, beside what the graph holds.
+
+    ``claimed`` and ``actual`` are the two counts, null for a label that one side doesn't have.
+    ``undocumented`` lists the properties that only the graph has, and ``unknown`` the others.
+    """
+    actual = (
+        catalog(graph)
+        .groupBy("kind", "label", F.col("elements").alias("actual"))
+        .agg(F.collect_list("property").alias("held"))
+    )
+    # Every document gets a blank entry for each declared label, which shows the ones it leaves out.
+    blanks = ", ".join(f"struct('{s.kind}' kind, '{s.label}' label)" for s in graph.mapping.sources)
+    own = _parsed(fetches.where(F.col("graph_name") == graph.mapping.name)).where("error IS NULL")
+    claims = [own.selectExpr("fetch_id", f"inline({e})") for e in ("entries", f"array({blanks})")]
+    return (
+        union_all(claims)
+        .where("label IS NOT NULL")
+        .groupBy("fetch_id", "kind", "label")
+        .agg(F.max("elements").alias("claimed"), F.flatten(F.collect_list("names")).alias("named"))
+        # One row per declared label.
+        .join(F.broadcast(actual), ["kind", "label"], "left")
+        .withColumns({"named": F.array_compact("named"), "held": F.coalesce("held", F.array())})
+        .selectExpr(
+            *("fetch_id", "kind", "label", "claimed", "actual"),
+            "sort_array(array_except(held, named)) AS undocumented",
+            "sort_array(array_except(named, held)) AS unknown",
+        )
+    )
+
+
+def outages(fetches: DataFrame) -> DataFrame:
+    """Each run of unreadable fetches of a graph, and when a readable one ended it, if one has."""
+    checks = _parsed(fetches).select("graph_name", "fetched_at", "fetch_id", "error")
+    numbered = in_order(
+        checks,
+        ["graph_name"],
+        ["fetched_at", "fetch_id"],
+        sized_like=fetches,
+        successes=RunningTotal("int(error IS NULL)"),
+    )
+    return (
+        numbered.groupBy("graph_name", F.expr("successes - int(error IS NULL) AS run"))
+        .agg(
+            F.min("fetched_at").alias("began_at"),
+            F.expr("max(fetched_at) FILTER (WHERE error IS NULL) AS ended_at"),
+            F.expr("count_if(error = 'http') AS failed_requests"),
+            F.expr("count_if(error = 'json') AS bad_bodies"),
+        )
+        .where("failed_requests + bad_bodies > 0")
+        .drop("run")
+    )

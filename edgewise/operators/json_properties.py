@@ -9,7 +9,7 @@ from edgewise.functions import json, nested
 
 
 def member_rows(rows: DataFrame, key: str, text: str) -> DataFrame:
-    """One row per key and top-level member of a JSON object, its value in the column of its type."""
+    """One row per key and top-level member of a JSON object, with its value in a typed column."""
 
     def typed(sql_type: str, *json_types: str) -> Column:
         return F.when(F.col("json_type").isin(*json_types), F.col("value").cast(sql_type))

@@ -65,11 +65,12 @@ def similar_sets(memberships: DataFrame, jaccard: Fraction, fewest_shared: int =
     ranked = stage(ranked.selectExpr("* EXCEPT (rank)", "size - rank + 1 AS rest"))
 
     # From their first shared member on, both sets must still hold the overlap that they need.
-    smaller = ranked.where(f"rest >= {needed('size', 'size')}").selectExpr(
-        "owner AS small", "size AS small_size", "rest AS small_rest", "member", "_owners"
-    )
-    larger = ranked.where(f"rest >= {fewest_shared} AND rest * {bottom} >= size * {top}").selectExpr(
-        "owner AS large", "size AS large_size", "rest AS large_rest", "member", "_owners"
+    # A set needs the least overlap with the smallest partner that it can have.
+    smaller = ranked.where(f"rest >= {needed('size', 'size')}")
+    larger = ranked.where(f"rest >= {fewest_shared} AND rest * {bottom} >= size * {top}")
+    smaller, larger = (
+        side.withColumnsRenamed({"owner": name, "size": f"{name}_size", "rest": f"{name}_rest"})
+        for side, name in ((smaller, "small"), (larger, "large"))
     )
     enough = needed("small_size", "large_size")
     pair = ["small", "large", "small_size", "large_size"]
@@ -96,10 +97,11 @@ def similar_sets(memberships: DataFrame, jaccard: Fraction, fewest_shared: int =
 
 
 def _pair_up(left: DataFrame, right: DataFrame, left_owner: str) -> DataFrame:
-    """Join on ``member`` in blocks, as adaptive execution sees a join's input but not its output."""
+    """Join on ``member`` in blocks: adaptive execution sees a join's input, not its output."""
     blocks = f"int(ceil(_owners / {_BLOCK_OWNERS}))"
-    one_block = left.selectExpr("* EXCEPT (_owners)", f"pmod(hash({left_owner}), {blocks}) _block")
-    every_block = right.selectExpr("* EXCEPT (_owners)", f"explode(sequence(0, {blocks} - 1)) _block")
+    others = "* EXCEPT (_owners)"
+    one_block = left.selectExpr(others, f"pmod(hash({left_owner}), {blocks}) AS _block")
+    every_block = right.selectExpr(others, f"explode(sequence(0, {blocks} - 1)) AS _block")
     keys = ["member", "_block"]
     tasks = task_count(left.sparkSession)
     return one_block.repartition(tasks, *keys).join(every_block.repartition(tasks, *keys), keys)

@@ -158,6 +158,9 @@ class Pattern:
 
     def _anchors(self, extend: Callable[[Pattern], Pattern]) -> DataFrame:
         keys = self._branch(extend).select(f"{self.current}.key").distinct()
+        if self.hops:
+            # After a hop, one vertex may be in most matches. See ``plans.skew.lookup``.
+            keys = keys.hint("rebalance")
         return keys.selectExpr(f"struct(key) AS {self.current}")
 
     def _join_branch(self, branch: DataFrame, how: str) -> DataFrame:

@@ -16,7 +16,6 @@ from edgewise.functions.values import json_safe
 from edgewise.graph import PropertyGraph
 from edgewise.operators.calls import screen
 from edgewise.operators.traversal import EdgeTraversal, Traversal, VertexTraversal
-from edgewise.plans.frames import quoted
 from edgewise.plans.scratch import observe
 from edgewise.sources.store import Draft, Output, Store
 from edgewise.sources.tables import small_frame

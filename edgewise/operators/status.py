@@ -48,7 +48,8 @@ class StatusReport:
     def document(self) -> DataFrame:
         """The whole report as one nested record."""
         sources = [check._asdict() for check in self.checks]
-        schema = f"status string, database string, error string, sources array<struct<{_CHECK_SCHEMA}>>"
+        schema = "status string, database string, error string"
+        schema += f", sources array<struct<{_CHECK_SCHEMA}>>"
         return small_frame(self.spark, [(self.status, self.database, self.error, sources)], schema)
 
 

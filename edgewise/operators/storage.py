@@ -95,9 +95,9 @@ def write_subgraph(graph: PropertyGraph, chosen: DataFrame, store: Store) -> Non
     """Write the vertices whose ``label`` and ``key`` are chosen, and each edge among them once."""
     keys = chosen.select("label", "key").distinct()
     vertices = graph.vertices()
-    vertices = vertices.join(keys, ["label", "key"], "left_semi").select(*map(quoted, vertices.columns))
+    kept = vertices.join(keys, ["label", "key"], "left_semi").select(*map(quoted, vertices.columns))
     with store.commit() as draft:
-        written = _write_vertices(draft, graph, vertices, repeats=False)
+        written = _write_vertices(draft, graph, kept, repeats=False)
         frames = []
         for source in graph.mapping.edges:
             edges = _filter_ends(graph.frame(source), source, written, "left_semi")
@@ -132,7 +132,9 @@ def _filter_ends(edges: DataFrame, source: EdgeSource, vertices: DataFrame, how:
     return kept.select(*map(quoted, edges.columns))
 
 
-def _write_vertices(draft: Draft, graph: PropertyGraph, rows: DataFrame, repeats: bool) -> DataFrame:
+def _write_vertices(
+    draft: Draft, graph: PropertyGraph, rows: DataFrame, repeats: bool
+) -> DataFrame:
     draft.notes["mapping"] = asdict(_stored_mapping(graph.mapping, repeats))
     return draft.replace("vertices", rows, partition_by=["label"])
 

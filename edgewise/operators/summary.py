@@ -56,7 +56,7 @@ def summary_document(summary: DataFrame) -> DataFrame:
 
 
 def catalog(graph: PropertyGraph) -> DataFrame:
-    """Each label's properties with their type, and how many of its ``elements`` have them ``filled``.
+    """Each label's properties with their type, and in how many ``elements`` they are ``filled``.
 
     A label without properties gives one row with a null property.
     """
@@ -96,6 +96,39 @@ def schema_document(entries: DataFrame) -> DataFrame:
     )
 
 
+def multiplicity(graph: PropertyGraph) -> DataFrame:
+    """Per edge source: its self-loops and parallel edges, and how many partners a vertex can have.
+
+    ``most_out`` and ``most_in`` are the largest numbers of distinct ends of one start and starts of
+    one end, and ``shape`` names what they amount to. Repeated rows count once, dangling ones count.
+    """
+    return union_all(_multiplicity(graph, source) for source in graph.mapping.edges).selectExpr(
+        "*", "if(most_in > 1, 'many', 'one') || '-to-' || if(most_out > 1, 'many', 'one') AS shape"
+    )
+
+
+def _multiplicity(graph: PropertyGraph, source: EdgeSource) -> DataFrame:
+    is_loop = "src = dst" if source.start.label == source.end.label else "false"
+    return (
+        graph.distinct_frame(source)
+        .groupBy("src", "dst")
+        .agg(F.count("*").alias("edges"), F.expr(f"count_if({is_loop}) AS loops"))
+        .selectExpr("stack(2, true, src, false, dst) AS (leaving, id)", "edges", "loops")
+        .groupBy("leaving", "id")
+        .agg(F.expr("count(1) AS arcs"), F.expr("sum(edges) edges"), F.expr("sum(loops) loops"))
+        .selectExpr(
+            f"'{source.label}' AS edge_type",
+            f"'{source.start.label}' AS start_label",
+            "sum(edges) FILTER (WHERE leaving) AS edges",
+            "sum(loops) FILTER (WHERE leaving) AS self_loops",
+            "sum(edges - arcs) FILTER (WHERE leaving) AS parallel_edges",
+            "max(arcs) FILTER (WHERE leaving) AS most_out",
+            "max(arcs) FILTER (WHERE NOT leaving) AS most_in",
+        )
+        .where("edges > 0")
+    )
+
+
 def structure(graph: PropertyGraph) -> DataFrame:
     """Per edge type and pair of labels: its edges, how many dangle, and the labels' sizes."""
     relations = union_all(_relation_counts(graph, source) for source in graph.mapping.edges)

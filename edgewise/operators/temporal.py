@@ -21,7 +21,8 @@ def chain_events(events: DataFrame, owner: str, event: str, time: str) -> DataFr
     """
     known = events.dropna(subset=[owner, time])
     firsts = known.groupBy(owner, event).agg(F.min(to_micros(time)).alias("at"))
-    chained = in_order(firsts, [owner], ["at", event], known, following=Next(f"struct({event}, at)"))
+    following = Next(f"struct({event}, at)")
+    chained = in_order(firsts, [owner], ["at", event], sized_like=known, following=following)
     return chained.where("following IS NOT NULL").selectExpr(
         owner,
         f"{event} AS from_event",
@@ -30,13 +31,16 @@ def chain_events(events: DataFrame, owner: str, event: str, time: str) -> DataFr
     )
 
 
-def ends_as_of(edges: DataFrame, feed: ChangeFeed, base: DataFrame, changes: DataFrame) -> DataFrame:
-    """Each edge ``key`` whose two vertices were alive at its ``created_at``, with their values then.
+def ends_as_of(
+    edges: DataFrame, feed: ChangeFeed, base: DataFrame, changes: DataFrame
+) -> DataFrame:
+    """Each edge ``key`` whose two vertices were alive at its ``created_at``, with their values.
 
     The values are named ``src_<value>`` and ``dst_<value>``. Repeated edge rows count once.
     """
     timed = edges.select("key", "src", "dst", "created_at").dropna()
-    probe = ("key AS probe_id", "created_at AS at", f"posexplode(array(src, dst)) AS (side, {feed.key})")
+    both_ends = f"posexplode(array(src, dst)) AS (side, {feed.key})"
+    probe = ("key AS probe_id", "created_at AS at", both_ends)
     ends = feed.as_of(base, changes, timed.distinct().selectExpr(*probe), timed.selectExpr(*probe))
     values = [
         F.expr(f"first({name}) FILTER (WHERE side = {side}) AS {end}_{name}")
@@ -50,8 +54,8 @@ def ends_as_of(edges: DataFrame, feed: ChangeFeed, base: DataFrame, changes: Dat
 def timed_rings(edges: DataFrame, within: timedelta) -> DataFrame:
     """Every three edges a → b → c → a among three vertices, at rising times within a period.
 
-    Edges have a unique ``key``, ``src``, ``dst`` and ``created_at``. The search runs on cells, which
-    are arcs with a period in which they have an edge, so that parallel edges don't multiply it.
+    Edges have a unique ``key``, ``src``, ``dst`` and ``created_at``. The search runs on cells, each
+    an arc and a period in which it has an edge, so that parallel edges don't multiply it.
     Only the cells that close a ring are expanded to their edges.
     """
     width = micros_in(within)

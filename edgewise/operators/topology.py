@@ -28,7 +28,7 @@ def arcs_of(graph: PropertyGraph, edge_type: str, where: str = "true", **totals:
     source = graph.source(edge_type)
     edges = graph.frame(source).where(f"(start_label != end_label OR src != dst) AND ({where})")
     columns = [F.expr(f"{total} AS {name}") for name, total in totals.items()]
-    arcs = edges.groupBy("src", "dst").agg(*columns) if totals else edges.select("src", "dst").distinct()
+    arcs = edges.groupBy("src", "dst").agg(F.count("*").alias("_edges"), *columns).drop("_edges")
     return graph.attached(arcs, source)
 
 

@@ -44,7 +44,7 @@ class Network:
         return rows.join(F.broadcast(self._hubs), "src", "left")
 
     def send(self, senders: DataFrame) -> DataFrame:
-        """One row per arc that leaves a sender: the columns of both, with the receiver as ``id``."""
+        """One row per arc that leaves a sender: the columns of both, the receiver as ``id``."""
         senders = senders.withColumnRenamed("id", "src")
         if self._hubs is not None:
             senders = self._with_parts(senders).selectExpr(

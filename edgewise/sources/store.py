@@ -50,7 +50,8 @@ class Store:
 
     def paths(self, table: str) -> list[str]:
         """The folders that hold a table, for tools that read the files directly."""
-        return [f"{self.folder}/{part['path']}" for part in self._manifest["tables"][table]["parts"]]
+        parts = self._manifest["tables"][table]["parts"]
+        return [f"{self.folder}/{part['path']}" for part in parts]
 
     def read(self, table: str, combine: Combine | None = None) -> DataFrame:
         """A table's rows. Give the ``combine`` with which it was merged, if it was."""

@@ -35,8 +35,12 @@ class Tables:
     def _load(self, table: str) -> DataFrame:
         raise LookupError(f"no table is named {table}")
 
+    def read(self, table: str, schema: str) -> DataFrame:
+        """The table with a declared schema in place of the one it has."""
+        return self[table].to(StructType.fromDDL(schema))
+
     def spread(self, table: str, key: str) -> DataFrame:
-        """The table for work that is heavy per row, shuffled if its files would leave cores idle."""
+        """The table for work that is heavy per row: shuffled if its files leave cores idle."""
         rows, cores = self[table], self.spark.sparkContext.defaultParallelism
         return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, key)
 
@@ -71,8 +75,11 @@ class Folder(Tables):
         self._options = options
 
     def _load(self, table: str) -> DataFrame:
+        return self.read(table)
+
+    def read(self, table: str, schema: str | None = None) -> DataFrame:
         path = f"{self.name}/{table}.{self._format}"
-        return self.spark.read.load(path, self._format, **self._options)
+        return self.spark.read.load(path, self._format, schema, **self._options)
 
     def stream(self, table: str, schema: str) -> DataFrame:
         entry = f"{table}.{self._format}"
@@ -111,7 +118,9 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
     return Database(spark, source)
 
 
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
+def small_frame(
+    spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
+) -> DataFrame:
     """A few known rows as a local relation, which Spark can size and read without Python."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)

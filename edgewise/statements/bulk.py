@@ -90,7 +90,8 @@ def _requests(calls: DataFrame) -> DataFrame:
 
 def _request_row(language: str, text: str, parameters: str) -> dict[str, Any]:
     def key(value: Any) -> bytes:
-        return (f'"{value}' if isinstance(value, str) else json.dumps(value)).encode(errors="replace")
+        marked = f'"{value}' if isinstance(value, str) else json.dumps(value)
+        return marked.encode(errors="replace")
 
     try:
         request = request_of(language, text, json.loads(parameters))
@@ -154,7 +155,7 @@ def _take(requests: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def _print(graph: PropertyGraph, wanted: DataFrame, uses: Collection[tuple]) -> DataFrame:
-    """The ``texts`` for each ``id`` and ``view``. ``uses`` lists the views' kind, show and shown."""
+    """The ``texts`` of each ``id`` and ``view``; ``uses`` has the views' kind, show and shown."""
     frames = [small_frame(graph.spark, [], "id string, view string, texts array<string>")]
     for kind, scan in (("vertex", graph.V), ("edge", graph.E)):
         if asked := [use[1:] for use in uses if use[0] == kind]:

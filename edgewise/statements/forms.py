@@ -65,7 +65,7 @@ class RefusedQuery(Exception):
 
 def _form(pattern: str) -> re.Pattern:
     """A regular expression in which a space stands for any white space, or none."""
-    return re.compile(f" {pattern} ;? ".replace(" ", r"[\s﻿]*+"))
+    return re.compile(f" {pattern} ;? ".replace(" ", r"[\s\ufeff]*+"))
 
 
 def _name(slot: str) -> str:

@@ -15,7 +15,7 @@ from edgewise.sources.mapping import ElementSource
 
 
 def view(graph: PropertyGraph, sources: Sequence[ElementSource], show: str, name: str) -> Column:
-    """What a request's ``show`` and ``shown`` give for an element's row, as a list of JSON texts."""
+    """What a request's ``show`` and ``shown`` give for an element, as a list of JSON texts."""
     types = graph.property_types(sources)
 
     def pairs(key: str) -> Column:
@@ -52,7 +52,7 @@ def group_counts(shown: DataFrame, *by: str) -> DataFrame:
 
 
 def record(alias: Column) -> Column:
-    """The JSON in ``value``: bare as Gremlin returns it, or as the one column of a Cypher record."""
+    """The JSON in ``value``: bare as Gremlin returns it, or as a Cypher record's one column."""
     return F.when(alias == "", F.col("value")).otherwise(json.wrapped(alias, F.col("value")))
 
 

@@ -22,14 +22,18 @@ from edgewise.sources.tables import small_frame
 Update = Callable[[Draft, DataFrame], None]
 
 
-def start_stream(stream: DataFrame, store: Store, update: Update, **trigger: object) -> StreamingQuery:
+def start_stream(
+    stream: DataFrame, store: Store, update: Update, **trigger: object
+) -> StreamingQuery:
     """Start applying ``update`` to each micro-batch, going on from where the store left off."""
 
     def commit_batch(batch: DataFrame, _: int) -> None:
         with scratch_scope(), store.commit() as draft:
             update(draft, batch)
 
-    writer = stream.writeStream.foreachBatch(commit_batch).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(commit_batch)
+    if trigger:
+        writer = writer.trigger(**trigger)
     return writer.option("checkpointLocation", f"{store.folder}/_stream").start()
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgewise.operators.changes import ChangeFeed
+from edgewise.plans.skew import lookup
 from edgewise.sources.store import Combine, Draft, Store
 from edgewise.streaming.batches import record_unseen
 
@@ -16,11 +17,12 @@ def update_history(feed: ChangeFeed, base: DataFrame, draft: Draft, changes: Dat
     A late change can land anywhere in a timeline, so the timelines of the vertices that the batch
     names are built anew. A timeline never gets shorter: its new rows replace all of its old ones.
     """
-    record_unseen(draft, "quarantine", feed.with_reason(changes).where("reason IS NOT NULL"), "change_id")
+    invalid = feed.with_reason(changes).where("reason IS NOT NULL")
+    record_unseen(draft, "quarantine", invalid, "change_id")
     fresh = record_unseen(draft, "changes", feed.valid(changes), "change_id")
     events = feed.initial(base).unionByName(draft.read("changes"))
     if "history" in draft:
-        events = events.join(fresh.select(feed.key).distinct().hint("rebalance"), feed.key, "left_semi")
+        events = lookup(events, fresh.select(feed.key).distinct(), feed.key, "left_semi")
     versions = feed.versions(events).withColumn("written_in", F.lit(draft.version))
     draft.merge("history", versions, _newest(feed))
 
@@ -33,7 +35,8 @@ def read_history(feed: ChangeFeed, store: Store) -> DataFrame:
 def _newest(feed: ChangeFeed) -> Combine:
     def combine(versions: DataFrame) -> DataFrame:
         row = F.struct("valid_from", "valid_to", *feed.values, "written_in")
-        grouped = versions.groupBy(feed.key, "version_no").agg(F.max_by(row, "written_in").alias("row"))
+        newest = F.max_by(row, "written_in").alias("row")
+        grouped = versions.groupBy(feed.key, "version_no").agg(newest)
         return grouped.select(feed.key, "version_no", "row.*")
 
     return combine

@@ -14,7 +14,7 @@ _OUTCOME = "CASE WHEN src IS NULL OR dst IS NULL THEN 'null_end' WHEN _dangling
 
 
 def ingest_edges(graph: PropertyGraph, source: EdgeSource, draft: Draft, batch: DataFrame) -> None:
-    """Append each new row of an edge source to ``edges``, or with a ``reason`` to ``quarantine``."""
+    """Append each new row of a source to ``edges``, or with a ``reason`` to ``quarantine``."""
     keyed = batch.withColumn("key", F.col(source.key))
     fresh = unseen(draft, ["edges", "quarantine"], keyed, "key")
     edges = fresh.selectExpr(*graph.projection(source))

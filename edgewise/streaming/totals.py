@@ -1,4 +1,4 @@
-"""Running totals over a stream of links. A late link simply adds to the totals that it belongs to."""
+"""Running totals over a stream of links. A late link simply adds to the totals it belongs to."""
 
 from __future__ import annotations
 
@@ -11,7 +11,8 @@ from edgewise.streaming.batches import record_unseen
 
 def update_degrees(draft: Draft, links: DataFrame) -> None:
     """Add new links to the table ``degrees``."""
-    usable = links.select("link_id", "src_id", "dst_id", "created_at").dropna(subset=["src_id", "dst_id"])
+    usable = links.dropna(subset=["src_id", "dst_id"])
+    usable = usable.select("link_id", "src_id", "dst_id", "created_at")
     ends = record_unseen(draft, "links", usable, "link_id").selectExpr(
         "stack(2, src_id, 1L, 0L, dst_id, 0L, 1L) AS (person_id, out_degree, in_degree)",
         "created_at AS last_active_at",

@@ -126,7 +126,8 @@ def strong_labels(successors):
         if vertex not in labels:
             group = reachable(successors, vertex) & reachable(backward, vertex)
             labels |= dict.fromkeys(group, vertex)
-            successors, backward = ({**way, **dict.fromkeys(group, ())} for way in (successors, backward))
+            finished = dict.fromkeys(group, ())
+            successors, backward = successors | finished, backward | finished
     return labels
 
 
@@ -157,7 +158,7 @@ def alias_clusters(data):
 def label_propagation(data):
     labels = {person: person for person in data.ids}
     for _ in range(10):
-        votes = {v: Counter(labels[u] for u in (v, *around)) for v, around in data.neighbours.items()}
+        votes = {v: Counter(labels[u] for u in (v, *data.neighbours[v])) for v in labels}
         labels = {v: max((n, label) for label, n in count.items())[1] for v, count in votes.items()}
     return sized(labels)
 
@@ -231,7 +232,7 @@ def landmark_betweenness(data):
 
 
 def shortest_path_lengths(data):
-    arcs = [edge[2:4] for edge in data.edges if edge[2] in data.vertices and edge[3] in data.vertices]
+    arcs = [(a, b) for _, _, a, b, _ in data.edges if a in data.vertices and b in data.vertices]
     successors = adjacency(data.vertices, arcs)
     queue, best = sorted((0, key, f"Person:{key}") for key in data.verified), {}
     while queue:
@@ -263,7 +264,7 @@ def earliest_arrival(data):
     for link in sorted(timed, key=lambda link: (link.created_at, link.link_id)):
         if link.src_id in reached and reached[link.src_id][0] < link.created_at:
             reached.setdefault(link.dst_id, (link.created_at, link.link_id))
-    return [(person, *arrival) for person, arrival in reached.items() if person not in data.verified]
+    return [(person, *reached[person]) for person in reached.keys() - data.verified]
 
 
 def parse(text):
@@ -300,8 +301,9 @@ def json_property_entries(data):
         for name, value in profile.items() if isinstance(profile, dict) else ():
             kind = json_type(value)
             text = {"string": value, "boolean": json.dumps(value)}.get(kind)
-            numbers = value if kind == "integer" else None, float(value) if kind == "float" else None
-            yield person.person_id, name, kind, text, *numbers
+            integer = value if kind == "integer" else None
+            number = float(value) if kind == "float" else None
+            yield person.person_id, name, kind, text, integer, number
 
 
 def json_property_schema(data):
@@ -362,7 +364,8 @@ def check_convert_raw_records(data, rows):
         else:
             expected_counts = [0, 0, 0]
             expected = {name: converted(value, expected_counts) for name, value in values.items()}
-            assert (ok, canonical(parse(text)), counts) == (True, canonical(expected), expected_counts)
+            assert ok and counts == expected_counts
+            assert canonical(parse(text)) == canonical(expected)
 
 
 def graph_from_raw_records(data):
@@ -425,7 +428,8 @@ def check_limit_vertices(data, rows):
     assert len({row.id for row in rows}) == len(rows) == min(500, len(data.vertices))
     for row in rows:
         properties = data.vertices[row.id]
-        assert (row.caption, row.taken) == (properties.get("name", properties.get("title")), len(rows))
+        assert row.caption == properties.get("name", properties.get("title"))
+        assert row.taken == len(rows)
 
 
 def check_envelopes(data, rows, language):
@@ -600,7 +604,8 @@ def check_predict_links(data, rows):
     old, later = set(), set()
     for link in data.contacts:
         if link.created_at:
-            (old if link.created_at < datetime(2025, 3, 1) else later).add((link.src_id, link.dst_id))
+            arcs = old if link.created_at < datetime(2025, 3, 1) else later
+            arcs.add((link.src_id, link.dst_id))
     successors = adjacency(data.ids, old)
     candidates = {(a, c) for a, b in old if a % 5 == 0 for c in successors[b] if a != c} - old
     assert sorted(row[:3] for row in rows) == sorted((*pair, pair in later) for pair in candidates)

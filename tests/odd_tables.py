@@ -15,7 +15,7 @@ NAN, INFINITY = float("nan"), float("inf")
 # Clocks change in New York during this night, which shows up any use of the session's zone.
 START = datetime(2025, 3, 9, 1, 30)
 
-NAMES = ["Drax", "Dr Who", "drax", " Drax", "", "Zoë", "Zoë", 'a "b"\nc', "\U0001f600", "￮"]
+NAMES = ["Drax", "Dr Who", "drax", " Drax", "", "Zoë", "Zoë", 'a "b"\nc', "\U0001f600", "\uffee"]
 CITIES = ["Velmarrow", "Velmarrow", "Ostrequay", "Ostrequay", "ostrequay", "Drunhollow ", ""]
 GENRES = ["drama", "drama", "noir", " Drama ", "NOIR", "", " ", "Ä", "\tdrama", None]
 
@@ -55,7 +55,7 @@ QUERIES = [
     "g.V().has('account_type',value).limit(0)",
     "g.V().limit(1234567890)",
     "g.V().count()\n",
-    "﻿  g.V()",
+    "\ufeff  g.V()",
     "\x85g.V()",
     "g.V().has('name','medieval(1)')",
     "g.V().has('name','Drax').values('city')",

@@ -1,4 +1,4 @@
-"""Algorithms on shapes that the sample tables lack: long chains, hubs, cliques and nested cycles."""
+"""Algorithms on shapes that the sample tables lack: long chains, hubs, cliques and cycles."""
 
 import random
 from collections import Counter, defaultdict

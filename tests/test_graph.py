@@ -78,7 +78,8 @@ def test_sql_sees_views_by_their_bare_names_and_binds_parameters(tiny):
         WITH homes AS (SELECT src, name FROM LIVES_IN JOIN City ON City.key = dst)
         SELECT p.id, homes.name FROM Person p JOIN homes ON src = p.key
         WHERE p.name != :name ORDER BY p.id DESC; """
-    assert tiny.sql(query, {"name": "Cy 'o"}).collect() == [("Person:2", "Oslo"), ("Person:1", "Oslo")]
+    rows = tiny.sql(query, {"name": "Cy 'o"}).collect()
+    assert rows == [("Person:2", "Oslo"), ("Person:1", "Oslo")]
     assert tiny.sql("SELECT count(1) FROM vertices -- all of them").first()[0] == 8
     assert tiny.spark.table("tiny_edges").count() == 12
 

@@ -72,7 +72,7 @@ def test_a_stored_graph_is_clean_and_the_same_after_a_rerun(spark, run, tmp_path
         (lambda people: people.drop("city"), "no column city"),
     ],
 )
-def test_unsound_sources_are_refused_before_anything_is_written(spark, odd_dir, tmp_path, spoil, message):
+def test_unsound_sources_are_refused_before_any_write(spark, odd_dir, tmp_path, spoil, message):
     tables = Folder(spark, str(odd_dir))
     with pytest.raises(MappingError, match=message):
         JOBS["build_graph_store"](spark, tables.replacing(people=spoil(tables["people"])), tmp_path)

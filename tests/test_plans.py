@@ -38,7 +38,7 @@ def test_ordered_scans_agree_with_a_plain_loop(spark, hot_rows):
     rows = [(dice.choice(keys), n, dice.choice([None] * 20 + [n]), n % 3) for n in range(300)]
     rows += [("cold", 0, 7, 1), ("cold", 1, None, 1)]
     expected = []
-    for _, group in groupby(sorted(rows, key=lambda row: (str(row[0]), row[1])), lambda row: row[0]):
+    for _, group in groupby(sorted(rows, key=lambda row: str(row[0])), lambda row: row[0]):
         group = list(group)
         marks = accumulate([None, *(row[2] for row in group)], lambda a, b: a if b is None else b)
         following = [*(row[1] for row in group[1:]), None]
@@ -123,7 +123,8 @@ def sample(data_dir):
 
 def test_lookups_and_filters_reach_the_scan(spark, sample):
     graph = film_graph(spark, sample)
-    assert "In(link_id, [1,2])" in physical_plan(graph.E([f"CONNECTS_TO:Person:{n}" for n in (1, 2)]).rows)
+    edges = graph.E(["CONNECTS_TO:Person:1", "CONNECTS_TO:Person:2"])
+    assert "In(link_id, [1,2])" in physical_plan(edges.rows)
     plan = physical_plan(graph.V().has("age", 30.0).id().rows)
     assert "EqualTo(age,30)" in plan and "movies" not in plan
     assert "ReadSchema: struct<person_id:bigint,age:int>" in plan

@@ -33,7 +33,8 @@ def test_future_links_outscore_the_other_candidates(spark, sample, tmp_path):
     rows, report = predictions_and_report(spark, "predict_links", sample, tmp_path)
     others = sorted(row.score for row in rows if not row.linked_later)
     scores = [row.score for row in rows if row.linked_later]
-    auc = np.mean([bisect_left(others, s) + bisect_right(others, s) for s in scores]) / 2 / len(others)
+    beaten = [(bisect_left(others, score) + bisect_right(others, score)) / 2 for score in scores]
+    auc = np.mean(beaten) / len(others)
     assert auc >= 0.62 and report["auc"] == pytest.approx(auc, abs=0.005)
 
 

@@ -1,4 +1,3 @@
-import json
 from dataclasses import replace
 from pathlib import Path
 
@@ -55,7 +54,7 @@ def test_a_query_can_be_cypher_text(spark, tiny, tmp_path):
         ("ASK {}", "sparql", "InvalidArguments"),
     ],
 )
-def test_a_failure_replaces_the_result_by_an_error(spark, tiny, tmp_path, query, language, error_type):
+def test_a_failure_replaces_the_result(spark, tiny, tmp_path, query, language, error_type):
     run_query(tiny, lambda graph: graph.V().id(), output=tmp_path)
     result = run_query(tiny, query, output=tmp_path, language=language)
     assert not result.ok and result.data.count() == result.metadata["row_count"] == 0
@@ -75,7 +74,8 @@ def test_status_reports_each_broken_source_and_forgets_it_once_mended(spark, tin
     report = check()
     assert report.status == "connected"
     assert [c.row_count for c in report.checks] == [5, None, None, None]
-    assert [part.split(": ")[0] for part in report.error.split(" | ")] == ["City", "KNOWS", "LIVES_IN"]
+    failed = [part.split(": ")[0] for part in report.error.split(" | ")]
+    assert failed == ["City", "KNOWS", "LIVES_IN"]
 
     tiny.tables["city"].write.parquet(str(tmp_path / "city.parquet"))
     assert "City" not in check().error
@@ -84,6 +84,6 @@ def test_status_reports_each_broken_source_and_forgets_it_once_mended(spark, tin
 
 def test_status_is_disconnected_if_the_constant_query_fails(spark, tiny, monkeypatch):
     assert status.constant_row(spark).first().result == 1
-    monkeypatch.setattr(status, "constant_row", lambda spark: spark.sql("SELECT raise_error('down')"))
+    monkeypatch.setattr(status, "constant_row", lambda _: spark.sql("SELECT raise_error('down')"))
     report = status.check_status(PropertyGraph(replace(tiny.mapping, edges=[]), tiny.tables))
     assert report.status == "disconnected" and "down" in report.error

@@ -32,7 +32,7 @@ def knows(key, start, end):
 
 
 def path(start, *edges):
-    segments = [{"start": e["startNodeId"], "relationship": e, "end": e["endNodeId"]} for e in edges]
+    segments = [dict(start=e["startNodeId"], relationship=e, end=e["endNodeId"]) for e in edges]
     return {"p": {"start": f"Person:{start}", "segments": segments}}
 
 

@@ -68,11 +68,13 @@ def test_changes_can_be_merged_in_any_batches_and_again(spark, odd_dir, tmp_path
     changes = tables["person_changes"]
     deletes = "change_type <=> 'delete'"
     for batch in (changes.where(deletes), changes.where(f"NOT {deletes}"), changes):
-        result = JOBS["merge_person_changes"](spark, tables.replacing(person_changes=batch), tmp_path)
+        feed = tables.replacing(person_changes=batch)
+        result = JOBS["merge_person_changes"](spark, feed, tmp_path)
     assert_right("merge_person_changes", result.columns, result.collect(), odd_dir)
     quarantine = Store(spark, tmp_path).read("quarantine").collect()
     assert len(quarantine) == len({row.change_id for row in quarantine})
-    assert {row.reason for row in quarantine} == {"missing_key", "missing_time", "unknown_change_type"}
+    reasons = {row.reason for row in quarantine}
+    assert reasons == {"missing_key", "missing_time", "unknown_change_type"}
 
 
 def test_link_pairs_go_on_from_the_first_unmerged_month(spark, odd_dir, tmp_path):

@@ -117,7 +117,8 @@ def test_dedup_looks_at_the_element_and_not_at_the_way_to_it(tiny):
 
 def test_kept_values_travel_along(tiny):
     homes = tiny.V().keep(resident="name").out("LIVES_IN")
-    assert_same_rows(homes.group("name", first="min(resident)"), [("Oslo", "Ada"), ("Rome", "Cy 'o")])
+    firsts = homes.group("name", first="min(resident)")
+    assert_same_rows(firsts, [("Oslo", "Ada"), ("Rome", "Cy 'o")])
     with pytest.raises(ValueError, match="since"):
         tiny.V().keep(since="age")
     with pytest.raises(ValueError, match="same name"):

@@ -45,7 +45,7 @@ TABLES = {
 MAPPING = GraphMapping(
     "tiny",
     [
-        VertexSource("Person", "person", "pid", ["name", "age", "tags", "score", "joined", "active"]),
+        VertexSource("Person", "person", "pid", "name age tags score joined active".split()),
         VertexSource("City", "city", "cid", {"name": "title"}),
     ],
     [
