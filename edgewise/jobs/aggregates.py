@@ -15,7 +15,11 @@ from edgewise.sources.tables import Source
 
 
 def vertex_degrees(spark: SparkSession, source: Source) -> DataFrame:
-    """Count every vertex's outgoing edges, incoming edges and distinct neighbours."""
+    """Count every vertex's outgoing edges, incoming edges and distinct neighbours.
+
+    Only edges between existing vertices count. A self-loop adds to both degrees but is no
+    neighbour.
+    """
     return topology.degrees(film_graph(spark, source))
 
 
@@ -32,7 +36,10 @@ GROUP BY id
 
 
 def ranked_page(spark: SparkSession, source: Source, skip: int = 20, size: int = 100) -> DataFrame:
-    """Rank people by how many others have contacted them, and return one page of the ranking."""
+    """Rank people by how many others have contacted them, and return one page of the ranking.
+
+    Ties go by name and then by key, so pages neither overlap nor leave gaps.
+    """
     graph = film_graph(spark, source)
     senders = topology.arcs_of(graph, "CONNECTS_TO").groupBy("dst").count().toDF("key", "senders")
     people = graph.vertices("Person").join(senders, "key", "left")
@@ -58,7 +65,10 @@ FROM counted QUALIFY place BETWEEN 21 AND 120
 
 
 def top_edges_per_vertex(spark: SparkSession, source: Source, count: int = 3) -> DataFrame:
-    """Keep the newest few incoming links of every person."""
+    """Keep the newest few incoming links of every person.
+
+    Only links between existing people count, each once. Links without a time come last.
+    """
     graph = film_graph(spark, source)
     people = topology.vertex_keys(graph, "Person")
     links = graph.distinct_frame(graph.source("CONNECTS_TO"))
@@ -81,7 +91,11 @@ QUALIFY place <= 3
 
 
 def group_aggregates(spark: SparkSession, source: Source) -> DataFrame:
-    """Sum up each director's movies: their number, years, ratings and titles."""
+    """Sum up each director's movies: their number, years, ratings and titles.
+
+    A movie counts once per director. Ratings that are NaN or infinite are left out, and titles are
+    sorted.
+    """
     graph = film_graph(spark, source)
     movies = graph.vertices("Movie").withColumnRenamed("key", "dst")
     return (
@@ -112,7 +126,11 @@ GROUP BY person_id
 
 
 def nested_projection(spark: SparkSession, source: Source) -> DataFrame:
-    """Return each movie as one record with the lists of its directors and its roles."""
+    """Return each movie as one record with the lists of its directors and its roles.
+
+    Directors appear once each, by key; roles once per credit, in the credits' order. Both lists are
+    complete, and empty rather than null.
+    """
     graph = film_graph(spark, source)
     people = graph.vertices("Person").selectExpr("key AS src", "key AS person_id", "name")
     # Each list is folded on its own, so that neither multiplies the other's rows.
@@ -162,7 +180,11 @@ LEFT JOIN (
 
 
 def unwind_and_fold(spark: SparkSession, source: Source) -> DataFrame:
-    """List each actor's genres, the most played first, with their numbers of movies."""
+    """List each actor's genres, the most played first, with their numbers of movies.
+
+    Genres are stripped and lowered first, so variants count as one. A movie counts once per actor
+    and genre.
+    """
     graph = film_graph(spark, source)
     genres = F.array_remove(F.array_distinct(F.transform("genres", lambda g: fold_ascii(g))), "")
     movies = graph.vertices("Movie").select(F.col("key").alias("dst"), genres.alias("genres"))
@@ -195,7 +217,11 @@ GROUP BY person_id
 
 
 def city_graph(spark: SparkSession, source: Source) -> DataFrame:
-    """Condense the contacts to a graph of cities, with the volume and reciprocity between them."""
+    """Condense the contacts to a graph of cities, with the volume and reciprocity between them.
+
+    It counts distinct contacts between two different people. Cities compare exactly, and null is a
+    group of its own.
+    """
     cities = topology.condense(film_graph(spark, source), "CONNECTS_TO", "city")
     return cities.withColumnsRenamed({"src_group": "src_city", "dst_group": "dst_city"})
 

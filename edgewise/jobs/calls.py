@@ -53,7 +53,10 @@ WHERE city = 'Velmarrow' AND release_year >= 2005
 
 
 def directors_on_screen(spark: SparkSession, source: Source, since: int = 2005) -> DataFrame:
-    """Find who acted in movies that they directed, by SQL with a parameter on the graph's views."""
+    """Find who acted in movies that they directed, by SQL with a parameter on the graph's views.
+
+    It counts each such person's movies since a year.
+    """
     query = """
         SELECT Person.id, name, count(1) AS movies, max(release_year) AS last_year
         FROM (SELECT src, dst FROM DIRECTED INTERSECT SELECT src, dst FROM ACTED_IN)
@@ -95,7 +98,11 @@ def _answer(graph: PropertyGraph, language: str, output: Output) -> DataFrame:
 
 
 def screen_query_calls(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
-    """Sort calls into the tables ``gremlin``, ``cypher`` and ``rejected``, with JSON ``errors``."""
+    """Sort calls into the tables ``gremlin``, ``cypher`` and ``rejected``, with JSON ``errors``.
+
+    A call is rejected if its arguments are malformed, or if it is Gremlin that doesn't start at
+    ``g`` or could reach the host language. Each call gets one verdict, however often it was logged.
+    """
     screened = calls.screen(open_tables(spark, source)["query_calls"])
     accepted = screened.drop("error", "error_type").columns
     tables = dict.fromkeys(calls.LANGUAGES, accepted) | {"rejected": screened.columns}
@@ -125,7 +132,11 @@ FROM calls
 
 
 def answer_traversal_calls(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
-    """Answer every logged filter-and-count traversal, and write the ``answers``."""
+    """Answer every logged filter-and-count traversal, and write the ``answers``.
+
+    Each call gets the number of rows that it returns and, if it counts, the count. One that lacks
+    its parameter fails without stopping the others.
+    """
     graph = film_graph(spark, source)
     searchable = ["city", "account_type", "genres"]
     answers = calls.count_traversals(graph, graph.tables["query_calls"], searchable)
@@ -166,7 +177,11 @@ FROM counted
 
 
 def vertices_by_ids(spark: SparkSession, source: Source) -> DataFrame:
-    """Find the vertices that each logged ``g.V(ids)`` asks for."""
+    """Find the vertices that each logged ``g.V(ids)`` asks for.
+
+    Ids match as exact text. Unknown and malformed ones find nothing, and one that is listed twice
+    gives one row.
+    """
     graph = film_graph(spark, source)
     wanted = calls.requested_ids(graph.tables["query_calls"], "g.V(ids)")
     return wanted.join(graph.vertices(), "id").selectExpr(
@@ -187,7 +202,10 @@ WHERE query_text = 'g.V(ids)'
 
 
 def edges_by_ids(spark: SparkSession, source: Source) -> DataFrame:
-    """Find the edges that each logged ``g.E(ids)`` asks for."""
+    """Find the edges that each logged ``g.E(ids)`` asks for.
+
+    It works like ``vertices_by_ids``. Dangling edges are found too, and a repeated link only once.
+    """
     graph = film_graph(spark, source)
     wanted = calls.requested_ids(graph.tables["query_calls"], "g.E(ids)")
     # Copies of an edge are dropped before they can multiply with the calls that ask for it.
@@ -203,7 +221,11 @@ WHERE query_text = 'g.E(ids)'
 
 
 def query_shape_usage(spark: SparkSession, source: Source) -> DataFrame:
-    """Group the logged queries by their shape, to see which are run most and by how many."""
+    """Group the logged queries by their shape, to see which are run most and by how many.
+
+    A shape is the text with its literals masked, so calls that differ only in their values count
+    together.
+    """
     return calls.shape_usage(open_tables(spark, source)["query_calls"])
 
 

@@ -15,14 +15,21 @@ from edgewise.sources.tables import Source
 
 
 def pagerank(spark: SparkSession, source: Source, iterations: int = 20) -> DataFrame:
-    """Rank all people by PageRank over their contacts."""
+    """Rank all people by PageRank over their contacts.
+
+    Parallel links count once and self-loops not at all. The scores add up to 1.
+    """
     graph = film_graph(spark, source)
     people, arcs = vertex_keys(graph, "Person"), arcs_of(graph, "CONNECTS_TO")
     return centrality.pagerank(people, arcs, iterations).toDF("person_id", "score")
 
 
 def personalized_pagerank(spark: SparkSession, source: Source, iterations: int = 20) -> DataFrame:
-    """Rank people and movies by their closeness to verified people, over cast and crew credits."""
+    """Rank people and movies by their closeness to verified people, over cast and crew credits.
+
+    A person and a movie are tied as strongly as they have credits, and every restart goes to a
+    verified person.
+    """
     graph = film_graph(spark, source)
     numbering = Numbering(graph)
     credits = (attached_edges(graph, credit) for credit in ("ACTED_IN", "DIRECTED"))
@@ -35,7 +42,11 @@ def personalized_pagerank(spark: SparkSession, source: Source, iterations: int =
 
 
 def landmark_betweenness(spark: SparkSession, source: Source, landmarks: int = 8) -> DataFrame:
-    """Find the brokers on the shortest paths that start at the people with most contacts."""
+    """Find the brokers on the shortest paths that start at the people with most contacts.
+
+    Full betweenness would take a search from everyone. The score is not normalised, and is 0 for
+    someone on no such path.
+    """
     graph = film_graph(spark, source)
     arcs = stage(arcs_of(graph, "CONNECTS_TO"))
     # A landmark without arcs would add nothing, so only senders need to be ranked.

@@ -14,7 +14,10 @@ from edgewise.sources.tables import Source
 
 
 def connected_components(spark: SparkSession, source: Source) -> DataFrame:
-    """Split people into the groups that any chain of contacts joins, whatever their direction."""
+    """Split people into the groups that any chain of contacts joins, whatever their direction.
+
+    A group is named after its smallest key. Someone without contacts is a group of one.
+    """
     graph = film_graph(spark, source)
     found = components.connected_components(pairs_of(graph, "CONNECTS_TO"))
     everyone = components.with_singletons(vertex_keys(graph, "Person"), found)
@@ -22,7 +25,10 @@ def connected_components(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def strong_components(spark: SparkSession, source: Source) -> DataFrame:
-    """Find the groups of people who can all reach each other along directed contacts."""
+    """Find the groups of people who can all reach each other along directed contacts.
+
+    A group is named after its smallest key. Someone on no cycle is a group of one.
+    """
     graph = film_graph(spark, source)
     found = components.strong_components(arcs_of(graph, "CONNECTS_TO"))
     everyone = components.with_singletons(vertex_keys(graph, "Person"), found)
@@ -30,7 +36,11 @@ def strong_components(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def alias_clusters(spark: SparkSession, source: Source, most_holders: int = 20) -> DataFrame:
-    """Resolve accounts into identities through shared aliases, other than very common ones."""
+    """Resolve accounts into identities through shared aliases, other than very common ones.
+
+    Aliases are stripped and lowered first, and sharing chains to any length. An alias with too many
+    holders, such as 'guest', identifies nobody.
+    """
     graph = film_graph(spark, source)
     aliases = graph.V(labels=["Person"]).keep(holder="key").values("aliases")
     holdings = aliases.project(id="holder", value=fold_ascii("value")).where("value != ''")
@@ -40,7 +50,10 @@ def alias_clusters(spark: SparkSession, source: Source, most_holders: int = 20)
 
 
 def label_propagation(spark: SparkSession, source: Source, iterations: int = 10) -> DataFrame:
-    """Find communities by letting each person adopt the commonest label around them."""
+    """Find communities by letting each person adopt the commonest label around them.
+
+    All labels change at once and ties go to the largest, so the result is the same in every run.
+    """
     graph = film_graph(spark, source)
     labels = communities.propagate_labels(pairs_of(graph, "CONNECTS_TO"), iterations)
     people = vertex_keys(graph, "Person")
@@ -49,7 +62,11 @@ def label_propagation(spark: SparkSession, source: Source, iterations: int = 10)
 
 
 def modularity_communities(spark: SparkSession, source: Source) -> DataFrame:
-    """Divide people into communities of high modularity, and report the modularity reached."""
+    """Divide people into communities of high modularity, and report the modularity reached.
+
+    Unlike label propagation, this doesn't let a supernode's label swallow the graph. A community is
+    named after its smallest key.
+    """
     graph = film_graph(spark, source)
     members, modularity = communities.louvain(pairs_of(graph, "CONNECTS_TO"))
     return (
@@ -61,7 +78,11 @@ def modularity_communities(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def core_numbers(spark: SparkSession, source: Source) -> DataFrame:
-    """Measure how deep each person lies in the dense core of the contact graph."""
+    """Measure how deep each person lies in the dense core of the contact graph.
+
+    A core number is the largest k such that the person is among people who each have k neighbours
+    among them.
+    """
     graph = film_graph(spark, source)
     found = cores.core_numbers(pairs_of(graph, "CONNECTS_TO"))
     everyone = vertex_keys(graph, "Person").join(found, "id", "left").fillna(0)
@@ -69,7 +90,10 @@ def core_numbers(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def triangle_clustering(spark: SparkSession, source: Source) -> DataFrame:
-    """Count the triangles at each person, and the share of their contacts that know each other."""
+    """Count the triangles at each person, and the share of their contacts that know each other.
+
+    Direction is ignored, and supernodes count in full.
+    """
     graph = film_graph(spark, source)
     counts = triangles.triangle_counts(pairs_of(graph, "CONNECTS_TO"))
     clustering = "if(degree < 2, 0, 2 * triangles / (degree * (degree - 1D))) AS clustering"

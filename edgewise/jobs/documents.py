@@ -37,7 +37,12 @@ _ENTRIES = f"""fetches AS (
 
 
 def read_schema_documents(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
-    """Flatten the documents into a ``catalog``, and put unreadable fetches into ``quarantine``."""
+    """Flatten the documents into a ``catalog``, and put unreadable fetches into ``quarantine``.
+
+    The result has a row per entry of a readable document, and one of the kind 'error' per fetch
+    whose status or body is bad. Documents come from outside, so a member of the wrong type is null
+    rather than a failure.
+    """
     fetches = open_tables(spark, source).spread("schema_documents", "fetch_id")
     entries = documents.document_entries(fetches)
     fetch = ["fetch_id", "graph_name", "fetched_at"]
@@ -68,7 +73,11 @@ FROM fetches WHERE document IS NULL
 
 
 def describe_graph(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
-    """Write JSON ``descriptions`` of all graphs, from their newest documents or by counting."""
+    """Write JSON ``descriptions`` of all graphs, from their newest documents or by counting.
+
+    Only the film graph is at hand to be counted when its newest document is unreadable. Any other
+    such graph gets one row with the source 'error'.
+    """
     graph = film_graph(spark, source)
     described = documents.describe(graph.tables["schema_documents"], [graph])
     return (
@@ -98,7 +107,11 @@ FROM newest WHERE document IS NULL AND graph_name <> 'films'
 
 
 def schema_drift(spark: SparkSession, source: Source) -> DataFrame:
-    """Find the labels and properties that came or went between a graph's successive documents."""
+    """Find the labels and properties that came or went between a graph's successive documents.
+
+    These are the changes that break saved queries. Unreadable fetches are skipped, and a null
+    property stands for the label itself.
+    """
     return documents.drift(open_tables(spark, source).spread("schema_documents", "fetch_id"))
 
 
@@ -121,7 +134,10 @@ UNION ALL SELECT *, 'removed' FROM (FROM earlier EXCEPT FROM later)
 
 
 def audit_schema_documents(spark: SparkSession, source: Source) -> DataFrame:
-    """Compare the counts and properties that the film graph's documents claim with the graph."""
+    """Compare the counts and properties that the film graph's documents claim with the graph.
+
+    A document holds only what its source claimed, and may be stale.
+    """
     graph = film_graph(spark, source)
     return documents.audit(graph.tables["schema_documents"], graph)
 
@@ -150,7 +166,11 @@ FROM compared
 
 
 def schema_fetch_outages(spark: SparkSession, source: Source) -> DataFrame:
-    """Find the periods in which a graph's schema could not be fetched."""
+    """Find the periods in which a graph's schema could not be fetched.
+
+    An outage runs from the first of some unreadable fetches to the next readable one, and has no
+    end if it still lasts.
+    """
     return documents.outages(open_tables(spark, source).spread("schema_documents", "fetch_id"))
 
 

@@ -23,7 +23,10 @@ PROFILED_COLUMNS = (
 
 
 def approx_property_cardinality(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate the distinct values of some properties, to tell identifiers from categories."""
+    """Estimate the distinct values of some properties, to tell identifiers from categories.
+
+    The number of values is exact; the number of distinct ones has a standard error of 0.8%.
+    """
     tables = open_tables(spark, source)
 
     def estimate(name: str) -> DataFrame:
@@ -36,7 +39,11 @@ def approx_property_cardinality(spark: SparkSession, source: Source) -> DataFram
 
 
 def approx_degree_quantiles(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate the degree distribution per edge type and direction, to show how skewed it is."""
+    """Estimate the degree distribution per edge type and direction, to show how skewed it is.
+
+    It gives the median and three high quantiles, with the exact number of vertices and the largest
+    degree.
+    """
     graph = film_graph(spark, source)
     columns = ("direction", "per_mille", "vertices", "max_degree", "degree_estimate")
     return union_all(
@@ -48,13 +55,20 @@ def approx_degree_quantiles(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def approx_supernodes(spark: SparkSession, source: Source, count: int = 10) -> DataFrame:
-    """Find the people who receive the most links, with approximate counts."""
+    """Find the people who receive the most links, with approximate counts.
+
+    These are the keys that make joins lopsided. A count is off by less than 0.03% of all links.
+    """
     links = film_graph(spark, source).edges("CONNECTS_TO")
     return sketches.heaviest_receivers(links, count).withColumnRenamed("id", "person_id")
 
 
 def approx_reach(spark: SparkSession, source: Source, hops: int = 4) -> DataFrame:
-    """Estimate how many people lie within each number of hops of every person."""
+    """Estimate how many people lie within each number of hops of every person.
+
+    Two hops from a supernode, exact sets would hold most of the graph for most people. Estimates
+    have a standard error of about 5%, and never fall as hops grow.
+    """
     graph = film_graph(spark, source)
     reach = sketches.estimate_reach(pairs_of(graph, "CONNECTS_TO"), hops)
     return (
@@ -66,7 +80,11 @@ def approx_reach(spark: SparkSession, source: Source, hops: int = 4) -> DataFram
 
 
 def approx_triangle_count(spark: SparkSession, source: Source, seed: int = 0) -> DataFrame:
-    """Estimate the number of triangles in the contact graph, and its transitivity."""
+    """Estimate the number of triangles in the contact graph, and its transitivity.
+
+    The estimate is within 10% but for a risk of one in 10,000. The numbers of pairs and wedges are
+    exact.
+    """
     pairs = pairs_of(film_graph(spark, source), "CONNECTS_TO")
     return triangles.estimate_triangles(pairs, seed=seed)
 
@@ -74,7 +92,11 @@ def approx_triangle_count(spark: SparkSession, source: Source, seed: int = 0) ->
 def sample_neighbours(
     spark: SparkSession, source: Source, count: int = 5, seed: int = 0
 ) -> DataFrame:
-    """Draw a few of each person's neighbours uniformly, so traversals can pass through hubs."""
+    """Draw a few of each person's neighbours uniformly, so traversals can pass through hubs.
+
+    Every neighbour is equally likely, however many links lead to it. The same seed draws the same
+    ones.
+    """
     pairs = pairs_of(film_graph(spark, source), "CONNECTS_TO")
     drawn = sampling.sample_neighbours(pairs, count, seed)
     return drawn.selectExpr("src AS person_id", "slot", "dst AS neighbour_id", "degree")
@@ -83,7 +105,11 @@ def sample_neighbours(
 def random_walks(
     spark: SparkSession, source: Source, walks: int = 2, steps: int = 8, seed: int = 0
 ) -> DataFrame:
-    """Take repeatable random walks along contacts from every person."""
+    """Take repeatable random walks along contacts from every person.
+
+    Each step takes any of the current person's contacts with equal chance, and a walk ends early
+    only at someone who has none.
+    """
     graph = film_graph(spark, source)
     people, arcs = vertex_keys(graph, "Person"), arcs_of(graph, "CONNECTS_TO")
     routes = sampling.random_walks(people, arcs, walks, steps, seed)

@@ -17,7 +17,11 @@ VERTEX_EXPORT_SCHEMA = (
 
 
 def convert_raw_records(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
-    """Convert raw records to plain JSON ``records``, with ``row_counts`` and a ``quarantine``."""
+    """Convert raw records to plain JSON ``records``, with ``row_counts`` and a ``quarantine``.
+
+    Nodes, relationships, paths and split integers are rewritten at any depth, and counted. A record
+    with a value that isn't valid JSON is not ``ok``, and doesn't stop the others.
+    """
     raw = open_tables(spark, source).spread("raw_records", "record_id")
     converted = records.convert_records(raw)
     keys, results = ["record_id", "result_id"], ["converted", "nodes", "relationships", "paths"]
@@ -40,7 +44,11 @@ def convert_raw_records(spark: SparkSession, source: Source, output: Output = No
 
 
 def graph_from_raw_records(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
-    """Rebuild the tables ``nodes`` and ``relationships`` from the elements inside raw records."""
+    """Rebuild the tables ``nodes`` and ``relationships`` from the elements inside raw records.
+
+    Query results show an element many times, and not always alike. It becomes one row, with every
+    label that it was seen with.
+    """
     raw = open_tables(spark, source).spread("raw_records", "record_id")
     elements = records.extract_elements(raw)
     tables = {
@@ -54,7 +62,11 @@ def graph_from_raw_records(spark: SparkSession, source: Source, output: Output =
 
 
 def import_vertex_exports(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
-    """Import a dump with list-valued properties as typed ``vertices``, with a ``quarantine``."""
+    """Import a dump with list-valued properties as typed ``vertices``, with a ``quarantine``.
+
+    A vertex keeps its first name, all its types and its first time if that is plausible. Rows
+    without id or label, and rows that disagree about one id, are set aside.
+    """
     dump = open_tables(spark, source).read("vertex_exports", VERTEX_EXPORT_SCHEMA)
     tables = {
         "vertices": ["vertex_id", "label", "name", "types", "created_at"],

@@ -22,7 +22,11 @@ from edgewise.sources.tables import Source
 
 
 def classify_account_type(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
-    """Predict the account type of the held-out people and of those who declared none."""
+    """Predict the account type of the held-out people and of those who declared none.
+
+    People mostly contact their own kind, so the neighbours' types are the main evidence. The report
+    has the accuracy on the held-out people.
+    """
     graph = film_graph(spark, source)
     numbers = {
         "age": "if(age BETWEEN 1 AND 110, age, NULL)",
@@ -53,7 +57,11 @@ def classify_account_type(spark: SparkSession, source: Source, output: Output =
 def predict_links(
     spark: SparkSession, source: Source, output: Output = None, cut: str = "2025-03-01"
 ) -> DataFrame:
-    """Score which people two hops apart before a date get in contact from that date on."""
+    """Score which people two hops apart before a date get in contact from that date on.
+
+    Features come only from the links before that date. The report has the ranking quality on the
+    held-out senders.
+    """
     graph = film_graph(spark, source)
     before = f"created_at < TIMESTAMP_NTZ '{datetime.fromisoformat(cut)}'"
     flags = {"old": f"bool_or({before})", "later": f"bool_or(NOT {before})"}
@@ -66,7 +74,11 @@ def predict_links(
 
 
 def predict_movie_rating(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
-    """Predict the rating of the held-out and the unrated movies from cast, crew and genres."""
+    """Predict the rating of the held-out and the unrated movies from cast, crew and genres.
+
+    The evidence is how the other movies of the same people, genres and series were rated. The
+    report has the error on the held-out movies.
+    """
     graph = film_graph(spark, source)
     movies = graph.vertices("Movie").withColumn("rating", finite("rating")).selectExpr(
         "key AS id",
@@ -93,7 +105,11 @@ def predict_movie_rating(spark: SparkSession, source: Source, output: Output = N
 def vertex_embeddings(
     spark: SparkSession, source: Source, output: Output = None, size: int = 32, seed: int = 0
 ) -> DataFrame:
-    """Learn a vector for each person with contacts, and write the property table ``embeddings``."""
+    """Learn a vector for each person with contacts, and write the property table ``embeddings``.
+
+    Vectors have unit length, and those of people who lie close in the graph have a high dot
+    product.
+    """
     vectors = embed_vertices(pairs_of(film_graph(spark, source), "CONNECTS_TO"), size, seed=seed)
     return publish(vectors.withColumnRenamed("id", "person_id"), output, "embeddings")
 

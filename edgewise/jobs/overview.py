@@ -28,7 +28,11 @@ EXTENDED_FILMS = replace(
 
 
 def graph_summary(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
-    """Count the vertices and edges, in all and per label, and write a JSON ``summary``."""
+    """Count the vertices and edges, in all and per label, and write a JSON ``summary``.
+
+    This is the first look at an unknown graph. Every edge row with two ends counts, repeated and
+    dangling ones too. A null label marks a kind's total, which is there even for an empty graph.
+    """
     with Store(spark, output).commit() as draft:
         counts = draft.replace("counts", summary.summarise(film_graph(spark, source)))
         draft.replace("summary", summary.summary_document(counts), "json")
@@ -44,7 +48,11 @@ SELECT 'edge', edge_type, count(*) FROM edges GROUP BY ROLLUP (edge_type)
 
 
 def schema_catalog(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
-    """List each label's properties with type and fill, and write a JSON ``schema`` document."""
+    """List each label's properties with type and fill, and write a JSON ``schema`` document.
+
+    It tells a query's author what there is to ask about. ``filled`` counts non-null values, so
+    empty text, empty lists and NaN count.
+    """
     with Store(spark, output).commit() as draft:
         entries = draft.replace("catalog", summary.catalog(film_graph(spark, source)))
         draft.replace("schema", summary.schema_document(entries), "json")
@@ -87,7 +95,10 @@ FROM (SELECT label, kind, elements, unnest(entries) AS entry FROM labels)
 
 
 def edge_multiplicity(spark: SparkSession, source: Source) -> DataFrame:
-    """Find out whether each edge type is one-to-many or many-to-many, and what a hop multiplies."""
+    """Find out whether each edge type is one-to-many or many-to-many, and what a hop multiplies.
+
+    A mapping says nothing about this, yet it decides how a pattern's matches grow.
+    """
     return summary.multiplicity(film_graph(spark, source))
 
 
@@ -112,14 +123,22 @@ def source_status(
     output: Output = None,
     mapping: GraphMapping = EXTENDED_FILMS,
 ) -> DataFrame:
-    """Report which declared sources can be read, and write a JSON ``status``."""
+    """Report which declared sources can be read, and write a JSON ``status``.
+
+    A source is readable if its table opens and has the declared columns; ``row_count`` then covers
+    the whole table. A broken source gets an error and doesn't stop the other checks.
+    """
     report = check_status(PropertyGraph(mapping, open_tables(spark, source)))
     publish(report.document(), output, "status", "json")
     return report.rows()
 
 
 def trade_graph_views(spark: SparkSession, source: Source) -> DataFrame:
-    """Expose the trade graph as SQL views ``trade_*``, and report how its labels are related."""
+    """Expose the trade graph as SQL views ``trade_*``, and report how its labels are related.
+
+    The mapping is checked against the tables first. The result has one row per edge type and pair
+    of labels, with how many edges there are and how many lead to no vertex.
+    """
     tables = open_tables(spark, source)
     trade_graph(spark, tables, line_ids=True).checked().create_views()
     # Counting needs no edge ids, so the order lines are not numbered for it.
@@ -160,7 +179,10 @@ GROUP BY edge_type, start_label, end_label
 
 
 def trade_graph_summary(spark: SparkSession, source: Source) -> DataFrame:
-    """Count the trade graph's vertices and edges, in all and per label."""
+    """Count the trade graph's vertices and edges, in all and per label.
+
+    Users and events have no table of their own: they are the distinct keys in the event log.
+    """
     return summary.summarise(trade_graph(spark, source))
 
 

@@ -15,7 +15,10 @@ from edgewise.sources.trade import trade_graph
 
 
 def triplets(spark: SparkSession, source: Source) -> DataFrame:
-    """Return every link with the name and city of the people at both ends."""
+    """Return every link with the name and city of the people at both ends.
+
+    Links whose people don't both exist are dropped; repeated rows stay repeated.
+    """
     return (
         film_graph(spark, source)
         .match("a", "Person")
@@ -41,7 +44,11 @@ FROM links JOIN people a ON a.person_id = src_id JOIN people b ON b.person_id =
 
 
 def path_segments(spark: SparkSession, source: Source) -> DataFrame:
-    """Return the paths from verified people to their movies and on to those movies' directors."""
+    """Return the paths from verified people to their movies and on to those movies' directors.
+
+    Each path of zero, one or two edges is a list of segments. A segment follows the walk, while its
+    relationship keeps the stored direction.
+    """
     actor = film_graph(spark, source).match("actor", "Person").where("actor.verified")
     movie = actor.out("ACTED_IN", "movie")
     director = movie.in_("DIRECTED", "director")
@@ -71,7 +78,10 @@ UNION ALL SELECT 'Person:' || person_id, 0, [] FROM people WHERE verified
 
 
 def purchase_paths(spark: SparkSession, source: Source) -> DataFrame:
-    """Return every path from a customer through an order to a part, with its edges' stable ids."""
+    """Return every path from a customer through an order to a part, with its edges' stable ids.
+
+    Two lines of one order for the same part are two paths.
+    """
     customer = trade_graph(spark, source, line_ids=True).match("customer", "Customer")
     paths = customer.out("PLACED", "purchase").out("CONTAINS", "part").paths()
     ids = paths.select("start_id", "segments.relationship.id", "segments.end")
@@ -89,7 +99,11 @@ JOIN part ON end_id = 'Part:' || p_partkey
 
 
 def neighbour_hops(spark: SparkSession, source: Source) -> DataFrame:
-    """Expand verified people and the movies of 2020 by one hop, both ways and over all types."""
+    """Expand verified people and the movies of 2020 by one hop, both ways and over all types.
+
+    There is one row per incident edge row and direction whose other end exists, so a self-loop
+    gives two.
+    """
     return (
         film_graph(spark, source)
         .V()
@@ -122,7 +136,11 @@ WHERE start_id IN (
 
 
 def pattern_chain(spark: SparkSession, source: Source) -> DataFrame:
-    """Sum up, per region and brand, the small parts that builders have lately ordered in bulk."""
+    """Sum up, per region and brand, the small parts that builders have lately ordered in bulk.
+
+    The pattern runs from region to part over four edges, with conditions on vertices and on the
+    order line. Revenue leaves out prices that aren't finite.
+    """
     matches = (
         trade_graph(spark, source)
         .match("customer", "Customer")
@@ -159,7 +177,10 @@ GROUP BY ALL
 
 
 def pattern_diamond(spark: SparkSession, source: Source) -> DataFrame:
-    """Count, per nation, the order lines whose customer and supplier are both in it."""
+    """Count, per nation, the order lines whose customer and supplier are both in it.
+
+    The two routes from an order to a nation must meet, which makes the pattern a cycle.
+    """
     matches = (
         trade_graph(spark, source)
         .match("nation", "Nation")
@@ -189,7 +210,10 @@ GROUP BY ALL
 
 
 def optional_match(spark: SparkSession, source: Source) -> DataFrame:
-    """Return every movie, with its directors aged 40 or more if it has any."""
+    """Return every movie, with its directors aged 40 or more if it has any.
+
+    A movie has one row per such credit, or else a single row with nulls for the director.
+    """
     return (
         film_graph(spark, source)
         .match("movie", "Movie")
@@ -212,7 +236,11 @@ LEFT JOIN (FROM directing_credits JOIN people USING (person_id) WHERE age >= 40)
 
 
 def pattern_exists(spark: SparkSession, source: Source) -> DataFrame:
-    """Find who acted in a drama, but neither directed a movie nor contacted a verified person."""
+    """Find who acted in a drama, but neither directed a movie nor contacted a verified person.
+
+    A person appears once however many edges match. Dangling edges neither qualify nor exclude
+    anyone.
+    """
     return (
         film_graph(spark, source)
         .match("person", "Person")
@@ -237,7 +265,11 @@ WHERE EXISTS (
 
 
 def union_matches(spark: SparkSession, source: Source) -> DataFrame:
-    """Unite the actors and the directors of recent movies, both with and without duplicates."""
+    """Unite the actors and the directors of recent movies, both with and without duplicates.
+
+    ``variant`` tells the two results apart. In the distinct one, nulls are equal and namesakes
+    collapse.
+    """
     person = film_graph(spark, source).match("person", "Person")
     both = union_all(
         person.out(credit, "movie")

@@ -15,7 +15,11 @@ from edgewise.sources.tables import Source, open_tables
 
 
 def vertex_scan(spark: SparkSession, source: Source) -> DataFrame:
-    """Return every vertex as a whole element, with its id, labels and main properties."""
+    """Return every vertex as a whole element, with its id, labels and main properties.
+
+    Properties that a label lacks are null. Integers have 64 bits and times are ISO 8601 text, so
+    the records can be handed on as they are.
+    """
     shown = ("name", "age", "city", "created_at", "title", "release_year", "genres")
     return film_graph(spark, source).V().elements(*shown)
 
@@ -34,7 +38,10 @@ FROM (
 
 
 def edge_scan(spark: SparkSession, source: Source) -> DataFrame:
-    """Return every edge row with its id, type, end ids and main properties."""
+    """Return every edge row with its id, type, end ids and main properties.
+
+    No vertex is looked up, so repeated, parallel and dangling edges all appear.
+    """
     shown = ("role_name", "credit_year", "weight", "channel")
     edges = film_graph(spark, source).edges()
     return edges.selectExpr("id", "type AS edge_type", "start_id", "end_id", *shown)
@@ -44,7 +51,12 @@ EDGE_SCAN_SQL = f"WITH {EDGES} SELECT * FROM edges"
 
 
 def has_property(spark: SparkSession, source: Source) -> DataFrame:
-    """Run label and property filters, including ones whose type, property or label fits nothing."""
+    """Run label and property filters, including ones whose type, property or label fits nothing.
+
+    A list matches if it holds the value, and numbers match by value. The last three filters compare
+    text with a number, or name a property or label that doesn't exist: they find nothing instead of
+    failing.
+    """
     graph = film_graph(spark, source)
     vertices = graph.V()
     filters = [
@@ -75,7 +87,11 @@ WHERE credit_year = 2020 AND person_id IS NOT NULL AND movie_id IS NOT NULL
 
 
 def predicate_filter(spark: SparkSession, source: Source) -> DataFrame:
-    """Filter people by range, membership, prefix and negation; an unknown outcome doesn't pass."""
+    """Filter people by range, membership, prefix and negation; an unknown outcome doesn't pass.
+
+    So a person without an account type is left out, while one without an age can still pass by
+    name.
+    """
     in_big_city = F.col("city").isin("Velmarrow", "Ostrequay", "Drunhollow")
     young_urban = F.col("age").between(25, 40) & in_big_city
     early_dr = F.col("name").startswith("Dr") & F.expr("created_at < TIMESTAMP_NTZ '2022-01-01'")
@@ -105,7 +121,10 @@ def limit_vertices(spark: SparkSession, source: Source, count: int = 500) -> Dat
 def property_values(
     spark: SparkSession, source: Source, properties: Sequence[str] = ("name", "aliases", "genres")
 ) -> DataFrame:
-    """Return each vertex's values of some properties, one row per entry of a list."""
+    """Return each vertex's values of some properties, one row per entry of a list.
+
+    Nulls and absent properties give no row; an entry that a list holds twice gives two.
+    """
     listed = film_graph(spark, source).V().properties(*properties)
     return listed.selectExpr("id", "property", "text_value AS property_value")
 
@@ -120,7 +139,11 @@ SELECT * FROM (
 
 
 def property_listing(spark: SparkSession, source: Source) -> DataFrame:
-    """List every property value of every vertex with its type."""
+    """List every property value of every vertex with its type.
+
+    This long form has the same columns for any graph. Ratings are in ``double_value`` and
+    everything else is text, with one row per non-null entry of a list.
+    """
     return film_graph(spark, source).V().properties()
 
 
@@ -147,7 +170,10 @@ SELECT * FROM listed WHERE text_value IS NOT NULL OR double_value IS NOT NULL
 
 
 def property_group_counts(spark: SparkSession, source: Source) -> DataFrame:
-    """Count how often each city, genre and link channel occurs."""
+    """Count how often each city, genre and link channel occurs.
+
+    Values compare exactly, which shows up variants in case and spacing. Nulls are left out.
+    """
     graph = film_graph(spark, source)
     holders = {"city": graph.V(), "genres": graph.V(), "channel": graph.E(labels=["CONNECTS_TO"])}
     return union_all(
@@ -169,12 +195,20 @@ GROUP BY ALL
 
 
 def json_property_entries(spark: SparkSession, source: Source) -> DataFrame:
-    """Turn each person's JSON profile into one typed row per member."""
+    """Turn each person's JSON profile into one typed row per member.
+
+    Integers stay exact and a string of digits stays a string. A profile that isn't a valid JSON
+    object gives no rows.
+    """
     people = open_tables(spark, source).spread("people", "person_id")
     return json_properties.member_rows(people, "person_id", "profile")
 
 
 def json_property_schema(spark: SparkSession, source: Source) -> DataFrame:
-    """Find every nested path and type in the JSON profiles, and how many people have it."""
+    """Find every nested path and type in the JSON profiles, and how many people have it.
+
+    It shows which free-form properties are regular enough to become columns. Paths look like
+    ``$.device.kind`` or ``$.topics[]``.
+    """
     people = open_tables(spark, source).spread("people", "person_id")
     return json_properties.path_counts(people, "profile").withColumnRenamed("count", "vertices")

@@ -14,7 +14,11 @@ from edgewise.sources.trade import trade_graph
 
 
 def build_graph_store(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
-    """Check the sources, write clean vertex and edge tables, and account for every row."""
+    """Check the sources, write clean vertex and edge tables, and account for every row.
+
+    Each row is 'stored', or quarantined as a 'repeat', for a 'null_end' or as 'dangling'.
+    ``operators.storage.read_graph`` opens the result as a graph.
+    """
     graph = film_graph(spark, source)
     storage.check_sources(graph, FILM_SCHEMAS)
     return storage.write_clean_graph(graph, Store(spark, output))
@@ -36,7 +40,11 @@ SELECT label, outcome, count(*) AS row_count FROM outcomes GROUP BY ALL
 
 
 def export_graph_json(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
-    """Export the graph as JSON lines, and return each element as read back from them."""
+    """Export the graph as JSON lines, and return each element as read back from them.
+
+    Nulls are written, integers are exact and times keep their microseconds. NaN and infinities
+    become null. ``filled`` counts an element's non-null properties.
+    """
     store = Store(spark, output)
     json_export.export_json(film_graph(spark, source), store)
     return union_all(map(_exported, json_export.read_export(store).values()))
@@ -59,7 +67,11 @@ def _exported(lines: DataFrame) -> DataFrame:
 def export_subgraph(
     spark: SparkSession, source: Source, output: Output = None, city: str = "Ostrequay"
 ) -> DataFrame:
-    """Write the graph of a city's people and the movies that they acted in or directed."""
+    """Write the graph of a city's people and the movies that they acted in or directed.
+
+    Every edge between two chosen vertices comes along once, so the result has no dangling edge. The
+    returned rows list what was written.
+    """
     graph = film_graph(spark, source)
     people = graph.V(labels=["Person"]).has("city", city)
     store = Store(spark, output)
@@ -86,7 +98,10 @@ WHERE start_id IN (FROM chosen) AND end_id IN (FROM chosen)
 
 
 def detach_delete_people(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
-    """Write the graph without its unverified promoters and their edges, and count what went."""
+    """Write the graph without its unverified promoters and their edges, and count what went.
+
+    The sources are left untouched. Edges that dangled before stay as they are.
+    """
     unverified_promoter = "account_type = 'promoter' AND verified IS NOT TRUE"
     graph = film_graph(spark, source)
     return storage.detach_delete(graph, unverified_promoter, Store(spark, output))
@@ -108,7 +123,11 @@ FROM elements GROUP BY label
 
 
 def stable_edge_ids(spark: SparkSession, source: Source) -> DataFrame:
-    """Give the edges made from order lines, which have no key, the same ids in every run."""
+    """Give the edges made from order lines, which have no key, the same ids in every run.
+
+    Order and line number aren't unique, so the id ends in the line's position among those that
+    share them, sorted by content.
+    """
     edges = trade_graph(spark, source, line_ids=True).edges("CONTAINS", "FULFILLED_BY")
     return edges.selectExpr("id AS edge_id", "start_id", "end_id", "quantity", "shipdate")
 
@@ -133,7 +152,11 @@ FROM edges WHERE end_id IS NOT NULL
 
 
 def merge_person_changes(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
-    """Merge the feed of upserts and deletes into a stored table of people, and return it."""
+    """Merge the feed of upserts and deletes into a stored table of people, and return it.
+
+    A person's last valid change decides, whenever it arrived, so a feed can be merged in any
+    batches and more than once. ``outcome`` is 'kept', 'updated' or 'created'.
+    """
     tables, store = open_tables(spark, source), Store(spark, output)
     PERSON_FEED.merge(store, tables["people"], tables["person_changes"])
     return PERSON_FEED.current(store)
@@ -155,7 +178,11 @@ FROM deciding WHERE change_type = 'upsert'
 
 
 def merge_link_pairs(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
-    """Merge links month by month into one stored relationship per sender and receiver."""
+    """Merge links month by month into one stored relationship per sender and receiver.
+
+    A pair keeps its number of links, their total weight, their first and last time and the last
+    one's channel. A rerun goes on with the months that are new or have grown.
+    """
     store = Store(spark, output)
     pair_totals.merge_by_month(store, open_tables(spark, source)["links"])
     return pair_totals.read_pairs(store)

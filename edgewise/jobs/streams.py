@@ -30,7 +30,11 @@ def _consume(
 
 
 def stream_link_ingest(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
-    """Load each link once into an edge table or a quarantine, and count them per day."""
+    """Load each link once into an edge table or a quarantine, and count them per day.
+
+    A copy is recognised however late it comes. Links with a null end or an unknown person are
+    quarantined.
+    """
     graph = film_graph(spark, source)
     update = partial(ingest.ingest_edges, graph, graph.source("CONNECTS_TO"))
     outcomes = ingest.read_outcomes(_consume(spark, source, output, "links", update))
@@ -50,7 +54,10 @@ FROM links GROUP BY ALL
 
 
 def stream_vertex_degrees(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
-    """Keep every person's degrees and last activity up to date."""
+    """Keep every person's degrees and last activity up to date.
+
+    Each link counts once, whether or not its people exist.
+    """
     return totals.read_degrees(_consume(spark, source, output, "links", totals.update_degrees))
 
 
@@ -64,7 +71,10 @@ GROUP BY person_id
 
 
 def stream_city_windows(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
-    """Count links per receiver's city in windows of a day that start every six hours."""
+    """Count links per receiver's city in windows of a day that start every six hours.
+
+    A late link corrects the windows in which it was made, however old they are.
+    """
     people = open_tables(spark, source)["people"]
     update = partial(totals.update_city_windows, people, "24 hours", "6 hours")
     return totals.read_city_windows(_consume(spark, source, output, "links", update))
@@ -82,7 +92,10 @@ GROUP BY ALL
 
 
 def stream_mutual_links(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
-    """Match links with the links back that answer them within an hour."""
+    """Match links with the links back that answer them within an hour.
+
+    A reply may arrive before the link that it answers. Each match is stored once.
+    """
     update = partial(replies.update_replies, timedelta(hours=1))
     return _consume(spark, source, output, "links", update).read("replies")
 
@@ -97,7 +110,11 @@ WHERE link.src_id <> link.dst_id AND delay_micros BETWEEN 1 AND 3600000000
 
 
 def stream_fanout_alerts(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
-    """Raise an alert when a sender reaches ten people without pausing for over five minutes."""
+    """Raise an alert when a sender reaches ten people without pausing for over five minutes.
+
+    Such bursts are typical of spam. A late link can extend a burst or join two, and the stored
+    alert is then replaced.
+    """
     update = partial(bursts.update_bursts, timedelta(minutes=5), 10)
     return bursts.read_alerts(_consume(spark, source, output, "links", update))
 
@@ -118,7 +135,11 @@ FROM numbered GROUP BY src_id, burst HAVING receivers >= 10
 
 
 def stream_person_history(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
-    """Keep every version of every person, from changes that arrive late and repeated."""
+    """Keep every version of every person, from changes that arrive late and repeated.
+
+    A version is valid from its change until the person's next one. The row in the table of people
+    is the first version.
+    """
     update = partial(history.update_history, PERSON_FEED, open_tables(spark, source)["people"])
     store = _consume(spark, source, output, "person_changes", update)
     return history.read_history(PERSON_FEED, store)
@@ -140,6 +161,9 @@ QUALIFY change_type = 'upsert'
 
 
 def stream_components(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
-    """Keep the connected components of everyone who appears in a link up to date."""
+    """Keep the connected components of everyone who appears in a link up to date.
+
+    After each batch the stored components are right for all links so far.
+    """
     store = _consume(spark, source, output, "links", components.update_components)
     return components.read_components(store).toDF("person_id", "component_id")

@@ -15,7 +15,11 @@ from edgewise.sources.tables import Source, open_tables
 
 
 def timed_rings(spark: SparkSession, source: Source, hours: float = 24) -> DataFrame:
-    """Find contact that passes through three people and is back at the first within some hours."""
+    """Find contact that passes through three people and is back at the first within some hours.
+
+    Such rings point to coordinated accounts. Times must strictly rise, and parallel links give
+    separate rings.
+    """
     links = attached_edges(film_graph(spark, source), "CONNECTS_TO", once=True)
     return temporal.timed_rings(links, timedelta(hours=hours))
 
@@ -33,7 +37,11 @@ WHERE a.src_id <> b.src_id AND b.src_id <> c.src_id AND c.src_id <> a.src_id
 
 
 def links_as_of(spark: SparkSession, source: Source) -> DataFrame:
-    """Give every link the cities in which its two people lived when it was made."""
+    """Give every link the cities in which its two people lived when it was made.
+
+    Joining today's values would let later changes leak into the past. A link is left out if either
+    person didn't exist at its time.
+    """
     graph = film_graph(spark, source)
     people, changes = graph.tables["people"], graph.tables["person_changes"]
     feed = PERSON_FEED.narrowed("city")
@@ -58,7 +66,10 @@ WHERE a.alive AND b.alive
 
 
 def event_chain_edges(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
-    """Chain each user's events in time, and write the edge table ``NEXT``."""
+    """Chain each user's events in time, and write the edge table ``NEXT``.
+
+    A user's journey can then be queried as a path. Each edge has the gap between its two events.
+    """
     edges = temporal.chain_events(open_tables(spark, source)["events"], "user_id", "event_id", "ts")
     return publish(edges, output, "NEXT")
 

@@ -15,7 +15,8 @@ NAN, INFINITY = float("nan"), float("inf")
 # Clocks change in New York during this night, which shows up any use of the session's zone.
 START = datetime(2025, 3, 9, 1, 30)
 
-NAMES = ["Drax", "Dr Who", "drax", " Drax", "", "Zoë", "Zoë", 'a "b"\nc', "\U0001f600", "\uffee"]
+NAMES = ["Drax", "Dr Who", "drax", " Drax", "", "Zoë", "Zoe\u0308", 'a "b"\nc']
+NAMES += ["\U0001f600", "\uffee"]
 CITIES = ["Velmarrow", "Velmarrow", "Ostrequay", "Ostrequay", "ostrequay", "Drunhollow ", ""]
 GENRES = ["drama", "drama", "noir", " Drama ", "NOIR", "", " ", "Ä", "\tdrama", None]
 
