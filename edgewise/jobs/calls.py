@@ -10,6 +10,7 @@ from edgewise.jobs.film_sql import EDGES, VERTICES, json_object
 from edgewise.operators import calls
 from edgewise.operators.queries import run_query
 from edgewise.plans.frames import union_all
+from edgewise.plans.skew import lookup
 from edgewise.sources.films import CAPTION, film_graph
 from edgewise.sources.store import Output, Store, publish
 from edgewise.sources.tables import Source, open_tables, small_frame
@@ -210,7 +211,7 @@ def edges_by_ids(spark: SparkSession, source: Source) -> DataFrame:
     wanted = calls.requested_ids(graph.tables["query_calls"], "g.E(ids)")
     # Copies of an edge are dropped before they can multiply with the calls that ask for it.
     edges = graph.E(wanted).project("id", edge_type="type", start_id="start_id", end_id="end_id")
-    return wanted.join(edges.distinct().hint("rebalance"), "id").select("call_id", *edges.columns)
+    return lookup(wanted, edges.distinct(), "id").select("call_id", *edges.columns)
 
 
 EDGES_BY_IDS_SQL = f"""

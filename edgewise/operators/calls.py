@@ -17,6 +17,7 @@ from edgewise.functions import json
 from edgewise.functions.text import query_shape
 from edgewise.graph import PropertyGraph
 from edgewise.plans.frames import quoted, union_all
+from edgewise.plans.scratch import stage
 from edgewise.plans.skew import lookup
 
 LANGUAGES = ("gremlin", "cypher")
@@ -75,12 +76,15 @@ def error_envelopes(failures: DataFrame) -> DataFrame:
 
 
 def requested_ids(calls: DataFrame, traversal: str) -> DataFrame:
-    """The distinct ``call_id`` and ``id`` that the calls of a traversal list in ``ids``."""
+    """The distinct ``call_id`` and ``id`` that the calls of a traversal list in ``ids``.
+
+    They are saved, so that Spark knows if they are few enough to spare the graph a shuffle.
+    """
     lookups = _gremlin(calls).where(F.col("query_text") == traversal)
     lookups = lookups.select("call_id", "parameters").distinct()
     lookups = json.with_object(lookups, "given", "parameters")
     ids = F.array_distinct(json.as_strings(json.member("given", "ids")))
-    return lookups.select("call_id", F.explode(ids).alias("id"))
+    return stage(lookups.select("call_id", F.explode(ids).alias("id")))
 
 
 def count_traversals(

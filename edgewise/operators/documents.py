@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgewise.functions import json
@@ -25,6 +25,18 @@ _SECTIONS = {"vertex": ("nodes", "label"), "edge": ("relationships", "type")}
 _FACT_TYPE = "kind string, label string, property string"
 
 
+def fetches_from_files(spark: SparkSession, path: str, graph_name: str) -> DataFrame:
+    """A graph's documents that lie in files, as fetches made when each ``location`` was written."""
+    return spark.read.text(path, wholetext=True).select(
+        F.xxhash64("_metadata.file_path").alias("fetch_id"),
+        F.lit(graph_name).alias("graph_name"),
+        F.expr("convert_timezone('UTC', _metadata.file_modification_time) AS fetched_at"),
+        F.lit(200).alias("http_status"),
+        F.col("value").alias("body"),
+        F.col("_metadata.file_path").alias("location"),
+    )
+
+
 def _parsed(fetches: DataFrame) -> DataFrame:
     """Add ``entries``, and an ``error`` of 'http' or 'json' if the fetch is unreadable."""
     answered = F.expr("coalesce(http_status BETWEEN 200 AND 299, false)")

@@ -13,6 +13,8 @@ from edgewise.plans.ordering import Next, in_order
 from edgewise.plans.scratch import stage
 from edgewise.plans.skew import lookup
 
+_CELL = ["src", "dst", "period"]
+
 
 def chain_events(events: DataFrame, owner: str, event: str, time: str) -> DataFrame:
     """An edge ``from_event`` → ``to_event`` for each two consecutive events of an owner.
@@ -64,7 +66,9 @@ def timed_rings(edges: DataFrame, within: timedelta) -> DataFrame:
         .select("key", "src", "dst", to_micros("created_at").alias("at"))
         .withColumn("period", bucket("at", width))
     )
-    rings = _cell_rings(timed.select("src", "dst", "period").distinct())
+    rings = stage(_cell_rings(timed.select(*_CELL).distinct()))
+    cells = rings.selectExpr("stack(3, a, b, ab_period, b, c, bc_period, c, a, ca_period)")
+    timed = stage(lookup(timed, cells.toDF(*_CELL).distinct(), _CELL, "left_semi"))
     for name, start, end in (("ab", "a", "b"), ("bc", "b", "c"), ("ca", "c", "a")):
         cell = [f"src AS {start}", f"dst AS {end}", f"period AS {name}_period"]
         members = timed.selectExpr(*cell, f"struct(at, key, src, dst) AS {name}")

@@ -127,6 +127,12 @@ class ValueTraversal(Traversal):
         """Each ``value`` with its ``count``."""
         return self.rows.groupBy("value").count()
 
+    def fold(self) -> DataFrame:
+        """The values as one sorted list for each combination of the kept columns."""
+        if not self.kept:
+            raise ValueError("keep a column to fold by: one list of everything would fill one task")
+        return self.rows.groupBy(*self.kept).agg(F.expr("sort_array(collect_list(value)) AS value"))
+
     def sum(self) -> DataFrame:
         return self.rows.selectExpr("sum(value) AS value")
 

@@ -1,23 +1,55 @@
-"""Every job against its SQL statement or its brute-force version."""
+"""Every job against its SQL statement or its brute-force version, on three sets of tables.
+
+On small tables a job mostly waits for its next step to be planned, so several run side by side,
+each in a session of its own.
+"""
+
+import re
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
+from edgewise.plans.skew import HOT_ROWS_SETTING
 from edgewise.session import scoped_settings
-from tests.verify import JOBS, run_and_verify
+from tests.verify import JOBS, assert_right
 
+SETTINGS = {
+    "sample": {},
+    # A handful of rows count as a hot key, so that these small tables take the paths for skew.
+    "odd": {HOT_ROWS_SETTING: 6, "spark.sql.session.timeZone": "America/New_York"},
+    "empty": {},
+}
+GUIDE = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_sample_tables(spark, data_dir, name):
-    assert run_and_verify(spark, name, data_dir / "sf0.001")
 
+@pytest.fixture(scope="module")
+def folders(data_dir, odd_dir, empty_dir):
+    return {"sample": data_dir / "sf0.001", "odd": odd_dir, "empty": empty_dir}
 
-@pytest.mark.usefixtures("hot_keys_everywhere")
-@pytest.mark.parametrize("name", JOBS)
-def test_on_odd_tables_with_hot_keys_in_another_time_zone(spark, odd_dir, name):
-    with scoped_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        run_and_verify(spark, name, odd_dir)
+
+@pytest.fixture(scope="module")
+def runs(request, spark, folders):
+    """The future result of each selected test's job."""
+
+    def run(name, tables):
+        session = spark.newSession()
+        with scoped_settings(session, SETTINGS[tables]):
+            result = JOBS[name](session, str(folders[tables]))
+            return result, result.collect()
+
+    tests = (item for item in request.session.items if item.module is request.module)
+    cases = [(test.callspec.params["name"], test.callspec.params["tables"]) for test in tests]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", SETTINGS)
 @pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    run_and_verify(spark, name, empty_dir)
+def test_job(runs, folders, name, tables):
+    result, rows = runs[name, tables].result()
+    assert_right(name, result.columns, rows, folders[tables])
+    assert rows or tables != "sample"
+    documented = re.search(rf"### `{name}`.*?Returns `(.*?)`", GUIDE, re.DOTALL)[1]
+    assert documented == ", ".join(map(" ".join, result.dtypes))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from edgewise import Folder, MappingError, Store, cli
+from edgewise.operators import documents
 from edgewise.operators.storage import read_graph
 from edgewise.operators.summary import structure
 from edgewise.sources.films import film_graph
@@ -37,12 +38,18 @@ def test_summary_document(run):
     assert summary["totalRelationships"] == counts["edge", None]
 
 
-def test_schema_document(run):
-    (document,) = json_lines(run("schema_catalog")[1], "schema")
+def test_the_schema_document_reads_back_as_a_true_one(spark, run, odd_dir):
+    _, store = run("schema_catalog")
+    (document,) = json_lines(store, "schema")
     properties = ["genres", "rating", "release_year", "synopsis", "title"]
     assert document["nodes"][0] == {"label": "Movie", "count": 30, "properties": properties}
     assert document["relationships"][-1] == {"type": "SEQUEL_OF", "count": 15, "properties": []}
 
+    fetches = documents.fetches_from_files(spark, *store.paths("schema"), "films")
+    audited = documents.audit(fetches, film_graph(spark, odd_dir))
+    differences = audited.selectExpr("claimed - actual", "undocumented", "unknown")
+    assert_same_rows(differences, [(0, [], [])] * 6)
+
 
 def test_status_report(run, odd_dir):
     rows, store = run("source_status")

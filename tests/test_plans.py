@@ -10,6 +10,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from edgewise.operators.bucketing import write_bucketed
 from edgewise.plans import scratch
 from edgewise.plans.network import beside, gather, network_of
 from edgewise.plans.ordering import Next, Previous, RunningTotal, in_order
@@ -137,6 +138,21 @@ def test_a_pattern_scans_each_table_once_for_only_what_it_needs(spark, sample):
     assert not re.search("l_discount|c_name|o_totalprice", plan)
 
 
+def test_a_hop_on_a_bucketed_graph_needs_no_shuffle(spark, tiny):
+    spark.sql("CREATE DATABASE bucketed")
+    copy = write_bucketed(tiny, "bucketed", buckets=4)
+
+    def hop(graph):
+        return graph.V(labels=["Person"]).keep(who="name").out_e("KNOWS").project("who", "id")
+
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert "Exchange" in physical_plan(hop(tiny))
+        assert "Exchange" not in physical_plan(hop(copy))
+        assert_same_rows(hop(copy), hop(tiny).collect())
+    assert_same_rows(copy.edges(), tiny.edges().collect())
+    assert_same_rows(copy.vertices(), tiny.vertices().collect())
+
+
 def test_the_newest_edges_are_chosen_before_the_shuffle_too(spark, sample):
     assert ", 3, Partial" in physical_plan(JOBS["top_edges_per_vertex"](spark, sample))
 

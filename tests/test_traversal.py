@@ -140,6 +140,13 @@ def test_reductions(tiny):
     assert [column(rows) for rows in reductions] == [[4042], [2020], [2022], [2021.0]]
 
 
+def test_values_fold_into_a_list_per_kept_column(tiny):
+    tags = tiny.V().keep(town="name").in_("LIVES_IN").values("tags")
+    assert_same_rows(tags.fold(), [("Oslo", ["a", "a", "b"])])
+    with pytest.raises(ValueError):
+        tiny.V().values("tags").fold()
+
+
 def test_a_traversal_shows_its_steps_and_its_plan(tiny, capsys):
     tiny.V().has("age", 30).out("KNOWS").limit(2).explain()
     printed = capsys.readouterr().out
