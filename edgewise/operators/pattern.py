@@ -11,17 +11,38 @@ from pyspark.sql import functions as F
 
 from edgewise.functions.elements import SEGMENTS_TYPE, segment
 from edgewise.plans.frames import union_all
-from edgewise.sources.mapping import EdgeSource, End, MappingError, VertexSource
+from edgewise.plans.skew import lookup
+from edgewise.sources.mapping import EdgeSource, ElementSource, End, MappingError
 
 if TYPE_CHECKING:
     from edgewise.graph import PropertyGraph
 
+Extension = Callable[["Pattern"], "Pattern"]
+
 
 class _Hop(NamedTuple):
+    """A step along the edge bound to ``edge``, from its near end to its far end."""
+
     edge: str
     source: EdgeSource
     forward: bool
 
+    @property
+    def near(self) -> End:
+        return self.source.start if self.forward else self.source.end
+
+    @property
+    def far(self) -> End:
+        return self.source.end if self.forward else self.source.start
+
+    @property
+    def near_key(self) -> str:
+        return f"{self.edge}.{'src' if self.forward else 'dst'}"
+
+    @property
+    def far_key(self) -> str:
+        return f"{self.edge}.{'dst' if self.forward else 'src'}"
+
 
 @dataclass(frozen=True, eq=False)
 class Pattern:
@@ -39,6 +60,7 @@ class Pattern:
     labels: Mapping[str, str]
     current: str
     hops: tuple[_Hop, ...] = ()
+    begins_branch: bool = False
 
     @classmethod
     def starting_at(cls, graph: PropertyGraph, name: str, label: str) -> Pattern:
@@ -63,21 +85,26 @@ class Pattern:
         return self._hop(edge_type, False, to, edge, label)
 
     def where(self, condition: Column | str) -> Pattern:
-        return replace(self, rows=self.rows.where(condition))
+        """Keep the matches for which a condition on their variables is true."""
+        return replace(self, rows=self._matches().where(condition))
+
+    def optional(self, extend: Extension) -> Pattern:
+        """Extend each match from the current vertex, with nulls if the extension has no match.
 
-    def optional(self, extend: Callable[[Pattern], Pattern]) -> Pattern:
-        """Extend each match from the current vertex, with nulls if the extension has no match."""
+        An extension begins with a hop, and its conditions are on the variables that it binds.
+        """
         branch = self._branch(extend)
-        rows = self._join_branch(branch.rows, "left")
+        found = branch.rows.withColumn("_anchor", F.col(f"{self.current}.key")).drop(self.current)
+        rows = self._anchored().join(found, "_anchor", "left").drop("_anchor")
         return replace(self, rows=rows, labels={**self.labels, **branch.labels})
 
-    def exists(self, extend: Callable[[Pattern], Pattern]) -> Pattern:
+    def exists(self, extend: Extension) -> Pattern:
         """Keep the matches that can be extended from the current vertex."""
-        return replace(self, rows=self._join_branch(self._anchors(extend), "left_semi"))
+        return self._filter_by(extend, "left_semi")
 
-    def not_exists(self, extend: Callable[[Pattern], Pattern]) -> Pattern:
+    def not_exists(self, extend: Extension) -> Pattern:
         """Keep the matches that cannot be extended from the current vertex."""
-        return replace(self, rows=self._join_branch(self._anchors(extend), "left_anti"))
+        return self._filter_by(extend, "left_anti")
 
     def select(self, *columns: Column | str) -> DataFrame:
         """One record per match, from columns or SQL expressions such as ``p.name AS actor``."""
@@ -103,70 +130,65 @@ class Pattern:
         return union_all(pattern.paths() for pattern in patterns[fewest:])
 
     def _hop(self, edge_type: str, forward: bool, to: str, edge: str, label: str) -> Pattern:
-        source = self._edge_source(edge_type, forward, label or self.labels.get(_variable(to), ""))
-        edge = _variable(edge) if edge else f"_edge{len(self.hops)}_{to}"
+        edge = _variable(edge) if edge else f"_edge{len(self.hops)}_{_variable(to)}"
         edges = [hop.edge for hop in self.hops]
-        if edge in (to, *self.labels, *edges) or to in edges:
+        if edge in (_variable(to), *self.labels, *edges) or to in edges:
             raise ValueError("an edge needs a variable of its own")
-        near, far = (source.start, source.end) if forward else (source.end, source.start)
-        near_key, far_key = ("src", "dst") if forward else ("dst", "src")
-        leaves = F.expr(f"{edge}.{near_key} = {self.current}.key")
-        arrives = F.expr(f"{edge}.{far_key} = {to}.key")
-        target = None if to in self.labels else _bind_vertex(self.graph, to, far.label)
-
-        # An edge that is a foreign key in the row of one of its vertices needs no join of its own.
-        in_current = _embedded_name(self.graph, self.current, source, near)
-        in_target = _embedded_name(self.graph, to, source, far)
-        if self.rows is None:
-            rows = _bind_edge(self.graph, edge, source)
-            rows = rows.selectExpr("*", f"struct({edge}.{near_key} AS key) AS {self.current}")
-        elif in_current in self.rows.columns:
-            rows = self.rows.withColumn(edge, F.col(in_current))
-        elif target is not None and in_target in target.columns:
-            rows, target = self.rows.join(target.withColumn(edge, F.col(in_target)), leaves), None
-        else:
-            rows = self.rows.join(_bind_edge(self.graph, edge, source), leaves)
-        rows = rows.where(arrives) if target is None else rows.join(target, arrives)
-
+        hop = self._fitting_hop(edge_type, forward, edge, label or self.labels.get(to, ""))
+        rows = self._joined(hop, to)
         for earlier in self.hops:
-            if earlier.source is source:
-                if source.key is None:
+            if earlier.source is hop.source:
+                if hop.source.key is None:
                     raise MappingError(f"{edge_type} needs a key to be used twice in a pattern")
                 rows = rows.where(f"{edge}.key != {earlier.edge}.key")
-        hops = (*self.hops, _Hop(edge, source, forward))
-        return Pattern(self.graph, rows, {**self.labels, to: far.label}, to, hops)
+        return Pattern(self.graph, rows, {**self.labels, to: hop.far.label}, to, (*self.hops, hop))
 
-    def _edge_source(self, edge_type: str, forward: bool, label: str) -> EdgeSource:
+    def _fitting_hop(self, edge_type: str, forward: bool, edge: str, label: str) -> _Hop:
         here = self.labels[self.current]
-        fitting = []
-        for source in self.graph.edge_sources(edge_type):
-            near, far = (source.start, source.end) if forward else (source.end, source.start)
-            if near.label == here and label in ("", far.label):
-                fitting.append(source)
+        hops = (_Hop(edge, source, forward) for source in self.graph.edge_sources(edge_type))
+        fitting = [hop for hop in hops if hop.near.label == here and label in ("", hop.far.label)]
         if len(fitting) != 1:
             way = "from" if forward else "to"
             raise MappingError(f"{len(fitting)} sources of {edge_type} lead {way} {here}, not one")
         return fitting[0]
 
-    def _branch(self, extend: Callable[[Pattern], Pattern]) -> Pattern:
+    def _joined(self, hop: _Hop, to: str) -> DataFrame:
+        """An edge that is a foreign key in the row of one of its vertices needs no join."""
+        leaves = F.expr(f"{hop.near_key} = {self.current}.key")
+        arrives = F.expr(f"{hop.far_key} = {to}.key")
+        target = None if to in self.labels else _bind_vertex(self.graph, to, hop.far.label)
+        in_current = _embedded_name(self.graph, self.current, hop.source, hop.near)
+        in_target = _embedded_name(self.graph, to, hop.source, hop.far)
+        if self.begins_branch:
+            anchor = f"struct({hop.near_key} AS key) AS {self.current}"
+            rows = _bind_edge(self.graph, hop.edge, hop.source).selectExpr("*", anchor)
+        elif in_current in self.rows.columns:
+            rows = self.rows.withColumn(hop.edge, F.col(in_current))
+        elif target is not None and in_target in target.columns:
+            return self.rows.join(target.withColumn(hop.edge, F.col(in_target)), leaves)
+        else:
+            rows = self.rows.join(_bind_edge(self.graph, hop.edge, hop.source), leaves)
+        return rows.where(arrives) if target is None else rows.join(target, arrives)
+
+    def _branch(self, extend: Extension) -> Pattern:
         """Match an extension on its own. It starts at its first edge, without a vertex scan."""
-        start = Pattern(self.graph, None, {self.current: self.labels[self.current]}, self.current)
-        branch = extend(start)
-        if not branch.hops or set(branch.labels) & set(self.labels) != {self.current}:
+        anchor = {self.current: self.labels[self.current]}
+        branch = extend(replace(self, labels=anchor, hops=(), begins_branch=True))
+        if not branch.hops or branch.labels.keys() & self.labels.keys() != anchor.keys():
             raise ValueError("an extension must follow an edge and bind only new variables")
         return branch
 
-    def _anchors(self, extend: Callable[[Pattern], Pattern]) -> DataFrame:
-        keys = self._branch(extend).select(f"{self.current}.key").distinct()
-        if self.hops:
-            # After a hop, one vertex may be in most matches. See ``plans.skew.lookup``.
-            keys = keys.hint("rebalance")
-        return keys.selectExpr(f"struct(key) AS {self.current}")
+    def _anchored(self) -> DataFrame:
+        return self._matches().withColumn("_anchor", F.col(f"{self.current}.key"))
+
+    def _matches(self) -> DataFrame:
+        if self.begins_branch:
+            raise ValueError("an extension must begin with a hop")
+        return self.rows
 
-    def _join_branch(self, branch: DataFrame, how: str) -> DataFrame:
-        anchored = branch.withColumnRenamed(self.current, "_anchor")
-        joined = self.rows.join(anchored, F.expr(f"_anchor.key = {self.current}.key"), how)
-        return joined.drop("_anchor")
+    def _filter_by(self, extend: Extension, how: str) -> Pattern:
+        anchors = self._branch(extend).select(f"{self.current}.key AS _anchor").distinct()
+        return replace(self, rows=lookup(self._anchored(), anchors, "_anchor", how).drop("_anchor"))
 
 
 def _variable(name: str) -> str:
@@ -175,7 +197,7 @@ def _variable(name: str) -> str:
     return name
 
 
-def _struct(graph: PropertyGraph, source: VertexSource | EdgeSource, name: str) -> str:
+def _struct(graph: PropertyGraph, source: ElementSource, name: str) -> str:
     return f"struct({', '.join(graph.projection(source))}) AS {name}"
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
@@ -16,7 +17,7 @@ from edgewise.functions.values import json_safe
 from edgewise.graph import PropertyGraph
 from edgewise.operators.calls import screen
 from edgewise.operators.traversal import EdgeTraversal, Traversal, VertexTraversal
-from edgewise.plans.scratch import observe
+from edgewise.plans.scratch import write_measured
 from edgewise.sources.store import Draft, Output, Store
 from edgewise.sources.tables import small_frame
 from edgewise.statements import single
@@ -127,5 +128,5 @@ def _deliver(
     # Columns are taken by position, which leaves it to the writer to refuse a repeated name.
     numbered = rows.toDF(*(f"c{index}" for index in range(len(rows.columns))))
     safe = numbered.select(*(json_safe(F.col(f.name), f.dataType) for f in numbered.schema))
-    counted, observation = observe(safe.toDF(*rows.columns), {"row_count": "count(1)"})
-    return draft.replace("data", counted, file_format), observation.get
+    write = partial(draft.replace, "data", file_format=file_format)
+    return write_measured(safe.toDF(*rows.columns), write, {"row_count": "count(1)"})

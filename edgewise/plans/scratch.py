@@ -7,7 +7,8 @@ application does. Only folders that this module made in the same run are ever re
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+import time
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
@@ -22,6 +23,7 @@ from edgewise.sources.files import Location
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _RUN = f"edgewise-{uuid4().hex}"
+_PATIENCE_SECONDS = 30
 _SAVED_IN_SCOPE: ContextVar[list[Saved]] = ContextVar("saved_in_scope")
 
 
@@ -92,10 +94,12 @@ def save(rows: DataFrame, **metrics: str) -> Saved:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    observed, observation = observe(rows, metrics)
-    observed.write.parquet(folder)
-    written = spark.read.schema(rows.schema).parquet(folder)
-    return Saved(written, observation.get if metrics else {}, Location(spark, folder))
+
+    def write(observed: DataFrame) -> DataFrame:
+        observed.write.parquet(folder)
+        return spark.read.schema(rows.schema).parquet(folder)
+
+    return Saved(*write_measured(rows, write, metrics), Location(spark, folder))
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -107,14 +111,24 @@ def checkpoint(rows: DataFrame, **metrics: str) -> Saved:
     """Like ``save``, but as a reliable checkpoint, which keeps the rows' partitioning."""
     spark = rows.sparkSession
     shared_folder(spark)
-    observed, observation = observe(rows, metrics)
-    written = observed.checkpoint()
+    written, values = write_measured(rows, lambda observed: observed.checkpoint(), metrics)
     folder = written._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
-    return Saved(written, observation.get if metrics else {}, Location(spark, folder))
+    return Saved(written, values, Location(spark, folder))
 
 
-def observe(rows: DataFrame, metrics: dict[str, str]) -> tuple[DataFrame, Observation]:
-    """Attach named SQL aggregates that the next action on the rows computes on the side."""
-    observation = Observation()
+def write_measured(
+    rows: DataFrame, write: Callable[[DataFrame], DataFrame], metrics: dict[str, str]
+) -> tuple[DataFrame, dict[str, Any]]:
+    """The rows as ``write`` reads them back, and named SQL aggregates computed while it ran."""
+    if not metrics:
+        return write(rows), {}
     columns = [F.expr(f"{aggregate} AS `{name}`") for name, aggregate in metrics.items()]
-    return (rows.observe(observation, *columns) if columns else rows), observation
+    observation = Observation()
+    written = write(rows.observe(observation, *columns))
+    # The values come by an event, which an overloaded application may drop instead of delivering.
+    delivery, deadline = observation._jo.future(), time.monotonic() + _PATIENCE_SECONDS
+    while time.monotonic() < deadline:
+        if delivery.isCompleted():
+            return written, observation.get
+        time.sleep(0.002)
+    return written, written.agg(*columns).first().asDict()

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from edgewise.plans.frames import quoted
 from edgewise.session import task_count
 from edgewise.sources.tables import small_frame
 
@@ -50,10 +51,13 @@ def lookup(
 ) -> DataFrame:
     """Join rows, whose key may be hot, to an aggregate that was grouped by the same key.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. An
-    aggregate that is already partitioned by the key doesn't, unless it is rebalanced first.
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and an
+    aggregate that is partitioned by the key already would get none. Passing its key through an
+    expression that changes nothing makes Spark shuffle it again.
     """
-    return rows.join(aggregate.hint("rebalance"), on, how)
+    keys = [on] if isinstance(on, str) else on
+    opaque = {key: F.expr(f"if({quoted(key)} IS NULL, NULL, {quoted(key)})") for key in keys}
+    return rows.join(aggregate.withColumns(opaque), on, how)
 
 
 def with_group_size(rows: DataFrame, key: str, name: str) -> DataFrame:

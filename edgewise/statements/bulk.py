@@ -30,6 +30,8 @@ from edgewise.statements.selections import SELECTION
 # A selection's elements are handed to its requests in pages, so a limit fetches little beyond it.
 _PAGE = 256
 
+_PATH_TABLES = ("path_stems", "path_edges")
+
 _REQUEST_TYPES = dict.fromkeys((*Request._fields, "error", "error_type"), "string") | {
     "keys": "array<string>",
     "in_lists": "boolean",
@@ -51,7 +53,7 @@ def answer_calls(graph: PropertyGraph, calls: DataFrame, language: str, draft: D
     requests = stage(_requests(accepted))
     _write_results(graph, requests.where("error IS NULL"), draft)
 
-    results = union_all(draft.read(table).select("result_id") for table in ("records", "paths"))
+    results = draft.read("records").select("result_id").union(_paths(draft).select("result_id"))
     outcomes = requests.join(results.groupBy("result_id").count(), "result_id", "left")
     answered = lookup(accepted.select("call_id", "result_id"), outcomes, "result_id")
     envelopes = union_all([answered, screened.where("error IS NOT NULL")]).selectExpr(
@@ -66,10 +68,14 @@ def answer_calls(graph: PropertyGraph, calls: DataFrame, language: str, draft: D
 
 def read_records(store: Store) -> DataFrame:
     """Every result's rows: ``result_id``, and the ``record`` as JSON."""
-    found = store.read("paths").withColumn("value", paths.as_json())
+    found = _paths(store).withColumn("value", paths.as_json())
     return store.read("records").union(found.select("result_id", views.record(F.col("alias"))))
 
 
+def _paths(store: Store) -> DataFrame:
+    return paths.whole_paths(*map(store.read, _PATH_TABLES))
+
+
 def _digest(*columns: str) -> Column:
     """128 bits that stand for the columns' values, as text."""
     return F.sha2(F.to_json(F.struct(*columns)), 256).substr(1, 32)
@@ -119,7 +125,8 @@ def _write_results(graph: PropertyGraph, requests: DataFrame, draft: Draft) -> N
     )
     chosen = stage(_take(sized.where("listed"), matches))
     starts = chosen.where("view = 'paths:'").drop("view", "total")
-    draft.replace("paths", paths.find_paths(graph, starts))
+    for table, rows in zip(_PATH_TABLES, paths.find_stems(graph, starts)):
+        draft.replace(table, rows)
 
     uses = {(shape["kind"], shape["show"], shape["shown"]) for shape in shapes}
     printed = stage(_print(graph, chosen.select("id", "view").distinct(), uses))

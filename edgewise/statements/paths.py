@@ -1,7 +1,7 @@
 """The paths that statements ask for.
 
-They can outnumber all other results together, so they are kept as lists of keys, and become JSON
-only when read.
+They can outnumber all other results together. So they are kept as lists of keys and without their
+last hop, which multiplies them most. That hop is joined, and their JSON made, as they are read.
 """
 
 from __future__ import annotations
@@ -19,11 +19,11 @@ from edgewise.sources.mapping import EDGE_COLUMNS
 REQUEST = ("path_type", "fewest_hops", "most_hops")
 
 
-def find_paths(graph: PropertyGraph, starts: DataFrame) -> DataFrame:
-    """All paths from each start's vertex ``id`` that fit its ``REQUEST`` and use no edge twice.
+def find_stems(graph: PropertyGraph, starts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The paths from each start's vertex ``id`` that are short of its most hops, and their edges.
 
-    A path has its vertices' ``labels``, joined by colons, and their ``keys``, and the keys of its
-    ``edges``. The start's other columns are kept.
+    A start has the columns of ``REQUEST`` and any others to keep. A path has its vertices'
+    ``labels``, joined by colons, and their ``keys``, and the keys of its ``edges``, none twice.
     """
     declared = F.col("path_type").isin([source.label for source in graph.mapping.edges])
     longest = dict(starts.where(declared).groupBy("path_type").max("most_hops").collect())
@@ -42,11 +42,16 @@ def find_paths(graph: PropertyGraph, starts: DataFrame) -> DataFrame:
     layers = [start.selectExpr("*", "label AS labels", "array(last) AS keys")]
     if longest:
         edges = stage(edges)
-        for _ in range(max(longest.values())):
-            layers[-1] = stage(layers[-1])
-            layers.append(_extended(layers[-1], edges))
-    wanted = union_all(layers).where("size(edges) >= fewest_hops")
-    return wanted.drop("fewest_hops", "most_hops", "label", "last")
+    for hops in range(1, max(longest.values(), default=0)):
+        layers[-1] = stage(layers[-1])
+        layers.append(_extended(layers[-1].where(f"most_hops > {hops}"), edges))
+    return union_all(layers), edges
+
+
+def whole_paths(stems: DataFrame, edges: DataFrame) -> DataFrame:
+    """All paths of the lengths that were asked for."""
+    all_but_one = stems.where("size(edges) = most_hops - 1 AND fewest_hops <= most_hops")
+    return stems.where("size(edges) >= fewest_hops").union(_extended(all_but_one, edges))
 
 
 def _extended(paths: DataFrame, edges: DataFrame) -> DataFrame:
@@ -59,8 +64,7 @@ def _extended(paths: DataFrame, edges: DataFrame) -> DataFrame:
     }
     # The join multiplies its input, so the input's own size would give it too few tasks.
     return (
-        paths.where("size(edges) < most_hops")
-        .repartition(task_count(paths.sparkSession), "keys", "edges")
+        paths.repartition(task_count(paths.sparkSession), "last", "edges")
         .join(edges, ["path_type", "label", "last"])
         .where("NOT array_contains(edges, key)")
         .selectExpr(*(f"{grown.get(name, name)} AS {name}" for name in paths.columns))

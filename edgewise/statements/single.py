@@ -24,7 +24,7 @@ def _values(graph: PropertyGraph, request: Request) -> DataFrame:
     chosen = _choose(graph, request)
     if request.show == "paths":
         wishes = {name: F.lit(getattr(request, name)) for name in paths.REQUEST}
-        found = paths.find_paths(graph, chosen.project("id", **wishes))
+        found = paths.whole_paths(*paths.find_stems(graph, chosen.project("id", **wishes)))
         return found.select(paths.as_json().alias("value"))
 
     shown = chosen.rows

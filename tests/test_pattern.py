@@ -61,6 +61,8 @@ def test_mistakes_are_reported_when_the_pattern_is_built(tiny):
         tiny.match("s", "Studio")
     with pytest.raises(ValueError):
         people.at("q")
+    with pytest.raises(ValueError):
+        people.exists(lambda p: p.where("p.active").out("KNOWS", "q"))
     with pytest.raises(ValueError):
         people.out("KNOWS", "q; DROP")
     with pytest.raises(ValueError):

@@ -111,6 +111,11 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     assert not inner.exists() and outer.count() == 1
 
 
+def test_metrics_are_computed_from_the_saved_rows_if_their_event_never_comes(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "_PATIENCE_SECONDS", 0)
+    assert scratch.save(spark.range(4), total="sum(id)").metrics == {"total": 6}
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
