@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from edgewise.plans.network import Network, beside, gather, network_of
+from edgewise.plans.network import Network, beside, gather, network_of, step_constant
 from edgewise.plans.scratch import Saved
 from edgewise.sources.tables import small_frame
 
@@ -32,10 +32,10 @@ def pagerank(
         # Until the end, scores add up to the total restart weight instead of 1.
         total = state.metrics["total"]
         for _ in range(iterations if total else 0):
-            restarting = 1 - damping + damping * state.metrics["stranded"] / total
+            restarting = step_constant(1 - damping + damping * state.metrics["stranded"] / total)
             shares = state.rows.selectExpr("id", "score / strength AS share")
             inflow = gather(network.send(shares), inflow=f"sum(share * {weight})")
-            score = f"{restarting!r}D * restart + {damping!r}D * coalesce(inflow, 0) AS score"
+            score = f"{restarting} * restart + {damping!r}D * coalesce(inflow, 0) AS score"
             scored = beside(state.rows, inflow).selectExpr("id", "restart", "strength", score)
             state = network.advance(scored, **metrics)
     return state.rows.selectExpr("id", f"score / {total or 1.0!r}D AS score")

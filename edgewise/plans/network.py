@@ -112,6 +112,15 @@ def beside(state: DataFrame, inbox: DataFrame) -> DataFrame:
     return gather(both, **{name: f"first({name}, true)" for name in both.columns if name != "id"})
 
 
+def step_constant(value: float) -> str:
+    """SQL for a number that changes with every superstep.
+
+    A plain literal would become part of the generated code, which would then be compiled anew and
+    run cold each time. A list is handed to the code instead, and this index hides that it is fixed.
+    """
+    return f"array({value!r}D)[pmod(hash(id), 1)]"
+
+
 def both_ways(pairs: DataFrame) -> DataFrame:
     """Each undirected pair as two arcs, with any other columns repeated."""
     others = [name for name in pairs.columns if name not in ("src", "dst")]
