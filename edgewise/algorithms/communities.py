@@ -46,7 +46,7 @@ def louvain(pairs: DataFrame, sweeps: int = 5, least_gain: float = 0.05) -> tupl
     members = degrees.rows.selectExpr("id", "id AS community")
     modularity = degrees.metrics["modularity"]
     for level in count():
-        moved = _move_vertices(arcs, degrees, level, sweeps)
+        moved = stage(_move_vertices(arcs, degrees, level, sweeps))
         arcs = stage(_between_communities(arcs, moved))
         degrees = _degrees(arcs)
         gain = degrees.metrics["modularity"] - modularity

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgewise.algorithms.paths import lower_values
 from edgewise.plans.frames import union_all
 from edgewise.plans.network import Network, beside, both_ways, gather, network_of
 from edgewise.plans.scratch import Saved, stage
@@ -22,22 +21,37 @@ def connected_components(edges: DataFrame, steps: int = _STEPS_BEFORE_CONTRACTIN
     That shortens a chain by a factor each time, so its length matters only logarithmically.
     """
     with network_of(both_ways(edges.select("src", "dst"))) as network:
-        start = network.out_totals(value="least(id, min(dst))")
-        state = lower_values(network, start, "value", most_steps=steps)
+        state = _spread_least(network, steps)
         labels = state.rows.selectExpr("id", "value AS component")
         if not state.metrics["lowered"]:
             return labels
         # Two neighbours differ only if one of them has a new label that the other hasn't heard.
         unheard = stage(network.send(state.rows.where("lowered")).select("id", "value").distinct())
 
-    # xxhash64 permutes the 64-bit integers. It breaks up runs of rising ids, which contract badly.
-    crossing = unheard.join(labels, "id").where("value < component")
+    # xxhash64 permutes the 64-bit integers. It breaks up runs of rising ids, which shrink slowly.
+    crossing = lookup(unheard, labels, "id").where("value < component")
     contracted = crossing.selectExpr("xxhash64(value) AS src", "xxhash64(component) AS dst")
     merged = connected_components(contracted.distinct(), steps).toDF("part", "whole")
-    parts = labels.selectExpr("id", "xxhash64(component) AS part").join(merged, "part", "left")
+    parts = lookup(labels.selectExpr("id", "xxhash64(component) AS part"), merged, "part", "left")
     return _named_by_least(parts.selectExpr("id", "coalesce(whole, part) AS label"))
 
 
+def _spread_least(network: Network, steps: int) -> Saved:
+    """Each vertex's least ``value`` heard so far, and whether the last step ``lowered`` it."""
+    metrics = {"lowered": "count_if(lowered)"}
+    start = network.out_totals(value="least(id, min(dst))").selectExpr("*", "value < id AS lowered")
+    state = network.advance(start, **metrics)
+    for _ in range(steps):
+        if not state.metrics["lowered"]:
+            break
+        offers = gather(network.send(state.rows.where("lowered")), heard="min(value)")
+        compared = beside(state.rows.drop("lowered"), offers).selectExpr(
+            "id", "least(value, heard) AS value", "coalesce(heard < value, false) AS lowered"
+        )
+        state = network.advance(compared, **metrics)
+    return state
+
+
 def strong_components(arcs: DataFrame) -> DataFrame:
     """Each ``id`` on a cycle, with the smallest id of its strong component as ``component``.
 
@@ -55,7 +69,7 @@ def strong_components(arcs: DataFrame) -> DataFrame:
         found.append(colours.rows.where("ahead = behind").selectExpr("id", "ahead AS label"))
         if not colours.metrics["open"]:
             return _named_by_least(union_all(found))
-        remaining = colours.rows.where("ahead != behind").select("id", "ahead", "behind")
+        remaining = stage(colours.rows.where("ahead != behind").select("id", "ahead", "behind"))
         arcs = stage(
             arcs.join(remaining.withColumnRenamed("id", "src"), "src")
             .join(remaining.withColumnRenamed("id", "dst"), ["dst", "ahead", "behind"])

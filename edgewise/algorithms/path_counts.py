@@ -165,7 +165,7 @@ def _walks(arcs: DataFrame, starts: DataFrame, most: int, onward: DataFrame) ->
 
 
 def _step(walks: DataFrame, arcs: DataFrame) -> DataFrame:
-    further = walks.join(arcs.selectExpr("src AS id", "dst", "ways AS arc_ways"), "id")
+    further = lookup(walks, arcs.selectExpr("src AS id", "dst", "ways AS arc_ways"), "id")
     return further.selectExpr("start", "dst AS id", "hops + 1 AS hops", "ways * arc_ways AS ways")
 
 

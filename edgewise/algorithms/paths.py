@@ -2,79 +2,37 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 
 from edgewise.algorithms.hierarchy import find_roots
 from edgewise.functions.times import from_micros, to_micros
-from edgewise.plans.network import Network, beside, gather, network_of
-from edgewise.plans.scratch import Saved
+from edgewise.plans.frames import union_all
+from edgewise.plans.network import beside, gather, network_of
+from edgewise.plans.skew import lookup
 
 _BEFORE_ALL_TIME = f"{-(2**63) + 1}L"
 
-
-def lower_values(
-    network: Network,
-    start: DataFrame,
-    offer: str,
-    usable: str = "true",
-    most_steps: int | None = None,
-) -> Saved:
-    """Lower each vertex's ``value`` to the least ``offer`` on its usable arcs, until none falls.
-
-    Both are SQL expressions over an arc's columns and its sender's ``value``. Only vertices whose
-    value just fell make offers; they are marked ``lowered``, and the metric counts them.
-    """
-    lowered = {"lowered": "count_if(lowered)"}
-    state = network.advance(start.selectExpr("id", "value", "true AS lowered"), **lowered)
-    for _ in count() if most_steps is None else range(most_steps):
-        if not state.metrics["lowered"]:
-            break
-        sent = network.send(state.rows.where("lowered")).where(usable)
-        offers = gather(sent, best=f"min({offer})")
-        compared = beside(state.rows.drop("lowered"), offers).selectExpr(
-            "id", "least(value, best) AS value", "coalesce(best < value, value IS NULL) AS lowered"
-        )
-        state = network.advance(compared, **lowered)
-    return state
+# Most graphs are done within this many steps. One that isn't has long thin parts left.
+_STEPS_BEFORE_SHRINKING = 24
 
 
 def hop_distances(arcs: DataFrame, sources: DataFrame) -> DataFrame:
     """Each reachable ``id``'s ``distance`` in arcs, and the least ``origin`` at that distance.
 
-    Sources have a distinct ``id`` and a numeric ``origin`` that names them.
+    Sources have a distinct ``id`` and an ``origin`` that names them.
     """
-    fresh = {"fresh": "count_if(fresh)"}
-    with network_of(arcs) as network:
-        start = sources.selectExpr("id", "0 AS distance", "origin", "true AS fresh")
-        state = network.advance(start, **fresh)
-        while state.metrics["fresh"]:
-            sent = network.send(state.rows.where("fresh"))
-            offers = gather(sent, new_distance="min(distance) + 1", new_origin="min(origin)")
-            reached = beside(state.rows.drop("fresh"), offers).selectExpr(
-                "id",
-                "coalesce(distance, new_distance) AS distance",
-                "coalesce(origin, new_origin) AS origin",
-                "distance IS NULL AS fresh",
-            )
-            state = network.advance(reached, **fresh)
-    return state.rows.drop("fresh")
+    start = sources.selectExpr("id", "0 AS value", "origin AS witness")
+    return _search(arcs, start, "value + 1", "witness").toDF("id", "distance", "origin")
 
 
 def cheapest_routes(arcs: DataFrame, sources: DataFrame) -> DataFrame:
     """Each reachable ``id``'s least ``cost`` over arcs of positive ``weight``, with its ``route``.
 
     ``previous`` is the smallest vertex through which that cost is reached. Routes are put together
-    once at the end, so the search itself passes on nothing but costs.
+    once at the end, so the search itself passes on only two numbers per arc.
     """
-    with network_of(arcs) as network:
-        start = sources.selectExpr("id", "0L AS value")
-        costs = lower_values(network, start, "value + weight").rows.drop("lowered")
-        best = gather(network.send(costs), previous="min(struct(value + weight, src)).src")
-        tree = network.advance(beside(costs, best)).rows.selectExpr(
-            "id", "value AS cost", "if(value > 0, previous, NULL) AS previous"
-        )
+    start = sources.selectExpr("id", "0L AS value", "nullif(id, id) AS witness")
+    tree = _search(arcs, start, "value + weight", "src").toDF("id", "cost", "previous")
     routes = find_roots(tree.selectExpr("id", "previous AS parent"), routes=True)
     return tree.join(routes.select("id", "route"), "id")
 
@@ -84,10 +42,51 @@ def earliest_arrivals(edges: DataFrame, sources: DataFrame) -> DataFrame:
 
     The result has ``reached_at`` and the smallest ``key`` among the edges that arrive then.
     """
-    timed = edges.where("created_at IS NOT NULL").withColumn("at", to_micros("created_at"))
-    with network_of(timed.select("src", "dst", "key", "at")) as network:
-        start = sources.selectExpr("id", f"{_BEFORE_ALL_TIME} AS value")
-        times = lower_values(network, start, "at", usable="at > value").rows.drop("lowered")
-        arriving = gather(network.send(times).where("at > value"), key="min(struct(at, key)).key")
-        reached = network.advance(beside(times, arriving).where(f"value > {_BEFORE_ALL_TIME}"))
-    return reached.rows.select("id", from_micros("value").alias("reached_at"), "key")
+    timed = edges.select("src", "dst", "key", to_micros("created_at").alias("at"))
+    no_edge = f"CAST(NULL AS {dict(timed.dtypes)['key']})"
+    start = sources.selectExpr("id", f"{_BEFORE_ALL_TIME} AS value", f"{no_edge} AS witness")
+    reached = _search(timed.where("at IS NOT NULL"), start, "at", "key")
+    others = reached.where(f"value > {_BEFORE_ALL_TIME}")
+    return others.select("id", from_micros("value"), "witness").toDF("id", "reached_at", "key")
+
+
+def _search(arcs: DataFrame, start: DataFrame, offer: str, witness: str) -> DataFrame:
+    """Each reached ``id``'s least ``value``, and the least ``witness`` that came with it.
+
+    ``offer`` and ``witness`` are SQL over an arc and its sender, and an offer counts only if it
+    exceeds the sender's own value. Only vertices whose value has just fallen make offers, so no
+    value up to the least of theirs can change again. A long search sets those vertices aside now
+    and then, with their arcs, so that its remaining steps don't each pay for the whole graph.
+    """
+    metrics = {"frontier": "min(if(lowered, value, NULL))"}
+    best = f"min(struct({offer} AS value, {witness} AS witness))"
+    settled, steps = [], _STEPS_BEFORE_SHRINKING
+    pending = start.selectExpr("*", "true AS lowered")
+    while True:
+        with network_of(arcs) as network:
+            state = network.advance(pending, **metrics)
+            for _ in range(steps):
+                if state.metrics["frontier"] is None:
+                    break
+                sent = network.send(state.rows.where("lowered")).where(f"{offer} > value")
+                state = network.advance(_lowered(state.rows, gather(sent, best=best)), **metrics)
+        if state.metrics["frontier"] is None:
+            return union_all([*settled, state.rows]).drop("lowered")
+
+        final = f"value <= {state.metrics['frontier']}"
+        settled.append(state.rows.where(f"{final} AND NOT lowered"))
+        pending = state.rows.where(f"NOT {final} OR lowered")
+        arcs = lookup(arcs, state.rows.where(final).selectExpr("id AS dst"), "dst", "left_anti")
+        arcs = lookup(arcs, settled[-1].selectExpr("id AS src"), "src", "left_anti")
+        steps *= 2
+
+
+def _lowered(state: DataFrame, offers: DataFrame) -> DataFrame:
+    inbox = offers.selectExpr("id", "best.value AS offer", "best.witness AS offered_by")
+    falls = "coalesce(offer < value, value IS NULL)"
+    return beside(state.drop("lowered"), inbox).selectExpr(
+        "id",
+        "least(value, offer) AS value",
+        f"if({falls} OR offer = value AND offered_by < witness, offered_by, witness) AS witness",
+        f"{falls} AS lowered",
+    )

@@ -13,7 +13,7 @@ from pyspark.sql.types import DataType, IntegralType
 from edgewise.operators.pattern import Pattern
 from edgewise.operators.traversal import EdgeTraversal, VertexTraversal
 from edgewise.plans.frames import quoted, union_all
-from edgewise.plans.skew import lookup
+from edgewise.plans.skew import lookup, reshuffled
 from edgewise.sources.mapping import (
     EDGE_COLUMNS,
     VERTEX_COLUMNS,
@@ -121,14 +121,7 @@ class PropertyGraph:
         if source.kind == "edge":
             start, end = quoted(source.start.column), quoted(source.end.column)
             return rows if null_ends else rows.where(f"{start} IS NOT NULL AND {end} IS NOT NULL")
-        if not source.distinct:
-            return rows
-        key = quoted(source.key)
-        fields = ", ".join(map(quoted, dict.fromkeys(source.columns)))
-        first = F.expr(f"min(struct({fields})) AS _row")
-        least = rows.where(f"{key} IS NOT NULL").groupBy(key).agg(first)
-        others = [quoted(name) for name in dict.fromkeys(source.columns) if name != source.key]
-        return least.selectExpr(key, *(f"_row.{name}" for name in others))
+        return _one_row_per_key(rows, source) if source.distinct else rows
 
     def projection(self, source: ElementSource) -> list[str]:
         """The SQL expressions that turn a row of the source's table into an element."""
@@ -253,6 +246,14 @@ class PropertyGraph:
         return [number for number in numbers if -(2**63) <= number < 2**63]
 
 
+def _one_row_per_key(rows: DataFrame, source: VertexSource) -> DataFrame:
+    """The least row of each non-null key, so that the choice is the same in every run."""
+    key, *others = map(quoted, dict.fromkeys(source.columns))
+    least = F.min(F.struct(key, *others)).alias("_row")
+    grouped = rows.where(f"{key} IS NOT NULL").groupBy(key).agg(least)
+    return grouped.selectExpr(f"{reshuffled(key)} AS {key}", *(f"_row.{name}" for name in others))
+
+
 def _first_steps(start: str, ids: Ids, labels: Sequence[str]) -> tuple[str, ...]:
     scan = f"{start}()" if ids is None else f"{start}(ids)"
     return (scan, f"has_label({', '.join(map(repr, labels))})") if labels else (scan,)

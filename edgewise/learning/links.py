@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from edgewise.plans.frames import union_all
 from edgewise.plans.network import gather
 from edgewise.plans.scratch import save, stage
+from edgewise.plans.skew import lookup
 
 # Features take few values each, so that any number of candidates reduces to a small weighted table.
 _FEATURES = (
@@ -57,9 +58,9 @@ def _candidates(vertices: DataFrame, arcs: DataFrame, group: str) -> DataFrame:
     first = old.join(facts.selectExpr("id AS src", "outs AS src_degree", "code AS src_code"), "src")
     second = old.join(facts.selectExpr("id AS dst", "ins AS dst_degree", "code AS dst_code"), "dst")
     second = second.join(facts.selectExpr("id AS src", "1 / (ins + outs) AS share"), "src")
+    first = first.selectExpr("src", "dst AS middle", "src_degree", "src_code")
     wedges = (
-        first.selectExpr("src", "dst AS middle", "src_degree", "src_code")
-        .join(second.withColumnRenamed("src", "middle"), "middle")
+        lookup(first, second.withColumnRenamed("src", "middle"), "middle")
         .where("src != dst")
         .withColumn("same", F.expr("src_code = dst_code"))
         .select("src", "dst", "src_degree", "dst_degree", "share", "same")

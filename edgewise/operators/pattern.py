@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from edgewise.functions.elements import SEGMENTS_TYPE, segment
 from edgewise.plans.frames import union_all
-from edgewise.plans.skew import lookup
+from edgewise.plans.skew import lookup, reshuffled
 from edgewise.sources.mapping import EdgeSource, ElementSource, End, MappingError
 
 if TYPE_CHECKING:
@@ -154,7 +154,8 @@ class Pattern:
 
     def _joined(self, hop: _Hop, to: str) -> DataFrame:
         """An edge that is a foreign key in the row of one of its vertices needs no join."""
-        leaves = F.expr(f"{hop.near_key} = {self.current}.key")
+        here = reshuffled(f"{self.current}.key") if self.hops else f"{self.current}.key"
+        leaves = F.expr(f"{hop.near_key} = {here}")
         arrives = F.expr(f"{hop.far_key} = {to}.key")
         target = None if to in self.labels else _bind_vertex(self.graph, to, hop.far.label)
         in_current = _embedded_name(self.graph, self.current, hop.source, hop.near)

@@ -16,6 +16,7 @@ from pyspark.sql.types import ArrayType, DataType, NullType
 
 from edgewise.functions import elements, values
 from edgewise.plans.frames import quoted, union_all
+from edgewise.plans.skew import reshuffled
 from edgewise.sources.mapping import EDGE_COLUMNS, VERTEX_COLUMNS, ElementSource
 
 if TYPE_CHECKING:
@@ -37,6 +38,7 @@ class Traversal:
     sources: tuple[ElementSource, ...]
     steps: tuple[str, ...]
     kept: tuple[str, ...] = ()
+    hopped: bool = False
 
     def __repr__(self) -> str:
         return ".".join(("g", *self.steps))
@@ -306,7 +308,9 @@ class VertexTraversal(ElementTraversal):
                         )
                     )
         edges = self.graph.union(sides, (*EDGE_COLUMNS, "_direction", "_label", "_key"), frames)
-        here = self.rows.selectExpr(*self.kept, "label AS _label", "key AS _key")
+        # Straight after a scan the plain key is better, as a filter on it reaches the edges too.
+        own_key = reshuffled("key") if self.hopped else "key"
+        here = self.rows.selectExpr(*self.kept, "label AS _label", f"{own_key} AS _key")
         rows = here.join(edges, _join_columns(len(labels))).drop("_label", "_key")
         sources = tuple(dict.fromkeys(sides))
         return EdgeTraversal(self.graph, rows, sources, self._steps(step, *types), self.kept)
@@ -347,7 +351,7 @@ class EdgeTraversal(ElementTraversal):
         there = vertices.selectExpr("*", "label AS _label", "key AS _key")
         here = self.rows.selectExpr(*self.kept, f"{label} AS _label", f"{key} AS _key")
         rows = here.join(there, _join_columns(len(labels))).drop("_label", "_key")
-        return VertexTraversal(self.graph, rows, sources, self._steps(step), self.kept)
+        return VertexTraversal(self.graph, rows, sources, self._steps(step), self.kept, hopped=True)
 
 
 def _listed(name: str, value: Column, data_type: DataType) -> Column:

@@ -46,18 +46,18 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], above: int | None = None) ->
     return small_frame(spark, found, largest.schema) if found else None
 
 
-def lookup(
-    rows: DataFrame, aggregate: DataFrame, on: str | list[str], how: str = "inner"
-) -> DataFrame:
-    """Join rows, whose key may be hot, to an aggregate that was grouped by the same key.
+def reshuffled(key: str) -> str:
+    """SQL for a join key that is shuffled even if its rows are partitioned by it already.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and an
-    aggregate that is partitioned by the key already would get none. Passing its key through an
-    expression that changes nothing makes Spark shuffle it again.
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle.
     """
+    return f"greatest({key}, {key})"
+
+
+def lookup(rows: DataFrame, other: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join rows, whose key may be hot, to a frame that was grouped or joined by the same key."""
     keys = [on] if isinstance(on, str) else on
-    opaque = {key: F.expr(f"if({quoted(key)} IS NULL, NULL, {quoted(key)})") for key in keys}
-    return rows.join(aggregate.withColumns(opaque), on, how)
+    return rows.join(other.withColumns({k: F.expr(reshuffled(quoted(k))) for k in keys}), on, how)
 
 
 def with_group_size(rows: DataFrame, key: str, name: str) -> DataFrame:

@@ -16,6 +16,8 @@ from edgewise.sources.files import Location
 # Input that a micro-batch takes per task, so that a long backlog is worked off in steps.
 _BATCH_BYTES_PER_TASK = 256 << 20
 
+_ROW_GROUP_BYTES = 128 << 20
+
 
 class Tables:
     """A set of named tables. On its own it serves the DataFrames it is given."""
@@ -40,9 +42,13 @@ class Tables:
         return self[table].to(StructType.fromDDL(schema))
 
     def spread(self, table: str, key: str) -> DataFrame:
-        """The table for work that is heavy per row: shuffled if its files leave cores idle."""
+        """The table for work that is heavy per row.
+
+        One that is too small to give every core a file split or row group is shuffled first.
+        """
         rows, cores = self[table], self.spark.sparkContext.defaultParallelism
-        return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, key)
+        size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        return rows if size >= cores * _ROW_GROUP_BYTES else rows.repartition(cores, key)
 
     def stream(self, table: str, schema: str) -> DataFrame:
         """The table as a stream of the rows added to it."""

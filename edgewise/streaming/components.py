@@ -16,19 +16,15 @@ def update_components(draft: Draft, links: DataFrame) -> None:
     Each known end stands for its whole component, so the graph to solve is no larger than the
     batch, and only people whose component changes are written. A repeated link joins nothing new.
     """
-    edges = links.selectExpr("src_id AS src", "dst_id AS dst").dropna()
+    pairs = _undirected(links.selectExpr("src_id AS src", "dst_id AS dst").dropna())
     if "components" not in draft:
-        draft.merge("components", connected_components(_undirected(edges)), _least)
+        draft.merge("components", connected_components(pairs), _least)
         return
-    known = stage(draft.read("components", _least))
-    for end in ("src", "dst"):
-        edges = edges.join(known.toDF(end, f"{end}_component"), end, "left")
-    joining = edges.where("coalesce(src_component != dst_component, true)").selectExpr(
-        "coalesce(src_component, src) AS src", "coalesce(dst_component, dst) AS dst"
-    )
-    merged = connected_components(_undirected(joining))
+    stored = draft.read("components")
+    merged = stage(connected_components(_between_components(stage(pairs), stored)))
+    # A person's outdated rows name components that no longer exist, and so match nothing here.
     renamed = merged.where("component < id").toDF("component", "merged")
-    moved = known.join(renamed, "component").selectExpr("id", "merged AS component")
+    moved = stored.join(renamed, "component").selectExpr("id", "merged AS component")
     draft.merge("components", merged.union(moved), _least)
 
 
@@ -37,6 +33,17 @@ def read_components(store: Store) -> DataFrame:
     return store.read("components", _least)
 
 
+def _between_components(pairs: DataFrame, stored: DataFrame) -> DataFrame:
+    ends = pairs.selectExpr("explode(array(src, dst)) AS id").distinct()
+    known = stage(_least(stored.join(ends, "id", "left_semi")))
+    for end in ("src", "dst"):
+        pairs = pairs.join(known.toDF(end, f"{end}_component"), end, "left")
+    joining = pairs.where("coalesce(src_component != dst_component, true)").selectExpr(
+        "coalesce(src_component, src) AS src", "coalesce(dst_component, dst) AS dst"
+    )
+    return _undirected(joining)
+
+
 def _undirected(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
 

@@ -12,6 +12,7 @@ from edgewise.algorithms import (
     components,
     cores,
     path_counts,
+    paths,
     sampling,
     sketches,
     triangles,
@@ -24,6 +25,7 @@ from edgewise.session import scoped_settings
 from edgewise.sources.tables import small_frame
 from tests import brute_force
 from tests.helpers import assert_same_rows
+from tests.verify import run_and_verify
 
 
 def arc_frame(spark, arcs):
@@ -70,6 +72,14 @@ def test_strong_components_of_cycles_that_lead_into_each_other(spark):
     assert_same_rows(everyone, brute_force.sized(expected))
 
 
+@pytest.mark.parametrize(
+    "name", ["shortest_path_lengths", "weighted_shortest_paths", "earliest_arrival"]
+)
+def test_a_search_may_set_settled_vertices_aside_at_any_step(spark, odd_dir, monkeypatch, name):
+    monkeypatch.setattr(paths, "_STEPS_BEFORE_SHRINKING", 1)
+    run_and_verify(spark, name, odd_dir)
+
+
 def test_roots_of_a_deep_chain_beside_a_cycle(spark):
     parents = [(0, None), *((v + 1, v) for v in range(300)), (-1, -2), (-2, -1), (-3, -1)]
     found = find_roots(small_frame(spark, parents, "id bigint, parent bigint"), routes=True)
