@@ -16,9 +16,10 @@ def pagerank(
 ) -> DataFrame:
     """Each vertex's PageRank ``score`` after a fixed number of iterations.
 
-    A vertex passes its score on in proportion to its arcs' ``weight``. Restarts, and the scores of
-    vertices without arcs, go to the vertices in proportion to their ``restart``. Either column is 1
-    if absent. Scores add up to 1, or are all 0 if no vertex has a restart weight.
+    Arcs run between the given vertices, each of which passes its score on in proportion to its
+    arcs' ``weight``. Restarts, and the scores of vertices without arcs, go to the vertices in
+    proportion to their ``restart``. Either column is 1 if absent. Scores add up to 1, or are all 0
+    if no vertex has a restart weight.
     """
     weight = "weight" if "weight" in arcs.columns else "1"
     restart = "restart" if "restart" in vertices.columns else "1"

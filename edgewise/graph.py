@@ -88,9 +88,11 @@ class PropertyGraph:
         return flagged.selectExpr(*map(quoted, edges.columns), dangling)
 
     def vertex_sources(self, *labels: str) -> list[VertexSource]:
+        """The sources of the given labels, or of all."""
         return [s for s in self.mapping.vertices if not labels or s.label in labels]
 
     def edge_sources(self, *types: str) -> list[EdgeSource]:
+        """The sources of the given edge types, or of all. A type may have several."""
         return [s for s in self.mapping.edges if not types or s.label in types]
 
     def source(self, label: str) -> ElementSource:

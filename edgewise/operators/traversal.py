@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import starmap
 from typing import TYPE_CHECKING, ClassVar, Self
 
 from pyspark.sql import Column, DataFrame, Row
@@ -26,7 +27,9 @@ if TYPE_CHECKING:
 _NEAR = {"out": ("start_label", "src"), "in": ("end_label", "dst")}
 _FAR = {"out": _NEAR["in"], "in": _NEAR["out"]}
 
-_LISTED_TYPE = "struct<property:string,value_type:string,text_value:string,double_value:double>"
+_LISTING_TYPE = (
+    "array<struct<property:string,value_type:string,text_value:string,double_value:double>>"
+)
 
 
 @dataclass(frozen=True, repr=False, eq=False)
@@ -48,13 +51,15 @@ class Traversal:
         return self._then("where", self.rows.where(condition), condition)
 
     def order_by(self, *order: Column | str) -> Self:
+        """Sort the results. Followed by ``limit``, only each task's leaders are merged."""
         return self._then("order_by", self.rows.orderBy(*order), *order)
 
     def skip(self, count: int) -> Self:
+        """Drop the first results. Follow it by ``limit``, or all the others share one task."""
         return self._then("skip", self.rows.offset(count), count)
 
     def limit(self, count: int) -> Self:
-        """Keep ``count`` results: the first after ``order_by``, otherwise any."""
+        """Keep ``count`` results: the first after ``order_by``, otherwise any, anew in each use."""
         return self._then("limit", self.rows.limit(count), count)
 
     def dedup(self) -> Self:
@@ -76,7 +81,7 @@ class Traversal:
     def keep(self, **columns: Column | str) -> Self:
         """Name values of the current result, to have them as columns after later steps."""
         mapping = self.graph.mapping
-        taken = {*VERTEX_COLUMNS, *EDGE_COLUMNS, *self.rows.columns}
+        taken = {"value", *VERTEX_COLUMNS, *EDGE_COLUMNS, *self.rows.columns}
         taken.update(name for source in mapping.sources for name in source.properties)
         if clashes := taken.intersection(columns):
             raise ValueError(f"these names are taken: {', '.join(sorted(clashes))}")
@@ -187,9 +192,11 @@ class ElementTraversal(Traversal):
         return self._then("has_not", self.rows.where(f"NOT ({self._is_present(name)})"), name)
 
     def id(self) -> ValueTraversal:
+        """Each element's id."""
         return self._values(self._steps("id"), "id")
 
     def label(self) -> ValueTraversal:
+        """Each vertex's label or edge's type."""
         return self._values(self._steps("label"), self._label_column)
 
     def values(self, name: str) -> ValueTraversal:
@@ -210,18 +217,8 @@ class ElementTraversal(Traversal):
         Floating-point values are in ``double_value``, all others in ``text_value``.
         """
         types = {n: t for n, t in self._property_types().items() if not names or n in names}
-        lists = [name for name in types if isinstance(types[name], ArrayType)]
-        # Each list is unwound in a scan of its own, which reads no other property.
-        single = [_listed(n, F.col(quoted(n)), t) for n, t in types.items() if n not in lists]
-        parts = [self.rows.withColumn("_entry", F.explode(F.array(*single)))] + [
-            self.rows.withColumn("_value", F.explode(quoted(name))).withColumn(
-                "_entry", _listed(name, F.col("_value"), types[name].elementType)
-            )
-            for name in lists
-        ]
-        entry = F.col("_entry").cast(_LISTED_TYPE)
-        listed = union_all(rows.select(*self.kept, "id", entry) for rows in parts)
-        listed = listed.select(*self.kept, "id", "_entry.*")
+        entries = F.concat(F.array().cast(_LISTING_TYPE), *starmap(_listing, types.items()))
+        listed = self.rows.select(*self.kept, "id", F.inline(entries))
         return listed.where("text_value IS NOT NULL OR double_value IS NOT NULL")
 
     def value_map(self, *names: str) -> DataFrame:
@@ -264,9 +261,11 @@ class VertexTraversal(ElementTraversal):
         return self.rows.select(node.alias("node")).select("node.*")
 
     def out_e(self, *types: str) -> EdgeTraversal:
+        """The edges of the given types, or of all, that leave the vertices."""
         return self._incident("out_e", ["out"], types)
 
     def in_e(self, *types: str) -> EdgeTraversal:
+        """The edges that enter the vertices."""
         return self._incident("in_e", ["in"], types)
 
     def both_e(self, *types: str) -> EdgeTraversal:
@@ -274,12 +273,15 @@ class VertexTraversal(ElementTraversal):
         return self._incident("both_e", ["out", "in"], types)
 
     def out(self, *types: str) -> VertexTraversal:
+        """The existing vertices that outgoing edges lead to, once per edge."""
         return replace(self.out_e(*types).in_v(), steps=self._steps("out", *types))
 
     def in_(self, *types: str) -> VertexTraversal:
+        """The existing vertices that incoming edges come from, once per edge."""
         return replace(self.in_e(*types).out_v(), steps=self._steps("in_", *types))
 
     def both(self, *types: str) -> VertexTraversal:
+        """The results of ``out`` and of ``in_`` together."""
         return replace(self.both_e(*types).other_v(), steps=self._steps("both", *types))
 
     def repeat(
@@ -335,7 +337,9 @@ class EdgeTraversal(ElementTraversal):
         return self._ends("in_v", *_FAR["out"], {source.end.label for source in self.sources})
 
     def both_v(self) -> VertexTraversal:
-        return replace(self.out_v().union(self.in_v()), steps=self._steps("both_v"))
+        """The vertices at both ends."""
+        both_ways = self.rows.withColumn("_direction", F.explode(F.lit(["out", "in"])))
+        return replace(replace(self, rows=both_ways).other_v(), steps=self._steps("both_v"))
 
     def other_v(self) -> VertexTraversal:
         """The end from which the edge was not reached."""
@@ -354,12 +358,18 @@ class EdgeTraversal(ElementTraversal):
         return VertexTraversal(self.graph, rows, sources, self._steps(step), self.kept, hopped=True)
 
 
-def _listed(name: str, value: Column, data_type: DataType) -> Column:
-    type_name = values.type_name(data_type)
-    text, number = values.as_text(value, data_type), F.lit(None)
-    if type_name == "double":
-        text, number = F.lit(None), value
-    return F.struct(F.lit(name), F.lit(type_name), text, number).cast(_LISTED_TYPE)
+def _listing(name: str, data_type: DataType) -> Column:
+    """A property's values as entries of a listing."""
+    held, type_name = F.col(quoted(name)), values.type_name(values.entry_type(data_type))
+    plain = values.plain_value(held, data_type)
+    if isinstance(data_type, ArrayType):
+        # Zipping stays in generated code, where mapping over the list would be interpreted.
+        plain, absent = F.coalesce(plain, F.array()), F.array()
+        heads = (F.array_repeat(F.lit(text), F.size(plain)) for text in (name, type_name))
+        tails = (absent, plain) if type_name == "double" else (plain, absent)
+        return F.arrays_zip(*heads, *tails).cast(_LISTING_TYPE)
+    tails = (F.lit(None), plain) if type_name == "double" else (plain, F.lit(None))
+    return F.array(F.struct(F.lit(name), F.lit(type_name), *tails)).cast(_LISTING_TYPE)
 
 
 def _join_columns(label_count: int) -> list[str]:

@@ -13,6 +13,7 @@ import os
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
+from itertools import chain
 from typing import Any
 from uuid import uuid4
 
@@ -30,6 +31,9 @@ Combine = Callable[[DataFrame], DataFrame]
 # This many appended folders of like size are rewritten as one, which keeps their number small.
 _FOLD_AT = 8
 
+# The partition column by which one write fills several tables.
+_ROUTE = "store_table"
+
 
 class Store:
     """The tables in an output folder; without a folder, in one that lasts for the application."""
@@ -153,10 +157,11 @@ class Draft(Store):
 
         ``tables`` maps each of those names to the columns that the table shows.
         """
-        routed = rows.withColumn("table", destination)
-        parent = self._write("+".join(tables), routed, file_format, ["table", *partition_by])
+        written = dict.fromkeys(chain(*tables.values(), partition_by))
+        routed = rows.select(*map(quoted, written), destination.alias(_ROUTE))
+        parent = self._write("-".join(tables), routed, file_format, [_ROUTE, *partition_by])
         for table, columns in tables.items():
-            path = f"{parent}/table={table}"
+            path = f"{parent}/{_ROUTE}={table}"
             Location(self.spark, f"{self.folder}/{path}").make_folder()
             schema = StructType([rows.schema[column] for column in columns])
             self._register(table, schema, file_format, path, keep=append)

@@ -20,7 +20,7 @@ SETTINGS = {
     "odd": {HOT_ROWS_SETTING: 6, "spark.sql.session.timeZone": "America/New_York"},
     "empty": {},
 }
-GUIDE = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+GUIDE = Path(__file__).parents[1] / "docs" / "jobs.md"
 
 
 @pytest.fixture(scope="module")
@@ -51,5 +51,5 @@ def test_job(runs, folders, name, tables):
     result, rows = runs[name, tables].result()
     assert_right(name, result.columns, rows, folders[tables])
     assert rows or tables != "sample"
-    documented = re.search(rf"### `{name}`.*?Returns `(.*?)`", GUIDE, re.DOTALL)[1]
+    documented = re.search(rf"### `{name}`.*?Returns `(.*?)`", GUIDE.read_text(), re.DOTALL)[1]
     assert documented == ", ".join(map(" ".join, result.dtypes))
