@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from edgewise import Folder, MappingError, Store, cli
 from edgewise.operators import documents
+from edgewise.operators.json_export import read_export
 from edgewise.operators.storage import read_graph
 from edgewise.operators.summary import structure
 from edgewise.sources.films import film_graph
@@ -103,6 +104,17 @@ def test_a_second_export_takes_the_place_of_the_first(run, odd_dir):
         assert sorted(map(canonical, json_lines(store, table))) == sorted(map(canonical, expected))
 
 
+def test_an_export_reads_back_with_its_types(spark, run, odd_dir):
+    lines = read_export(run("export_graph_json")[1])
+    graph = film_graph(spark, odd_dir)
+    people = graph.V(labels=["Person"]).value_map()
+    links = graph.E(labels=["CONNECTS_TO"]).dedup().value_map()
+    for name, rows in (("Person", people), ("CONNECTS_TO-Person", links)):
+        back = lines[name].select("record.id", "record.properties.*")
+        assert back.dtypes == rows.dtypes
+        assert_same_rows(back, rows.collect())
+
+
 def test_converted_records_row_counts_and_quarantine(run):
     rows, store = run("convert_raw_records")
     written = json_lines(store, "records")
