@@ -40,8 +40,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     )
     options = parser.parse_args(arguments)
     if options.job is None:
-        for name, job in jobs.items():
-            print(f"{name:28} {inspect.getdoc(job).splitlines()[0]}")
+        print("\n".join(f"{name:28} {job.__doc__.splitlines()[0]}" for name, job in jobs.items()))
         return
 
     job = jobs[options.job]
