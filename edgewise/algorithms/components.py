@@ -102,7 +102,8 @@ def _colour(network: Network, vertices: DataFrame) -> Saved:
             new_ahead="min(ahead) FILTER (WHERE NOT forward)",
             new_behind="min(behind) FILTER (WHERE forward)",
         )
-        lowered = beside(state.rows.drop("moving"), offers).where("ahead IS NOT NULL").selectExpr(
+        untrimmed = beside(state.rows.drop("moving"), offers).where("ahead IS NOT NULL")
+        lowered = untrimmed.selectExpr(
             "id",
             "least(ahead, new_ahead) AS ahead",
             "least(behind, new_behind) AS behind",
@@ -126,9 +127,8 @@ def clusters_by_value(holdings: DataFrame, most_holders: int) -> DataFrame:
 
 def with_singletons(vertices: DataFrame, components: DataFrame) -> DataFrame:
     """Every vertex's ``component`` and its ``size``; one that isn't listed is alone."""
-    return vertices.join(with_group_size(components, "component", "size"), "id", "left").selectExpr(
-        "id", "coalesce(component, id) AS component", "coalesce(size, 1) AS size"
-    )
+    sized = vertices.join(with_group_size(components, "component", "size"), "id", "left")
+    return sized.selectExpr("id", "coalesce(component, id) AS component", "coalesce(size, 1) size")
 
 
 def _named_by_least(labelled: DataFrame) -> DataFrame:

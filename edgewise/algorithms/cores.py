@@ -5,15 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgewise.plans.network import Network, beside, both_ways, gather, network_of
-
-# ``support[k - 1]`` is the number of neighbours whose bound is at least k. A neighbour that falls
-# from ``was`` to ``now`` stops supporting every k between, and a k without k supporters goes.
-_WEAKENED = """filter(
-    transform(support, (held, i) -> aggregate(
-        falls, held, (rest, fall) -> rest - if(fall.now <= i AND i < fall.was, fall.count, 0)
-    )),
-    (held, i) -> held > i
+from edgewise.plans.frames import union_all
+from edgewise.plans.network import Network, both_ways, gather, network_of
+
+# How many supporters each position has lost: the running sum of the ``changes``, written out.
+_LOST = """aggregate(
+    sort_array(changes),
+    struct(CAST(array() AS array<bigint>) AS lost, 0L AS running),
+    (so_far, next) -> struct(
+        so_far.lost || array_repeat(so_far.running, least(next.at, now) - size(so_far.lost)) lost,
+        so_far.running + next.change AS running
+    )
+).lost"""
+
+# ``support[k - 1]`` is the number of neighbours whose bound is at least k. A k with fewer goes.
+_WEAKENED = f"""filter(
+    zip_with(support, {_LOST}, (held, lost) -> held - coalesce(lost, 0)),
+    (held, position) -> held > position
 )"""
 
 
@@ -51,9 +59,18 @@ def _highest_possible_core(degrees: DataFrame) -> int:
 
 
 def _weaken(network: Network, state: DataFrame) -> DataFrame:
-    sent = network.send(state.where("now < was").select("id", "was", "now"))
-    counted = sent.groupBy("id", "was", "now").count()
-    inbox = gather(counted, falls="collect_list(struct(was, now, count))")
-    support = f"if(falls IS NULL, support, {_WEAKENED}) AS support"
-    weakened = beside(state.drop("was"), inbox).selectExpr("id", "degree", support, "now AS was")
-    return weakened.selectExpr("*", "size(support) AS now")
+    """A neighbour that falls from ``was`` to ``now`` stops supporting the positions between.
+
+    Only the two ends of that span are counted, so even a hub gets at most one row per position.
+    """
+    changes = (
+        network.send(state.where("now < was"))
+        .selectExpr("id", "stack(2, now, 1, was, -1) AS (at, change)")
+        .groupBy("id", "at")
+        .agg(F.expr("struct(at, sum(change) AS change) AS entry"))
+        .repartition("id")
+    )
+    own = {name: f"first({name}, true)" for name in ("degree", "support", "now")}
+    heard = gather(union_all([state, changes]), changes="collect_list(entry)", **own)
+    support = f"if(size(changes) = 0, support, {_WEAKENED}) AS support"
+    return heard.selectExpr("id", "degree", support, "now was").selectExpr("*", "size(support) now")

@@ -80,7 +80,8 @@ def predict_movie_rating(spark: SparkSession, source: Source, output: Output = N
     report has the error on the held-out movies.
     """
     graph = film_graph(spark, source)
-    movies = graph.vertices("Movie").withColumn("rating", finite("rating")).selectExpr(
+    rated = graph.vertices("Movie").withColumn("rating", finite("rating"))
+    movies = rated.selectExpr(
         "key AS id",
         "rating",
         "if(key % 5 = 0, NULL, rating) AS known",

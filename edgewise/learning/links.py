@@ -23,9 +23,7 @@ _FEATURES = (
 )
 
 
-def score_candidates(
-    vertices: DataFrame, arcs: DataFrame, group: str, held_out: str
-) -> DataFrame:
+def score_candidates(vertices: DataFrame, arcs: DataFrame, group: str, held_out: str) -> DataFrame:
     """A ``score`` for the held-out pairs that two old arcs lead between, but no single one.
 
     Arcs have the flags ``old`` and ``later``. A logistic regression learns ``later`` from the other

@@ -72,13 +72,12 @@ class ChangeFeed:
         rows = store.read("vertices", self._last_events).where("NOT deleted")
         return rows.selectExpr(self.key, *self.values, f"{outcome} AS outcome")
 
-    def versions(self, events: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
+    def versions(self, events: DataFrame) -> DataFrame:
         """Distinct events as numbered versions, each valid until its vertex's next event."""
         timelines = in_order(
             events,
             [self.key],
             ["changed_at", "change_id"],
-            sized_like,
             version_no=RunningTotal("int(NOT deleted)"),
             valid_to=Next("changed_at"),
         )
@@ -86,19 +85,14 @@ class ChangeFeed:
             self.key, "int(version_no)", "changed_at AS valid_from", "valid_to", *self.values
         )
 
-    def as_of(
-        self,
-        base: DataFrame,
-        changes: DataFrame,
-        probes: DataFrame,
-        sized_like: DataFrame | None = None,
-    ) -> DataFrame:
-        """Those probes whose vertex was alive at their time ``at``, with its values then.
+    def as_of(self, base: DataFrame, changes: DataFrame, probes: DataFrame) -> DataFrame:
+        """The distinct probes whose vertex was alive at their time ``at``, with its values then.
 
         Probes have the key, ``at`` and a numeric ``probe_id``. They are sorted in among the events
         instead of joined to them, so a vertex with many of both costs their sum, not their product.
         """
-        events = self.initial(base).unionByName(self.valid(changes).distinct()).selectExpr(
+        events = self.initial(base).unionByName(self.valid(changes).distinct())
+        events = events.selectExpr(
             self.key,
             "changed_at AS at",
             "false AS is_probe",
@@ -106,10 +100,10 @@ class ChangeFeed:
             f"struct(deleted, {', '.join(self.values)}) AS event",
         )
         timelines = in_order(
-            union_all([probes.selectExpr("*", "true AS is_probe"), events]),
+            union_all([probes.distinct().selectExpr("*", "true AS is_probe"), events]),
             [self.key],
             ["at", "is_probe", "probe_id"],
-            None if sized_like is None else union_all([sized_like, changes]),
+            sized_like=probes.select(self.key).union(changes.select(self.key)),
             state=Previous("event"),
         )
         alive = timelines.where("is_probe AND NOT state.deleted")

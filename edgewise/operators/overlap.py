@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgewise.plans.ordering import RunningTotal, in_order
-from edgewise.plans.scratch import stage
+from edgewise.plans.scratch import save, stage
 from edgewise.plans.skew import lookup, with_group_size
 from edgewise.session import task_count
 
@@ -32,9 +32,9 @@ def shared_members(memberships: DataFrame) -> DataFrame:
     commonest = sized.groupBy("owner").agg(F.expr("max(struct(_owners, member)) AS _last"))
     front = stage(lookup(sized, commonest, "owner").where("member != _last.member"))
     details = [name for name in memberships.columns if name != "owner"]
-    left = front.selectExpr("owner AS owner_a", "_last AS _last_a", "_owners", *details)
-    right = front.selectExpr("owner AS owner_b", "_last AS _last_b", "_owners", "member")
-    rare = _pair_up(left, right, "owner_a").where("owner_a < owner_b")
+    left = front.selectExpr("owner AS owner_a", "_last AS _last_a", *details)
+    right = front.selectExpr("owner AS owner_b", "_last AS _last_b", "member")
+    rare = _pair_up(left, right).where("owner_a < owner_b")
 
     # Only one shared member can be missing: the last of the set whose last is the rarer.
     probes = rare.selectExpr(
@@ -62,10 +62,10 @@ def similar_sets(memberships: DataFrame, jaccard: Fraction, fewest_shared: int =
     rows = stage(memberships.select("owner", "member"))
     sized = with_group_size(with_group_size(rows, "member", "_owners"), "owner", "size")
     ranked = in_order(sized, ["owner"], ["_owners", "member"], rows, rank=RunningTotal())
-    ranked = stage(ranked.selectExpr("* EXCEPT (rank)", "size - rank + 1 AS rest"))
+    ranked = stage(ranked.selectExpr("* EXCEPT (rank, _owners)", "size - rank + 1 AS rest"))
 
-    # From their first shared member on, both sets must still hold the overlap that they need.
-    # A set needs the least overlap with the smallest partner that it can have.
+    # From their first shared member on, both sets must still hold the overlap that they need,
+    # which is least for a set's smallest possible partner.
     smaller = ranked.where(f"rest >= {needed('size', 'size')}")
     larger = ranked.where(f"rest >= {fewest_shared} AND rest * {bottom} >= size * {top}")
     smaller, larger = (
@@ -75,7 +75,7 @@ def similar_sets(memberships: DataFrame, jaccard: Fraction, fewest_shared: int =
     enough = needed("small_size", "large_size")
     pair = ["small", "large", "small_size", "large_size"]
     candidates = (
-        _pair_up(smaller, larger, "small")
+        _pair_up(smaller, larger)
         .where("small_size < large_size OR (small_size = large_size AND small < large)")
         .where(f"least(small_rest, large_rest) >= {enough}")
         .select(*pair)
@@ -96,12 +96,32 @@ def similar_sets(memberships: DataFrame, jaccard: Fraction, fewest_shared: int =
     )
 
 
-def _pair_up(left: DataFrame, right: DataFrame, left_owner: str) -> DataFrame:
-    """Join on ``member`` in blocks: adaptive execution sees a join's input, not its output."""
-    blocks = f"int(ceil(_owners / {_BLOCK_OWNERS}))"
-    others = "* EXCEPT (_owners)"
-    one_block = left.selectExpr(others, f"pmod(hash({left_owner}), {blocks}) AS _block")
-    every_block = right.selectExpr(others, f"explode(sequence(0, {blocks} - 1)) AS _block")
-    keys = ["member", "_block"]
+def _pair_up(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Join on ``member``, cutting one with many rows into a grid of blocks.
+
+    Adaptive execution won't do here, as it sees the size of a join's input but not of its output.
+    """
+    sides = left.selectExpr("member", "true AS is_left").union(right.selectExpr("member", "false"))
+    grids = sides.groupBy("member").agg(
+        F.expr(f"int(ceil(count_if(is_left) / {_BLOCK_OWNERS})) AS _rows"),
+        F.expr(f"int(ceil(count_if(NOT is_left) / {_BLOCK_OWNERS})) AS _columns"),
+    )
+    grids = save(grids.where("greatest(_rows, _columns) > 1"), members="count(1)")
+    keys = ["member"]
+    if grids.metrics["members"]:
+        left = _in_blocks(left, grids.rows, own="_rows", other="_columns")
+        right = _in_blocks(right, grids.rows, own="_columns", other="_rows")
+        keys += ["_rows", "_columns"]
     tasks = task_count(left.sparkSession)
-    return one_block.repartition(tasks, *keys).join(every_block.repartition(tasks, *keys), keys)
+    return left.repartition(tasks, *keys).join(right.repartition(tasks, *keys), keys)
+
+
+def _in_blocks(side: DataFrame, grids: DataFrame, own: str, other: str) -> DataFrame:
+    """Put each row into one block along its own side of the grid, and all along the other."""
+    return (
+        side.join(grids, "member", "left")
+        .fillna(1, [own, other])
+        .where(f"{other} > 0")
+        .withColumn(own, F.pmod(F.hash(*side.columns), F.col(own)))
+        .withColumn(other, F.expr(f"explode(sequence(0, {other} - 1))"))
+    )

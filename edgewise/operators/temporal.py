@@ -42,8 +42,8 @@ def ends_as_of(
     """
     timed = edges.select("key", "src", "dst", "created_at").dropna()
     both_ends = f"posexplode(array(src, dst)) AS (side, {feed.key})"
-    probe = ("key AS probe_id", "created_at AS at", both_ends)
-    ends = feed.as_of(base, changes, timed.distinct().selectExpr(*probe), timed.selectExpr(*probe))
+    probes = timed.selectExpr("key AS probe_id", "created_at AS at", both_ends)
+    ends = feed.as_of(base, changes, probes)
     values = [
         F.expr(f"first({name}) FILTER (WHERE side = {side}) AS {end}_{name}")
         for side, end in enumerate(("src", "dst"))
