@@ -40,9 +40,9 @@ def split_skewed_joins(spark: SparkSession) -> None:
 
 
 def task_count(spark: SparkSession) -> int:
-    """The number of tasks over which the session spreads a shuffle."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
+    """The number of tasks to spread work over: as the session is tuned, or else two per core."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions", None) or 2 * cores))
 
 
 @contextmanager
