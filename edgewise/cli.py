@@ -30,6 +30,7 @@ def all_jobs() -> dict[str, Job]:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name and show its first rows, or list all jobs."""
     jobs = all_jobs()
     parser = argparse.ArgumentParser("edgewise", description="Run a graph job, or list them all.")
     parser.add_argument("job", nargs="?", choices=sorted(jobs), metavar="JOB")

@@ -22,6 +22,7 @@ def from_micros(micros: str) -> Column:
 
 
 def micros_in(duration: timedelta) -> int:
+    """A duration in whole microseconds."""
     return duration // timedelta(microseconds=1)
 
 

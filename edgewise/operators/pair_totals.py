@@ -48,6 +48,7 @@ def merge_batch(draft: Draft, links: DataFrame) -> None:
 
 
 def read_pairs(store: Store) -> DataFrame:
+    """Each pair with its totals over all batches so far."""
     return store.read("pairs", _combine).drop("last_link_id")
 
 

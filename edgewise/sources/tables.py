@@ -64,10 +64,14 @@ class _Overlay(Tables):
         super().__init__(base.spark, frames)
         self.name = base.name
         self._base = base
+        self._swapped = set(frames)
 
     def _load(self, table: str) -> DataFrame:
         return self._base[table]
 
+    def stream(self, table: str, schema: str) -> DataFrame:
+        return (super() if table in self._swapped else self._base).stream(table, schema)
+
 
 class Folder(Tables):
     """Tables stored as ``<path>/<table>.<format>``, each a file or a folder of files."""

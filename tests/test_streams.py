@@ -6,8 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from edgewise import Folder, Store
+from edgewise import Database, Folder, Store
 from edgewise.sources.files import Location
+from edgewise.sources.films import FILM_SCHEMAS
+from edgewise.streaming import totals
+from edgewise.streaming.batches import start_stream
 from tests.verify import JOBS, assert_right
 
 
@@ -63,6 +66,23 @@ def test_a_stream_is_right_after_each_run_whatever_stops_it(spark, odd_dir, tmp_
     arrivals.verify(name, run())
 
 
+def test_a_running_stream_follows_a_database_table(spark, odd_dir):
+    spark.sql("CREATE DATABASE live")
+    links = Folder(spark, str(odd_dir))["links"]
+    links.where("link_id % 2 = 0").write.saveAsTable("live.links")
+    store = Store(spark)
+    stream = Database(spark, "live").replacing().stream("links", FILM_SCHEMAS["links"])
+    query = start_stream(stream, store, totals.update_degrees)
+    try:
+        query.processAllAvailable()
+        links.write.insertInto("live.links")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    degrees = totals.read_degrees(store)
+    assert_right("stream_vertex_degrees", degrees.columns, degrees.collect(), odd_dir)
+
+
 def test_changes_can_be_merged_in_any_batches_and_again(spark, odd_dir, tmp_path):
     tables = Folder(spark, str(odd_dir))
     changes = tables["person_changes"]
