@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from zlib import crc32
 
 import numpy as np
@@ -12,25 +13,29 @@ import numpy as np
 WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
 DIMENSIONS = 8
+STEM_BYTES = (4, 6)
+PEAKS = 3
 
 _REACH = max(WIDTHS)
 _BUCKET_BITS = 20
 _BATCH = 32
 _DENSE_RATE = 0.02
 _EMBEDDING_RATE = 0.5
-_EVIDENCE_PASSES = 10
+_EVIDENCE_PASSES = 8
 
+_STEM_MASKS = np.array([256**length - 1 for length in STEM_BYTES], np.uint64)
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
 _WIDE_PUNCTUATION = re.compile("[\u0080-\u00bf\u2000-\u206f\u3000-\u303f]")
 _WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
 
 
 def hashed_words(text: str) -> np.ndarray:
-    """Two hashes per word: of the word, and of its first four bytes, which inflections share."""
+    """A row per word, with a hash of the word and of each stem, which its inflections share."""
     text = text.lower() if text.isascii() else _WIDE_PUNCTUATION.sub(" ", text.lower())
     words = text.encode().translate(_WORD_BYTES).split()
-    hashes = np.empty((len(words), 2), np.uint32)
+    hashes = np.empty((len(words), 1 + len(STEM_BYTES)), np.uint32)
     hashes[:, 0] = np.fromiter(map(crc32, words), np.uint32, len(words))
-    hashes[:, 1] = np.array(words, "S4").view("<u4") * np.uint32(0x9E3779B1)
+    hashes[:, 1:] = ((np.array(words, "S8").view("<u8")[:, None] & _STEM_MASKS) * _MIXER) >> 32
     return hashes
 
 
@@ -38,6 +43,7 @@ def hashed_words(text: str) -> np.ndarray:
 class ConvNet:
     """Embeddings, filters of several widths, max pooling over the whole text and a logistic unit.
 
+    Pooling keeps each filter's few highest responses, which tells a stray word from a pattern.
     A hash finds its embedding through ``buckets``. Each embedding remembers its hash in
     ``owners``, so a stranger in the same bucket gets the zero vector of row 0 instead.
     """
@@ -53,8 +59,7 @@ class ConvNet:
     def scores(self, texts: Sequence[np.ndarray]) -> np.ndarray:
         """The probability of the positive class for each text of hashed words."""
         _, vectors, starts = self._embed(texts)
-        peaks = np.maximum.reduceat(self._convolve(vectors), starts[:-1], axis=1).T
-        return self._classify(peaks)[1]
+        return self._classify(_peaks(self._convolve(vectors), starts)[1])[1]
 
     def _rows(self, hashes: np.ndarray) -> np.ndarray:
         rows = self.buckets.take(hashes >> (32 - _BUCKET_BITS))
@@ -62,9 +67,9 @@ class ConvNet:
 
     def _embed(self, texts: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All texts in a row, with enough padding that no filter sees two of them."""
-        padding = np.zeros((_REACH - 1, 2), np.uint32)
+        padding = np.zeros((_REACH - 1, 1 + len(STEM_BYTES)), np.uint32)
         rows = self._rows(np.concatenate([*(x for t in texts for x in (padding, t)), padding]))
-        vectors = self.embeddings.take(rows[:, 0], 0) + self.embeddings.take(rows[:, 1], 0)
+        vectors = sum(self.embeddings.take(column, 0) for column in rows.T)
         return rows, vectors, np.cumsum([0, *(len(text) + len(padding) for text in texts)])
 
     def _convolve(self, vectors: np.ndarray) -> np.ndarray:
@@ -74,35 +79,46 @@ class ConvNet:
 
     def _classify(self, peaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         pooled = np.maximum(peaks + self.filter_biases, 0)
-        logits = (pooled @ self.weights + self.bias).astype(np.float64)
+        logits = ((pooled * self.weights).sum(axis=(1, 2)) + self.bias).astype(np.float64)
         return pooled, 0.5 + 0.5 * np.tanh(logits / 2)
 
     def gradients(
-        self, texts: Sequence[np.ndarray], labels: np.ndarray
+        self, texts: Sequence[np.ndarray], labels: np.ndarray, importance: np.ndarray
     ) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]:
-        """Of the mean log loss: by dense parameter, and then embedding rows with their gradients.
+        """Of the weighted log loss: by dense parameter, then embedding rows with their own.
 
-        Pooling lets a gradient through only at the place where a filter peaks.
+        Pooling lets a gradient through only at the places where a filter peaks.
         """
         rows, vectors, starts = self._embed(texts)
-        responses = self._convolve(vectors)
-        best = np.stack([a + responses[:, a:b].argmax(1) for a, b in zip(starts, starts[1:])])
-        pooled, scores = self._classify(responses[np.arange(len(self.filters)), best])
-        errors = (scores - labels) / len(texts)
-        at_peaks = errors[:, None] * self.weights * (pooled > 0)
-        places = best[:, :, None] + np.arange(_REACH)
+        best, peaks = _peaks(self._convolve(vectors), starts)
+        pooled, scores = self._classify(peaks)
+        errors = ((scores - labels) * importance / importance.sum())[:, None, None]
+        at_peaks = errors * self.weights * (pooled > 0)
+        places = best[..., None] + np.arange(_REACH)
         dense = {
-            "filters": np.einsum("tf,tfrd->frd", at_peaks, vectors[places]) * _taps(),
-            "filter_biases": at_peaks.sum(0),
-            "weights": errors @ pooled,
-            "bias": errors.sum(keepdims=True),
+            "filters": np.einsum("tpf,tpfrd->frd", at_peaks, vectors[places]) * _taps(),
+            "filter_biases": at_peaks.sum(axis=(0, 1)),
+            "weights": (errors * pooled).sum(axis=0),
+            "bias": errors.sum(),
         }
-        at_words = (at_peaks[:, :, None, None] * self.filters).reshape(-1, DIMENSIONS)
-        return dense, rows[places].ravel(), np.repeat(at_words, 2, axis=0)
+        at_words = (at_peaks[..., None, None] * self.filters).reshape(-1, DIMENSIONS)
+        return dense, rows[places].ravel(), np.repeat(at_words, rows.shape[1], axis=0)
+
+
+def _peaks(responses: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places and heights of the highest responses, by text, rank and filter."""
+    filters = np.arange(len(responses))
+    places = np.empty((len(starts) - 1, PEAKS, len(filters)), np.int64)
+    heights = np.empty(places.shape, np.float32)
+    for rank in range(PEAKS):
+        places[:, rank] = [a + responses[:, a:b].argmax(axis=1) for a, b in pairwise(starts)]
+        heights[:, rank] = responses[filters, places[:, rank]]
+        responses[filters, places[:, rank]] = -np.inf
+    return places, heights
 
 
 def fit(texts: Sequence[np.ndarray], labels: np.ndarray, base_rate: float, steps: int) -> ConvNet:
-    """Train on balanced batches, then shift the scores to the ``base_rate`` of positives.
+    """Train on balanced batches, weighted back to the ``base_rate`` of positives.
 
     Without examples of both classes, every text scores the base rate.
     """
@@ -110,11 +126,13 @@ def fit(texts: Sequence[np.ndarray], labels: np.ndarray, base_rate: float, steps
     net = _initial_net(texts, labels, random)
     classes = [np.flatnonzero(labels == label) for label in (0, 1)]
     moments: dict[str, tuple] = {}
+    importance = np.repeat([1 - base_rate, base_rate], _BATCH // 2)
+    net.bias += np.log(base_rate / (1 - base_rate))
     if not all(map(len, classes)):
         net.weights[:], steps = 0, 0
     for step in range(1, steps + 1):
         batch = np.concatenate([random.choice(members, _BATCH // 2) for members in classes])
-        dense, rows, at_rows = net.gradients([texts[i] for i in batch], labels[batch])
+        dense, rows, at_rows = net.gradients([texts[i] for i in batch], labels[batch], importance)
         rate = 1 - (step - 1) / steps
         for name, gradient in dense.items():
             mean, square = moments.get(name, (0.0, 0.0))
@@ -123,7 +141,6 @@ def fit(texts: Sequence[np.ndarray], labels: np.ndarray, base_rate: float, steps
             getattr(net, name)[:] -= rate * _DENSE_RATE * mean / scale
         np.subtract.at(net.embeddings, rows, (rate * _EMBEDDING_RATE * at_rows).astype(np.float32))
         net.embeddings[0] = 0
-    net.bias += np.log(base_rate / (1 - base_rate))
     return net
 
 
@@ -156,7 +173,8 @@ def _initial_net(
     embeddings[0] = 0
     filters = random.normal(0, 0.2, (len(_taps()), _REACH, DIMENSIONS))
     filters[:, 0, 0] += 1
-    dense = (filters * _taps(), np.zeros(len(filters)), np.full(len(filters), 0.2), np.zeros(1))
+    weights = np.full((PEAKS, len(filters)), 0.1)
+    dense = (filters * _taps(), np.zeros(len(filters)), weights, np.zeros(1))
     return ConvNet(buckets, hashes[known], *(x.astype(np.float32) for x in (embeddings, *dense)))
 
 
@@ -164,15 +182,16 @@ def _evidence(positives: list[np.ndarray], counts: np.ndarray) -> np.ndarray:
     """How far each word alone accounts for a positive label, from 0 to 1.
 
     Each positive text divides the blame among its words, again and again, so a word that merely
-    appears beside the real cause is explained away.
+    appears beside the real cause is explained away. One text alone is no evidence.
     """
     if not positives:
         return np.zeros(len(counts))
     words = np.concatenate(positives)
     texts = np.repeat(np.arange(len(positives)), list(map(len, positives)))
-    chance = np.bincount(words, minlength=len(counts)) / (counts + 2)
+    witnesses = np.bincount(words, minlength=len(counts))
+    chance = witnesses / (counts + 2)
     for _ in range(_EVIDENCE_PASSES):
         explained = -np.expm1(np.bincount(texts, np.log1p(-chance[words])))
         chance = chance * np.bincount(words, 1 / (explained[texts] + 0.01), len(counts))
         chance = np.minimum(chance / (counts + 1), 0.99)
-    return np.sqrt(chance)
+    return np.sqrt(chance) * (1 - 1 / np.maximum(witnesses, 1)) ** 2
