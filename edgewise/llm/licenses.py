@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,11 +39,13 @@ def scan_licenses(
         standard_templates() if templates is None else templates,
         "license string, text string",
     )
-    known = wordings.select("license", _bigrams(_folded(F.col("text"))).alias("template"))
+    folded = _folded(F.col("text"))
+    known = wordings.select("license", _bigrams(folded).alias("template"))
     by_size = broadcast_if_small(_by_admissible_size(known, threshold), "24 * total")
 
     texts = keyed_texts(docs).withColumn("variant", F.xxhash64("text"))
-    parts = texts.select("key", "variant", F.explode(_parts(_folded(F.col("text")))).alias("part"))
+    worthwhile = texts.where(F.arrays_overlap(_words(folded), _telling_words(wordings, threshold)))
+    parts = worthwhile.select("key", "variant", F.explode(_parts(folded)).alias("part"))
     # As the output of a generator, the bigrams aren't computed again for the join's conditions.
     sets = parts.select("key", "variant", F.explode(F.array(_bigrams(F.col("part")))).alias("seen"))
     reachable = f"2 * size(array_intersect(seen, pooled)) >= {threshold - _SLACK} * (size + least)"
@@ -87,6 +89,27 @@ def _by_admissible_size(known: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def _telling_words(wordings: DataFrame, threshold: float) -> Column:
+    """Words of which every matching text has one, so that other texts need not be cut into parts.
+
+    A match misses only a few bigrams of its template, so it has one of any selection that is
+    larger than that. Those with the longest words are selected, as such words are the rarest.
+    """
+
+    def by_longer_word(first: Column, second: Column) -> Column:
+        longer = F.when(F.length(first) >= F.length(second), first).otherwise(second)
+        return F.struct(-F.length(longer), longer.alias("word"), F.xxhash64(first, second))
+
+    ranked = F.sort_array(_bigrams(_folded(F.col("text")), by_longer_word))["word"]
+    needed = f"int(ceil(size(words) * {threshold / (2 - threshold)}D - {_SLACK}))"
+    selected = wordings.select(ranked.alias("words")).selectExpr(
+        f"slice(words, 1, size(words) - {needed} + 1) AS words"
+    )
+    # There is one row per template, and the templates came from this process.
+    words = {word for row in selected.collect() for word in row.words or ()}
+    return F.split(F.lit(" ".join(sorted(words))), " ")
+
+
 def _folded(text: Column) -> Column:
     text = F.lower(text)
     for variant, standard in _SPELLINGS.items():
@@ -105,13 +128,16 @@ def _parts(text: Column) -> Column:
     )
 
 
-def _bigrams(text: Column) -> Column:
-    """The distinct pairs of neighbouring words, as 64-bit hashes."""
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)
+
+
+def _bigrams(text: Column, pair: Callable[[Column, Column], Column] = F.xxhash64) -> Column:
+    """The distinct pairs of neighbouring words, by default as 64-bit hashes."""
 
     def pairs(words: Column) -> Column:
         count = F.greatest(F.size(words) - 1, F.lit(0))
-        return F.zip_with(
-            F.slice(words, 1, count), F.slice(words, 2, count), lambda a, b: F.xxhash64(a, b)
-        )
+        firsts, seconds = F.slice(words, 1, count), F.slice(words, 2, count)
+        return F.zip_with(firsts, seconds, lambda first, second: pair(first, second))
 
-    return F.array_distinct(let(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0), pairs))
+    return F.array_distinct(let(_words(text), pairs))
