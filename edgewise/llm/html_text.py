@@ -46,6 +46,7 @@ _FURNITURE_WORDS = frozenset(
     "widget".split()
 )
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_OVERLONG_REFERENCE = re.compile("&#(?=[0-9]{20})0*([0-9]{1,9})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 _GAUSSIAN = np.exp(-0.5 * np.arange(-3, 4) ** 2)
@@ -190,8 +191,9 @@ class _LineReader(HTMLParser):
         self._tags = self._link_characters = 0
 
     def read(self, html: str) -> list[_Line]:
-        # Browsers read "<![" as the start of a comment; the standard parser may reject it.
-        self.feed(html.replace("<![", "<! ["))
+        # The standard parser raises on two things that browsers take in their stride: a comment
+        # that starts like a marked section, and a reference to a number of thousands of digits.
+        self.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html.replace("<![", "<! [")))
         self.close()
         while self._open:
             self._close_innermost()
