@@ -21,6 +21,7 @@ _BUCKET_BITS = 20
 _BATCH = 32
 _DENSE_RATE = 0.02
 _EMBEDDING_RATE = 0.5
+_DECAY = 1e-3
 _EVIDENCE_PASSES = 8
 
 _STEM_MASKS = np.array([256**length - 1 for length in STEM_BYTES], np.uint64)
@@ -109,7 +110,7 @@ def _peaks(responses: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nd
     """The places and heights of the highest responses, by text, rank and filter."""
     filters = np.arange(len(responses))
     places = np.empty((len(starts) - 1, PEAKS, len(filters)), np.int64)
-    heights = np.empty(places.shape, np.float32)
+    heights = np.empty(places.shape, responses.dtype)
     for rank in range(PEAKS):
         places[:, rank] = [a + responses[:, a:b].argmax(axis=1) for a, b in pairwise(starts)]
         heights[:, rank] = responses[filters, places[:, rank]]
@@ -133,6 +134,8 @@ def fit(texts: Sequence[np.ndarray], labels: np.ndarray, base_rate: float, steps
     for step in range(1, steps + 1):
         batch = np.concatenate([random.choice(members, _BATCH // 2) for members in classes])
         dense, rows, at_rows = net.gradients([texts[i] for i in batch], labels[batch], importance)
+        for name in ("filters", "weights"):
+            dense[name] += _DECAY * getattr(net, name)
         rate = 1 - (step - 1) / steps
         for name, gradient in dense.items():
             mean, square = moments.get(name, (0.0, 0.0))
