@@ -181,7 +181,7 @@ def merge_link_pairs(spark: SparkSession, source: Source, output: Output = None)
     """Merge links month by month into one stored relationship per sender and receiver.
 
     A pair keeps its number of links, their total weight, their first and last time and the last
-    one's channel. A rerun goes on with the months that are new or have grown.
+    one's channel. A rerun goes on with the months that are new or have other links.
     """
     store = Store(spark, output)
     pair_totals.merge_by_month(store, open_tables(spark, source)["links"])

@@ -5,74 +5,99 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgewise.plans.frames import union_all
 from edgewise.plans.network import both_ways, gather
-from edgewise.plans.scratch import stage
-from edgewise.plans.skew import lookup
+from edgewise.plans.scratch import save, stage
+from edgewise.plans.skew import lookup, top_per_group
 
-# The model tells this many of the commonest classes apart; its size grows with their square.
-_MOST_CLASSES = 24
+# A trait's share of a class starts from the class's overall share, weighted like this many vertices.
+_SMOOTHING = 5
 
 
 def classify_vertices(
-    vertices: DataFrame, pairs: DataFrame, numbers: Sequence[str], group: str
+    vertices: DataFrame, pairs: DataFrame, numbers: Sequence[str], group: str, nominees: int = 8
 ) -> DataFrame:
     """A ``predicted`` class and its ``confidence`` for each ``id`` whose ``known`` class is null.
 
-    A multinomial logistic regression learns from the other vertices. It sees a vertex's own
-    ``numbers``, and how the known classes are spread among its neighbours and among the others with
-    its value of ``group``. A vertex's own class is never among its features.
+    One logistic regression, shared by any number of classes, scores rows of a vertex and a
+    candidate class. It sees how common the class is among the vertex's neighbours, and among the
+    others with each of its traits: its ``group``, its rounded ``numbers`` and its rough degree.
+    The candidates are all its neighbours' classes and the ``nominees`` commonest of each trait. A
+    vertex's own class is never among its features. Without any known class both results are null.
     """
-    by_size = vertices.where("known IS NOT NULL").groupBy("known").count()
-    classes = [name for name, _ in by_size.orderBy(F.desc("count"), "known").take(_MOST_CLASSES)]
-    if len(classes) < 2:
-        return vertices.where("known IS NULL").select(
+    known = vertices.where("known IS NOT NULL").selectExpr("id AS src", "known AS candidate")
+    heard = both_ways(pairs).join(known, "src")
+    near = stage(heard.groupBy(F.col("dst").alias("id"), "candidate").agg(F.expr("count(1) near")))
+    traits = [
+        f"string({group})",
+        *(f"format_string('%.1e', double({name}))" for name in numbers),
+        "string(floor(log2(around)))",
+    ]
+    described = stage(
+        vertices.join(gather(near, around="sum(near)"), "id", "left").selectExpr(
             "id",
-            F.lit(classes[0] if classes else None).cast("string").alias("predicted"),
-            F.lit(1.0 if classes else None).cast("double").alias("confidence"),
+            "known",
+            "coalesce(around, 0) AS around",
+            f"array({', '.join(f'xxhash64({i}, {trait})' for i, trait in enumerate(traits))}) traits",
         )
-
-    number = F.nullif(F.array_position(F.lit(classes), F.col("known")), F.lit(0)) - 1
-    labelled = vertices.withColumn("label", number)
-    examples = stage(_features(labelled, pairs, len(classes), numbers, group))
-    examples = examples.withColumn("features", array_to_vector("features"))
-    learner = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=25, tol=1e-4)
-    model = learner.fit(examples.where("label IS NOT NULL"))
-    return model.transform(examples.where("known IS NULL")).select(
-        "id",
-        F.lit(classes)[F.col("prediction").cast("int")].alias("predicted"),
-        F.array_max(vector_to_array("probability")).alias("confidence"),
+    )
+    examples = save(
+        _candidate_features(described, near, len(traits), nominees),
+        mixed="coalesce(min(label) < max(label), false)",
+    )
+    chance = "prior"
+    if examples.metrics["mixed"]:
+        training = examples.rows.where("label IS NOT NULL")
+        learner = LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-4)
+        model = learner.fit(training.withColumn("features", array_to_vector("features")))
+        terms = [f"{float(weight)!r}D * features[{i}]" for i, weight in enumerate(model.coefficients)]
+        chance = f"1 / (1 + exp(-greatest({model.intercept!r}D + {' + '.join(terms)}, -700)))"
+    scored = examples.rows.where("label IS NULL").withColumn("chance", F.expr(chance))
+    return gather(
+        union_all([scored, described.where("known IS NULL").select("id")]),
+        predicted="max(struct(chance, candidate)).candidate",
+        confidence="max(chance) / sum(chance)",
     )
 
 
-def _features(
-    vertices: DataFrame, pairs: DataFrame, class_count: int, numbers: Sequence[str], group: str
+def _candidate_features(
+    vertices: DataFrame, near: DataFrame, trait_count: int, nominees: int
 ) -> DataFrame:
-    classes = range(class_count)
-    labelled = vertices.where("label IS NOT NULL")
-    heard = both_ways(pairs).join(labelled.selectExpr("id AS src", "label"), "src")
-    near = {f"near{i}": f"count_if(label = {i})" for i in classes}
-    neighbours = gather(heard.withColumnRenamed("dst", "id"), near="count(1)", **near)
-    groups = labelled.groupBy(group).agg(
-        F.count("*").alias("peers"),
-        *(F.expr(f"count_if(label = {i}) AS peers{i}") for i in classes),
+    held = vertices.selectExpr("id", "known", "around", "posexplode(traits) AS (slot, trait)")
+    labelled = held.where("known IS NOT NULL").withColumnRenamed("known", "candidate")
+    tallies = save(
+        labelled.groupBy("slot", "trait", "candidate").agg(F.count("*").alias("alike")),
+        labelled="greatest(sum(if(slot = 0, alike, 0)), 1)",
     )
-    prior = f"{1 / class_count}D"
+    counts = tallies.rows.drop("slot")
+    priors = tallies.rows.where("slot = 0").groupBy("candidate")
+    priors = priors.agg(F.expr(f"sum(alike) / {tallies.metrics['labelled']} AS prior"))
+    leaders = top_per_group(counts, ["trait"], [F.desc("alike"), "candidate"], nominees)
+    candidates = (
+        union_all([near, lookup(held, leaders, "trait").select("id", "candidate")])
+        .groupBy("id", "candidate")
+        .agg(F.expr("coalesce(max(near), 0) AS near"))
+    )
+
+    peers = counts.groupBy("trait").agg(F.sum("alike").alias("peers"))
+    others_alike = "coalesce(alike, 0) - int(known <=> candidate)"
+    others = "coalesce(peers, 0) - int(known IS NOT NULL)"
+    lift = f"ln((({others_alike}) / prior + {_SMOOTHING}) / ({others} + {_SMOOTHING}))"
     features = [
-        *(f"coalesce(double({name}), 0)" for name in numbers),
-        *(f"double({name} IS NULL)" for name in numbers),
-        "log1p(coalesce(near, 0))",
-        *(f"log1p(coalesce(near{i}, 0))" for i in classes),
-        *(f"coalesce((near{i} + {prior}) / (near + 1), {prior})" for i in classes),
-        # Leaving the vertex out would give its class away if the share were exact, so it is coarse.
-        *(
-            f"coalesce(floor(10 * (peers{i} - int(label <=> {i}) + {prior})"
-            f" / (peers + int(label IS NULL))) / 10, {prior})"
-            for i in classes
-        ),
+        "ln(prior)",
+        "log1p(near)",
+        "(near + prior) / (around + 1)",
+        *(f"max(if(slot = {slot}, lift, NULL))" for slot in range(trait_count)),
     ]
-    rows = lookup(vertices, groups, group, "left").join(neighbours, "id", "left")
-    return rows.selectExpr("id", "known", "label", f"array({', '.join(features)}) AS features")
+    return (
+        lookup(held, peers, "trait", "left")
+        .join(lookup(candidates, priors, "candidate"), "id")
+        .join(counts, ["trait", "candidate"], "left")
+        .withColumns({"lift": F.expr(lift), "label": F.expr("int(known = candidate)")})
+        .groupBy("id", "candidate", "label", "prior", "near", "around")
+        .agg(F.expr(f"array({', '.join(features)}) AS features"))
+    )

@@ -14,18 +14,19 @@ _LINK_COLUMNS = ["link_id", "src_id", "dst_id", "weight", "channel", "created_at
 def merge_by_month(store: Store, links: DataFrame) -> None:
     """Merge links into the table ``pairs``, with one commit per month of ``received_at``.
 
-    A month is skipped if it was merged before and has not grown since.
+    A month is skipped if its link ids have the same fingerprint as when it was last merged.
     """
     links = links.dropna(subset=["src_id", "dst_id"])
     month = F.expr("string(trunc(date(received_at), 'month'))")
-    for name, size in sorted(links.groupBy(month).count().collect()):
-        if store.notes.get("months", {}).get(name) == size:
+    fingerprint = F.expr("concat(count(1), ':', sum(CAST(xxhash64(link_id) AS decimal(28))))")
+    for name, delivered in sorted(links.groupBy(month).agg(fingerprint).collect()):
+        if store.notes.get("months", {}).get(name) == delivered:
             continue
         start = f"TIMESTAMP_NTZ '{name}'"
         batch = links.where(f"received_at >= {start} AND received_at < {start} + INTERVAL 1 MONTH")
         with store.commit() as draft:
             merge_batch(draft, batch)
-            draft.notes.setdefault("months", {})[name] = size
+            draft.notes.setdefault("months", {})[name] = delivered
     if "pairs" not in store:
         with store.commit() as draft:
             merge_batch(draft, links)
