@@ -3,6 +3,8 @@
 Walks are rows of ``start``, the ``id`` reached, ``hops`` and the number of ``ways``. A hub, with
 many arcs both in and out, would hand everything behind it to every start that reaches it. So walks
 stop at the first hub they meet, and the walks that leave a hub are counted once for all starts.
+A vertex is a hub if more than ``hub_walks`` two-step walks pass through it, by default one task's
+share of the arcs. Walks through any other busy vertex are spread over a grid of tasks.
 """
 
 from __future__ import annotations
@@ -13,22 +15,21 @@ from pyspark.sql import functions as F
 from edgewise.plans.frames import union_all
 from edgewise.plans.network import gather
 from edgewise.plans.scratch import save, stage
-from edgewise.plans.skew import lookup
+from edgewise.plans.skew import grid_join, hot_rows, lookup
+from edgewise.session import task_count
 
-# A vertex is a hub if more two-step walks pass through it than this many times the graph's arcs.
-_HUB_WALKS_PER_ARC = 8.0
+# A task can list this many times the rows of a hot key before that takes noticeably long.
+_WALKS_PER_HOT_ROW = 10
 
 
-def trail_counts(
-    arcs: DataFrame, starts: DataFrame, hub_bound: float = _HUB_WALKS_PER_ARC
-) -> DataFrame:
+def trail_counts(arcs: DataFrame, starts: DataFrame, hub_walks: int | None = None) -> DataFrame:
     """Per ``start`` and ``hops`` from 1 to 3: the ``paths`` that use no edge twice, and their ends.
 
     Arcs have ``ways``, their number of parallel edges, and may be self-loops. A walk this short
     repeats an edge only by circling a self-loop twice or by going there, back and there again, so
     walks are counted and those are subtracted.
     """
-    arcs, hubs = _with_hubs(arcs, hub_bound)
+    arcs, hubs = _with_hubs(arcs, hub_walks)
     onward = _avoiding(arcs, hubs, "src")
     walks = _walks(arcs, starts, 2, onward)
     longest = _step(walks.where("hops = 2"), onward)
@@ -81,7 +82,7 @@ def _through_hubs(
         F.expr("sort_array(collect_list(struct(hub, rest))) AS class")
     )
     reached = classes.select("class").distinct().selectExpr("class", "inline(class)")
-    reached = reached.join(beyond, ["hub", "rest"])
+    reached = grid_join(reached, beyond, ["hub", "rest"])
     sizes = reached.groupBy("class").agg(F.count_distinct("id").alias("ends"))
 
     end = ["start", "hops", "id"]
@@ -93,14 +94,14 @@ def _through_hubs(
 
 
 def pair_distances(
-    arcs: DataFrame, pairs: DataFrame, most: int, hub_bound: float = _HUB_WALKS_PER_ARC
+    arcs: DataFrame, pairs: DataFrame, most: int, hub_walks: int | None = None
 ) -> DataFrame:
     """Each pair's ``distance`` if it is at most ``most``, and its ``path_count`` at that distance.
 
     Pairs are distinct rows of two different vertices ``origin`` and ``goal``. Walks grow forward
     from the origins and backward from the goals for half the distance each, and meet in the middle.
     """
-    arcs, hubs = _with_hubs(arcs.selectExpr("src", "dst", "1L AS ways"), hub_bound)
+    arcs, hubs = _with_hubs(arcs.selectExpr("src", "dst", "1L AS ways"), hub_walks)
     reverse = arcs.selectExpr("dst AS src", "src AS dst", "ways")
     onward, backward = (_avoiding(rows, hubs, "src") for rows in (arcs, reverse))
     pairs = stage(pairs)
@@ -136,18 +137,21 @@ def _meet(pairs: DataFrame, from_origins: DataFrame, from_goals: DataFrame) -> D
     sized = lookup(pairs, ahead.groupBy("origin").agg(F.count("*").alias("ahead")), "origin")
     sized = stage(lookup(sized, behind.groupBy("goal").agg(F.count("*").alias("behind")), "goal"))
     met = [
-        sized.where("ahead <= behind").join(ahead, "origin").join(behind, ["goal", "id"]),
-        sized.where("ahead > behind").join(behind, "goal").join(ahead, ["origin", "id"]),
+        grid_join(sized.where("ahead <= behind"), ahead, "origin").join(behind, ["goal", "id"]),
+        grid_join(sized.where("ahead > behind"), behind, "goal").join(ahead, ["origin", "id"]),
     ]
     return union_all(met).selectExpr("origin", "goal", "hops1 + hops2 hops", "ways1 * ways2 ways")
 
 
-def _with_hubs(arcs: DataFrame, bound: float) -> tuple[DataFrame, DataFrame | None]:
+def _with_hubs(arcs: DataFrame, bound: int | None) -> tuple[DataFrame, DataFrame | None]:
     """The arcs, saved, and the ``id`` of each hub if there are any."""
     saved = save(arcs, arcs="count(1)")
+    if bound is None:
+        spark = arcs.sparkSession
+        bound = max(saved.metrics["arcs"] / task_count(spark), _WALKS_PER_HOT_ROW * hot_rows(spark))
     ends = saved.rows.selectExpr("stack(2, src, true, dst, false) AS (id, leaving)")
     through = gather(ends, walks="double(count_if(leaving)) * count_if(NOT leaving)")
-    hubs = save(through.where(F.col("walks") > bound * saved.metrics["arcs"]), hubs="count(1)")
+    hubs = save(through.where(F.col("walks") > bound), hubs="count(1)")
     return saved.rows, hubs.rows.select("id") if hubs.metrics["hubs"] else None
 
 
@@ -165,7 +169,7 @@ def _walks(arcs: DataFrame, starts: DataFrame, most: int, onward: DataFrame) ->
 
 
 def _step(walks: DataFrame, arcs: DataFrame) -> DataFrame:
-    further = lookup(walks, arcs.selectExpr("src AS id", "dst", "ways AS arc_ways"), "id")
+    further = grid_join(walks, arcs.selectExpr("src AS id", "dst", "ways AS arc_ways"), "id")
     return further.selectExpr("start", "dst AS id", "hops + 1 AS hops", "ways * arc_ways AS ways")
 
 

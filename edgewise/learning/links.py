@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from edgewise.plans.frames import union_all
 from edgewise.plans.network import gather
 from edgewise.plans.scratch import save, stage
-from edgewise.plans.skew import lookup
+from edgewise.plans.skew import grid_join
 
 # Features take few values each, so that any number of candidates reduces to a small weighted table.
 _FEATURES = (
@@ -30,7 +30,8 @@ def score_candidates(vertices: DataFrame, arcs: DataFrame, group: str, held_out:
     candidates; ``held_out`` is a SQL condition on ``src`` and ``dst``. It sees the number and
     selectiveness of a pair's middles, an old arc back, a shared ``group`` and both degrees.
     """
-    candidates = stage(_candidates(vertices, stage(arcs), group))
+    # Candidates are never stored: each use pushes its half of the split down to the wedges.
+    candidates = _candidates(vertices, stage(arcs), group)
     counted = candidates.where(f"NOT ({held_out})").groupBy(
         "later", *(F.expr(f"{feature} AS f{i}") for i, feature in enumerate(_FEATURES))
     )
@@ -58,7 +59,7 @@ def _candidates(vertices: DataFrame, arcs: DataFrame, group: str) -> DataFrame:
     second = second.join(facts.selectExpr("id AS src", "1 / (ins + outs) AS share"), "src")
     first = first.selectExpr("src", "dst AS middle", "src_degree", "src_code")
     wedges = (
-        lookup(first, second.withColumnRenamed("src", "middle"), "middle")
+        grid_join(stage(first), stage(second.withColumnRenamed("src", "middle")), "middle")
         .where("src != dst")
         .withColumn("same", F.expr("src_code = dst_code"))
         .select("src", "dst", "src_degree", "dst_degree", "share", "same")

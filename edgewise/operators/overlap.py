@@ -1,9 +1,9 @@
 """Exact set-overlap joins, without pairing up everything that holds a popular member.
 
-Both take distinct rows of ``owner`` and ``member``. They use prefix filtering (Bayardo, Ma and
-Srikant, 2007): with each set sorted from its rarest member to its commonest, two sets that share
-enough members must share one near the front. The commonest members produce no candidates and are
-only looked up for the pairs that rarer members have proposed.
+All take distinct rows of ``owner`` and ``member``. Pairs are found by prefix filtering (Bayardo, Ma
+and Srikant, 2007): with each set sorted from its rarest member to its commonest, two sets that
+share enough members must share one near the front. The commonest members produce no candidates and
+are only looked up for the pairs that rarer members have proposed.
 """
 
 from __future__ import annotations
@@ -15,11 +15,7 @@ from pyspark.sql import functions as F
 
 from edgewise.plans.ordering import RunningTotal, in_order
 from edgewise.plans.scratch import save, stage
-from edgewise.plans.skew import lookup, with_group_size
-from edgewise.session import task_count
-
-# The owners of one member are paired in blocks of about this many, each block in its own task.
-_BLOCK_OWNERS = 1_000
+from edgewise.plans.skew import grid_join, lookup, with_group_size
 
 
 def shared_members(memberships: DataFrame) -> DataFrame:
@@ -34,7 +30,7 @@ def shared_members(memberships: DataFrame) -> DataFrame:
     details = [name for name in memberships.columns if name != "owner"]
     left = front.selectExpr("owner AS owner_a", "_last AS _last_a", *details)
     right = front.selectExpr("owner AS owner_b", "_last AS _last_b", "member")
-    rare = _pair_up(left, right).where("owner_a < owner_b")
+    rare = grid_join(left, right, "member").where("owner_a < owner_b")
 
     # Only one shared member can be missing: the last of the set whose last is the rarer.
     probes = rare.selectExpr(
@@ -75,7 +71,7 @@ def similar_sets(memberships: DataFrame, jaccard: Fraction, fewest_shared: int =
     enough = needed("small_size", "large_size")
     pair = ["small", "large", "small_size", "large_size"]
     candidates = (
-        _pair_up(smaller, larger)
+        grid_join(smaller, larger, "member")
         .where("small_size < large_size OR (small_size = large_size AND small < large)")
         .where(f"least(small_rest, large_rest) >= {enough}")
         .select(*pair)
@@ -96,32 +92,19 @@ def similar_sets(memberships: DataFrame, jaccard: Fraction, fewest_shared: int =
     )
 
 
-def _pair_up(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Join on ``member``, cutting one with many rows into a grid of blocks.
+def common_members(pairs: DataFrame, memberships: DataFrame) -> DataFrame:
+    """Each given pair of ``owner_a`` and ``owner_b`` with every ``member`` that both hold.
 
-    Adaptive execution won't do here, as it sees the size of a join's input but not of its output.
+    Memberships also have a ``count``; the result has one owner's and the ``other_count``. A pair
+    goes through the members of its smaller set, so a large set costs only lookups.
     """
-    sides = left.selectExpr("member", "true AS is_left").union(right.selectExpr("member", "false"))
-    grids = sides.groupBy("member").agg(
-        F.expr(f"int(ceil(count_if(is_left) / {_BLOCK_OWNERS})) AS _rows"),
-        F.expr(f"int(ceil(count_if(NOT is_left) / {_BLOCK_OWNERS})) AS _columns"),
-    )
-    grids = save(grids.where("greatest(_rows, _columns) > 1"), members="count(1)")
-    keys = ["member"]
-    if grids.metrics["members"]:
-        left = _in_blocks(left, grids.rows, own="_rows", other="_columns")
-        right = _in_blocks(right, grids.rows, own="_columns", other="_rows")
-        keys += ["_rows", "_columns"]
-    tasks = task_count(left.sparkSession)
-    return left.repartition(tasks, *keys).join(right.repartition(tasks, *keys), keys)
-
-
-def _in_blocks(side: DataFrame, grids: DataFrame, own: str, other: str) -> DataFrame:
-    """Put each row into one block along its own side of the grid, and all along the other."""
-    return (
-        side.join(grids, "member", "left")
-        .fillna(1, [own, other])
-        .where(f"{other} > 0")
-        .withColumn(own, F.pmod(F.hash(*side.columns), F.col(own)))
-        .withColumn(other, F.expr(f"explode(sequence(0, {other} - 1))"))
-    )
+    memberships = stage(memberships)
+    sizes = memberships.groupBy("owner").agg(F.count("*").alias("size"))
+    sized = pairs
+    for end in "ab":
+        sized = lookup(sized, sizes.toDF(f"owner_{end}", f"_{end}"), f"owner_{end}")
+    ends = "if(_a <= _b, owner_a, owner_b) AS owner", "if(_a <= _b, owner_b, owner_a) AS _larger"
+    probes = grid_join(stage(sized.selectExpr(*pairs.columns, *ends)), memberships, "owner")
+    larger = memberships.selectExpr("owner AS _larger", "member", "count AS other_count")
+    shared = probes.join(larger, ["_larger", "member"])
+    return shared.select(*pairs.columns, "member", "count", "other_count")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edgewise.plans.frames import quoted
+from edgewise.plans.scratch import save
 from edgewise.session import task_count
 from edgewise.sources.tables import small_frame
 
@@ -16,6 +17,8 @@ HOT_ROWS_SETTING = "spark.edgewise.hotKeyRows"
 _DEFAULT_HOT_ROWS = 100_000
 _HOT_KEYS_PER_TASK = 4
 _SAMPLED_ROWS_PER_HOT_KEY = 200
+_BLOCK_ROWS = 400
+_BLOCKS_PER_TASK = 8
 
 
 def hot_rows(spark: SparkSession) -> int:
@@ -60,6 +63,42 @@ def lookup(rows: DataFrame, other: DataFrame, on: str | list[str], how: str = "i
     return rows.join(other.withColumns({k: F.expr(reshuffled(quoted(k))) for k in keys}), on, how)
 
 
+def grid_join(left: DataFrame, right: DataFrame, on: str | list[str]) -> DataFrame:
+    """An inner join that multiplies its input. A key with many rows is cut into a grid of blocks.
+
+    Adaptive execution won't do here, as it sees the size of a join's input but not of its output.
+    Both sides are read twice, first to count their keys.
+    """
+    keys, tasks = [on] if isinstance(on, str) else on, task_count(left.sparkSession)
+
+    def blocks(side: str) -> str:
+        return f"int(least(ceil(count_if({side}) / {_BLOCK_ROWS}), {_BLOCKS_PER_TASK * tasks}))"
+
+    sides = left.selectExpr(*keys, "true AS _is_left").union(right.selectExpr(*keys, "false"))
+    grids = sides.groupBy(*keys).agg(
+        F.expr(f"{blocks('_is_left')} AS _rows"), F.expr(f"{blocks('NOT _is_left')} AS _columns")
+    )
+    grids = save(grids.where("bigint(_rows) * _columns > 1"), keys="count(1)")
+    if grids.metrics["keys"]:
+        left = _in_blocks(left, grids.rows, keys, own="_rows", other="_columns")
+        right = _in_blocks(right, grids.rows, keys, own="_columns", other="_rows")
+        keys = [*keys, "_rows", "_columns"]
+    joined = left.repartition(tasks, *keys).join(right.repartition(tasks, *keys), keys)
+    return joined.drop("_rows", "_columns")
+
+
+def _in_blocks(
+    side: DataFrame, grids: DataFrame, keys: list[str], own: str, other: str
+) -> DataFrame:
+    """Put each row into one block along its own side of the grid, and all along the other."""
+    return (
+        side.join(grids, keys, "left")
+        .fillna(1, [own, other])
+        .withColumn(own, F.pmod(F.hash(*side.columns), F.col(own)))
+        .withColumn(other, F.expr(f"explode(sequence(0, {other} - 1))"))
+    )
+
+
 def with_group_size(rows: DataFrame, key: str, name: str) -> DataFrame:
     """Add the number of rows that share each row's key (null for a null key)."""
     sizes = rows.groupBy(key).agg(F.count("*").alias(name))
