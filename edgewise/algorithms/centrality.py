@@ -6,10 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from edgewise.plans.frames import union_all
 from edgewise.plans.network import Network, beside, gather, network_of, step_constant
 from edgewise.plans.scratch import Saved
 from edgewise.sources.tables import small_frame
 
+# This many tables of visits are rewritten as one, which keeps a long search's plans small.
+_FOLD_AT = 8
+
 
 def pagerank(
     vertices: DataFrame, arcs: DataFrame, iterations: int = 20, damping: float = 0.85
@@ -47,63 +51,66 @@ def landmark_betweenness(arcs: DataFrame, landmarks: Sequence[int]) -> DataFrame
 
     ``landmarks_reaching`` counts the other landmarks that reach it. This is Brandes' algorithm
     (2001): path counts spread outward, then dependencies flow back level by level. Each landmark
-    has its own columns, so that one message per arc serves all of them.
+    has its own columns, so that one message per arc serves all of them. Each level is stored once,
+    and on the way back meets only the level after it.
     """
     spark = arcs.sparkSession
     if not landmarks:
         return small_frame(spark, [], "id bigint, betweenness double, landmarks_reaching int")
     slots = range(len(landmarks))
-    start = small_frame(spark, zip(landmarks, slots), "id bigint, slot int").selectExpr(
-        "id",
-        "0 AS level",
-        *(f"if(slot = {i}, 0, NULL) AS depth{i}" for i in slots),
-        *(f"if(slot = {i}, 1D, NULL) AS paths{i}" for i in slots),
-    )
+    start = small_frame(spark, zip(landmarks, slots), "id bigint, slot int")
     with network_of(arcs) as network:
-        counted = _count_paths(network, start, slots)
+        at_home = {f"paths{i}": f"max(if(slot = {i}, 1D, NULL))" for i in slots}
+        first, *levels = _count_paths(network, gather(start, **at_home), slots)
     with network_of(arcs.selectExpr("dst AS src", "src AS dst")) as network:
-        shares = _accumulate(network, counted, slots)
-    return shares.selectExpr(
-        "id",
-        " + ".join(f"if(depth{i} > 0, share{i}, 0)" for i in slots) + " AS betweenness",
-        " + ".join(f"if(depth{i} > 0, 1, 0)" for i in slots) + " AS landmarks_reaching",
+        shares = _accumulate(network, levels, slots)
+    homes = first.rows.selectExpr("id", *(f"double(NULL) AS share{i}" for i in slots))
+    return gather(
+        union_all([homes, *shares]),
+        betweenness=" + ".join(f"coalesce(sum(share{i}), 0)" for i in slots),
+        landmarks_reaching=" + ".join(f"int(count(share{i}))" for i in slots),
     )
 
 
-def _on_level(slots: range) -> str:
-    """The level is a column, not a constant, so every superstep runs the same compiled code."""
-    return f"level IN ({', '.join(f'depth{i}' for i in slots)})"
-
-
-def _count_paths(network: Network, start: DataFrame, slots: range) -> Saved:
-    metrics = {"frontier": f"count_if({_on_level(slots)})", "level": "max(level)"}
-    arriving = {f"new{i}": f"sum(if(depth{i} = level, paths{i}, NULL))" for i in slots}
-    level = "coalesce(level, sent_at) + 1"
-    columns = [
-        f"{level} AS level",
-        *(f"coalesce(depth{i}, if(new{i} > 0, {level}, NULL)) AS depth{i}" for i in slots),
-        *(f"coalesce(paths{i}, new{i}) AS paths{i}" for i in slots),
-    ]
-    state = network.advance(start, **metrics)
-    while state.metrics["frontier"]:
-        sent = network.send(state.rows.where(_on_level(slots)))
-        inbox = gather(sent, sent_at="min(level)", **arriving)
-        state = network.advance(beside(state.rows, inbox).selectExpr("id", *columns), **metrics)
-    return state
-
-
-def _accumulate(reverse: Network, counted: Saved, slots: range) -> DataFrame:
-    fixed = ["id", *(f"depth{i}" for i in slots), *(f"paths{i}" for i in slots)]
-    owed = {f"owed{i}": f"sum(if(depth{i} = level, (1 + share{i}) / paths{i}, 0))" for i in slots}
-    shares = [
-        f"if(depth{i} = level - 1, paths{i} * coalesce(owed{i}, 0), share{i}) AS share{i}"
-        for i in slots
-    ]
-    none = [f"0D AS share{i}" for i in slots]
-    state = counted.rows.selectExpr(*fixed, "level - 1 AS level", *none)
-    # The last level counted was empty, and the first owes only to the landmarks themselves.
-    for _ in range(counted.metrics["level"] - 2):
-        inbox = gather(reverse.send(state.where(_on_level(slots))), **owed)
-        reached = beside(state, inbox).where("level IS NOT NULL")
-        state = reverse.advance(reached.selectExpr(*fixed, "level - 1 AS level", *shares)).rows
-    return state
+def _count_paths(network: Network, start: DataFrame, slots: range) -> list[Saved]:
+    """For each distance, its vertices with their ``paths`` from the landmarks that far away."""
+    paths = [f"paths{i}" for i in slots]
+    arriving = {f"new_{name}": f"sum({name})" for name in paths}
+    first_seen = {name: f"if(count({name}) = 0, sum(new_{name}), NULL)" for name in paths}
+    reached = f"coalesce({', '.join(paths)}) IS NOT NULL"
+    levels, visits = [], []
+    level = network.keep(start, size="count(1)")
+    while level.metrics["size"]:
+        levels.append(level)
+        visits.append(level)
+        count = len(levels)
+        while count % _FOLD_AT == 0:
+            parts = visits[-_FOLD_AT:]
+            folded = gather(union_all(part.rows for part in parts), **{p: f"max({p})" for p in paths})
+            visits[-_FOLD_AT:] = [network.keep(folded)]
+            for part in parts if count < len(levels) else ():
+                part.release()
+            count //= _FOLD_AT
+        inbox = gather(network.send(level.rows), **arriving)
+        fresh = gather(union_all([inbox, union_all(part.rows for part in visits)]), **first_seen)
+        level = network.keep(fresh.where(reached), size="count(1)")
+    for spent in (level, *visits[: len(visits) - len(levels) % _FOLD_AT]):
+        spent.release()
+    return levels
+
+
+def _accumulate(reverse: Network, levels: list[Saved], slots: range) -> list[DataFrame]:
+    """Each level with the ``share`` of the longer paths that pass through its vertices."""
+    paths = [f"paths{i}" for i in slots]
+    owed = {f"owed{i}": f"sum((1 + share{i}) / paths{i})" for i in slots}
+    shares = [f"paths{i} * coalesce(owed{i}, 0) AS share{i}" for i in slots]
+    done: list[DataFrame] = []
+    for level in reversed(levels):
+        if done:
+            informed = beside(level.rows, gather(reverse.send(done[-1]), **owed))
+        else:
+            informed = level.rows.selectExpr("*", *(f"0D AS {name}" for name in owed))
+        on_level = informed.where(f"coalesce({', '.join(paths)}) IS NOT NULL")
+        done.append(reverse.keep(on_level.selectExpr("id", *paths, *shares)).rows)
+        level.release()
+    return done

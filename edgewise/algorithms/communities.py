@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from edgewise.plans.frames import union_all
 from edgewise.plans.network import both_ways, gather, network_of
-from edgewise.plans.scratch import Saved, save, stage
+from edgewise.plans.scratch import Saved, save
 from edgewise.plans.skew import lookup
 from edgewise.session import task_count
 
@@ -41,21 +41,29 @@ def louvain(pairs: DataFrame, sweeps: int = 5, least_gain: float = 0.05) -> tupl
     community becomes a vertex of the next level. It ends with the first level that gains at most
     ``least_gain``. A community is named after its smallest id, and all choices come from hashes.
     """
-    arcs = stage(both_ways(pairs).selectExpr("src", "dst", "1L AS weight"))
-    degrees = _degrees(arcs)
-    members = degrees.rows.selectExpr("id", "id AS community")
+    if sweeps < 1:
+        raise ValueError("a level needs at least one sweep")
+    arcs = save(both_ways(pairs).selectExpr("src", "dst", "1L AS weight"))
+    degrees = _degrees(arcs.rows)
+    division = save(degrees.rows.selectExpr("id", "id AS community"))
     modularity = degrees.metrics["modularity"]
     for level in count():
-        moved = stage(_move_vertices(arcs, degrees, level, sweeps))
-        arcs = stage(_between_communities(arcs, moved))
-        degrees = _degrees(arcs)
+        last_sweep = _move_vertices(arcs.rows, degrees, level, sweeps)
+        moved = last_sweep.succeeded_by(last_sweep.rows.select("id", "community"))
+        arcs = arcs.succeeded_by(_between_communities(arcs.rows, moved.rows))
+        degrees.release()
+        degrees = _degrees(arcs.rows)
         gain = degrees.metrics["modularity"] - modularity
         if gain > 0:
             modularity = degrees.metrics["modularity"]
-            merged = members.join(moved.toDF("community", "merged"), "community")
-            members = stage(merged.selectExpr("id", "merged AS community")) if level else moved
+            merged = division.rows.join(moved.rows.toDF("community", "merged"), "community")
+            division = division.succeeded_by(merged.selectExpr("id", "merged AS community"))
+        moved.release()
         if gain <= least_gain:
             break
+    arcs.release()
+    degrees.release()
+    members = division.rows
     names = members.groupBy("community").agg(F.min("id").alias("name"))
     return lookup(members, names, "community").selectExpr("id", "name AS community"), modularity
 
@@ -74,7 +82,7 @@ def _between_communities(arcs: DataFrame, moved: DataFrame) -> DataFrame:
     return arcs.groupBy("src_community", "dst_community").sum("weight").toDF("src", "dst", "weight")
 
 
-def _move_vertices(arcs: DataFrame, degrees: Saved, level: int, sweeps: int) -> DataFrame:
+def _move_vertices(arcs: DataFrame, degrees: Saved, level: int, sweeps: int) -> Saved:
     """Arcs carry their receiver's degree, so that a hub's options are scored where they lie.
 
     Every vertex gets one self-loop without weight, over which it hears of the option to stay.
@@ -95,8 +103,9 @@ def _move_vertices(arcs: DataFrame, degrees: Saved, level: int, sweeps: int) ->
                 .groupBy("id", "degree", "community", "volume")
                 .agg(F.expr("sum(weight) AS weight"), F.expr("bool_or(src = id) AS stays"))
             )
-            state = network.advance(gather(options, community=best, degree="max(degree)")).rows
-    return state.select("id", "community")
+            swept = network.advance(gather(options, community=best, degree="max(degree)"))
+            state = swept.rows
+    return swept
 
 
 def _with_volume(vertices: DataFrame) -> DataFrame:

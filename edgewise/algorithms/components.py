@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgewise.algorithms.chains import directed_runs
 from edgewise.plans.frames import union_all
-from edgewise.plans.network import Network, beside, both_ways, gather, network_of
-from edgewise.plans.scratch import Saved, stage
+from edgewise.plans.network import Network, among, beside, both_ways, gather, network_of, renamed
+from edgewise.plans.scratch import Saved, save, stage
 from edgewise.plans.skew import lookup, with_group_size
 
 _STEPS_BEFORE_CONTRACTING = 16
+_SHARE_LEFT_TO_SHRINK = 0.25
 
 
 def connected_components(edges: DataFrame, steps: int = _STEPS_BEFORE_CONTRACTING) -> DataFrame:
@@ -55,41 +57,68 @@ def _spread_least(network: Network, steps: int) -> Saved:
 def strong_components(arcs: DataFrame) -> DataFrame:
     """Each ``id`` on a cycle, with the smallest id of its strong component as ``component``.
 
-    Vertices on no cycle may be missing or be components of their own. Each pass trims dead ends,
-    then gives every vertex the least hash that reaches it and the least that it reaches. Where the
-    two agree, the vertex is in that hash's component. Only arcs between other vertices with the
-    same two hashes can still lie on a cycle, and go into the next pass.
+    Vertices on no cycle may be missing or be components of their own. A chain of vertices with one
+    arc in and one out lies on a cycle as a whole or not at all, so one of them stands for it.
     """
-    arcs = stage(arcs)
-    found = []
+    arcs = stage(arcs.select("src", "dst"))
+    runs = directed_runs(arcs)
+    rings = runs.where("run IS NULL").selectExpr("id AS src")
+    contracted = renamed(arcs.join(rings, "src", "left_anti"), runs.where("run != id"))
+    labels = _strong_labels(contracted.where("src != dst"))
+    cyclic = stage(with_group_size(labels, "label", "size").where("size > 1").drop("size"))
+    found = [cyclic, lookup(runs.where("run != id"), cyclic.toDF("run", "label"), "run").drop("run")]
+    if not rings.isEmpty():
+        alone = connected_components(arcs.join(rings, "src", "left_semi"))
+        found.append(alone.selectExpr("id", "xxhash64(component) AS label"))
+    return _named_by_least(union_all(found))
+
+
+def _strong_labels(arcs: DataFrame) -> DataFrame:
+    """A ``label`` per strong component: the least hash of one of its ``id``s.
+
+    Each pass trims dead ends, then gives every vertex the least hash that reaches it and the least
+    that it reaches. Where the two agree, the vertex is in that hash's component. Only arcs between
+    other vertices with the same two hashes can still lie on a cycle, and go into the next pass.
+    """
+    remaining, found = save(arcs), []
     while True:
+        arcs = remaining.rows
         ways = arcs.selectExpr("stack(2, src, dst, true, dst, src, false) AS (src, dst, forward)")
         with network_of(ways) as network:
-            colours = _colour(network, _trim(network))
+            trimmed = _trim(network)
+            if trimmed.metrics["dead"]:
+                remaining = remaining.succeeded_by(among(arcs, trimmed.rows))
+                trimmed.release()
+                continue
+            colours = _colour(network, trimmed.rows)
         found.append(colours.rows.where("ahead = behind").selectExpr("id", "ahead AS label"))
         if not colours.metrics["open"]:
-            return _named_by_least(union_all(found))
-        remaining = stage(colours.rows.where("ahead != behind").select("id", "ahead", "behind"))
-        arcs = stage(
-            arcs.join(remaining.withColumnRenamed("id", "src"), "src")
-            .join(remaining.withColumnRenamed("id", "dst"), ["dst", "ahead", "behind"])
-            .select("src", "dst")
-        )
+            remaining.release()
+            return union_all(found)
+        undecided = colours.rows.where("ahead != behind").select("id", "ahead", "behind")
+        arcs = lookup(arcs, undecided.withColumnRenamed("id", "src"), "src")
+        arcs = lookup(arcs, undecided.withColumnRenamed("id", "dst"), ["dst", "ahead", "behind"])
+        remaining = remaining.succeeded_by(arcs.select("src", "dst"))
+
 
+def _trim(network: Network) -> Saved:
+    """Remove, again and again, the vertices without arcs in or arcs out.
 
-def _trim(network: Network) -> DataFrame:
-    """The vertices left after removing, again and again, those without arcs in or arcs out."""
+    This stops with some still ``dead`` once so few are left that a smaller network would pay.
+    """
     dead_end = "ins = 0 OR outs = 0"
+    metrics = {"dead": f"count_if({dead_end})", "left": "count(1)"}
     degrees = network.out_totals(ins="count_if(NOT forward)", outs="count_if(forward)")
-    state = network.advance(degrees, dead=f"count_if({dead_end})")
-    while state.metrics["dead"]:
+    state = network.advance(degrees, **metrics)
+    few = _SHARE_LEFT_TO_SHRINK * state.metrics["left"]
+    while state.metrics["dead"] and state.metrics["left"] > few:
         farewells = network.send(state.rows.where(dead_end))
         lost = gather(farewells, lost_ins="count_if(forward)", lost_outs="count_if(NOT forward)")
         degrees = beside(state.rows.where(f"NOT ({dead_end})"), lost).selectExpr(
             "id", "ins - coalesce(lost_ins, 0) AS ins", "outs - coalesce(lost_outs, 0) AS outs"
         )
-        state = network.advance(degrees.where("ins IS NOT NULL"), dead=f"count_if({dead_end})")
-    return state.rows
+        state = network.advance(degrees.where("ins IS NOT NULL"), **metrics)
+    return state
 
 
 def _colour(network: Network, vertices: DataFrame) -> Saved:

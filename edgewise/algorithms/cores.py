@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgewise.algorithms.chains import undirected_runs
 from edgewise.plans.frames import union_all
-from edgewise.plans.network import Network, both_ways, gather, network_of
+from edgewise.plans.network import Network, among, both_ways, gather, network_of, renamed
+from edgewise.plans.scratch import save, stage
+from edgewise.plans.skew import lookup
 
 # How many supporters each position has lost: the running sum of the ``changes``, written out.
 _LOST = """aggregate(
@@ -24,29 +27,55 @@ _WEAKENED = f"""filter(
     (held, position) -> held > position
 )"""
 
+_OPEN_SHARE_TO_SHRINK = 0.25
+
 
 def core_numbers(pairs: DataFrame) -> DataFrame:
     """The ``degree`` and ``core`` number of each ``id`` that has a neighbour.
 
     A vertex's bound starts at its degree and falls to the largest k for which k neighbours have a
     bound of k or more (Montresor, De Pellegrini and Miorandi, 2013). Each keeps those counts,
-    so only a vertex whose bound has just fallen sends anything.
+    so only a vertex whose bound has just fallen sends anything. All vertices of a chain have the
+    same core number, so one stands for them.
     """
-    falling = {"falling": "count_if(now < was)"}
-    with network_of(both_ways(pairs)) as network:
-        degrees = network.advance(network.out_totals(degree="count(1)")).rows
-        highest = _highest_possible_core(degrees)
-        bound = f"int(least(degree, {highest}))"
-        start = degrees.selectExpr(
-            "*",
-            f"array_repeat(degree, {bound}) AS support",
-            f"{highest + 1} AS was",
-            f"{bound} AS now",
-        )
-        state = network.advance(start, **falling)
-        while state.metrics["falling"]:
-            state = network.advance(_weaken(network, state.rows), **falling)
-    return state.rows.selectExpr("id", "degree", "now AS core")
+    arcs = both_ways(stage(pairs))
+    degrees = stage(gather(arcs.withColumnRenamed("src", "id"), degree="count(1)"))
+    runs = undirected_runs(arcs)
+    contracted = renamed(arcs, runs.where("run != id")).where("src != dst")
+    standing = degrees.join(runs, "id", "left").withColumn("run", F.coalesce("run", "id"))
+    cores = _settled_bounds(contracted, _highest_possible_core(degrees)).toDF("run", "core")
+    return lookup(standing, cores, "run").select("id", "degree", "core")
+
+
+def _settled_bounds(arcs: DataFrame, highest: int) -> DataFrame:
+    """Each ``id`` with the bound at which it comes to rest.
+
+    A fall from ``was`` to ``now`` weakens only the bounds between the two. Vertices outside the
+    span of all falls are therefore finished, and are set aside with their arcs once they are most.
+    """
+    bound = f"int(least(degree, {highest}))"
+    start = [f"array_repeat(degree, {bound}) AS support", f"{highest + 1} AS was", f"{bound} AS now"]
+    span = {"low": "min(if(now < was, now, NULL))", "high": "max(if(now < was, was, NULL))"}
+    finished, pending, remaining = [], None, save(arcs)
+    while True:
+        with network_of(remaining.rows) as network:
+            if pending is None:
+                pending = network.out_totals(degree="count(1)").selectExpr("id", *start)
+            state, open_share = network.advance(pending, **span), 1.0
+            while state.metrics["low"] is not None and open_share > _OPEN_SHARE_TO_SHRINK:
+                share = f"count_if({_is_open(**state.metrics)}) / count(1)"
+                state = network.advance(_weaken(network, state.rows), **span, share=share)
+                open_share = state.metrics.pop("share")
+        if state.metrics["low"] is None:
+            remaining.release()
+            return union_all([*finished, state.rows]).select("id", "now")
+        finished.append(state.rows.where(f"NOT {_is_open(**state.metrics)}"))
+        pending = state.rows.where(_is_open(**state.metrics))
+        remaining = remaining.succeeded_by(among(remaining.rows, pending))
+
+
+def _is_open(low: int, high: int) -> str:
+    return f"(now < was OR now > {low} AND now <= {high})"
 
 
 def _highest_possible_core(degrees: DataFrame) -> int:
@@ -70,7 +99,7 @@ def _weaken(network: Network, state: DataFrame) -> DataFrame:
         .agg(F.expr("struct(at, sum(change) AS change) AS entry"))
         .repartition("id")
     )
-    own = {name: f"first({name}, true)" for name in ("degree", "support", "now")}
+    own = {name: f"first({name}, true)" for name in ("support", "now")}
     heard = gather(union_all([state, changes]), changes="collect_list(entry)", **own)
     support = f"if(size(changes) = 0, support, {_WEAKENED}) AS support"
-    return heard.selectExpr("id", "degree", support, "now was").selectExpr("*", "size(support) now")
+    return heard.selectExpr("id", support, "now was").selectExpr("*", "size(support) now")

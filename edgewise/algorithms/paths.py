@@ -12,8 +12,10 @@ from edgewise.plans.skew import lookup
 
 _BEFORE_ALL_TIME = f"{-(2**63) + 1}L"
 
-# Most graphs are done within this many steps. One that isn't has long thin parts left.
-_STEPS_BEFORE_SHRINKING = 24
+# A search sheds what it has settled once that has been this share of its vertices for some steps,
+# which together cost about as much as laying out the smaller network does.
+_SETTLED_SHARE = 0.9
+_WASTEFUL_STEPS = 8
 
 
 def hop_distances(arcs: DataFrame, sources: DataFrame) -> DataFrame:
@@ -55,21 +57,22 @@ def _search(arcs: DataFrame, start: DataFrame, offer: str, witness: str) -> Data
 
     ``offer`` and ``witness`` are SQL over an arc and its sender, and an offer counts only if it
     exceeds the sender's own value. Only vertices whose value has just fallen make offers, so no
-    value up to the least of theirs can change again. A long search sets those vertices aside now
-    and then, with their arcs, so that its remaining steps don't each pay for the whole graph.
+    value up to the least of theirs can change again. When those are nearly all, they are set aside
+    with their arcs, so that the remaining steps don't each pay for the whole graph.
     """
     metrics = {"frontier": "min(if(lowered, value, NULL))"}
     best = f"min(struct({offer} AS value, {witness} AS witness))"
-    settled, steps = [], _STEPS_BEFORE_SHRINKING
+    settled, patience = [], _WASTEFUL_STEPS
     pending = start.selectExpr("*", "true AS lowered")
     while True:
         with network_of(arcs) as network:
-            state = network.advance(pending, **metrics)
-            for _ in range(steps):
-                if state.metrics["frontier"] is None:
-                    break
+            state, wasteful = network.advance(pending, **metrics), 0
+            while state.metrics["frontier"] is not None and wasteful < patience:
+                share = f"count_if(value <= {state.metrics['frontier']}) / count(1)"
                 sent = network.send(state.rows.where("lowered")).where(f"{offer} > value")
-                state = network.advance(_lowered(state.rows, gather(sent, best=best)), **metrics)
+                lowered = _lowered(state.rows, gather(sent, best=best))
+                state = network.advance(lowered, **metrics, settled=share)
+                wasteful += state.metrics["settled"] >= _SETTLED_SHARE
         if state.metrics["frontier"] is None:
             return union_all([*settled, state.rows]).drop("lowered")
 
@@ -78,7 +81,7 @@ def _search(arcs: DataFrame, start: DataFrame, offer: str, witness: str) -> Data
         pending = state.rows.where(f"NOT {final} OR lowered")
         arcs = lookup(arcs, state.rows.where(final).selectExpr("id AS dst"), "dst", "left_anti")
         arcs = lookup(arcs, settled[-1].selectExpr("id AS src"), "src", "left_anti")
-        steps *= 2
+        patience *= 2
 
 
 def _lowered(state: DataFrame, offers: DataFrame) -> DataFrame:

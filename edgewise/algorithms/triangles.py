@@ -16,8 +16,6 @@ from edgewise.plans.scratch import save, stage
 from edgewise.session import task_count
 from edgewise.sources.tables import small_frame
 
-_FIRST_SAMPLE_PAIRS = 100_000
-
 
 def triangle_counts(pairs: DataFrame) -> DataFrame:
     """The ``degree`` and the number of ``triangles`` of each ``id`` that has a neighbour."""
@@ -32,13 +30,17 @@ def triangle_counts(pairs: DataFrame) -> DataFrame:
 
 
 def estimate_triangles(
-    pairs: DataFrame, error: float = 0.1, risk: float = 1e-4, seed: int = 0
+    pairs: DataFrame,
+    error: float = 0.1,
+    risk: float = 1e-4,
+    seed: int = 0,
+    first_sample: int = 100_000,
 ) -> DataFrame:
     """The exact ``pair_count`` and ``wedges``, a ``triangle_estimate`` and the ``transitivity``.
 
     Triangles are counted on a sample of the pairs, which grows until it has found enough of them
     for a Chernoff bound to keep the relative ``error``, but for the given ``risk``. A graph with
-    too few triangles for that ends up counted in full.
+    too few triangles for that, or no more pairs than the ``first_sample``, is counted in full.
     """
     saved = save(pairs, pairs="count(1)")
     degrees = save(_degrees(saved.rows), wedges="sum(degree * (degree - 1) div 2)")
@@ -46,7 +48,7 @@ def estimate_triangles(
     pair_count, wedges = saved.metrics["pairs"], degrees.metrics["wedges"] or 0
     enough = 3 * (successors.metrics["longest"] or 0) * log(2 / risk) / error**2
 
-    share = min(1.0, _FIRST_SAMPLE_PAIRS / max(pair_count, 1))
+    share = min(1.0, first_sample / max(pair_count, 1))
     while True:
         sampled = f"pmod(xxhash64({seed}L, src, dst), {2**53}L) < {int(share * 2**53)}L"
         closed = _closing_vertices(successors.rows, sampled)

@@ -79,14 +79,16 @@ def approx_reach(spark: SparkSession, source: Source, hops: int = 4) -> DataFram
     )
 
 
-def approx_triangle_count(spark: SparkSession, source: Source, seed: int = 0) -> DataFrame:
+def approx_triangle_count(
+    spark: SparkSession, source: Source, seed: int = 0, first_sample: int = 100_000
+) -> DataFrame:
     """Estimate the number of triangles in the contact graph, and its transitivity.
 
     The estimate is within 10% but for a risk of one in 10,000. The numbers of pairs and wedges are
-    exact.
+    exact, and so is the estimate for a graph of at most ``first_sample`` pairs.
     """
     pairs = pairs_of(film_graph(spark, source), "CONNECTS_TO")
-    return triangles.estimate_triangles(pairs, seed=seed)
+    return triangles.estimate_triangles(pairs, seed=seed, first_sample=first_sample)
 
 
 def sample_neighbours(

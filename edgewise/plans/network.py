@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import replace
 from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgewise.plans.scratch import Saved, checkpoint, save
-from edgewise.plans.skew import hot_keys, hot_rows
-from edgewise.session import scoped_settings
+from edgewise.plans.skew import hot_keys, hot_rows, lookup
+from edgewise.session import in_session, side_session
 
 # A partition gets at least enough rows to be worth a task, and no more than a task can hash.
 _FEWEST_ROWS = 40_000
@@ -25,9 +26,18 @@ class Network:
     State is a DataFrame with one row per ``id``. It is partitioned like the arcs, so a superstep
     shuffles nothing but its messages, which Spark combines before they leave the task. The arcs
     of a hub are spread over several partitions, each of which gets a copy of the hub's state.
+
+    Supersteps run in a session of their own, without adaptive execution, which would hide the
+    state's partitioning from the next one. The network sizes its partitions itself.
     """
 
     def __init__(self, arcs: DataFrame, arc_count: int, partitions: int) -> None:
+        settings = {
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.shuffle.partitions": partitions,
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+        }
+        self._spark, self.session = arcs.sparkSession, side_session(arcs.sparkSession, settings)
         self._state: Saved | None = None
         self._hubs = hot_keys(arcs, ["src"]) if arc_count > hot_rows(arcs.sparkSession) else None
         if self._hubs is None:
@@ -38,7 +48,8 @@ class Network:
             self._hubs = self._hubs.selectExpr("src", f"int(ceil(_rows / {part_rows})) AS _parts")
             part = F.pmod(F.hash(*arcs.columns), F.expr("coalesce(_parts, 1)"))
             arcs = self._with_parts(arcs).select(*arcs.columns, part.alias("_part"))
-        self._cached = arcs.repartition(partitions, *self._keys).persist()
+        laid_out = in_session(arcs, self.session).repartition(partitions, *self._keys)
+        self._cached = in_session(laid_out.persist(), self._spark)
 
     def _with_parts(self, rows: DataFrame) -> DataFrame:
         return rows.join(F.broadcast(self._hubs), "src", "left")
@@ -57,9 +68,14 @@ class Network:
         """Named SQL aggregates over the arcs that leave each ``id``."""
         return gather(self._cached.withColumnRenamed("src", "id"), **aggregates)
 
+    def keep(self, rows: DataFrame, **metrics: str) -> Saved:
+        """Run a superstep and checkpoint its rows, measuring them on the way."""
+        saved = checkpoint(in_session(rows, self.session), **metrics)
+        return replace(saved, rows=in_session(saved.rows, self._spark))
+
     def advance(self, state: DataFrame, **metrics: str) -> Saved:
-        """Checkpoint the next state, measuring it on the way, and free the one before it."""
-        saved = checkpoint(state, **metrics)
+        """``keep`` the next state, and free the one before it."""
+        saved = self.keep(state, **metrics)
         if self._state is not None:
             self._state.release()
         self._state = saved
@@ -73,27 +89,19 @@ class Network:
 def network_of(arcs: DataFrame, vertex_count: int = 0) -> Iterator[Network]:
     """Lay out arcs for the length of a block. Only the last state stays readable afterwards.
 
-    Give ``vertex_count`` if the state also covers vertices without arcs. Adaptive execution is
-    off inside the block, as it would hide the state's partitioning from the next superstep; the
-    network sizes its partitions and splits its hubs itself.
+    Give ``vertex_count`` if the state also covers vertices without arcs.
     """
     spark = arcs.sparkSession
     saved = save(arcs, arcs="count(1)")
     rows = saved.metrics["arcs"] + vertex_count
     busy = min(spark.sparkContext.defaultParallelism, ceil(rows / _FEWEST_ROWS))
     partitions = max(2, busy, ceil(rows / _MOST_ROWS))
-    settings = {
-        "spark.sql.adaptive.enabled": "false",
-        "spark.sql.shuffle.partitions": partitions,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-    }
-    with scoped_settings(spark, settings):
-        network = Network(saved.rows, saved.metrics["arcs"], partitions)
-        try:
-            yield network
-        finally:
-            network.close()
-            saved.release()
+    network = Network(saved.rows, saved.metrics["arcs"], partitions)
+    try:
+        yield network
+    finally:
+        network.close()
+        saved.release()
 
 
 def gather(messages: DataFrame, **aggregates: str) -> DataFrame:
@@ -121,6 +129,23 @@ def step_constant(value: float) -> str:
     return f"array({value!r}D)[pmod(hash(id), 1)]"
 
 
+def among(arcs: DataFrame, vertices: DataFrame) -> DataFrame:
+    """The arcs that have both ends among the vertices' ``id``s."""
+    kept = arcs
+    for end in ("src", "dst"):
+        kept = lookup(kept, vertices.selectExpr(f"id AS {end}"), end, "left_semi")
+    return kept.select(*arcs.columns)
+
+
+def renamed(arcs: DataFrame, names: DataFrame) -> DataFrame:
+    """The arcs with each end that is in the first column of ``names`` replaced by the second."""
+    moved = arcs
+    for end in ("src", "dst"):
+        moved = lookup(moved, names.toDF(end, "_name"), end, "left")
+        moved = moved.withColumn(end, F.coalesce("_name", end)).drop("_name")
+    return moved.select(*arcs.columns)
+
+
 def both_ways(pairs: DataFrame) -> DataFrame:
     """Each undirected pair as two arcs, with any other columns repeated."""
     others = [name for name in pairs.columns if name not in ("src", "dst")]

@@ -74,6 +74,12 @@ class Saved:
         if self._made.file_system.cancelDeleteOnExit(self._made.hadoop_path):
             self._made.file_system.delete(self._made.hadoop_path, True)
 
+    def succeeded_by(self, rows: DataFrame, **metrics: str) -> Saved:
+        """``save`` rows that were derived from these, and then release these."""
+        successor = save(rows, **metrics)
+        self.release()
+        return successor
+
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:

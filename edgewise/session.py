@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Without this, adaptive execution leaves a skewed join alone whenever the next step groups by the
 # join key, which is the usual shape of a join through a supernode.
@@ -45,6 +45,20 @@ def task_count(spark: SparkSession) -> int:
     return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions", None) or 2 * cores))
 
 
+def side_session(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A copy of the session with other settings, which queries in the original never see."""
+    side = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
+        side.conf.set(name, str(value))
+    return side
+
+
+def in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
+    """The same rows, to be planned and run under another session's settings."""
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(spark._jsparkSession, rows._jdf.logicalPlan()), spark)
+
+
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply runtime settings for the length of a block, then put the old ones back."""
