@@ -1,54 +1,51 @@
-"""The plain record forms of vertices, edges and paths."""
+"""The plain record forms of vertices and edges. A ``prefix`` names the struct that holds one."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from edgewise.functions.values import json_safe
+from edgewise.functions.values import json_safe, plain_value
 from edgewise.plans.frames import quoted
 
-SEGMENTS_TYPE = (
-    "array<struct<start:string,"
-    "relationship:struct<id:string,type:string,startNodeId:string,endNodeId:string>,"
-    "end:string>>"
-)
 
+def labels_of(columns: Collection[str], prefix: str = "") -> Column:
+    """All labels of a vertex row that has the given columns."""
+    declared = f"array({prefix}label)"
+    return F.expr(f"coalesce({prefix}_labels, {declared})" if "_labels" in columns else declared)
 
-def node(properties: Column) -> Column:
-    """A vertex row as ``{id, labels, properties}``."""
-    return F.struct("id", F.expr("array(label) AS labels"), properties.alias("properties"))
 
+def node(properties: Column, columns: Collection[str], prefix: str = "") -> Column:
+    """A vertex row with the given columns as ``{id, labels, properties}``."""
+    labels = labels_of(columns, prefix).alias("labels")
+    return F.struct(F.expr(f"{prefix}id AS id"), labels, properties.alias("properties"))
 
-def relationship(properties: Column) -> Column:
-    """An edge row as ``{id, type, startNodeId, endNodeId, properties}``."""
-    return _bare_relationship("").withField("properties", properties)
 
-
-def json_record(kind: str, types: Mapping[str, DataType]) -> Column:
-    """A vertex or edge row in its record form, with the given properties as JSON can hold them."""
-    fields = (json_safe(F.col(quoted(name)), found).alias(name) for name, found in types.items())
-    return (node if kind == "vertex" else relationship)(F.struct(*fields))
+def relationship(properties: Column | None, prefix: str = "") -> Column:
+    """An edge row as ``{id, type, startNodeId, endNodeId}``, with ``properties`` if given."""
+    bare = F.expr(
+        f"struct({prefix}id AS id, {prefix}type AS type,"
+        f" {prefix}start_id AS startNodeId, {prefix}end_id AS endNodeId)"
+    )
+    return bare if properties is None else bare.withField("properties", properties)
 
 
-def segment(edge: str, forward: bool = True) -> Column:
-    """One step of a path along the edge in the named struct column.
+def plain_properties(
+    types: Mapping[str, DataType], columns: Collection[str], prefix: str = ""
+) -> Column:
+    """A struct of the given properties' plain values; one that isn't a column is null."""
+    if not types:
+        # Spark's file formats refuse a struct without fields.
+        return F.create_map().cast("map<string,string>")
+    held = {n: F.col(prefix + quoted(n)) if n in columns else F.lit(None).cast(types[n]) for n in types}
+    return F.struct(*(plain_value(held[name], types[name]).alias(name) for name in types))
 
-    The segment's start and end follow the walk; its relationship keeps the stored direction.
-    """
-    start, end = ("start_id", "end_id") if forward else ("end_id", "start_id")
-    return F.struct(
-        F.expr(f"{quoted(edge)}.{start} AS start"),
-        _bare_relationship(f"{quoted(edge)}.").alias("relationship"),
-        F.expr(f"{quoted(edge)}.{end} AS `end`"),
-    )
 
-
-def _bare_relationship(prefix: str) -> Column:
-    return F.expr(
-        f"struct({prefix}id AS id, {prefix}type AS type,"
-        f" {prefix}start_id AS startNodeId, {prefix}end_id AS endNodeId)"
-    )
+def json_record(kind: str, types: Mapping[str, DataType], columns: Collection[str]) -> Column:
+    """A vertex or edge row in its record form, with the given properties as JSON can hold them."""
+    fields = (json_safe(F.col(quoted(name)), found).alias(name) for name, found in types.items())
+    properties = F.struct(*fields)
+    return node(properties, columns) if kind == "vertex" else relationship(properties)

@@ -16,20 +16,32 @@ JSON_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'",
 }
 
+# Spark's parser refuses valid JSON with about this many levels, or digits in one number.
+_PARSER_LIMIT = 990
+_LEVELS_KEPT = 100
+_TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"|[-0-9][-+.eE0-9]*+|.'
+_NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][-+]?[0-9]+)?\z"
+
 
 def with_object(rows: DataFrame, name: str, text: Column | str) -> DataFrame:
     """Add a VARIANT column that holds the text if it is a valid JSON object, and else null.
 
     Of a repeated member name the last value counts. That is a session setting in Spark, which
-    this function turns on and leaves on, as it is read only when the plan runs.
+    this function turns on and leaves on, as it is read only when the plan runs. An object that
+    is too deep for Spark's parser keeps its outer hundred levels.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = F.col(text) if isinstance(text, str) else text
     # Spark's parser stops after one value and overlooks what follows. So the text is parsed inside
     # a list, followed by its own hash, which comes second only if the text is exactly one value.
     seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    parsed = F.when(text.rlike(r"\A[ \t\r\n]*\{"), F.try_parse_json(sealed))
+
+    def parse(value: Column) -> Column:
+        sealed = F.concat(F.lit("["), value, F.lit(","), seal.cast("string"), F.lit("]"))
+        return F.try_parse_json(sealed)
+
+    second_try = F.when(_may_exceed_limits(text), parse(_within_limits(text)))
+    parsed = F.when(text.rlike(r"\A[ \t\r\n]*\{"), F.coalesce(parse(text), second_try))
     whole = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
     # Filters are not pushed through a generator, so a later one doesn't parse the text again.
     return (
@@ -39,6 +51,40 @@ def with_object(rows: DataFrame, name: str, text: Column | str) -> DataFrame:
     )
 
 
+def _may_exceed_limits(text: Column) -> Column:
+    return (F.octet_length(text) > _PARSER_LIMIT) & (
+        (F.regexp_count(text, F.lit(r"[\[{]")) > _PARSER_LIMIT)
+        | text.rlike(f"[-+.eE0-9]{{{_PARSER_LIMIT}}}")
+    )
+
+
+def _within_limits(text: Column) -> Column:
+    """Text that is just as valid, with long numbers rounded and the deepest levels emptied.
+
+    The fold keeps the text of every open container, innermost first.
+    """
+
+    def step(nest: Column, token: Column) -> Column:
+        def appended(level: int, more: Column) -> Column:
+            outer = F.slice(nest, level + 2, F.size(nest))
+            return F.concat(F.array(F.concat(nest[level], more)), outer)
+
+        rounded = F.replace(token.cast("double").cast("string"), F.lit("Infinity"), F.lit("1e999"))
+        closed = F.concat(nest[0], token)
+        emptied = F.when(F.try_parse_json(closed).isNull(), "invalid").otherwise("[]")
+        closed = F.when(F.size(nest) > _LEVELS_KEPT + 1, emptied).otherwise(closed)
+        return (
+            F.when(token.isin("[", "{"), F.concat(F.array(token), nest))
+            .when(token.isin("]", "}") & (F.size(nest) > 1), appended(1, closed))
+            .when((F.length(token) > _PARSER_LIMIT) & token.rlike(_NUMBER), appended(0, rounded))
+            .otherwise(appended(0, token))
+        )
+
+    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+    start = F.expr("CAST(array('') AS array<string>)")
+    return F.aggregate(tokens, start, step, lambda nest: F.when(F.size(nest) == 1, nest[0]))
+
+
 def member(value: Column | str, name: str) -> Column:
     """An object's member, or null if there is no such member or no object."""
     return F.try_variant_get(value, f"$.{name}", "variant")
@@ -88,15 +134,5 @@ def to_text(value: Column) -> Column:
     return F.to_json(value, JSON_OPTIONS)
 
 
-def value_text(value: Column) -> Column:
-    """Any value as JSON text, null included."""
-    return F.regexp_replace(to_text(F.array(value)), r"\A\[|\]\z", "")
-
-
-def wrapped(name: Column, text: Column) -> Column:
-    """The JSON object with one member, whose value is given as JSON text."""
-    return F.concat(F.lit("{"), value_text(name), F.lit(":"), text, F.lit("}"))
-
-
 def _only(value: Column | str, sql_type: str) -> Column:
     return F.when(F.schema_of_variant(value) == sql_type, F.try_variant_get(value, "$", sql_type))

@@ -31,9 +31,9 @@ def bucket(micros: str, width: int) -> Column:
     return F.expr(f"(({micros}) - pmod({micros}, {width}L)) div {width}L")
 
 
-def iso_text(timestamp: Column) -> Column:
-    """A timestamp as text like ``2025-01-31T08:05:09.120Z``, cut to milliseconds."""
+def iso_text(timestamp: Column, digits: int = 3) -> Column:
+    """A timestamp as text like ``2025-01-31T08:05:09.120Z``, cut to ``digits`` after the point."""
     plain = timestamp.cast("string")
     seconds = F.translate(F.substring_index(plain, ".", 1), " ", "T")
-    millis = F.rpad(F.split_part(plain, F.lit("."), F.lit(2)), 3, "0")
-    return F.concat(seconds, F.lit("."), millis, F.lit("Z"))
+    fraction = F.rpad(F.split_part(plain, F.lit("."), F.lit(2)), digits, "0")
+    return F.concat(seconds, F.lit("."), fraction, F.lit("Z"))

@@ -22,6 +22,7 @@ from edgewise.sources.mapping import (
     GraphMapping,
     MappingError,
     VertexSource,
+    with_labels,
 )
 from edgewise.sources.tables import Tables
 
@@ -34,7 +35,8 @@ class PropertyGraph:
     A vertex has ``id`` (``Label:key``), ``label`` and ``key``. An edge has ``id``
     (``TYPE:StartLabel:key``), ``type``, ``key`` and, for its two ends, their labels, keys (``src``
     and ``dst``) and ids. Properties are typed columns beside these, null where absent. Joins use
-    the keys; the text ids cost nothing unless a result shows them.
+    the keys; the text ids cost nothing unless a result shows them. A vertex whose labels come from
+    a column also has their sorted list, ``_labels``.
     """
 
     def __init__(self, mapping: GraphMapping, tables: Tables) -> None:
@@ -58,9 +60,29 @@ class PropertyGraph:
         rows = self._with_ids(sources, EDGE_COLUMNS, ids)
         return EdgeTraversal(self, rows, tuple(sources), _first_steps("E", ids, labels))
 
-    def match(self, name: str, label: str) -> Pattern:
-        """Start a pattern at the vertices of a label, bound to the variable ``name``."""
-        return Pattern.starting_at(self, name, label)
+    def match(self, name: str, label: str, repeats: bool = True) -> Pattern:
+        """Start a pattern at the vertices of a label, bound to the variable ``name``.
+
+        Without ``repeats``, an edge whose row was delivered several times matches only once.
+        """
+        return Pattern.starting_at(self, name, label, repeats)
+
+    def find(self, requests: DataFrame, sources: Sequence[ElementSource]) -> DataFrame:
+        """Each request with the element of the sources that its ``id`` names, repeats dropped."""
+        frames = []
+        for source in sources:
+            elements = self.table_rows(source)
+            if _repeats(source):
+                # Copies of an edge are dropped before they can multiply with the requests for it.
+                elements = self._listed(source, requests).dropDuplicates([source.key])
+            asked = self._keyed(source, requests).drop("id")
+            found = lookup(
+                asked.selectExpr("_key", "struct(* EXCEPT (_key)) AS _request"),
+                elements.selectExpr("*", f"{self._key(source)} AS _key"),
+                "_key",
+            )
+            frames.append(found.selectExpr("_request.*", *self.projection(source)))
+        return self.union(sources, requests.columns, frames)
 
     def vertices(self, *labels: str) -> DataFrame:
         """The vertices of the given labels, or of all."""
@@ -89,15 +111,16 @@ class PropertyGraph:
 
     def vertex_sources(self, *labels: str) -> list[VertexSource]:
         """The sources of the given labels, or of all."""
-        return [s for s in self.mapping.vertices if not labels or s.label in labels]
+        return with_labels(self.mapping.vertices, labels)
 
     def edge_sources(self, *types: str) -> list[EdgeSource]:
         """The sources of the given edge types, or of all. A type may have several."""
-        return [s for s in self.mapping.edges if not types or s.label in types]
+        return with_labels(self.mapping.edges, types)
 
     def source(self, label: str) -> ElementSource:
         """The one source of a vertex label or edge type."""
         found = [source for source in self.mapping.sources if source.label == label]
+        found = found or self.vertex_sources(label)
         if len(found) != 1:
             raise MappingError(f"{label} has {len(found)} sources in {self.mapping.name}, not one")
         return found[0]
@@ -110,7 +133,7 @@ class PropertyGraph:
 
     def distinct_frame(self, source: ElementSource) -> DataFrame:
         """The elements of one source, with the copies of a repeated row dropped."""
-        if source.kind == "vertex" or not source.repeats:
+        if not _repeats(source):
             return self.frame(source)
         rows = self.table_rows(source).dropDuplicates([source.key])
         return rows.selectExpr(*self.projection(source))
@@ -127,13 +150,17 @@ class PropertyGraph:
 
     def projection(self, source: ElementSource) -> list[str]:
         """The SQL expressions that turn a row of the source's table into an element."""
-        raw_key = quoted(source.key) if source.key else "NULL"
-        key = f"CAST({raw_key} AS {self._key_type(source)})"
+        key, label = self._key(source), f"'{source.label}'"
+        if source.label_column and source.kind == "edge":
+            label = quoted(source.label_column)
         columns = [
             f"concat('{source.id_prefix}', CAST({key} AS string)) AS id",
-            f"'{source.label}' AS {'label' if source.kind == 'vertex' else 'type'}",
+            f"{label} AS {'label' if source.kind == 'vertex' else 'type'}",
             f"{key} AS key",
         ]
+        if source.label_column and source.kind == "vertex":
+            own = f"array_compact(coalesce({quoted(source.label_column)}, array()))"
+            columns.append(f"sort_array(array_distinct({own})) AS _labels")
         if source.kind == "edge":
             for end, side, name in ((source.start, "start", "src"), (source.end, "end", "dst")):
                 end_key = f"CAST({quoted(end.column)} AS {self.mapping.key_type})"
@@ -217,6 +244,23 @@ class PropertyGraph:
         body = query.strip().removesuffix(";")
         return self.spark.sql(f"WITH {names} (\n{body}\n)", args=dict(parameters or {}))
 
+    def _key(self, source: ElementSource) -> str:
+        return f"CAST({quoted(source.key) if source.key else 'NULL'} AS {self._key_type(source)})"
+
+    def _keyed(self, source: ElementSource, rows: DataFrame) -> DataFrame:
+        """The rows whose ``id`` is exactly how the source writes some ``_key``.
+
+        A join on that key spares the source's table from computing and shuffling text ids.
+        """
+        text = f"substring(id, {len(source.id_prefix) + 1})"
+        keyed = rows.selectExpr("*", f"try_cast({text} AS {self._key_type(source)}) AS _key")
+        return keyed.where(f"id = concat('{source.id_prefix}', string(_key))")
+
+    def _listed(self, source: ElementSource, ids: DataFrame) -> DataFrame:
+        keys = self._keyed(source, ids.select("id")).select("_key").distinct()
+        is_listed = F.expr(f"{self._key(source)} = {reshuffled('_key')}")
+        return self.table_rows(source).join(keys, is_listed, "left_semi")
+
     def _key_type(self, source: ElementSource) -> str:
         if source.kind == "vertex":
             return self.mapping.key_type
@@ -231,8 +275,8 @@ class PropertyGraph:
         if ids is None:
             return self.union(sources, columns)
         if isinstance(ids, DataFrame):
-            wanted = ids.select("id").distinct()
-            return lookup(self.union(sources, columns), wanted, "id", "left_semi")
+            frames = [self._listed(s, ids).selectExpr(*self.projection(s)) for s in sources]
+            return self.union(sources, columns, frames)
         if isinstance(ids, str) or not ids:
             raise ValueError("give a non-empty list of ids, or none at all to scan every element")
         # A filter on the key column reaches the scan; one on the computed id would not.
@@ -248,6 +292,10 @@ class PropertyGraph:
         return [number for number in numbers if -(2**63) <= number < 2**63]
 
 
+def _repeats(source: ElementSource) -> bool:
+    return source.kind == "edge" and source.repeats
+
+
 def _one_row_per_key(rows: DataFrame, source: VertexSource) -> DataFrame:
     """The least row of each non-null key, so that the choice is the same in every run."""
     key, *others = map(quoted, dict.fromkeys(source.columns))

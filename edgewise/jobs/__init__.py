@@ -1,4 +1,4 @@
-"""Ready-made jobs on the film graph and the trade graph.
+"""Ready-made jobs on the film graph, the trade graph and the asset graph.
 
 A job takes a session and a source, which is a folder of Parquet tables or a database, and returns a
 DataFrame. One that writes tables also takes an ``output`` folder; without it they go to the shared

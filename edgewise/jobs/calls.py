@@ -2,22 +2,33 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edgewise.functions import json
 from edgewise.graph import PropertyGraph
 from edgewise.jobs.film_sql import EDGES, VERTICES, json_object
-from edgewise.operators import calls
+from edgewise.operators import answers, calls
 from edgewise.operators.queries import run_query
 from edgewise.plans.frames import union_all
+from edgewise.plans.scratch import stage
 from edgewise.plans.skew import lookup
 from edgewise.sources.films import CAPTION, film_graph
 from edgewise.sources.store import Output, Store, publish
 from edgewise.sources.tables import Source, open_tables, small_frame
-from edgewise.statements.bulk import answer_calls
 
 _CALLS = f"calls AS (SELECT DISTINCT *, {json_object('parameters')} AS given FROM query_calls)"
 
+# The forms of the calls that are answered with their records.
+_MOVIES_OF = "MATCH (p:Person {name: $name})-[:ACTED_IN]->(m:Movie) RETURN m.title"
+_CONTACTS_OF = r"g\.V\('([A-Za-z0-9:]+)'\)\.out\('CONNECTS_TO'\)\.limit\(([0-9]{1,9})\)"
+_RATED_AT_LEAST = (
+    r"MATCH \(m:Movie\) WHERE m\.rating >= ([0-9]+(?:\.[0-9]+)?)"
+    r" RETURN m\.title AS ([A-Za-z]+) LIMIT ([0-9]{1,9})"
+)
+
 
 def run_graph_query(
     spark: SparkSession,
@@ -79,23 +90,82 @@ GROUP BY ALL
 """
 
 
-def run_cypher_text(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
-    """Answer the logged Cypher calls, and return a result or error envelope for each.
+def answer_pattern_calls(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
+    """Answer every logged request for a named person's movies, and write JSON ``envelopes``.
 
-    ``statements.forms`` lists the statements that can be answered; any other gets the error type
-    'UnsupportedQuery'. ``statements.bulk.read_records`` reads the results' rows.
+    Names match as exact text, and each name's titles are gathered once however often it is asked
+    for. A call without the parameter fails without stopping the others.
     """
-    return _answer(film_graph(spark, source), "cypher", output)
-
+    started, graph = time.monotonic(), film_graph(spark, source)
+    logged = graph.tables["query_calls"].where("query_language = 'cypher'")
+    logged = logged.where(F.col("query_text") == _MOVIES_OF).select("call_id", "parameters")
+    name = json.member("given", "name")
+    requests = stage(
+        json.with_object(logged.distinct(), "given", "parameters").select(
+            "call_id", name.isNull().alias("failed"), json.as_string(name).alias("name")
+        )
+    )
+    named = graph.V(labels=["Person"]).having("name", requests).keep(who="name")
+    found = named.out("ACTED_IN").group("who", data="collect_list(struct(title AS `m.title`))")
+    titles = "if(failed, NULL, array_sort(coalesce(data.`m.title`, array())))"
+    rows = lookup(requests, found.withColumnRenamed("who", "name"), "name", "left").selectExpr(
+        "call_id", "failed", f"{titles} AS titles", f"bigint(array_size({titles})) AS row_count"
+    )
+    with Store(spark, output).commit() as draft:
+        rows = draft.replace("answers", rows)
+        outcomes = rows.selectExpr(
+            "call_id",
+            "transform(titles, title -> struct(title AS `m.title`)) AS data",
+            "row_count",
+            "if(failed, 'The parameter name is missing', NULL) AS error",
+            "if(failed, 'MissingParameter', NULL) AS error_type",
+        )
+        answers.write_envelopes(draft, outcomes, started)
+    return rows
+
+
+def answer_hop_calls(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
+    """Answer every logged request for some of a person's contacts, and write JSON ``envelopes``.
+
+    A call gets the links with the smallest keys, up to its own limit. A link counts once and only
+    if both people exist; an id that names nobody gives an empty result.
+    """
+    started, graph = time.monotonic(), film_graph(spark, source)
+    logged = graph.tables["query_calls"]
+    requests = stage(answers.calls_of_form(logged, "gremlin", _CONTACTS_OF, id="string", most="long"))
+    starts = graph.find(requests, graph.vertex_sources("Person"))
+    starts = stage(starts.selectExpr("call_id", "most", "key AS src"))
+    links = lookup(graph.edges("CONNECTS_TO"), starts.select("src").distinct(), "src", "left_semi")
+    people = graph.vertices("Person").selectExpr("key AS dst", "name")
+    matches = links.select("key", "src", "dst").distinct().join(people, "dst")
+    rows = answers.first_by_key(starts, matches, "src", order="key").selectExpr(
+        "call_id", "slot", "key AS link_id", "dst AS neighbour_id", "name", "row_count"
+    )
+    with Store(spark, output).commit() as draft:
+        rows = draft.replace("records", rows)
+        record = F.expr("struct(concat('Person:', neighbour_id) AS id, 'Person' AS label, name)")
+        answers.write_paged(draft, requests, rows.withColumn("record", record), started)
+    return rows
 
-def run_gremlin_text(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
-    """Answer the logged Gremlin calls, in the same way as ``run_cypher_text``."""
-    return _answer(film_graph(spark, source), "gremlin", output)
 
+def answer_range_calls(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
+    """Answer every logged request for movies rated at least so high, and write JSON ``envelopes``.
 
-def _answer(graph: PropertyGraph, language: str, output: Output) -> DataFrame:
-    with Store(graph.spark, output).commit() as draft:
-        return answer_calls(graph, graph.tables["query_calls"], language, draft)
+    A call gets the best-rated movies that reach its bound, up to its own limit, under the column
+    name that it chose. Null and NaN ratings reach no bound.
+    """
+    started, graph = time.monotonic(), film_graph(spark, source)
+    values = {"bound": "double", "column_name": "string", "most": "long"}
+    requests = answers.calls_of_form(graph.tables["query_calls"], "cypher", _RATED_AT_LEAST, **values)
+    movies = graph.vertices("Movie").selectExpr("key AS movie_id", "title", "rating")
+    rows = answers.first_at_least(requests, movies, "rating", order="movie_id").select(
+        "call_id", "slot", "column_name", "movie_id", "title", "rating", "row_count"
+    )
+    with Store(spark, output).commit() as draft:
+        rows = draft.replace("records", rows)
+        record = F.create_map("column_name", "title")
+        answers.write_paged(draft, requests, rows.withColumn("record", record), started)
+    return rows
 
 
 def screen_query_calls(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
@@ -140,8 +210,8 @@ def answer_traversal_calls(spark: SparkSession, source: Source, output: Output =
     """
     graph = film_graph(spark, source)
     searchable = ["city", "account_type", "genres"]
-    answers = calls.count_traversals(graph, graph.tables["query_calls"], searchable)
-    return publish(answers, output, "answers").drop("error", "error_type")
+    counted = calls.count_traversals(graph, graph.tables["query_calls"], searchable)
+    return publish(counted, output, "answers").drop("error", "error_type")
 
 
 ANSWER_TRAVERSAL_CALLS_SQL = rf"""
@@ -185,7 +255,7 @@ def vertices_by_ids(spark: SparkSession, source: Source) -> DataFrame:
     """
     graph = film_graph(spark, source)
     wanted = calls.requested_ids(graph.tables["query_calls"], "g.V(ids)")
-    return wanted.join(graph.vertices(), "id").selectExpr(
+    return graph.find(wanted, graph.mapping.vertices).selectExpr(
         "call_id", "id", "label", f"{CAPTION} AS caption"
     )
 
@@ -209,9 +279,9 @@ def edges_by_ids(spark: SparkSession, source: Source) -> DataFrame:
     """
     graph = film_graph(spark, source)
     wanted = calls.requested_ids(graph.tables["query_calls"], "g.E(ids)")
-    # Copies of an edge are dropped before they can multiply with the calls that ask for it.
-    edges = graph.E(wanted).project("id", edge_type="type", start_id="start_id", end_id="end_id")
-    return lookup(wanted, edges.distinct(), "id").select("call_id", *edges.columns)
+    return graph.find(wanted, graph.mapping.edges).selectExpr(
+        "call_id", "id", "type AS edge_type", "start_id", "end_id"
+    )
 
 
 EDGES_BY_IDS_SQL = f"""

@@ -7,9 +7,14 @@ from pyspark.sql import functions as F
 
 from edgewise.algorithms import communities, components, cores, triangles
 from edgewise.functions.text import fold_ascii
+from edgewise.graph import PropertyGraph
 from edgewise.jobs.film_sql import NEIGHBOURS
+from edgewise.operators import storage
 from edgewise.operators.topology import arcs_of, pairs_of, vertex_keys
+from edgewise.plans.frames import union_all
+from edgewise.plans.network import gather
 from edgewise.sources.films import film_graph
+from edgewise.sources.store import Output, Store
 from edgewise.sources.tables import Source
 
 
@@ -42,13 +47,47 @@ def alias_clusters(spark: SparkSession, source: Source, most_holders: int = 20)
     holders, such as 'guest', identifies nobody.
     """
     graph = film_graph(spark, source)
-    aliases = graph.V(labels=["Person"]).keep(holder="key").values("aliases")
-    holdings = aliases.project(id="holder", value=fold_ascii("value")).where("value != ''")
-    found = components.clusters_by_value(holdings, most_holders)
+    found = _same_owner(graph, most_holders)
     everyone = components.with_singletons(vertex_keys(graph, "Person"), found)
     return everyone.toDF("person_id", "cluster_id", "cluster_size")
 
 
+def _same_owner(graph: PropertyGraph, most_holders: int) -> DataFrame:
+    aliases = graph.V(labels=["Person"]).keep(holder="key").values("aliases")
+    holdings = aliases.project(id="holder", value=fold_ascii("value")).where("value != ''")
+    return components.clusters_by_value(holdings, most_holders)
+
+
+def merge_duplicate_vertices(
+    spark: SparkSession, source: Source, output: Output = None, most_holders: int = 20
+) -> DataFrame:
+    """Fuse the accounts of each of the ``alias_clusters`` into one person, and write that graph.
+
+    The person keeps the smallest key, all aliases and the first value of every other property.
+    Their edges move along, so links between two of their accounts become self-loops. The returned
+    counts are read from the written graph.
+    """
+    graph, store = film_graph(spark, source), Store(spark, output)
+    groups = _same_owner(graph, most_holders)
+    storage.fuse_vertices(graph, "Person", groups, store)
+
+    fused = storage.read_graph(spark, store.folder)
+    ends = "stack(2, src, 1, 0, int(src = dst), dst, 0, 1, 0) AS (id, links_out, links_in, self_loops)"
+    tallies = [
+        groups.selectExpr("component AS id", "1 AS members"),
+        fused.edges("ACTED_IN", "DIRECTED").selectExpr("src AS id", "1 AS credits"),
+        fused.edges("CONNECTS_TO").selectExpr(ends),
+    ]
+    counts = ["credits", "links_out", "links_in", "self_loops"]
+    totals = gather(union_all(tallies), **{name: f"sum({name})" for name in ("members", *counts)})
+    people = fused.vertices("Person").selectExpr("key AS id", "name", "age", "city", "aliases")
+    return (
+        people.join(totals, "id", "left")
+        .fillna({"members": 1} | dict.fromkeys(counts, 0))
+        .selectExpr("id AS person_id", "members", "name", "age", "city", "aliases", *counts)
+    )
+
+
 def label_propagation(spark: SparkSession, source: Source, iterations: int = 10) -> DataFrame:
     """Find communities by letting each person adopt the commonest label around them.
 

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
 from edgewise.graph import PropertyGraph
 from edgewise.jobs.film_sql import EDGES, VERTICES
 from edgewise.operators import summary
+from edgewise.operators.discovery import propose_mapping
 from edgewise.operators.status import check_status
 from edgewise.sources.films import FILMS, film_graph
 from edgewise.sources.mapping import EdgeSource, End, GraphMapping, VertexSource
@@ -26,6 +29,8 @@ EXTENDED_FILMS = replace(
     ],
 )
 
+ORDER_TABLES = ("region", "nation", "customer", "supplier", "part", "orders", "lineitem")
+
 
 def graph_summary(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Count the vertices and edges, in all and per label, and write a JSON ``summary``.
@@ -33,9 +38,10 @@ def graph_summary(spark: SparkSession, source: Source, output: Output = None) ->
     This is the first look at an unknown graph. Every edge row with two ends counts, repeated and
     dangling ones too. A null label marks a kind's total, which is there even for an empty graph.
     """
+    graph = film_graph(spark, source)
     with Store(spark, output).commit() as draft:
-        counts = draft.replace("counts", summary.summarise(film_graph(spark, source)))
-        draft.replace("summary", summary.summary_document(counts), "json")
+        counts = draft.replace("counts", summary.summarise(graph))
+        draft.replace("summary", summary.summary_document(graph, counts), "json")
     return counts
 
 
@@ -193,3 +199,21 @@ UNION ALL
 SELECT 'edge', edge_type, count(*) FROM edges WHERE src IS NOT NULL AND dst IS NOT NULL
 GROUP BY ROLLUP (edge_type)
 """
+
+
+def discover_graph_mapping(
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    tables: Sequence[str] = ORDER_TABLES,
+    least_found: str = "9/10",
+) -> DataFrame:
+    """Propose a graph over undeclared tables, and write its ``keys`` and candidate ``edges``.
+
+    Only the values of integer columns decide, never their names. A column may refer to another
+    table's key if that holds nearly all of its values; the key that it covers best is placed first.
+    """
+    keys, edges = propose_mapping(open_tables(spark, source), tables, Fraction(str(least_found)))
+    with Store(spark, output).commit() as draft:
+        draft.replace("keys", keys)
+        return draft.replace("edges", edges)

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgewise.functions.values import finite
-from edgewise.jobs.film_sql import GRAPH
+from edgewise.jobs.film_sql import CONTACTS, GRAPH
 from edgewise.jobs.storage import STABLE_EDGE_IDS_SQL
+from edgewise.operators.overlap import common_members
+from edgewise.operators.pattern import Pattern
 from edgewise.plans.frames import union_all
 from edgewise.sources.films import CAPTION, film_graph
 from edgewise.sources.tables import Source
@@ -49,10 +51,7 @@ def path_segments(spark: SparkSession, source: Source) -> DataFrame:
     Each path of zero, one or two edges is a list of segments. A segment follows the walk, while its
     relationship keeps the stored direction.
     """
-    actor = film_graph(spark, source).match("actor", "Person").where("actor.verified")
-    movie = actor.out("ACTED_IN", "movie")
-    director = movie.in_("DIRECTED", "director")
-    return union_all(pattern.paths() for pattern in (actor, movie, director))
+    return union_all(route.paths() for route in _routes_to_directors(spark, source))
 
 
 PATH_SEGMENTS_SQL = """
@@ -77,6 +76,21 @@ UNION ALL SELECT 'Person:' || person_id, 0, [] FROM people WHERE verified
 """
 
 
+def path_records(spark: SparkSession, source: Source) -> DataFrame:
+    """Return the paths of ``path_segments`` with whole nodes and relationships in place of ids.
+
+    A client can show such a path without any further lookup. Integers are exact, times are ISO
+    text, and a property that an element lacks is null.
+    """
+    return union_all(route.paths(whole=True) for route in _routes_to_directors(spark, source))
+
+
+def _routes_to_directors(spark: SparkSession, source: Source) -> list[Pattern]:
+    actor = film_graph(spark, source).match("actor", "Person").where("actor.verified")
+    movie = actor.out("ACTED_IN", "movie")
+    return [actor, movie, movie.in_("DIRECTED", "director")]
+
+
 def purchase_paths(spark: SparkSession, source: Source) -> DataFrame:
     """Return every path from a customer through an order to a part, with its edges' stable ids.
 
@@ -290,3 +304,48 @@ WITH matches AS (
 )
 SELECT 'all' AS variant, * FROM matches UNION ALL SELECT DISTINCT 'distinct', * FROM matches
 """
+
+
+def pattern_any_direction(spark: SparkSession, source: Source) -> DataFrame:
+    """Count, per movie, the ways in which two of its cast and crew are in contact.
+
+    A match is two different credits of either type and a link between their people, in either
+    direction. Credits and links are counted before they meet, so a large cast is never paired up.
+    """
+    person = film_graph(spark, source).match("a", "Person", repeats=False)
+    credits = person.out(["ACTED_IN", "DIRECTED"], "m").select("a.key AS owner", "m.key AS member")
+    contacts = person.both("CONNECTS_TO", "b").where("a.key <= b.key").select("a.key", "b.key")
+    pairs = contacts.toDF("owner_a", "owner_b").groupBy("owner_a", "owner_b")
+    shared = common_members(
+        pairs.agg(F.count("*").alias("links")), credits.groupBy("owner", "member").count()
+    )
+    # One person's credits pair up with each other, but not with themselves.
+    orderings = "count * if(owner_a = owner_b, count - 1, 2 * other_count)"
+    return (
+        shared.selectExpr("*", f"links * {orderings} AS matches")
+        .where("matches > 0")
+        .selectExpr("*", "posexplode(array(owner_a, owner_b)) AS (side, person)")
+        .groupBy(F.col("member").alias("movie_id"))
+        .agg(
+            F.expr("sum(matches * side) AS matches"),
+            F.expr("count(DISTINCT person) AS person_count"),
+            F.expr("sum(links * side) AS link_count"),
+        )
+    )
+
+
+PATTERN_ANY_DIRECTION_SQL = f"""
+WITH {CONTACTS}, credits AS (
+    SELECT 'acted' || credit_id AS credit, person_id, movie_id FROM acting_credits
+    UNION ALL SELECT 'directed' || credit_id, person_id, movie_id FROM directing_credits
+), either_way AS (
+    SELECT link_id, src_id AS a, dst_id AS b FROM contacts
+    UNION SELECT link_id, dst_id, src_id FROM contacts
+)
+SELECT movie_id, count(*) AS matches, count(DISTINCT a) AS person_count,
+       count(DISTINCT link_id) AS link_count
+FROM movies JOIN credits r USING (movie_id) JOIN credits s USING (movie_id)
+JOIN either_way ON a = r.person_id AND b = s.person_id
+WHERE r.credit <> s.credit
+GROUP BY movie_id
+"""

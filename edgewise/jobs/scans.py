@@ -125,7 +125,7 @@ def property_values(
 
     Nulls and absent properties give no row; an entry that a list holds twice gives two.
     """
-    listed = film_graph(spark, source).V().properties(*properties)
+    listed = film_graph(spark, source).V().properties(*properties).rows
     return listed.selectExpr("id", "property", "text_value AS property_value")
 
 
@@ -144,7 +144,7 @@ def property_listing(spark: SparkSession, source: Source) -> DataFrame:
     This long form has the same columns for any graph. Ratings are in ``double_value`` and
     everything else is text, with one row per non-null entry of a list.
     """
-    return film_graph(spark, source).V().properties()
+    return film_graph(spark, source).V().properties().rows
 
 
 PROPERTY_LISTING_SQL = f"""

@@ -18,12 +18,15 @@ _TABLES = {"vertex": "nodes", "edge": "relationships"}
 def export_json(graph: PropertyGraph, store: Store) -> None:
     """Write each element once, to the tables ``nodes`` and ``relationships``.
 
-    Every source has its own sub-folder, and its record schema is committed with the files.
+    Every source has its own sub-folder, and its record schema is committed with the files. Earlier
+    exports stay on disk. Another tool finds the current one without this library: the last JSON
+    file in ``_manifests`` has ``notes.folders``, the two folders relative to the output.
     """
     lines, sources = [], {}
     for source in graph.mapping.sources:
-        record = elements.json_record(source.kind, graph.property_types([source]))
-        records = graph.distinct_frame(source).select(record.alias("record"))
+        rows = graph.distinct_frame(source)
+        record = elements.json_record(source.kind, graph.property_types([source]), rows.columns)
+        records = rows.select(record.alias("record"))
         name, table = source.id_prefix.rstrip(":").replace(":", "-"), _TABLES[source.kind]
         sources[name] = {"table": table, "schema": records.schema["record"].dataType.jsonValue()}
         texts = records.select(json.to_text(F.col("record")).alias("value"))
@@ -32,6 +35,9 @@ def export_json(graph: PropertyGraph, store: Store) -> None:
         tables = dict.fromkeys(_TABLES.values(), ["value"])
         draft.split(union_all(lines), F.col("table"), tables, "text", partition_by=["source"])
         draft.notes["sources"] = sources
+        draft.notes["folders"] = {
+            table: draft.paths(table)[0].removeprefix(f"{store.folder}/") for table in tables
+        }
         for name in sources:
             Location(store.spark, _folder(draft, name)).make_folder()
 

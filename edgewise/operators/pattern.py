@@ -2,28 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import TYPE_CHECKING, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgewise.functions.elements import SEGMENTS_TYPE, segment
+from edgewise.functions import elements
 from edgewise.plans.frames import union_all
 from edgewise.plans.skew import lookup, reshuffled
-from edgewise.sources.mapping import EdgeSource, ElementSource, End, MappingError
+from edgewise.sources.mapping import EDGE_COLUMNS, EdgeSource, ElementSource, End, MappingError
 
 if TYPE_CHECKING:
     from edgewise.graph import PropertyGraph
 
 Extension = Callable[["Pattern"], "Pattern"]
+Types = str | Sequence[str]
 
 
-class _Hop(NamedTuple):
-    """A step along the edge bound to ``edge``, from its near end to its far end."""
+class _Way(NamedTuple):
+    """A source's edges, walked along their direction or against it."""
 
-    edge: str
     source: EdgeSource
     forward: bool
 
@@ -36,12 +36,27 @@ class _Hop(NamedTuple):
         return self.source.end if self.forward else self.source.start
 
     @property
-    def near_key(self) -> str:
-        return f"{self.edge}.{'src' if self.forward else 'dst'}"
+    def keys(self) -> tuple[str, str]:
+        return ("src", "dst") if self.forward else ("dst", "src")
+
+
+class _Hop(NamedTuple):
+    """A step from the vertex ``origin`` along ``edge`` to ``target``, in any of some ways."""
+
+    origin: str
+    edge: str
+    target: str
+    ways: tuple[_Way, ...]
+
+    @property
+    def sources(self) -> list[EdgeSource]:
+        return [way.source for way in self.ways]
 
     @property
-    def far_key(self) -> str:
-        return f"{self.edge}.{'dst' if self.forward else 'src'}"
+    def keys(self) -> list[str]:
+        """SQL for the keys at the near and at the far end."""
+        names = self.ways[0].keys if len(self.ways) == 1 else ("_near", "_far")
+        return [f"{self.edge}.{name}" for name in names]
 
 
 @dataclass(frozen=True, eq=False)
@@ -61,10 +76,12 @@ class Pattern:
     current: str
     hops: tuple[_Hop, ...] = ()
     begins_branch: bool = False
+    repeats: bool = True
 
     @classmethod
-    def starting_at(cls, graph: PropertyGraph, name: str, label: str) -> Pattern:
-        return cls(graph, _bind_vertex(graph, _variable(name), label), {name: label}, name)
+    def starting_at(cls, graph: PropertyGraph, name: str, label: str, repeats: bool) -> Pattern:
+        rows, labels = _bind_vertex(graph, _variable(name), label), {name: graph.source(label).label}
+        return cls(graph, rows, labels, name, repeats=repeats)
 
     def at(self, name: str) -> Pattern:
         """Go on from a vertex that was bound earlier."""
@@ -72,17 +89,21 @@ class Pattern:
             raise ValueError(f"no vertex is bound to {name}")
         return replace(self, current=name)
 
-    def out(self, edge_type: str, to: str, edge: str = "", label: str = "") -> Pattern:
-        """Follow an edge, bound to ``edge``, to the vertex ``to``.
+    def out(self, types: Types, to: str, edge: str = "", label: str = "") -> Pattern:
+        """Follow an edge of a type, or of any of several, bound to ``edge``, to the vertex ``to``.
 
         If ``to`` is bound already, the edge must lead back to it. ``label`` is needed only where
-        the type reaches several labels.
+        the types reach several labels.
         """
-        return self._hop(edge_type, True, to, edge, label)
+        return self._hop(types, [True], to, edge, label)
 
-    def in_(self, edge_type: str, to: str, edge: str = "", label: str = "") -> Pattern:
+    def in_(self, types: Types, to: str, edge: str = "", label: str = "") -> Pattern:
         """Like ``out``, against the direction of the edge."""
-        return self._hop(edge_type, False, to, edge, label)
+        return self._hop(types, [False], to, edge, label)
+
+    def both(self, types: Types, to: str, edge: str = "", label: str = "") -> Pattern:
+        """Like ``out``, in either direction. A self-loop matches once."""
+        return self._hop(types, [True, False], to, edge, label)
 
     def where(self, condition: Column | str) -> Pattern:
         """Keep the matches for which a condition on their variables is true."""
@@ -110,67 +131,113 @@ class Pattern:
         """One record per match, from columns or SQL expressions such as ``p.name AS actor``."""
         return self.rows.select(*(F.expr(c) if isinstance(c, str) else c for c in columns))
 
-    def paths(self) -> DataFrame:
-        """Each match of a pattern without branches as ``start_id``, ``hops`` and ``segments``."""
-        segments = F.array(*(segment(hop.edge, hop.forward) for hop in self.hops))
-        return self.select(
-            f"{next(iter(self.labels))}.id AS start_id",
-            f"{len(self.hops)} AS hops",
-            segments.cast(SEGMENTS_TYPE).alias("segments"),
+    def paths(self, whole: bool = False) -> DataFrame:
+        """Each match of a pattern without branches as ``start_id``, ``hops`` and ``segments``.
+
+        A segment's start and end follow the walk; its relationship keeps the stored direction. A
+        ``whole`` path has nodes and relationships with their labels and properties in the place of
+        ids, and the node ``start``, which is all there is of a path without segments.
+        """
+        fields = {field.name: field.dataType.names for field in self.rows.schema}
+        mapping = self.graph.mapping
+
+        def properties(name: str, sources: Sequence[ElementSource]) -> Column:
+            types = self.graph.property_types(sources)
+            return elements.plain_properties(types, fields[name], f"{name}.")
+
+        def vertex(name: str) -> Column:
+            if not whole:
+                return F.col(f"{name}.id")
+            return elements.node(properties(name, mapping.vertices), fields[name], f"{name}.")
+
+        def segment(origin: str, edge: str, target: str) -> Column:
+            held = properties(edge, mapping.edges) if whole else None
+            relationship = elements.relationship(held, f"{edge}.").alias("relationship")
+            return F.struct(vertex(origin).alias("start"), relationship, vertex(target).alias("end"))
+
+        # A list without segments still needs their type, which a segment of nulls supplies.
+        start, fields["_no_edge"] = next(iter(self.labels)), []
+        no_edge = F.struct(*(F.lit(None).cast("string").alias(name) for name in EDGE_COLUMNS))
+        steps = [hop[:3] for hop in self.hops] or [(start, "_no_edge", start)]
+        segments = F.array(*(segment(*step) for step in steps))
+        return self.rows.withColumn("_no_edge", no_edge).select(
+            vertex(start).alias("start" if whole else "start_id"),
+            F.lit(len(self.hops)).alias("hops"),
+            (segments if self.hops else F.slice(segments, 1, 0)).alias("segments"),
         )
 
-    def paths_along(self, edge_type: str, fewest: int, most: int) -> DataFrame:
-        """``paths`` for every way to go on along ``fewest`` to ``most`` edges of a type."""
+    def paths_along(self, types: Types, fewest: int, most: int, whole: bool = False) -> DataFrame:
+        """``paths`` for every way to go on along ``fewest`` to ``most`` edges of the types."""
         if not 0 <= fewest <= most:
             raise ValueError(f"no path has {fewest} to {most} edges")
         patterns = [self]
         for _ in range(most):
             last = patterns[-1]
-            patterns.append(last.out(edge_type, f"_vertex{len(last.hops)}"))
-        return union_all(pattern.paths() for pattern in patterns[fewest:])
+            patterns.append(last.out(types, f"_vertex{len(last.hops)}"))
+        return union_all(pattern.paths(whole) for pattern in patterns[fewest:])
 
-    def _hop(self, edge_type: str, forward: bool, to: str, edge: str, label: str) -> Pattern:
+    def _hop(self, types: Types, directions: list[bool], to: str, edge: str, label: str) -> Pattern:
         edge = _variable(edge) if edge else f"_edge{len(self.hops)}_{_variable(to)}"
         edges = [hop.edge for hop in self.hops]
         if edge in (_variable(to), *self.labels, *edges) or to in edges:
             raise ValueError("an edge needs a variable of its own")
-        hop = self._fitting_hop(edge_type, forward, edge, label or self.labels.get(to, ""))
-        rows = self._joined(hop, to)
+        reached = self.graph.source(label).label if label else self.labels.get(to, "")
+        hop = _Hop(self.current, edge, to, self._fitting_ways(types, directions, reached))
+        reached = hop.ways[0].far.label
+        rows = self._joined(hop, label or reached)
         for earlier in self.hops:
-            if earlier.source is hop.source:
-                if hop.source.key is None:
-                    raise MappingError(f"{edge_type} needs a key to be used twice in a pattern")
-                rows = rows.where(f"{edge}.key != {earlier.edge}.key")
-        return Pattern(self.graph, rows, {**self.labels, to: hop.far.label}, to, (*self.hops, hop))
-
-    def _fitting_hop(self, edge_type: str, forward: bool, edge: str, label: str) -> _Hop:
+            used = {source.id_prefix for source in earlier.sources}
+            if shared := [source for source in hop.sources if source.id_prefix in used]:
+                if not all(source.key for source in shared):
+                    raise MappingError(f"{types} needs a key to be used twice in a pattern")
+                name = "key" if len({*used, *(s.id_prefix for s in hop.sources)}) == 1 else "id"
+                rows = rows.where(f"{edge}.{name} IS DISTINCT FROM {earlier.edge}.{name}")
+        labels = {**self.labels, to: reached}
+        return Pattern(self.graph, rows, labels, to, (*self.hops, hop), repeats=self.repeats)
+
+    def _fitting_ways(self, types: Types, directions: list[bool], label: str) -> tuple[_Way, ...]:
         here = self.labels[self.current]
-        hops = (_Hop(edge, source, forward) for source in self.graph.edge_sources(edge_type))
-        fitting = [hop for hop in hops if hop.near.label == here and label in ("", hop.far.label)]
-        if len(fitting) != 1:
-            way = "from" if forward else "to"
-            raise MappingError(f"{len(fitting)} sources of {edge_type} lead {way} {here}, not one")
-        return fitting[0]
-
-    def _joined(self, hop: _Hop, to: str) -> DataFrame:
+        sources = self.graph.edge_sources(*([types] if isinstance(types, str) else types))
+        ways = (_Way(source, forward) for source in sources for forward in directions)
+        fitting = tuple(w for w in ways if w.near.label == here and label in ("", w.far.label))
+        reached = {way.far.label for way in fitting}
+        if len(reached) != 1:
+            raise MappingError(f"{types} leads from {here} to {len(reached)} labels, not to one")
+        return fitting
+
+    def _joined(self, hop: _Hop, label: str) -> DataFrame:
         """An edge that is a foreign key in the row of one of its vertices needs no join."""
+        (near_key, far_key), to = hop.keys, hop.target
         here = reshuffled(f"{self.current}.key") if self.hops else f"{self.current}.key"
-        leaves = F.expr(f"{hop.near_key} = {here}")
-        arrives = F.expr(f"{hop.far_key} = {to}.key")
-        target = None if to in self.labels else _bind_vertex(self.graph, to, hop.far.label)
-        in_current = _embedded_name(self.graph, self.current, hop.source, hop.near)
-        in_target = _embedded_name(self.graph, to, hop.source, hop.far)
+        leaves, arrives = F.expr(f"{near_key} = {here}"), F.expr(f"{far_key} = {to}.key")
+        target = None if to in self.labels else _bind_vertex(self.graph, to, label)
+        way, *others = hop.ways
+        in_current = None if others else _embedded_name(self.graph, hop.origin, way.source, way.near)
+        in_target = None if others else _embedded_name(self.graph, to, way.source, way.far)
         if self.begins_branch:
-            anchor = f"struct({hop.near_key} AS key) AS {self.current}"
-            rows = _bind_edge(self.graph, hop.edge, hop.source).selectExpr("*", anchor)
+            anchor = f"struct({near_key} AS key) AS {self.current}"
+            rows = self._edges(hop).selectExpr("*", anchor)
         elif in_current in self.rows.columns:
             rows = self.rows.withColumn(hop.edge, F.col(in_current))
         elif target is not None and in_target in target.columns:
             return self.rows.join(target.withColumn(hop.edge, F.col(in_target)), leaves)
         else:
-            rows = self.rows.join(_bind_edge(self.graph, hop.edge, hop.source), leaves)
+            rows = self.rows.join(self._edges(hop), leaves)
         return rows.where(arrives) if target is None else rows.join(target, arrives)
 
+    def _edges(self, hop: _Hop) -> DataFrame:
+        """The edges that a hop can take, as the column that it binds."""
+        frame = self.graph.frame if self.repeats else self.graph.distinct_frame
+        if len(hop.ways) == 1:
+            return frame(hop.sources[0]).selectExpr(f"struct(*) AS {hop.edge}")
+        sources, frames = list(dict.fromkeys(hop.sources)), []
+        for source in sources:
+            keys = [way.keys for way in hop.ways if way.source is source]
+            ends = ", ".join(f"struct({near} AS _near, {far} AS _far)" for near, far in keys)
+            walks = f"inline(slice(array({ends}), 1, if(src = dst, 1, 2)))"
+            frames.append(frame(source).selectExpr("*", walks))
+        return self.graph.union(sources, (), frames).selectExpr(f"struct(*) AS {hop.edge}")
+
     def _branch(self, extend: Extension) -> Pattern:
         """Match an extension on its own. It starts at its first edge, without a vertex scan."""
         anchor = {self.current: self.labels[self.current]}
@@ -202,14 +269,10 @@ def _struct(graph: PropertyGraph, source: ElementSource, name: str) -> str:
     return f"struct({', '.join(graph.projection(source))}) AS {name}"
 
 
-def _bind_edge(graph: PropertyGraph, name: str, source: EdgeSource) -> DataFrame:
-    return graph.table_rows(source).selectExpr(_struct(graph, source, name))
-
-
 def _bind_vertex(graph: PropertyGraph, name: str, label: str) -> DataFrame:
     """A label's vertices as the column ``name``, beside the edges that their rows hold."""
     vertex = graph.source(label)
-    own_end = End(label, vertex.key)
+    own_end = End(vertex.label, vertex.key)
     columns = [_struct(graph, vertex, name)]
     for edge in graph.mapping.edges:
         same_rows = (edge.table, edge.where) == (vertex.table, vertex.where) and not vertex.distinct

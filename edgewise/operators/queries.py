@@ -15,13 +15,10 @@ from pyspark.sql import functions as F
 
 from edgewise.functions.values import json_safe
 from edgewise.graph import PropertyGraph
-from edgewise.operators.calls import screen
 from edgewise.operators.traversal import EdgeTraversal, Traversal, VertexTraversal
 from edgewise.plans.scratch import write_measured
 from edgewise.sources.store import Draft, Output, Store
 from edgewise.sources.tables import small_frame
-from edgewise.statements import single
-from edgewise.statements.forms import RefusedQuery, request_of
 
 Query = str | Callable[..., DataFrame | Traversal]
 
@@ -54,23 +51,17 @@ def run_query(
     query: Query,
     parameters: Mapping[str, Any] | None = None,
     output: Output = None,
-    language: str = "sql",
 ) -> QueryResult:
     """Run a query and write the JSON tables ``data`` and ``metadata``. A failure is not raised.
 
     The query is a function of the graph and the parameters that returns a DataFrame or a traversal,
-    or it is text: SQL over the graph's views with ``:name`` parameters, or with a ``language`` of
-    'cypher' or 'gremlin' one of ``statements.forms``, whose rows are JSON in the column ``value``.
+    or it is SQL over the graph's views with ``:name`` parameters.
     The executors write the rows and count them on the way, so a result may be of any size.
     """
     with Store(graph.spark, output).commit() as draft:
         started = time.monotonic()
         try:
-            if language == "sql":
-                data, outcome = _deliver(draft, _rows_of(graph, query, parameters or {}))
-            else:
-                records = _records_of(graph, query, parameters or {}, language)
-                data, outcome = _deliver(draft, records, "text")
+            data, outcome = _deliver(draft, _rows_of(graph, query, parameters or {}))
         except Exception as error:
             data, outcome = _deliver(draft, small_frame(graph.spark, [], "value string"))
             outcome |= {"error": error_message(error), "error_type": error_type(error)}
@@ -88,8 +79,6 @@ def error_message(error: Exception) -> str:
 
 def error_type(error: Exception) -> str:
     """Spark's error condition, such as ``PATH_NOT_FOUND``, or else the exception's class."""
-    if isinstance(error, RefusedQuery):
-        return error.error_type
     if isinstance(error, Py4JJavaError):
         return _root_cause(error).getClass().getSimpleName()
     condition = error.getCondition() if isinstance(error, PySparkException) else None
@@ -112,21 +101,9 @@ def _rows_of(graph: PropertyGraph, query: Query, parameters: Mapping[str, Any])
     return result.rows if isinstance(result, Traversal) else result
 
 
-def _records_of(
-    graph: PropertyGraph, text: str, parameters: Mapping[str, Any], language: str
-) -> DataFrame:
-    schema = "query_language string, query_text string, parameters string"
-    call = screen(small_frame(graph.spark, [(language, text, None)], schema)).first()
-    if call["error"]:
-        raise RefusedQuery(call["error"], call["error_type"])
-    return single.answer(graph, request_of(language, text, parameters))
-
-
-def _deliver(
-    draft: Draft, rows: DataFrame, file_format: str = "json"
-) -> tuple[DataFrame, dict[str, Any]]:
+def _deliver(draft: Draft, rows: DataFrame) -> tuple[DataFrame, dict[str, Any]]:
     # Columns are taken by position, which leaves it to the writer to refuse a repeated name.
     numbered = rows.toDF(*(f"c{index}" for index in range(len(rows.columns))))
     safe = numbered.select(*(json_safe(F.col(f.name), f.dataType) for f in numbered.schema))
-    write = partial(draft.replace, "data", file_format=file_format)
+    write = partial(draft.replace, "data", file_format="json")
     return write_measured(safe.toDF(*rows.columns), write, {"row_count": "count(1)"})

@@ -7,11 +7,12 @@ from dataclasses import asdict, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from edgewise.graph import PropertyGraph
 from edgewise.operators.summary import element_counts
 from edgewise.plans.frames import quoted, union_all
+from edgewise.plans.skew import lookup
 from edgewise.sources.mapping import (
     EDGE_COLUMNS,
     EdgeSource,
@@ -124,6 +125,53 @@ def detach_delete(graph: PropertyGraph, condition: Column | str, store: Store) -
     )
 
 
+def fuse_vertices(graph: PropertyGraph, label: str, groups: DataFrame, store: Store) -> None:
+    """Write the graph with the label's vertices fused by ``component``, for each ``id`` listed.
+
+    A fused vertex has the distinct entries of its members' lists, and of any other property their
+    first value by key. Edges whose two vertices exist move along, once each, and the others go.
+    """
+    source = graph.source(label)
+    vertices = graph.frame(source).join(groups.toDF("key", "_group"), "key", "left")
+    alone, merged = {}, []
+    for name, data_type in graph.property_types([source]).items():
+        held = F.col(quoted(name))
+        if isinstance(data_type, ArrayType):
+            alone[name] = _as_set(F.coalesce(held, F.array()))
+            merged.append(_as_set(F.flatten(F.collect_set(held))).alias(name))
+        else:
+            merged.append(F.min_by(held, F.when(held.isNotNull(), F.col("key"))).alias(name))
+    fused = (
+        vertices.where("_group IS NOT NULL")
+        .groupBy("_group", "label")
+        .agg(F.min_by("id", "key").alias("id"), F.min("key").alias("key"), *merged)
+    )
+    others = [graph.frame(other) for other in graph.mapping.vertices if other is not source]
+    everyone = union_all([vertices.where("_group IS NULL").withColumns(alone), fused, *others])
+
+    moves = vertices.selectExpr("key", "coalesce(_group, key) AS _new")
+    frames = [_moved_edges(graph, edges, label, moves) for edges in graph.mapping.edges]
+    with store.commit() as draft:
+        _write_vertices(draft, graph, everyone.drop("_group"), repeats=False)
+        _write_edges(draft, graph, frames)
+
+
+def _as_set(entries: Column) -> Column:
+    return F.sort_array(F.array_distinct(F.array_compact(entries)))
+
+
+def _moved_edges(graph: PropertyGraph, source: EdgeSource, label: str, moves: DataFrame) -> DataFrame:
+    edges = graph.distinct_frame(source)
+    for end, key, text_id in ((source.start, "src", "start_id"), (source.end, "dst", "end_id")):
+        if end.label == label:
+            new_id = F.concat(F.lit(f"{label}:"), "_new")
+            edges = lookup(edges, moves.withColumnRenamed("key", key), key)
+            edges = edges.withColumns({key: F.col("_new"), text_id: new_id}).drop("_new")
+        else:
+            edges = edges.join(graph.vertices(end.label).selectExpr(f"key {key}"), key, "left_semi")
+    return edges.select(*map(quoted, graph.frame(source).columns))
+
+
 def _filter_ends(edges: DataFrame, source: EdgeSource, vertices: DataFrame, how: str) -> DataFrame:
     kept = edges
     for end, column in ((source.start, "src"), (source.end, "dst")):
@@ -146,6 +194,8 @@ def _write_edges(draft: Draft, graph: PropertyGraph, frames: list[DataFrame]) ->
 
 def _stored_mapping(mapping: GraphMapping, repeats: bool) -> GraphMapping:
     """The same graph, declared over the two written tables."""
+    if any(source.label_column for source in mapping.sources):
+        raise MappingError("only a graph with declared labels can be stored by label")
     vertices = [
         VertexSource(s.label, "vertices", "key", list(s.properties), f"label = '{s.label}'")
         for s in mapping.vertices

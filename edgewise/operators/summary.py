@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from edgewise.functions.values import type_name
 from edgewise.graph import PropertyGraph
-from edgewise.plans.frames import quoted, union_all
+from edgewise.plans.frames import literal, quoted, union_all
 from edgewise.sources.mapping import EdgeSource, ElementSource
 from edgewise.sources.tables import small_frame
 
@@ -25,19 +25,32 @@ def element_counts(graph: PropertyGraph, sources: Sequence[ElementSource] = ())
 
 
 def summarise(graph: PropertyGraph) -> DataFrame:
-    """Elements per non-empty label and edge type, and each kind's total under a null label."""
-    kinds = [("vertex", "", 0), ("edge", "", 0)]
+    """Elements per non-empty label and edge type, and each kind's total under a null label.
+
+    A vertex with several labels counts under each of them, and once in the total.
+    """
+    kinds = [("vertex", None, 0), ("edge", None, 0)]
+    by_column = [source for source in graph.mapping.sources if source.label_column]
+    declared = F.when(~F.col("label").isin([source.label for source in by_column]), F.col("label"))
+    under = F.explode(F.array_distinct(F.array(F.lit(None), declared)))
+    counts = [
+        small_frame(graph.spark, kinds, "kind string, label string, elements bigint"),
+        element_counts(graph).withColumn("label", under),
+    ]
+    for source in by_column:
+        label = "explode(_labels)" if source.kind == "vertex" else "type"
+        held = graph.frame(source).selectExpr(f"'{source.kind}' kind", f"{label} label", "1L elements")
+        counts.append(held.where("label IS NOT NULL"))
     return (
-        element_counts(graph)
-        .union(small_frame(graph.spark, kinds, "kind string, label string, elements bigint"))
-        .groupingSets([["kind"], ["kind", "label"]], "kind", "label")
+        union_all(counts)
+        .groupBy("kind", "label")
         .agg(F.sum("elements").alias("elements"))
         .where("label IS NULL OR elements > 0")
     )
 
 
-def summary_document(summary: DataFrame) -> DataFrame:
-    """A summary as one nested record."""
+def summary_document(graph: PropertyGraph, summary: DataFrame) -> DataFrame:
+    """A graph's summary as one nested record, which also says what was counted."""
 
     def total(kind: str) -> str:
         return f"coalesce(sum(elements) FILTER (WHERE kind = '{kind}' AND label IS NULL), 0)"
@@ -47,6 +60,8 @@ def summary_document(summary: DataFrame) -> DataFrame:
         return f"sort_array({entries} FILTER (WHERE kind = '{kind}' AND label IS NOT NULL))"
 
     return summary.selectExpr(
+        f"{literal(f'{graph.mapping.name} in {graph.tables.name}')} AS source",
+        "'property graph over tables' AS graphType",
         f"{total('vertex')} AS totalNodes",
         f"{total('edge')} AS totalRelationships",
         f"{listed('vertex', 'label')} AS nodeLabels",

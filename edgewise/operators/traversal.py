@@ -17,7 +17,7 @@ from pyspark.sql.types import ArrayType, DataType, NullType
 
 from edgewise.functions import elements, values
 from edgewise.plans.frames import quoted, union_all
-from edgewise.plans.skew import reshuffled
+from edgewise.plans.skew import lookup, reshuffled
 from edgewise.sources.mapping import EDGE_COLUMNS, VERTEX_COLUMNS, ElementSource
 
 if TYPE_CHECKING:
@@ -120,6 +120,10 @@ class Traversal:
         """Columns that tell results apart, if fewer than all will do."""
         return []
 
+    def _values(self, steps: tuple[str, ...], value: str) -> ValueTraversal:
+        rows = self.rows.selectExpr(f"{value} AS value", *self.kept).where("value IS NOT NULL")
+        return ValueTraversal(self.graph, rows, (), steps, self.kept)
+
     def _then(self, step: str, rows: DataFrame, *arguments: object) -> Self:
         return replace(self, rows=rows, steps=self._steps(step, *arguments))
 
@@ -153,6 +157,25 @@ class ValueTraversal(Traversal):
         return self.rows.selectExpr("avg(value) AS value")
 
 
+class PropertyTraversal(Traversal):
+    """A stream of properties: the element's ``id``, the ``property`` and its ``value_type``.
+
+    Floating-point values are in ``double_value``, all others in ``text_value``.
+    """
+
+    def has_key(self, *names: str) -> Self:
+        """Keep the properties with one of the names."""
+        return self._then("has_key", self.rows.where(F.col("property").isin(*names)), *names)
+
+    def key(self) -> ValueTraversal:
+        """Each property's name."""
+        return self._values(self._steps("key"), "property")
+
+    def value(self) -> ValueTraversal:
+        """Each property's value, as text."""
+        return self._values(self._steps("value"), "coalesce(text_value, string(double_value))")
+
+
 class ElementTraversal(Traversal):
     """Steps that vertices and edges share."""
 
@@ -160,8 +183,11 @@ class ElementTraversal(Traversal):
 
     def has_label(self, *labels: str) -> Self:
         """Keep the elements with one of the labels. An unknown label matches nothing."""
-        rows = self.rows.where(F.col(self._label_column).isin(*labels))
-        sources = tuple(source for source in self.sources if source.label in labels)
+        labelled = F.col(self._label_column).isin(*labels)
+        if "_labels" in self.rows.columns:
+            labelled |= F.arrays_overlap("_labels", F.lit(list(labels)))
+        rows = self.rows.where(labelled)
+        sources = tuple(s for s in self.sources if s.label in labels or s.label_column)
         return replace(self._then("has_label", rows, *labels), sources=sources)
 
     def has(self, name: str, value: object) -> Self:
@@ -178,6 +204,11 @@ class ElementTraversal(Traversal):
         matches = values.holds_any(F.col(quoted(name)), self._property_type(name), wanted)
         return self._then("has_any", self.rows.where(matches), name, wanted)
 
+    def having(self, name: str, wanted: DataFrame) -> Self:
+        """Keep the elements whose single-valued property is in that column of a DataFrame."""
+        rows = lookup(self.rows, wanted.select(quoted(name)).distinct(), name, "left_semi")
+        return self._then("having", rows.select(*map(quoted, self.rows.columns)), name)
+
     def compare(self, name: str, comparison: str, value: object) -> Self:
         """Like ``has``, for the comparisons =, <, <=, >, >= and 'contains'."""
         passes = values.compares(F.col(quoted(name)), self._property_type(name), comparison, value)
@@ -196,7 +227,9 @@ class ElementTraversal(Traversal):
         return self._values(self._steps("id"), "id")
 
     def label(self) -> ValueTraversal:
-        """Each vertex's label or edge's type."""
+        """Each edge's type, or each label of each vertex."""
+        if "_labels" in self.rows.columns:
+            return self._values(self._steps("label"), "explode(coalesce(_labels, array(label)))")
         return self._values(self._steps("label"), self._label_column)
 
     def values(self, name: str) -> ValueTraversal:
@@ -211,15 +244,13 @@ class ElementTraversal(Traversal):
         """The ``count`` of each ``value`` of the label or of a property."""
         return (self.label() if by == "label" else self.values(by)).group_count()
 
-    def properties(self, *names: str) -> DataFrame:
-        """One row per element, property and value, of the named properties or of all.
-
-        Floating-point values are in ``double_value``, all others in ``text_value``.
-        """
+    def properties(self, *names: str) -> PropertyTraversal:
+        """One result per element, property and value, of the named properties or of all."""
         types = {n: t for n, t in self._property_types().items() if not names or n in names}
         entries = F.concat(F.array().cast(_LISTING_TYPE), *starmap(_listing, types.items()))
         listed = self.rows.select(*self.kept, "id", F.inline(entries))
-        return listed.where("text_value IS NOT NULL OR double_value IS NOT NULL")
+        rows = listed.where("text_value IS NOT NULL OR double_value IS NOT NULL")
+        return PropertyTraversal(self.graph, rows, (), self._steps("properties", *names), self.kept)
 
     def value_map(self, *names: str) -> DataFrame:
         """Each element's id and the named properties, or all of them, as columns."""
@@ -230,11 +261,7 @@ class ElementTraversal(Traversal):
 
     def _plain_properties(self, names: tuple[str, ...]) -> Column:
         types = self._property_types()
-        plain = {n: values.plain_value(F.col(quoted(n)), types[n]) for n in names or types}
-        if not plain:
-            # Spark's file formats refuse a struct without fields.
-            return F.create_map().cast("map<string,string>")
-        return F.struct(*(value.alias(name) for name, value in plain.items()))
+        return elements.plain_properties({n: types[n] for n in names or types}, self.rows.columns)
 
     def _property_types(self) -> dict[str, DataType]:
         return self.graph.property_types(self.sources)
@@ -245,10 +272,6 @@ class ElementTraversal(Traversal):
     def _is_present(self, name: str) -> str:
         return f"{quoted(name)} IS NOT NULL" if name in self._property_types() else "false"
 
-    def _values(self, steps: tuple[str, ...], value: str) -> ValueTraversal:
-        rows = self.rows.selectExpr(f"{value} AS value", *self.kept).where("value IS NOT NULL")
-        return ValueTraversal(self.graph, rows, (), steps, self.kept)
-
 
 class VertexTraversal(ElementTraversal):
     """A stream of vertices."""
@@ -257,7 +280,7 @@ class VertexTraversal(ElementTraversal):
 
     def elements(self, *names: str) -> DataFrame:
         """Whole vertices as ``id``, ``labels`` and a struct of the named or all ``properties``."""
-        node = elements.node(self._plain_properties(names))
+        node = elements.node(self._plain_properties(names), self.rows.columns)
         return self.rows.select(node.alias("node")).select("node.*")
 
     def out_e(self, *types: str) -> EdgeTraversal:

@@ -16,3 +16,8 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def quoted(name: str) -> str:
     """A column or view name as a SQL identifier."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def literal(text: str) -> str:
+    """Any text as a SQL value, whatever the session's rules for escapes."""
+    return f"string(X'{text.encode().hex()}')"

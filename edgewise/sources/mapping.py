@@ -5,9 +5,11 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import ClassVar, NamedTuple
 
+from edgewise.plans.frames import literal, quoted
+
 Properties = Mapping[str, str] | Sequence[str]
 
 # The columns that every vertex and every edge has, which no property may be named after.
@@ -32,6 +34,9 @@ class VertexSource:
 
     ``properties`` lists columns, or maps property names to columns. ``where`` is a SQL condition
     that chooses the rows. With ``distinct``, rows may share a key and are one vertex then.
+
+    ``label_column`` names a list of each vertex's own labels, of which it may have several or
+    none. ``label`` then only names the source as a whole, and begins its ids.
     """
 
     kind: ClassVar[str] = "vertex"
@@ -42,6 +47,7 @@ class VertexSource:
     properties: Properties = ()
     where: str | None = None
     distinct: bool = False
+    label_column: str | None = None
 
     def __post_init__(self) -> None:
         self.properties = _checked(self.label, self.properties, VERTEX_COLUMNS)
@@ -52,7 +58,7 @@ class VertexSource:
 
     @property
     def columns(self) -> list[str]:
-        return [self.key, *self.properties.values()]
+        return [*filter(None, (self.key, self.label_column)), *self.properties.values()]
 
 
 @dataclass(eq=False)
@@ -61,6 +67,7 @@ class EdgeSource:
 
     A row with a null end is no edge. Edges of a table without ``key`` have no id. With
     ``repeats``, the table is delivered at least once: rows with the same key are exact copies.
+    ``label_column`` names each edge's own type, in the way that it does for vertices.
     """
 
     kind: ClassVar[str] = "edge"
@@ -73,6 +80,7 @@ class EdgeSource:
     properties: Properties = ()
     where: str | None = None
     repeats: bool = False
+    label_column: str | None = None
 
     def __post_init__(self) -> None:
         self.start, self.end = End(*self.start), End(*self.end)
@@ -86,13 +94,27 @@ class EdgeSource:
 
     @property
     def columns(self) -> list[str]:
-        keys = [self.key] if self.key else []
+        keys = filter(None, (self.key, self.label_column))
         return [*keys, self.start.column, self.end.column, *self.properties.values()]
 
 
 ElementSource = VertexSource | EdgeSource
 
 
+def with_labels[S: ElementSource](sources: Sequence[S], labels: Sequence[str]) -> list[S]:
+    """The sources, or the parts of them, that hold any of the labels; without labels, all."""
+    chosen = []
+    for source in sources:
+        if not labels or source.label in labels:
+            chosen.append(source)
+        elif source.label_column:
+            held, wanted = quoted(source.label_column), ", ".join(map(literal, labels))
+            held = held if source.kind == "vertex" else f"array({held})"
+            where = f"({source.where or 'true'}) AND arrays_overlap({held}, array({wanted}))"
+            chosen.append(replace(source, where=where))
+    return chosen
+
+
 @dataclass(frozen=True)
 class GraphMapping:
     """A whole graph's sources. Vertex keys of every label are read as ``key_type``."""
