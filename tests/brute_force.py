@@ -7,6 +7,7 @@ asserts what must hold for a job that has more than one right answer.
 import heapq
 import json
 import math
+import re
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import datetime
@@ -432,22 +433,6 @@ def check_limit_vertices(data, rows):
         assert row.taken == len(rows)
 
 
-def check_envelopes(data, rows, language):
-    calls = {call.call_id for call in data.query_calls if call.query_language == language}
-    assert sorted(row.call_id for row in rows) == sorted(calls)
-    for row in rows:
-        assert (row.error is None) == (row.error_type is None) == (row.result_id is not None)
-        assert row.row_count == 0 or row.error is None
-
-
-def check_run_cypher_text(data, rows):
-    check_envelopes(data, rows, "cypher")
-
-
-def check_run_gremlin_text(data, rows):
-    check_envelopes(data, rows, "gremlin")
-
-
 def check_source_status(data, rows):
     assert {row.source: (row.kind, row.row_count) for row in rows} == {
         "Person": ("vertex", len(data.people)),
@@ -610,3 +595,165 @@ def check_predict_links(data, rows):
     candidates = {(a, c) for a, b in old if a % 5 == 0 for c in successors[b] if a != c} - old
     assert sorted(row[:3] for row in rows) == sorted((*pair, pair in later) for pair in candidates)
     assert all(0 <= row.score <= 1 for row in rows)
+
+
+def logged(data, language, form):
+    """Each call of a language whose whole text has the form, once, with the form's groups."""
+    calls = {call.call_id: call for call in data.query_calls if call.query_language == language}
+    matches = ((call, re.fullmatch(form, call.query_text or "")) for call in calls.values())
+    return [(call, *match.groups()) for call, match in matches if match]
+
+
+def answer_pattern_calls(data):
+    text = "MATCH (p:Person {name: $name})-[:ACTED_IN]->(m:Movie) RETURN m.title"
+    titles = {movie.movie_id: movie.title for movie in data.movies}
+    for (call,) in logged(data, "cypher", re.escape(text)):
+        given = parse(call.parameters or "")
+        if not isinstance(given, dict) or "name" not in given:
+            yield call.call_id, True, None, None
+            continue
+        people = {p.person_id for p in data.people if p.name is not None and p.name == given["name"]}
+        credits = (c for c in data.acting_credits if c.person_id in people and c.movie_id in titles)
+        found = sorted((titles[c.movie_id] for c in credits), key=lambda t: (t is None, t or ""))
+        yield call.call_id, False, found, len(found)
+
+
+def answer_hop_calls(data):
+    names = {person.person_id: person.name for person in data.people}
+    links = sorted({(k.link_id, k.src_id, k.dst_id) for k in data.links})
+    form = r"g\.V\('([A-Za-z0-9:]+)'\)\.out\('CONNECTS_TO'\)\.limit\(([0-9]{1,9})\)"
+    for call, start, most in logged(data, "gremlin", form):
+        own = [(k, b) for k, a, b in links if f"Person:{a}" == start and {a, b} <= data.ids]
+        for slot, (link, other) in enumerate(own[: int(most)], 1):
+            yield call.call_id, slot, link, other, names[other], min(len(own), int(most))
+
+
+def answer_range_calls(data):
+    form = (
+        r"MATCH \(m:Movie\) WHERE m\.rating >= (\d+|\d+\.\d+) "
+        r"RETURN m\.title AS ([A-Za-z]+) LIMIT (\d{1,9})"
+    )
+    for call, bound, name, most in logged(data, "cypher", form):
+        rated = [m for m in data.movies if m.rating is not None and m.rating >= float(bound)]
+        best = sorted(rated, key=lambda m: (-m.rating, m.movie_id))[: int(most)]
+        for slot, movie in enumerate(best, 1):
+            yield call.call_id, slot, name, movie.movie_id, movie.title, movie.rating, len(best)
+
+
+def discover_graph_mapping(data):
+    columns = defaultdict(list)
+    for table in "region nation customer supplier part orders lineitem".split():
+        for row in getattr(data, table):
+            for name, value in vars(row).items():
+                columns[table, f"{table}.{name}"].append(value)
+    columns = {name: values for name, values in columns.items() if int in set(map(type, values))}
+    keys = {name: set(v) for name, v in columns.items() if len(set(v) - {None}) == len(v)}
+    for (table, name), values in columns.items():
+        filled = [value for value in values if value is not None]
+        distinct, candidates = set(filled), []
+        for (owner, key), held in keys.items():
+            found, edges = len(distinct & held), sum(value in held for value in filled)
+            if owner != table and 10 * found >= 9 * len(distinct):
+                candidates.append((key, len(distinct), found, edges, len(filled) - edges))
+                candidates[-1] += (found / len(held),)
+        for place, candidate in enumerate(sorted(candidates, key=lambda c: (-c[-1], c[0])), 1):
+            yield name, *candidate, place
+
+
+def shown(field, value):
+    """A field of the asset graph as a list of texts and as a number, one of them None."""
+    if field == "labels":
+        return sorted(set(value or ()) - {None}) or None, None
+    if field == "score" or value is None:
+        return None, value
+    if isinstance(value, datetime):
+        value = value.isoformat(timespec="microseconds") + "Z"
+    return value if isinstance(value, list) else [str(value)], None
+
+
+def graph_diff(data):
+    for kind, table in (("vertex", "vertices"), ("edge", "edges")):
+        before, after = (
+            {getattr(row, f"{kind}_id"): without(row, f"{kind}_id") for row in getattr(data, name)}
+            for name in (f"{table}_before", f"{table}_after")
+        )
+        for key in before.keys() ^ after.keys():
+            yield kind, key, None, "added" if key in after else "removed", None, None, None, None
+        for key, fields in (before | after).items():
+            for field in fields:
+                old, new = (shown(field, rows.get(key, {}).get(field)) for rows in (before, after))
+                if old != new and repr(old) != repr(new):
+                    absent = (None, None)
+                    change = "added" if old == absent else "removed" if new == absent else "changed"
+                    yield kind, key, field, change, old[0], new[0], old[1], new[1]
+
+
+def merge_duplicate_vertices(data):
+    group = {person: cluster for person, cluster, _ in alias_clusters(data)}
+    movies = {movie.movie_id for movie in data.movies}
+    credits = [*data.acting_credits, *data.directing_credits]
+    credited = Counter(group.get(credit.person_id) for credit in credits if credit.movie_id in movies)
+    moved = {k.link_id: (group.get(k.src_id), group.get(k.dst_id)) for k in data.links}
+    links = [ends for ends in moved.values() if None not in ends]
+    members = defaultdict(list)
+    for person in sorted(data.people, key=lambda person: person.person_id):
+        members[group[person.person_id]].append(person)
+    for key, people in members.items():
+        held = ([getattr(person, name) for person in people] for name in ("name", "age", "city"))
+        firsts = [next((value for value in values if value is not None), None) for values in held]
+        aliases = sorted({alias for person in people for alias in person.aliases or ()} - {None})
+        degrees = (sum(ends[side] == key for ends in links) for side in (0, 1))
+        yield key, len(people), *firsts, aliases, credited[key], *degrees, links.count((key, key))
+
+
+def minimum_spanning_forest(data):
+    weighted = (k for k in data.contacts if k.weight is not None)
+    trees, forest = {person: {person} for person in data.ids}, []
+    for weight, key, a, b in sorted({(k.weight, k.link_id, k.src_id, k.dst_id) for k in weighted}):
+        if b not in trees[a]:
+            joined = trees[a] | trees[b]
+            trees |= dict.fromkeys(joined, joined)
+            forest.append((key, a, b, weight))
+    for link in forest:
+        tree = trees[link[1]]
+        yield *link, min(tree), sum(other[3] for other in forest if other[1] in tree)
+
+
+def losses(neighbours):
+    """What taking out each vertex does, found by doing it."""
+    for vertex, around in neighbours.items():
+        rest = {other: reached - {vertex} for other, reached in neighbours.items()}
+        pieces = []
+        for start in around:
+            if not any(start in piece for piece in pieces):
+                pieces.append(reachable(rest, start))
+        sizes = sorted(map(len, pieces))
+        bridges = sorted(min(piece & around) for piece in pieces if len(piece & around) == 1)
+        yield vertex, len(pieces), sum(sizes[:-1]), bridges
+
+
+def single_points_of_failure(data):
+    return losses(data.neighbours)
+
+
+def check_path_records(data, rows):
+    def assert_whole(element, properties):
+        times = {n: v for n, v in properties.items() if isinstance(v, datetime)}
+        expected = properties | {n: v.isoformat(timespec="milliseconds") + "Z" for n, v in times.items()}
+        held = element.properties.asDict()
+        assert repr(held) == repr(dict.fromkeys(held) | expected)
+
+    edges = {e[0]: e for e in data.edges if {e[2], e[3]} <= data.vertices.keys()}
+    starts = {f"Person:{key}" for key in data.verified}
+    roles = [e for e in edges.values() if e[1] == "ACTED_IN" and e[2] in starts]
+    directed = [e for e in edges.values() if e[1] == "DIRECTED"]
+    expected = [*zip(starts), *((e[2], e[0]) for e in roles)]
+    expected += [(e[2], e[0], d[0]) for e in roles for d in directed if d[3] == e[3]]
+    walked = [(row.start.id, *(step.relationship.id for step in row.segments)) for row in rows]
+    assert sorted(walked) == sorted(expected)
+    for row in rows:
+        for node in (row.start, *(end for step in row.segments for end in (step.start, step.end))):
+            assert node.labels == [node.id.partition(":")[0]]
+            assert_whole(node, data.vertices[node.id])
+        for step in row.segments:
+            assert_whole(step.relationship, edges[step.relationship.id][4])

@@ -113,7 +113,9 @@ class Dice(random.Random):
 def generate(seed):
     """Each table as a list of tuples in the order of its columns."""
     dice = Dice(seed)
-    return _film_tables(dice) | _service_tables(dice) | _trade_tables(dice)
+    tables = _film_tables(dice) | _service_tables(dice) | _trade_tables(dice) | _asset_tables(dice)
+    tables["query_calls"] += _calls_for_records(dice)
+    return tables
 
 
 def write(tables, folder, like):
@@ -290,3 +292,41 @@ def _trade_tables(dice):
         "lineitem": dice.with_copies(lines),
         "events": dice.with_copies(events),
     }
+
+
+def _calls_for_records(dice):
+    movies_of = "MATCH (p:Person {name: $name})-[:ACTED_IN]->(m:Movie) RETURN m.title"
+    requests = [("cypher", movies_of, json.dumps({"name": n})) for n in [*NAMES, None, 7, "' OR 1"]]
+    for most in ("0", "1", "003", "999999999", "1234567890"):
+        requests += [
+            ("gremlin", f"g.V('{start}').out('CONNECTS_TO').limit({most})", None)
+            for start in ("Person:1", "Person:2", "Person:202", "Person:01", "person:2", "Movie:1")
+        ]
+        requests += [
+            ("cypher", f"MATCH (m:Movie) WHERE m.rating >= {x} RETURN m.title AS {c} LIMIT {most}", "")
+            for x, c in (("0", "t"), ("7", "LIMIT"), ("6.250", "title"), ("9" * 400, "x"), ("7.", "x"))
+        ]
+    return dice.with_copies([(k, 1, START, *request) for k, request in enumerate(requests, 5000)])
+
+
+def _asset_tables(dice):
+    def vertex():
+        labels = dice.some(["Account", "Account", "account", "Audited", "", None])
+        numbers = dice.pick([-1, 2**53, 2**53 + 1]), dice.pick([0.0, -0.0, NAN, INFINITY, 1.5])
+        texts = dice.pick(NAMES), dice.pick("ab")
+        return labels, *texts, *numbers, dice.maybe(dice.time()), dice.some(["x", "y", None], 2)
+
+    def edge():
+        ends = dice.skewed(range(60)), dice.skewed(range(60))
+        return dice.pick(["OWNS", "owns", ""]), *ends, dice.pick([1, 2]), dice.pick(NAMES)
+
+    tables = {}
+    for name, make, count in (("vertices", vertex, 60), ("edges", edge, 150)):
+        before = [(key, *make()) for key in range(count)]
+        edited = [
+            (key, *(new if dice.random() < 0.2 else old for old, new in zip(fields, make())))
+            for key, *fields in before
+        ]
+        blank = (count, *[None] * len(make()))
+        tables |= {f"{name}_before": [*before[5:], blank], f"{name}_after": edited[:-5]}
+    return tables

@@ -8,9 +8,11 @@ from itertools import combinations, pairwise, permutations
 import pytest
 
 from edgewise.algorithms import (
+    centrality,
     communities,
     components,
     cores,
+    forests,
     path_counts,
     paths,
     sampling,
@@ -20,6 +22,7 @@ from edgewise.algorithms import (
 from edgewise.algorithms.hierarchy import find_roots
 from edgewise.learning.embeddings import embed_vertices
 from edgewise.operators import overlap, recommend
+from edgewise.plans import network, skew
 from edgewise.plans.skew import HOT_ROWS_SETTING
 from edgewise.session import scoped_settings
 from edgewise.sources.tables import small_frame
@@ -76,7 +79,8 @@ def test_strong_components_of_cycles_that_lead_into_each_other(spark):
     "name", ["shortest_path_lengths", "weighted_shortest_paths", "earliest_arrival"]
 )
 def test_a_search_may_set_settled_vertices_aside_at_any_step(spark, odd_dir, monkeypatch, name):
-    monkeypatch.setattr(paths, "_STEPS_BEFORE_SHRINKING", 1)
+    monkeypatch.setattr(paths, "_SETTLED_SHARE", 0)
+    monkeypatch.setattr(paths, "_WASTEFUL_STEPS", 1)
     run_and_verify(spark, name, odd_dir)
 
 
@@ -94,8 +98,8 @@ def test_core_numbers_around_a_clique_and_a_star(spark):
     assert_same_rows(cores.core_numbers(arc_frame(spark, pairs)), expected)
 
 
-@pytest.mark.parametrize("hub_bound", [0.2, 1000])
-def test_trail_counts_with_and_without_hubs(spark, hub_bound):
+@pytest.mark.parametrize("hub_walks", [14, None])
+def test_trail_counts_with_and_without_hubs(spark, hub_walks):
     edges = random_edges(1, vertices=25, count=70)
     ends = defaultdict(list)
     for hops in (1, 2, 3):
@@ -103,12 +107,12 @@ def test_trail_counts_with_and_without_hubs(spark, hub_bound):
             if all(a[1] == b[0] for a, b in pairwise(trail)):
                 ends[trail[0][0], hops].append(trail[-1][1])
     arcs = arc_frame(spark, edges).groupBy("src", "dst").count().toDF("src", "dst", "ways")
-    counts = path_counts.trail_counts(arcs, id_frame(spark, range(25)), hub_bound)
+    counts = path_counts.trail_counts(arcs, id_frame(spark, range(25)), hub_walks)
     assert_same_rows(counts, [(*key, len(last), len(set(last))) for key, last in ends.items()])
 
 
-@pytest.mark.parametrize(("most", "hub_bound"), [(1, 0.2), (3, 1000), (4, 0.2)])
-def test_pair_distances_with_and_without_hubs(spark, most, hub_bound):
+@pytest.mark.parametrize(("most", "hub_walks"), [(1, 12), (3, None), (4, 12)])
+def test_pair_distances_with_and_without_hubs(spark, most, hub_walks):
     arcs = simple_arcs(random_edges(2, vertices=30, count=70))
     expected = {pair: (None, 0) for pair in permutations(range(30), 2)}
     walks = [[v] for v in range(30)]
@@ -118,7 +122,7 @@ def test_pair_distances_with_and_without_hubs(spark, most, hub_bound):
             if expected.get(pair) == (None, 0):
                 expected[pair] = (hops, ways)
     pairs = arc_frame(spark, expected).toDF("origin", "goal")
-    found = path_counts.pair_distances(arc_frame(spark, arcs), pairs, most, hub_bound)
+    found = path_counts.pair_distances(arc_frame(spark, arcs), pairs, most, hub_walks)
     assert_same_rows(found, [(*pair, *result) for pair, result in expected.items()])
 
 
@@ -137,7 +141,7 @@ def test_recommendations_do_not_depend_on_what_counts_as_a_hub(spark, hot_rows):
 
 @pytest.mark.parametrize("bound", [Fraction(1, 5), Fraction(2, 3), Fraction(1)])
 def test_similar_sets_at_other_bounds(spark, bound, monkeypatch):
-    monkeypatch.setattr(overlap, "_BLOCK_OWNERS", 3)
+    monkeypatch.setattr(skew, "_BLOCK_ROWS", 3)
     dice = random.Random(4)
     sets = [set(dice.sample(range(9), dice.randint(1, 7))) for _ in range(50)]
     rows = [(owner, member) for owner, members in enumerate(sets) for member in members]
@@ -156,10 +160,10 @@ def test_a_member_that_everyone_holds_pairs_nobody_up(spark):
     assert_same_rows(shared, [(a, a + 1, m) for a in range(0, 3000, 2) for m in (-1, a // 2)])
 
 
-def test_triangles_are_estimated_from_a_sample_when_there_are_many(spark, monkeypatch):
-    monkeypatch.setattr(triangles, "_FIRST_SAMPLE_PAIRS", 500)
+def test_triangles_are_estimated_from_a_sample_when_there_are_many(spark):
     pairs = [pair for low in range(0, 30_000, 10) for pair in combinations(range(low, low + 10), 2)]
-    estimate = triangles.estimate_triangles(arc_frame(spark, pairs)).first().triangle_estimate
+    estimated = triangles.estimate_triangles(arc_frame(spark, pairs), first_sample=500)
+    estimate = estimated.first().triangle_estimate
     assert estimate != 360_000 and estimate == pytest.approx(360_000, rel=0.1)
 
 
@@ -192,3 +196,55 @@ def test_random_results_depend_on_the_seed_and_nothing_else(spark, draw):
     first = draw(arc_frame(spark, pairs), 1).collect()
     assert_same_rows(draw(arc_frame(spark, pairs[::-1]).repartition(3), 1), first)
     assert sorted(draw(arc_frame(spark, pairs), 2).collect()) != sorted(first)
+
+
+@pytest.fixture
+def checkpoints(monkeypatch):
+    """The number of rows in each superstep's checkpoint."""
+    sizes, checkpoint = [], network.checkpoint
+
+    def counting(rows, **metrics):
+        saved = checkpoint(rows, **metrics, _size="count(1)")
+        sizes.append(saved.metrics.pop("_size"))
+        return saved
+
+    monkeypatch.setattr(network, "checkpoint", counting)
+    return sizes
+
+
+def with_chains(edges):
+    """Adds a dead-end chain of 500, a chain that comes back, a lone chain and a lone ring."""
+    walks = [[2, *range(1000, 1500)], [0, *range(2000, 2040), 0], range(3000, 3030)]
+    return [*edges, *(arc for walk in [*walks, [4000, 4001, 4002, 4000]] for arc in pairwise(walk))]
+
+
+def test_a_long_chain_costs_core_numbers_only_a_few_supersteps(spark, checkpoints):
+    pairs = simple_pairs(with_chains(random_edges(6, vertices=200, count=900)))
+    neighbours = brute_force.undirected({end for pair in pairs for end in pair}, pairs)
+    expected = [(v, len(neighbours[v]), core) for v, core in brute_force.peel(neighbours).items()]
+    assert_same_rows(cores.core_numbers(arc_frame(spark, pairs)), expected)
+    assert len(checkpoints) < 20
+
+
+def test_a_long_chain_costs_strong_components_only_a_few_supersteps(spark, checkpoints):
+    tree = [(5000 + child // 3, 5000 + child) for child in range(1, 400)]
+    arcs = simple_arcs(with_chains([*random_edges(7, vertices=40, count=120), *tree]))
+    vertices = {end for arc in arcs for end in arc}
+    found = components.strong_components(arc_frame(spark, arcs))
+    expected = brute_force.sized(brute_force.strong_labels(brute_force.adjacency(vertices, arcs)))
+    assert_same_rows(components.with_singletons(id_frame(spark, vertices), found), expected)
+    assert len(checkpoints) < 30 and sum(size > 200 for size in checkpoints) == 1
+
+
+def test_betweenness_writes_each_level_once(spark, checkpoints):
+    arcs = [*((0, v) for v in range(100, 1100)), *((v, 1) for v in range(100, 1100))]
+    found = centrality.landmark_betweenness(arc_frame(spark, [*arcs, *pairwise(range(1, 18))]), [0])
+    expected = [(0, 0.0, 0), *((v, 17 / 1000, 1) for v in range(100, 1100))]
+    assert_same_rows(found, expected + [(v, 17.0 - v, 1) for v in range(1, 18)])
+    assert sum(checkpoints) < 4 * len(expected)
+
+
+def test_cut_vertices_of_a_sparse_graph_with_long_chains(spark):
+    pairs = simple_pairs(with_chains(random_edges(8, vertices=300, count=330)))
+    neighbours = brute_force.undirected({end for pair in pairs for end in pair}, pairs)
+    assert_same_rows(forests.cut_vertices(arc_frame(spark, pairs)), brute_force.losses(neighbours))

@@ -1,12 +1,13 @@
 """What the jobs write besides the rows that they return."""
 
+import json
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from edgewise import Folder, MappingError, Store, cli
-from edgewise.operators import documents
+from edgewise.operators import answers, documents
 from edgewise.operators.json_export import read_export
 from edgewise.operators.storage import read_graph
 from edgewise.operators.summary import structure
@@ -31,6 +32,7 @@ def test_summary_document(run):
     rows, store = run("graph_summary")
     counts = {(row.kind, row.label): row.elements for row in rows}
     (summary,) = json_lines(store, "summary")
+    assert summary["source"].startswith("films in /") and summary["graphType"]
     assert summary["totalNodes"] == counts["vertex", None]
     assert summary["nodeLabels"] == [
         {"label": label, "count": counts["vertex", label]} for label in ("Movie", "Person")
@@ -95,13 +97,16 @@ def test_a_subgraph_is_self_contained_and_has_all_properties(spark, run, odd_dir
     assert {row.dangling for row in structure(part).collect()} == {0}
 
 
-def test_a_second_export_takes_the_place_of_the_first(run, odd_dir):
+def test_another_tool_reads_each_element_once_after_a_second_export(run, odd_dir, tmp_path):
     run("export_graph_json")
-    _, store = run("export_graph_json")
+    run("export_graph_json")
+    folders = json.loads(max(tmp_path.glob("_manifests/*.json")).read_text())["notes"]["folders"]
     records = element_records(Data(odd_dir)).values()
     for table, member in (("nodes", "labels"), ("relationships", "type")):
         expected = (record for record in records if member in record)
-        assert sorted(map(canonical, json_lines(store, table))) == sorted(map(canonical, expected))
+        files = (tmp_path / folders[table]).rglob("part-*")
+        lines = [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
+        assert sorted(map(canonical, lines)) == sorted(map(canonical, expected))
 
 
 def test_an_export_reads_back_with_its_types(spark, run, odd_dir):
@@ -164,3 +169,49 @@ def test_the_command_line_lists_and_runs_jobs(spark, odd_dir, tmp_path, capsys):
     assert Store(spark, tmp_path).read("result").count() == 3
     with pytest.raises(SystemExit):
         cli.main(["limit_vertices", str(odd_dir), "--set", "colour=red"])
+
+
+def test_envelopes_of_movies_by_name(run):
+    rows, store = run("answer_pattern_calls")
+    envelopes = {line["call_id"]: line for line in json_lines(store, "envelopes")}
+    assert len(envelopes) == len(rows) and {row.failed for row in rows} == {True, False}
+    for row in rows:
+        data, metadata = envelopes[row.call_id]["data"], envelopes[row.call_id]["metadata"]
+        assert data == [{"m.title": title} for title in row.titles or ()]
+        assert metadata["row_count"] == len(data) and metadata["execution_time"] > 0
+        assert bool(metadata["error"]) == bool(metadata["error_type"]) == row.failed
+
+
+@pytest.mark.parametrize(
+    ("name", "record"),
+    [
+        ("answer_range_calls", lambda r: {r.column_name: r.title}),
+        ("answer_hop_calls", lambda r: dict(id=f"Person:{r.neighbour_id}", label="Person", name=r.name)),
+    ],
+)
+def test_long_answers_go_on_in_pages_and_empty_ones_have_envelopes(run, monkeypatch, name, record):
+    monkeypatch.setattr(answers, "PAGE_RECORDS", 4)
+    rows, store = run(name)
+    envelopes = json_lines(store, "envelopes")
+    pages = [*envelopes, *sorted(json_lines(store, "continuations"), key=lambda line: line["page"])]
+    for envelope in envelopes:
+        own = [record(row) for row in sorted(rows) if row.call_id == envelope["call_id"]]
+        assert [r for p in pages if p["call_id"] == envelope["call_id"] for r in p["data"]] == own
+        assert envelope["metadata"]["row_count"] == len(own)
+    assert len({row.call_id for row in rows}) < len(envelopes) < len(pages)
+
+
+def test_a_fused_graph_keeps_its_edges_properties_and_has_no_dangling_end(spark, run, odd_dir):
+    fused = read_graph(spark, run("merge_duplicate_vertices")[1].folder)
+    ends = ["src", "dst", "start_id", "end_id"]
+    assert fused.edges().drop(*ends).exceptAll(film_graph(spark, odd_dir).edges().drop(*ends)).isEmpty()
+    assert {row.dangling for row in structure(fused).collect()} == {0}
+
+
+def test_the_summary_of_overlapping_labels_counts_each_element_once(run):
+    rows, store = run("multi_label_overlap")
+    (summary,) = json_lines(store, "summary")
+    sizes = {row.label_a: row.vertices_a for row in rows if row.label_a is not None}
+    assert {entry["label"]: entry["count"] for entry in summary["nodeLabels"]} == sizes
+    assert (summary["totalNodes"], summary["totalRelationships"]) == rows[0][-2:]
+    assert [entry["type"] for entry in summary["relationshipTypes"]] == ["", "OWNS", "owns"]

@@ -2,6 +2,7 @@ import pytest
 
 from edgewise import MappingError
 from tests.helpers import assert_same_rows, column
+from tests.tiny_graph import BIG
 
 
 def test_no_edge_is_used_twice_in_a_match(tiny):
@@ -69,3 +70,44 @@ def test_mistakes_are_reported_when_the_pattern_is_built(tiny):
         people.out("KNOWS", "q", edge="p")
     with pytest.raises(ValueError):
         people.out("KNOWS", "q").exists(lambda q: q.out("KNOWS", "p"))
+
+
+def test_an_undirected_hop_meets_parallel_edges_each_and_a_self_loop_once(tiny):
+    hops = tiny.match("a", "Person").both("KNOWS", "b", "e").where("a.key IN (2, 4)")
+    expected = [(2, 10, 1), (2, 10, 1), (2, 11, 1), (2, 12, 3), (4, 14, 3), (4, 15, 4)]
+    assert_same_rows(hops.select("a.key", "e.key", "b.key"), expected)
+
+
+def test_repeated_rows_can_match_once_and_an_edge_is_not_walked_back(tiny):
+    there = tiny.match("a", "Person", repeats=False).both("KNOWS", "b", "there")
+    both = there.both("KNOWS", "a", "back").select("a.key", "there.key", "back.key")
+    assert_same_rows(both, [(1, 10, 11), (1, 11, 10), (2, 10, 11), (2, 11, 10)])
+
+
+def test_a_hop_over_several_types_must_reach_one_label(tiny):
+    person = tiny.match("a", "Person").where("a.key = 3")
+    assert column(person.out(["KNOWS", "LIVES_IN"], "b", label="City").select("b.name")) == ["Rome"]
+    with pytest.raises(MappingError):
+        person.out(["KNOWS", "LIVES_IN"], "b")
+
+
+def test_whole_paths_hold_labels_and_exact_properties(tiny):
+    def node(vertex_id, **held):
+        properties = dict.fromkeys("name age tags score joined active".split()) | held
+        return {"id": vertex_id, "labels": [vertex_id.split(":")[0]], "properties": properties}
+
+    def edge(edge_id, start, end, since):
+        ends = {"startNodeId": start["id"], "endNodeId": end["id"]}
+        return {"id": edge_id, "type": edge_id.split(":")[0], **ends, "properties": {"since": since}}
+
+    four = node("Person:4", age=BIG, tags=["b"], score=2.5, active=True)
+    three, rome = node("Person:3", name="Cy 'o"), node("City:2", name="Rome")
+    backward = {"start": four, "relationship": edge("KNOWS:Person:14", three, four, 2022), "end": three}
+    onward = {"start": three, "relationship": edge("LIVES_IN:Person:3", three, rome, None), "end": rome}
+    start = tiny.match("a", "Person").where("a.key = 4")
+    walk = start.in_("KNOWS", "b").out("LIVES_IN", "c")
+    paths = start.paths(whole=True).union(walk.paths(whole=True)).orderBy("hops")
+    assert [row.asDict(recursive=True) for row in paths.collect()] == [
+        {"start": four, "hops": 0, "segments": []},
+        {"start": four, "hops": 2, "segments": [backward, onward]},
+    ]

@@ -10,12 +10,16 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from edgewise.algorithms import path_counts
+from edgewise.learning import links
+from edgewise.operators import recommend
 from edgewise.operators.bucketing import write_bucketed
 from edgewise.plans import scratch
+from edgewise.plans.broadcast import BROADCAST_BYTES_SETTING, broadcast_if_small
 from edgewise.plans.network import beside, gather, network_of
 from edgewise.plans.ordering import Next, Previous, RunningTotal, in_order
-from edgewise.plans.skew import HOT_ROWS_SETTING, hot_keys, with_group_size
-from edgewise.session import scoped_settings, task_count
+from edgewise.plans.skew import HOT_ROWS_SETTING, grid_join, hot_keys, with_group_size
+from edgewise.session import in_session, scoped_settings, task_count
 from edgewise.sources.films import film_graph
 from edgewise.sources.tables import small_frame
 from tests.helpers import assert_same_rows, physical_plan
@@ -95,8 +99,10 @@ def test_a_superstep_shuffles_only_its_messages_and_survives_losing_the_cache(sp
     with network_of(spark.range(50).selectExpr("id AS src", "(id + 1) % 50 AS dst")) as network:
         state = network.advance(network.out_totals(value="min(dst)")).rows
         step = beside(state, gather(network.send(state), heard="min(value)"))
+        plan = physical_plan(in_session(step, network.session))
         # The other exchange is in the plan of the cached arcs.
-        assert len(re.findall(r"^\(\d+\) Exchange", physical_plan(step), re.MULTILINE)) == 2
+        assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 2
+        assert spark.conf.getAll == before
         spark.catalog.clearCache()
         state = network.advance(step).rows
     assert_same_rows(state, [(v, (v + 1) % 50, v) for v in range(50)])
@@ -169,3 +175,42 @@ def test_the_newest_edges_are_chosen_before_the_shuffle_too(spark, sample):
 def test_matches_and_aggregates_are_equi_joins_inside_the_jvm(spark, sample, name):
     plan = physical_plan(JOBS[name](spark, sample))
     assert not re.search("CartesianProduct|NestedLoop|Python|synopsis|profile", plan)
+
+
+def two_hops_of(module, arcs):
+    """Start the work in which a module joins arcs to arcs."""
+    ones = arcs.selectExpr("*", "1L AS ways")
+    if module is links:
+        vertices = arcs.selectExpr("src AS id", "'x' AS city").distinct()
+        links._candidates(vertices, arcs.selectExpr("*", "true AS old", "false AS later"), "city")
+    elif module is recommend:
+        first, second = ("origin", "middle", "weight"), ("middle", "target", "second_weight")
+        recommend._paths(ones.toDF(*first), ones.toDF(*second))
+    else:
+        path_counts._step(ones.selectExpr("src AS start", "dst AS id", "1 AS hops", "ways"), ones)
+
+
+@pytest.mark.parametrize("module", [links, recommend, path_counts])
+def test_the_walks_through_one_vertex_are_spread_over_tasks(spark, monkeypatch, module):
+    joins = []
+    monkeypatch.setattr(module, "grid_join", lambda *sides: joins.append(grid_join(*sides)) or joins[0])
+    hub = spark.range(1, 3001).selectExpr("stack(2, id, 0L, 0L, id) AS (src, dst)")
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        two_hops_of(module, hub)
+        sizes = [row[1] for row in joins[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 3000 * 3001 and max(sizes) < 0.3 * sum(sizes)
+
+
+@pytest.mark.parametrize("name", ["vertices_by_ids", "edges_by_ids"])
+def test_ids_are_looked_up_by_their_typed_keys(spark, sample, name):
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        shuffled_by = re.findall(r"hashpartitioning\((.*), \d+\)", physical_plan(JOBS[name](spark, sample)))
+    assert shuffled_by and not any(re.search(r"#\d+\b(?!L)", keys) for keys in shuffled_by)
+
+
+@pytest.mark.parametrize(("bound", "join"), [(1600, "BroadcastHashJoin"), (1599, "SortMergeJoin")])
+def test_a_side_is_broadcast_only_up_to_its_bound(spark, bound, join):
+    settings = {BROADCAST_BYTES_SETTING: bound, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with scoped_settings(spark, settings):
+        side = broadcast_if_small(spark.range(100))
+        assert join in physical_plan(spark.range(9).join(side.rows, "id"))

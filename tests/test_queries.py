@@ -37,26 +37,18 @@ def test_a_query_can_be_a_function_that_returns_a_traversal(tiny):
     assert run_query(tiny, lambda graph: graph.E(labels=["LIVES_IN"])).metadata["row_count"] == 4
 
 
-def test_a_query_can_be_cypher_text(spark, tiny, tmp_path):
-    text = "MATCH (n {name: $name}) RETURN count(n) as count"
-    assert run_query(tiny, text, {"name": "Ada"}, tmp_path, "cypher").metadata["row_count"] == 1
-    assert json_lines(Store(spark, tmp_path), "data") == [{"count": 2}]
-
-
 @pytest.mark.parametrize(
-    ("query", "language", "error_type"),
+    ("query", "error_type"),
     [
-        ("SELEC 1", "sql", "PARSE_SYNTAX_ERROR"),
-        ("SELECT :missing", "sql", "UNBOUND_SQL_PARAMETER"),
-        ("SELECT name, age AS name FROM Person", "sql", "COLUMN_ALREADY_EXISTS"),
-        ("SELECT 1 / (id - 3) FROM range(9)", "sql", "DIVIDE_BY_ZERO"),
-        ("V().count()", "gremlin", "NotATraversal"),
-        ("ASK {}", "sparql", "InvalidArguments"),
+        ("SELEC 1", "PARSE_SYNTAX_ERROR"),
+        ("SELECT :missing", "UNBOUND_SQL_PARAMETER"),
+        ("SELECT name, age AS name FROM Person", "COLUMN_ALREADY_EXISTS"),
+        ("SELECT 1 / (id - 3) FROM range(9)", "DIVIDE_BY_ZERO"),
     ],
 )
-def test_a_failure_replaces_the_result(spark, tiny, tmp_path, query, language, error_type):
+def test_a_failure_replaces_the_result(spark, tiny, tmp_path, query, error_type):
     run_query(tiny, lambda graph: graph.V().id(), output=tmp_path)
-    result = run_query(tiny, query, output=tmp_path, language=language)
+    result = run_query(tiny, query, output=tmp_path)
     assert not result.ok and result.data.count() == result.metadata["row_count"] == 0
     assert result.metadata["error"] and result.metadata["error_type"] == error_type
     store = Store(spark, tmp_path)

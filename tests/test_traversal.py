@@ -69,7 +69,7 @@ def test_values_skip_what_is_absent_and_unfold_lists(tiny):
 
 def test_properties_are_listed_with_their_types(tiny):
     assert_same_rows(
-        tiny.V(["Person:1"]).properties().drop("id"),
+        tiny.V(["Person:1"]).properties().rows.drop("id"),
         [
             ("name", "string", "Ada", None),
             ("age", "integer", "30", None),
@@ -79,8 +79,8 @@ def test_properties_are_listed_with_their_types(tiny):
             ("active", "boolean", "true", None),
         ],
     )
-    assert tiny.V().properties("tags").count() == 4
-    assert tiny.E(labels=["LIVES_IN"]).properties().count() == 0
+    assert column(tiny.V().properties("tags").count()) == [4]
+    assert column(tiny.E(labels=["LIVES_IN"]).properties().count()) == [0]
 
 
 def test_whole_elements(tiny):
@@ -151,3 +151,11 @@ def test_a_traversal_shows_its_steps_and_its_plan(tiny, capsys):
     tiny.V().has("age", 30).out("KNOWS").limit(2).explain()
     printed = capsys.readouterr().out
     assert printed.startswith("g.V().has('age', 30).out('KNOWS').limit(2)\n== Physical Plan ==")
+
+
+def test_properties_can_be_traversed_further(tiny):
+    listed = tiny.V(["Person:1", "Person:4"]).properties()
+    assert column(listed.limit(3).count()) == [3]
+    assert column(listed.has_key("score").value()) == ["2.5", "7.0"]
+    assert_same_rows(listed.has_key("tags", "name").key().group_count(), [("tags", 4), ("name", 1)])
+    assert column(listed.has_key("tags").dedup().value()) == ["a", "b", "b"]
