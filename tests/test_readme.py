@@ -7,4 +7,4 @@ def test_the_examples_run(spark, data_dir, tmp_path):
     names = {"spark": spark, "tables_folder": str(data_dir / "sf0.001"), "output": tmp_path}
     for example in re.findall(r"```python\n(.*?)```", readme, re.DOTALL):
         exec(example, names)
-    assert names["result"].data.collect() == [('{"count":380}',)]
+    assert names["result"].data.collect() == [(380,)]

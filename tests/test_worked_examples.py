@@ -111,3 +111,41 @@ def test_labels_and_types_can_come_from_columns(spark):
     assert_same_rows(graph.E().has_label("OWNS").group_count(), [("OWNS", 2)])
     owners = graph.match("a", "B").out("OWNS", "b", label="B")
     assert_same_rows(owners.select("a.key", "b.key"), [(1, 2)])
+
+
+def test_a_ring_takes_rising_times_and_at_most_a_day(spark):
+    links = [link(1, 1, 2, 0), link(2, 2, 3, 1), link(2, 2, 3, 1), link(3, 2, 3, 0)]
+    links += [link(4, 3, 1, 24), link(5, 3, 1, 24.001), link(6, 3, 1, 1)]
+    rings = JOBS["timed_rings"](spark, film_tables(spark, people=zip([1, 2, 3]), links=links))
+    assert_same_rows(rings, [(1, 2, 4, 1, 86_400_000_000)])
+
+
+def test_a_link_sees_the_changes_up_to_its_own_moment(spark):
+    people = [(1, "a", 30, "Old"), (2, "b", 30, "Home")]
+    changes = [
+        (1, 1, "upsert", at(2), at(9), "a", 30, "Tied"),
+        (2, 1, "upsert", at(2), at(2), "a", 30, "New"),
+        (3, 2, "delete", at(3), at(3)),
+        (4, 2, "upsert", at(5), at(5)),
+    ]
+    links = [link(hour, 1, 2, hour) for hour in range(1, 6)]
+    tables = film_tables(spark, people=people, person_changes=changes, links=links)
+    expected = [(1, "Old", "Home"), (2, "New", "Home"), (5, "New", None)]
+    assert_same_rows(JOBS["links_as_of"](spark, tables), expected)
+
+
+def test_a_burst_survives_gaps_of_exactly_five_minutes(spark, tmp_path):
+    links = [link(n, 1, min(n, 9), n / 12) for n in range(11)]
+    links += [link(20 + n, 2, n, n / 12 + (n > 4) / 3600) for n in range(10)]
+    film_tables(spark, links=links)["links"].write.parquet(str(tmp_path / "links.parquet"))
+    assert_same_rows(JOBS["stream_fanout_alerts"](spark, tmp_path), [(1, at(0), at(10 / 12), 11, 10)])
+
+
+def test_drift_skips_unusable_fetches(spark):
+    first = '{"nodes": [{"label": "A", "properties": ["x", "y"]}]}'
+    second = '{"nodes": [{"label": "A", "properties": ["y"]}], "relationships": [{"type": "A"}]}'
+    fetches = [(4, 200, first), (3, 500, "{}"), (2, 200, second[:-1]), (1, 200, second)]
+    rows = [(key, "g", at(hour), *answer) for hour, (key, *answer) in enumerate(fetches)]
+    schema = "fetch_id long, graph_name string, fetched_at timestamp_ntz, http_status int, body string"
+    drift = JOBS["schema_drift"](spark, Tables(spark, {"schema_documents": small_frame(spark, rows, schema)}))
+    assert_same_rows(drift, [(1, "vertex", "A", "x", "g", "removed"), (1, "edge", "A", None, "g", "added")])
