@@ -100,7 +100,7 @@ def _scan(texts: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
         f"{opening.format('window[0]')} AS opening", "size(window) AS length"
     ).distinct()
     hashed = broadcast_if_small(
-        windows.selectExpr("xxhash64(window) AS hash", "array_join(window, ' ') AS known", "item_ids"),
+        windows.selectExpr("xxhash64(window) hash", "array_join(window, ' ') known", "item_ids"),
         "octet_length(known) + 16 * size(item_ids)",
     )
 

@@ -58,7 +58,7 @@ def matched(texts: DataFrame, details: DataFrame, concerned: KeySet) -> DataFram
 
 
 def packed(docs: DataFrame) -> DataFrame:
-    """Like ``keyed_texts``, with each whole row as the struct ``source``, safe from name clashes."""
+    """Like ``keyed_texts``, with the whole row as the struct ``source``, safe from name clashes."""
     return docs.selectExpr("struct(*) AS source", f"{KEY} AS key", "coalesce(text, '') AS text")
 
 

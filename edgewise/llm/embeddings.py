@@ -48,7 +48,7 @@ class IndexSettings:
 def near_duplicate_vectors(
     vectors: DataFrame, threshold: float = 0.98, settings: IndexSettings = IndexSettings()
 ) -> DataFrame:
-    """Link each ``embedding`` to those of the same ``label`` with a cosine of ``threshold`` or more.
+    """Link each ``embedding`` to those of its ``label`` with a cosine of ``threshold`` or more.
 
     Each row gets its ``vec_id``, ``n_links``, the smallest id linked to it in any number of steps
     as ``component_id``, and the ``audited_recall`` of the whole search. Identical vectors are
@@ -64,7 +64,7 @@ def near_duplicate_vectors(
     single = usable.groupBy("vec_id").agg(F.expr("min(struct(label, embedding)) AS point"))
     digested = stage(single.selectExpr("*", "unhex(sha2(to_json(point), 256)) AS digest"))
     distinct = digested.groupBy("digest").agg(
-        F.expr("bigint(min(vec_id)) AS id"), F.expr("count(1) AS copies"), F.first("point").alias("p")
+        F.expr("bigint(min(vec_id)) id"), F.expr("count(1) AS copies"), F.first("point").alias("p")
     )
     points, largest = _in_spaces(distinct.select("digest", "id", "copies", "p.*"))
 
@@ -72,12 +72,12 @@ def near_duplicate_vectors(
     for _ in range(_ATTEMPTS):
         found = _search(_shard_members(points, largest, settings), threshold, settings)
         links = stage(found.groupBy("id").agg(F.sum("links").alias("links")))
-        totals = expected.join(links, "id", "left").selectExpr("sum(links)", "sum(expected)").first()
+        totals = expected.join(links, "id", "left").agg(F.sum("links"), F.sum("expected")).first()
         recall = (totals[0] or 0) / totals[1] if totals[1] else 1.0
         if recall >= settings.least_recall:
             break
         settings = replace(
-            settings, overlap=2 * settings.overlap, degree=2 * settings.degree, beam=2 * settings.beam
+            settings, **{n: 2 * getattr(settings, n) for n in ("overlap", "degree", "beam")}
         )
     else:
         warnings.warn(f"the search found only {recall:.1%} of the audited links", stacklevel=2)
@@ -192,14 +192,17 @@ def _search_block(block: pa.Table, threshold: float, beam: int) -> list:
 
     def search(queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         graph = _local_graph(block.take(nodes))
-        return proximity_graph.range_search(rough[nodes], graph, rough[queries], floor, beam, one_part)
+        return proximity_graph.range_search(
+            rough[nodes], graph, rough[queries], floor, beam, own_nodes=one_part
+        )
 
     found = search(low, high)
     found = np.triu(found | found.T, 1) if one_part else found | search(high, low).T
 
     # Two vectors may share several cells; only the first of those counts their link.
     cells = pc.list_flatten(block["cells"]).to_numpy().reshape(len(block), -1)
-    cell, links, forest = block["cell"][0].as_py(), np.zeros(len(block), np.int64), Forest(len(block))
+    cell, forest = block["cell"][0].as_py(), Forest(len(block))
+    links = np.zeros(len(block), np.int64)
     for row in np.flatnonzero(found.any(axis=1)):
         query, others = low[row], high[found[row]]
         others = others[exact[others] @ exact[query] >= threshold]

@@ -85,7 +85,9 @@ def page_texts(spark: SparkSession, source: Source) -> DataFrame:
     return extract_main_text(spread(open_tables(spark, source)["pages"], "page_id"))
 
 
-def bpe_round_trip(spark: SparkSession, source: Source, tokenizer: str = BYTE_TOKENIZER) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, source: Source, tokenizer: str = BYTE_TOKENIZER
+) -> DataFrame:
     """Encode every document and decode it again, with digests of the ids and of the text."""
     encoded = bpe.encode(_documents(spark, source), tokenizer_file(tokenizer), round_trip=True)
     return encoded.selectExpr(

@@ -160,7 +160,8 @@ def _initial_net(
     Max pooling trains only the words that win it, so rare telling words need that head start.
     """
     present = [np.unique(text) for text in texts]
-    hashes, counts = np.unique(np.concatenate([np.zeros(1, np.uint32), *present]), return_counts=True)
+    padding = np.zeros(1, np.uint32)
+    hashes, counts = np.unique(np.concatenate([padding, *present]), return_counts=True)
     positives = [np.searchsorted(hashes, found) for found, label in zip(present, labels) if label]
     evidence = _evidence(positives, counts)
 

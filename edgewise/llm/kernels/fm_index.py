@@ -19,7 +19,8 @@ class BitVector:
 
     def rank(self, positions: np.ndarray) -> np.ndarray:
         word = positions >> 6
-        return self._before[word] + np.bitwise_count(self._words[word] & _BITS_BELOW[positions & 63])
+        below = self._words[word] & _BITS_BELOW[positions & 63]
+        return self._before[word] + np.bitwise_count(below)
 
 
 class WaveletTree:

@@ -19,7 +19,12 @@ _NAMES = {
 }
 
 # The conditions of Creative Commons licences, and the combinations that exist.
-_CONDITIONS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+_CONDITIONS = {
+    "BY": "Attribution",
+    "NC": "NonCommercial",
+    "ND": "NoDerivatives",
+    "SA": "ShareAlike",
+}
 _COMBINATIONS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
 
 _OPENINGS = ("Licensed under", "Released under", "Distributed under", "This work is licensed under")

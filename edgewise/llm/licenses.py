@@ -62,7 +62,7 @@ def scan_licenses(
         )
     )
     return texts.join(matches, ["key", "variant"], "left").selectExpr(
-        "doc_id", "best.license", "-best.distance AS dice", "coalesce(licenses, array()) AS licenses"
+        "doc_id", "best.license", "-best.distance AS dice", "coalesce(licenses, array()) licenses"
     )
 
 

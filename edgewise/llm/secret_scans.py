@@ -115,7 +115,7 @@ def trigram_index(texts: DataFrame, trigrams: Collection[str]) -> DataFrame:
 
 
 def candidates(index: DataFrame, queries: Sequence[TrigramQuery]) -> DataFrame:
-    """For each ``block`` with any, ``candidates``: a bitmap per query of the documents it admits."""
+    """For each ``block`` with any, its ``candidates``: a bitmap of documents per query."""
 
     def postings(trigram: str) -> str:
         return f"coalesce(postings[string(X'{trigram.encode().hex()}')], 0L)"
@@ -159,7 +159,9 @@ def _verified(rule: Rule, place: int) -> Column:
             F.zip_with(spans, groups, lambda s, group: F.when(F.length(group) >= rule.shortest, s))
         )
     labels = F.lit(place).alias("place"), F.lit(rule.kind).alias("kind")
-    return F.transform(spans, lambda s: F.struct(s.start.alias("start"), *labels, s.end.alias("end")))
+    return F.transform(
+        spans, lambda s: F.struct(s.start.alias("start"), *labels, s.end.alias("end"))
+    )
 
 
 def _code_points(wide: Column, start: Column, end: Column) -> Column:

@@ -8,8 +8,8 @@ from tests.helpers import physical_plan
 
 # Columns that operators use internally or return, which an input table may have as well.
 CLASHING = (
-    "key score secrets ids words hits source variant block bits candidates fingerprint component_id "
-    "toxic size count threshold new_text license id known"
+    "key score secrets ids words hits source variant block bits candidates fingerprint "
+    "component_id toxic size count threshold new_text license id known"
 ).split()
 
 
@@ -27,9 +27,9 @@ ODD_TEXTS = [
     "\t\n\x0b\x0c\r ",
     "One",
     "Two WORDS",
-    "İSTANBUL K ÄÖ Σς a\x00b no\xa0break\x85next\x1cfield line ﻿mark",
+    "İSTANBUL \u212a ÄÖ Σς a\x00b no\xa0break\x85next\x1cfield\u2028line \ufeffmark",
     "漢字のテキスト。" * 90,
-    "\U0001f600 family \U0001f468‍\U0001f469 é ▁low▁ <s> </s> <unk> <0x41>",
+    "\U0001f600 family \U0001f468\u200d\U0001f469 e\u0301 ▁low▁ <s> </s> <unk> <0x41>",
     "it's  we'll\n\n  <|endoftext|>x <|endoftext|> 1234567 '''s",
     "again " * 300,
     "again " * 300,

@@ -108,7 +108,8 @@ def components(ids, links):
 
 def hamming_components(codes, distance):
     pairs = combinations(codes, 2)
-    return components(codes, [(a, b) for a, b in pairs if (codes[a] ^ codes[b]).bit_count() <= distance])
+    close = [(a, b) for a, b in pairs if (codes[a] ^ codes[b]).bit_count() <= distance]
+    return components(codes, close)
 
 
 def cosine_links(rows, threshold):
@@ -116,6 +117,7 @@ def cosine_links(rows, threshold):
     ids, vectors, labels = (np.array(values) for values in zip(*rows))
     vectors = vectors.astype(np.float32).astype(np.float64)
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    linked = (vectors @ vectors.T >= threshold) & (labels[:, None] == labels) & (ids[:, None] != ids)
+    comparable = (labels[:, None] == labels) & (ids[:, None] != ids)
+    linked = comparable & (vectors @ vectors.T >= threshold)
     named = components(ids.tolist(), ids[np.argwhere(linked)].tolist())
     return [(i, links, named[i]) for i, links in zip(ids.tolist(), linked.sum(axis=1).tolist())]

@@ -9,7 +9,7 @@ from tests.helpers import assert_same_rows
 from tests.llm.corpora import ODD_ROWS, documents, prose
 from tests.llm.plain_versions import BYTE_MODEL, BYTE_TOKENIZER, token_ids
 
-FRAGMENTS = [*" \n\t'sa1.é\xa0", "  ", " the", " a b c", "'ll", "ing", "<|endo", "ftext|>", " 　"]
+FRAGMENTS = [*" \n\t'sa1.é\xa0", "  ", " the", " a b c", "'ll", "ing", "<|endo", "ftext|>", " \u3000"]
 
 
 @pytest.fixture(scope="module")
@@ -41,7 +41,8 @@ def test_a_passage_is_cut_alike_wherever_it_stands():
 def test_shared_chunks_are_reused_and_ids_stay_exact(spark):
     shared = prose(10, 400)
     rows = [*ODD_ROWS, *((n, f"{prose(n, n % 7)}{shared}{prose(-n, 9)}") for n in range(100, 130))]
-    encoded = bpe.encode(documents(spark, rows), BYTE_MODEL, chunk_bytes=64, round_trip=True).collect()
+    docs = documents(spark, rows)
+    encoded = bpe.encode(docs, BYTE_MODEL, chunk_bytes=64, round_trip=True).collect()
     expected = [(doc_id, token_ids(text), text or "") for doc_id, text in rows]
     assert_same_rows([(row.doc_id, row.ids, row.decoded) for row in encoded], expected)
     reused = {row.doc_id: row.reused_bytes for row in encoded}
@@ -49,10 +50,12 @@ def test_shared_chunks_are_reused_and_ids_stay_exact(spark):
 
 
 def test_decoding_odd_ids(spark):
-    rows = [(1, None), (2, []), (None, [15496, None, 50256]), (4, [-1, 99_999, 995]), (4, [127, 64])]
+    rows = [(1, None), (2, []), (None, [15496, None, 50256])]
+    rows += [(4, [-1, 99_999, 995]), (4, [127, 64])]
     decoded = bpe.decode(small_frame(spark, rows, "doc_id long, ids array<int>"), BYTE_MODEL)
     half = BYTE_TOKENIZER.decode([127, 64])
-    assert_same_rows(decoded, [(1, ""), (2, ""), (None, "Hello<|endoftext|>"), (4, " world"), (4, half)])
+    expected = [(1, ""), (2, ""), (None, "Hello<|endoftext|>"), (4, " world"), (4, half)]
+    assert_same_rows(decoded, expected)
 
 
 def test_another_kind_of_tokenizer_is_refused():

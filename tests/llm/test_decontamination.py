@@ -8,7 +8,7 @@ from tests.llm.plain_versions import contamination
 
 # Made-up benchmark items.
 QUESTION = "What is the sum of 2 and 3, if both are whole numbers?"
-ITEMS = [(10, QUESTION), (9, QUESTION), (9, QUESTION), (2, "Éa b"), (3, "two"), (4, "?!"), (5, None)]
+ITEMS = [(10, QUESTION), *[(9, QUESTION)] * 2, (2, "Éa b"), (3, "two"), (4, "?!"), (5, None)]
 ITEMS += [(None, "again again"), (6, " ".join(prose(0, 30_000).split()[-12:])), (7, "two words")]
 LEAKS = [
     (100, f"Lead in. {QUESTION.upper()} Tail."),

@@ -19,7 +19,7 @@ def planted(seed, strangers, groups, noise=0.1, length=64):
 
 def table(spark, rows):
     vectors = small_frame(spark, rows, "vec_id long, embedding array<float>, label int")
-    return vectors.selectExpr("*", *(f"'own' AS {name}" for name in ("id", "n_links", "cell", "point")))
+    return vectors.selectExpr("*", *(f"'own' AS {n}" for n in ("id", "n_links", "cell", "point")))
 
 
 def test_pruning_drops_a_candidate_behind_a_chosen_one():
@@ -29,7 +29,7 @@ def test_pruning_drops_a_candidate_behind_a_chosen_one():
     assert pruned.tolist() == [[1, 3, -1]]
 
 
-@pytest.mark.parametrize("groups", [[2] * 200, [5] * 40 + [30], [600]], ids=["pairs", "small", "large"])
+@pytest.mark.parametrize("groups", [[2] * 200, [5] * 40 + [30], [600]], ids=max)
 def test_one_graph_finds_nearly_all_close_vectors(groups):
     vectors, settings = planted(0, 1200, groups).astype(np.float32), IndexSettings()
     graph = proximity_graph.build(vectors, settings.degree, settings.beam)
@@ -71,7 +71,7 @@ def test_a_search_that_misses_the_audit_says_so(spark, monkeypatch):
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 0.0]] * 2
     alone = [*((n, v, 1) for n, v in enumerate(unusable, 10)), (30, [1.0, 0.0, 0.0], 1)]
-    alone += [(31, [1.0, 0.0], None), (32, [1.0, 0.0], None), (33, [1.0, 0.0], 2), (None, [1.0, 0.0], 1)]
+    alone += [(n, [1.0, 0.0], label) for n, label in [(31, None), (32, None), (33, 2), (None, 1)]]
     chain = [(-5, [1.0, 0.0], 1), (2, [1.0, 0.0], 1), (3, [3e38, 4e37], 1), (4, [1e-30, 3e-31], 1)]
     found = near_duplicate_vectors(table(spark, [*alone, *chain, chain[-1]])).drop("audited_recall")
     linked = [(-5, 2, -5), (2, 2, -5), (3, 3, -5), (4, 1, -5), (4, 1, -5)]

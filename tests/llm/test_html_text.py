@@ -25,8 +25,8 @@ LAYOUTS = {
     "wrapped": f"<form><div class='with-sidebar'>{STORY}<div class='sidebar'>x</div></div></form>",
     "furniture inside": f"<article>{STORY}<div class='ad'>{CHATTER}</div><form>Write to us</form>"
     f"{MENU}<p hidden>Unseen</p><section class='comments'><article>{CHATTER}</article></section>",
-    "sections": "<div>{6}</div><div><h1>{0}</h1><div><p>{1}<p>{2}</div><div><h2>{3}</h2><p>{4}<p>{5}"
-    "</div></div>".format(*BLOCKS, MENU),
+    "sections": "<div>{6}</div><div><h1>{0}</h1><div><p>{1}<p>{2}</div>"
+    "<div><h2>{3}</h2><p>{4}<p>{5}</div></div>".format(*BLOCKS, MENU),
     "unclosed": f"<nav>{MENU}</nav><article>{STORY.replace('</p>', '<b><br>')}",
     "teasers": f"<article>{STORY}</article><article><a href='/'>Next</a> up soon</article>",
 }
@@ -45,7 +45,8 @@ def test_references_and_white_space():
 
 def test_smoothing_and_clustering():
     assert smoothed([2.0]).tolist() == pytest.approx([2.0])
-    assert smoothed([0.0] * 3 + [1.0] + [0.0] * 3)[2:5] == pytest.approx([0.242, 0.399, 0.242], 0.01)
+    peak = smoothed([0.0] * 3 + [1.0] + [0.0] * 3)
+    assert peak[2:5] == pytest.approx([0.242, 0.399, 0.242], rel=0.01)
     assert cluster_threshold([0.0, 5.0, 1.0, 6.0, 0.5]) == 5.0
     assert cluster_threshold([3.0, 3.0]) == 3.0
 

@@ -77,7 +77,7 @@ def test_held_out_toxicity_is_predicted(rows, tables):
 
 
 def test_licence_lines_and_nothing_else_are_found(rows, docs):
-    carrying = [doc_id for doc_id, text in docs if re.search("(?i)licen[sc]e|rights reserved", text)]
+    carrying = [i for i, text in docs if re.search("(?i)licen[sc]e|rights reserved", text)]
     assert [row.doc_id for row in rows[jobs.license_scan] if row.license] == carrying != []
 
 

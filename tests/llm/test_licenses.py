@@ -14,7 +14,8 @@ def compared_with_all(text, templates, threshold):
     def bigrams(part):
         return set(pairwise(re.findall(r"[^\W_]+", part.lower())))
 
-    parts = [text, *(part for cut in (r"\n\W*\n", "\n", r"[.!?]\s|\n") for part in re.split(cut, text))]
+    cuts = (r"\n\W*\n", "\n", r"[.!?]\s|\n")
+    parts = [text, *(part for cut in cuts for part in re.split(cut, text))]
     closest = [
         min(
             (-2 * len(seen & bigrams(wording)) / (len(seen) + len(bigrams(wording))), name)
@@ -45,7 +46,10 @@ def test_pruning_loses_no_match(spark, threshold):
 @pytest.mark.usefixtures("either_join")
 def test_standard_wordings_are_told_apart_inside_other_text(spark):
     templates = dict(enumerate(standard_templates(), 100))
-    rows = [(n, f"{prose(n, 30)}\n\n# {t.upper()}\n\n{prose(-n, 9)}") for n, (_, t) in templates.items()]
+    rows = [
+        (n, f"{prose(n, 30)}\n\n# {wording.upper()}\n\n{prose(-n, 9)}")
+        for n, (_, wording) in templates.items()
+    ]
     rows += [(None, "Made up. Released under the MIT licence. All rights reserved."), (50, "MIT")]
     expected = [(n, name, 1.0) for n, (name, _) in templates.items()]
     expected += [(doc_id, None, None) for doc_id, _ in [*ODD_ROWS, rows[-1]]]

@@ -62,7 +62,7 @@ def test_a_query_never_rules_out_a_match():
 
 
 def test_postings_are_intersected_per_document(spark):
-    rows = [(0, "aki"), (1, "kia"), (2, "AKIA"), (3, "kia aki"), (64, "x" * 65_534 + "akia"), (200, "")]
+    rows = [*enumerate(["aki", "kia", "AKIA", "kia aki"]), (64, "x" * 65_534 + "akia"), (200, "")]
     query = trigram_query("AKIA")
     index = secret_scans.trigram_index(keyed_texts(documents(spark, rows)), query.trigrams())
     assert_no_python(index)
@@ -72,7 +72,8 @@ def test_postings_are_intersected_per_document(spark):
 @pytest.mark.usefixtures("either_join")
 def test_spans_equal_a_plain_search(spark):
     dice = random.Random(1)
-    pieces = ["Token", "API_KEY", "passwd", "toKen", "=", ": ", '"', "abc", "0f" * 6, " ", "😀", ACCESS]
+    pieces = ["Token", "API_KEY", "passwd", "to\N{KELVIN SIGN}en", "=", ": ", '"', "abc", "0f" * 6]
+    pieces += [" ", "😀", ACCESS]
     rows = [(n, "".join(dice.choices(pieces, k=40))) for n in range(100, 300)]
     rows += [(None, "token=token = abcdefgh"), (7, "secret=abcdef " * 700), (8, ACCESS[:-1])]
     rows += [*ODD_ROWS, (9, " ".join(FORMATS.values()))]
@@ -84,9 +85,9 @@ def test_spans_equal_a_plain_search(spark):
 
 
 def test_redaction_merges_overlaps_and_keeps_the_rest(spark):
-    leaks = [(100, f"😀 token={'0f' * 20} é {ACCESS}﻿."), (None, ACCESS), (101, "a" * 24 + ACCESS)]
+    leaks = [(100, f"😀 token={'0f' * 20} é {ACCESS}\ufeff."), (None, ACCESS), (101, "a" * 24 + ACCESS)]
     docs = documents(spark, ODD_ROWS + leaks)
-    expected = [(100, "😀 # é #﻿."), (None, "#"), (101, "#")]
+    expected = [(100, "😀 # é #\ufeff."), (None, "#"), (101, "#")]
     redacted = redact_secrets(docs, placeholder="#")
     assert_same_rows(assert_columns_kept(redacted, docs), ODD_ROWS + expected)
 

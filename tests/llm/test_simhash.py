@@ -17,7 +17,8 @@ def clustered_codes(seed, count):
     dice = random.Random(seed)
     codes = [dice.getrandbits(64) for _ in range(6)] + [0, 2**64 - 1]
     while len(set(codes)) < count:
-        codes.append(dice.choice(codes) ^ sum(1 << b for b in dice.sample(range(64), dice.randint(1, 3))))
+        flipped = dice.sample(range(64), dice.randint(1, 3))
+        codes.append(dice.choice(codes) ^ sum(1 << bit for bit in flipped))
     return sorted(set(codes))
 
 

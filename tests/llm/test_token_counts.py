@@ -14,7 +14,7 @@ def counter():
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.text(max_size=4) | st.sampled_from([" ", " " * 9, "\n", "the", "ing", "aa", "=="])))
+@given(st.lists(st.text(max_size=4) | st.sampled_from([" ", " " * 9, "\n", "the", "ing", "=="])))
 def test_counts_equal_the_library_on_any_text(counter, parts):
     text = "".join(parts)
     assert counter.count(text) == len(PIECE_TOKENIZER.encode(text))

@@ -26,7 +26,8 @@ def example(n):
 
 
 def label_table(spark, rows):
-    return small_frame(spark, rows, "doc_id long, toxic int").selectExpr("*", "1 AS text", "2 AS size")
+    labels = small_frame(spark, rows, "doc_id long, toxic int")
+    return labels.selectExpr("*", "1 AS text", "2 AS size")
 
 
 def test_filters_learn_an_order_of_words_that_are_harmless_alone():
@@ -40,7 +41,8 @@ def test_gradients_equal_finite_differences():
     hashed = [convnet.hashed_words(example(n)) for n in range(20)]
     labels = (np.arange(20) % 5 == 0) ^ (np.arange(20) < 3)
     net = convnet.fit(hashed, labels, base_rate=0.2, steps=2)
-    net = convnet.ConvNet(net.buckets, net.owners, *(x.astype(float) for x in [*vars(net).values()][2:]))
+    parameters = [*vars(net).values()]
+    net = convnet.ConvNet(*parameters[:2], *(values.astype(float) for values in parameters[2:]))
     dense, rows, at_rows = net.gradients(hashed, labels, np.ones(20))
     dense["embeddings"] = np.zeros_like(net.embeddings)
     np.add.at(dense["embeddings"], rows, at_rows)
@@ -63,7 +65,8 @@ def test_a_score_does_not_depend_on_the_texts_beside_it():
 def test_unlabelled_toxic_documents_go_and_odd_ones_stay(spark):
     rows = [(n, example(n)) for n in range(100, 700)]
     buried = [(None, example(5)), (900, f"{prose(9, 20_000)} “ZLORP”, grobnik!")]
-    labels = [(n, int(n % 5 == 0)) for n in range(100, 500)] * 2 + [(None, 1), (501, None), (9999, 1)]
+    labels = [(n, int(n % 5 == 0)) for n in range(100, 500)] * 2
+    labels += [(None, 1), (501, None), (9999, 1)]
     docs = documents(spark, [*rows, *buried, *ODD_ROWS])
     kept = toxicity.drop_toxic(docs, label_table(spark, labels))
     clean = [row for row in rows if row[0] % 5]
