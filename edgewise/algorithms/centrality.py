@@ -77,6 +77,7 @@ def _count_paths(network: Network, start: DataFrame, slots: range) -> list[Saved
     paths = [f"paths{i}" for i in slots]
     arriving = {f"new_{name}": f"sum({name})" for name in paths}
     first_seen = {name: f"if(count({name}) = 0, sum(new_{name}), NULL)" for name in paths}
+    ever_seen = {name: f"max({name})" for name in paths}
     reached = f"coalesce({', '.join(paths)}) IS NOT NULL"
     levels, visits = [], []
     level = network.keep(start, size="count(1)")
@@ -86,7 +87,7 @@ def _count_paths(network: Network, start: DataFrame, slots: range) -> list[Saved
         count = len(levels)
         while count % _FOLD_AT == 0:
             parts = visits[-_FOLD_AT:]
-            folded = gather(union_all(part.rows for part in parts), **{p: f"max({p})" for p in paths})
+            folded = gather(union_all(part.rows for part in parts), **ever_seen)
             visits[-_FOLD_AT:] = [network.keep(folded)]
             for part in parts if count < len(levels) else ():
                 part.release()

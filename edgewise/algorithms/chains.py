@@ -33,7 +33,7 @@ def undirected_runs(arcs: DataFrame) -> DataFrame:
     around = arcs.withColumnRenamed("src", "id")
     degrees = gather(around, degree="count(1)", low="min(dst)", high="max(dst)")
     ways = stage(
-        degrees.where("degree = 2").selectExpr("id", "stack(2, low, high, high, low) AS (back, next)")
+        degrees.where("degree = 2").selectExpr("id", "stack(2, low, high, high, low) (back, next)")
     )
 
     def step(start: str, end: str) -> str:

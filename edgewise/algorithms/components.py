@@ -66,7 +66,8 @@ def strong_components(arcs: DataFrame) -> DataFrame:
     contracted = renamed(arcs.join(rings, "src", "left_anti"), runs.where("run != id"))
     labels = _strong_labels(contracted.where("src != dst"))
     cyclic = stage(with_group_size(labels, "label", "size").where("size > 1").drop("size"))
-    found = [cyclic, lookup(runs.where("run != id"), cyclic.toDF("run", "label"), "run").drop("run")]
+    followers = lookup(runs.where("run != id"), cyclic.toDF("run", "label"), "run")
+    found = [cyclic, followers.drop("run")]
     if not rings.isEmpty():
         alone = connected_components(arcs.join(rings, "src", "left_semi"))
         found.append(alone.selectExpr("id", "xxhash64(component) AS label"))

@@ -54,7 +54,7 @@ def _settled_bounds(arcs: DataFrame, highest: int) -> DataFrame:
     span of all falls are therefore finished, and are set aside with their arcs once they are most.
     """
     bound = f"int(least(degree, {highest}))"
-    start = [f"array_repeat(degree, {bound}) AS support", f"{highest + 1} AS was", f"{bound} AS now"]
+    start = [f"array_repeat(degree, {bound}) support", f"{highest + 1} AS was", f"{bound} AS now"]
     span = {"low": "min(if(now < was, now, NULL))", "high": "max(if(now < was, was, NULL))"}
     finished, pending, remaining = [], None, save(arcs)
     while True:

@@ -151,6 +151,7 @@ def _reach(tree: DataFrame, chords: DataFrame, longest: int) -> DataFrame:
         tree.selectExpr("*", "explode(sequence(0, length(bin(last - first)) - 1)) AS level")
         .selectExpr("*", *inside)
         .where("leftmost <= rightmost")
-        .selectExpr("id", "tree", "level", "explode(array_distinct(array(leftmost, rightmost))) span")
+        .selectExpr("id", "tree", "level", "array_distinct(array(leftmost, rightmost)) AS span")
+        .withColumn("span", F.explode("span"))
     )
     return gather(lookup(wanted, spans, ["tree", "level", "span"]), **extremes)

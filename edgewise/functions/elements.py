@@ -40,7 +40,10 @@ def plain_properties(
     if not types:
         # Spark's file formats refuse a struct without fields.
         return F.create_map().cast("map<string,string>")
-    held = {n: F.col(prefix + quoted(n)) if n in columns else F.lit(None).cast(types[n]) for n in types}
+    held = {
+        name: F.col(prefix + quoted(name)) if name in columns else F.lit(None).cast(data_type)
+        for name, data_type in types.items()
+    }
     return F.struct(*(plain_value(held[name], types[name]).alias(name) for name in types))
 
 

@@ -132,7 +132,8 @@ def answer_hop_calls(spark: SparkSession, source: Source, output: Output = None)
     """
     started, graph = time.monotonic(), film_graph(spark, source)
     logged = graph.tables["query_calls"]
-    requests = stage(answers.calls_of_form(logged, "gremlin", _CONTACTS_OF, id="string", most="long"))
+    values = {"id": "string", "most": "long"}
+    requests = stage(answers.calls_of_form(logged, "gremlin", _CONTACTS_OF, **values))
     starts = graph.find(requests, graph.vertex_sources("Person"))
     starts = stage(starts.selectExpr("call_id", "most", "key AS src"))
     links = lookup(graph.edges("CONNECTS_TO"), starts.select("src").distinct(), "src", "left_semi")
@@ -156,7 +157,8 @@ def answer_range_calls(spark: SparkSession, source: Source, output: Output = Non
     """
     started, graph = time.monotonic(), film_graph(spark, source)
     values = {"bound": "double", "column_name": "string", "most": "long"}
-    requests = answers.calls_of_form(graph.tables["query_calls"], "cypher", _RATED_AT_LEAST, **values)
+    logged = graph.tables["query_calls"]
+    requests = answers.calls_of_form(logged, "cypher", _RATED_AT_LEAST, **values)
     movies = graph.vertices("Movie").selectExpr("key AS movie_id", "title", "rating")
     rows = answers.first_at_least(requests, movies, "rating", order="movie_id").select(
         "call_id", "slot", "column_name", "movie_id", "title", "rating", "row_count"

@@ -72,7 +72,7 @@ def merge_duplicate_vertices(
     storage.fuse_vertices(graph, "Person", groups, store)
 
     fused = storage.read_graph(spark, store.folder)
-    ends = "stack(2, src, 1, 0, int(src = dst), dst, 0, 1, 0) AS (id, links_out, links_in, self_loops)"
+    ends = "stack(2, src, 1, 0, int(src = dst), dst, 0, 1, 0) (id, links_out, links_in, self_loops)"
     tallies = [
         groups.selectExpr("component AS id", "1 AS members"),
         fused.edges("ACTED_IN", "DIRECTED").selectExpr("src AS id", "1 AS credits"),

@@ -14,7 +14,7 @@ from edgewise.plans.network import both_ways, gather
 from edgewise.plans.scratch import save, stage
 from edgewise.plans.skew import lookup, top_per_group
 
-# A trait's share of a class starts from the class's overall share, weighted like this many vertices.
+# A trait's share of a class starts from the overall share, weighted like this many vertices.
 _SMOOTHING = 5
 
 
@@ -42,7 +42,7 @@ def classify_vertices(
             "id",
             "known",
             "coalesce(around, 0) AS around",
-            f"array({', '.join(f'xxhash64({i}, {trait})' for i, trait in enumerate(traits))}) traits",
+            f"array({', '.join(f'xxhash64({i}, {t})' for i, t in enumerate(traits))}) AS traits",
         )
     )
     examples = save(
@@ -54,7 +54,7 @@ def classify_vertices(
         training = examples.rows.where("label IS NOT NULL")
         learner = LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-4)
         model = learner.fit(training.withColumn("features", array_to_vector("features")))
-        terms = [f"{float(weight)!r}D * features[{i}]" for i, weight in enumerate(model.coefficients)]
+        terms = [f"{float(w)!r}D * features[{i}]" for i, w in enumerate(model.coefficients)]
         chance = f"1 / (1 + exp(-greatest({model.intercept!r}D + {' + '.join(terms)}, -700)))"
     scored = examples.rows.where("label IS NULL").withColumn("chance", F.expr(chance))
     return gather(

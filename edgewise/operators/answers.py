@@ -33,7 +33,7 @@ def calls_of_form(calls: DataFrame, language: str, form: str, **values: str) ->
 
 
 def first_by_key(requests: DataFrame, matches: DataFrame, key: str, order: str) -> DataFrame:
-    """For each request, the first ``most`` matches with its key, by ``slot``, and its ``row_count``.
+    """For each request, its ``row_count`` and the first ``most`` matches of its key, by ``slot``.
 
     Matches are numbered once per key, however many requests share it, and a request then takes
     exactly the numbers that it returns.
@@ -63,7 +63,8 @@ def first_at_least(requests: DataFrame, rows: DataFrame, value: str, order: str)
         in_order(merged, ["ranking"], ["falling", "asks", "tie"], above=RunningTotal("1 - asks"))
     )
     sized = counted.where("asks = 1").selectExpr("request.*", "above AS matches")
-    return _slots(sized).join(counted.where("asks = 0").selectExpr("row.*", "above AS slot"), "slot")
+    ranked = counted.where("asks = 0").selectExpr("row.*", "above AS slot")
+    return _slots(sized).join(ranked, "slot")
 
 
 def _slots(requests: DataFrame) -> DataFrame:
@@ -86,7 +87,8 @@ def write_paged(draft: Draft, requests: DataFrame, records: DataFrame, started:
     record = json_safe(F.col("record"), records.schema["record"].dataType).alias("record")
     entries = F.array_sort(F.collect_list(F.struct("slot", record)), lambda a, b: a.slot - b.slot)
     page = F.expr(f"(slot - 1) div {PAGE_RECORDS} AS page")
-    pages = stage(records.groupBy("call_id", "row_count", page).agg(entries["record"].alias("data")))
+    pages = records.groupBy("call_id", "row_count", page)
+    pages = stage(pages.agg(entries["record"].alias("data")))
     draft.replace("continuations", pages.where("page > 0").drop("row_count"), "json")
     answers = requests.select("call_id").join(pages.where("page = 0"), "call_id", "left")
     write_envelopes(draft, answers, started)

@@ -24,7 +24,7 @@ def differences(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     ``new_values``. NaN equals NaN, and the two zeros are equal.
     """
     old, new = (
-        rows.selectExpr(f"{quoted(key)} AS element_id", f"struct(* EXCEPT ({quoted(key)})) AS {name}")
+        rows.selectExpr(f"{quoted(key)} AS element_id", f"struct(* EXCEPT ({quoted(key)})) {name}")
         for rows, name in ((before, "old"), (after.select(*map(quoted, before.columns)), "new"))
     )
     whole = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed")

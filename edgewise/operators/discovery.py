@@ -26,7 +26,7 @@ def propose_mapping(
     columns, cells = [], [small_frame(tables.spark, [], "number int, value bigint")]
     for table in names:
         own = [f.name for f in tables[table].schema if isinstance(f.dataType, IntegralType)]
-        pairs = ", ".join(f"{n}, bigint({quoted(name)})" for n, name in enumerate(own, len(columns)))
+        pairs = ", ".join(f"{n}, bigint({quoted(c)})" for n, c in enumerate(own, len(columns)))
         if own:
             cells.append(tables[table].selectExpr(f"stack({len(own)}, {pairs}) AS (number, value)"))
         columns += [(n, table, f"{table}.{name}") for n, name in enumerate(own, len(columns))]

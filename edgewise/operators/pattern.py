@@ -80,7 +80,8 @@ class Pattern:
 
     @classmethod
     def starting_at(cls, graph: PropertyGraph, name: str, label: str, repeats: bool) -> Pattern:
-        rows, labels = _bind_vertex(graph, _variable(name), label), {name: graph.source(label).label}
+        rows = _bind_vertex(graph, _variable(name), label)
+        labels = {name: graph.source(label).label}
         return cls(graph, rows, labels, name, repeats=repeats)
 
     def at(self, name: str) -> Pattern:
@@ -153,7 +154,8 @@ class Pattern:
         def segment(origin: str, edge: str, target: str) -> Column:
             held = properties(edge, mapping.edges) if whole else None
             relationship = elements.relationship(held, f"{edge}.").alias("relationship")
-            return F.struct(vertex(origin).alias("start"), relationship, vertex(target).alias("end"))
+            near, far = vertex(origin).alias("start"), vertex(target).alias("end")
+            return F.struct(near, relationship, far)
 
         # A list without segments still needs their type, which a segment of nulls supplies.
         start, fields["_no_edge"] = next(iter(self.labels)), []
@@ -212,7 +214,8 @@ class Pattern:
         leaves, arrives = F.expr(f"{near_key} = {here}"), F.expr(f"{far_key} = {to}.key")
         target = None if to in self.labels else _bind_vertex(self.graph, to, label)
         way, *others = hop.ways
-        in_current = None if others else _embedded_name(self.graph, hop.origin, way.source, way.near)
+        origin = self.current
+        in_current = None if others else _embedded_name(self.graph, origin, way.source, way.near)
         in_target = None if others else _embedded_name(self.graph, to, way.source, way.far)
         if self.begins_branch:
             anchor = f"struct({near_key} AS key) AS {self.current}"

@@ -160,7 +160,9 @@ def _as_set(entries: Column) -> Column:
     return F.sort_array(F.array_distinct(F.array_compact(entries)))
 
 
-def _moved_edges(graph: PropertyGraph, source: EdgeSource, label: str, moves: DataFrame) -> DataFrame:
+def _moved_edges(
+    graph: PropertyGraph, source: EdgeSource, label: str, moves: DataFrame
+) -> DataFrame:
     edges = graph.distinct_frame(source)
     for end, key, text_id in ((source.start, "src", "start_id"), (source.end, "dst", "end_id")):
         if end.label == label:

@@ -39,7 +39,8 @@ def summarise(graph: PropertyGraph) -> DataFrame:
     ]
     for source in by_column:
         label = "explode(_labels)" if source.kind == "vertex" else "type"
-        held = graph.frame(source).selectExpr(f"'{source.kind}' kind", f"{label} label", "1L elements")
+        columns = f"'{source.kind}' AS kind", f"{label} AS label", "1L AS elements"
+        held = graph.frame(source).selectExpr(*columns)
         counts.append(held.where("label IS NOT NULL"))
     return (
         union_all(counts)

@@ -612,7 +612,8 @@ def answer_pattern_calls(data):
         if not isinstance(given, dict) or "name" not in given:
             yield call.call_id, True, None, None
             continue
-        people = {p.person_id for p in data.people if p.name is not None and p.name == given["name"]}
+        named = (person for person in data.people if person.name is not None)
+        people = {person.person_id for person in named if person.name == given["name"]}
         credits = (c for c in data.acting_credits if c.person_id in people and c.movie_id in titles)
         found = sorted((titles[c.movie_id] for c in credits), key=lambda t: (t is None, t or ""))
         yield call.call_id, False, found, len(found)
@@ -692,7 +693,7 @@ def merge_duplicate_vertices(data):
     group = {person: cluster for person, cluster, _ in alias_clusters(data)}
     movies = {movie.movie_id for movie in data.movies}
     credits = [*data.acting_credits, *data.directing_credits]
-    credited = Counter(group.get(credit.person_id) for credit in credits if credit.movie_id in movies)
+    credited = Counter(group.get(c.person_id) for c in credits if c.movie_id in movies)
     moved = {k.link_id: (group.get(k.src_id), group.get(k.dst_id)) for k in data.links}
     links = [ends for ends in moved.values() if None not in ends]
     members = defaultdict(list)
@@ -739,7 +740,8 @@ def single_points_of_failure(data):
 def check_path_records(data, rows):
     def assert_whole(element, properties):
         times = {n: v for n, v in properties.items() if isinstance(v, datetime)}
-        expected = properties | {n: v.isoformat(timespec="milliseconds") + "Z" for n, v in times.items()}
+        texts = {n: v.isoformat(timespec="milliseconds") + "Z" for n, v in times.items()}
+        expected = properties | texts
         held = element.properties.asDict()
         assert repr(held) == repr(dict.fromkeys(held) | expected)
 

@@ -303,8 +303,8 @@ def _calls_for_records(dice):
             for start in ("Person:1", "Person:2", "Person:202", "Person:01", "person:2", "Movie:1")
         ]
         requests += [
-            ("cypher", f"MATCH (m:Movie) WHERE m.rating >= {x} RETURN m.title AS {c} LIMIT {most}", "")
-            for x, c in (("0", "t"), ("7", "LIMIT"), ("6.250", "title"), ("9" * 400, "x"), ("7.", "x"))
+            ("cypher", rated.format(bound, name, most), "")
+            for bound, name in zip(["0", "7", "6.250", "9" * 400, "7."], "t LIMIT of x x".split())
         ]
     return dice.with_copies([(k, 1, START, *request) for k, request in enumerate(requests, 5000)])
 

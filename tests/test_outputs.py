@@ -186,7 +186,10 @@ def test_envelopes_of_movies_by_name(run):
     ("name", "record"),
     [
         ("answer_range_calls", lambda r: {r.column_name: r.title}),
-        ("answer_hop_calls", lambda r: dict(id=f"Person:{r.neighbour_id}", label="Person", name=r.name)),
+        (
+            "answer_hop_calls",
+            lambda r: {"id": f"Person:{r.neighbour_id}", "label": "Person", "name": r.name},
+        ),
     ],
 )
 def test_long_answers_go_on_in_pages_and_empty_ones_have_envelopes(run, monkeypatch, name, record):
@@ -204,7 +207,8 @@ def test_long_answers_go_on_in_pages_and_empty_ones_have_envelopes(run, monkeypa
 def test_a_fused_graph_keeps_its_edges_properties_and_has_no_dangling_end(spark, run, odd_dir):
     fused = read_graph(spark, run("merge_duplicate_vertices")[1].folder)
     ends = ["src", "dst", "start_id", "end_id"]
-    assert fused.edges().drop(*ends).exceptAll(film_graph(spark, odd_dir).edges().drop(*ends)).isEmpty()
+    original = film_graph(spark, odd_dir).edges()
+    assert fused.edges().drop(*ends).exceptAll(original.drop(*ends)).isEmpty()
     assert {row.dangling for row in structure(fused).collect()} == {0}
 
 

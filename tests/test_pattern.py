@@ -98,12 +98,15 @@ def test_whole_paths_hold_labels_and_exact_properties(tiny):
 
     def edge(edge_id, start, end, since):
         ends = {"startNodeId": start["id"], "endNodeId": end["id"]}
-        return {"id": edge_id, "type": edge_id.split(":")[0], **ends, "properties": {"since": since}}
+        named = {"id": edge_id, "type": edge_id.split(":")[0]}
+        return {**named, **ends, "properties": {"since": since}}
 
     four = node("Person:4", age=BIG, tags=["b"], score=2.5, active=True)
     three, rome = node("Person:3", name="Cy 'o"), node("City:2", name="Rome")
-    backward = {"start": four, "relationship": edge("KNOWS:Person:14", three, four, 2022), "end": three}
-    onward = {"start": three, "relationship": edge("LIVES_IN:Person:3", three, rome, None), "end": rome}
+    knows = edge("KNOWS:Person:14", three, four, 2022)
+    backward = {"start": four, "relationship": knows, "end": three}
+    lives_in = edge("LIVES_IN:Person:3", three, rome, None)
+    onward = {"start": three, "relationship": lives_in, "end": rome}
     start = tiny.match("a", "Person").where("a.key = 4")
     walk = start.in_("KNOWS", "b").out("LIVES_IN", "c")
     paths = start.paths(whole=True).union(walk.paths(whole=True)).orderBy("hops")

@@ -193,7 +193,12 @@ def two_hops_of(module, arcs):
 @pytest.mark.parametrize("module", [links, recommend, path_counts])
 def test_the_walks_through_one_vertex_are_spread_over_tasks(spark, monkeypatch, module):
     joins = []
-    monkeypatch.setattr(module, "grid_join", lambda *sides: joins.append(grid_join(*sides)) or joins[0])
+
+    def recorded(*sides):
+        joins.append(grid_join(*sides))
+        return joins[-1]
+
+    monkeypatch.setattr(module, "grid_join", recorded)
     hub = spark.range(1, 3001).selectExpr("stack(2, id, 0L, 0L, id) AS (src, dst)")
     with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         two_hops_of(module, hub)
@@ -204,7 +209,9 @@ def test_the_walks_through_one_vertex_are_spread_over_tasks(spark, monkeypatch,
 @pytest.mark.parametrize("name", ["vertices_by_ids", "edges_by_ids"])
 def test_ids_are_looked_up_by_their_typed_keys(spark, sample, name):
     with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
-        shuffled_by = re.findall(r"hashpartitioning\((.*), \d+\)", physical_plan(JOBS[name](spark, sample)))
+        plan = physical_plan(JOBS[name](spark, sample))
+    # Spark marks a 64-bit integer column with an L.
+    shuffled_by = re.findall(r"hashpartitioning\((.*), \d+\)", plan)
     assert shuffled_by and not any(re.search(r"#\d+\b(?!L)", keys) for keys in shuffled_by)
 
 

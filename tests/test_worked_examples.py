@@ -59,8 +59,9 @@ def test_json_beyond_the_parsers_limits_is_still_valid(spark):
     long_numbers = f'"a": {"7" * 5000}, "b": -1.5{"0" * 5000}, "c": 1e400, "d": "{"7" * 1000}"'
     profiles = [f'{{"a": {DEEP}, "b": 1}}', f"{{{long_numbers}}}"]
     # These are broken on purpose, far down or far out.
-    profiles += [f'{{"a": {DEEP.replace(":", "")}}}', f'{{"a": {DEEP}]}}', f'{{"a": 0{"7" * 5000}}}']
-    members = member_rows(small_frame(spark, enumerate(profiles), "n int, text string"), "n", "text")
+    profiles += [f'{{"a": {text}}}' for text in (DEEP.replace(":", ""), DEEP + "]", "07" * 2500)]
+    rows = small_frame(spark, enumerate(profiles), "n int, text string")
+    members = member_rows(rows, "n", "text")
     expected = [(0, "a", "array", None, None, None), (0, "b", "integer", None, 1, None)]
     expected += [(1, name, "float", None, None, float("inf")) for name in "ac"]
     expected += [(1, "b", "float", None, None, -1.5), (1, "d", "string", "7" * 1000, None, None)]
@@ -85,10 +86,15 @@ def test_raw_records_of_any_depth_and_with_any_numbers(spark):
 
 def test_credits_of_two_types_with_one_key_are_different_edges(spark):
     tables = film_tables(
-        spark, people=zip([1]), movies=zip([7]), acting_credits=[(5, 1, 7)], directing_credits=[(5, 1, 7)]
+        spark,
+        people=zip([1]),
+        movies=zip([7]),
+        acting_credits=[(5, 1, 7)],
+        directing_credits=[(5, 1, 7)],
     )
     worked = ["ACTED_IN", "DIRECTED"]
-    pattern = film_graph(spark, tables).match("a", "Person").out(worked, "m", "r").in_(worked, "b", "s")
+    person = film_graph(spark, tables).match("a", "Person")
+    pattern = person.out(worked, "m", "r").in_(worked, "b", "s")
     assert_same_rows(pattern.select("r.type", "s.type"), [worked, worked[::-1]])
 
 
@@ -103,7 +109,8 @@ def test_labels_and_types_can_come_from_columns(spark):
             "edge_id long, edge_type string, src_id long, dst_id long, amount long, note string",
         ),
     }
-    graph = asset_graph(spark, Tables(spark, {n: small_frame(spark, *f) for n, f in frames.items()}))
+    frames = {name: small_frame(spark, *table) for name, table in frames.items()}
+    graph = asset_graph(spark, Tables(spark, frames))
     both = [("Vertex:1", ["A", "B"]), ("Vertex:2", ["B", "it's"])]
     assert_same_rows(graph.V(labels=["A", "B"]).elements().drop("properties"), both)
     assert column(graph.V(labels=["it's"]).id()) == ["Vertex:2"]
@@ -138,7 +145,8 @@ def test_a_burst_survives_gaps_of_exactly_five_minutes(spark, tmp_path):
     links = [link(n, 1, min(n, 9), n / 12) for n in range(11)]
     links += [link(20 + n, 2, n, n / 12 + (n > 4) / 3600) for n in range(10)]
     film_tables(spark, links=links)["links"].write.parquet(str(tmp_path / "links.parquet"))
-    assert_same_rows(JOBS["stream_fanout_alerts"](spark, tmp_path), [(1, at(0), at(10 / 12), 11, 10)])
+    alerts = JOBS["stream_fanout_alerts"](spark, tmp_path)
+    assert_same_rows(alerts, [(1, at(0), at(10 / 12), 11, 10)])
 
 
 def test_drift_skips_unusable_fetches(spark):
@@ -146,6 +154,7 @@ def test_drift_skips_unusable_fetches(spark):
     second = '{"nodes": [{"label": "A", "properties": ["y"]}], "relationships": [{"type": "A"}]}'
     fetches = [(4, 200, first), (3, 500, "{}"), (2, 200, second[:-1]), (1, 200, second)]
     rows = [(key, "g", at(hour), *answer) for hour, (key, *answer) in enumerate(fetches)]
-    schema = "fetch_id long, graph_name string, fetched_at timestamp_ntz, http_status int, body string"
-    drift = JOBS["schema_drift"](spark, Tables(spark, {"schema_documents": small_frame(spark, rows, schema)}))
-    assert_same_rows(drift, [(1, "vertex", "A", "x", "g", "removed"), (1, "edge", "A", None, "g", "added")])
+    schema = "fetch_id long, graph_name string, fetched_at timestamp_ntz, http_status int"
+    tables = Tables(spark, {"schema_documents": small_frame(spark, rows, f"{schema}, body string")})
+    expected = [(1, "vertex", "A", "x", "g", "removed"), (1, "edge", "A", None, "g", "added")]
+    assert_same_rows(JOBS["schema_drift"](spark, tables), expected)
