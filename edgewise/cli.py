@@ -8,6 +8,7 @@ import inspect
 import json
 import pkgutil
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -18,21 +19,28 @@ from edgewise.sources.store import publish
 Job = Callable[..., DataFrame]
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """A module's own public functions that take a session and a source, by name."""
+    return {
+        name: value
+        for name, value in vars(module).items()
+        if inspect.isfunction(value) and value.__module__ == module.__name__
+        if not name.startswith("_") and _parameters(value)[:2] == ["spark", "source"]
+    }
+
+
 def all_jobs() -> dict[str, Job]:
-    """The public functions of ``edgewise.jobs`` that take a session and a source, by name."""
+    """The jobs of all modules of ``edgewise.jobs``."""
     jobs = {}
     for found in pkgutil.iter_modules(edgewise.jobs.__path__, "edgewise.jobs."):
-        for name, value in vars(importlib.import_module(found.name)).items():
-            own = inspect.isfunction(value) and value.__module__ == found.name
-            if own and not name.startswith("_") and _parameters(value)[:2] == ["spark", "source"]:
-                jobs[name] = value
+        jobs |= jobs_in(importlib.import_module(found.name))
     return jobs
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> None:
     """Run the job that the arguments name and show its first rows, or list all jobs."""
-    jobs = all_jobs()
-    parser = argparse.ArgumentParser("edgewise", description="Run a graph job, or list them all.")
+    jobs = jobs or all_jobs()
+    parser = argparse.ArgumentParser("edgewise", description="Run a job, or list them all.")
     parser.add_argument("job", nargs="?", choices=sorted(jobs), metavar="JOB")
     parser.add_argument("source", nargs="?", default="", help="a Parquet folder or a database")
     parser.add_argument("--output", help="folder for the job's tables and its table 'result'")

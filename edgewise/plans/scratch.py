@@ -108,6 +108,15 @@ def save(rows: DataFrame, **metrics: str) -> Saved:
     return Saved(*write_measured(rows, write, metrics), Location(spark, folder))
 
 
+def save_result(compute: Callable[[], DataFrame]) -> Saved:
+    """``save`` what a function returns, and release all that it saved on the way there."""
+    with scratch_scope():
+        result = save(compute())
+        _SAVED_IN_SCOPE.get().pop()
+    _SAVED_IN_SCOPE.get([]).append(result)
+    return result
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute rows once, for a plan that reads them several times."""
     return save(rows).rows

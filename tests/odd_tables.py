@@ -297,6 +297,7 @@ def _trade_tables(dice):
 def _calls_for_records(dice):
     movies_of = "MATCH (p:Person {name: $name})-[:ACTED_IN]->(m:Movie) RETURN m.title"
     requests = [("cypher", movies_of, json.dumps({"name": n})) for n in [*NAMES, None, 7, "' OR 1"]]
+    rated = "MATCH (m:Movie) WHERE m.rating >= {} RETURN m.title AS {} LIMIT {}"
     for most in ("0", "1", "003", "999999999", "1234567890"):
         requests += [
             ("gremlin", f"g.V('{start}').out('CONNECTS_TO').limit({most})", None)

@@ -117,6 +117,19 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     assert not inner.exists() and outer.count() == 1
 
 
+def test_only_a_computations_result_stays_until_the_outer_scope_ends(spark):
+    steps = []
+
+    def compute():
+        steps.append(scratch.stage(spark.range(3)))
+        return steps[0]
+
+    with scratch.scratch_scope():
+        result = scratch.save_result(compute).rows
+        assert result.count() == 3 and not folder_of(steps[0]).exists()
+    assert not folder_of(result).exists()
+
+
 def test_metrics_are_computed_from_the_saved_rows_if_their_event_never_comes(spark, monkeypatch):
     monkeypatch.setattr(scratch, "_PATIENCE_SECONDS", 0)
     assert scratch.save(spark.range(4), total="sum(id)").metrics == {"total": 6}
