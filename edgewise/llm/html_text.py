@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import accumulate
 from math import log1p
 
 import numpy as np
@@ -20,6 +21,7 @@ _UNSEEN = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title "
     "video".split()
 )
+_PAGE = ("", "html", "body")
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _FURNITURE = frozenset("aside dialog footer header menu nav".split())
 _CONTAINERS = frozenset("article body center div form html main section td".split())
@@ -37,12 +39,12 @@ _IMPLIED_ENDS = {
     "tr": ("td", "th", "tr"),
 }
 # Words in a class, id or role by which authors mark what surrounds an article.
-_COMMENT_WORDS = frozenset("comment comments discussion replies reply respond".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert aside banner breadcrumb breadcrumbs complementary "
-    "consent contentinfo cookie cookies copyright dialog foot footer gdpr masthead menu modal nav "
-    "navbar navigation newsletter notice pager pagination popup promo recommended related search "
-    "share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar "
+    "ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb "
+    "breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies "
+    "copyright dialog discussion foot footer gdpr masthead menu modal nav navbar navigation "
+    "newsletter notice pager pagination popup promo recommended related replies reply respond "
+    "search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar "
     "widget".split()
 )
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
@@ -51,6 +53,7 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 _GAUSSIAN = np.exp(-0.5 * np.arange(-3, 4) ** 2)
 _MINOR_REGION = 0.25
+_TITLE_BONUS = 4
 _MENU_LINK_SHARE = 0.6
 
 
@@ -87,7 +90,7 @@ def main_text(html: str) -> str:
     density = np.where(usable, smoothed(ratios), 0.0).tolist()
     threshold = cluster_threshold(density)
     dense = [line for line, ok, value in zip(lines, usable, density) if ok and value >= threshold]
-    first, end = _content_range(dense)
+    first, end = _content_range(dense, [line for line, ok in zip(lines, usable) if ok])
     while first and usable[first - 1] and lines[first - 1].block.tag in _HEADINGS:
         first -= 1
     kept = (line for line, ok in zip(lines[first:end], usable[first:end]) if ok)
@@ -102,16 +105,13 @@ def smoothed(values: list[float]) -> np.ndarray:
 
 
 def cluster_threshold(values: list[float]) -> float:
-    """The least value of the upper cluster in the best split into two; equal values form one."""
-    ordered, total, below = sorted(values), sum(values), 0.0
-    best, threshold = 1e-9, ordered[0]
-    for low in range(1, len(ordered)):
-        below += ordered[low - 1]
-        high = len(ordered) - low
-        separation = low * high * ((total - below) / high - below / low) ** 2
-        if separation > best:
-            best, threshold = separation, ordered[low]
-    return threshold
+    """The least value of the dense cluster, in the two-means split with the least squared error.
+
+    The sparse cluster's centre is held at zero, so a page of nothing but text isn't torn in two.
+    """
+    ordered = sorted(values, reverse=True)
+    gains = (total**2 / size for size, total in enumerate(accumulate(ordered), 1))
+    return max(zip(gains, ordered))[1]
 
 
 @dataclass(eq=False)
@@ -124,11 +124,15 @@ class _Block:
     end: int = 0
     article: _Block | None = None
     container: _Block | None = None
+    style: str = ""
     furniture: bool = False
     suspect: bool = False
-    has_landmark: bool = False
+    titled: bool = False
     prose: int = 0
 
+    def holds(self, other: _Block) -> bool:
+        return self.first <= other.first and other.end <= self.end
+
 
 @dataclass
 class _Line:
@@ -139,6 +143,14 @@ class _Line:
     tags: int
     block: _Block
 
+    def region(self) -> _Block:
+        """The article, or else the nearest container that holds more than this line."""
+        article, container = self.block.article, self.block.container
+        if article and article.tag == "article":
+            return article
+        alone = container is self.block and container.end - container.first == 1
+        return container.parent.container if alone and container.parent else container
+
     def is_menu_entry(self) -> bool:
         running_text = self.block.tag == "p" or self.block.tag in _HEADINGS
         return not running_text and self.prose < (1 - _MENU_LINK_SHARE) * len(self.text)
@@ -157,21 +169,27 @@ def _usable(lines: list[_Line]) -> list[bool]:
     return open_lines
 
 
-def _content_range(dense: list[_Line]) -> tuple[int, int]:
-    """The lines spanned by the element with the most dense text and by its near equals."""
+def _content_range(dense: list[_Line], usable: list[_Line]) -> tuple[int, int]:
+    """The lines spanned by the region with the most dense text, and by those that continue it."""
     weights: Counter[_Block] = Counter()
     for line in dense:
-        region = line.block.article or line.block.container
-        if region is line.block and not region.article and region.end - region.first == 1:
-            region = (region.parent or region).container
-        weights[region] += line.prose
-    top = max(weights, key=weights.get)
-    regions = [top] + [
-        region
-        for region, weight in weights.items()
-        if weight >= _MINOR_REGION * weights[top]
-        and not (region.first <= top.first and top.end <= region.end)
-    ]
+        weights[line.region()] += line.prose
+    titled = {line.region() for line in usable if line.block.tag == "h1" and line.prose}
+    with_paragraphs = {line.region() for line in usable if line.block.tag == "p"}
+    favoured = {region for region in titled & with_paragraphs if region.tag not in _PAGE}
+    top = max(weights, key=lambda r: weights[r] * (_TITLE_BONUS if r in favoured else 1))
+
+    def continues(region: _Block) -> bool:
+        substantial = weights[region] >= _MINOR_REGION * weights[top]
+        if region.holds(top):
+            return substantial or region in favoured
+        if (region.tag, region.style, region.parent) != (top.tag, top.style, top.parent):
+            return False
+        if top.tag == "section":
+            return True
+        return (region in titled) == (top in titled) and (substantial or top.parent in titled)
+
+    regions = [top, *filter(continues, with_paragraphs)]
     return min(region.first for region in regions), max(region.end for region in regions)
 
 
@@ -202,7 +220,8 @@ class _LineReader(HTMLParser):
         page.end = len(self._lines)
         for block in self._blocks[1:]:
             # A form or a class like "with-sidebar" may also wrap the whole article.
-            wrapper = block.has_landmark and 2 * block.prose > page.prose
+            wrapper = block.titled and block.prose > _MINOR_REGION * page.prose
+            wrapper &= block.end - block.first > 2 or block.article is block
             block.furniture |= block.parent.furniture or (block.suspect and not wrapper)
         return self._lines
 
@@ -238,6 +257,7 @@ class _LineReader(HTMLParser):
                 self._muted = True
         if is_block:
             self._open_block("main" if ("role", "main") in attrs else tag, names)
+            self._block.style = dict(attrs).get("class") or ""
         elif tag in _UNSEEN or not _FURNITURE_WORDS.isdisjoint(names):
             self._muted = True
 
@@ -257,11 +277,10 @@ class _LineReader(HTMLParser):
             block.container = block
         if tag in ("article", "main") and not in_article:
             block.article = block
-        block.has_landmark = tag in ("article", "main", "h1")
+        block.titled = tag in ("main", "h1")
         block.furniture = tag in _FURNITURE and not (tag == "header" and in_article)
         block.suspect = tag == "form"
         if names and tag not in ("html", "body", "main") and tag not in _HEADINGS:
-            block.furniture |= not _COMMENT_WORDS.isdisjoint(names)
             block.suspect |= not _FURNITURE_WORDS.isdisjoint(names)
             block.suspect |= "header" in names and not in_article
         self._blocks.append(block)
@@ -276,7 +295,7 @@ class _LineReader(HTMLParser):
             block, self._block = self._block, self._block.parent
             block.end = len(self._lines)
             self._block.prose += block.prose
-            self._block.has_landmark |= block.has_landmark
+            self._block.titled |= block.titled
         return tag
 
     def _end_line(self) -> None:

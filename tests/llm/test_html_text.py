@@ -28,6 +28,13 @@ LAYOUTS = {
     "sections": "<div>{6}</div><div><h1>{0}</h1><div><p>{1}<p>{2}</div>"
     "<div><h2>{3}</h2><p>{4}<p>{5}</div></div>".format(*BLOCKS, MENU),
     "unclosed": f"<nav>{MENU}</nav><article>{STORY.replace('</p>', '<b><br>')}",
+    "meaningless names": f"<div class='w'><div class='k1'>{CHATTER}</div><div class='k2'>{STORY}"
+    f"</div><div class='k3'>{CHATTER * 5}</div></div>",
+    "unnamed comments": f"<main><div>{STORY}</div>{f'<div><b>Ann</b>{CHATTER}</div>' * 4}</main>",
+    "comments as articles": f"<article class='has-comments'>{STORY}</article>"
+    f"<article>{CHATTER}</article>",
+    "only divisions": f"<div>{MENU}</div><div><div>{'</div><div>'.join(BLOCKS)}</div></div>"
+    f"<div>{prose(4, 30)}</div>",
     "teasers": f"<article>{STORY}</article><article><a href='/'>Next</a> up soon</article>",
 }
 
