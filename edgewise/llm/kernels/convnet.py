@@ -18,6 +18,7 @@ PEAKS = 3
 
 _REACH = max(WIDTHS)
 _BUCKET_BITS = 20
+_PLACES_AT_ONCE = 8192
 _BATCH = 32
 _DENSE_RATE = 0.02
 _EMBEDDING_RATE = 0.5
@@ -58,20 +59,31 @@ class ConvNet:
     bias: np.ndarray
 
     def scores(self, texts: Sequence[np.ndarray]) -> np.ndarray:
-        """The probability of the positive class for each text of hashed words."""
-        _, vectors, starts = self._embed(texts)
-        return self._classify(_peaks(self._convolve(vectors), starts)[1])[1]
+        """The probability of the positive class for each text of hashed words.
+
+        The texts pass under the filters a stretch at a time, so a long one takes no more memory.
+        """
+        rows, starts = self._lined_up(texts)
+        peaks = np.full((len(texts), PEAKS, len(self.filters)), -np.inf, self.filters.dtype)
+        for low, high in pairwise([*range(0, starts[-1], _PLACES_AT_ONCE), starts[-1]]):
+            first, end = np.searchsorted(starts, low, "right") - 1, np.searchsorted(starts, high)
+            responses = self._convolve(self._embed(rows[low : high + _REACH - 1]))
+            _, heights = _peaks(responses, starts[first : end + 1].clip(low, high) - low)
+            peaks[first:end] = -np.sort(-np.hstack([peaks[first:end], heights]), axis=1)[:, :PEAKS]
+        return self._classify(peaks)[1]
 
     def _rows(self, hashes: np.ndarray) -> np.ndarray:
         rows = self.buckets.take(hashes >> (32 - _BUCKET_BITS))
         return np.where(self.owners.take(rows) == hashes, rows, 0)
 
-    def _embed(self, texts: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All texts in a row, with enough padding that no filter sees two of them."""
+    def _lined_up(self, texts: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """All texts' embedding rows, padded so that no filter sees two, and where each starts."""
         padding = np.zeros((_REACH - 1, 1 + len(STEM_BYTES)), np.uint32)
         rows = self._rows(np.concatenate([*(x for t in texts for x in (padding, t)), padding]))
-        vectors = sum(self.embeddings.take(column, 0) for column in rows.T)
-        return rows, vectors, np.cumsum([0, *(len(text) + len(padding) for text in texts)])
+        return rows, np.cumsum([0, *(len(text) + len(padding) for text in texts)])
+
+    def _embed(self, rows: np.ndarray) -> np.ndarray:
+        return sum(self.embeddings.take(column, 0) for column in rows.T)
 
     def _convolve(self, vectors: np.ndarray) -> np.ndarray:
         places = len(vectors) - _REACH + 1
@@ -90,7 +102,8 @@ class ConvNet:
 
         Pooling lets a gradient through only at the places where a filter peaks.
         """
-        rows, vectors, starts = self._embed(texts)
+        rows, starts = self._lined_up(texts)
+        vectors = self._embed(rows)
         best, peaks = _peaks(self._convolve(vectors), starts)
         pooled, scores = self._classify(peaks)
         errors = ((scores - labels) * importance / importance.sum())[:, None, None]

@@ -56,10 +56,12 @@ def test_gradients_equal_finite_differences():
         assert (loss() - before) / 1e-7 == pytest.approx(np.sum(gradient**2), rel=0.02)
 
 
-def test_a_score_does_not_depend_on_the_texts_beside_it():
+def test_a_score_does_not_depend_on_the_texts_beside_it(monkeypatch):
     hashed = [convnet.hashed_words(text) for text in [*map(example, range(50)), "zlorp", "", "ka"]]
     net = convnet.fit(hashed[:50], np.arange(50) % 5 == 0, base_rate=0.2, steps=20)
-    assert net.scores(hashed) == pytest.approx([net.scores([text])[0] for text in hashed], rel=1e-4)
+    alone = [net.scores([text])[0] for text in hashed]
+    monkeypatch.setattr(convnet, "_PLACES_AT_ONCE", 7)
+    assert net.scores(hashed) == pytest.approx(alone, rel=1e-4)
 
 
 def test_unlabelled_toxic_documents_go_and_odd_ones_stay(spark):
