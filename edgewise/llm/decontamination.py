@@ -15,6 +15,7 @@ from edgewise.plans.scratch import stage
 # A word is a run of ASCII letters, digits and characters outside ASCII.
 _WORD_CHARACTERS = r"a-zA-Z0-9\x{80}-\x{10FFFF}"
 _OPENING_BUCKETS = 1 << 16
+_BLOOM_WORD_BITS = 21
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -115,6 +116,8 @@ def _scan(texts: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
         )
     )
     verified, first = "known = array_join(seen, ' ')", "coalesce(start, 0) = 0"
+    if not hashed.small:
+        places = _screened(places, hashed.rows).where(f"{first} OR seen IS NOT NULL")
     hit = f"if({verified}, struct(start, start + length AS end), NULL)"
     return (
         places.join(hashed.rows, F.expr("xxhash64(seen) = hash"), "left")
@@ -128,3 +131,18 @@ def _scan(texts: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
             ).alias("copies"),
         )
     )
+
+
+def _screened(places: DataFrame, hashed: DataFrame) -> DataFrame:
+    """Blank out the windows that a Bloom filter of fixed size rules out, before any is shuffled."""
+
+    def probe(value: str) -> tuple[str, str]:
+        bits = (f"shiftleft(1L, int(shiftright({value}, {skip}) & 63))" for skip in (0, 6, 12))
+        return f"shiftrightunsigned({value}, {64 - _BLOOM_WORD_BITS})", f"({' | '.join(bits)})"
+
+    word, bits = probe("hash")
+    bloom = hashed.groupBy(F.expr(f"{word} AS word")).agg(F.expr(f"bit_or({bits}) AS bits"))
+    word, bits = probe("xxhash64(seen)")
+    screened = places.join(F.broadcast(bloom), F.expr(f"{word} = word"), "left")
+    passing = F.expr(f"if(~bits & {bits} = 0, seen, NULL)")
+    return screened.withColumn("seen", passing).drop("word", "bits")
