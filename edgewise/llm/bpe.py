@@ -14,7 +14,7 @@ from xxhash import xxh3_64_intdigest, xxh32_intdigest
 from edgewise.llm.documents import KeySet, attach, keyed_texts, matched
 from edgewise.llm.kernels.byte_codec import ByteCodec, read_vocabulary
 from edgewise.llm.tasks import declared, list_column, map_slices, once_per_worker
-from edgewise.plans.scratch import stage
+from edgewise.plans.scratch import save
 from edgewise.plans.skew import lookup
 
 # The rolling hash gives each byte a random word, and shifts it out over the next 32 bytes.
@@ -94,10 +94,11 @@ def _uses_of_shared_chunks(texts: DataFrame, chunk_bytes: int) -> DataFrame:
         found = [{c[0] for c in chunks(text, chunk_bytes)} for text in batch["text"].to_pylist()]
         return [batch["key"], list(map(list, found))]
 
-    listed = stage(map_slices(texts, list_chunks, "key long, chunks array<long>"))
-    uses = listed.selectExpr("key", "explode(chunks) AS chunk")
+    listed = save(map_slices(texts, list_chunks, "key long, chunks array<long>"))
+    uses = listed.rows.selectExpr("key", "explode(chunks) AS chunk")
     holders = uses.groupBy("chunk").agg(F.min("key").alias("owner"), F.count("*").alias("holders"))
-    return stage(lookup(uses, holders.where("holders > 1").drop("holders"), "chunk"))
+    shared = holders.where("holders > 1").drop("holders")
+    return listed.succeeded_by(lookup(uses, shared, "chunk")).rows
 
 
 def _encode_once(

@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edgewise.jobs.film_sql import folded
 from edgewise.llm import bpe, toxicity
 from edgewise.llm.decontamination import find_contamination
 from edgewise.llm.embeddings import near_duplicate_vectors
@@ -106,6 +107,29 @@ def substring_dedup(spark: SparkSession, source: Source, window: int = 20) -> Da
     )
 
 
+SUBSTRING_DEDUP_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), runs AS (
+    SELECT doc_id, unnest(range(1, len(words) - 18)) AS start,
+           unnest([array_to_string(words[i:i + 19], ' ') FOR i IN range(1, len(words) - 18)]) AS run
+    FROM texts
+), covered AS (
+    SELECT doc_id, unnest(range(start, start + 20)) AS place
+    FROM (FROM runs QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, start) > 1)
+), kept AS (
+    SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS text
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
+    ANTI JOIN covered USING (doc_id, place)
+    GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, n_words - coalesce(n_kept, 0) AS n_removed,
+       sha256(coalesce(text, '')) AS kept_sha256
+FROM texts LEFT JOIN kept USING (doc_id)
+"""
+
+
 def token_counts(
     spark: SparkSession, source: Source, tokenizer: str = PIECE_TOKENIZER, limit: int = 4096
 ) -> DataFrame:
@@ -127,6 +151,32 @@ def benchmark_overlap(spark: SparkSession, source: Source, window: int = 10) ->
     )
 
 
+_WORDS_SQL = rf"""regexp_extract_all(
+    {folded("coalesce(text, '')")}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+)"""
+
+BENCHMARK_OVERLAP_SQL = f"""
+WITH texts AS (SELECT doc_id, {_WORDS_SQL} AS words FROM documents),
+items AS (SELECT item_id, {_WORDS_SQL} AS words, least(len(words), 10) AS n FROM benchmark),
+windows AS (
+    SELECT item_id, unnest([words[i:i + n - 1] FOR i IN range(1, len(words) - n + 2)]) AS run
+    FROM items WHERE n > 0
+), runs AS (
+    SELECT doc_id, n, unnest(range(1, len(words) - n + 2)) AS start,
+           unnest([words[i:i + n - 1] FOR i IN range(1, len(words) - n + 2)]) AS run
+    FROM texts, (SELECT DISTINCT n FROM items WHERE n > 0)
+), hits AS (
+    SELECT doc_id, list_unique(flatten(list(range(start, start + n)))) AS covered,
+           list_sort(list_distinct(list(item_id::TEXT))) AS ids
+    FROM runs JOIN windows USING (run) GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, coalesce(covered, 0)::BIGINT AS n_hit,
+       coalesce(len(ids), 0) AS n_items,
+       sha256(coalesce(array_to_string(ids, ','), '')) AS items_sha256, n_hit > 0 AS contaminated
+FROM texts LEFT JOIN hits USING (doc_id)
+"""
+
+
 def simhash_components(
     spark: SparkSession, source: Source, shingle_words: int = 3, distance: int = 2
 ) -> DataFrame:

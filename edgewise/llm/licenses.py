@@ -11,7 +11,7 @@ from edgewise.llm.documents import keyed_texts
 from edgewise.llm.license_templates import standard_templates
 from edgewise.llm.spans import let
 from edgewise.plans.broadcast import broadcast_if_small
-from edgewise.sources.tables import small_frame
+from edgewise.plans.frames import literal
 
 # Spellings that licence texts use interchangeably.
 _SPELLINGS = {"licence": "license", "https": "http", "&": " and "}
@@ -34,10 +34,10 @@ def scan_licenses(
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    wordings = small_frame(
-        docs.sparkSession,
-        standard_templates() if templates is None else templates,
-        "license string, text string",
+    pairs = standard_templates() if templates is None else templates
+    listed = ", ".join(f"struct({literal(name)}, {literal(text)})" for name, text in pairs if text)
+    wordings = docs.sparkSession.range(0, 1, 1, 1).selectExpr(
+        f"inline(CAST(array({listed}) AS array<struct<license: string, text: string>>))"
     )
     folded = _folded(F.col("text"))
     known = wordings.select("license", _bigrams(folded).alias("template"))
@@ -77,7 +77,7 @@ def _by_admissible_size(known: DataFrame, threshold: float) -> DataFrame:
     smallest = f"int(ceil(size(template) * {ratio}D - {_SLACK}))"
     largest = f"int(floor(size(template) / {ratio}D + {_SLACK}))"
     return (
-        known.where("size(template) > 0 AND license IS NOT NULL")
+        known.where("size(template) > 0")
         .selectExpr("*", f"explode(sequence({smallest}, {largest})) AS size")
         .groupBy("size")
         .agg(

@@ -12,7 +12,7 @@ from edgewise.llm.documents import BIT, BLOCK, keyed_texts, packed, unpacked
 from edgewise.llm.spans import gaps_between, let, match_spans
 from edgewise.llm.trigrams import TrigramQuery, can_match_nothing, trigram_query
 from edgewise.plans.broadcast import broadcast_if_small
-from edgewise.sources.tables import small_frame
+from edgewise.plans.frames import literal
 
 _PIECE_BYTES = 1 << 16
 
@@ -99,9 +99,8 @@ def redact_secrets(
 
 def trigram_index(texts: DataFrame, trigrams: Collection[str]) -> DataFrame:
     """Postings for the given lower-case trigrams, as ``bits`` per ``trigram`` and ``block``."""
-    vocabulary = small_frame(
-        texts.sparkSession, ([trigram] for trigram in sorted(trigrams)), "trigram string"
-    )
+    listed = f"CAST(array({', '.join(map(literal, sorted(trigrams)))}) AS array<string>)"
+    vocabulary = texts.sparkSession.range(0, 1, 1, 1).selectExpr(f"explode({listed}) AS trigram")
     return (
         texts.selectExpr("key", "binary(lower(text)) AS folded")
         .selectExpr("*", f"explode(sequence(1, length(folded) + 1, {_PIECE_BYTES})) AS offset")
@@ -118,7 +117,7 @@ def candidates(index: DataFrame, queries: Sequence[TrigramQuery]) -> DataFrame:
     """For each ``block`` with any, its ``candidates``: a bitmap of documents per query."""
 
     def postings(trigram: str) -> str:
-        return f"coalesce(postings[string(X'{trigram.encode().hex()}')], 0L)"
+        return f"coalesce(postings[{literal(trigram)}], 0L)"
 
     bitmaps = ", ".join(query.render(postings) for query in queries)
     return (

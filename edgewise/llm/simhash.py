@@ -18,7 +18,6 @@ from edgewise.llm.tasks import declared, map_shards, map_slices
 from edgewise.plans.frames import union_all
 from edgewise.plans.scratch import save, stage
 from edgewise.plans.skew import lookup
-from edgewise.sources.tables import small_frame
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 60_000
@@ -121,9 +120,10 @@ def _buckets(codes: DataFrame, distance: int, shard_size: int) -> DataFrame:
     """
     waiting, masks, settled = codes.withColumn("mask", F.lit(0).cast("long")), {0}, []
     while True:
-        steps = [(mask, finer) for mask in masks for finer in _finer_masks(mask, distance)]
-        table = small_frame(codes.sparkSession, steps, "mask long, finer long")
-        routed = waiting.join(table, "mask").selectExpr(
+        steps = {mask: _finer_masks(mask, distance) for mask in masks}
+        cases = (f"WHEN {mask}L THEN array({'L, '.join(map(str, steps[mask]))}L)" for mask in steps)
+        routed = waiting.selectExpr("*", f"explode(CASE mask {' '.join(cases)} END) AS finer")
+        routed = routed.selectExpr(
             "id", "fingerprint", "finer AS mask", "xxhash64(finer, fingerprint & finer) AS route"
         )
         sizes = routed.where(f"bit_count(~mask) > {distance}").groupBy("route").count()
@@ -132,7 +132,7 @@ def _buckets(codes: DataFrame, distance: int, shard_size: int) -> DataFrame:
             return union_all([*settled, routed])
         settled.append(routed.join(crowded.rows, "route", "left_anti"))
         waiting = stage(routed.join(crowded.rows, "route", "left_semi").distinct())
-        masks = {finer for _, finer in steps}
+        masks = set().union(*steps.values())
 
 
 def _finer_masks(mask: int, distance: int) -> list[int]:

@@ -9,9 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from edgewise import cli
 from edgewise.llm import jobs
 from edgewise.plans.scratch import stage
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, duck
 from tests.llm import plain_versions as plain
 from tests.llm.corpora import ODD_ROWS, assert_columns_kept, documents, prose
 
@@ -121,6 +122,17 @@ def test_benchmark_overlap(rows, docs, tables):
     ]
 
 
+@pytest.mark.parametrize("job", [jobs.substring_dedup, jobs.benchmark_overlap])
+def test_a_job_equals_its_statement(rows, folder, job):
+    statement = getattr(jobs, f"{job.__name__.upper()}_SQL")
+    assert rows[job] == sorted(duck(folder).sql(statement).fetchall())
+
+
+def test_the_command_line_lists_the_jobs(capsys):
+    cli.main([], cli.jobs_in(jobs))
+    assert len(capsys.readouterr().out.splitlines()) == len(JOBS) - 1
+
+
 def test_simhash_components(rows, docs):
     codes = {doc_id: plain.simhash(text) for doc_id, text in docs}
     named = plain.hamming_components(codes, 2)
