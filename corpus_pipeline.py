@@ -8,6 +8,8 @@ passes through every stage.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from edgewise.llm import bpe
@@ -16,7 +18,7 @@ from edgewise.llm.jobs import BYTE_TOKENIZER, HELD_OUT, spread, tokenizer_file
 from edgewise.llm.secret_scans import redact_secrets
 from edgewise.llm.simhash import drop_near_duplicates
 from edgewise.llm.toxicity import drop_toxic
-from edgewise.plans.scratch import Saved, save
+from edgewise.plans.scratch import Saved, save_result
 from edgewise.sources.tables import open_tables
 
 
@@ -61,12 +63,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``.
 
     Each stage's result is written to the shared folder as Parquet and read by the next, so a lost
-    executor never costs more than part of one stage.
+    executor never costs more than part of one stage. Only the latest result is kept on disk.
     """
     docs = open_tables(spark, sf_dir)["documents"]
     previous: Saved | None = None
     for _, apply_stage in STAGES:
-        written = save(apply_stage(spark, docs, sf_dir))
+        written = save_result(partial(apply_stage, spark, docs, sf_dir))
         if previous:
             previous.release()
         docs, previous = written.rows, written
