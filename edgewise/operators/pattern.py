@@ -8,6 +8,7 @@ from typing import TYPE_CHECKING, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from edgewise.functions import elements
 from edgewise.plans.frames import union_all
@@ -157,15 +158,18 @@ class Pattern:
             near, far = vertex(origin).alias("start"), vertex(target).alias("end")
             return F.struct(near, relationship, far)
 
-        # A list without segments still needs their type, which a segment of nulls supplies.
-        start, fields["_no_edge"] = next(iter(self.labels)), []
-        no_edge = F.struct(*(F.lit(None).cast("string").alias(name) for name in EDGE_COLUMNS))
-        steps = [hop[:3] for hop in self.hops] or [(start, "_no_edge", start)]
-        segments = F.array(*(segment(*step) for step in steps))
-        return self.rows.withColumn("_no_edge", no_edge).select(
+        start = next(iter(self.labels))
+        segments = F.array(*(segment(hop.origin, hop.edge, hop.target) for hop in self.hops))
+        if not self.hops:
+            # A list without segments still needs their type, which an edge of nulls supplies.
+            no_edge = F.struct(*(F.lit(None).cast("string").alias(name) for name in EDGE_COLUMNS))
+            fields["_none"] = []
+            typed = self.rows.withColumn("_none", no_edge).select(segment(start, "_none", start))
+            segments = segments.cast(ArrayType(typed.schema[0].dataType))
+        return self.rows.select(
             vertex(start).alias("start" if whole else "start_id"),
             F.lit(len(self.hops)).alias("hops"),
-            (segments if self.hops else F.slice(segments, 1, 0)).alias("segments"),
+            segments.alias("segments"),
         )
 
     def paths_along(self, types: Types, fewest: int, most: int, whole: bool = False) -> DataFrame:
@@ -284,6 +288,8 @@ def _bind_vertex(graph: PropertyGraph, name: str, label: str) -> DataFrame:
     return graph.table_rows(vertex).selectExpr(*columns)
 
 
-def _embedded_name(graph: PropertyGraph, vertex: str, edge: EdgeSource, end: End) -> str:
+def _embedded_name(graph: PropertyGraph, vertex: str, edge: EdgeSource, end: End) -> str | None:
+    if edge not in graph.mapping.edges:
+        return None
     side = "start" if end == edge.start else "end"
     return f"_{vertex}_{side}_of_{graph.mapping.edges.index(edge)}"

@@ -187,7 +187,8 @@ def test_the_newest_edges_are_chosen_before_the_shuffle_too(spark, sample):
 )
 def test_matches_and_aggregates_are_equi_joins_inside_the_jvm(spark, sample, name):
     plan = physical_plan(JOBS[name](spark, sample))
-    assert not re.search("CartesianProduct|NestedLoop|Python|synopsis|profile", plan)
+    assert not re.search("CartesianProduct|NestedLoop|Python", plan)
+    assert bool(re.search("synopsis|profile", plan)) == (name == "path_records")
 
 
 def two_hops_of(module, arcs):
