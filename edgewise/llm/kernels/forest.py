@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 
+_MOST_CHILDREN = 48
+
 
 class Forest:
     """Disjoint sets of the numbers below ``size``, joined many links at a time."""
@@ -22,3 +24,11 @@ class Forest:
             np.minimum.at(self.roots, np.maximum(left, right), np.minimum(left, right))
             while not np.array_equal(above := self.roots[self.roots], self.roots):
                 self.roots = above
+
+    def parents(self) -> np.ndarray:
+        """Each set as a shallow tree, whose root is its own parent. A star would be a hot key."""
+        order = np.argsort(self.roots, kind="stable")
+        firsts = np.searchsorted(self.roots[order], self.roots[order])
+        parents = np.empty_like(order)
+        parents[order] = order[firsts + (np.arange(len(order)) - firsts) // _MOST_CHILDREN]
+        return parents

@@ -82,8 +82,8 @@ def spanning_links(codes: DataFrame, distance: int, shard_size: int) -> DataFram
             own = members[masks == mask]
             for left, right in GrayIndex(values[masks == mask], mask).close_pairs(distance):
                 forest.link(own[left], own[right])
-        linked = ids[forest.roots] != ids
-        return [ids[linked], ids[forest.roots[linked]]]
+        parents = ids[forest.parents()]
+        return [ids[parents != ids], parents[parents != ids]]
 
     buckets = _buckets(codes, distance, shard_size)
     return map_shards(buckets, search, "src long, dst long", shard_size).distinct()

@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from edgewise.llm import simhash
+from edgewise.llm.kernels.forest import Forest
 from edgewise.llm.kernels.gray_index import GrayIndex, gray_rank
 from edgewise.sources.tables import small_frame
 from tests.helpers import assert_same_rows
@@ -46,6 +47,15 @@ def test_fingerprints_of_odd_texts(width):
         assert signed % 2**64 == plain_versions.simhash(text, width)
 
 
+def test_a_large_set_becomes_a_tree_without_a_hub():
+    forest = Forest(5000)
+    forest.link(np.arange(2, 4000), np.arange(3998))
+    parents = forest.parents()
+    named = plain_versions.components(range(5000), zip(parents.tolist(), range(5000)))
+    assert [*named.values()] == [0, 1] * 2000 + [*range(4000, 5000)]
+    assert np.bincount(parents).max() < 50
+
+
 def test_crowded_buckets_are_split_without_losing_a_link(spark):
     codes = dict(enumerate(clustered_codes(1, 400)))
     rows = [(i, code - 2**64 * (code >= 2**63)) for i, code in codes.items()]
