@@ -15,7 +15,6 @@ from edgewise.llm.tasks import declared, map_slices, once_per_worker
 from edgewise.plans.broadcast import broadcast_if_small
 from edgewise.plans.scratch import stage
 from edgewise.plans.skew import top_per_group
-from edgewise.sources.tables import small_frame
 
 DEFAULT_THRESHOLD = 0.3
 

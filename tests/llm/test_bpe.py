@@ -9,7 +9,7 @@ from tests.helpers import assert_same_rows
 from tests.llm.corpora import ODD_ROWS, documents, prose
 from tests.llm.plain_versions import BYTE_MODEL, BYTE_TOKENIZER, token_ids
 
-FRAGMENTS = [*" \n\t'sa1.é\xa0", "  ", " the", " a b c", "'ll", "ing", "<|endo", "ftext|>", " \u3000"]
+FRAGMENTS = [*" \n\t'sa1.é\xa0\u3000", "  ", " the", " a b c", "'ll", "ing", "<|endo", "ftext|>"]
 
 
 @pytest.fixture(scope="module")

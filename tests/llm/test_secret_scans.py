@@ -85,7 +85,8 @@ def test_spans_equal_a_plain_search(spark):
 
 
 def test_redaction_merges_overlaps_and_keeps_the_rest(spark):
-    leaks = [(100, f"😀 token={'0f' * 20} é {ACCESS}\ufeff."), (None, ACCESS), (101, "a" * 24 + ACCESS)]
+    leaks = [(100, f"😀 token={'0f' * 20} é {ACCESS}\ufeff."), (None, ACCESS)]
+    leaks += [(101, "a" * 24 + ACCESS)]
     docs = documents(spark, ODD_ROWS + leaks)
     expected = [(100, "😀 # é #\ufeff."), (None, "#"), (101, "#")]
     redacted = redact_secrets(docs, placeholder="#")
