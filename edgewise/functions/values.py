@@ -108,21 +108,6 @@ def _literal(value: object) -> Column:
     return F.lit(Decimal(value) if too_large else value)
 
 
-def each_as_text(
-    column: Column, data_type: T.DataType, convert: Callable[[Column, T.DataType], Column]
-) -> Column:
-    """A property's non-null values, however many it has, each converted to text."""
-    if not isinstance(data_type, T.ArrayType):
-        return F.when(column.isNotNull(), F.array(convert(column, data_type))).otherwise(F.array())
-    entries = F.array_compact(F.coalesce(column, F.array()))
-    return F.transform(entries, lambda entry: convert(entry, data_type.elementType))
-
-
-def as_text(column: Column, data_type: T.DataType) -> Column:
-    """A single value as text, timestamps in ISO 8601."""
-    return _plain(column, data_type).cast("string")
-
-
 def plain_value(column: Column, data_type: T.DataType) -> Column:
     """A value for a result record: at any depth, integers get 64 bits and times become text."""
     return _map_scalars(column, data_type, {"integer", "timestamp"}, _plain)
