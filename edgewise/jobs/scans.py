@@ -177,7 +177,7 @@ def property_group_counts(spark: SparkSession, source: Source) -> DataFrame:
     graph = film_graph(spark, source)
     holders = {"city": graph.V(), "genres": graph.V(), "channel": graph.E(labels=["CONNECTS_TO"])}
     return union_all(
-        elements.group_count(name).selectExpr(
+        elements.group_count(name).rows.selectExpr(
             f"'{name}' AS property", "value AS property_value", "count AS occurrences"
         )
         for name, elements in holders.items()

@@ -95,9 +95,9 @@ class Traversal:
         computed = [_column(value).alias(name) for name, value in columns.items()]
         return self.rows.select(*map(quoted, names), *computed)
 
-    def count(self) -> DataFrame:
-        """One row with the number of results, also if that is 0."""
-        return self.rows.selectExpr("count(1) AS count")
+    def count(self) -> Traversal:
+        """One result with the ``count`` of these results, also if that is 0."""
+        return self._records("count", self.rows.selectExpr("count(1) AS count"))
 
     def group(self, by: str, **aggregates: Column | str) -> DataFrame:
         """Named aggregates for each non-null value of a column."""
@@ -112,6 +112,9 @@ class Traversal:
         """Run the traversal and fetch its results one partition at a time."""
         return iter(self.rows.toLocalIterator())
 
+    def show(self, count: int = 20) -> None:
+        self.rows.show(count)
+
     def explain(self) -> None:
         print(self)
         self.rows.explain("formatted")
@@ -120,6 +123,9 @@ class Traversal:
         """Columns that tell results apart, if fewer than all will do."""
         return []
 
+    def _records(self, step: str, rows: DataFrame) -> Traversal:
+        return Traversal(self.graph, rows, (), self._steps(step))
+
     def _values(self, steps: tuple[str, ...], value: str) -> ValueTraversal:
         rows = self.rows.selectExpr(f"{value} AS value", *self.kept).where("value IS NOT NULL")
         return ValueTraversal(self.graph, rows, (), steps, self.kept)
@@ -134,9 +140,9 @@ class Traversal:
 class ValueTraversal(Traversal):
     """A stream of plain values, in the column ``value``."""
 
-    def group_count(self) -> DataFrame:
+    def group_count(self) -> Traversal:
         """Each ``value`` with its ``count``."""
-        return self.rows.groupBy("value").count()
+        return self._records("group_count", self.rows.groupBy("value").count())
 
     def fold(self) -> DataFrame:
         """The values as one sorted list for each combination of the kept columns."""
@@ -240,7 +246,7 @@ class ElementTraversal(Traversal):
             value = f"explode({value})"
         return self._values(self._steps("values", name), value)
 
-    def group_count(self, by: str = "label") -> DataFrame:
+    def group_count(self, by: str = "label") -> Traversal:
         """The ``count`` of each ``value`` of the label or of a property."""
         return (self.label() if by == "label" else self.values(by)).group_count()
 

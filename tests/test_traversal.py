@@ -159,3 +159,9 @@ def test_properties_can_be_traversed_further(tiny):
     assert column(listed.has_key("score").value()) == ["2.5", "7.0"]
     assert_same_rows(listed.has_key("tags", "name").key().group_count(), [("tags", 4), ("name", 1)])
     assert column(listed.has_key("tags").dedup().value()) == ["a", "b", "b"]
+
+
+def test_counts_can_be_traversed_further(tiny):
+    per_name = tiny.V().group_count("name")
+    assert column(per_name.count()) == [6] and column(per_name.count().count()) == [1]
+    assert per_name.where("count > 1").limit(5).first() == ("Ada", 2)
