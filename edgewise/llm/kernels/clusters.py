@@ -14,7 +14,9 @@ def fit_codebooks(sample: np.ndarray, shares: float, overlap: int) -> list[np.nd
     """Centroids for cells that each get about one in ``shares`` vectors.
 
     One codebook of k-means centroids will do for a few hundred cells. For more, the dimensions
-    are dealt to several codebooks, and a cell is a choice of one centroid from each.
+    are dealt to several codebooks, and a cell is a choice of one centroid from each. Centroids
+    lie around the sample's mean, as real embeddings crowd into a narrow cone; the last column of a
+    codebook is the offset that accounts for it.
     """
     books = 1
     while overlap * shares ** (1 / books) > _MOST_CENTROIDS and books < sample.shape[1]:
@@ -27,7 +29,7 @@ def nearest_cells(vectors: np.ndarray, codebooks: list[np.ndarray], overlap: int
     """For each vector, the cells made of its ``overlap`` nearest centroids in each codebook."""
     cells = np.zeros((len(vectors), 1), np.int64)
     for book, centroids in enumerate(codebooks):
-        closeness = vectors[:, book :: len(codebooks)] @ centroids.T
+        closeness = vectors[:, book :: len(codebooks)] @ centroids[:, :-1].T - centroids[:, -1]
         nearest = np.argsort(-closeness, axis=1, kind="stable")[:, :overlap]
         cells = (cells[:, :, None] * len(centroids) + nearest[:, None, :]).reshape(len(vectors), -1)
     return cells
@@ -41,10 +43,12 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
 
 
 def _k_means(sample: np.ndarray, size: int) -> np.ndarray:
+    mean = sample.mean(axis=0)
+    sample = sample - mean
     # Centroids drawn from the sample would crowd into a large group of near copies and cut it up.
     centroids = unit_rows(np.random.default_rng(0).normal(size=(size, sample.shape[1])))
     for _ in range(_PASSES):
         sums = 1e-6 * centroids
         np.add.at(sums, (sample @ centroids.T).argmax(axis=1), sample)
         centroids = unit_rows(sums)
-    return centroids
+    return np.column_stack([centroids, centroids @ mean])

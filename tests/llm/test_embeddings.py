@@ -46,6 +46,12 @@ def test_codebooks_stay_small_for_millions_of_cells():
     assert np.mean([bool(set(a) & set(b)) for a, b in zip(cells[::2], cells[1::2])]) >= 0.95
 
 
+def test_vectors_in_a_narrow_cone_are_spread_evenly():
+    vectors = clusters.unit_rows(planted(4, 4000, [2]) + 0.4)
+    cells = clusters.nearest_cells(vectors, clusters.fit_codebooks(vectors, 20, overlap=2), 2)
+    assert np.bincount(cells.ravel()).max() < 2 * len(vectors) / 20
+
+
 def test_sharded_search_has_high_recall_and_no_false_link(spark):
     vectors = planted(2, 500, [2] * 60 + [300], noise=0.13)
     rows = [(n, vector.tolist(), int(n % 7 == 0)) for n, vector in enumerate(vectors)]
