@@ -92,11 +92,11 @@ def _strong_labels(arcs: DataFrame) -> DataFrame:
                 trimmed.release()
                 continue
             colours = _colour(network, trimmed.rows)
-        found.append(colours.rows.where("ahead = behind").selectExpr("id", "ahead AS label"))
-        if not colours.metrics["open"]:
+        found.append(colours.where("ahead = behind").selectExpr("id", "ahead AS label"))
+        undecided = colours.where("ahead != behind").select("id", "ahead", "behind")
+        if undecided.isEmpty():
             remaining.release()
             return union_all(found)
-        undecided = colours.rows.where("ahead != behind").select("id", "ahead", "behind")
         arcs = lookup(arcs, undecided.withColumnRenamed("id", "src"), "src")
         arcs = lookup(arcs, undecided.withColumnRenamed("id", "dst"), ["dst", "ahead", "behind"])
         remaining = remaining.succeeded_by(arcs.select("src", "dst"))
@@ -122,8 +122,8 @@ def _trim(network: Network) -> Saved:
     return state
 
 
-def _colour(network: Network, vertices: DataFrame) -> Saved:
-    metrics = {"moving": "count_if(moving)", "open": "count_if(ahead != behind)"}
+def _colour(network: Network, vertices: DataFrame) -> DataFrame:
+    metrics = {"moving": "count_if(moving)"}
     start = vertices.selectExpr("id", "xxhash64(id) ahead", "xxhash64(id) behind", "true AS moving")
     state = network.advance(start, **metrics)
     while state.metrics["moving"]:
@@ -132,15 +132,17 @@ def _colour(network: Network, vertices: DataFrame) -> Saved:
             new_ahead="min(ahead) FILTER (WHERE NOT forward)",
             new_behind="min(behind) FILTER (WHERE forward)",
         )
-        untrimmed = beside(state.rows.drop("moving"), offers).where("ahead IS NOT NULL")
-        lowered = untrimmed.selectExpr(
+        falls = "coalesce(new_ahead < ahead OR new_behind < behind, false)"
+        lowered = beside(state.rows, offers).where("ahead IS NOT NULL")
+        lowered = lowered.selectExpr(
             "id",
             "least(ahead, new_ahead) AS ahead",
             "least(behind, new_behind) AS behind",
-            "coalesce(new_ahead < ahead OR new_behind < behind, false) AS moving",
+            f"moving OR {falls} AS changed",
+            f"{falls} AS moving",
         )
-        state = network.advance(lowered, **metrics)
-    return state
+        state = network.amend(lowered, **metrics)
+    return state.rows
 
 
 def clusters_by_value(holdings: DataFrame, most_holders: int) -> DataFrame:

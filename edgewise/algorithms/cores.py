@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from edgewise.algorithms.chains import undirected_runs
 from edgewise.plans.frames import union_all
 from edgewise.plans.network import Network, among, both_ways, gather, network_of, renamed
-from edgewise.plans.scratch import save, stage
+from edgewise.plans.scratch import Saved, save, stage
 from edgewise.plans.skew import lookup
 
 # How many supporters each position has lost: the running sum of the ``changes``, written out.
@@ -63,19 +63,19 @@ def _settled_bounds(arcs: DataFrame, highest: int) -> DataFrame:
                 pending = network.out_totals(degree="count(1)").selectExpr("id", *start)
             state, open_share = network.advance(pending, **span), 1.0
             while state.metrics["low"] is not None and open_share > _OPEN_SHARE_TO_SHRINK:
-                share = f"count_if({_is_open(**state.metrics)}) / count(1)"
-                state = network.advance(_weaken(network, state.rows), **span, share=share)
-                open_share = state.metrics.pop("share")
+                share = f"avg(int({_is_open(state)}))"
+                state = network.amend(_weaken(network, state.rows), **span, share=share)
+                open_share = state.metrics["share"] if state.metrics["whole"] else open_share
         if state.metrics["low"] is None:
             remaining.release()
             return union_all([*finished, state.rows]).select("id", "now")
-        finished.append(state.rows.where(f"NOT {_is_open(**state.metrics)}"))
-        pending = state.rows.where(_is_open(**state.metrics))
+        finished.append(state.rows.where(f"NOT {_is_open(state)}"))
+        pending = state.rows.where(_is_open(state))
         remaining = remaining.succeeded_by(among(remaining.rows, pending))
 
 
-def _is_open(low: int, high: int) -> str:
-    return f"(now < was OR now > {low} AND now <= {high})"
+def _is_open(state: Saved) -> str:
+    return f"(now < was OR now > {state.metrics['low']} AND now <= {state.metrics['high']})"
 
 
 def _highest_possible_core(degrees: DataFrame) -> int:
@@ -99,7 +99,9 @@ def _weaken(network: Network, state: DataFrame) -> DataFrame:
         .agg(F.expr("struct(at, sum(change) AS change) AS entry"))
         .repartition("id")
     )
-    own = {name: f"first({name}, true)" for name in ("support", "now")}
+    own = {name: f"first({name}, true)" for name in ("support", "was", "now")}
     heard = gather(union_all([state, changes]), changes="collect_list(entry)", **own)
     support = f"if(size(changes) = 0, support, {_WEAKENED}) AS support"
-    return heard.selectExpr("id", support, "now was").selectExpr("*", "size(support) now")
+    weakened = heard.selectExpr("id", support, "now AS was", "now < was AS fell", "support AS held")
+    changed = "fell OR support != held AS changed"
+    return weakened.selectExpr("id", "support", "was", "size(support) AS now", changed)

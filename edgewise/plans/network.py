@@ -19,6 +19,10 @@ _FEWEST_ROWS = 40_000
 _MOST_ROWS = 2_000_000
 _HUB_PARTS_PER_PARTITION = 4
 
+# Amendments are folded into the state once they cover this share of it, or after so many steps.
+_AMENDED_SHARE = 0.25
+_MOST_AMENDMENTS = 12
+
 
 class Network:
     """Arcs cached by sender, and the vertex state of the algorithm running over them.
@@ -39,6 +43,8 @@ class Network:
         }
         self._spark, self.session = arcs.sparkSession, side_session(arcs.sparkSession, settings)
         self._state: Saved | None = None
+        self._amended: Saved | None = None
+        self._amendments = 0
         self._hubs = hot_keys(arcs, ["src"]) if arc_count > hot_rows(arcs.sparkSession) else None
         if self._hubs is None:
             self._keys = ["src"]
@@ -76,11 +82,36 @@ class Network:
     def advance(self, state: DataFrame, **metrics: str) -> Saved:
         """``keep`` the next state, and free the one before it."""
         saved = self.keep(state, **metrics)
-        if self._state is not None:
-            self._state.release()
-        self._state = saved
+        for spent in filter(None, (self._state, self._amended)):
+            spent.release()
+        self._state, self._amended, self._amendments = saved, None, 0
         return saved
 
+    def amend(self, state: DataFrame, **metrics: str) -> Saved:
+        """Like ``advance``, but while few rows are flagged as ``changed``, only those are written.
+
+        The metrics then cover just the rows that changed since the whole state was last written.
+        The further metric ``whole`` tells which is the case.
+        """
+        latest, size = self._amended or self._state, self._state.metrics.get("_size")
+        few = size is not None and latest.metrics["_changed"] <= _AMENDED_SHARE * size
+        if not few or self._amendments == _MOST_AMENDMENTS:
+            sizes = {"_size": "count(1)", "_changed": "count_if(changed)"}
+            saved = self.advance(state, **metrics, **sizes)
+            return replace(saved, metrics={**saved.metrics, "whole": True})
+
+        rows = state.where("changed")
+        if self._amended:
+            both = rows.selectExpr("*", "1 AS _age").union(self._amended.rows.selectExpr("*", "2"))
+            rows = gather(both, **{n: f"min_by({n}, _age)" for n in rows.columns if n != "id"})
+        saved = self.keep(rows, **metrics, _changed="count(1)")
+        if self._amended:
+            self._amended.release()
+        self._amended, self._amendments = saved, self._amendments + 1
+        unchanged = self._state.rows.join(saved.rows.hint("shuffle_hash"), "id", "left_anti")
+        current = unchanged.unionByName(saved.rows)
+        return replace(saved, rows=current, metrics={**saved.metrics, "whole": False})
+
     def close(self) -> None:
         self._cached.unpersist()
 

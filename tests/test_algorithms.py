@@ -204,8 +204,8 @@ def checkpoints(monkeypatch):
     sizes, checkpoint = [], network.checkpoint
 
     def counting(rows, **metrics):
-        saved = checkpoint(rows, **metrics, _size="count(1)")
-        sizes.append(saved.metrics.pop("_size"))
+        saved = checkpoint(rows, **metrics, written="count(1)")
+        sizes.append(saved.metrics.pop("written"))
         return saved
 
     monkeypatch.setattr(network, "checkpoint", counting)
@@ -236,6 +236,15 @@ def test_a_long_chain_costs_strong_components_only_a_few_supersteps(spark, check
     assert len(checkpoints) < 30 and sum(size > 200 for size in checkpoints) == 1
 
 
+def test_a_slow_cascade_writes_only_the_bounds_that_it_changes(spark, checkpoints):
+    strip = [(v, v + step) for v in range(36) for step in (1, 2)]
+    cliques = [pair for low in range(100, 1100, 5) for pair in combinations(range(low, low + 5), 2)]
+    neighbours = brute_force.undirected([*range(38), *range(100, 1100)], strip + cliques)
+    expected = [(v, len(neighbours[v]), core) for v, core in brute_force.peel(neighbours).items()]
+    assert_same_rows(cores.core_numbers(arc_frame(spark, strip + cliques)), expected)
+    assert len(checkpoints) > 15 and sum(size > 38 for size in checkpoints) == 3
+
+
 def test_betweenness_writes_each_level_once(spark, checkpoints):
     arcs = [*((0, v) for v in range(100, 1100)), *((v, 1) for v in range(100, 1100))]
     found = centrality.landmark_betweenness(arc_frame(spark, [*arcs, *pairwise(range(1, 18))]), [0])
