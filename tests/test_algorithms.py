@@ -242,7 +242,9 @@ def test_a_slow_cascade_writes_only_the_bounds_that_it_changes(spark, checkpoint
     neighbours = brute_force.undirected([*range(38), *range(100, 1100)], strip + cliques)
     expected = [(v, len(neighbours[v]), core) for v, core in brute_force.peel(neighbours).items()]
     assert_same_rows(cores.core_numbers(arc_frame(spark, strip + cliques)), expected)
-    assert len(checkpoints) > 15 and sum(size > 38 for size in checkpoints) == 3
+    # The state is written whole until a step shows few changes, and once more to fold them in.
+    assert len(checkpoints) == 20
+    assert [step for step, size in enumerate(checkpoints) if size > 38] == [0, 1, 2, 15]
 
 
 def test_betweenness_writes_each_level_once(spark, checkpoints):
