@@ -128,7 +128,7 @@ def _colour(network: Network, vertices: DataFrame) -> DataFrame:
     state = network.advance(start, **metrics)
     while state.metrics["moving"]:
         offers = gather(
-            network.send(state.rows.where("moving")),
+            network.send(network.last_written.where("moving")),
             new_ahead="min(ahead) FILTER (WHERE NOT forward)",
             new_behind="min(behind) FILTER (WHERE forward)",
         )

@@ -93,7 +93,7 @@ def _weaken(network: Network, state: DataFrame) -> DataFrame:
     Only the two ends of that span are counted, so even a hub gets at most one row per position.
     """
     changes = (
-        network.send(state.where("now < was"))
+        network.send(network.last_written.where("now < was"))
         .selectExpr("id", "stack(2, now, 1, was, -1) AS (at, change)")
         .groupBy("id", "at")
         .agg(F.expr("struct(at, sum(change) AS change) AS entry"))

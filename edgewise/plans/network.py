@@ -112,6 +112,11 @@ class Network:
         current = unchanged.unionByName(saved.rows)
         return replace(saved, rows=current, metrics={**saved.metrics, "whole": False})
 
+    @property
+    def last_written(self) -> DataFrame:
+        """A part of the state that holds at least the rows which the last superstep changed."""
+        return (self._amended or self._state).rows
+
     def close(self) -> None:
         self._cached.unpersist()
 

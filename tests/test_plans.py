@@ -109,6 +109,19 @@ def test_a_superstep_shuffles_only_its_messages_and_survives_losing_the_cache(sp
     assert spark.conf.getAll == before
 
 
+def test_an_amended_state_is_whole_and_still_needs_no_shuffle(spark):
+    with network_of(spark.range(50).selectExpr("id AS src", "id AS dst")) as network:
+        state, wholes = network.advance(network.out_totals(value="count(1)")), []
+        for vertex in (1, 2, 3, 2):
+            raised = f"value + int(id = {vertex}) AS value", f"id = {vertex} AS changed"
+            state = network.amend(state.rows.selectExpr("id", *raised))
+            wholes.append(state.metrics["whole"])
+        assert wholes == [True, False, False, False] and network.last_written.count() == 2
+        grouped = gather(state.rows, value="sum(value)")
+        assert "Exchange" not in physical_plan(in_session(grouped, network.session))
+    assert_same_rows(grouped, enumerate([1, 2, 3, 2] + [1] * 46))
+
+
 def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     outer = scratch.stage(spark.range(1))
     with scratch.scratch_scope():
