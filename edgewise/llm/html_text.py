@@ -6,7 +6,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
-from itertools import accumulate
+from itertools import accumulate, compress
 from math import log1p
 
 import numpy as np
@@ -47,6 +47,10 @@ _FURNITURE_WORDS = frozenset(
     "search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar "
     "widget".split()
 )
+# Names that say what an element is about or stands beside, rather than what it is.
+_INCIDENTAL_NAMES = re.compile(
+    r"(?<!\S)(?:(?:category|has|no|tag|with|without)-\S+|(?:article|entry|post|story)[-_]*header)"
+)
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _OVERLONG_REFERENCE = re.compile("&#(?=[0-9]{20})0*([0-9]{1,9})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -157,14 +161,21 @@ class _Line:
 
 
 def _usable(lines: list[_Line]) -> list[bool]:
-    """Which lines may be content: no furniture, and nothing outside a declared article."""
+    """Which lines may be content: no furniture, and nothing outside a declared article.
+
+    Declared articles are mere teasers if the title and most of the text lie outside them.
+    """
     open_lines = [not line.block.furniture for line in lines]
     for tag in ("article", "main"):
         inside = [
             ok and line.block.article is not None and line.block.article.tag == tag
             for line, ok in zip(lines, open_lines)
         ]
-        if any(inside):
+        outside = [line for line, ok, within in zip(lines, open_lines, inside) if ok and not within]
+        teasers = any(line.block.tag == "h1" for line in outside) and (
+            sum(line.prose for line in outside) > sum(x.prose for x in compress(lines, inside))
+        )
+        if any(inside) and not teasers:
             return inside
     return open_lines
 
@@ -219,7 +230,7 @@ class _LineReader(HTMLParser):
         page = self._block
         page.end = len(self._lines)
         for block in self._blocks[1:]:
-            # A form or a class like "with-sidebar" may also wrap the whole article.
+            # A form or a class like "sidebar-layout" may also wrap the whole article.
             wrapper = block.titled and block.prose > _MINOR_REGION * page.prose
             wrapper &= block.end - block.first > 2 or block.article is block
             block.furniture |= block.parent.furniture or (block.suspect and not wrapper)
@@ -250,7 +261,7 @@ class _LineReader(HTMLParser):
         names = []
         for name, value in attrs:
             if name in ("class", "id", "role"):
-                names += map(str.lower, _NAME_WORDS.findall(value or ""))
+                names += map(str.lower, _NAME_WORDS.findall(_INCIDENTAL_NAMES.sub("", value or "")))
             elif name == "href":
                 self._linked = True
             elif name == "hidden" or (name == "style" and _HIDING_STYLE.search(value or "")):
@@ -278,11 +289,11 @@ class _LineReader(HTMLParser):
         if tag in ("article", "main") and not in_article:
             block.article = block
         block.titled = tag in ("main", "h1")
-        block.furniture = tag in _FURNITURE and not (tag == "header" and in_article)
+        block.furniture = tag in _FURNITURE and not (tag == "header" and parent.article)
         block.suspect = tag == "form"
         if names and tag not in ("html", "body", "main") and tag not in _HEADINGS:
             block.suspect |= not _FURNITURE_WORDS.isdisjoint(names)
-            block.suspect |= "header" in names and not in_article
+            block.suspect |= "header" in names and not parent.article
         self._blocks.append(block)
         self._block = block
 

@@ -11,6 +11,7 @@ from tests.llm.corpora import prose
 
 BLOCKS = ["A title", prose(1, 70), "Short.", "A heading", prose(2, 90), "The end."]
 STORY = "<h1>{}</h1><p>{}</p><p>{}</p><h2>{}</h2><p>{}</p><p>{}</p>".format(*BLOCKS)
+TITLE = f"<h1>{BLOCKS[0]}</h1>"
 MENU = "<ul>" + "<li><a href='/'>Some section</a></li>" * 8 + "</ul>"
 CHATTER = f"<p>{prose(3, 60)}</p>"
 
@@ -22,7 +23,7 @@ LAYOUTS = {
     "unnamed": f"<div>{MENU}</div><div>Buy now</div><div>{STORY}</div><div>{MENU}</div>"
     "<div><b>Reader</b><p>Nice one.</p></div><div>&copy; Nobody</div>",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<td><i>Weather:</i> <b>fine</b></table>",
-    "wrapped": f"<form><div class='with-sidebar'>{STORY}<div class='sidebar'>x</div></div></form>",
+    "wrapped": f"<form><div class='side-layout'>{STORY}<div class='sidebar'>x</div></div></form>",
     "furniture inside": f"<article>{STORY}<div class='ad'>{CHATTER}</div><form>Write to us</form>"
     f"{MENU}<p hidden>Unseen</p><section class='comments'><article>{CHATTER}</article></section>",
     "sections": "<div>{6}</div><div><h1>{0}</h1><div><p>{1}<p>{2}</div>"
@@ -35,6 +36,10 @@ LAYOUTS = {
     f"<article>{CHATTER}</article>",
     "only divisions": f"<div>{MENU}</div><div><div>{'</div><div>'.join(BLOCKS)}</div></div>"
     f"<div>{prose(4, 30)}</div>",
+    "incidental names": f"<div class='post-header'>{TITLE}</div>"
+    f"<div class='text no-sidebar tag-search'>{STORY.removeprefix(TITLE)}</div>",
+    "own header": f"<main><header>{TITLE}</header>{STORY.removeprefix(TITLE)}</main>",
+    "only teasers declared": f"<div>{STORY}</div><article>{CHATTER}</article>",
     "teasers": f"<article>{STORY}</article><article><a href='/'>Next</a> up soon</article>",
 }
 
