@@ -14,14 +14,20 @@ from pyspark.sql import functions as F
 from edgewise.algorithms.components import connected_components
 from edgewise.llm.kernels import clusters, proximity_graph
 from edgewise.llm.kernels.forest import Forest
-from edgewise.llm.tasks import list_column, map_groups, map_slices, once_per_worker
-from edgewise.plans.scratch import save, stage
+from edgewise.llm.tasks import declared, list_column, map_groups, map_slices, once_per_worker
+from edgewise.plans.broadcast import broadcast_if_small
+from edgewise.plans.frames import union_all
+from edgewise.plans.scratch import Saved, save, stage
 from edgewise.plans.skew import lookup
 
 _USABLE = """
     vec_id IS NOT NULL AND label IS NOT NULL AND exists(embedding, x -> x != 0)
     AND forall(embedding, x -> x IS NOT NULL AND abs(double(x)) < double('inf'))
 """
+# 128 bits by which identical vectors of one label are recognised.
+_DIGEST = "struct(xxhash64(label, embedding) AS low, xxhash64(embedding, label) AS high)"
+# The lower of the recall by link and by vector, so that one large group can't hide missed pairs.
+_RECALL = "coalesce(least(sum(links) / sum(expected), avg(links / expected)), 1D)"
 # The search also passes through vectors this many times as far, in cosine distance, as a link.
 _DETOUR = 2.5
 _ATTEMPTS = 3
@@ -58,37 +64,32 @@ def near_duplicate_vectors(
 
     A row links with nothing if its id or label is null, or its vector is null, empty, zero or
     holds a null or non-finite number. Vectors of different lengths never link. Rows that share an
-    id are one vector, the least of them, and get the same result. Other columns are ignored.
+    id are one vector, chosen by a hash, and get the same result. Other columns are ignored.
     """
     usable = vectors.select("vec_id", "label", "embedding").where(_USABLE)
-    single = usable.groupBy("vec_id").agg(F.expr("min(struct(label, embedding)) AS point"))
-    digested = stage(single.selectExpr("*", "unhex(sha2(to_json(point), 256)) AS digest"))
-    distinct = digested.groupBy("digest").agg(
-        F.expr("bigint(min(vec_id)) id"), F.expr("count(1) AS copies"), F.first("point").alias("p")
-    )
-    points, largest = _in_spaces(distinct.select("digest", "id", "copies", "p.*"))
+    usable = usable.selectExpr("bigint(vec_id) AS id", "label", "embedding", f"{_DIGEST} AS digest")
+    described = usable.selectExpr("id", "struct(digest, label, size(embedding) AS length) AS facts")
+    described = stage(described.groupBy("id").agg(F.min("facts").alias("f")).select("id", "f.*"))
+    classes = _classes(described)
+    points = _points(usable, classes, settings)
 
     expected = _audit(points, threshold, settings.audit_size)
-    for _ in range(_ATTEMPTS):
-        found = _search(_shard_members(points, largest, settings), threshold, settings)
+    for attempt in range(_ATTEMPTS):
+        if attempt:
+            doubled = {name: 2 * getattr(settings, name) for name in ("overlap", "degree", "beam")}
+            settings = replace(settings, **doubled)
+            points = _points(usable, classes, settings)
+        found = _search(points, threshold, settings)
         links = stage(found.groupBy("id").agg(F.sum("links").alias("links")))
-        totals = expected.join(links, "id", "left").agg(F.sum("links"), F.sum("expected")).first()
-        recall = (totals[0] or 0) / totals[1] if totals[1] else 1.0
+        recall = expected.join(links, "id", "left").fillna(0).selectExpr(_RECALL).first()[0]
         if recall >= settings.least_recall:
             break
-        settings = replace(
-            settings, **{n: 2 * getattr(settings, n) for n in ("overlap", "degree", "beam")}
-        )
     else:
         warnings.warn(f"the search found only {recall:.1%} of the audited links", stacklevel=2)
 
-    edges = found.where("root != id").selectExpr("id AS src", "root AS dst").distinct()
-    classes = (
-        points.select("digest", "id", "copies")
-        .join(links, "id", "left")
-        .join(connected_components(edges), "id", "left")
-    )
-    results = lookup(digested.select("vec_id", "digest"), classes, "digest")
+    edges = found.where("parent != id").selectExpr("id AS src", "parent AS dst").distinct()
+    linked = classes.rows.join(links, "id", "left").join(connected_components(edges), "id", "left")
+    results = lookup(described.selectExpr("id AS vec_id", "digest"), linked, "digest")
     return (
         vectors.select("vec_id")
         .join(results, "vec_id", "left")
@@ -101,59 +102,67 @@ def near_duplicate_vectors(
     )
 
 
-def _in_spaces(points: DataFrame) -> tuple[DataFrame, int]:
-    """The points with a ``space`` per label and length, its ``population``, and the largest."""
-    points = stage(points.selectExpr("*", "size(embedding) AS length"))
-    spaces = points.groupBy("label", "length").agg(
+def _classes(described: DataFrame) -> Saved:
+    """One ``id`` per ``digest``, with its ``copies`` and the ``space`` of its label and length."""
+    distinct = described.groupBy("digest", "label", "length").agg(
+        F.min("id").alias("id"), F.count("*").alias("copies")
+    )
+    spaces = distinct.groupBy("label", "length").agg(
         F.min("id").alias("space"), F.count("*").alias("population")
     )
-    placed = lookup(points, spaces, ["label", "length"]).drop("label", "length")
-    saved = save(placed, largest="coalesce(max(population), 0)")
-    return saved.rows, saved.metrics["largest"]
+    placed = lookup(distinct, spaces, ["label", "length"]).drop("label", "length")
+    return save(placed, largest="coalesce(max(population), 0)")
 
 
-def _sample(points: DataFrame, size: int) -> pa.Table:
-    drawn = points.select("id", "space", "copies", "embedding").orderBy(F.xxhash64("id"))
-    return drawn.limit(size).toArrow()
+def _sample(rows: DataFrame, size: int) -> pa.Table:
+    return rows.orderBy(F.xxhash64("id")).limit(size).toArrow()
 
 
 def _unit_vectors(rows: pa.Table | pa.RecordBatch, length: int | None = None) -> np.ndarray:
     """The embeddings in double precision, cut or padded with zeros to one length."""
-    lists = rows["embedding"]
+    lists = pc.list_slice(rows["embedding"], 0, length) if length else rows["embedding"]
     lengths = pc.list_value_length(lists).to_numpy()
-    matrix = np.zeros((len(rows), max(lengths.max(), length or 0)))
+    matrix = np.zeros((len(rows), length or lengths.max()))
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = pc.list_flatten(lists).to_numpy()
-    return clusters.unit_rows(matrix[:, :length])
-
+    return clusters.unit_rows(matrix)
 
-def _shard_members(points: DataFrame, largest: int, settings: IndexSettings) -> DataFrame:
-    """A row for each of a point's ``cells``. A ``cell`` too full for a graph has several ``parts``.
 
-    A space that fits into one graph is not clustered.
-    """
-    points = points.where("population > 1").drop("digest")
-    crowded = f"population > {settings.shard_size}"
-    placed = points.where(f"NOT {crowded}").drop("population").selectExpr("*", "array(0L) AS cells")
+def _points(usable: DataFrame, classes: Saved, settings: IndexSettings) -> DataFrame:
+    """The vector of each class, with its ``cells``. A space that fits into one graph has one."""
+    largest, overlap, codebooks, length = classes.metrics["largest"], settings.overlap, [], 1
     if largest > settings.shard_size:
-        many = points.where(crowded).drop("population")
-        sample = _unit_vectors(_sample(many, settings.sample_size))
-        overlap, length = settings.overlap, sample.shape[1]
+        drawn = _sample(usable.select("id", "embedding"), settings.sample_size)
+        length = int(np.median(pc.list_value_length(drawn["embedding"])))
+        sample = np.unique(_unit_vectors(drawn, length), axis=0)
         codebooks = clusters.fit_codebooks(sample, 2 * largest / settings.shard_size, overlap)
+    kept = ("id", "space", "copies", "embedding")
+
+    def assign(batch: pa.RecordBatch) -> list:
+        cells = clusters.nearest_cells(_unit_vectors(batch, length), codebooks, overlap)
+        placed = pc.if_else(batch["clustered"], list_column(cells), pa.scalar([0]))
+        return [*(batch[name] for name in kept), placed]
+
+    rows = (
+        usable.join(classes.rows.where("population > 1"), ["id", "digest"])
+        .dropDuplicates(["id", "digest"])
+        .selectExpr(*kept, f"population > {settings.shard_size} AS clustered")
+    )
+    schema = f"{declared(rows, *kept)}, cells array<long>"
+    return stage(map_slices(rows, assign, schema, heavy="embedding"))
 
-        def assign(batch: pa.RecordBatch) -> list:
-            cells = clusters.nearest_cells(_unit_vectors(batch, length), codebooks, overlap)
-            return [*batch.columns, list_column(cells)]
 
-        schema = ", ".join(f"{name} {kind}" for name, kind in placed.dtypes)
-        placed = stage(placed.union(map_slices(many, assign, schema, heavy="embedding")))
-    members = placed.selectExpr("*", "explode(cells) AS cell")
-    parts = F.expr(f"int(ceil(count(1) / {settings.shard_size})) AS parts")
-    sized = lookup(members, members.groupBy("space", "cell").agg(parts), ["space", "cell"])
-    return stage(sized.selectExpr("*", "int(pmod(xxhash64(id, cell), parts)) AS part"))
+def _shard_members(points: DataFrame, shard_size: int) -> DataFrame:
+    """A row for each of a point's cells. A ``cell`` too full for a graph has several ``parts``."""
+    members = points.selectExpr("*", "explode(cells) AS cell")
+    parts = F.expr(f"int(ceil(count(1) / {shard_size})) AS parts")
+    crowded = broadcast_if_small(members.groupBy("space", "cell").agg(parts).where("parts > 1"))
+    sized = members.join(crowded.rows, ["space", "cell"], "left").fillna(1, "parts")
+    return sized.selectExpr("*", "int(pmod(xxhash64(id, cell), parts)) AS part")
 
 
-def _search(members: DataFrame, threshold: float, settings: IndexSettings) -> DataFrame:
-    """Per search task and linked ``id``: its ``links`` there, and the ``root`` they lead to."""
+def _search(points: DataFrame, threshold: float, settings: IndexSettings) -> DataFrame:
+    """Per search task and linked ``id``: its ``links`` there, and a ``parent`` connected to it."""
+    members = _shard_members(points, settings.shard_size)
     degree, beam = settings.degree, settings.beam
 
     def build(shard: pa.Table) -> list:
@@ -167,9 +176,11 @@ def _search(members: DataFrame, threshold: float, settings: IndexSettings) -> Da
     united = built.groupBy("id").agg(
         F.expr("sort_array(array_distinct(flatten(collect_list(neighbours)))) AS neighbours")
     )
+    # The lists travel beside the vectors, which a join would have to shuffle once more.
+    lists = members.drop("embedding", "cells", "copies").join(united, "id")
     # The vectors of each part of a cell query the graph of every part, a block at a time.
     blocks = (
-        members.join(united, "id")
+        union_all([members, lists])
         .selectExpr("*", "explode(sequence(0, parts - 1)) AS other")
         .selectExpr("*", "least(part, other) AS low", "greatest(part, other) AS high")
     )
@@ -177,12 +188,14 @@ def _search(members: DataFrame, threshold: float, settings: IndexSettings) -> Da
         blocks,
         ["space", "cell", "low", "high"],
         lambda block: _search_block(block.sort_by("id"), threshold, beam),
-        "id long, links long, root long",
+        "id long, links long, parent long",
     )
     return stage(found)
 
 
 def _search_block(block: pa.Table, threshold: float, beam: int) -> list:
+    lists = block.filter(pc.field("embedding").is_null())
+    block = block.filter(pc.field("embedding").is_valid())
     ids, copies, parts = (block[name].to_numpy() for name in ("id", "copies", "part"))
     low, high = (np.flatnonzero(parts == block[name][0].as_py()) for name in ("low", "high"))
     if not len(low) or not len(high):
@@ -191,7 +204,7 @@ def _search_block(block: pa.Table, threshold: float, beam: int) -> list:
     rough, floor = exact.astype(np.float32), 1 - _DETOUR * (1 - threshold) - 1e-5
 
     def search(queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        graph = _local_graph(block.take(nodes))
+        graph = _local_graph(lists.take(nodes))
         return proximity_graph.range_search(
             rough[nodes], graph, rough[queries], floor, beam, own_nodes=one_part
         )
@@ -211,8 +224,9 @@ def _search_block(block: pa.Table, threshold: float, beam: int) -> list:
         others = others[~(cells[others][:, :, None] == earlier).any(axis=(1, 2))]
         links[query] += copies[others].sum()
         links[others] += copies[query]
-    linked = (links > 0) | (ids[forest.roots] != ids)
-    return [ids[linked], links[linked], ids[forest.roots[linked]]]
+    parents = ids[forest.parents()]
+    linked = (links > 0) | (parents != ids)
+    return [ids[linked], links[linked], parents[linked]]
 
 
 def _local_graph(nodes: pa.Table) -> np.ndarray:
