@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Sequence
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from edgewise.llm.documents import KEY, KeySet
@@ -14,7 +16,7 @@ from edgewise.llm.kernels.convnet import ConvNet, fit, hashed_words
 from edgewise.llm.tasks import declared, map_slices, once_per_worker
 from edgewise.plans.broadcast import broadcast_if_small
 from edgewise.plans.scratch import stage
-from edgewise.plans.skew import top_per_group
+from edgewise.sources.tables import small_frame
 
 DEFAULT_THRESHOLD = 0.3
 
@@ -47,15 +49,11 @@ def train(
     totals = dict(labelled.groupBy("toxic").count().collect())
     base_rate = (totals.get(1, 0) + 0.1) / (sum(totals.values()) + 1)
 
-    drawn = top_per_group(
-        labelled.where(f"size <= {bytes_per_class}"),
-        ["toxic"],
-        [F.xxhash64("doc_id")],
-        examples_per_class,
-    )
-    filled = F.sum("size").over(Window.partitionBy("toxic").orderBy("place"))
-    chosen = drawn.select("doc_id", "toxic", filled.alias("filled"))
-    chosen = chosen.where(f"filled <= {bytes_per_class}")
+    drawn = []
+    for toxic, total in totals.items():
+        of_class = labelled.where(f"toxic = {toxic}")
+        drawn += _drawn(of_class, total, examples_per_class, bytes_per_class)
+    chosen = small_frame(docs.sparkSession, drawn, labelled.schema)
     sample = (
         docs.selectExpr("doc_id", "binary(coalesce(text, '')) AS text")
         .join(F.broadcast(chosen), "doc_id")
@@ -142,6 +140,15 @@ def _verdicts(labels: DataFrame) -> DataFrame:
     return valid.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
 
 
+def _drawn(labelled: DataFrame, total: int, most_rows: int, most_bytes: int) -> list[Row]:
+    """The rows with the least hashes, as many as fit both bounds."""
+    # Hashes are uniform, so only about twice as many rows as are needed have to be sorted.
+    early = f"xxhash64(doc_id) / {2**64}D + 0.5 <= {(2 * most_rows + 100) / total}D"
+    rows = labelled.where(f"{early} AND size <= {most_bytes}").orderBy(F.xxhash64("doc_id"))
+    rows = rows.take(most_rows)
+    return rows[: bisect_right(list(accumulate(row.size for row in rows)), most_bytes)]
+
+
 def _hashed(texts: pa.Array) -> list[np.ndarray]:
     return [hashed_words(text.decode(errors="replace")) for text in texts.to_pylist()]
 
