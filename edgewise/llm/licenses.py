@@ -15,6 +15,11 @@ from edgewise.plans.frames import literal
 
 # Spellings that licence texts use interchangeably.
 _SPELLINGS = {"licence": "license", "https": "http", "&": " and "}
+# English function words, which tell nothing about a text however long they are.
+_COMMON_WORDS = (
+    "a an and any are as at be by for from in into is it not of on or other that the this to under "
+    "was with without"
+).split()
 _SLACK = 1e-9
 
 
@@ -96,11 +101,14 @@ def _telling_words(wordings: DataFrame, threshold: float) -> Column:
     larger than that. Those with the longest words are selected, as such words are the rarest.
     """
 
-    def by_longer_word(first: Column, second: Column) -> Column:
-        longer = F.when(F.length(first) >= F.length(second), first).otherwise(second)
-        return F.struct(-F.length(longer), longer.alias("word"), F.xxhash64(first, second))
+    def rarity(word: Column) -> Column:
+        return F.when(word.isin(_COMMON_WORDS), 0).otherwise(F.length(word))
 
-    ranked = F.sort_array(_bigrams(_folded(F.col("text")), by_longer_word))["word"]
+    def by_rarer_word(first: Column, second: Column) -> Column:
+        rarer = F.when(rarity(first) >= rarity(second), first).otherwise(second)
+        return F.struct(-rarity(rarer), rarer.alias("word"), F.xxhash64(first, second))
+
+    ranked = F.sort_array(_bigrams(_folded(F.col("text")), by_rarer_word))["word"]
     needed = f"int(ceil(size(words) * {threshold / (2 - threshold)}D - {_SLACK}))"
     selected = wordings.select(ranked.alias("words")).selectExpr(
         f"slice(words, 1, size(words) - {needed} + 1) AS words"
