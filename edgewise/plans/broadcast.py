@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgewise.plans.scratch import save
@@ -21,13 +21,21 @@ class JoinSide(NamedTuple):
     small: bool
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The session's bound on the size of a broadcast table."""
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+
+
+def row_bytes(rows: DataFrame) -> int:
+    """What a row counts against that bound, without its texts and lists."""
+    return 8 * (len(rows.columns) + 1)
+
+
 def broadcast_if_small(rows: DataFrame, extra_bytes: str = "0") -> JoinSide:
     """Stage and measure rows. If they exceed the session's bound, a join will shuffle them.
 
     A row counts eight bytes per column, plus the SQL ``extra_bytes`` for its texts and lists.
     """
-    bound = rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES))
-    fixed_bytes = 8 * (len(rows.columns) + 1)
-    saved = save(rows, size=f"coalesce(sum({fixed_bytes}L + {extra_bytes}), 0)")
-    small = saved.metrics["size"] <= int(bound)
+    saved = save(rows, size=f"coalesce(sum({row_bytes(rows)}L + {extra_bytes}), 0)")
+    small = saved.metrics["size"] <= broadcast_bytes(rows.sparkSession)
     return JoinSide(F.broadcast(saved.rows) if small else saved.rows, small)
