@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
-from itertools import accumulate, compress
+from itertools import accumulate, compress, product
 from math import log1p
 
 import numpy as np
@@ -42,11 +43,24 @@ _IMPLIED_ENDS = {
 _FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb "
     "breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies "
-    "copyright dialog discussion foot footer gdpr masthead menu modal nav navbar navigation "
+    "copyright dialog discussion disqus foot footer gdpr masthead menu modal nav navbar navigation "
     "newsletter notice pager pagination popup promo recommended related replies reply respond "
     "search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar "
     "widget".split()
 )
+# They are also run together with a place before them or a shape after, as in "topnav" or "adbox".
+_PLACES = "bottom left main page reader right site sub top user".split()
+_SHAPES = "area banner bar block box container form list section slot unit wrap wrapper".split()
+_FURNITURE_NAMES = frozenset(
+    map("".join, product(["", *_PLACES], _FURNITURE_WORDS, ["", *_SHAPES]))
+)
+# Those that just as often name the layout of a whole page.
+_LAYOUT_WORDS = frozenset({"side", "sidebar"})
+_COMMENTS_HEADING = re.compile(
+    r"(\d+ )?((reader|user)s?'? )?(comments?|replies|responses|comentarios|commentaires|kommentare)"
+    r"( \(\d+\))?:?|leave a (comment|reply)",
+    re.IGNORECASE,
+)
 # Names that say what an element is about or stands beside, rather than what it is.
 _INCIDENTAL_NAMES = re.compile(
     r"(?<!\S)(?:(?:category|has|no|tag|with|without)-\S+|(?:article|entry|post|story)[-_]*header)"
@@ -59,6 +73,8 @@ _GAUSSIAN = np.exp(-0.5 * np.arange(-3, 4) ** 2)
 _MINOR_REGION = 0.25
 _TITLE_BONUS = 4
 _MENU_LINK_SHARE = 0.6
+_FEWEST_MENU_LINKS = 3
+_SHORTEST_UNTITLED_ARTICLE = 300
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -97,8 +113,8 @@ def main_text(html: str) -> str:
     first, end = _content_range(dense, [line for line, ok in zip(lines, usable) if ok])
     while first and usable[first - 1] and lines[first - 1].block.tag in _HEADINGS:
         first -= 1
-    kept = (line for line, ok in zip(lines[first:end], usable[first:end]) if ok)
-    return "\n".join(line.text for line in kept if not line.is_menu_entry())
+    kept = compress(lines[first:end], usable[first:end])
+    return "\n".join(line.text for line in kept if not (line.is_menu_entry() or line.is_imprint()))
 
 
 def smoothed(values: list[float]) -> np.ndarray:
@@ -120,7 +136,11 @@ def cluster_threshold(values: list[float]) -> float:
 
 @dataclass(eq=False)
 class _Block:
-    """A block element, which covers the lines from ``first`` up to ``end``."""
+    """A block element, which covers the lines from ``first`` up to ``end``.
+
+    A ``suspect`` is marked as furniture, but may turn out to wrap the article. ``prose`` and
+    ``articles`` leave out the furniture inside.
+    """
 
     tag: str
     parent: _Block | None = None
@@ -131,12 +151,44 @@ class _Block:
     style: str = ""
     furniture: bool = False
     suspect: bool = False
-    titled: bool = False
+    layout: bool = False
+    has_paragraphs: bool = False
+    articles: int = 0
+    titles: int = 0
     prose: int = 0
 
     def holds(self, other: _Block) -> bool:
         return self.first <= other.first and other.end <= self.end
 
+    def outermost(self) -> _Block:
+        """The widest element within the page's body that holds nothing but this one."""
+        block = self
+        while block.parent and block.parent.tag not in _PAGE and block.holds(block.parent):
+            block = block.parent
+        return block
+
+    def may_wrap_article(self) -> bool:
+        """Whether a suspect looks like more than furniture, judged by its own content."""
+        if self.end - self.first <= 2 and self.article is not self:
+            return False
+        long_form = self.tag == "form" and self.prose >= _SHORTEST_UNTITLED_ARTICLE
+        return bool(self.titles) or long_form or (self.layout and self.articles > 0)
+
+    def wraps_article_of(self, page: _Block) -> bool:
+        """Whether it also stands up to the rest of the page."""
+        if not self.may_wrap_article():
+            return False
+        if self.titles:
+            return self.prose > _MINOR_REGION * page.prose
+        dominant = self.prose > (1 - _MINOR_REGION) * page.prose
+        return dominant and self.articles == page.articles and (self.layout or self.holds(page))
+
+    def is_own_header(self) -> bool:
+        """Whether this header holds the only title of the paragraphs beside it."""
+        parent = self.parent
+        beside_text = self.tag == "header" and parent.has_paragraphs and parent.tag not in _PAGE
+        return beside_text and 0 < self.titles == parent.titles
+
 
 @dataclass
 class _Line:
@@ -145,6 +197,8 @@ class _Line:
     text: str
     prose: int
     tags: int
+    links: int
+    number: int
     block: _Block
 
     def region(self) -> _Block:
@@ -156,8 +210,13 @@ class _Line:
         return container.parent.container if alone and container.parent else container
 
     def is_menu_entry(self) -> bool:
-        running_text = self.block.tag == "p" or self.block.tag in _HEADINGS
-        return not running_text and self.prose < (1 - _MENU_LINK_SHARE) * len(self.text)
+        if self.block.tag == "p" or self.block.tag in _HEADINGS:
+            return self.links >= _FEWEST_MENU_LINKS and self.prose < len(" | ") * self.links
+        return self.prose < (1 - _MENU_LINK_SHARE) * len(self.text)
+
+    def is_imprint(self) -> bool:
+        loose = self.block.tag != "p" and self.block.article is None
+        return loose and self.text.startswith("\N{COPYRIGHT SIGN}")
 
 
 def _usable(lines: list[_Line]) -> list[bool]:
@@ -165,7 +224,11 @@ def _usable(lines: list[_Line]) -> list[bool]:
 
     Declared articles are mere teasers if the title and most of the text lie outside them.
     """
-    open_lines = [not line.block.furniture for line in lines]
+    open_lines, comments_end = [], 0
+    for line, following in zip(lines, [*lines[1:], None]):
+        if _opens_comments(line, following):
+            comments_end = max(comments_end, line.block.parent.end)
+        open_lines.append(not line.block.furniture and line.number >= comments_end)
     for tag in ("article", "main"):
         inside = [
             ok and line.block.article is not None and line.block.article.tag == tag
@@ -180,8 +243,17 @@ def _usable(lines: list[_Line]) -> list[bool]:
     return open_lines
 
 
+def _opens_comments(line: _Line, following: _Line | None) -> bool:
+    """A chapter may bear such a heading too, but its text stands right beside the heading."""
+    if line.block.tag == "h1" or line.block.tag not in _HEADINGS:
+        return False
+    beside = following is not None and following.block.parent is line.block.parent
+    chapter = beside and following.block.tag not in _CONTAINERS
+    return not chapter and bool(_COMMENTS_HEADING.fullmatch(line.text))
+
+
 def _content_range(dense: list[_Line], usable: list[_Line]) -> tuple[int, int]:
-    """The lines spanned by the region with the most dense text, and by those that continue it."""
+    """The lines spanned by the region with the most dense text, its sequels and its title."""
     weights: Counter[_Block] = Counter()
     for line in dense:
         weights[line.region()] += line.prose
@@ -189,19 +261,33 @@ def _content_range(dense: list[_Line], usable: list[_Line]) -> tuple[int, int]:
     with_paragraphs = {line.region() for line in usable if line.block.tag == "p"}
     favoured = {region for region in titled & with_paragraphs if region.tag not in _PAGE}
     top = max(weights, key=lambda r: weights[r] * (_TITLE_BONUS if r in favoured else 1))
+    frame = top.outermost()
 
     def continues(region: _Block) -> bool:
         substantial = weights[region] >= _MINOR_REGION * weights[top]
         if region.holds(top):
             return substantial or region in favoured
-        if (region.tag, region.style, region.parent) != (top.tag, top.style, top.parent):
+        outer = region.outermost()
+        if (outer.tag, outer.style, outer.parent) != (frame.tag, frame.style, frame.parent):
             return False
-        if top.tag == "section":
+        if (region.tag, region.style) != (top.tag, top.style):
+            return False
+        if frame.tag == "section":
             return True
-        return (region in titled) == (top in titled) and (substantial or top.parent in titled)
+        return (region in titled) == (top in titled) and (substantial or frame.parent in titled)
 
     regions = [top, *filter(continues, with_paragraphs)]
-    return min(region.first for region in regions), max(region.end for region in regions)
+    first, end = min(region.first for region in regions), max(region.end for region in regions)
+    return _title_before(first, frame, usable), end
+
+
+def _title_before(first: int, frame: _Block, usable: list[_Line]) -> int:
+    """Where content without a heading starts, if only furniture parts it from a title nearby."""
+    place = bisect_left(usable, first, key=lambda line: line.number)
+    if not place or usable[place].block.tag in _HEADINGS or frame.parent.tag in _PAGE:
+        return first
+    title = usable[place - 1]
+    return title.number if title.block.tag == "h1" and frame.parent.holds(title.block) else first
 
 
 class _LineReader(HTMLParser):
@@ -217,7 +303,7 @@ class _LineReader(HTMLParser):
         self._open_counts: dict[str, int] = {}
         self._muted = self._linked = False
         self._pieces: list[str] = []
-        self._tags = self._link_characters = 0
+        self._tags = self._links = self._link_characters = 0
 
     def read(self, html: str) -> list[_Line]:
         # The standard parser raises on two things that browsers take in their stride: a comment
@@ -231,9 +317,11 @@ class _LineReader(HTMLParser):
         page.end = len(self._lines)
         for block in self._blocks[1:]:
             # A form or a class like "sidebar-layout" may also wrap the whole article.
-            wrapper = block.titled and block.prose > _MINOR_REGION * page.prose
-            wrapper &= block.end - block.first > 2 or block.article is block
-            block.furniture |= block.parent.furniture or (block.suspect and not wrapper)
+            block.furniture = (
+                block.parent.furniture
+                or (block.furniture and not block.is_own_header())
+                or (block.suspect and not block.wraps_article_of(page))
+            )
         return self._lines
 
     def updatepos(self, start: int, end: int) -> int:
@@ -260,16 +348,20 @@ class _LineReader(HTMLParser):
         self._open_counts[tag] = self._open_counts.get(tag, 0) + 1
         names = []
         for name, value in attrs:
-            if name in ("class", "id", "role"):
+            if name in ("class", "id", "itemprop", "role"):
                 names += map(str.lower, _NAME_WORDS.findall(_INCIDENTAL_NAMES.sub("", value or "")))
+            elif name == "aria-label" and is_block:
+                names.append((value or "").lower())
             elif name == "href":
                 self._linked = True
+                self._links += tag == "a" and not self._muted
             elif name == "hidden" or (name == "style" and _HIDING_STYLE.search(value or "")):
                 self._muted = True
         if is_block:
             self._open_block("main" if ("role", "main") in attrs else tag, names)
             self._block.style = dict(attrs).get("class") or ""
-        elif tag in _UNSEEN or not _FURNITURE_WORDS.isdisjoint(names):
+            self._block.suspect |= ("aria-hidden", "true") in attrs and tag not in _PAGE
+        elif tag in _UNSEEN or not _FURNITURE_NAMES.isdisjoint(names):
             self._muted = True
 
     def handle_endtag(self, tag: str) -> None:
@@ -288,12 +380,16 @@ class _LineReader(HTMLParser):
             block.container = block
         if tag in ("article", "main") and not in_article:
             block.article = block
-        block.titled = tag in ("main", "h1")
+        block.titles, block.articles = int(tag in ("main", "h1")), int(tag == "article")
+        parent.has_paragraphs |= tag == "p"
         block.furniture = tag in _FURNITURE and not (tag == "header" and parent.article)
-        block.suspect = tag == "form"
+        # An article that follows the text of the article around it is a reply to that text.
+        reply = tag == "article" and in_article and block.first - parent.article.first > 1
+        block.suspect = tag == "form" or reply
         if names and tag not in ("html", "body", "main") and tag not in _HEADINGS:
-            block.suspect |= not _FURNITURE_WORDS.isdisjoint(names)
-            block.suspect |= "header" in names and not parent.article
+            marks = _FURNITURE_NAMES.intersection(names)
+            block.suspect |= bool(marks) or ("header" in names and not parent.article)
+            block.layout = bool(marks) and marks <= _LAYOUT_WORDS and len(names) > len(marks)
         self._blocks.append(block)
         self._block = block
 
@@ -305,17 +401,18 @@ class _LineReader(HTMLParser):
                 self._end_line()
             block, self._block = self._block, self._block.parent
             block.end = len(self._lines)
-            self._block.prose += block.prose
-            self._block.titled |= block.titled
+            self._block.titles += block.titles
+            if not block.furniture and (not block.suspect or block.may_wrap_article()):
+                self._block.prose += block.prose
+                self._block.articles += block.articles
         return tag
 
     def _end_line(self) -> None:
         """Finish the current line. Tags that held no text count against the next one."""
-        if not self._pieces:
-            return
         if text := " ".join("".join(self._pieces).split()):
             prose = max(len(text) - self._link_characters, 0)
-            self._lines.append(_Line(text, prose, self._tags, self._block))
+            line = _Line(text, prose, self._tags, self._links, len(self._lines), self._block)
+            self._lines.append(line)
             self._block.prose += prose
             self._tags = 0
-        self._pieces, self._link_characters = [], 0
+        self._pieces, self._links, self._link_characters = [], 0, 0

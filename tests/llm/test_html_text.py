@@ -14,6 +14,9 @@ STORY = "<h1>{}</h1><p>{}</p><p>{}</p><h2>{}</h2><p>{}</p><p>{}</p>".format(*BLO
 TITLE = f"<h1>{BLOCKS[0]}</h1>"
 MENU = "<ul>" + "<li><a href='/'>Some section</a></li>" * 8 + "</ul>"
 CHATTER = f"<p>{prose(3, 60)}</p>"
+BODY = STORY.removeprefix(TITLE)
+UNTITLED = STORY.replace("h1", "h2")
+REPLY = f"<b>Ann</b>{CHATTER}"
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{MENU}</nav><main><article>{STORY}</article>"
@@ -41,6 +44,30 @@ LAYOUTS = {
     "own header": f"<main><header>{TITLE}</header>{STORY.removeprefix(TITLE)}</main>",
     "only teasers declared": f"<div>{STORY}</div><article>{CHATTER}</article>",
     "teasers": f"<article>{STORY}</article><article><a href='/'>Next</a> up soon</article>",
+    "no container": f"{MENU}{STORY}{MENU}<div>&copy; 2020 <a href='/'>Site</a></div>",
+    "comments after a heading": f"{MENU}{STORY}<h3>Comments</h3>{f'<div>{REPLY}</div>' * 2}",
+    "counted comments": f"<article>{STORY}<section><h3>3 Comments</h3><div>{REPLY}</div></section>",
+    "nested replies": f"<article>{STORY}{f'<article>{REPLY}</article>' * 3}</article>",
+    "nested story": f"<article>{TITLE}<article>{BODY}</article></article>",
+    "marks for assistive tools": f"<article>{STORY}<div aria-hidden='true'>{CHATTER}</div>"
+    f"<div aria-label='Advertisement'>{CHATTER}</div><div itemprop='comment'>{CHATTER}</div>",
+    "behind a dialog": f"<div aria-hidden='true'>{STORY}</div><dialog>{CHATTER * 20}</dialog>",
+    "menu in a paragraph": f"<div>{STORY}<p>{' | '.join(['<a href=/>Go</a>'] * 3)}</p></div>",
+    "title apart": f"<div><div>{TITLE}</div><div class='share'>Share</div><div>{BODY}</div></div>",
+    "header in a division": f"<header>{MENU}</header><div><header>{TITLE}</header>{BODY}</div>",
+    "site header beside the story": f"<div><header><h1>Site</h1></header>{STORY}</div>",
+    "wrapped paragraphs": f"{MENU}<div>{TITLE}"
+    + "".join(f"<div><div><p>{block}</p></div></div>" for block in BLOCKS[1:]),
+    "compound names": f"<div><div class='cookiebar'>{CHATTER}</div>{STORY}"
+    f"<div class='adbox'>{CHATTER}</div><div id='usercomments'>{CHATTER}</div></div>",
+    "outweighed by comments": f"<div class='post comments-open'>{STORY}</div>"
+    f"<div class='comments'>{CHATTER * 20}</div>",
+    "untitled in a layout": f"<div class='layout sidebar-right'><article>{UNTITLED}</article>"
+    f"<div class='sidebar'>{CHATTER}</div></div>",
+    "untitled in a form": f"<form>{MENU}<div>{UNTITLED}</div></form>",
+    "long form beside the story": f"<div>{UNTITLED}</div><form>{CHATTER * 20}</form>",
+    "teasers in a sidebar": f"<article>{STORY}</article><div class='left sidebar'>"
+    f"{f'<article>{CHATTER}</article>' * 20}</div>",
 }
 
 
@@ -50,6 +77,16 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(f"<html>{head}<body>{LAYOUTS[layout]}").split("\n") == BLOCKS
 
 
+def test_a_chapter_about_comments_stays():
+    text = main_text(f"<article>{STORY}<h2>Comments</h2><p>They start with a hash.</p></article>")
+    assert text.split("\n") == [*BLOCKS, "Comments", "They start with a hash."]
+
+
+@pytest.mark.parametrize("element", ["form", "div class='sidebar'", "div id='comments'"])
+def test_furniture_is_no_stand_in_for_a_missing_article(element):
+    assert main_text(f"<nav>{MENU}</nav><{element}><h3>More</h3>{CHATTER * 5}") == ""
+
+
 def test_references_and_white_space():
     page = "<p> a&amp;b&nbsp;\n&#233;<b>t</b>é <!-- no --><a href='/'>&lt;link&gt;</a>\t</p>"
     assert main_text(page) == "a&b été <link>"
@@ -68,7 +105,8 @@ def test_smoothing_and_clustering():
     st.lists(
         st.sampled_from(
             "<p> </p> <div> </div> <article> <li> <td> <br> <nav> <svg> <script> <a <b> </b> <![x "
-            "<!-- <? < > & &#99999999999; text <p/> </body>".split()
+            "<!-- <? < > & &#99999999999; text <p/> </body> <h1> <h2> </h2> Comments <header> "
+            "<form>".split()
         )
     )
 )
