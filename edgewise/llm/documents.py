@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgewise.plans.broadcast import broadcast_if_small
+from edgewise.plans.broadcast import broadcast_bytes, broadcast_if_small, row_bytes
+from edgewise.plans.scratch import save
 
 # A document's id, or for a row without one a number above 2^62 that follows from its text.
 KEY = f"coalesce(bigint(doc_id), shiftrightunsigned(xxhash64(coalesce(text, '')), 2) + {1 << 62})"
@@ -14,6 +15,9 @@ KEY = f"coalesce(bigint(doc_id), shiftrightunsigned(xxhash64(coalesce(text, ''))
 BLOCK = "shiftright(key, 6)"
 BIT = "shiftleft(1L, int(key & 63))"
 
+# A screen that lets more documents through saves too little to be worth a second scan.
+_FULLEST_SCREEN = 0.5
+
 
 def keyed_texts(docs: DataFrame, text_type: str = "string") -> DataFrame:
     """Only ``doc_id``, a ``key`` and a ``text``; the last two are never null."""
@@ -21,40 +25,89 @@ def keyed_texts(docs: DataFrame, text_type: str = "string") -> DataFrame:
     return docs.selectExpr("doc_id", f"{KEY} AS key", text)
 
 
+class Screen:
+    """Bitmaps of keys, folded over themselves so that they can be broadcast at any size.
+
+    Every column beside ``block`` is a bitmap. Blocks share a fixed number of slots, so a key
+    passes if its bit was set, and sometimes if it wasn't. ``fill`` is the share of set bits.
+    """
+
+    def __init__(self, bitmaps: DataFrame) -> None:
+        names = [name for name in bitmaps.columns if name != "block"]
+        self._slots = max(broadcast_bytes(bitmaps.sparkSession) // row_bytes(bitmaps), 1)
+        # Each word is rotated, or ids with a stride of 64 would all fall on one bit.
+        turn = "(hash(block) & 63)"
+        words = (
+            F.expr(f"bit_or(shiftleft({n}, {turn}) | shiftrightunsigned({n}, 64 - {turn})) AS {n}")
+            for n in names
+        )
+        folded = bitmaps.groupBy(F.pmod("block", F.lit(self._slots)).alias("slot")).agg(*words)
+        ones = " + ".join(f"bit_count({name})" for name in names)
+        saved = save(folded, ones=f"coalesce(sum({ones}), 0)")
+        self.rows = F.broadcast(saved.rows)
+        self.fill = saved.metrics["ones"] / (64 * self._slots * len(names))
+
+    def serves(self, key: Column) -> Column:
+        """The condition that joins a key to its slot among the ``rows``."""
+        return F.pmod(F.shiftright(key, 6), F.lit(self._slots)) == self.rows["slot"]
+
+    def passes(self, key: Column, bitmap: str) -> Column:
+        """Whether a key may be in the named bitmap, once it is joined to its slot."""
+        place = key.bitwiseAND(63) + F.hash(F.shiftright(key, 6))
+        return F.bit_get(self.rows[bitmap], place.bitwiseAND(63).cast("int")) == 1
+
+
 class KeySet:
-    """The values of a column ``key`` as a bitmap, which is broadcast while it is small."""
+    """The values of a column ``key`` as a bitmap, which is broadcast while it is small.
+
+    A larger one is joined by a shuffle, and only to the documents that pass its ``Screen``.
+    """
 
     def __init__(self, keys: DataFrame) -> None:
         blocks = keys.groupBy(F.expr(f"{BLOCK} AS block")).agg(F.expr(f"bit_or({BIT}) AS bits"))
-        self._blocks, self.small = broadcast_if_small(blocks)
+        self._blocks, self._small = broadcast_if_small(blocks)
+        screen = None if self._small else Screen(self._blocks)
+        self._screen = screen if screen and screen.fill <= _FULLEST_SCREEN else None
 
     def only(self, docs: DataFrame, key: str = KEY) -> DataFrame:
         """The documents in the set."""
-        return docs.join(self._blocks, self._holds(F.expr(key)), "left_semi")
+        possible, _ = self.split(docs, key)
+        return possible if self._small else self._exactly(possible, key, "left_semi")
 
     def without(self, docs: DataFrame, key: str = KEY) -> DataFrame:
         """The documents outside the set."""
-        return docs.join(self._blocks, self._holds(F.expr(key)), "left_anti")
+        possible, outside = self.split(docs, key)
+        return outside if self._small else self._exactly(possible, key, "left_anti").union(outside)
+
+    def split(self, docs: DataFrame, key: str = KEY) -> tuple[DataFrame, DataFrame]:
+        """Without a shuffle: the documents that may be in the set, and those that surely aren't."""
+        if self._small:
+            return self._exactly(docs, key, "left_semi"), self._exactly(docs, key, "left_anti")
+        if self._screen is None:
+            return docs, docs.where("false")
+        slots = self._screen.rows
+        passing = self._screen.serves(F.expr(key)) & self._screen.passes(F.expr(key), "bits")
+        return docs.join(slots, passing, "left_semi"), docs.join(slots, passing, "left_anti")
 
-    def _holds(self, key: Column) -> Column:
-        bit = F.bit_get(self._blocks["bits"], key.bitwiseAND(63).cast("int"))
-        return (F.shiftright(key, 6) == self._blocks["block"]) & (bit == 1)
+    def _exactly(self, docs: DataFrame, key: str, how: str) -> DataFrame:
+        bit = F.bit_get(self._blocks["bits"], F.expr(key).bitwiseAND(63).cast("int"))
+        held = (F.shiftright(F.expr(key), 6) == self._blocks["block"]) & (bit == 1)
+        return docs.join(self._blocks, held, how)
 
 
 def attach(texts: DataFrame, details: DataFrame, concerned: KeySet) -> DataFrame:
     """Left-join details by ``key``, where only the ``concerned`` texts have any.
 
-    While that set can be broadcast, all other texts bypass the shuffle.
+    The texts that this set can rule out bypass the shuffle.
     """
-    if not concerned.small:
-        return texts.join(details, "key", "left")
-    joined = concerned.only(texts, "key").join(details, "key", "left")
-    return joined.unionByName(concerned.without(texts, "key"), allowMissingColumns=True)
+    possible, outside = concerned.split(texts, "key")
+    return possible.join(details, "key", "left").unionByName(outside, allowMissingColumns=True)
 
 
 def matched(texts: DataFrame, details: DataFrame, concerned: KeySet) -> DataFrame:
     """Like ``attach``, but without the texts that have no details."""
-    return (concerned.only(texts, "key") if concerned.small else texts).join(details, "key")
+    possible, _ = concerned.split(texts, "key")
+    return possible.join(details, "key")
 
 
 def packed(docs: DataFrame) -> DataFrame:
