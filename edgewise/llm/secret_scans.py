@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgewise.llm.documents import BIT, BLOCK, keyed_texts, packed, unpacked
+from edgewise.llm.documents import BIT, BLOCK, Screen, keyed_texts, packed, unpacked
 from edgewise.llm.spans import gaps_between, let, match_spans
 from edgewise.llm.trigrams import TrigramQuery, can_match_nothing, trigram_query
-from edgewise.plans.broadcast import broadcast_if_small
 from edgewise.plans.frames import literal
 
 _PIECE_BYTES = 1 << 16
@@ -69,7 +68,8 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
     Each rule's pattern gives a Boolean query over trigrams. Intersecting their postings names the
     candidate documents, and only those are searched with the pattern. A rule without a mandatory
-    trigram searches every document.
+    trigram searches every document. No text is shuffled: the candidates are broadcast in a fixed
+    size, and if they outgrow it, more documents than needed are searched.
 
     A span is a whole match, in code points with the end exclusive. One rule's matches don't
     overlap, those of different rules may; they are ordered by start, then as the rules are. Null
@@ -113,40 +113,35 @@ def trigram_index(texts: DataFrame, trigrams: Collection[str]) -> DataFrame:
     )
 
 
-def candidates(index: DataFrame, queries: Sequence[TrigramQuery]) -> DataFrame:
-    """For each ``block`` with any, its ``candidates``: a bitmap of documents per query."""
+def candidates(index: DataFrame, queries: Mapping[str, TrigramQuery]) -> DataFrame:
+    """For each ``block`` with any candidates, a bitmap of them under the name of each query."""
 
     def postings(trigram: str) -> str:
         return f"coalesce(postings[{literal(trigram)}], 0L)"
 
-    bitmaps = ", ".join(query.render(postings) for query in queries)
     return (
         index.groupBy("block")
         .agg(F.expr("map_from_entries(collect_list(struct(trigram, bits))) AS postings"))
-        .selectExpr("block", f"CAST(array({bitmaps}) AS array<long>) AS candidates")
-        .where("exists(candidates, bits -> bits != 0)")
+        .selectExpr("block", *(f"{query.render(postings)} AS {n}" for n, query in queries.items()))
+        .where(f"({' | '.join(queries)}) != 0")
     )
 
 
 def _with_secrets(texts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     if not rules:
         raise ValueError("a scan needs at least one rule")
-    queries = {rule: query for rule in rules if (query := trigram_query(rule.pattern))}
-    index = trigram_index(texts, set().union(*(query.trigrams() for query in queries.values())))
-    admitted = broadcast_if_small(candidates(index, list(queries.values())), "8 * size(candidates)")
-
-    found = []
-    for place, rule in enumerate(rules):
-        spans = _verified(rule, place)
-        if rule in queries:
-            bit = f"bit_get(candidates[{list(queries).index(rule)}], int(key & 63))"
-            spans = F.when(F.expr(f"{bit} = 1"), spans).otherwise(F.array())
-        found.append(spans)
+    named = {f"rule_{place}": rule for place, rule in enumerate(rules)}
+    found = {name: _verified(rule, place) for place, (name, rule) in enumerate(named.items())}
+    flagged, key = texts, F.col("key")
+    if queries := {n: query for n, rule in named.items() if (query := trigram_query(rule.pattern))}:
+        index = trigram_index(texts, set().union(*(query.trigrams() for query in queries.values())))
+        screen = Screen(candidates(index, queries))
+        flagged = texts.join(screen.rows, screen.serves(key), "left")
+        found |= {n: F.when(screen.passes(key, n), found[n]).otherwise(F.array()) for n in queries}
     secrets = F.transform(
-        F.sort_array(F.concat(*found)),
+        F.sort_array(F.concat(*found.values())),
         lambda s: F.struct(s.kind.alias("kind"), s.start.alias("start"), s.end.alias("end")),
     )
-    flagged = texts.join(admitted.rows, F.expr(f"{BLOCK} = block"), "left")
     return flagged.select(*texts.columns, secrets.alias("secrets"))
 
 

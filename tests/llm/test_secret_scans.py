@@ -9,7 +9,7 @@ from edgewise.llm import secret_scans
 from edgewise.llm.documents import keyed_texts
 from edgewise.llm.secret_scans import RULES, Rule, find_secrets, redact_secrets
 from edgewise.llm.trigrams import trigram_query
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, physical_plan
 from tests.llm.corpora import ODD_ROWS, assert_columns_kept, assert_no_python, documents
 from tests.llm.plain_versions import GENERIC_SECRETS, secrets
 
@@ -66,7 +66,16 @@ def test_postings_are_intersected_per_document(spark):
     query = trigram_query("AKIA")
     index = secret_scans.trigram_index(keyed_texts(documents(spark, rows)), query.trigrams())
     assert_no_python(index)
-    assert_same_rows(secret_scans.candidates(index, [query]), [(0, [0b1100]), (1, [1])])
+    assert_same_rows(secret_scans.candidates(index, {"access": query}), [(0, 0b1100), (1, 1)])
+
+
+@pytest.mark.usefixtures("either_join")
+def test_no_text_is_shuffled_however_many_candidates_there_are(spark):
+    rows = [(1000 * n, ACCESS if n % 2 else "nothing") for n in range(-20, 20)]
+    found = secret_scans.find_secrets(documents(spark, rows), secret_scans.GENERIC_RULES[1:2])
+    assert "hashpartitioning" not in physical_plan(found)
+    access = [("access", 0, len(ACCESS))]
+    assert_same_rows(found, [(doc_id, access if text == ACCESS else []) for doc_id, text in rows])
 
 
 @pytest.mark.usefixtures("either_join")
