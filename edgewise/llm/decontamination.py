@@ -119,13 +119,14 @@ def _scan(texts: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     if not hashed.small:
         places = _screened(places, hashed.rows).where(f"{first} OR seen IS NOT NULL")
     hit = f"if({verified}, struct(start, start + length AS end), NULL)"
+    items = f"collect_set(item_ids) FILTER (WHERE {verified})"
     return (
         places.join(hashed.rows, F.expr("xxhash64(seen) = hash"), "left")
         .where(f"{first} OR {verified}")
         .groupBy("doc_id", "key", "variant", "n_words")
         .agg(
             F.expr(f"sort_array(collect_set({hit})) AS hits"),
-            F.expr("sort_array(array_distinct(flatten(collect_set(item_ids)))) AS item_ids"),
+            F.expr(f"sort_array(array_distinct(flatten({items}))) AS item_ids"),
             F.expr(
                 f"count_if({first}) DIV size(collect_set(if({first}, coalesce(length, 0), NULL)))"
             ).alias("copies"),
