@@ -10,7 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -45,6 +46,17 @@ def map_slices(
     return rows.mapInArrow(run, schema)
 
 
+def measure_texts(texts: Column, work: Callable[[pa.Array], np.ndarray]) -> Column:
+    """A number for each text, worked out a slice at a time. The rest of a row stays in Spark."""
+
+    def run(values: pa.Array) -> pa.Array:
+        parts = _slices(pa.record_batch([values], ["text"]), "text")
+        return pa.array(np.concatenate([np.empty(0), *(work(part["text"]) for part in parts)]))
+
+    # Spark would copy a call that it knows to be repeatable into the filters on its result.
+    return F.arrow_udf(run, "double").asNondeterministic()(texts)
+
+
 def map_shards(
     rows: DataFrame, work: Callable[[pa.Table], Sequence], schema: str, shard_rows: int
 ) -> DataFrame:

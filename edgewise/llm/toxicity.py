@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from edgewise.llm.documents import KEY, KeySet
 from edgewise.llm.kernels.convnet import ConvNet, fit, hashed_words
-from edgewise.llm.tasks import declared, map_slices, once_per_worker
+from edgewise.llm.tasks import declared, map_slices, measure_texts, once_per_worker
 from edgewise.plans.broadcast import broadcast_if_small
 from edgewise.plans.scratch import stage
 from edgewise.sources.tables import small_frame
 
 DEFAULT_THRESHOLD = 0.3
 
+_TEXT = "binary(coalesce(text, '')) AS text"
 _THRESHOLD_STEPS = 100
 _FEWEST_TO_CALIBRATE = 10
 # Odd multipliers that hash four consecutive words.
@@ -55,7 +56,7 @@ def train(
         drawn += _drawn(of_class, total, examples_per_class, bytes_per_class)
     chosen = small_frame(docs.sparkSession, drawn, labelled.schema)
     sample = (
-        docs.selectExpr("doc_id", "binary(coalesce(text, '')) AS text")
+        docs.selectExpr("doc_id", _TEXT)
         .join(F.broadcast(chosen), "doc_id")
         .distinct()
         .toArrow()
@@ -74,12 +75,7 @@ def score(docs: DataFrame, model: ConvNet) -> DataFrame:
     """
     net = once_per_worker(docs.sparkSession, ConvNet, *vars(model).values())
     kept = ("doc_id", "key", "lang")
-    rows = docs.selectExpr(
-        "doc_id",
-        f"{KEY} AS key",
-        f"string({'lang' if 'lang' in docs.columns else 'NULL'}) AS lang",
-        "binary(coalesce(text, '')) AS text",
-    )
+    rows = docs.selectExpr("doc_id", f"{KEY} AS key", _language(docs), _TEXT)
 
     def score_slice(batch: pa.RecordBatch) -> list:
         return [*(batch[name] for name in kept), net().scores(_hashed(batch["text"]))]
@@ -121,20 +117,39 @@ def judge(docs: DataFrame, labels: DataFrame, model: ConvNet | None = None) -> D
     Repeated rows are each scored.
     """
     scored = stage(score(docs, model or train(docs, labels)))
-    calibrated = calibrate(scored, labels).withColumnRenamed("lang", "calibrated")
-    thresholds = broadcast_if_small(calibrated, "coalesce(octet_length(calibrated), 0)").rows
+    return _against(scored, calibrate(scored, labels))
+
+
+def drop_toxic(docs: DataFrame, labels: DataFrame, model: ConvNet | None = None) -> DataFrame:
+    """The rows that ``judge`` doesn't reject, each on its own text even if ids repeat.
+
+    Thresholds come from all labelled documents. The corpus is then scored and filtered in one
+    scan, so no decision has to be joined back to the texts.
+    """
+    model = model or train(docs, labels)
+    labelled = KeySet(labels.selectExpr("bigint(doc_id) AS key")).only(docs)
+    net = once_per_worker(docs.sparkSession, ConvNet, *vars(model).values())
+    scores = measure_texts(F.col("text"), lambda texts: net().scores(_hashed(texts)))
+    rows = docs.selectExpr("struct(*) AS source", _language(docs), _TEXT)
+    scored = rows.select("source", "lang", scores.alias("score"))
+    judged = _against(scored, calibrate(score(labelled, model), labels))
+    return judged.where("NOT rejected").select("source.*")
+
+
+def _language(docs: DataFrame) -> str:
+    return f"string({'lang' if 'lang' in docs.columns else 'NULL'}) AS lang"
+
+
+def _against(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
+    calibrated = thresholds.withColumnRenamed("lang", "calibrated")
+    calibrated = broadcast_if_small(calibrated, "coalesce(octet_length(calibrated), 0)").rows
     return (
-        scored.join(thresholds, F.expr("lang <=> calibrated"), "left")
+        scored.join(calibrated, F.expr("lang <=> calibrated"), "left")
         .selectExpr(*scored.columns, f"coalesce(threshold, {DEFAULT_THRESHOLD}D) AS threshold")
         .selectExpr("*", "score >= threshold AS rejected")
     )
 
 
-def drop_toxic(docs: DataFrame, labels: DataFrame, model: ConvNet | None = None) -> DataFrame:
-    """The documents that ``judge`` doesn't reject. Rows that share an id go together."""
-    return KeySet(judge(docs, labels, model).where("rejected")).without(docs)
-
-
 def _verdicts(labels: DataFrame) -> DataFrame:
     valid = labels.selectExpr("doc_id", "int(toxic) AS toxic").where("toxic IN (0, 1)")
     return valid.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))

@@ -75,6 +75,16 @@ def test_unlabelled_toxic_documents_go_and_odd_ones_stay(spark):
     assert_same_rows(assert_columns_kept(kept, docs), clean + ODD_ROWS)
 
 
+def test_filtering_scores_each_text_once_and_shuffles_none(spark):
+    hashed = [convnet.hashed_words(example(n)) for n in range(400)]
+    net = convnet.fit(hashed, np.arange(400) % 5 == 0, base_rate=0.2, steps=300)
+    docs = documents(spark, [(1, example(500)), (1, example(501))])
+    kept = toxicity.drop_toxic(docs, label_table(spark, []), net)
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and "hashpartitioning" not in plan
+    assert assert_columns_kept(kept, docs) == [(1, example(501))]
+
+
 def test_the_sample_keeps_its_bounds(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "fit", lambda texts, labels, *_: labels.tolist())
     docs = documents(spark, [(n, f"{prose(n, 9):{100 if n % 2 else 500}}") for n in range(100)])
