@@ -11,7 +11,7 @@ from edgewise.llm.documents import keyed_texts
 from edgewise.llm.license_templates import standard_templates
 from edgewise.llm.spans import let
 from edgewise.plans.broadcast import broadcast_if_small
-from edgewise.plans.frames import literal
+from edgewise.plans.frames import literal, union_all
 
 # Spellings that licence texts use interchangeably.
 _SPELLINGS = {"licence": "license", "https": "http", "&": " and "}
@@ -33,6 +33,10 @@ def scan_licenses(
     taken for the licence that it resembles most, if the Dice coefficient reaches ``threshold``.
     Ties go to the name that sorts first.
 
+    So is any other passage, wherever it starts and ends, with two exceptions. One that lies mostly
+    within better matches is just another reading of their words. One that lacks the start or the
+    end of its template and fits two licences equally, like "released under the", names neither.
+
     A text without a match, which includes null, empty and one-word texts, has a null licence and
     score and an empty list. Repeated rows, repeated ids and null ids each get the result of their
     own text.
@@ -47,19 +51,29 @@ def scan_licenses(
     folded = _folded(F.col("text"))
     known = wordings.select("license", _bigrams(folded).alias("template"))
     by_size = broadcast_if_small(_by_admissible_size(known, threshold), "24 * total")
+    anchored = wordings.select(
+        "license", _bigrams(folded).alias("template"), _anchors(folded, threshold).alias("anchors")
+    )
+    # There is one row per template, and the templates came from this process.
+    anchors = anchored.selectExpr("inline(anchors)").collect()
+    telling = F.split(F.lit(" ".join(sorted({anchor.word for anchor in anchors}))), " ")
 
     texts = keyed_texts(docs).withColumn("variant", F.xxhash64("text"))
-    worthwhile = texts.where(F.arrays_overlap(_words(folded), _telling_words(wordings, threshold)))
+    worthwhile = texts.where(F.arrays_overlap(_words(folded), telling))
     parts = worthwhile.select("key", "variant", F.explode(_parts(folded)).alias("part"))
-    # As the output of a generator, the bigrams aren't computed again for the join's conditions.
-    sets = parts.select("key", "variant", F.explode(F.array(_bigrams(F.col("part")))).alias("seen"))
+    sets = parts.select("key", "variant", _once(_bigrams(F.col("part")), "seen"))
     reachable = f"2 * size(array_intersect(seen, pooled)) >= {threshold - _SLACK} * (size + least)"
     dice = "2 * size(array_intersect(seen, t.template)) / (size + size(t.template))"
     closest = f"array_min(transform(templates, t -> struct(-{dice} AS distance, t.license)))"
-    matches = (
+    in_parts = (
         sets.join(by_size.rows, F.expr(f"size(seen) = size AND {reachable}"))
         .selectExpr("key", "variant", f"inline(array({closest}))")
         .where(f"-distance >= {threshold - _SLACK}")
+    )
+    sequences = worthwhile.select("key", "variant", _once(_pairs(folded), "pairs"))
+    candidates = _candidates(sequences, anchored, {anchor.bigram for anchor in anchors}, threshold)
+    matches = (
+        union_all([in_parts, _best_readings(_passages(candidates, threshold))])
         .groupBy("key", "variant")
         .agg(
             F.expr("min(struct(distance, license)) AS best"),
@@ -71,16 +85,25 @@ def scan_licenses(
     )
 
 
-def _by_admissible_size(known: DataFrame, threshold: float) -> DataFrame:
-    """For each ``size`` of a bigram set, the only ``templates`` that such a set can match.
+def _size_bounds(threshold: float) -> tuple[str, str]:
+    """SQL for the smallest and the largest size of a bigram set that can match a ``template``.
 
     Sets of sizes a and b share at most the smaller, so a Dice coefficient of t needs a / b to lie
-    between t / (2 - t) and its inverse. ``pooled`` holds the bigrams of all those templates, with
-    which one intersection rules them out together.
+    between t / (2 - t) and its inverse. The smallest size is also the least that they must share.
     """
     ratio = threshold / (2 - threshold)
     smallest = f"int(ceil(size(template) * {ratio}D - {_SLACK}))"
     largest = f"int(floor(size(template) / {ratio}D + {_SLACK}))"
+    return smallest, largest
+
+
+def _by_admissible_size(known: DataFrame, threshold: float) -> DataFrame:
+    """For each ``size`` of a bigram set, the only ``templates`` that such a set can match.
+
+    ``pooled`` holds the bigrams of all those templates, with which one intersection rules them out
+    together.
+    """
+    smallest, largest = _size_bounds(threshold)
     return (
         known.where("size(template) > 0")
         .selectExpr("*", f"explode(sequence({smallest}, {largest})) AS size")
@@ -94,8 +117,8 @@ def _by_admissible_size(known: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _telling_words(wordings: DataFrame, threshold: float) -> Column:
-    """Words of which every matching text has one, so that other texts need not be cut into parts.
+def _anchors(text: Column, threshold: float) -> Column:
+    """A template's bigrams of which every match has one, each as its rarer ``word`` and its hash.
 
     A match misses only a few bigrams of its template, so it has one of any selection that is
     larger than that. Those with the longest words are selected, as such words are the rarest.
@@ -106,16 +129,112 @@ def _telling_words(wordings: DataFrame, threshold: float) -> Column:
 
     def by_rarer_word(first: Column, second: Column) -> Column:
         rarer = F.when(rarity(first) >= rarity(second), first).otherwise(second)
-        return F.struct(-rarity(rarer), rarer.alias("word"), F.xxhash64(first, second))
+        bigram = F.xxhash64(first, second)
+        return F.struct((-rarity(rarer)).alias("rank"), rarer.alias("word"), bigram.alias("bigram"))
+
+    def selected(ranked: Column) -> Column:
+        needed = F.ceil(F.size(ranked) * (threshold / (2 - threshold)) - _SLACK).cast("int")
+        return F.slice(ranked, 1, F.size(ranked) - needed + 1)
 
-    ranked = F.sort_array(_bigrams(_folded(F.col("text")), by_rarer_word))["word"]
-    needed = f"int(ceil(size(words) * {threshold / (2 - threshold)}D - {_SLACK}))"
-    selected = wordings.select(ranked.alias("words")).selectExpr(
-        f"slice(words, 1, size(words) - {needed} + 1) AS words"
+    return let(F.sort_array(_bigrams(text, by_rarer_word)), selected)
+
+
+def _candidates(
+    sequences: DataFrame, anchored: DataFrame, anchors: set[int], threshold: float
+) -> DataFrame:
+    """Each text's ``pairs`` beside every ``template`` of which it has enough bigrams to match."""
+    smallest, largest = _size_bounds(threshold)
+    by_anchor = anchored.selectExpr(
+        "license",
+        "template",
+        f"{smallest} AS smallest",
+        f"{largest} AS largest",
+        "anchors.bigram AS anchors",
+    ).withColumn("anchor", F.explode("anchors"))
+    by_anchor = broadcast_if_small(by_anchor, "8 * (size(template) + size(anchors))")
+    wanted = F.from_json(F.lit(str(sorted(anchors))), "array<long>")
+    return (
+        sequences.select("*", _once(F.array_intersect("pairs", wanted), "held"))
+        .withColumn("anchor", F.explode("held"))
+        .join(by_anchor.rows, "anchor")
+        .where("anchor = array_min(array_intersect(held, anchors))")
+        .where("size(array_intersect(pairs, template)) >= smallest")
+        .drop("anchor", "anchors", "held")
     )
-    # There is one row per template, and the templates came from this process.
-    words = {word for row in selected.collect() for word in row.words or ()}
-    return F.split(F.lit(" ".join(sorted(words))), " ")
+
+
+def _passages(candidates: DataFrame, threshold: float) -> DataFrame:
+    """From each ``start``, the ``end`` that fits a template best, if it reaches the threshold.
+
+    Dropping an outermost bigram that is foreign to the template, or that a passage has twice, never
+    lowers its score. So a best passage starts on a bigram of the template, stops before that one
+    recurs, and ends on the first occurrence of another. Trying just those loses no match.
+    """
+    hits = """sort_array(filter(
+        transform(pairs, (bigram, i) -> named_struct('bigram', bigram, 'start', i + 1)),
+        hit -> array_contains(template, hit.bigram)
+    ))"""
+    recurs = "if(get(hits, i + 1).bigram = hit.bigram, get(hits, i + 1).start, size(pairs) + 1)"
+    # Only a repetitive text has to be read further to see as many bigrams as a match can have.
+    nearby = "slice(pairs, start, least(room, 2 * largest))"
+    stretch = f"if(size(array_distinct({nearby})) >= largest, {nearby}, slice(pairs, start, room))"
+    # Both lists are in order of first occurrence, so a place in them is a count up to that bigram.
+    best = """array_min(transform(sequence(smallest, size(shared)), n -> named_struct(
+        'distance', -2 * n / (array_position(seen, shared[n - 1]) + size(template)), 'n', n
+    )))"""
+    outermost = "array(template[0], element_at(template, -1))"
+    return (
+        candidates.select("*", _once(F.expr(hits), "hits"))
+        .selectExpr("*", "posexplode(hits) AS (i, hit)")
+        .selectExpr("*", "hit.start AS start", f"{recurs} - hit.start AS room")
+        .select("*", _once(F.expr(stretch), "stretch"))
+        .select("*", _once(F.expr("slice(array_distinct(stretch), 1, largest)"), "seen"))
+        .select("*", _once(F.array_intersect("seen", "template"), "shared"))
+        .where("size(shared) >= smallest")
+        .selectExpr("*", f"inline(array({best}))")
+        .where(f"-distance >= {threshold - _SLACK}")
+        .selectExpr(
+            "key",
+            "variant",
+            "license",
+            "distance",
+            "start",
+            "start + int(array_position(stretch, shared[n - 1])) AS end",
+            f"size(array_except({outermost}, slice(shared, 1, n))) > 0 AS fragment",
+        )
+    )
+
+
+def _best_readings(passages: DataFrame) -> DataFrame:
+    """The passages that name one licence and don't lie mostly within better ones that do."""
+    named = (
+        passages.groupBy("key", "variant", "start", "end")
+        .agg(
+            F.expr("min(struct(distance, license, fragment)) AS best"),
+            F.expr("max(struct(-distance, license)).license AS rival"),
+        )
+        .where("best.license = rival OR NOT best.fragment")
+    )
+    # Of equally good passages, the longer one comes first.
+    ranked = "struct(best.distance, start - end AS shortness, start, end, best.license)"
+    chosen = """aggregate(ranked, filter(ranked, p -> false), (kept, p) -> if(
+        2 * aggregate(
+            kept, 0, (n, k) -> n + greatest(least(k.end, p.end) - greatest(k.start, p.start), 0)
+        ) > p.end - p.start,
+        kept,
+        concat(kept, array(p))
+    ))"""
+    return (
+        named.groupBy("key", "variant")
+        .agg(F.expr(f"sort_array(collect_list({ranked})) AS ranked"))
+        .selectExpr("key", "variant", f"inline({chosen})")
+        .select("key", "variant", "distance", "license")
+    )
+
+
+def _once(value: Column, name: str) -> Column:
+    """As the output of a generator, a value isn't computed again for each condition on it."""
+    return F.explode(F.array(value)).alias(name)
 
 
 def _folded(text: Column) -> Column:
@@ -142,10 +261,15 @@ def _words(text: Column) -> Column:
 
 def _bigrams(text: Column, pair: Callable[[Column, Column], Column] = F.xxhash64) -> Column:
     """The distinct pairs of neighbouring words, by default as 64-bit hashes."""
+    return F.array_distinct(_pairs(text, pair))
+
+
+def _pairs(text: Column, pair: Callable[[Column, Column], Column] = F.xxhash64) -> Column:
+    """All pairs of neighbouring words, in the order of the text."""
 
     def pairs(words: Column) -> Column:
         count = F.greatest(F.size(words) - 1, F.lit(0))
         firsts, seconds = F.slice(words, 1, count), F.slice(words, 2, count)
         return F.zip_with(firsts, seconds, lambda first, second: pair(first, second))
 
-    return F.array_distinct(let(_words(text), pairs))
+    return let(_words(text), pairs)

@@ -1,6 +1,6 @@
 import random
 import re
-from itertools import pairwise
+from itertools import combinations, pairwise, product
 
 import pytest
 
@@ -10,9 +10,37 @@ from tests.helpers import assert_same_rows
 from tests.llm.corpora import ODD_ROWS, assert_no_python, documents, prose
 
 
+def word_pairs(text):
+    return list(pairwise(re.findall(r"[^\W_]+", text.lower())))
+
+
+def matching_passages(text, templates, threshold):
+    pairs, readings = word_pairs(text), {}
+    for (name, wording), start in product(templates, range(len(pairs))):
+        template, scored = list(dict.fromkeys(word_pairs(wording))), []
+        for end in range(start + 1, len(pairs) + 1):
+            if pairs[start] in template and pairs[start] not in pairs[start + 1 : end]:
+                seen = set(pairs[start:end])
+                distance = -2 * len(seen.intersection(template)) / (len(seen) + len(template))
+                scored.append((distance, end, not {template[0], template[-1]} <= seen))
+        if scored and -min(scored)[0] >= threshold:
+            distance, end, fragment = min(scored)
+            readings.setdefault((start, end), []).append((distance, name, fragment))
+    named = []
+    for (start, end), found in readings.items():
+        distance, name, fragment = min(found)
+        if not fragment or {n for d, n, _ in found if d == distance} == {name}:
+            named.append((distance, start - end, start, end, name))
+    claimed = []
+    for distance, _, start, end, name in sorted(named):
+        if 2 * sum(start <= place < end for place in claimed) <= end - start:
+            claimed += range(start, end)
+            yield distance, name
+
+
 def compared_with_all(text, templates, threshold):
     def bigrams(part):
-        return set(pairwise(re.findall(r"[^\W_]+", part.lower())))
+        return set(word_pairs(part))
 
     cuts = (r"\n\W*\n", "\n", r"[.!?]\s|\n")
     parts = [text, *(part for cut in cuts for part in re.split(cut, text))]
@@ -23,6 +51,7 @@ def compared_with_all(text, templates, threshold):
         )
         for seen in map(bigrams, parts)
     ]
+    closest += matching_passages(text, templates, threshold)
     found = sorted(match for match in closest if -match[0] >= threshold)
     return (found[0][1], -found[0][0], sorted({m[1] for m in found})) if found else (None, None, [])
 
@@ -58,3 +87,56 @@ def test_standard_wordings_are_told_apart_inside_other_text(spark):
     found = found.collect()
     assert_same_rows([row[:3] for row in found], [*expected, (None, "All-Rights-Reserved", 1.0)])
     assert ["All-Rights-Reserved", "MIT"] in [row.licenses for row in found if row.doc_id is None]
+
+
+def test_the_score_is_the_best_of_all_runs_of_words(spark):
+    dice, wording = random.Random(1), "one two three four two three five six seven eight"
+    template = set(word_pairs(wording))
+
+    def edited():
+        words = wording.split() * dice.randint(1, 2)
+        for _ in range(dice.randrange(5)):
+            place, filler = dice.randrange(len(words)), dice.choice([*words, "other"])
+            words[place : place + dice.randrange(3)] = [filler] * dice.choice([0, 1, 30])
+        return " ".join([prose(1, 9), *words, prose(2, 9)])
+
+    def best(text):
+        pairs = word_pairs(text)
+        runs = (set(pairs[start:end]) for start, end in combinations(range(len(pairs) + 1), 2))
+        score = max(2 * len(run & template) / (len(run) + len(template)) for run in runs)
+        return score if score >= 0.8 else None
+
+    rows = [(n, edited()) for n in range(150)]
+    found = scan_licenses(documents(spark, rows), [("L", wording)]).select("doc_id", "dice")
+    assert_same_rows(found, [(n, best(text)) for n, text in rows])
+
+
+def test_headers_in_long_files_and_notices_in_mid_sentence(spark):
+    # The files and sentences are made up for the test.
+    def source_file(name, between="\n\n"):
+        header = dict(reversed(standard_templates()))[name]
+        header = header.replace("THIS SOFTWARE IS", f"{between}THIS SOFTWARE IS")
+        return f"{prose(1, 200)}\n\n{header}\n\n{prose(2, 3000)}"
+
+    def sentence(middle):
+        return f"As we told you last year, {middle} and may be shared by whoever likes it."
+
+    cases = [
+        (source_file("BSD-2-Clause"), ["BSD-2-Clause"]),
+        (source_file("BSD-3-Clause"), ["BSD-3-Clause"]),
+        (
+            source_file("BSD-3-Clause", "\n\nAll rights reserved.\n\n"),
+            ["All-Rights-Reserved", "BSD-3-Clause"],
+        ),
+        (sentence("the tool is released under the MIT License"), ["MIT"]),
+        (sentence("it is licensed under the GNU General Public License, version 3"), ["GPL-3.0"]),
+        (sentence("licensed under the GPLv2 released under the ISC License"), ["GPL-2.0", "ISC"]),
+        (sentence("the report was released under the old rules"), []),
+        (sentence("this work is licensed under the Nobody License"), []),
+    ]
+    found = scan_licenses(documents(spark, [(n, text) for n, (text, _) in enumerate(cases)]))
+    expected = [
+        (n, names[0], 1.0, names) if names else (n, None, None, [])
+        for n, (_, names) in enumerate(cases)
+    ]
+    assert_same_rows(found, expected)
