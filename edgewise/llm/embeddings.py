@@ -15,7 +15,7 @@ from edgewise.algorithms.components import connected_components
 from edgewise.llm.kernels import clusters, proximity_graph
 from edgewise.llm.kernels.forest import Forest
 from edgewise.llm.tasks import declared, list_column, map_groups, map_slices, once_per_worker
-from edgewise.plans.broadcast import broadcast_if_small
+from edgewise.plans.broadcast import broadcast_bytes, broadcast_if_small
 from edgewise.plans.frames import union_all
 from edgewise.plans.scratch import Saved, save, stage
 from edgewise.plans.skew import lookup
@@ -27,10 +27,12 @@ _USABLE = """
 # 128 bits by which identical vectors of one label are recognised.
 _DIGEST = "struct(xxhash64(label, embedding) AS low, xxhash64(embedding, label) AS high)"
 # The lower of the recall by link and by vector, so that one large group can't hide missed pairs.
-_RECALL = "coalesce(least(sum(links) / sum(expected), avg(links / expected)), 1D)"
+_RECALL = "least(sum(links) / sum(expected), avg(links / expected))"
 # The search also passes through vectors this many times as far, in cosine distance, as a link.
 _DETOUR = 2.5
 _ATTEMPTS = 3
+# A task compares a slice of vectors with this many probes at a time.
+_PROBES_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
@@ -39,7 +41,8 @@ class IndexSettings:
 
     A graph holds about ``shard_size`` vectors at most, with ``degree`` edges each, and a search
     keeps ``beam`` candidates. A vector joins its ``overlap`` nearest clusters, whose centroids are
-    fitted on ``sample_size`` vectors. ``audit_size`` vectors are compared with all others.
+    fitted on ``sample_size`` vectors. ``audit_size`` vectors are compared with all others, and then
+    further ones, until ``least_audited`` of them have a link or none is left.
     """
 
     shard_size: int = 2048
@@ -49,6 +52,7 @@ class IndexSettings:
     sample_size: int = 8192
     audit_size: int = 512
     least_recall: float = 0.95
+    least_audited: int = 100
 
 
 def near_duplicate_vectors(
@@ -62,6 +66,9 @@ def near_duplicate_vectors(
     counted where they are found, never listed. If the audit falls short, the search is repeated
     with more overlap and a denser graph, and at last a warning is given.
 
+    ``audited_vectors`` is the number of distinct vectors with true links on which the recall was
+    measured. The recall is null if there are none, which means that there was no link to find.
+
     A row links with nothing if its id or label is null, or its vector is null, empty, zero or
     holds a null or non-finite number. Vectors of different lengths never link. Rows that share an
     id are one vector, chosen by a hash, and get the same result. Other columns are ignored.
@@ -73,7 +80,7 @@ def near_duplicate_vectors(
     classes = _classes(described)
     points = _points(usable, classes, settings)
 
-    expected = _audit(points, threshold, settings.audit_size)
+    expected, audited = _audit(points, threshold, settings)
     for attempt in range(_ATTEMPTS):
         if attempt:
             doubled = {name: 2 * getattr(settings, name) for name in ("overlap", "degree", "beam")}
@@ -82,7 +89,7 @@ def near_duplicate_vectors(
         found = _search(points, threshold, settings)
         links = stage(found.groupBy("id").agg(F.sum("links").alias("links")))
         recall = expected.join(links, "id", "left").fillna(0).selectExpr(_RECALL).first()[0]
-        if recall >= settings.least_recall:
+        if recall is None or recall >= settings.least_recall:
             break
     else:
         warnings.warn(f"the search found only {recall:.1%} of the audited links", stacklevel=2)
@@ -97,8 +104,9 @@ def near_duplicate_vectors(
             "vec_id",
             "coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links",
             "coalesce(component, id, vec_id) AS component_id",
-            f"{recall}D AS audited_recall",
         )
+        .withColumn("audited_recall", F.lit(recall).cast("double"))
+        .withColumn("audited_vectors", F.lit(audited).cast("long"))
     )
 
 
@@ -239,9 +247,29 @@ def _local_graph(nodes: pa.Table) -> np.ndarray:
     return proximity_graph.adjacency(sources[inside], targets[inside], len(ids), width)
 
 
-def _audit(points: DataFrame, threshold: float, size: int) -> DataFrame:
-    """The ``expected`` links of a sample of ``id``s, by comparing each with every point."""
-    sample, by_space = _sample(points, size), {}
+def _audit(points: DataFrame, threshold: float, settings: IndexSettings) -> tuple[DataFrame, int]:
+    """The ``expected`` links of a random sample of the linked ``id``s, and the size of that sample.
+
+    Probes are drawn in blocks, which grow as far as they still fit into a broadcast.
+    """
+    left = drawable = points.selectExpr("id", "space", "embedding", "xxhash64(id) AS lot")
+    blocks, audited, size = [], 0, settings.audit_size
+    while True:
+        sample = _sample(left, size)
+        block = _true_links(points, sample, threshold)
+        blocks.append(block.rows)
+        audited += block.metrics["linked"]
+        if audited >= settings.least_audited or len(sample) < max(size, 1):
+            return union_all(blocks), audited
+        left = drawable.where(F.col("lot") > pc.max(sample["lot"]).as_py())
+        # Probes are sent in double precision.
+        fitting = broadcast_bytes(points.sparkSession) * size // (2 * sample.nbytes)
+        size = max(min(4 * size, fitting), settings.audit_size)
+
+
+def _true_links(points: DataFrame, sample: pa.Table, threshold: float) -> Saved:
+    """The ``expected`` links of each ``linked`` probe, by comparing it with every point."""
+    by_space = {}
     for space in pc.unique(sample["space"]).to_pylist():
         probes = sample.filter(pc.field("space") == space)
         by_space[space] = probes["id"].to_numpy(), _unit_vectors(probes)
@@ -251,13 +279,16 @@ def _audit(points: DataFrame, threshold: float, size: int) -> DataFrame:
         ids, counts = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         for space in probes_of().keys() & set(pc.unique(batch["space"]).to_pylist()):
             rows = batch.filter(pc.equal(batch["space"], space))
-            probe_ids, probes = probes_of()[space]
-            linked = probes @ _unit_vectors(rows).T >= threshold
-            linked &= probe_ids[:, None] != rows["id"].to_numpy()
-            ids.append(probe_ids)
-            counts.append(linked @ rows["copies"].to_numpy())
+            (probe_ids, probes), others = probes_of()[space], _unit_vectors(rows).T
+            for start in range(0, len(probes), _PROBES_AT_ONCE):
+                some = slice(start, start + _PROBES_AT_ONCE)
+                linked = probes[some] @ others >= threshold
+                linked &= probe_ids[some, None] != rows["id"].to_numpy()
+                ids.append(probe_ids[some])
+                counts.append(linked @ rows["copies"].to_numpy())
         return [np.concatenate(ids), np.concatenate(counts)]
 
     rows = points.select("id", "space", "copies", "embedding")
     partial = map_slices(rows, compare, "id long, links long", heavy="embedding")
-    return stage(partial.where("links > 0").groupBy("id").agg(F.sum("links").alias("expected")))
+    expected = partial.where("links > 0").groupBy("id").agg(F.sum("links").alias("expected"))
+    return save(expected, linked="count(1)")

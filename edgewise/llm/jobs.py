@@ -189,5 +189,10 @@ def simhash_components(
 def embedding_components(spark: SparkSession, source: Source, threshold: float = 0.98) -> DataFrame:
     """Group the vectors of each label that point almost the same way, keeping one of each group."""
     return near_duplicate_vectors(open_tables(spark, source)["embeddings"], threshold).selectExpr(
-        "vec_id", "n_links", "component_id", "vec_id <=> component_id AS kept", "audited_recall"
+        "vec_id",
+        "n_links",
+        "component_id",
+        "vec_id <=> component_id AS kept",
+        "audited_recall",
+        "audited_vectors",
     )

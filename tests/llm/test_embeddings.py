@@ -74,11 +74,35 @@ def test_a_search_that_misses_the_audit_says_so(spark, monkeypatch):
     assert linked[0] == pytest.approx(linked[1]) and linked[1] < 0.95
 
 
+def test_the_audit_notices_missed_links_however_rare(spark, monkeypatch):
+    nothing = small_frame(spark, [], "id long, links long, parent long")
+    monkeypatch.setattr(embeddings, "_ATTEMPTS", 1)
+    monkeypatch.setattr(embeddings, "_search", lambda *_: nothing)
+    rows = [(n, vector.tolist(), 0) for n, vector in enumerate(planted(5, 1500, [2] * 2, 0.05))]
+    with pytest.warns(UserWarning, match="audited links"):
+        found = near_duplicate_vectors(table(spark, rows), 0.98, IndexSettings(audit_size=16))
+    assert found.select("audited_recall", "audited_vectors").first() == (0.0, 4)
+
+
+def test_the_audit_stops_once_enough_probes_have_links(spark):
+    rows = [(n, vector.tolist(), 0) for n, vector in enumerate(planted(6, 200, [2] * 50, 0.05))]
+    settings = IndexSettings(audit_size=8, least_audited=10)
+    found = near_duplicate_vectors(table(spark, rows), 0.98, settings).first()
+    assert 10 <= found.audited_vectors < 100 and found.audited_recall == 1.0
+
+
+def test_there_is_no_recall_without_links(spark):
+    rows = [(n, vector.tolist(), 0) for n, vector in enumerate(np.eye(8))]
+    found = near_duplicate_vectors(table(spark, rows), 0.98, IndexSettings(audit_size=8)).first()
+    assert found.audited_recall is None and found.audited_vectors == 0
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 0.0]] * 2
     alone = [*((n, v, 1) for n, v in enumerate(unusable, 10)), (30, [1.0, 0.0, 0.0], 1)]
     alone += [(n, [1.0, 0.0], label) for n, label in [(31, None), (32, None), (33, 2), (None, 1)]]
     chain = [(-5, [1.0, 0.0], 1), (2, [1.0, 0.0], 1), (3, [3e38, 4e37], 1), (4, [1e-30, 3e-31], 1)]
-    found = near_duplicate_vectors(table(spark, [*alone, *chain, chain[-1]])).drop("audited_recall")
+    found = near_duplicate_vectors(table(spark, [*alone, *chain, chain[-1]]))
+    found = found.drop("audited_recall", "audited_vectors")
     linked = [(-5, 2, -5), (2, 2, -5), (3, 3, -5), (4, 1, -5), (4, 1, -5)]
     assert_same_rows(found, [*((row[0], 0, row[0]) for row in alone), *linked])
