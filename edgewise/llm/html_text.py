@@ -8,7 +8,7 @@ from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from itertools import accumulate, compress, product
-from math import log1p
+from math import inf, log1p
 
 import numpy as np
 import pyarrow as pa
@@ -263,24 +263,40 @@ def _content_range(dense: list[_Line], usable: list[_Line]) -> tuple[int, int]:
     top = max(weights, key=lambda r: weights[r] * (_TITLE_BONUS if r in favoured else 1))
     frame = top.outermost()
 
+    def is_like_top(region: _Block) -> bool:
+        if (region.tag, region.style) != (top.tag, top.style):
+            return False
+        outer = region.outermost()
+        return (outer.tag, outer.style, outer.parent) == (frame.tag, frame.style, frame.parent)
+
     def continues(region: _Block) -> bool:
         substantial = weights[region] >= _MINOR_REGION * weights[top]
         if region.holds(top):
             return substantial or region in favoured
-        outer = region.outermost()
-        if (outer.tag, outer.style, outer.parent) != (frame.tag, frame.style, frame.parent):
-            return False
-        if (region.tag, region.style) != (top.tag, top.style):
+        if not is_like_top(region):
             return False
         if frame.tag == "section":
             return True
         return (region in titled) == (top in titled) and (substantial or frame.parent in titled)
 
     regions = [top, *filter(continues, with_paragraphs)]
+    # A shared class marks the parts of one text, but a declared article is complete in itself.
+    if (top.style or frame.style) and top.tag != "article":
+        holders = {block for line in usable for block in (line.region(), line.block.container)}
+        headed = titled | {line.block.container for line in usable if line.block.tag == "h1"}
+        regions += _same_story(top, list(filter(is_like_top, holders)), headed)
     first, end = min(region.first for region in regions), max(region.end for region in regions)
     return _title_before(first, frame, usable), end
 
 
+def _same_story(top: _Block, parts: list[_Block], titled: set[_Block]) -> list[_Block]:
+    """The parts around ``top``, whatever their size. One with a title begins a new story."""
+    starts = [part.first for part in parts if part in titled]
+    first = max((start for start in starts if start <= top.first), default=0)
+    end = min((start for start in starts if start > top.first), default=inf)
+    return [part for part in parts if first <= part.first < end]
+
+
 def _title_before(first: int, frame: _Block, usable: list[_Line]) -> int:
     """Where content without a heading starts, if only furniture parts it from a title nearby."""
     place = bisect_left(usable, first, key=lambda line: line.number)

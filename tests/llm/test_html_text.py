@@ -77,6 +77,23 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(f"<html>{head}<body>{LAYOUTS[layout]}").split("\n") == BLOCKS
 
 
+@pytest.mark.parametrize("part", ["<div class='part'>{}</div>", "<div class=a><div>{}</div></div>"])
+@pytest.mark.parametrize("story", [STORY, UNTITLED], ids=["titled", "untitled"])
+@pytest.mark.parametrize("cut", ["<p>Short.", "<h2>A heading", "<p>The end."])
+def test_parts_of_one_class_make_one_article(part, story, cut):
+    before, _, after = story.partition(cut)
+    page = f"{MENU}{part.format(before)}<div class='ad'>{CHATTER}</div>{part.format(cut + after)}"
+    assert main_text(f"{page}<div>{REPLY}</div>").split("\n") == BLOCKS
+
+
+@pytest.mark.parametrize("opening", ["<h1>Start</h1>", "<p>Start</p>"])
+@pytest.mark.parametrize("ending", ["<p>End</p>", "<ul><li>End</ul>", "End"])
+def test_small_parts_stay_up_to_the_next_title(opening, ending):
+    parts = [opening, BODY, ending, "<h1>Another story</h1><p>Soon.</p>", "<p>More of it.</p>"]
+    page = "".join(f"<div class='part'>{part}</div>" for part in parts)
+    assert main_text(page).split("\n") == ["Start", *BLOCKS[1:], "End"]
+
+
 def test_a_chapter_about_comments_stays():
     text = main_text(f"<article>{STORY}<h2>Comments</h2><p>They start with a hash.</p></article>")
     assert text.split("\n") == [*BLOCKS, "Comments", "They start with a hash."]
