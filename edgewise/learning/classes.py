@@ -12,22 +12,23 @@ from pyspark.sql import functions as F
 from edgewise.plans.frames import union_all
 from edgewise.plans.network import both_ways, gather
 from edgewise.plans.scratch import save, stage
-from edgewise.plans.skew import lookup, top_per_group
+from edgewise.plans.skew import grid_join, lookup
 
 # A trait's share of a class starts from the overall share, weighted like this many vertices.
 _SMOOTHING = 5
 
 
 def classify_vertices(
-    vertices: DataFrame, pairs: DataFrame, numbers: Sequence[str], group: str, nominees: int = 8
+    vertices: DataFrame, pairs: DataFrame, numbers: Sequence[str], group: str
 ) -> DataFrame:
     """A ``predicted`` class and its ``confidence`` for each ``id`` whose ``known`` class is null.
 
     One logistic regression, shared by any number of classes, scores rows of a vertex and a
     candidate class. It sees how common the class is among the vertex's neighbours, and among the
     others with each of its traits: its ``group``, its rounded ``numbers`` and its rough degree.
-    The candidates are all its neighbours' classes and the ``nominees`` commonest of each trait. A
-    vertex's own class is never among its features. Without any known class both results are null.
+    Every known class is a candidate for every vertex, so the work grows with the product of their
+    numbers, and the confidence is the winner's share among all classes. A vertex's own class is
+    never among its features. Without any known class both results are null.
     """
     known = vertices.where("known IS NOT NULL").selectExpr("id AS src", "known AS candidate")
     heard = both_ways(pairs).join(known, "src")
@@ -46,7 +47,7 @@ def classify_vertices(
         )
     )
     examples = save(
-        _candidate_features(described, near, len(traits), nominees),
+        _candidate_features(described, near, len(traits)),
         mixed="coalesce(min(label) < max(label), false)",
     )
     chance = "prior"
@@ -64,9 +65,7 @@ def classify_vertices(
     )
 
 
-def _candidate_features(
-    vertices: DataFrame, near: DataFrame, trait_count: int, nominees: int
-) -> DataFrame:
+def _candidate_features(vertices: DataFrame, near: DataFrame, trait_count: int) -> DataFrame:
     held = vertices.selectExpr("id", "known", "around", "posexplode(traits) AS (slot, trait)")
     labelled = held.where("known IS NOT NULL").withColumnRenamed("known", "candidate")
     tallies = save(
@@ -76,11 +75,11 @@ def _candidate_features(
     counts = tallies.rows.drop("slot")
     priors = tallies.rows.where("slot = 0").groupBy("candidate")
     priors = priors.agg(F.expr(f"sum(alike) / {tallies.metrics['labelled']} AS prior"))
-    leaders = top_per_group(counts, ["trait"], [F.desc("alike"), "candidate"], nominees)
+    sides = (rows.withColumn("everyone", F.lit(0)) for rows in (vertices.select("id"), priors))
     candidates = (
-        union_all([near, lookup(held, leaders, "trait").select("id", "candidate")])
-        .groupBy("id", "candidate")
-        .agg(F.expr("coalesce(max(near), 0) AS near"))
+        grid_join(*map(stage, sides), "everyone")
+        .join(near, ["id", "candidate"], "left")
+        .selectExpr("id", "candidate", "prior", "coalesce(near, 0) AS near")
     )
 
     peers = counts.groupBy("trait").agg(F.sum("alike").alias("peers"))
@@ -95,7 +94,7 @@ def _candidate_features(
     ]
     return (
         lookup(held, peers, "trait", "left")
-        .join(lookup(candidates, priors, "candidate"), "id")
+        .join(candidates, "id")
         .join(counts, ["trait", "candidate"], "left")
         .withColumns({"lift": F.expr(lift), "label": F.expr("int(known = candidate)")})
         .groupBy("id", "candidate", "label", "prior", "near", "around")

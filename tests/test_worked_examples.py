@@ -55,6 +55,26 @@ def test_any_number_of_classes_can_be_predicted(spark, told_by):
     assert_same_rows(predicted, [(10 * n, str(n)) for n in range(60)])
 
 
+def test_a_rare_class_wins_though_it_leads_in_no_trait(spark):
+    # Nine classes outnumber the rare one in each of its traits, but none has them all together.
+    rows = [(None, 99, 99, 99), *[("rare", 99, 99, 99)] * 5]
+    for n in range(9):
+        rows += [(str(n), n, n, n)] * (40 + 5 * n)
+        rows += [(str(n), 99, n, n), (str(n), n, 99, n), (str(n), n, n, 99)] * 6
+    schema = "id long, known string, town int, age int, height int"
+    vertices = small_frame(spark, [(n, *row) for n, row in enumerate(rows)], schema)
+    pairs = small_frame(spark, [], "src long, dst long")
+    predicted = classify_vertices(vertices, pairs, ["age", "height"], "town").drop("confidence")
+    assert_same_rows(predicted, [(0, "rare")])
+
+
+def test_confidence_is_shared_among_all_classes(spark):
+    vertices = spark.range(61).selectExpr("id", "if(id > 0, string(id % 12), NULL) known", "0 town")
+    pairs = small_frame(spark, [], "src long, dst long")
+    predicted = classify_vertices(vertices, pairs, [], "town").first()
+    assert predicted.confidence == pytest.approx(1 / 12)
+
+
 def test_json_beyond_the_parsers_limits_is_still_valid(spark):
     long_numbers = f'"a": {"7" * 5000}, "b": -1.5{"0" * 5000}, "c": 1e400, "d": "{"7" * 1000}"'
     profiles = [f'{{"a": {DEEP}, "b": 1}}', f"{{{long_numbers}}}"]
