@@ -1,7 +1,8 @@
 """Each corpus operator applied to a whole table, as a function of a session and a source.
 
-The tables are ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``. Bulky
-outputs are reported as SHA-256 digests, by which two runs or two copies of a corpus compare.
+The tables are ``documents``, ``labels``, ``benchmark``, ``pages``, ``embeddings`` and
+``conversations``. Bulky outputs are reported as SHA-256 digests, by which two runs or two copies of
+a corpus compare.
 """
 
 from __future__ import annotations
@@ -13,12 +14,15 @@ from pyspark.sql import functions as F
 
 from edgewise.jobs.film_sql import folded
 from edgewise.llm import bpe, toxicity
+from edgewise.llm.conversations import repair_conversations, repair_report
 from edgewise.llm.decontamination import find_contamination
 from edgewise.llm.embeddings import near_duplicate_vectors
 from edgewise.llm.html_text import extract_main_text
 from edgewise.llm.licenses import scan_licenses
+from edgewise.llm.neighbours import nearest_neighbours
 from edgewise.llm.secret_scans import GENERIC_RULES, find_secrets
 from edgewise.llm.simhash import near_duplicates
+from edgewise.llm.spelling import group_variants, words_of
 from edgewise.llm.substrings import remove_repeats
 from edgewise.llm.token_counts import count_tokens
 from edgewise.sources.tables import Source, open_tables
@@ -196,3 +200,23 @@ def embedding_components(spark: SparkSession, source: Source, threshold: float =
         "audited_recall",
         "audited_vectors",
     )
+
+
+def conversation_repair(spark: SparkSession, source: Source) -> DataFrame:
+    """Report each conversation's faults and the cheapest edits that give it a sound structure."""
+    return repair_report(repair_conversations(open_tables(spark, source)["conversations"]))
+
+
+def embedding_neighbours(
+    spark: SparkSession, source: Source, queries: str = "vec_id % 20 = 0", count: int = 20
+) -> DataFrame:
+    """Find the vectors with the largest inner product for those that the ``queries`` choose."""
+    vectors = open_tables(spark, source)["embeddings"]
+    return nearest_neighbours(vectors, vectors.where(queries), count)
+
+
+def spelling_variants(
+    spark: SparkSession, source: Source, shortest: int = 6, rarest: int = 5
+) -> DataFrame:
+    """Name, for each word of the corpus, the far more frequent word that it seems to misspell."""
+    return group_variants(words_of(_documents(spark, source), shortest), shortest, rarest)

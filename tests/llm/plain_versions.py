@@ -2,8 +2,9 @@
 
 import os
 import re
+from collections import Counter
 from hashlib import sha256
-from itertools import combinations
+from itertools import combinations, pairwise, product
 
 import numpy as np
 from sentencepiece import SentencePieceProcessor
@@ -121,3 +122,127 @@ def cosine_links(rows, threshold):
     linked = comparable & (vectors @ vectors.T >= threshold)
     named = components(ids.tolist(), ids[np.argwhere(linked)].tolist())
     return [(i, links, named[i]) for i, links in zip(ids.tolist(), linked.sum(axis=1).tolist())]
+
+
+def every_repair(turns):
+    """The cost, audit and lines of each way to edit rows of role, text and fault into shape."""
+
+    def extend(rest, cost, audit, lines):
+        initials = "".join(line[0] for line in lines)
+        if not re.fullmatch("s?(ua)*u?", initials) or audit.count("I") > len(turns) + 2:
+            return
+        if not rest and re.fullmatch("(s?(ua)+)?", initials):
+            yield cost, audit, lines
+        for new_role in ("user", "assistant"):
+            yield from extend(rest, cost + 3, audit + "I", [*lines, f"{new_role}:"])
+        if rest:
+            (role, text, fault), extra = rest[0], 3 * (rest[0][2] == "truncated")
+            yield from extend(rest[1:], cost + 4, audit + "D", lines)
+            options = [("K", 0, role), ("R", 3, "user"), ("R", 3, "assistant")]
+            for edit, price, new_role in options * (fault in (None, "truncated")):
+                line = f"{new_role}:{text}"
+                yield from extend(rest[1:], cost + price + extra, audit + edit, [*lines, line])
+
+    return extend(turns, 0, "", [])
+
+
+def cheapest_repair(turns):
+    """The least of ``every_repair``, from a full table of the best way to go on from anywhere."""
+    follows = {"": "su", "s": "u", "u": "a", "a": "u"}
+    best = {}
+    for place in reversed(range(len(turns) + 1)):
+        after, options = best, {last: [] for last in follows}
+        if place == len(turns):
+            options[""].append((0, "", []))
+            options["a"].append((0, "", []))
+        for last in follows if after else ():
+            (role, text, fault), (cost, audit, lines) = turns[place], after[last]
+            options[last].append((cost + 4, "D" + audit, lines))
+            for edit, price, new in [("K", 0, role), ("R", 3, "user"), ("R", 3, "assistant")]:
+                if fault in (None, "truncated") and new and new[0] in follows[last]:
+                    cost, audit, lines = after[new[0]]
+                    cost += price + 3 * (fault == "truncated")
+                    options[last].append((cost, edit + audit, [f"{new}:{text}", *lines]))
+        for _, last, new in product(range(3), follows, ("user", "assistant")):
+            if new[0] in follows[last] and options[new[0]]:
+                cost, audit, lines = min(options[new[0]])
+                options[last].append((cost + 3, "I" + audit, [f"{new}:", *lines]))
+        best = {last: min(found) for last, found in options.items()}
+    return best[""]
+
+
+def with_faults(turns):
+    """Rows of role and text, each with its fault or None."""
+    marked = []
+    for place, (role, text) in enumerate(turns):
+        visible = re.findall(r"[^\x20\x09-\x0D]", text)
+        faults = {
+            "blank": not visible,
+            "duplicate": (role, text) in turns[:place],
+            "truncated": visible and visible[-1] not in ".!?",
+        }
+        marked.append((role, text, next((name for name in faults if faults[name]), None)))
+    return marked
+
+
+def repair_reports(rows):
+    """The report on each conversation among rows of id, turn, role and text."""
+    conversations = {}
+    for conv_id, turn, role, text in rows:
+        sortable = (turn is not None, turn or 0, role or "", text or "")
+        conversations.setdefault(conv_id, []).append(sortable)
+    for conv_id, turns in conversations.items():
+        numbers = {turn for numbered, turn, _, _ in turns if numbered}
+        gaps = max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0
+        marked = with_faults([turn[2:] for turn in sorted(turns)])
+        faults = [fault for _, _, fault in marked]
+        pairs = [a[0][:1] + b[0][:1] for a, b in pairwise(marked)]
+        illegal = sum(pair not in ("su", "ua", "au") for pair in pairs)
+        cost, audit, lines = cheapest_repair(marked)
+        counts = map(faults.count, ("blank", "duplicate", "truncated"))
+        yield conv_id, gaps, *counts, illegal, cost, audit, digest(["\n".join(lines)])
+
+
+def latin_words(text):
+    runs = re.findall("[A-Za-zÀ-ÿ]+", text or "")
+    return [re.sub("[A-Z]", lambda capital: capital[0].lower(), run) for run in runs]
+
+
+def one_edit_apart(a, b):
+    if len(a) == len(b):
+        return sum(x != y for x, y in zip(a, b)) == 1
+    shorter, longer = sorted((a, b), key=len)
+    same = len(os.path.commonprefix([a, b]))
+    return longer[:same] + longer[same + 1 :] == shorter
+
+
+def spelling_groups(words, shortest=6, rarest=5, ratio=5):
+    counts = {w: n for w, n in Counter(words).items() if len(w) >= shortest and n >= rarest}
+    by_start, by_end, forms, rows = {}, {}, {}, []
+    # One edit can't touch both ends of a word, which only spares the tests most comparisons.
+    reach = (min(map(len, counts), default=0)) // 2
+    for word in counts:
+        by_start.setdefault(word[:reach], set()).add(word)
+        by_end.setdefault(word[len(word) - reach :], set()).add(word)
+    for word, n in counts.items():
+        others = by_start[word[:reach]] | by_end[word[len(word) - reach :]]
+        near = sorted((-counts[other], other) for other in others if one_edit_apart(word, other))
+        forms[word] = near[0][1] if near and -near[0][0] >= ratio * n else None
+        rows.append((word, n, len(near)))
+    for word, n, n_near in rows:
+        root = word
+        while forms[root]:
+            root = forms[root]
+        yield word, forms[word], root, n, n_near, counts.get(forms[word])
+
+
+def largest_products(vectors, query_ids, count):
+    """Query, rank, id and score by comparing each query with all of a dict of vectors."""
+    for query in query_ids:
+        scored = [
+            (-float(np.cumsum(np.multiply(vectors[query], vector, dtype=float))[-1]), vec_id)
+            for vec_id, vector in vectors.items()
+            if vec_id != query and len(vector) == len(vectors[query])
+        ]
+        for rank, (score, vec_id) in enumerate(sorted(scored)[:count], 1):
+            yield query, rank, vec_id, -score

@@ -28,8 +28,11 @@ JOBS = [
     jobs.benchmark_overlap,
     jobs.simhash_components,
     jobs.embedding_components,
+    jobs.conversation_repair,
+    jobs.embedding_neighbours,
+    jobs.spelling_variants,
 ]
-TABLES = ("documents", "labels", "benchmark", "pages", "embeddings")
+TABLES = ("documents", "labels", "benchmark", "pages", "embeddings", "conversations")
 
 
 @pytest.fixture(scope="module")
@@ -144,6 +147,23 @@ def test_embedding_components(rows, tables):
     assert [row[:4] for row in rows[jobs.embedding_components]] == expected
 
 
+def test_conversation_repair(rows, tables):
+    assert rows[jobs.conversation_repair] == list(plain.repair_reports(tables["conversations"]))
+
+
+def test_embedding_neighbours(rows, tables):
+    vectors = {vec_id: vector for vec_id, vector, _ in tables["embeddings"]}
+    due = plain.largest_products(vectors, range(0, len(vectors), 20), 20)
+    due = {(query, vec_id, score) for query, _, vec_id, score in due}
+    found = {(row.query_id, row.vec_id, row.score) for row in rows[jobs.embedding_neighbours]}
+    assert len(found) == len(due) and len(found & due) >= 0.95 * len(due)
+
+
+def test_spelling_variants(rows, docs):
+    words = [word for _, text in docs for word in plain.latin_words(text)]
+    assert rows[jobs.spelling_variants] == sorted(plain.spelling_groups(words))
+
+
 def test_empty_tables_give_empty_results(spark, folder, outcomes, tmp_path):
     for name in TABLES:
         empty = pq.read_schema(folder / f"{name}.parquet").empty_table()
