@@ -65,18 +65,22 @@ def estimate_triangles(
     )
 
 
+def by_rising_degree(pairs: DataFrame, degrees: DataFrame | None = None) -> DataFrame:
+    """Each pair as an arc from its end of lower degree, or else of lower id, to the other."""
+    degrees = stage(_degrees(pairs)) if degrees is None else degrees
+    for end in ("src", "dst"):
+        pairs = pairs.join(degrees.toDF(end, f"{end}_degree"), end)
+    rises = "src_degree <= dst_degree"
+    return pairs.selectExpr(f"if({rises}, src, dst) AS src", f"if({rises}, dst, src) AS dst")
+
+
 def _degrees(pairs: DataFrame) -> DataFrame:
     ends = pairs.selectExpr("explode(array(src, dst)) AS id")
     return ends.groupBy("id").agg(F.count("*").alias("degree"))
 
 
 def _successors(pairs: DataFrame, degrees: DataFrame) -> DataFrame:
-    for end in ("src", "dst"):
-        pairs = pairs.join(degrees.toDF(end, f"{end}_degree"), end)
-    turned = pairs.selectExpr(
-        "if(src_degree <= dst_degree, src, dst) AS id",
-        "if(src_degree <= dst_degree, dst, src) AS successor",
-    )
+    turned = by_rising_degree(pairs, degrees).toDF("id", "successor")
     # Intersecting lists takes far more work than their size suggests, so they stay spread out.
     spread = turned.repartition(task_count(pairs.sparkSession), "id")
     return spread.groupBy("id").agg(F.collect_list("successor").alias("successors"))

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edgewise.functions.text import fold_ascii
+from edgewise.functions.times import to_micros
 from edgewise.functions.values import finite
 from edgewise.jobs.film_sql import ARCS, CASTS, CONTACTS, GRAPH, folded
 from edgewise.operators import topology
+from edgewise.operators.percentiles import exact_percentiles
 from edgewise.plans.skew import top_per_group
 from edgewise.sources.films import film_graph
 from edgewise.sources.tables import Source
@@ -237,3 +241,33 @@ JOIN people b ON b.person_id = there.dst
 LEFT JOIN arcs back ON back.src = there.dst AND back.dst = there.src
 GROUP BY ALL
 """
+
+
+def edge_delay_percentiles(
+    spark: SparkSession, source: Source, per_cents: Sequence[int | float] = (50, 90, 99)
+) -> DataFrame:
+    """Measure exactly how long the links to each person took to be delivered, in microseconds.
+
+    A link counts once, if it has a time of creation and both its people exist. The discrete value
+    is one of the delays, and the continuous one is interpolated between two.
+    """
+    links = topology.attached_edges(film_graph(spark, source), "CONNECTS_TO", once=True)
+    delays = links.withColumn("delay", to_micros("received_at") - to_micros("created_at"))
+    found = exact_percentiles(delays, ["dst"], "delay", per_cents)
+    return found.toDF("dst_id", "per_cent", "link_count", "discrete_micros", "continuous_micros")
+
+
+EDGE_DELAY_PERCENTILES_SQL = f"""
+WITH {CONTACTS}, receivers AS (
+    SELECT dst_id, count(*) AS n,
+           list_sort(list(epoch_us(received_at) - epoch_us(created_at))) AS delays
+    FROM contacts WHERE created_at IS NOT NULL GROUP BY dst_id
+), placed AS (
+    SELECT *, 100 + (n - 1) * per_cent AS hundredths,
+           delays[hundredths // 100] AS below, delays[(hundredths + 99) // 100] AS above
+    FROM receivers, (SELECT unnest([50, 90, 99]) AS per_cent)
+)
+SELECT dst_id, per_cent, n AS link_count, delays[(n * per_cent + 99) // 100] AS discrete_micros,
+       (100 * below::HUGEINT + (above - below) * (hundredths % 100)) / 100 AS continuous_micros
+FROM placed
+"""

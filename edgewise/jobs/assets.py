@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +12,33 @@ from edgewise.graph import PropertyGraph
 from edgewise.operators import summary
 from edgewise.operators.differences import differences
 from edgewise.operators.labels import label_overlap
+from edgewise.operators.match_tables import SIGN, MatchDelta, MatchTable
+from edgewise.operators.motifs import Motif
+from edgewise.operators.range_store import Between, RangeStore
+from edgewise.plans.frames import union_all
 from edgewise.sources.assets import asset_graph
-from edgewise.sources.store import Output, publish
-from edgewise.sources.tables import Source, open_tables
+from edgewise.sources.store import Output, Store, publish
+from edgewise.sources.tables import Source, open_tables, small_frame
+
+PAYMENT_BETWEEN_HOLDINGS = (
+    Motif()
+    .vertex("a_id", "Account")
+    .edge("a_id", "OWNS", "b_id", name="r_id")
+    .edge("b_id", "PAID", "c_id", name="s_id")
+    .edge("c_id", "OWNS", "d_id", name="t_id")
+)
+
+RANGES = {
+    "balance": Between(0, 1000),
+    "score": Between(low=4.0),
+    "opened_at": Between(datetime(2023, 1, 1), datetime(2024, 1, 1), include_high=False),
+}
+RANGE_FILTERS = {
+    "balance": {"balance": RANGES["balance"]},
+    "score": {"score": RANGES["score"]},
+    "opened": {"opened_at": RANGES["opened_at"]},
+    "all": RANGES,
+}
 
 
 def graph_diff(
@@ -71,3 +98,90 @@ SELECT label_a, label_b,
        (SELECT count(DISTINCT edge_id) FROM facts) AS total_edges
 FROM facts GROUP BY label_a, label_b
 """
+
+
+def maintain_pattern_matches(
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    old: str = "before",
+    new: str = "after",
+    motif: Motif = PAYMENT_BETWEEN_HOLDINGS,
+) -> DataFrame:
+    """Bring a stored table of matches from one version to the next, and list what changed.
+
+    By default a match is something that an account owns paying the owner of something else. The
+    table is written first unless it holds either version, and is left alone if it holds the later.
+    ``MatchTable.read`` gives its rows.
+    """
+    delta = MatchDelta(motif, asset_graph(spark, source, old), asset_graph(spark, source, new))
+    table = MatchTable(Store(spark, output))
+    if not table.accepts(delta):
+        table.write(delta)
+    table.update(delta)
+    change = f"if({SIGN} > 0, 'gained', 'lost') AS change"
+    return delta.changes.selectExpr(change, f"* EXCEPT ({SIGN})")
+
+
+def _matches_in(version: str) -> str:
+    return f"""(
+    WITH e AS (
+        FROM edges_{version} WHERE src_id IN (SELECT vertex_id FROM vertices_{version})
+                               AND dst_id IN (SELECT vertex_id FROM vertices_{version})
+    )
+    SELECT r.edge_id AS r_id, s.edge_id AS s_id, t.edge_id AS t_id,
+           r.src_id AS a_id, s.src_id AS b_id, t.src_id AS c_id, t.dst_id AS d_id
+    FROM vertices_{version} JOIN e r ON r.src_id = vertex_id
+    JOIN e s ON s.src_id = r.dst_id JOIN e t ON t.src_id = s.dst_id
+    WHERE list_contains(labels, 'Account') AND r.edge_id <> t.edge_id
+      AND r.edge_type = 'OWNS' AND s.edge_type = 'PAID' AND t.edge_type = 'OWNS'
+)"""
+
+
+MAINTAIN_PATTERN_MATCHES_SQL = f"""
+WITH earlier AS {_matches_in("before")}, later AS {_matches_in("after")}
+SELECT 'lost' AS change, * FROM (FROM earlier EXCEPT FROM later)
+UNION ALL
+SELECT 'gained', * FROM (FROM later EXCEPT FROM earlier)
+"""
+
+
+def range_search_store(
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    version: str = "after",
+    filters: Mapping[str, Mapping[str, Between]] = RANGE_FILTERS,
+) -> DataFrame:
+    """Store the vertices for range search on balance, score and opening time, and search them.
+
+    The table ``vertices`` holds every vertex once, in an order that doesn't depend on the filters.
+    The JSON ``report`` tells for each filter how many parts of it were read and how many skipped.
+    """
+    vertices = RangeStore(Store(spark, output))
+    vertices.write(open_tables(spark, source)[f"vertices_{version}"], "vertex_id", list(RANGES))
+    answers = {name: vertices.search(ranges) for name, ranges in filters.items()}
+    counts = [(name, found.parts_read, found.parts_skipped) for name, found in answers.items()]
+    report = small_frame(spark, counts, "filter_name string, parts_read long, parts_skipped long")
+    with vertices.store.commit() as draft:
+        draft.replace("report", report, "json")
+    return union_all(
+        found.rows.select(F.lit(name).alias("filter_name"), "vertex_id", "name", *RANGES)
+        for name, found in answers.items()
+    )
+
+
+RANGE_SEARCH_STORE_SQL = """
+WITH tested AS (
+    SELECT *, balance BETWEEN 0 AND 1000 AS by_balance, score >= 4 AND NOT isnan(score) AS by_score,
+           year(opened_at) = 2023 AS by_time
+    FROM vertices_after
+)
+SELECT filter_name, vertex_id, name, balance, score, opened_at
+FROM (
+    SELECT *, unnest(['balance', 'score', 'opened', 'all']) AS filter_name,
+           unnest([by_balance, by_score, by_time, by_balance AND by_score AND by_time]) AS passes
+    FROM tested
+)
+WHERE passes
+"""

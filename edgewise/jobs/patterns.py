@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edgewise.algorithms.multiway import cliques
 from edgewise.functions.values import finite
-from edgewise.jobs.film_sql import CONTACTS, GRAPH
+from edgewise.jobs.film_sql import CONTACTS, GRAPH, NEIGHBOURS
 from edgewise.jobs.storage import STABLE_EDGE_IDS_SQL
 from edgewise.operators.overlap import common_members
 from edgewise.operators.pattern import Pattern
+from edgewise.operators.topology import pairs_of
 from edgewise.plans.frames import union_all
 from edgewise.sources.films import CAPTION, film_graph
 from edgewise.sources.tables import Source
@@ -349,3 +351,24 @@ JOIN either_way ON a = r.person_id AND b = s.person_id
 WHERE r.credit <> s.credit
 GROUP BY movie_id
 """
+
+
+def four_cliques(spark: SparkSession, source: Source) -> DataFrame:
+    """Find every group of four people who are all in contact with each other.
+
+    A link counts in either direction. Each group is listed once, in the order of its people's keys,
+    also if it lies within a larger one.
+    """
+    groups = cliques(pairs_of(film_graph(spark, source), "CONNECTS_TO"), 4)
+    return groups.selectExpr(*(f"members[{n}] AS person_{name}" for n, name in enumerate("abcd")))
+
+
+FOUR_CLIQUES_SQL = f"""
+WITH {NEIGHBOURS}, rising AS (FROM neighbours WHERE src < dst), triangles AS (
+    SELECT ab.src AS a, ab.dst AS b, bc.dst AS c
+    FROM rising ab JOIN rising bc ON bc.src = ab.dst
+    JOIN rising ac ON ac.src = ab.src AND ac.dst = bc.dst
+)
+SELECT a AS person_a, b AS person_b, one.c AS person_c, other.c AS person_d
+FROM triangles one JOIN triangles other USING (a, b) JOIN rising ON src = one.c AND dst = other.c
+"""

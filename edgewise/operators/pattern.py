@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from edgewise.functions import elements
+from edgewise.operators.path_patterns import PathPattern, path_ends
 from edgewise.plans.frames import union_all
-from edgewise.plans.skew import lookup, reshuffled
+from edgewise.plans.skew import SALT, hub_join, lookup, reshuffled
 from edgewise.sources.mapping import EDGE_COLUMNS, EdgeSource, ElementSource, End, MappingError
 
 if TYPE_CHECKING:
@@ -21,6 +22,9 @@ if TYPE_CHECKING:
 Extension = Callable[["Pattern"], "Pattern"]
 Types = str | Sequence[str]
 
+# For each direction of a hop, whether it takes edges forward, backward or both.
+_DIRECTIONS = {"out": [True], "in": [False], "both": [True, False]}
+
 
 class _Way(NamedTuple):
     """A source's edges, walked along their direction or against it."""
@@ -78,6 +82,7 @@ class Pattern:
     hops: tuple[_Hop, ...] = ()
     begins_branch: bool = False
     repeats: bool = True
+    splits_hubs: bool = False
 
     @classmethod
     def starting_at(cls, graph: PropertyGraph, name: str, label: str, repeats: bool) -> Pattern:
@@ -97,15 +102,35 @@ class Pattern:
         If ``to`` is bound already, the edge must lead back to it. ``label`` is needed only where
         the types reach several labels.
         """
-        return self._hop(types, [True], to, edge, label)
+        return self._hop(types, "out", to, edge, label)
 
     def in_(self, types: Types, to: str, edge: str = "", label: str = "") -> Pattern:
         """Like ``out``, against the direction of the edge."""
-        return self._hop(types, [False], to, edge, label)
+        return self._hop(types, "in", to, edge, label)
 
     def both(self, types: Types, to: str, edge: str = "", label: str = "") -> Pattern:
         """Like ``out``, in either direction. A self-loop matches once."""
-        return self._hop(types, [True, False], to, edge, label)
+        return self._hop(types, "both", to, edge, label)
+
+    def along(self, path: PathPattern, to: str, label: str = "") -> Pattern:
+        """Follow a path of any length to the vertex ``to``, once however many such paths there are.
+
+        If ``to`` is bound already, the path must lead to it. Otherwise it has the ``label``, by
+        default that of the current vertex. The path's edges aren't bound, and may be used again.
+        """
+        here, bound = self.labels[self.current], _variable(to) in self.labels
+        reached = self.labels[to] if bound else self.graph.source(label or here).label
+        anchored = self._anchored().withColumn(SALT, self._salt())
+        starts = anchored.selectExpr(f"'{here}' AS label", "_anchor AS key")
+        ends = path_ends(self.graph, starts, [here], path, each=True)
+        ends = ends.where(F.col("label") == reached).selectExpr("origin.key _anchor", "key _end")
+        if bound:
+            rows = anchored.withColumn("_end", F.col(f"{to}.key")).join(ends, ends.columns)
+        else:
+            target = _bind_vertex(self.graph, to, label or here)
+            rows = hub_join(anchored, ends, "_anchor").join(target, F.expr(f"_end = {to}.key"))
+        rows, labels = rows.drop("_anchor", "_end", SALT), {**self.labels, to: reached}
+        return replace(self, rows=rows, labels=labels, current=to)
 
     def where(self, condition: Column | str) -> Pattern:
         """Keep the matches for which a condition on their variables is true."""
@@ -172,23 +197,32 @@ class Pattern:
             segments.alias("segments"),
         )
 
-    def paths_along(self, types: Types, fewest: int, most: int, whole: bool = False) -> DataFrame:
-        """``paths`` for every way to go on along ``fewest`` to ``most`` edges of the types."""
+    def paths_along(
+        self, types: Types, fewest: int, most: int, whole: bool = False, direction: str = "out"
+    ) -> DataFrame:
+        """``paths`` for every way to go on along ``fewest`` to ``most`` edges of the types.
+
+        ``direction`` is out, in or both. Each hop first counts the paths and edges that meet at
+        every vertex, and spreads those of a hub over tasks.
+        """
         if not 0 <= fewest <= most:
             raise ValueError(f"no path has {fewest} to {most} edges")
-        patterns = [self]
+        if direction not in _DIRECTIONS:
+            raise ValueError(f"a direction is one of {', '.join(_DIRECTIONS)}")
+        patterns = [replace(self, splits_hubs=True)]
         for _ in range(most):
             last = patterns[-1]
-            patterns.append(last.out(types, f"_vertex{len(last.hops)}"))
+            patterns.append(last._hop(types, direction, f"_vertex{len(last.hops)}", "", ""))
         return union_all(pattern.paths(whole) for pattern in patterns[fewest:])
 
-    def _hop(self, types: Types, directions: list[bool], to: str, edge: str, label: str) -> Pattern:
+    def _hop(self, types: Types, direction: str, to: str, edge: str, label: str) -> Pattern:
         edge = _variable(edge) if edge else f"_edge{len(self.hops)}_{_variable(to)}"
         edges = [hop.edge for hop in self.hops]
         if edge in (_variable(to), *self.labels, *edges) or to in edges:
             raise ValueError("an edge needs a variable of its own")
         reached = self.graph.source(label).label if label else self.labels.get(to, "")
-        hop = _Hop(self.current, edge, to, self._fitting_ways(types, directions, reached))
+        ways = self._fitting_ways(types, _DIRECTIONS[direction], reached)
+        hop = _Hop(self.current, edge, to, ways)
         reached = hop.ways[0].far.label
         rows = self._joined(hop, label or reached)
         for earlier in self.hops:
@@ -198,8 +232,8 @@ class Pattern:
                     raise MappingError(f"{types} needs a key to be used twice in a pattern")
                 name = "key" if len({*used, *(s.id_prefix for s in hop.sources)}) == 1 else "id"
                 rows = rows.where(f"{edge}.{name} IS DISTINCT FROM {earlier.edge}.{name}")
-        labels = {**self.labels, to: reached}
-        return Pattern(self.graph, rows, labels, to, (*self.hops, hop), repeats=self.repeats)
+        labels, hops = {**self.labels, to: reached}, (*self.hops, hop)
+        return replace(self, rows=rows, labels=labels, current=to, hops=hops, begins_branch=False)
 
     def _fitting_ways(self, types: Types, directions: list[bool], label: str) -> tuple[_Way, ...]:
         here = self.labels[self.current]
@@ -228,6 +262,11 @@ class Pattern:
             rows = self.rows.withColumn(hop.edge, F.col(in_current))
         elif target is not None and in_target in target.columns:
             return self.rows.join(target.withColumn(hop.edge, F.col(in_target)), leaves)
+        elif self.splits_hubs and self.hops:
+            paths = self._anchored().withColumn(SALT, self._salt())
+            salt = f"hash({far_key}, {hop.edge}.key) AS {SALT}"
+            edges = self._edges(hop).selectExpr("*", f"{near_key} AS _anchor", salt)
+            rows = hub_join(paths, edges, "_anchor").drop("_anchor")
         else:
             rows = self.rows.join(self._edges(hop), leaves)
         return rows.where(arrives) if target is None else rows.join(target, arrives)
@@ -256,6 +295,10 @@ class Pattern:
     def _anchored(self) -> DataFrame:
         return self._matches().withColumn("_anchor", F.col(f"{self.current}.key"))
 
+    def _salt(self) -> Column:
+        """A hash that tells matches apart by their keys alone."""
+        return F.hash(*(f"{name}.key" for name in (*self.labels, *(hop.edge for hop in self.hops))))
+
     def _matches(self) -> DataFrame:
         if self.begins_branch:
             raise ValueError("an extension must begin with a hop")

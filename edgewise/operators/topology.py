@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from edgewise.algorithms.reachability import ReachabilityIndex
 from edgewise.graph import PropertyGraph
 from edgewise.plans.frames import quoted, union_all
 
@@ -20,6 +23,30 @@ def attached_edges(graph: PropertyGraph, edge_type: str, once: bool = False) ->
     return graph.attached(graph.distinct_frame(source) if once else graph.frame(source), source)
 
 
+def edges_within(graph: PropertyGraph, *types: str) -> DataFrame:
+    """The edges of the given types, or of all, between existing vertices of a single label."""
+    sources = graph.edge_sources(*types)
+    if len({end.label for source in sources for end in (source.start, source.end)}) > 1:
+        raise ValueError(f"{types} join several labels, whose keys cannot be told apart")
+    attached = [graph.attached(graph.frame(source), source) for source in sources]
+    return graph.union(sources, ("key", "src", "dst"), attached)
+
+
+def with_reachability(
+    graph: PropertyGraph,
+    types: Sequence[str],
+    pairs: DataFrame,
+    forward: str = "reaches",
+    backward: str | None = None,
+) -> DataFrame:
+    """Tell for each row whether edges of the types lead from its first column to its second.
+
+    The columns hold vertex keys. To ask again later, keep a ``ReachabilityIndex`` instead.
+    """
+    index = ReachabilityIndex.build(edges_within(graph, *types))
+    return index.answer(pairs, *map(quoted, pairs.columns[:2]), forward, backward)
+
+
 def arcs_of(graph: PropertyGraph, edge_type: str, where: str = "true", **totals: str) -> DataFrame:
     """The distinct ``src`` and ``dst`` of edges between two different existing vertices.
 

@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, NullType
 
 from edgewise.functions import elements, values
+from edgewise.operators.path_patterns import PathPattern, path_ends
+from edgewise.operators.percentiles import exact_percentiles
 from edgewise.plans.frames import quoted, union_all
-from edgewise.plans.skew import lookup, reshuffled
+from edgewise.plans.skew import SALT, hub_join, lookup, reshuffled
 from edgewise.sources.mapping import EDGE_COLUMNS, VERTEX_COLUMNS, ElementSource
 
 if TYPE_CHECKING:
@@ -27,6 +29,9 @@ if TYPE_CHECKING:
 _NEAR = {"out": ("start_label", "src"), "in": ("end_label", "dst")}
 _FAR = {"out": _NEAR["in"], "in": _NEAR["out"]}
 
+# Within ``repeat``, a hash of the edges taken so far tells apart the results at one vertex.
+_TRAIL, _WAY = "_trail", ("key", "src", "dst")
+
 _LISTING_TYPE = (
     "array<struct<property:string,value_type:string,text_value:string,double_value:double>>"
 )
@@ -150,6 +155,10 @@ class ValueTraversal(Traversal):
             raise ValueError("keep a column to fold by: one list of everything would fill one task")
         return self.rows.groupBy(*self.kept).agg(F.expr("sort_array(collect_list(value)) AS value"))
 
+    def percentiles(self, *per_cents: int | float) -> DataFrame:
+        """The ``exact_percentiles`` of the values for each combination of the kept columns."""
+        return exact_percentiles(self.rows, self.kept, "value", per_cents)
+
     def sum(self) -> DataFrame:
         return self.rows.selectExpr("sum(value) AS value")
 
@@ -316,15 +325,53 @@ class VertexTraversal(ElementTraversal):
     def repeat(
         self, step: Callable[[VertexTraversal], VertexTraversal], times: int, emit: bool = False
     ) -> VertexTraversal:
-        """Apply a step several times; with ``emit``, keep the results of every pass."""
+        """Apply a step several times; with ``emit``, keep the results of every pass.
+
+        Results multiply at a hub. So each hop first counts what meets at every vertex, and spreads
+        a busy one over tasks. To go on for as long as there is anything new, use ``along``.
+        """
         if times < 1:
             raise ValueError("a step must be repeated at least once")
-        passes = [step(self)]
+        nested = _TRAIL in self.kept
+        passes = [step(self if nested else self.keep(**{_TRAIL: F.hash("key", *self.kept)}))]
         while len(passes) < times:
             passes.append(step(passes[-1]))
         result = passes[0].union(*passes[1:]) if emit else passes[-1]
+        result = result if nested else result._without(_TRAIL)
         return replace(result, steps=self._steps("repeat", times, emit))
 
+    def along(self, path: PathPattern, hops: str = "hops") -> VertexTraversal:
+        """From each vertex, every vertex at which a path of the pattern ends, once.
+
+        The length of the shortest such path is kept under the name ``hops``.
+        """
+        found = self._path_ends(path, each=True).withColumnRenamed("origin", "_origin")
+        here = self.rows.selectExpr(*self.kept, "struct(label, key) AS _origin")
+        arrived = self._arrived("along", hub_join(here, found, "_origin"), self.kept)
+        return arrived.keep(**{hops: "_hops"})._without("_hops", "_origin")
+
+    def nearest_along(self, path: PathPattern) -> VertexTraversal:
+        """Like ``along``, but from all vertices together, which is one search instead of many.
+
+        Each end comes once, and keeps its fewest ``hops`` and the least ``origin`` that is so near.
+        """
+        found = self._path_ends(path, each=False).withColumnRenamed("origin", "_origin")
+        arrived = self._arrived("nearest_along", found, ())
+        return arrived.keep(hops="_hops", origin="_origin")._without("_hops", "_origin")
+
+    def _path_ends(self, path: PathPattern, each: bool) -> DataFrame:
+        found = path_ends(self.graph, self.rows, (s.label for s in self.sources), path, each)
+        return found.withColumnsRenamed({name: f"_{name}" for name in ("label", "key", "hops")})
+
+    def _arrived(self, step: str, ends: DataFrame, kept: tuple[str, ...]) -> VertexTraversal:
+        sources = tuple(self.graph.mapping.vertices)
+        rows = _with_vertices(self.graph, ends, sources)
+        return VertexTraversal(self.graph, rows, sources, self._steps(step), kept, hopped=True)
+
+    def _without(self, *names: str) -> VertexTraversal:
+        kept = tuple(name for name in self.kept if name not in names)
+        return replace(self, rows=self.rows.drop(*names), kept=kept)
+
     def _incident(self, step: str, directions: list[str], types: tuple[str, ...]) -> EdgeTraversal:
         labels = {source.label for source in self.sources}
         sides, frames = [], []
@@ -342,8 +389,15 @@ class VertexTraversal(ElementTraversal):
         # Straight after a scan the plain key is better, as a filter on it reaches the edges too.
         own_key = reshuffled("key") if self.hopped else "key"
         here = self.rows.selectExpr(*self.kept, "label AS _label", f"{own_key} AS _key")
-        rows = here.join(edges, _join_columns(len(labels))).drop("_label", "_key")
-        sources = tuple(dict.fromkeys(sides))
+        on = _join_columns(len(labels))
+        if _TRAIL in self.kept and self.hopped:
+            salted = here.withColumn(SALT, F.col(_TRAIL)), edges.withColumn(SALT, F.hash(*_WAY))
+            rows = hub_join(*salted, on)
+        else:
+            rows = here.join(edges, on)
+        if _TRAIL in self.kept:
+            rows = rows.withColumn(_TRAIL, F.hash(_TRAIL, *_WAY))
+        rows, sources = rows.drop("_label", "_key"), tuple(dict.fromkeys(sides))
         return EdgeTraversal(self.graph, rows, sources, self._steps(step, *types), self.kept)
 
 
@@ -380,13 +434,19 @@ class EdgeTraversal(ElementTraversal):
 
     def _ends(self, step: str, label: str, key: str, labels: set[str]) -> VertexTraversal:
         sources = tuple(s for s in self.graph.mapping.vertices if s.label in labels)
-        vertices = self.graph.union(sources, VERTEX_COLUMNS)
-        there = vertices.selectExpr("*", "label AS _label", "key AS _key")
         here = self.rows.selectExpr(*self.kept, f"{label} AS _label", f"{key} AS _key")
-        rows = here.join(there, _join_columns(len(labels))).drop("_label", "_key")
+        rows = _with_vertices(self.graph, here, sources)
         return VertexTraversal(self.graph, rows, sources, self._steps(step), self.kept, hopped=True)
 
 
+def _with_vertices(
+    graph: PropertyGraph, rows: DataFrame, sources: Sequence[ElementSource]
+) -> DataFrame:
+    """The rows with the vertex that their ``_label`` and ``_key`` name, if it exists."""
+    there = graph.union(sources, VERTEX_COLUMNS).selectExpr("*", "label AS _label", "key AS _key")
+    return rows.join(there, _join_columns(len(sources))).drop("_label", "_key")
+
+
 def _listing(name: str, data_type: DataType) -> Column:
     """A property's values as entries of a listing."""
     held, type_name = F.col(quoted(name)), values.type_name(values.entry_type(data_type))

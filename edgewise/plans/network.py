@@ -7,9 +7,10 @@ from contextlib import contextmanager
 from dataclasses import replace
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edgewise.plans.frames import union_all
 from edgewise.plans.scratch import Saved, checkpoint, save
 from edgewise.plans.skew import hot_keys, hot_rows, lookup
 from edgewise.session import in_session, side_session
@@ -23,56 +24,29 @@ _HUB_PARTS_PER_PARTITION = 4
 _AMENDED_SHARE = 0.25
 _MOST_AMENDMENTS = 12
 
+# This many parts of a ledger that stand for as many steps each are rewritten as one.
+_FOLD_AT = 6
 
-class Network:
-    """Arcs cached by sender, and the vertex state of the algorithm running over them.
 
-    State is a DataFrame with one row per ``id``. It is partitioned like the arcs, so a superstep
-    shuffles nothing but its messages, which Spark combines before they leave the task. The arcs
-    of a hub are spread over several partitions, each of which gets a copy of the hub's state.
+class Supersteps:
+    """The state of an iteration over about so many rows, checkpointed after every step.
 
     Supersteps run in a session of their own, without adaptive execution, which would hide the
-    state's partitioning from the next one. The network sizes its partitions itself.
+    state's partitioning from the next one. So the number of ``partitions`` is chosen here.
     """
 
-    def __init__(self, arcs: DataFrame, arc_count: int, partitions: int) -> None:
+    def __init__(self, spark: SparkSession, rows: int) -> None:
+        busy = min(spark.sparkContext.defaultParallelism, ceil(rows / _FEWEST_ROWS))
+        self.partitions = max(2, busy, ceil(rows / _MOST_ROWS))
         settings = {
             "spark.sql.adaptive.enabled": "false",
-            "spark.sql.shuffle.partitions": partitions,
+            "spark.sql.shuffle.partitions": self.partitions,
             "spark.sql.autoBroadcastJoinThreshold": -1,
         }
-        self._spark, self.session = arcs.sparkSession, side_session(arcs.sparkSession, settings)
+        self._spark, self.session = spark, side_session(spark, settings)
         self._state: Saved | None = None
         self._amended: Saved | None = None
         self._amendments = 0
-        self._hubs = hot_keys(arcs, ["src"]) if arc_count > hot_rows(arcs.sparkSession) else None
-        if self._hubs is None:
-            self._keys = ["src"]
-        else:
-            self._keys = ["src", "_part"]
-            part_rows = ceil(arc_count / (partitions * _HUB_PARTS_PER_PARTITION))
-            self._hubs = self._hubs.selectExpr("src", f"int(ceil(_rows / {part_rows})) AS _parts")
-            part = F.pmod(F.hash(*arcs.columns), F.expr("coalesce(_parts, 1)"))
-            arcs = self._with_parts(arcs).select(*arcs.columns, part.alias("_part"))
-        laid_out = in_session(arcs, self.session).repartition(partitions, *self._keys)
-        self._cached = in_session(laid_out.persist(), self._spark)
-
-    def _with_parts(self, rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(self._hubs), "src", "left")
-
-    def send(self, senders: DataFrame) -> DataFrame:
-        """One row per arc that leaves a sender: the columns of both, the receiver as ``id``."""
-        senders = senders.withColumnRenamed("id", "src")
-        if self._hubs is not None:
-            senders = self._with_parts(senders).selectExpr(
-                *senders.columns, "explode(sequence(0, coalesce(_parts, 1) - 1)) AS _part"
-            )
-        sent = self._cached.join(senders.hint("shuffle_hash"), self._keys)
-        return sent.withColumnRenamed("dst", "id")
-
-    def out_totals(self, **aggregates: str) -> DataFrame:
-        """Named SQL aggregates over the arcs that leave each ``id``."""
-        return gather(self._cached.withColumnRenamed("src", "id"), **aggregates)
 
     def keep(self, rows: DataFrame, **metrics: str) -> Saved:
         """Run a superstep and checkpoint its rows, measuring them on the way."""
@@ -117,6 +91,50 @@ class Network:
         """A part of the state that holds at least the rows which the last superstep changed."""
         return (self._amended or self._state).rows
 
+
+class Network(Supersteps):
+    """Arcs cached by sender, and the vertex state of the algorithm running over them.
+
+    State is a DataFrame with one row per ``id``. It is partitioned like the arcs, so a superstep
+    shuffles nothing but its messages, which Spark combines before they leave the task. The arcs
+    of a hub are spread over several partitions, each of which gets a copy of the hub's state.
+    """
+
+    def __init__(self, arcs: DataFrame, arc_count: int, vertex_count: int) -> None:
+        super().__init__(arcs.sparkSession, arc_count + vertex_count)
+        self._hubs = hot_keys(arcs, ["src"]) if arc_count > hot_rows(arcs.sparkSession) else None
+        if self._hubs is None:
+            self._keys = ["src"]
+        else:
+            self._keys = ["src", "_part"]
+            part_rows = ceil(arc_count / (self.partitions * _HUB_PARTS_PER_PARTITION))
+            self._hubs = self._hubs.selectExpr("src", f"int(ceil(_rows / {part_rows})) AS _parts")
+            part = F.pmod(F.hash(*arcs.columns), F.expr("coalesce(_parts, 1)"))
+            arcs = self._with_parts(arcs).select(*arcs.columns, part.alias("_part"))
+        laid_out = in_session(arcs, self.session).repartition(self.partitions, *self._keys)
+        self._cached = in_session(laid_out.persist(), self._spark)
+
+    @property
+    def has_hubs(self) -> bool:
+        return self._hubs is not None
+
+    def _with_parts(self, rows: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(self._hubs), "src", "left")
+
+    def send(self, senders: DataFrame) -> DataFrame:
+        """One row per arc that leaves a sender: the columns of both, the receiver as ``id``."""
+        senders = senders.withColumnRenamed("id", "src")
+        if self._hubs is not None:
+            senders = self._with_parts(senders).selectExpr(
+                *senders.columns, "explode(sequence(0, coalesce(_parts, 1) - 1)) AS _part"
+            )
+        sent = self._cached.join(senders.hint("shuffle_hash"), self._keys)
+        return sent.withColumnRenamed("dst", "id")
+
+    def out_totals(self, **aggregates: str) -> DataFrame:
+        """Named SQL aggregates over the arcs that leave each ``id``."""
+        return gather(self._cached.withColumnRenamed("src", "id"), **aggregates)
+
     def close(self) -> None:
         self._cached.unpersist()
 
@@ -127,12 +145,8 @@ def network_of(arcs: DataFrame, vertex_count: int = 0) -> Iterator[Network]:
 
     Give ``vertex_count`` if the state also covers vertices without arcs.
     """
-    spark = arcs.sparkSession
     saved = save(arcs, arcs="count(1)")
-    rows = saved.metrics["arcs"] + vertex_count
-    busy = min(spark.sparkContext.defaultParallelism, ceil(rows / _FEWEST_ROWS))
-    partitions = max(2, busy, ceil(rows / _MOST_ROWS))
-    network = Network(saved.rows, saved.metrics["arcs"], partitions)
+    network = Network(saved.rows, saved.metrics["arcs"], vertex_count)
     try:
         yield network
     finally:
@@ -140,6 +154,37 @@ def network_of(arcs: DataFrame, vertex_count: int = 0) -> Iterator[Network]:
         saved.release()
 
 
+class Ledger:
+    """The rows that a search has found, one per key. A step writes only those that it adds."""
+
+    def __init__(self, steps: Supersteps, keys: list[str]) -> None:
+        self._steps, self._keys = steps, keys
+        self._parts: list[Saved] = []
+        self._folds: list[int] = []
+
+    @property
+    def rows(self) -> DataFrame:
+        return union_all(part.rows for part in self._parts)
+
+    def add(self, rows: DataFrame) -> DataFrame | None:
+        """Enter the rows whose key is new and return them, or None if there are none.
+
+        They can be read until more rows have been added.
+        """
+        if self._parts:
+            rows = rows.join(self.rows.hint("shuffle_hash"), self._keys, "left_anti")
+        added = self._steps.keep(rows, added="count(1)")
+        while len(self._folds) >= _FOLD_AT and self._folds[-_FOLD_AT] == self._folds[-1]:
+            spent = self._parts[-_FOLD_AT:]
+            folded = self._steps.keep(union_all(p.rows for p in spent).repartition(*self._keys))
+            self._parts[-_FOLD_AT:], self._folds[-_FOLD_AT:] = [folded], [self._folds[-1] + 1]
+            for part in spent:
+                part.release()
+        self._parts.append(added)
+        self._folds.append(0)
+        return added.rows if added.metrics["added"] else None
+
+
 def gather(messages: DataFrame, **aggregates: str) -> DataFrame:
     """Combine the messages for each ``id`` with the named SQL aggregates."""
     columns = [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]

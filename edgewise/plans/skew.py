@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from edgewise.session import task_count
 from edgewise.sources.tables import small_frame
 
 HOT_ROWS_SETTING = "spark.edgewise.hotKeyRows"
+SALT = "_salt"
 
 _DEFAULT_HOT_ROWS = 100_000
 _HOT_KEYS_PER_TASK = 4
@@ -63,38 +65,61 @@ def lookup(rows: DataFrame, other: DataFrame, on: str | list[str], how: str = "i
     return rows.join(other.withColumns({k: F.expr(reshuffled(quoted(k))) for k in keys}), on, how)
 
 
-def grid_join(left: DataFrame, right: DataFrame, on: str | list[str]) -> DataFrame:
+class Grid(NamedTuple):
+    """Each busy key with the ``_rows`` and ``_columns`` of its ``blocks``; None if there is none."""
+
+    blocks: DataFrame | None
+
+
+def blocks_for(spark: SparkSession, rows: str) -> str:
+    """SQL for the number of blocks into which one side of a grid cuts so many rows of a key."""
+    return f"int(least(ceil({rows} / {_BLOCK_ROWS}), {_BLOCKS_PER_TASK * task_count(spark)}))"
+
+
+def grid_join(
+    left: DataFrame, right: DataFrame, on: str | list[str], grid: Grid | None = None
+) -> DataFrame:
     """An inner join that multiplies its input. A key with many rows is cut into a grid of blocks.
 
     Adaptive execution won't do here, as it sees the size of a join's input but not of its output.
-    Both sides are read twice, first to count their keys.
+    Unless a grid is given, both sides are read twice, first to count their keys. A side's rows are
+    dealt to blocks by their column ``SALT``, which the join drops, or else by all their columns.
     """
     keys, tasks = [on] if isinstance(on, str) else on, task_count(left.sparkSession)
+    blocks = (grid or _measured_grid(left, right, keys)).blocks
+    if blocks is not None:
+        left = _in_blocks(left, blocks, keys, own="_rows", other="_columns")
+        right = _in_blocks(right, blocks, keys, own="_columns", other="_rows")
+        keys = [*keys, "_rows", "_columns"]
+    joined = left.repartition(tasks, *keys).join(right.repartition(tasks, *keys), keys)
+    return joined.drop("_rows", "_columns", SALT)
+
 
-    def blocks(side: str) -> str:
-        return f"int(least(ceil(count_if({side}) / {_BLOCK_ROWS}), {_BLOCKS_PER_TASK * tasks}))"
+def hub_join(left: DataFrame, right: DataFrame, on: str | list[str]) -> DataFrame:
+    """A ``grid_join`` if any key is busy, and else a plain one, which Spark plans as it likes."""
+    grid = _measured_grid(left, right, [on] if isinstance(on, str) else on)
+    return left.join(right, on).drop(SALT) if grid.blocks is None else grid_join(left, right, on, grid)
 
+
+def _measured_grid(left: DataFrame, right: DataFrame, keys: list[str]) -> Grid:
     sides = left.selectExpr(*keys, "true AS _is_left").union(right.selectExpr(*keys, "false"))
-    grids = sides.groupBy(*keys).agg(
-        F.expr(f"{blocks('_is_left')} AS _rows"), F.expr(f"{blocks('NOT _is_left')} AS _columns")
+    blocks = sides.groupBy(*keys).agg(
+        F.expr(f"{blocks_for(left.sparkSession, 'count_if(_is_left)')} AS _rows"),
+        F.expr(f"{blocks_for(left.sparkSession, 'count_if(NOT _is_left)')} AS _columns"),
     )
-    grids = save(grids.where("bigint(_rows) * _columns > 1"), keys="count(1)")
-    if grids.metrics["keys"]:
-        left = _in_blocks(left, grids.rows, keys, own="_rows", other="_columns")
-        right = _in_blocks(right, grids.rows, keys, own="_columns", other="_rows")
-        keys = [*keys, "_rows", "_columns"]
-    joined = left.repartition(tasks, *keys).join(right.repartition(tasks, *keys), keys)
-    return joined.drop("_rows", "_columns")
+    busy = save(blocks.where("bigint(_rows) * _columns > 1"), keys="count(1)")
+    return Grid(busy.rows if busy.metrics["keys"] else None)
 
 
 def _in_blocks(
     side: DataFrame, grids: DataFrame, keys: list[str], own: str, other: str
 ) -> DataFrame:
     """Put each row into one block along its own side of the grid, and all along the other."""
+    dealt_by = [SALT] if SALT in side.columns else side.columns
     return (
         side.join(grids, keys, "left")
         .fillna(1, [own, other])
-        .withColumn(own, F.pmod(F.hash(*side.columns), F.col(own)))
+        .withColumn(own, F.pmod(F.hash(*dealt_by), F.col(own)))
         .withColumn(other, F.expr(f"explode(sequence(0, {other} - 1))"))
     )
 

@@ -63,6 +63,14 @@ class Store:
         rows = self._load(entry, entry["parts"])
         return combine(rows) if combine and len(entry["parts"]) > 1 else rows
 
+    def read_files(self, table: str, names: Sequence[str]) -> DataFrame:
+        """The rows in some files of a table that was written at once. No other is even listed."""
+        entry = self._manifest["tables"][table]
+        (part,) = entry["parts"]
+        if not names:
+            return self.spark.createDataFrame([], StructType.fromJson(entry["schema"])).limit(0)
+        return self._load(entry, [{"path": f"{part['path']}/{name}"} for name in names])
+
     def superseded(self) -> list[str]:
         """Folders that earlier versions used and the current one doesn't."""
         used = {
@@ -123,9 +131,10 @@ class Draft(Store):
         rows: DataFrame,
         file_format: str = "parquet",
         partition_by: Sequence[str] = (),
+        options: Mapping[str, str] | None = None,
     ) -> DataFrame:
         """Make the rows the table's whole content, and return them as read back."""
-        path = self._write(table, rows, file_format, partition_by)
+        path = self._write(table, rows, file_format, partition_by, options)
         return self._register(table, rows.schema, file_format, path, keep=False)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
@@ -168,10 +177,15 @@ class Draft(Store):
             self._fold(table, _unchanged)
 
     def _write(
-        self, name: str, rows: DataFrame, file_format: str, partition_by: Sequence[str] = ()
+        self,
+        name: str,
+        rows: DataFrame,
+        file_format: str,
+        partition_by: Sequence[str] = (),
+        options: Mapping[str, str] | None = None,
     ) -> str:
         path = f"{name}/v{self.version:06d}-{uuid4().hex[:12]}"
-        writer = rows.write.format(file_format).options(**_options(file_format))
+        writer = rows.write.format(file_format).options(**_options(file_format), **options or {})
         writer.partitionBy(*partition_by).save(f"{self.folder}/{path}")
         return path
 

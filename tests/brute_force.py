@@ -759,3 +759,83 @@ def check_path_records(data, rows):
             assert_whole(node, data.vertices[node.id])
         for step in row.segments:
             assert_whole(step.relationship, edges[step.relationship.id][4])
+
+
+def cheapest_route(weights, prefix, goal, banned=()):
+    """The least cost, hops and route of all that begin with the prefix, or None."""
+    paid = sum(weights[src][dst] for src, dst in zip(prefix, prefix[1:]))
+    heap, done = [(paid, len(prefix) - 1, prefix)], set(prefix[:-1])
+    while heap:
+        cost, hops, route = best = heapq.heappop(heap)
+        if route[-1] == goal:
+            return best
+        if route[-1] not in done:
+            done.add(route[-1])
+            for dst, weight in weights.get(route[-1], {}).items():
+                if dst not in done and not (route == prefix and dst in banned):
+                    heapq.heappush(heap, (cost + weight, hops + 1, (*route, dst)))
+    return None
+
+
+def first_routes(weights, origin, goal, count):
+    """Yen's algorithm, which tries every deviation from every route taken so far."""
+    taken, found = [], [cheapest_route(weights, (origin,), goal)]
+    while any(found):
+        taken.append(min(filter(None, found)))
+        onward = defaultdict(set)
+        for _, hops, route in taken if len(taken) < count else ():
+            for kept in range(1, hops + 1):
+                onward[route[:kept]].add(route[kept])
+        found = [cheapest_route(weights, prefix, goal, used) for prefix, used in onward.items()]
+    return [(origin, goal, place, *route) for place, route in enumerate(taken, 1)]
+
+
+def alternative_routes(data):
+    weights = defaultdict(dict)
+    for link in sorted((x for x in data.contacts if (x.weight or 0) > 0), key=lambda x: -x.weight):
+        weights[link.src_id][link.dst_id] = link.weight
+    pairs = [(src, dst) for src in data.verified for dst in data.verified & weights[src].keys()]
+    return [row for pair in pairs for row in first_routes(weights, *pair, 3)]
+
+
+def source_side(capacities, sources, targets):
+    """The vertices that the sources still reach once no path is left to augment the flow by."""
+    residual = defaultdict(Counter)
+    for (src, dst), capacity in capacities.items():
+        residual[src][dst] += capacity
+    while True:
+        came_from, queue = dict.fromkeys(sources), list(sources)
+        for vertex in queue:
+            onward = [dst for dst, left in residual[vertex].items() if left and dst not in came_from]
+            came_from |= dict.fromkeys(onward, vertex)
+            queue += onward
+            if (end := next((dst for dst in onward if dst in targets), None)) is not None:
+                break
+        else:
+            return set(came_from)
+        while (before := came_from[end]) is not None:
+            residual[before][end] -= 1
+            residual[end][before] += 1
+            end = before
+
+
+def check_disjoint_paths(ends, sources, targets, rows):
+    """Assert that the rows are the nearest minimum cut, each edge with a path of its own."""
+    side = source_side(Counter(ends.values()), sources, targets)
+    cut = [(key, src, dst) for key, (src, dst) in ends.items() if src in side and dst not in side]
+    assert sorted(tuple(row[:3]) for row in rows) == sorted(cut)
+    for key, _, _, route, count in rows:
+        starts, stops = zip(*map(ends.get, route))
+        assert key in route and count == len(cut) and starts[1:] == stops[:-1]
+        assert starts[0] in sources and stops[-1] in targets - sources
+        assert len({*starts, stops[-1]}) == len(route) + 1
+    used = [key for row in rows for key in row[3]]
+    assert len(used) == len(set(used))
+
+
+def check_edge_disjoint_paths(data, rows):
+    labels = {vertex.vertex_id: vertex.labels or [] for vertex in data.vertices_after}
+    ends = {edge.edge_id: (edge.src_id, edge.dst_id) for edge in data.edges_after}
+    ends = {key: pair for key, pair in ends.items() if labels.keys() >= set(pair)}
+    flagged, depots = ({v for v in labels if name in labels[v]} for name in ("Flagged", "Depot"))
+    check_disjoint_paths(ends, flagged, depots, rows)

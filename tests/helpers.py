@@ -6,6 +6,7 @@ from pathlib import Path
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 
 def plain(value):
@@ -57,3 +58,24 @@ def json_lines(store, table):
     """A JSON table's records, read without Spark."""
     files = (file for folder in store.paths(table) for file in Path(folder).rglob("part-*"))
     return [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
+
+
+def partition_sizes(rows):
+    """The number of rows in each partition that has any."""
+    return [row[1] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def operator_rows(rows):
+    """Run a DataFrame, and list the name and the number of output rows of each of its operators.
+
+    It must have been made without adaptive execution.
+    """
+    rows.collect()
+    pending, counts = [rows._jdf.queryExecution().executedPlan()], []
+    while pending:
+        operator = pending.pop()
+        children, metric = operator.children(), operator.metrics().get("numOutputRows")
+        pending += map(children.apply, range(children.size()))
+        if metric.isDefined():
+            counts.append((operator.nodeName().strip(), metric.get().value()))
+    return counts

@@ -115,6 +115,8 @@ def generate(seed):
     dice = Dice(seed)
     tables = _film_tables(dice) | _service_tables(dice) | _trade_tables(dice) | _asset_tables(dice)
     tables["query_calls"] += _calls_for_records(dice)
+    for name, rows in _ownership_rows(dice).items():
+        tables[name] += rows
     return tables
 
 
@@ -331,3 +333,25 @@ def _asset_tables(dice):
         blank = (count, *[None] * len(make()))
         tables |= {f"{name}_before": [*before[5:], blank], f"{name}_after": edited[:-5]}
     return tables
+
+
+def _ownership_rows(dice):
+    """More of the asset graph, with the labels, types and values that jobs look for."""
+    keys = [2**63 - 1, -(2**63), *range(100, 140)]
+    moments = [datetime(year, 1, 1) - timedelta(microseconds=n) for year in (2023, 2024) for n in (0, 1)]
+
+    def vertex():
+        labels = dice.some(["Account", "Account", "Account", "Flagged", "flagged", "Depot", None], 2)
+        numbers = dice.pick([-1, 0, 1000, 1001, -(2**63)]), dice.pick([3.9, 4.0, NAN, INFINITY])
+        return labels, dice.pick(NAMES), "a", *numbers, dice.pick(moments), None
+
+    def edge():
+        kind = dice.pick(["OWNS", "OWNS", "OWNS", "PAID", "PAID", "SENT_TO", "paid"])
+        return kind, dice.pick([*keys, 999]), dice.skewed(keys), None, None
+
+    tables = {}
+    for name, make, own in (("vertices", vertex, keys), ("edges", edge, range(1000, 1200))):
+        before = [(key, *make()) for key in own]
+        after = [(row[0], *make()) if dice.random() < 0.15 else row for row in before]
+        tables |= {f"{name}_before": before[:-2], f"{name}_after": [*after[:5], *after[7:]]}
+    return tables

@@ -1,7 +1,20 @@
+from itertools import pairwise
+
 import pytest
 
-from edgewise import MappingError
-from tests.helpers import assert_same_rows, column
+from edgewise import (
+    EdgeSource,
+    End,
+    GraphMapping,
+    MappingError,
+    PropertyGraph,
+    Tables,
+    VertexSource,
+)
+from edgewise.operators import pattern, traversal
+from edgewise.plans.skew import hub_join
+from edgewise.session import scoped_settings
+from tests.helpers import assert_same_rows, column, partition_sizes
 from tests.tiny_graph import BIG
 
 
@@ -114,3 +127,32 @@ def test_whole_paths_hold_labels_and_exact_properties(tiny):
         {"start": four, "hops": 0, "segments": []},
         {"start": four, "hops": 2, "segments": [backward, onward]},
     ]
+
+
+@pytest.mark.parametrize(("direction", "counts"), [("in", [1, 2]), ("both", [3, 5])])
+def test_variable_length_paths_take_a_direction(tiny, direction, counts):
+    start = tiny.match("p", "Person", repeats=False).where("p.key = 3")
+    paths = start.paths_along("KNOWS", 1, 2, direction=direction).collect()
+    assert [sum(path.hops == hops for path in paths) for hops in (1, 2)] == counts
+    assert all(a.end == b.start for path in paths for a, b in pairwise(path.segments))
+
+
+@pytest.mark.parametrize("style", ["pattern", "traversal"])
+def test_the_paths_through_a_hub_are_spread_over_tasks(spark, style):
+    frames = {
+        "vertices": spark.range(-1500, 1501),
+        "edges": spark.range(1, 1501).selectExpr("stack(2, id, id, 0L, -id, 0L, -id) AS (k, a, b)"),
+    }
+    edges = EdgeSource("E", "edges", End("V", "a"), End("V", "b"), "k")
+    mapping = GraphMapping("star", [VertexSource("V", "vertices", "id")], [edges])
+    graph = PropertyGraph(mapping, Tables(spark, frames))
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        joins, module = [], pattern if style == "pattern" else traversal
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(module, "hub_join", lambda *a: joins.append(hub_join(*a)) or joins[-1])
+            if style == "pattern":
+                paths = graph.match("v", "V").paths_along("E", 2, 2)
+            else:
+                paths = graph.V().repeat(lambda step: step.out("E"), 2).rows
+        sizes = partition_sizes(joins[0])
+        assert paths.count() == sum(sizes) == 1500**2 and max(sizes) < 0.35 * sum(sizes)
