@@ -1,80 +1,35 @@
-"""The main text of web pages, found by the ratio of text to tags."""
+"""The main text of web pages, found by the ratio of text to tags (Weninger, Hsu and Han, 2010)."""
 
 from __future__ import annotations
 
-import re
-from bisect import bisect_left
-from collections import Counter
-from dataclasses import dataclass
-from html.parser import HTMLParser
-from itertools import accumulate, compress, product
-from math import inf, log1p
+from collections.abc import Sequence
+from itertools import compress, pairwise
+from math import log1p
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from edgewise.llm.kernels.page_lines import Line, Mark, read_lines
 from edgewise.llm.tasks import declared, map_slices
 
-# HTML elements by what they mean for a page's text.
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title "
-    "video".split()
-)
-_PAGE = ("", "html", "body")
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_FURNITURE = frozenset("aside dialog footer header menu nav".split())
-_CONTAINERS = frozenset("article body center div form html main section td".split())
-_BLOCKS = _HEADINGS | _FURNITURE | _CONTAINERS | frozenset(
-    "address blockquote br caption dd details dl dt fieldset figcaption figure hgroup hr legend li "
-    "ol p pre summary table tbody tfoot th thead tr ul".split()
-)
-# The open blocks that a start tag ends, besides a paragraph.
-_IMPLIED_ENDS = {
-    "li": ("li",),
-    "dd": ("dd", "dt"),
-    "dt": ("dd", "dt"),
-    "td": ("td", "th"),
-    "th": ("td", "th"),
-    "tr": ("td", "th", "tr"),
+# Text in a link counts as this share of its length, and no line counts as denser than this.
+LINK_SHARE = 0.25
+HIGHEST_RATIO = 200
+# What a line's mark multiplies its ratio by, and what it then adds if the line has text of its own.
+ADJUSTMENTS = {
+    Mark.NONE: (1, 0),
+    Mark.DECLARED: (1, 24),
+    Mark.OUTSIDE: (0.02, 0),
+    Mark.REPLY: (0, 0),
+    Mark.FURNITURE: (0, 0),
 }
-# Words in a class, id or role by which authors mark what surrounds an article.
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb "
-    "breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies "
-    "copyright dialog discussion disqus foot footer gdpr masthead menu modal nav navbar navigation "
-    "newsletter notice pager pagination popup promo recommended related replies reply respond "
-    "search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar "
-    "widget".split()
-)
-# They are also run together with a place before them or a shape after, as in "topnav" or "adbox".
-_PLACES = "bottom left main page reader right site sub top user".split()
-_SHAPES = "area banner bar block box container form list section slot unit wrap wrapper".split()
-_FURNITURE_NAMES = frozenset(
-    map("".join, product(["", *_PLACES], _FURNITURE_WORDS, ["", *_SHAPES]))
-)
-# Those that just as often name the layout of a whole page.
-_LAYOUT_WORDS = frozenset({"side", "sidebar"})
-_COMMENTS_HEADING = re.compile(
-    r"(\d+ )?((reader|user)s?'? )?(comments?|replies|responses|comentarios|commentaires|kommentare)"
-    r"( \(\d+\))?:?|leave a (comment|reply)",
-    re.IGNORECASE,
-)
-# Names that say what an element is about or stands beside, rather than what it is.
-_INCIDENTAL_NAMES = re.compile(
-    r"(?<!\S)(?:(?:category|has|no|tag|with|without)-\S+|(?:article|entry|post|story)[-_]*header)"
-)
-_NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-_OVERLONG_REFERENCE = re.compile("&#(?=[0-9]{20})0*([0-9]{1,9})[0-9]*")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-_GAUSSIAN = np.exp(-0.5 * np.arange(-3, 4) ** 2)
-_MINOR_REGION = 0.25
-_TITLE_BONUS = 4
-_MENU_LINK_SHARE = 0.6
-_FEWEST_MENU_LINKS = 3
-_SHORTEST_UNTITLED_ARTICLE = 300
+# The Gaussian's standard deviation in lines, and how many lines it reaches to either side.
+SPREAD = 4
+REACH = 3 * SPREAD
+
+_OFFSETS = np.arange(1, REACH + 1)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -83,7 +38,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     The text has one line per block, in page order, with character references decoded and white
     space collapsed. Pages are read one by one and whole, without a shuffle: null ids, null urls
     and repeated rows stay as they are, and other columns are ignored. A page that is null, empty
-    or all furniture has an empty text. Broken markup is read as far as it makes sense.
+    or all furniture and links has an empty text. Broken markup is read as far as it makes sense.
     """
 
     def extract(batch: pa.RecordBatch) -> list:
@@ -96,339 +51,67 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 
 def main_text(html: str) -> str:
-    """The article of one page.
+    """The lines of one page whose smoothed ratios fall into the dense cluster.
 
-    Every block is a line with a ratio of text to tags, in which links and marked furniture don't
-    count as text. The ratios are smoothed and split into a sparse and a dense cluster. Dense lines
-    select the elements around them as content, which brings along headings and short paragraphs.
+    Every dense region is kept, however small. So is what interrupts one, like a table or a list.
     """
-    lines = _LineReader().read(html)
-    usable = _usable(lines)
-    if not any(usable):
+    lines = read_lines(html)
+    if not any(line.prose and ADJUSTMENTS[line.mark][0] for line in lines):
         return ""
-    ratios = [log1p(line.prose / max(line.tags, 1)) * ok for line, ok in zip(lines, usable)]
-    density = np.where(usable, smoothed(ratios), 0.0).tolist()
-    threshold = cluster_threshold(density)
-    dense = [line for line, ok, value in zip(lines, usable, density) if ok and value >= threshold]
-    first, end = _content_range(dense, [line for line, ok in zip(lines, usable) if ok])
-    while first and usable[first - 1] and lines[first - 1].block.tag in _HEADINGS:
-        first -= 1
-    kept = compress(lines[first:end], usable[first:end])
-    return "\n".join(line.text for line in kept if not (line.is_menu_entry() or line.is_imprint()))
+    density = smoothed(ratios(lines), lines)
+    dense = density >= cluster_threshold(density, [len(line.text) for line in lines])
+    return "\n".join(line.text for line in compress(lines, with_gaps_closed(dense, lines)))
 
 
-def smoothed(values: list[float]) -> np.ndarray:
-    """The values under a Gaussian kernel one line wide, with the outermost values continued."""
-    reach = len(_GAUSSIAN) // 2
-    padded = values[:1] * reach + values + values[-1:] * reach
-    return np.convolve(padded, _GAUSSIAN, "valid") / _GAUSSIAN.sum()
+def ratios(lines: Sequence[Line]) -> np.ndarray:
+    """Each line's characters per tag, on a logarithmic scale. A heading shares in what follows."""
+    found, following = np.zeros(len(lines)), 0.0
+    for number, line in reversed(list(enumerate(lines))):
+        factor, bonus = ADJUSTMENTS[line.mark]
+        if factor:
+            characters = line.prose + LINK_SHARE * (len(line.text) - line.prose)
+            ratio = min(characters / max(line.tags, 1), HIGHEST_RATIO)
+            own = log1p(factor * ratio + (bonus if line.prose else 0))
+            found[number] = following = max(own, following) if line.heading else own
+    return found
 
 
-def cluster_threshold(values: list[float]) -> float:
-    """The least value of the dense cluster, in the two-means split with the least squared error.
+def smoothed(values: np.ndarray, lines: Sequence[Line]) -> np.ndarray:
+    """The values under a Gaussian kernel over two distances: in lines, and through the markup.
 
-    The sparse cluster's centre is held at zero, so a page of nothing but text isn't torn in two.
+    The second is the sum of the walls between two lines. So a short paragraph takes on the density
+    of those beside it, while a menu next to them, in an element of its own, hardly does.
     """
-    ordered = sorted(values, reverse=True)
-    gains = (total**2 / size for size, total in enumerate(accumulate(ordered), 1))
-    return max(zip(gains, ordered))[1]
-
-
-@dataclass(eq=False)
-class _Block:
-    """A block element, which covers the lines from ``first`` up to ``end``.
-
-    A ``suspect`` is marked as furniture, but may turn out to wrap the article. ``prose`` and
-    ``articles`` leave out the furniture inside.
-    """
-
-    tag: str
-    parent: _Block | None = None
-    first: int = 0
-    end: int = 0
-    article: _Block | None = None
-    container: _Block | None = None
-    style: str = ""
-    furniture: bool = False
-    suspect: bool = False
-    layout: bool = False
-    has_paragraphs: bool = False
-    articles: int = 0
-    titles: int = 0
-    prose: int = 0
-
-    def holds(self, other: _Block) -> bool:
-        return self.first <= other.first and other.end <= self.end
-
-    def outermost(self) -> _Block:
-        """The widest element within the page's body that holds nothing but this one."""
-        block = self
-        while block.parent and block.parent.tag not in _PAGE and block.holds(block.parent):
-            block = block.parent
-        return block
-
-    def may_wrap_article(self) -> bool:
-        """Whether a suspect looks like more than furniture, judged by its own content."""
-        if self.end - self.first <= 2 and self.article is not self:
-            return False
-        long_form = self.tag == "form" and self.prose >= _SHORTEST_UNTITLED_ARTICLE
-        return bool(self.titles) or long_form or (self.layout and self.articles > 0)
+    count = len(lines)
+    depths, valleys = np.array([(line.depth, line.valley) for line in lines]).T
+    later = np.arange(count)[:, None] + _OFFSETS
+    exists, later = later < count, np.minimum(later, count - 1)
+    walls = depths[:, None] + depths[later] - 2 * np.minimum.accumulate(valleys[later], axis=1)
+    weights = exists * np.exp(-0.5 * (walls**2 + (_OFFSETS / SPREAD) ** 2))
 
-    def wraps_article_of(self, page: _Block) -> bool:
-        """Whether it also stands up to the rest of the page."""
-        if not self.may_wrap_article():
-            return False
-        if self.titles:
-            return self.prose > _MINOR_REGION * page.prose
-        dominant = self.prose > (1 - _MINOR_REGION) * page.prose
-        return dominant and self.articles == page.articles and (self.layout or self.holds(page))
+    def around(own: np.ndarray) -> np.ndarray:
+        from_earlier = np.bincount(later.ravel(), (weights * own[:, None]).ravel(), count)
+        return own + from_earlier + (weights * own[later]).sum(axis=1)
 
-    def is_own_header(self) -> bool:
-        """Whether this header holds the only title of the paragraphs beside it."""
-        parent = self.parent
-        beside_text = self.tag == "header" and parent.has_paragraphs and parent.tag not in _PAGE
-        return beside_text and 0 < self.titles == parent.titles
+    return around(values) / around(np.ones(count))
 
 
-@dataclass
-class _Line:
-    """The text between two block boundaries; ``prose`` counts its characters outside links."""
-
-    text: str
-    prose: int
-    tags: int
-    links: int
-    number: int
-    block: _Block
-
-    def region(self) -> _Block:
-        """The article, or else the nearest container that holds more than this line."""
-        article, container = self.block.article, self.block.container
-        if article and article.tag == "article":
-            return article
-        alone = container is self.block and container.end - container.first == 1
-        return container.parent.container if alone and container.parent else container
-
-    def is_menu_entry(self) -> bool:
-        if self.block.tag == "p" or self.block.tag in _HEADINGS:
-            return self.links >= _FEWEST_MENU_LINKS and self.prose < len(" | ") * self.links
-        return self.prose < (1 - _MENU_LINK_SHARE) * len(self.text)
-
-    def is_imprint(self) -> bool:
-        loose = self.block.tag != "p" and self.block.article is None
-        return loose and self.text.startswith("\N{COPYRIGHT SIGN}")
-
-
-def _usable(lines: list[_Line]) -> list[bool]:
-    """Which lines may be content: no furniture, and nothing outside a declared article.
+def cluster_threshold(values: Sequence[float], weights: Sequence[float] | float = 1) -> float:
+    """The least value of the dense cluster, in the two-means split with the least squared error.
 
-    Declared articles are mere teasers if the title and most of the text lie outside them.
+    The sparse cluster's centre is held at zero, so a page of nothing but text isn't torn in two.
     """
-    open_lines, comments_end = [], 0
-    for line, following in zip(lines, [*lines[1:], None]):
-        if _opens_comments(line, following):
-            comments_end = max(comments_end, line.block.parent.end)
-        open_lines.append(not line.block.furniture and line.number >= comments_end)
-    for tag in ("article", "main"):
-        inside = [
-            ok and line.block.article is not None and line.block.article.tag == tag
-            for line, ok in zip(lines, open_lines)
-        ]
-        outside = [line for line, ok, within in zip(lines, open_lines, inside) if ok and not within]
-        teasers = any(line.block.tag == "h1" for line in outside) and (
-            sum(line.prose for line in outside) > sum(x.prose for x in compress(lines, inside))
-        )
-        if any(inside) and not teasers:
-            return inside
-    return open_lines
-
-
-def _opens_comments(line: _Line, following: _Line | None) -> bool:
-    """A chapter may bear such a heading too, but its text stands right beside the heading."""
-    if line.block.tag == "h1" or line.block.tag not in _HEADINGS:
-        return False
-    beside = following is not None and following.block.parent is line.block.parent
-    chapter = beside and following.block.tag not in _CONTAINERS
-    return not chapter and bool(_COMMENTS_HEADING.fullmatch(line.text))
-
-
-def _content_range(dense: list[_Line], usable: list[_Line]) -> tuple[int, int]:
-    """The lines spanned by the region with the most dense text, its sequels and its title."""
-    weights: Counter[_Block] = Counter()
-    for line in dense:
-        weights[line.region()] += line.prose
-    titled = {line.region() for line in usable if line.block.tag == "h1" and line.prose}
-    with_paragraphs = {line.region() for line in usable if line.block.tag == "p"}
-    favoured = {region for region in titled & with_paragraphs if region.tag not in _PAGE}
-    top = max(weights, key=lambda r: weights[r] * (_TITLE_BONUS if r in favoured else 1))
-    frame = top.outermost()
-
-    def is_like_top(region: _Block) -> bool:
-        if (region.tag, region.style) != (top.tag, top.style):
-            return False
-        outer = region.outermost()
-        return (outer.tag, outer.style, outer.parent) == (frame.tag, frame.style, frame.parent)
-
-    def continues(region: _Block) -> bool:
-        substantial = weights[region] >= _MINOR_REGION * weights[top]
-        if region.holds(top):
-            return substantial or region in favoured
-        if not is_like_top(region):
-            return False
-        if frame.tag == "section":
-            return True
-        return (region in titled) == (top in titled) and (substantial or frame.parent in titled)
-
-    regions = [top, *filter(continues, with_paragraphs)]
-    # A shared class marks the parts of one text, but a declared article is complete in itself.
-    if (top.style or frame.style) and top.tag != "article":
-        holders = {block for line in usable for block in (line.region(), line.block.container)}
-        headed = titled | {line.block.container for line in usable if line.block.tag == "h1"}
-        regions += _same_story(top, list(filter(is_like_top, holders)), headed)
-    first, end = min(region.first for region in regions), max(region.end for region in regions)
-    return _title_before(first, frame, usable), end
-
-
-def _same_story(top: _Block, parts: list[_Block], titled: set[_Block]) -> list[_Block]:
-    """The parts around ``top``, whatever their size. One with a title begins a new story."""
-    starts = [part.first for part in parts if part in titled]
-    first = max((start for start in starts if start <= top.first), default=0)
-    end = min((start for start in starts if start > top.first), default=inf)
-    return [part for part in parts if first <= part.first < end]
-
-
-def _title_before(first: int, frame: _Block, usable: list[_Line]) -> int:
-    """Where content without a heading starts, if only furniture parts it from a title nearby."""
-    place = bisect_left(usable, first, key=lambda line: line.number)
-    if not place or usable[place].block.tag in _HEADINGS or frame.parent.tag in _PAGE:
-        return first
-    title = usable[place - 1]
-    return title.number if title.block.tag == "h1" and frame.parent.holds(title.block) else first
-
-
-class _LineReader(HTMLParser):
-    """Turns parser events into lines, keeping only the open elements and the blocks."""
-
-    def __init__(self) -> None:
-        super().__init__()
-        self._block = _Block("")
-        self._block.container = self._block
-        self._blocks = [self._block]
-        self._lines: list[_Line] = []
-        self._open: list[tuple[str, bool, bool]] = []
-        self._open_counts: dict[str, int] = {}
-        self._muted = self._linked = False
-        self._pieces: list[str] = []
-        self._tags = self._links = self._link_characters = 0
-
-    def read(self, html: str) -> list[_Line]:
-        # The standard parser raises on two things that browsers take in their stride: a comment
-        # that starts like a marked section, and a reference to a number of thousands of digits.
-        self.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html.replace("<![", "<! [")))
-        self.close()
-        while self._open:
-            self._close_innermost()
-        self._end_line()
-        page = self._block
-        page.end = len(self._lines)
-        for block in self._blocks[1:]:
-            # A form or a class like "sidebar-layout" may also wrap the whole article.
-            block.furniture = (
-                block.parent.furniture
-                or (block.furniture and not block.is_own_header())
-                or (block.suspect and not block.wraps_article_of(page))
-            )
-        return self._lines
-
-    def updatepos(self, start: int, end: int) -> int:
-        """Skip the parser's tracking of line numbers, which nothing here reads."""
-        return end
-
-    def handle_data(self, data: str) -> None:
-        if not self._muted:
-            self._pieces.append(data)
-            if self._linked:
-                self._link_characters += len(data.strip())
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        is_block = tag in _BLOCKS
-        if is_block and not self._muted:
-            ended = ("p", *_IMPLIED_ENDS.get(tag, ()))
-            while tag != "br" and self._block.tag in ended:
-                self._close_innermost()
-            self._end_line()
-        self._tags += 1
-        if tag in _VOID:
-            return
-        self._open.append((tag, self._muted, self._linked))
-        self._open_counts[tag] = self._open_counts.get(tag, 0) + 1
-        names = []
-        for name, value in attrs:
-            if name in ("class", "id", "itemprop", "role"):
-                names += map(str.lower, _NAME_WORDS.findall(_INCIDENTAL_NAMES.sub("", value or "")))
-            elif name == "aria-label" and is_block:
-                names.append((value or "").lower())
-            elif name == "href":
-                self._linked = True
-                self._links += tag == "a" and not self._muted
-            elif name == "hidden" or (name == "style" and _HIDING_STYLE.search(value or "")):
-                self._muted = True
-        if is_block:
-            self._open_block("main" if ("role", "main") in attrs else tag, names)
-            self._block.style = dict(attrs).get("class") or ""
-            self._block.suspect |= ("aria-hidden", "true") in attrs and tag not in _PAGE
-        elif tag in _UNSEEN or not _FURNITURE_NAMES.isdisjoint(names):
-            self._muted = True
-
-    def handle_endtag(self, tag: str) -> None:
-        self._tags += 1
-        if self._open_counts.get(tag):
-            while self._close_innermost() != tag:
-                pass
-        elif tag in _BLOCKS:
-            self._end_line()
-
-    def _open_block(self, tag: str, names: list[str]) -> None:
-        parent = self._block
-        block = _Block(tag, parent, len(self._lines), 0, parent.article, parent.container)
-        in_article = parent.article is not None and parent.article.tag == "article"
-        if tag in _CONTAINERS:
-            block.container = block
-        if tag in ("article", "main") and not in_article:
-            block.article = block
-        block.titles, block.articles = int(tag in ("main", "h1")), int(tag == "article")
-        parent.has_paragraphs |= tag == "p"
-        block.furniture = tag in _FURNITURE and not (tag == "header" and parent.article)
-        # An article that follows the text of the article around it is a reply to that text.
-        reply = tag == "article" and in_article and block.first - parent.article.first > 1
-        block.suspect = tag == "form" or reply
-        if names and tag not in ("html", "body", "main") and tag not in _HEADINGS:
-            marks = _FURNITURE_NAMES.intersection(names)
-            block.suspect |= bool(marks) or ("header" in names and not parent.article)
-            block.layout = bool(marks) and marks <= _LAYOUT_WORDS and len(names) > len(marks)
-        self._blocks.append(block)
-        self._block = block
-
-    def _close_innermost(self) -> str:
-        tag, self._muted, self._linked = self._open.pop()
-        self._open_counts[tag] -= 1
-        if tag in _BLOCKS:
-            if not self._muted:
-                self._end_line()
-            block, self._block = self._block, self._block.parent
-            block.end = len(self._lines)
-            self._block.titles += block.titles
-            if not block.furniture and (not block.suspect or block.may_wrap_article()):
-                self._block.prose += block.prose
-                self._block.articles += block.articles
-        return tag
-
-    def _end_line(self) -> None:
-        """Finish the current line. Tags that held no text count against the next one."""
-        if text := " ".join("".join(self._pieces).split()):
-            prose = max(len(text) - self._link_characters, 0)
-            line = _Line(text, prose, self._tags, self._links, len(self._lines), self._block)
-            self._lines.append(line)
-            self._block.prose += prose
-            self._tags = 0
-        self._pieces, self._links, self._link_characters = [], 0, 0
+    order = np.argsort(values)[::-1]
+    values, weights = (np.broadcast_to(own, order.shape)[order] for own in (values, weights))
+    return values[np.argmax(np.cumsum(weights * values) ** 2 / np.cumsum(weights))]
+
+
+def with_gaps_closed(dense: np.ndarray, lines: Sequence[Line]) -> list[bool]:
+    """Add the lines between two dense ones that no wall parts, except for furniture."""
+    chosen = dense.tolist()
+    for before, after in pairwise(np.flatnonzero(dense).tolist()):
+        valley = min(line.valley for line in lines[before + 1 : after + 1])
+        if valley in (lines[before].depth, lines[after].depth):
+            for number in range(before + 1, after):
+                chosen[number] = lines[number].mark is not Mark.FURNITURE
+    return chosen

@@ -1,10 +1,17 @@
 """All pages here are made up, and some are broken on purpose."""
 
+import math
+from itertools import pairwise
+
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from edgewise.llm import html_text
 from edgewise.llm.html_text import cluster_threshold, extract_main_text, main_text, smoothed
+from edgewise.llm.kernels.page_lines import Mark, read_lines
 from edgewise.sources.tables import small_frame
 from tests.helpers import assert_same_rows
 from tests.llm.corpora import prose
@@ -32,13 +39,10 @@ LAYOUTS = {
     "sections": "<div>{6}</div><div><h1>{0}</h1><div><p>{1}<p>{2}</div>"
     "<div><h2>{3}</h2><p>{4}<p>{5}</div></div>".format(*BLOCKS, MENU),
     "unclosed": f"<nav>{MENU}</nav><article>{STORY.replace('</p>', '<b><br>')}",
-    "meaningless names": f"<div class='w'><div class='k1'>{CHATTER}</div><div class='k2'>{STORY}"
-    f"</div><div class='k3'>{CHATTER * 5}</div></div>",
     "unnamed comments": f"<main><div>{STORY}</div>{f'<div><b>Ann</b>{CHATTER}</div>' * 4}</main>",
     "comments as articles": f"<article class='has-comments'>{STORY}</article>"
     f"<article>{CHATTER}</article>",
-    "only divisions": f"<div>{MENU}</div><div><div>{'</div><div>'.join(BLOCKS)}</div></div>"
-    f"<div>{prose(4, 30)}</div>",
+    "only divisions": f"<div>{MENU}</div><div><div>{'</div><div>'.join(BLOCKS)}</div></div>",
     "incidental names": f"<div class='post-header'>{TITLE}</div>"
     f"<div class='text no-sidebar tag-search'>{STORY.removeprefix(TITLE)}</div>",
     "own header": f"<main><header>{TITLE}</header>{STORY.removeprefix(TITLE)}</main>",
@@ -88,10 +92,100 @@ def test_parts_of_one_class_make_one_article(part, story, cut):
 
 @pytest.mark.parametrize("opening", ["<h1>Start</h1>", "<p>Start</p>"])
 @pytest.mark.parametrize("ending", ["<p>End</p>", "<ul><li>End</ul>", "End"])
-def test_small_parts_stay_up_to_the_next_title(opening, ending):
+def test_small_parts_stay_also_after_a_second_title(opening, ending):
     parts = [opening, BODY, ending, "<h1>Another story</h1><p>Soon.</p>", "<p>More of it.</p>"]
+    sequel = ["Another story", "Soon.", "More of it."]
     page = "".join(f"<div class='part'>{part}</div>" for part in parts)
-    assert main_text(page).split("\n") == ["Start", *BLOCKS[1:], "End"]
+    assert main_text(page).split("\n") == ["Start", *BLOCKS[1:], "End", *sequel]
+
+
+INSIDE_AN_ARTICLE = {
+    **{
+        name: (f"<section id='{name}'><h2>On it</h2><p>A word.</p></section>", ["On it", "A word."])
+        for name in ("related-work", "discussion", "side-effects", "social-history", "cookies")
+    },
+    "named link": ("<p>Use <a href=/ class='search-link'>halving</a> here.", ["Use halving here."]),
+    "code": ("<pre>x = 1 <span class='hljs-comment'># why</span></pre>", ["x = 1 # why"]),
+    "linked cell": ("<table><tr><td><a href=/>France</a><td>67</table>", ["France", "67"]),
+    "linked items": (
+        "<ul><li><a href=/>A long title of a paper</a> (2020)<li><a href=/>Another one</a></ul>",
+        ["A long title of a paper (2020)", "Another one"],
+    ),
+    "long table": (
+        "<table>" + "<tr><td><a href=/>France</a><td>67" * 200 + "</table>",
+        ["France", "67"] * 200,
+    ),
+}
+
+
+@pytest.mark.parametrize("case", INSIDE_AN_ARTICLE)
+def test_no_part_of_an_article_is_dropped(case):
+    part, lines = INSIDE_AN_ARTICLE[case]
+    assert main_text(f"{MENU}<article>{STORY}{part}</article>").split("\n") == BLOCKS + lines
+    undeclared = f"{MENU}<div>{STORY}{part}{BODY}</div>{MENU}"
+    assert main_text(undeclared).split("\n") == BLOCKS + lines + BLOCKS[1:]
+
+
+@pytest.mark.parametrize("paragraphs", [1, 4, 40])
+def test_dense_parts_of_different_classes_all_stay(paragraphs):
+    page = f"{MENU}<div class='lead'>{STORY}</div><div class='body'>{CHATTER * paragraphs}</div>"
+    assert main_text(page + MENU).split("\n") == BLOCKS + [prose(3, 60)] * paragraphs
+
+
+def test_dense_text_that_nothing_sets_apart_is_kept_with_the_article():
+    page = f"<div class='k1'>{CHATTER}</div><div class='k2'>{STORY}</div><div>{prose(4, 30)}</div>"
+    assert main_text(MENU + page).split("\n") == [prose(3, 60), *BLOCKS, prose(4, 30)]
+
+
+@pytest.fixture(scope="module")
+def sample_pages(data_dir):
+    return pq.read_table(data_dir / "sf0.001" / "pages.parquet")["html"].to_pylist()
+
+
+def test_without_the_density_no_page_comes_out_right(monkeypatch, sample_pages):
+    pages = [LAYOUTS["unnamed"], LAYOUTS["table"], LAYOUTS["semantic"], *sample_pages]
+    right = list(map(main_text, pages))
+    monkeypatch.setattr(html_text, "smoothed", lambda values, lines: np.ones(len(lines)))
+    assert not any(main_text(page) == text for page, text in zip(pages, right))
+    monkeypatch.setattr(html_text, "smoothed", lambda values, lines: values)
+    assert main_text(pages[0]) != right[0]
+
+
+def plain_main_text(html):
+    """The same method by loops over all pairs of lines, their ancestors and all thresholds."""
+    lines = read_lines(html)
+
+    def ancestors(block):
+        return {block, *ancestors(block.parent)} if block else set()
+
+    def valley(one, other):
+        return max(block.depth for block in ancestors(one.block) & ancestors(other.block))
+
+    def weight(i, j):
+        walls = lines[i].depth + lines[j].depth - 2 * valley(lines[i], lines[j])
+        return math.exp(-(walls**2 + ((i - j) / html_text.SPREAD) ** 2) / 2) if i != j else 1
+
+    def error(threshold):
+        sized = [(value, len(line.text)) for value, line in zip(density, lines)]
+        centre = np.average(density, weights=[size * (v >= threshold) for v, size in sized])
+        return sum(size * (v - centre * (v >= threshold)) ** 2 for v, size in sized)
+
+    values, density = html_text.ratios(lines), []
+    for i in range(len(lines)):
+        near = [j for j in range(len(lines)) if abs(i - j) <= html_text.REACH]
+        density.append(np.average(values[near], weights=[weight(i, j) for j in near]))
+    threshold = min(density, key=error)
+    chosen = [i for i, value in enumerate(density) if value >= threshold]
+    for i, j in list(pairwise(chosen)):
+        if valley(lines[i], lines[j]) in (lines[i].depth, lines[j].depth):
+            chosen += [k for k in range(i + 1, j) if lines[k].mark is not Mark.FURNITURE]
+    return "\n".join(lines[i].text for i in sorted(chosen))
+
+
+def test_a_plain_version_selects_the_same_lines(sample_pages):
+    parts = [f"{MENU}<div>{STORY}{part}{BODY}</div>" for part, _ in INSIDE_AN_ARTICLE.values()]
+    for page in [*LAYOUTS.values(), *parts, *sample_pages]:
+        assert main_text(page) == plain_main_text(page)
 
 
 def test_a_chapter_about_comments_stays():
@@ -110,9 +204,9 @@ def test_references_and_white_space():
 
 
 def test_smoothing_and_clustering():
-    assert smoothed([2.0]).tolist() == pytest.approx([2.0])
-    peak = smoothed([0.0] * 3 + [1.0] + [0.0] * 3)
-    assert peak[2:5] == pytest.approx([0.242, 0.399, 0.242], rel=0.01)
+    assert smoothed(np.array([2.0]), read_lines("one")).tolist() == pytest.approx([2.0])
+    peak = smoothed(np.eye(61)[30], read_lines("<p>line" * 61))
+    assert peak[26:35:4] * html_text.SPREAD == pytest.approx([0.242, 0.399, 0.242], rel=0.01)
     assert cluster_threshold([0.0, 5.0, 1.0, 6.0, 0.5]) == 5.0
     assert cluster_threshold([3.0, 3.0]) == 3.0
 
