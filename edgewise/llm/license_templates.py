@@ -2,23 +2,59 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+from typing import NamedTuple
+
+NO_GRANT = "All-Rights-Reserved"
+
+
+class Template(NamedTuple):
+    """A wording of a licence, and the phrases of it without which a text means another one."""
+
+    license: str
+    text: str
+    requires: tuple[str, ...] = ()
+
+
 # The names by which a one-line notice refers to a licence, by SPDX identifier.
 _NAMES = {
     "AGPL-3.0": ("the GNU Affero General Public License, version 3", "the AGPLv3"),
+    "Apache-1.1": ("the Apache License, Version 1.1", "the Apache Software License, Version 1.1"),
     "Apache-2.0": ("the Apache License, Version 2.0", "the Apache 2.0 License"),
     "BSD-2-Clause": ("the BSD 2-Clause License",),
     "BSD-3-Clause": ("the BSD 3-Clause License",),
+    "BSL-1.0": ("the Boost Software License, Version 1.0",),
     "CC0-1.0": ("CC0 1.0 Universal",),
+    "EPL-2.0": ("the Eclipse Public License 2.0",),
+    "EUPL-1.2": ("the EUPL, Version 1.2",),
     "GPL-2.0": ("the GNU General Public License, version 2", "the GPLv2"),
     "GPL-3.0": ("the GNU General Public License, version 3", "the GPLv3"),
     "ISC": ("the ISC License",),
     "LGPL-2.1": ("the GNU Lesser General Public License, version 2.1",),
     "LGPL-3.0": ("the GNU Lesser General Public License, version 3",),
     "MIT": ("the MIT License",),
+    "MPL-1.1": ("the Mozilla Public License, Version 1.1",),
     "MPL-2.0": ("the Mozilla Public License, Version 2.0",),
+    "Unlicense": ("the Unlicense",),
+    "WTFPL": ("the WTFPL",),
+    "Zlib": ("the zlib License",),
+}
+
+# The headings of the licences that are too long to be held here in full.
+_TITLES = {
+    "AGPL-3.0": "GNU Affero General Public License, Version 3, 19 November 2007",
+    "Apache-2.0": "Apache License, Version 2.0, January 2004",
+    "CC0-1.0": "Creative Commons Legal Code, CC0 1.0 Universal",
+    "GFDL-1.2": "GNU Free Documentation License, Version 1.2, November 2002",
+    "GFDL-1.3": "GNU Free Documentation License, Version 1.3, 3 November 2008",
+    "GPL-2.0": "GNU General Public License, Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License, Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU Library General Public License, Version 2, June 1991",
+    "LGPL-2.1": "GNU Lesser General Public License, Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License, Version 3, 29 June 2007",
 }
 
-# The conditions of Creative Commons licences, and the combinations that exist.
+# The conditions of Creative Commons licences, the combinations that exist, and their versions.
 _CONDITIONS = {
     "BY": "Attribution",
     "NC": "NonCommercial",
@@ -26,6 +62,7 @@ _CONDITIONS = {
     "SA": "ShareAlike",
 }
 _COMBINATIONS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
+_VERSIONS = {"3.0": "Unported", "4.0": "International"}
 
 _OPENINGS = ("Licensed under", "Released under", "Distributed under", "This work is licensed under")
 
@@ -36,6 +73,9 @@ _BSD_CONDITIONS = """
     2. Redistributions in binary form must reproduce the above copyright notice, this list of
     conditions and the following disclaimer in the documentation and/or other materials provided
     with the distribution."""
+_BSD_ADVERTISING = """
+    All advertising materials mentioning features or use of this software must display the following
+    acknowledgement: This product includes software developed by the copyright holder."""
 _BSD_ENDORSEMENT = """
     3. Neither the name of the copyright holder nor the names of its contributors may be used to
     endorse or promote products derived from this software without specific prior written
@@ -80,51 +120,95 @@ _GNU_NOTICE = """
     This program is free software: you can redistribute it and/or modify it under the terms of the
     GNU {} Public License as published by the Free Software Foundation, either version {} of the
     License, or (at your option) any later version."""
+# The kind and the version that this notice names for each licence.
+_GNU_LICENSES = {
+    "AGPL-3.0": ("Affero General", "3"),
+    "GPL-2.0": ("General", "2"),
+    "GPL-3.0": ("General", "3"),
+    "LGPL-2.0": ("Library General", "2"),
+    "LGPL-2.1": ("Lesser General", "2.1"),
+    "LGPL-3.0": ("Lesser General", "3"),
+}
 
 # Licence texts and file headers. A text's first paragraph also stands alone, as it is often quoted.
 _TEXTS = (
-    ("AGPL-3.0", _GNU_NOTICE.format("Affero General", "3")),
-    ("All-Rights-Reserved", "All rights reserved."),
-    ("Apache-2.0", _APACHE_NOTICE),
-    ("Apache-2.0", _APACHE_NOTICE + _APACHE_DISCLAIMER),
-    ("BSD-2-Clause", _BSD_CONDITIONS + _BSD_DISCLAIMER),
-    ("BSD-3-Clause", _BSD_CONDITIONS + _BSD_ENDORSEMENT + _BSD_DISCLAIMER),
-    ("GPL-2.0", _GNU_NOTICE.format("General", "2")),
-    ("GPL-3.0", _GNU_NOTICE.format("General", "3")),
-    (
+    Template(NO_GRANT, "All rights reserved."),
+    Template("Apache-2.0", _APACHE_NOTICE, ("Apache License", "Version 2.0")),
+    Template("Apache-2.0", _APACHE_NOTICE + _APACHE_DISCLAIMER, ("Apache License", "Version 2.0")),
+    Template("BSD-2-Clause", _BSD_CONDITIONS + _BSD_DISCLAIMER, ("must reproduce",)),
+    Template(
+        "BSD-3-Clause",
+        _BSD_CONDITIONS + _BSD_ENDORSEMENT + _BSD_DISCLAIMER,
+        ("endorse or promote",),
+    ),
+    Template(
+        "BSD-4-Clause",
+        _BSD_CONDITIONS + _BSD_ADVERTISING + _BSD_ENDORSEMENT + _BSD_DISCLAIMER,
+        ("advertising materials", "endorse or promote"),
+    ),
+    Template(
+        "CC0-1.0",
+        """The person associating CC0 with a Work (the "Affirmer"), to the extent that he or she is
+        an owner of Copyright and Related Rights in the Work, voluntarily elects to apply CC0 to the
+        Work and publicly distribute the Work under its terms""",
+        ("apply CC0",),
+    ),
+    Template(
         "ISC",
         """Permission to use, copy, modify, and/or distribute this software for any purpose with or
         without fee is hereby granted, provided that the above copyright notice and this permission
         notice appear in all copies.""",
+        ("permission notice",),
     ),
-    ("LGPL-2.1", _GNU_NOTICE.format("Lesser General", "2.1")),
-    ("LGPL-3.0", _GNU_NOTICE.format("Lesser General", "3")),
-    ("MIT", _MIT_GRANT),
-    ("MIT", _MIT_GRANT + _MIT_TERMS),
-    (
+    Template("MIT", _MIT_GRANT, ("hereby granted",)),
+    Template("MIT", _MIT_GRANT + _MIT_TERMS, ("hereby granted",)),
+    Template(
         "MPL-2.0",
         """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a
         copy of the MPL was not distributed with this file, You can obtain one at
         https://mozilla.org/MPL/2.0/.""",
+        ("Mozilla Public License, v. 2.0",),
+    ),
+    Template(
+        "Unlicense",
+        "This is free and unencumbered software released into the public domain.",
+        ("unencumbered software",),
     ),
-    ("Unlicense", "This is free and unencumbered software released into the public domain."),
 )
 
 
-def standard_templates() -> list[tuple[str, str]]:
-    """Pairs of a licence's identifier and one of its wordings."""
+def standard_templates() -> list[Template]:
+    """The built-in wordings. One that names its licence requires that name, with its version."""
     names = dict(_NAMES)
     for combination in _COMBINATIONS:
         spelled = "-".join(_CONDITIONS[condition] for condition in combination.split("-"))
-        names[f"CC-{combination}-4.0"] = (
-            f"CC {combination} 4.0",
-            f"a Creative Commons {spelled} 4.0 International License",
-        )
+        for version, scope in _VERSIONS.items():
+            names[f"CC-{combination}-{version}"] = (
+                f"CC {combination} {version}",
+                f"a Creative Commons {spelled} {version} {scope} License",
+            )
     notices = [
-        (license_id, f"{opening} {name}")
+        Template(license_id, f"{opening} {name}", (_without_article(name),))
         for license_id, known_as in names.items()
         for name in known_as
         for opening in _OPENINGS
     ]
-    tags = [(license_id, f"SPDX-License-Identifier: {license_id}") for license_id in names]
-    return [*_TEXTS, *notices, *tags]
+    gnu_notices = [
+        Template(name, _GNU_NOTICE.format(kind, number), (f"GNU {kind}", f"version {number}"))
+        for name, (kind, number) in _GNU_LICENSES.items()
+    ]
+    tags = ((license_id, f"SPDX-License-Identifier: {license_id}") for license_id in names)
+    verbatim = [Template(name, text, (text,)) for name, text in (*_TITLES.items(), *tags)]
+    return [*_TEXTS, *gnu_notices, *notices, *verbatim]
+
+
+def full_texts(folder: str | Path) -> list[Template]:
+    """A template for each file in a local folder of whole licences, named after the file."""
+    files = sorted(file for file in Path(folder).iterdir() if file.is_file())
+    return [Template(file.name.removesuffix(".txt"), file.read_text("utf-8")) for file in files]
+
+
+def _without_article(name: str) -> str:
+    """A name of one word keeps its article, as it takes two words to make a bigram."""
+    article, *rest = name.split()
+    return " ".join(rest) if article in ("a", "the") and len(rest) > 1 else name

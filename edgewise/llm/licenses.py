@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
+from itertools import starmap
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgewise.llm.documents import keyed_texts
-from edgewise.llm.license_templates import standard_templates
+from edgewise.llm.license_templates import NO_GRANT, Template, standard_templates
 from edgewise.llm.spans import let
 from edgewise.plans.broadcast import broadcast_if_small
-from edgewise.plans.frames import literal, union_all
 
 # Spellings that licence texts use interchangeably.
 _SPELLINGS = {"licence": "license", "https": "http", "&": " and "}
@@ -21,21 +22,23 @@ _COMMON_WORDS = (
     "was with without"
 ).split()
 _SLACK = 1e-9
+_MOST_BUCKETS = 256
+# A template of so many bigrams shares stray ones with any text, so its match opens with several.
+_LONG_TEMPLATE, _OPENING_BIGRAMS = 32, 3
 
 
 def scan_licenses(
-    docs: DataFrame, templates: Sequence[tuple[str, str]] | None = None, threshold: float = 0.8
+    docs: DataFrame, templates: Sequence[Template] | None = None, threshold: float = 0.8
 ) -> DataFrame:
-    """Each row's ``doc_id``, its best ``license`` with the ``dice`` score, and all ``licenses``.
+    """Each row's ``doc_id``, its main ``license`` with its best ``dice``, and all ``licenses``.
 
-    The whole text, each paragraph, each line and each sentence are compared with the templates,
-    pairs of a licence's name and a wording, as sets of bigrams of lower-case words. A part is
-    taken for the licence that it resembles most, if the Dice coefficient reaches ``threshold``.
-    Ties go to the name that sorts first.
+    Every run of words in a text is compared with the templates, as a set of bigrams of lower-case
+    words. It matches one if their Dice coefficient reaches ``threshold`` and it has all the phrases
+    that the template ``requires``. The match of a long template also begins with four of its words.
+    One that lies mostly within better matches is another reading of their words, and doesn't count.
 
-    So is any other passage, wherever it starts and ends, with two exceptions. One that lies mostly
-    within better matches is just another reading of their words. One that lacks the start or the
-    end of its template and fits two licences equally, like "released under the", names neither.
+    The main licence is the one with the most bigrams in a match, and then the higher score and the
+    name that sorts first. A bare reservation of rights yields to any licence.
 
     A text without a match, which includes null, empty and one-word texts, has a null licence and
     score and an empty list. Repeated rows, repeated ids and null ids each get the result of their
@@ -43,233 +46,182 @@ def scan_licenses(
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    pairs = standard_templates() if templates is None else templates
-    listed = ", ".join(f"struct({literal(name)}, {literal(text)})" for name, text in pairs if text)
-    wordings = docs.sparkSession.range(0, 1, 1, 1).selectExpr(
-        f"inline(CAST(array({listed}) AS array<struct<license: string, text: string>>))"
-    )
-    folded = _folded(F.col("text"))
-    known = wordings.select("license", _bigrams(folded).alias("template"))
-    by_size = broadcast_if_small(_by_admissible_size(known, threshold), "24 * total")
-    anchored = wordings.select(
-        "license", _bigrams(folded).alias("template"), _anchors(folded, threshold).alias("anchors")
-    )
-    # There is one row per template, and the templates came from this process.
-    anchors = anchored.selectExpr("inline(anchors)").collect()
-    telling = F.split(F.lit(" ".join(sorted({anchor.word for anchor in anchors}))), " ")
+    templates = standard_templates() if templates is None else list(starmap(Template, templates))
+    known = _prepared(docs.sparkSession, templates, threshold)
+    known = broadcast_if_small(known, "48 * size(template) + 8 * size(anchors)").rows
+    # These words are among those of the templates, which came from this process.
+    words, anchors = known.selectExpr("collect_set(word)", "collect_set(anchor)").first()
+
+    def worthwhile(own: Column) -> Column:
+        telling = F.arrays_overlap(own, _constant(words, "array<string>"))
+        return F.when(telling, F.array(_pairs(own)))
 
     texts = keyed_texts(docs).withColumn("variant", F.xxhash64("text"))
-    worthwhile = texts.where(F.arrays_overlap(_words(folded), telling))
-    parts = worthwhile.select("key", "variant", F.explode(_parts(folded)).alias("part"))
-    sets = parts.select("key", "variant", _once(_bigrams(F.col("part")), "seen"))
-    reachable = f"2 * size(array_intersect(seen, pooled)) >= {threshold - _SLACK} * (size + least)"
-    dice = "2 * size(array_intersect(seen, t.template)) / (size + size(t.template))"
-    closest = f"array_min(transform(templates, t -> struct(-{dice} AS distance, t.license)))"
-    in_parts = (
-        sets.join(by_size.rows, F.expr(f"size(seen) = size AND {reachable}"))
-        .selectExpr("key", "variant", f"inline(array({closest}))")
-        .where(f"-distance >= {threshold - _SLACK}")
-    )
-    sequences = worthwhile.select("key", "variant", _once(_pairs(folded), "pairs"))
-    candidates = _candidates(sequences, anchored, {anchor.bigram for anchor in anchors}, threshold)
-    matches = (
-        union_all([in_parts, _best_readings(_passages(candidates, threshold))])
-        .groupBy("key", "variant")
-        .agg(
-            F.expr("min(struct(distance, license)) AS best"),
-            F.expr("sort_array(collect_set(license)) AS licenses"),
-        )
+    held = F.array_intersect("pairs", _constant(anchors, "array<long>"))
+    candidates = (
+        texts.select("key", "variant", F.explode(let(_words("text"), worthwhile)).alias("pairs"))
+        .select("*", _once(held, "held"))
+        .withColumn("anchor", F.explode("held"))
+        .join(known, "anchor")
+        .where("anchor = array_min(array_intersect(held, anchors))")
+        .where("size(array_intersect(pairs, required)) = size(required)")
+        .where("size(array_intersect(pairs, template)) >= smallest")
     )
+    matches = _best_readings(_passages(candidates, threshold))
     return texts.join(matches, ["key", "variant"], "left").selectExpr(
-        "doc_id", "best.license", "-best.distance AS dice", "coalesce(licenses, array()) licenses"
+        "doc_id", "license", "dice", "coalesce(licenses, array()) AS licenses"
     )
 
 
-def _size_bounds(threshold: float) -> tuple[str, str]:
-    """SQL for the smallest and the largest size of a bigram set that can match a ``template``.
+def _prepared(spark: SparkSession, templates: Sequence[Template], threshold: float) -> DataFrame:
+    """A row for each ``anchor`` of each ``template``, with the sizes that a match can have.
 
     Sets of sizes a and b share at most the smaller, so a Dice coefficient of t needs a / b to lie
-    between t / (2 - t) and its inverse. The smallest size is also the least that they must share.
-    """
-    ratio = threshold / (2 - threshold)
-    smallest = f"int(ceil(size(template) * {ratio}D - {_SLACK}))"
-    largest = f"int(floor(size(template) / {ratio}D + {_SLACK}))"
-    return smallest, largest
-
-
-def _by_admissible_size(known: DataFrame, threshold: float) -> DataFrame:
-    """For each ``size`` of a bigram set, the only ``templates`` that such a set can match.
-
-    ``pooled`` holds the bigrams of all those templates, with which one intersection rules them out
-    together.
-    """
-    smallest, largest = _size_bounds(threshold)
-    return (
-        known.where("size(template) > 0")
-        .selectExpr("*", f"explode(sequence({smallest}, {largest})) AS size")
-        .groupBy("size")
-        .agg(
-            F.expr("collect_list(struct(license, template)) AS templates"),
-            F.expr("array_distinct(flatten(collect_list(template))) AS pooled"),
-            F.expr("min(size(template)) AS least"),
-            F.expr("sum(size(template)) AS total"),
-        )
-    )
+    between t / (2 - t) and its inverse. The ``smallest`` size is also the least that they share.
 
-
-def _anchors(text: Column, threshold: float) -> Column:
-    """A template's bigrams of which every match has one, each as its rarer ``word`` and its hash.
-
-    A match misses only a few bigrams of its template, so it has one of any selection that is
-    larger than that. Those with the longest words are selected, as such words are the rarest.
+    Every match has one of the anchors: a ``required`` bigram, or else any of more bigrams than it
+    can miss. Those with the longest ``word`` are taken, as such words are the rarest.
     """
 
     def rarity(word: Column) -> Column:
         return F.when(word.isin(_COMMON_WORDS), 0).otherwise(F.length(word))
 
-    def by_rarer_word(first: Column, second: Column) -> Column:
+    def described(first: Column, second: Column) -> Column:
         rarer = F.when(rarity(first) >= rarity(second), first).otherwise(second)
-        bigram = F.xxhash64(first, second)
-        return F.struct((-rarity(rarer)).alias("rank"), rarer.alias("word"), bigram.alias("bigram"))
-
-    def selected(ranked: Column) -> Column:
-        needed = F.ceil(F.size(ranked) * (threshold / (2 - threshold)) - _SLACK).cast("int")
-        return F.slice(ranked, 1, F.size(ranked) - needed + 1)
+        anchor = F.xxhash64(first, second)
+        return F.struct((-rarity(rarer)).alias("rank"), rarer.alias("word"), anchor.alias("anchor"))
 
-    return let(F.sort_array(_bigrams(text, by_rarer_word)), selected)
+    def ranked(texts: Column) -> Column:
+        bigrams = F.transform(F.transform(texts, _words), lambda words: _pairs(words, described))
+        return F.sort_array(F.array_distinct(F.flatten(bigrams)))
 
-
-def _candidates(
-    sequences: DataFrame, anchored: DataFrame, anchors: set[int], threshold: float
-) -> DataFrame:
-    """Each text's ``pairs`` beside every ``template`` of which it has enough bigrams to match."""
-    smallest, largest = _size_bounds(threshold)
-    by_anchor = anchored.selectExpr(
-        "license",
-        "template",
-        f"{smallest} AS smallest",
-        f"{largest} AS largest",
-        "anchors.bigram AS anchors",
-    ).withColumn("anchor", F.explode("anchors"))
-    by_anchor = broadcast_if_small(by_anchor, "8 * (size(template) + size(anchors))")
-    wanted = F.from_json(F.lit(str(sorted(anchors))), "array<long>")
+    schema = "array<struct<license: string, text: string, requires: array<string>>>"
+    given = F.inline(_constant([own._asdict() for own in templates if own.text], schema))
+    ratio, count = threshold / (2 - threshold), f"least(size(own), {_MOST_BUCKETS})"
+    bucket = f"filter(own.anchor, bigram -> pmod(bigram, {count}) = n)"
     return (
-        sequences.select("*", _once(F.array_intersect("pairs", wanted), "held"))
-        .withColumn("anchor", F.explode("held"))
-        .join(by_anchor.rows, "anchor")
-        .where("anchor = array_min(array_intersect(held, anchors))")
-        .where("size(array_intersect(pairs, template)) >= smallest")
-        .drop("anchor", "anchors", "held")
+        spark.range(0, 1, 1, 1)
+        .select(given)
+        .select("license", "requires", _once(ranked(F.array("text")), "own"))
+        .select("*", _once(ranked(F.col("requires")), "needed"))
+        .where("size(own) > 0")
+        .selectExpr(
+            "license",
+            "own.anchor AS template",
+            "needed.anchor AS required",
+            f"transform(sequence(0, {count} - 1), n -> {bucket}) AS buckets",
+            f"int(ceil(size(own) * {ratio}D - {_SLACK})) AS smallest",
+            f"int(floor(size(own) / {ratio}D + {_SLACK})) AS largest",
+            "slice(own, 1, size(own) - smallest + 1) AS too_many",
+            "if(size(needed) > 0, slice(needed, 1, 1), too_many) AS chosen",
+        )
+        .selectExpr("* EXCEPT (too_many, chosen)", "chosen.anchor AS anchors", "inline(chosen)")
     )
 
 
 def _passages(candidates: DataFrame, threshold: float) -> DataFrame:
-    """From each ``start``, the ``end`` that fits a template best, if it reaches the threshold.
+    """From each promising ``start``, the ``end`` that fits a template best, if it is a match.
 
-    Dropping an outermost bigram that is foreign to the template, or that a passage has twice, never
-    lowers its score. So a best passage starts on a bigram of the template, stops before that one
-    recurs, and ends on the first occurrence of another. Trying just those loses no match.
+    Taking in a bigram of the template never lowers a score. So a best passage starts where a streak
+    of such ``hits`` does, of which a faithful copy has only one. Counting hits rules out the starts
+    from which too much else comes before there are enough of them. That loses no match.
     """
-    hits = """sort_array(filter(
-        transform(pairs, (bigram, i) -> named_struct('bigram', bigram, 'start', i + 1)),
-        hit -> array_contains(template, hit.bigram)
-    ))"""
-    recurs = "if(get(hits, i + 1).bigram = hit.bigram, get(hits, i + 1).start, size(pairs) + 1)"
-    # Only a repetitive text has to be read further to see as many bigrams as a match can have.
-    nearby = "slice(pairs, start, least(room, 2 * largest))"
-    stretch = f"if(size(array_distinct({nearby})) >= largest, {nearby}, slice(pairs, start, room))"
+
+    def window(length: str) -> str:
+        # Within a lambda, slicing would first copy the whole list.
+        places = f"sequence(start, least(start + {length} - 1, size(pairs)))"
+        return f"transform({places}, place -> pairs[place - 1])"
+
+    def variety(length: str) -> str:
+        return f"size(array_distinct({window(length)}))"
+
+    is_hit = "array_contains(buckets[int(pmod(pairs[n - 1], size(buckets)))], pairs[n - 1])"
+    hits = f"filter(sequence(1, size(pairs)), n -> {is_hit})"
+    more = f"if(size(template) < {_LONG_TEMPLATE}, 0, {_OPENING_BIGRAMS - 1})"
+    span = "hits[n + smallest - 1] - start + 1"
+    starts = f"""filter(hits, (start, n) ->
+        NOT get(hits, n - 1) <=> start - 1 AND n + smallest <= size(hits)
+        AND get(hits, n + {more}) <=> start + {more}
+        AND ({span} <= largest OR {variety(f"least({span}, 2 * largest)")} <= largest)
+    )"""
+    # Only a repetitive text has to be read far to see as many bigrams as a match can have.
+    reaches = (
+        f"WHEN start + {length} > size(pairs) OR {variety(length)} >= largest THEN {length}"
+        for length in ("2 * largest", "16 * largest")
+    )
     # Both lists are in order of first occurrence, so a place in them is a count up to that bigram.
-    best = """array_min(transform(sequence(smallest, size(shared)), n -> named_struct(
-        'distance', -2 * n / (array_position(seen, shared[n - 1]) + size(template)), 'n', n
-    )))"""
-    outermost = "array(template[0], element_at(template, -1))"
+    last_required = "array_max(transform(required, bigram -> int(array_position(shared, bigram))))"
+    dice = "2 * n / (array_position(seen, shared[n - 1]) + size(template))"
+    counts = f"sequence(greatest(smallest, {last_required}), size(shared))"
+    possible = "size(shared) >= smallest AND size(array_except(required, shared)) = 0"
+    best = f"array_min(transform({counts}, n -> struct(-{dice} AS distance, n AS matched)))"
+    end = "start + int(array_position(stretch, shared[best.matched - 1]))"
+    passage = _given(
+        f"named_struct('start', start, 'end', {end}, 'best', best)",
+        stretch=window(f"CASE {' '.join(reaches)} ELSE size(pairs) END"),
+        seen="slice(array_distinct(stretch), 1, largest)",
+        shared="array_intersect(seen, template)",
+        best=f"if({possible}, {best}, NULL)",
+    )
+    passages = _given(f"transform({starts}, start -> {passage})", hits=hits)
     return (
-        candidates.select("*", _once(F.expr(hits), "hits"))
-        .selectExpr("*", "posexplode(hits) AS (i, hit)")
-        .selectExpr("*", "hit.start AS start", f"{recurs} - hit.start AS room")
-        .select("*", _once(F.expr(stretch), "stretch"))
-        .select("*", _once(F.expr("slice(array_distinct(stretch), 1, largest)"), "seen"))
-        .select("*", _once(F.array_intersect("seen", "template"), "shared"))
-        .where("size(shared) >= smallest")
-        .selectExpr("*", f"inline(array({best}))")
+        candidates.selectExpr("key", "variant", "license", f"inline({passages})")
+        .select("key", "variant", "license", "best.*", "start", "end")
         .where(f"-distance >= {threshold - _SLACK}")
-        .selectExpr(
-            "key",
-            "variant",
-            "license",
-            "distance",
-            "start",
-            "start + int(array_position(stretch, shared[n - 1])) AS end",
-            f"size(array_except({outermost}, slice(shared, 1, n))) > 0 AS fragment",
-        )
     )
 
 
 def _best_readings(passages: DataFrame) -> DataFrame:
-    """The passages that name one licence and don't lie mostly within better ones that do."""
-    named = (
-        passages.groupBy("key", "variant", "start", "end")
-        .agg(
-            F.expr("min(struct(distance, license, fragment)) AS best"),
-            F.expr("max(struct(-distance, license)).license AS rival"),
-        )
-        .where("best.license = rival OR NOT best.fragment")
-    )
+    """Each text's licences, from the passages that don't lie mostly within better ones."""
     # Of equally good passages, the longer one comes first.
-    ranked = "struct(best.distance, start - end AS shortness, start, end, best.license)"
-    chosen = """aggregate(ranked, filter(ranked, p -> false), (kept, p) -> if(
+    ranked = "struct(distance, start - end AS shortness, start, end, license, matched)"
+    chosen = """aggregate(ranked, slice(ranked, 1, 0), (kept, p) -> if(
         2 * aggregate(
             kept, 0, (n, k) -> n + greatest(least(k.end, p.end) - greatest(k.start, p.start), 0)
         ) > p.end - p.start,
         kept,
         concat(kept, array(p))
     ))"""
+    weight = f"struct(p.license = '{NO_GRANT}', -p.matched, p.distance, p.license AS license)"
     return (
-        named.groupBy("key", "variant")
-        .agg(F.expr(f"sort_array(collect_list({ranked})) AS ranked"))
-        .selectExpr("key", "variant", f"inline({chosen})")
-        .select("key", "variant", "distance", "license")
+        passages.groupBy("key", "variant")
+        .agg(F.expr(f"sort_array(collect_set({ranked})) AS ranked"))
+        .select("key", "variant", _once(F.expr(chosen), "kept"))
+        .selectExpr("*", f"array_min(transform(kept, p -> {weight})).license AS license")
+        .selectExpr(
+            "* EXCEPT (kept)",
+            "-filter(kept, p -> p.license = license)[0].distance AS dice",
+            "sort_array(array_distinct(kept.license)) AS licenses",
+        )
     )
 
 
+def _given(body: str, **values: str) -> str:
+    """SQL in which each named value is computed once, and may use those before it."""
+    for name, value in reversed(values.items()):
+        body = f"transform(array({value}), {name} -> {body})[0]"
+    return body
+
+
+def _constant(value: object, sql_type: str) -> Column:
+    """A list of any length as one literal."""
+    return F.from_json(F.lit(json.dumps(value)), sql_type)
+
+
 def _once(value: Column, name: str) -> Column:
     """As the output of a generator, a value isn't computed again for each condition on it."""
     return F.explode(F.array(value)).alias(name)
 
 
-def _folded(text: Column) -> Column:
+def _words(text: Column | str) -> Column:
     text = F.lower(text)
     for variant, standard in _SPELLINGS.items():
         text = F.replace(text, F.lit(variant), F.lit(standard))
-    return text
-
-
-def _parts(text: Column) -> Column:
-    """The whole text, its paragraphs, its lines and its sentences, each once."""
-    breaks = (r"\n[^\p{L}\p{N}\n]*+\n", "\n", r"[.!?]\s|\n")
-    return let(
-        text,
-        lambda whole: F.array_distinct(
-            F.concat(F.array(whole), *(F.split(whole, pattern) for pattern in breaks))
-        ),
-    )
-
-
-def _words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
-def _bigrams(text: Column, pair: Callable[[Column, Column], Column] = F.xxhash64) -> Column:
-    """The distinct pairs of neighbouring words, by default as 64-bit hashes."""
-    return F.array_distinct(_pairs(text, pair))
-
-
-def _pairs(text: Column, pair: Callable[[Column, Column], Column] = F.xxhash64) -> Column:
-    """All pairs of neighbouring words, in the order of the text."""
-
-    def pairs(words: Column) -> Column:
-        count = F.greatest(F.size(words) - 1, F.lit(0))
-        firsts, seconds = F.slice(words, 1, count), F.slice(words, 2, count)
-        return F.zip_with(firsts, seconds, lambda first, second: pair(first, second))
-
-    return let(_words(text), pairs)
+def _pairs(words: Column, pair: Callable[[Column, Column], Column] = F.xxhash64) -> Column:
+    """All pairs of neighbouring words in their order, by default as 64-bit hashes."""
+    count = F.greatest(F.size(words) - 1, F.lit(0))
+    firsts, seconds = F.slice(words, 1, count), F.slice(words, 2, count)
+    return F.zip_with(firsts, seconds, lambda first, second: pair(first, second))

@@ -4,7 +4,8 @@ from itertools import combinations, pairwise, product
 
 import pytest
 
-from edgewise.llm.license_templates import standard_templates
+from edgewise.llm import licenses
+from edgewise.llm.license_templates import NO_GRANT, full_texts, standard_templates
 from edgewise.llm.licenses import scan_licenses
 from tests.helpers import assert_same_rows
 from tests.llm.corpora import ODD_ROWS, assert_no_python, documents, prose
@@ -15,51 +16,43 @@ def word_pairs(text):
 
 
 def matching_passages(text, templates, threshold):
-    pairs, readings = word_pairs(text), {}
-    for (name, wording), start in product(templates, range(len(pairs))):
-        template, scored = list(dict.fromkeys(word_pairs(wording))), []
-        for end in range(start + 1, len(pairs) + 1):
-            if pairs[start] in template and pairs[start] not in pairs[start + 1 : end]:
+    """For each template and each place where a streak of its bigrams starts, the best match."""
+    pairs = word_pairs(text)
+    for (name, wording, requires), start in product(templates, range(len(pairs))):
+        template, scored = set(word_pairs(wording)), []
+        required = {pair for phrase in requires for pair in word_pairs(phrase)}
+        if pairs[start] in template and not (start and pairs[start - 1] in template):
+            for end in range(start + 1, len(pairs) + 1):
                 seen = set(pairs[start:end])
-                distance = -2 * len(seen.intersection(template)) / (len(seen) + len(template))
-                scored.append((distance, end, not {template[0], template[-1]} <= seen))
-        if scored and -min(scored)[0] >= threshold:
-            distance, end, fragment = min(scored)
-            readings.setdefault((start, end), []).append((distance, name, fragment))
-    named = []
-    for (start, end), found in readings.items():
-        distance, name, fragment = min(found)
-        if not fragment or {n for d, n, _ in found if d == distance} == {name}:
-            named.append((distance, start - end, start, end, name))
-    claimed = []
-    for distance, _, start, end, name in sorted(named):
-        if 2 * sum(start <= place < end for place in claimed) <= end - start:
-            claimed += range(start, end)
-            yield distance, name
+                dice = 2 * len(seen & template) / (len(seen) + len(template))
+                if required <= seen and dice >= threshold:
+                    scored.append((-dice, end, len(seen & template)))
+        if scored:
+            distance, end, matched = min(scored)
+            yield distance, start - end, start, end, name, matched
 
 
 def compared_with_all(text, templates, threshold):
-    def bigrams(part):
-        return set(word_pairs(part))
-
-    cuts = (r"\n\W*\n", "\n", r"[.!?]\s|\n")
-    parts = [text, *(part for cut in cuts for part in re.split(cut, text))]
-    closest = [
-        min(
-            (-2 * len(seen & bigrams(wording)) / (len(seen) + len(bigrams(wording))), name)
-            for name, wording in templates
-        )
-        for seen in map(bigrams, parts)
-    ]
-    closest += matching_passages(text, templates, threshold)
-    found = sorted(match for match in closest if -match[0] >= threshold)
-    return (found[0][1], -found[0][0], sorted({m[1] for m in found})) if found else (None, None, [])
+    claimed, kept = [], []
+    for distance, _, start, end, name, matched in sorted(
+        matching_passages(text, templates, threshold)
+    ):
+        if 2 * sum(start <= place < end for place in claimed) <= end - start:
+            claimed += range(start, end)
+            kept.append((-matched, distance, name))
+    if not kept:
+        return None, None, []
+    main = min(kept)[2]
+    return main, -min(d for _, d, name in kept if name == main), sorted({k[2] for k in kept})
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
 def test_pruning_loses_no_match(spark, threshold):
     dice = random.Random(0)
-    templates = [(f"L{n % 9}", prose(n % 10, 3 + 2 * (n % 10))) for n in range(12)]
+    texts = [prose(n % 10, 3 + 2 * (n % 10)) for n in range(12)]
+    templates = [
+        (f"L{n % 9}", own, (" ".join(own.split()[-3:]),) * (n % 2)) for n, own in enumerate(texts)
+    ]
 
     def edited():
         words = dice.choice(templates)[1].split()
@@ -77,15 +70,15 @@ def test_standard_wordings_are_told_apart_inside_other_text(spark):
     templates = dict(enumerate(standard_templates(), 100))
     rows = [
         (n, f"{prose(n, 30)}\n\n# {wording.upper()}\n\n{prose(-n, 9)}")
-        for n, (_, wording) in templates.items()
+        for n, (_, wording, _) in templates.items()
     ]
     rows += [(None, "Made up. Released under the MIT licence. All rights reserved."), (50, "MIT")]
-    expected = [(n, name, 1.0) for n, (name, _) in templates.items()]
+    expected = [(n, name, 1.0) for n, (name, *_) in templates.items()]
     expected += [(doc_id, None, None) for doc_id, _ in [*ODD_ROWS, rows[-1]]]
     found = scan_licenses(documents(spark, rows + ODD_ROWS))
     assert_no_python(found)
     found = found.collect()
-    assert_same_rows([row[:3] for row in found], [*expected, (None, "All-Rights-Reserved", 1.0)])
+    assert_same_rows([row[:3] for row in found], [*expected, (None, "MIT", 1.0)])
     assert ["All-Rights-Reserved", "MIT"] in [row.licenses for row in found if row.doc_id is None]
 
 
@@ -111,11 +104,14 @@ def test_the_score_is_the_best_of_all_runs_of_words(spark):
     assert_same_rows(found, [(n, best(text)) for n, text in rows])
 
 
+def longest_wording(name):
+    return max((own.text for own in standard_templates() if own.license == name), key=len)
+
+
 def test_headers_in_long_files_and_notices_in_mid_sentence(spark):
     # The files and sentences are made up for the test.
     def source_file(name, between="\n\n"):
-        header = dict(reversed(standard_templates()))[name]
-        header = header.replace("THIS SOFTWARE IS", f"{between}THIS SOFTWARE IS")
+        header = longest_wording(name).replace("THIS SOFTWARE IS", f"{between}THIS SOFTWARE IS")
         return f"{prose(1, 200)}\n\n{header}\n\n{prose(2, 3000)}"
 
     def sentence(middle):
@@ -135,8 +131,51 @@ def test_headers_in_long_files_and_notices_in_mid_sentence(spark):
         (sentence("this work is licensed under the Nobody License"), []),
     ]
     found = scan_licenses(documents(spark, [(n, text) for n, (text, _) in enumerate(cases)]))
+    # The reservation of rights puts four bigrams in the place of one.
+    dice = {2: 2 * 191 / (195 + 192)}
     expected = [
-        (n, names[0], 1.0, names) if names else (n, None, None, [])
+        (n, names[-1], dice.get(n, 1.0), names) if names else (n, None, None, [])
         for n, (_, names) in enumerate(cases)
     ]
     assert_same_rows(found, expected)
+
+
+def test_a_licence_is_named_rightly_or_not_at_all(spark):
+    # The holders are made up for the test.
+    bsd = longest_wording("BSD-3-Clause").replace("THE COPYRIGHT HOLDER", "THE REGENT")
+    old_apache = longest_wording("Apache-2.0").replace("2.0", "1.0")
+    cases = {
+        f"Copyright (c) The Regents.\nAll rights reserved.\n{bsd}": "BSD-3-Clause",
+        "All rights reserved.\nLicensed under the MIT License.": "MIT",
+        "Copyright 2020 Nobody. All rights reserved.": NO_GRANT,
+        "This work is licensed under the EUPL.": None,
+        "This work is licensed under the WTFPL.": "WTFPL",
+        "This work is licensed under the Unlicense.": "Unlicense",
+        "Licensed under the Apache License, Version 1.1": "Apache-1.1",
+        old_apache: None,
+        "Licensed under the Mozilla Public License, Version 1.1": "MPL-1.1",
+        "This work is licensed under CC BY 3.0": "CC-BY-3.0",
+        "Licensed under a Creative Commons Attribution 2.5 International License": None,
+        longest_wording("GPL-2.0").replace("version 2", "version 1"): None,
+        f"Creative Commons Legal Code\n\nCC0 1.0 Universal\n\n{prose(1, 900)}": "CC0-1.0",
+    }
+    found = scan_licenses(documents(spark, list(enumerate(cases)))).select("doc_id", "license")
+    assert_same_rows(found, enumerate(cases.values()))
+
+
+def test_a_notices_file_with_hundreds_of_licences_is_searched_from_few_starts(spark, monkeypatch):
+    passages, readings = [], licenses._best_readings
+    monkeypatch.setattr(licenses, "_best_readings", lambda p: passages.append(p) or readings(p))
+    names = ["MIT", "BSD-3-Clause", "Apache-2.0", "ISC", "GPL-3.0"]
+    text = "\n\n".join(f"{prose(n, 8)}\n{longest_wording(names[n % 5])}" for n in range(300))
+    found = scan_licenses(documents(spark, [(1, text)]))
+    assert_same_rows(found, [(1, "BSD-3-Clause", 1.0, sorted(names))])
+    assert passages[0].count() <= 5 * 300
+
+
+def test_whole_licences_can_be_read_from_a_folder(spark, tmp_path):
+    for number in (1, 2):
+        (tmp_path / f"Made-Up-{number}.0.txt").write_text(prose(0, 900) + prose(number, 100))
+    edited = f"{prose(7, 50)} {prose(0, 900)} {prose(8, 20)} {prose(2, 100)} {prose(9, 50)}"
+    found = scan_licenses(documents(spark, [(1, edited)]), full_texts(tmp_path))
+    assert found.first().licenses == ["Made-Up-2.0"]
