@@ -15,7 +15,7 @@ from edgewise.algorithms.components import connected_components
 from edgewise.llm.kernels import clusters, proximity_graph
 from edgewise.llm.kernels.forest import Forest
 from edgewise.llm.tasks import declared, list_column, map_groups, map_slices, once_per_worker
-from edgewise.plans.broadcast import broadcast_bytes, broadcast_if_small
+from edgewise.plans.broadcast import broadcast_if_small
 from edgewise.plans.frames import union_all
 from edgewise.plans.scratch import Saved, save, stage
 from edgewise.plans.skew import lookup
@@ -33,6 +33,8 @@ _DETOUR = 2.5
 _ATTEMPTS = 3
 # A task compares a slice of vectors with this many probes at a time.
 _PROBES_AT_ONCE = 512
+_SUSPECTS_PER_LINKED = 4
+_SKETCH_WORDS = 3
 
 
 @dataclass(frozen=True)
@@ -41,8 +43,11 @@ class IndexSettings:
 
     A graph holds about ``shard_size`` vectors at most, with ``degree`` edges each, and a search
     keeps ``beam`` candidates. A vector joins its ``overlap`` nearest clusters, whose centroids are
-    fitted on ``sample_size`` vectors. ``audit_size`` vectors are compared with all others, and then
-    further ones, until ``least_audited`` of them have a link or none is left.
+    fitted on ``sample_size`` vectors.
+
+    The audit compares ``audit_size`` random vectors with all others. If fewer than
+    ``least_audited`` of them have a link, it adds up to four times that many which random
+    hyperplanes suggest have one. No other vector is ever audited, however large the table is.
     """
 
     shard_size: int = 2048
@@ -64,10 +69,11 @@ def near_duplicate_vectors(
     as ``component_id``, and the ``audited_recall`` of the whole search. Identical vectors are
     indexed once. Every link is verified in double precision, so none is false, and links are
     counted where they are found, never listed. If the audit falls short, the search is repeated
-    with more overlap and a denser graph, and at last a warning is given.
+    with more overlap and a denser graph. If that fails too, each label is searched exactly, with a
+    warning, as that takes quadratic time. So no result has an audited recall below the settings'.
 
     ``audited_vectors`` is the number of distinct vectors with true links on which the recall was
-    measured. The recall is null if there are none, which means that there was no link to find.
+    measured. The recall is null if the audit came across no link at all.
 
     A row links with nothing if its id or label is null, or its vector is null, empty, zero or
     holds a null or non-finite number. Vectors of different lengths never link. Rows that share an
@@ -81,18 +87,20 @@ def near_duplicate_vectors(
     points = _points(usable, classes, settings)
 
     expected, audited = _audit(points, threshold, settings)
-    for attempt in range(_ATTEMPTS):
-        if attempt:
-            doubled = {name: 2 * getattr(settings, name) for name in ("overlap", "degree", "beam")}
-            settings = replace(settings, **doubled)
-            points = _points(usable, classes, settings)
-        found = _search(points, threshold, settings)
+    for attempt in range(_ATTEMPTS + 1):
+        if attempt == _ATTEMPTS:
+            warnings.warn("too few audited links were found; searching exactly", stacklevel=2)
+            found = _exact_search(points, threshold, settings.shard_size)
+        else:
+            if attempt:
+                doubled = {n: 2 * getattr(settings, n) for n in ("overlap", "degree", "beam")}
+                settings = replace(settings, **doubled)
+                points = _points(usable, classes, settings)
+            found = _search(points, threshold, settings)
         links = stage(found.groupBy("id").agg(F.sum("links").alias("links")))
         recall = expected.join(links, "id", "left").fillna(0).selectExpr(_RECALL).first()[0]
         if recall is None or recall >= settings.least_recall:
             break
-    else:
-        warnings.warn(f"the search found only {recall:.1%} of the audited links", stacklevel=2)
 
     edges = found.where("parent != id").selectExpr("id AS src", "parent AS dst").distinct()
     linked = classes.rows.join(links, "id", "left").join(connected_components(edges), "id", "left")
@@ -186,11 +194,19 @@ def _search(points: DataFrame, threshold: float, settings: IndexSettings) -> Dat
     )
     # The lists travel beside the vectors, which a join would have to shuffle once more.
     lists = members.drop("embedding", "cells", "copies").join(united, "id")
-    # The vectors of each part of a cell query the graph of every part, a block at a time.
-    blocks = (
-        union_all([members, lists])
-        .selectExpr("*", "explode(sequence(0, parts - 1)) AS other")
-        .selectExpr("*", "least(part, other) AS low", "greatest(part, other) AS high")
+    return _search_in_blocks(union_all([members, lists]), threshold, beam)
+
+
+def _exact_search(points: DataFrame, threshold: float, shard_size: int) -> DataFrame:
+    """Like ``_search``, but with each space as a single cell, and without graphs."""
+    members = _shard_members(points.withColumn("cells", F.expr("array(0L)")), shard_size)
+    return _search_in_blocks(members, threshold, None)
+
+
+def _search_in_blocks(members: DataFrame, threshold: float, beam: int | None) -> DataFrame:
+    """The vectors of each part of a cell query every part, a block at a time."""
+    blocks = members.selectExpr("*", "explode(sequence(0, parts - 1)) AS other").selectExpr(
+        "*", "least(part, other) AS low", "greatest(part, other) AS high"
     )
     found = map_groups(
         blocks,
@@ -201,7 +217,7 @@ def _search(points: DataFrame, threshold: float, settings: IndexSettings) -> Dat
     return stage(found)
 
 
-def _search_block(block: pa.Table, threshold: float, beam: int) -> list:
+def _search_block(block: pa.Table, threshold: float, beam: int | None) -> list:
     lists = block.filter(pc.field("embedding").is_null())
     block = block.filter(pc.field("embedding").is_valid())
     ids, copies, parts = (block[name].to_numpy() for name in ("id", "copies", "part"))
@@ -212,6 +228,8 @@ def _search_block(block: pa.Table, threshold: float, beam: int) -> list:
     rough, floor = exact.astype(np.float32), 1 - _DETOUR * (1 - threshold) - 1e-5
 
     def search(queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        if beam is None:
+            return rough[queries] @ rough[nodes].T >= floor
         graph = _local_graph(lists.take(nodes))
         return proximity_graph.range_search(
             rough[nodes], graph, rough[queries], floor, beam, own_nodes=one_part
@@ -248,23 +266,49 @@ def _local_graph(nodes: pa.Table) -> np.ndarray:
 
 
 def _audit(points: DataFrame, threshold: float, settings: IndexSettings) -> tuple[DataFrame, int]:
-    """The ``expected`` links of a random sample of the linked ``id``s, and the size of that sample.
-
-    Probes are drawn in blocks, which grow as far as they still fit into a broadcast.
+    """The ``expected`` links of a bounded sample of the linked ``id``s, and the sample's size."""
+    drawable = points.select("id", "space", "embedding")
+    probes = _sample(drawable, settings.audit_size)
+    found = _true_links(points, probes, threshold)
+    if found.metrics["linked"] < settings.least_audited and len(probes) == settings.audit_size:
+        suspects = _suspects(points, threshold).orderBy(F.xxhash64(F.lit(1), "id"))
+        suspects = F.broadcast(suspects.limit(_SUSPECTS_PER_LINKED * settings.least_audited))
+        further = drawable.join(suspects, "id", "left_semi").toArrow()
+        further = further.filter(pc.invert(pc.is_in(further["id"], probes["id"])))
+        if len(further):
+            found = _true_links(points, pa.concat_tables([probes, further]), threshold)
+    return found.rows, found.metrics["linked"]
+
+
+def _suspects(points: DataFrame, threshold: float) -> DataFrame:
+    """Some ``id``s that probably have a link, found without the clusters and graphs under audit.
+
+    A sketch tells on which side of each random hyperplane a vector lies. Sorted by any one of
+    their words, the sketches of near copies tend to be neighbours, and differ in few bits.
     """
-    left = drawable = points.selectExpr("id", "space", "embedding", "xxhash64(id) AS lot")
-    blocks, audited, size = [], 0, settings.audit_size
-    while True:
-        sample = _sample(left, size)
-        block = _true_links(points, sample, threshold)
-        blocks.append(block.rows)
-        audited += block.metrics["linked"]
-        if audited >= settings.least_audited or len(sample) < max(size, 1):
-            return union_all(blocks), audited
-        left = drawable.where(F.col("lot") > pc.max(sample["lot"]).as_py())
-        # Probes are sent in double precision.
-        fitting = broadcast_bytes(points.sparkSession) * size // (2 * sample.nbytes)
-        size = max(min(4 * size, fitting), settings.audit_size)
+    planes, share = 64 * _SKETCH_WORDS, np.arccos(np.clip(threshold, -1, 1)) / np.pi
+    most_differing = planes * share + 2 * np.sqrt(planes * share * (1 - share))
+
+    def sketch(batch: pa.RecordBatch) -> list:
+        vectors = _unit_vectors(batch)
+        sides = vectors @ np.random.default_rng(0).normal(size=(vectors.shape[1], planes)) > 0
+        return [batch["id"], batch["space"], list_column(np.packbits(sides, 1).view(np.int64))]
+
+    def alike(batch: pa.RecordBatch) -> list:
+        words = pc.list_flatten(batch["sketch"]).to_numpy().view(np.uint64).reshape(len(batch), -1)
+        near = np.bitwise_count(words[1:] ^ words[:-1]).sum(axis=1) <= most_differing
+        firsts = np.flatnonzero(near & (np.diff(batch["space"].to_numpy()) == 0))
+        ids = batch["id"].to_numpy()
+        firsts = firsts[ids[firsts] != ids[firsts + 1]]
+        return [ids[np.concatenate([firsts, firsts + 1])]]
+
+    rows = points.select("id", "space", "embedding")
+    schema = "id long, space long, sketch array<long>"
+    sketches = stage(map_slices(rows, sketch, schema, heavy="embedding"))
+    order = "band", "space", "word", "id"
+    bands = sketches.selectExpr("*", "posexplode(sketch) AS (band, word)")
+    bands = bands.repartitionByRange(*order).sortWithinPartitions(*order)
+    return map_slices(bands.drop("band", "word"), alike, "id long", heavy="sketch").distinct()
 
 
 def _true_links(points: DataFrame, sample: pa.Table, threshold: float) -> Saved:

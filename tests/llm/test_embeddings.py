@@ -3,8 +3,9 @@ import pytest
 
 from edgewise.llm import embeddings
 from edgewise.llm.embeddings import IndexSettings, near_duplicate_vectors
+from edgewise.llm.jobs import embedding_components
 from edgewise.llm.kernels import clusters, proximity_graph
-from edgewise.sources.tables import small_frame
+from edgewise.sources.tables import Tables, small_frame
 from tests.helpers import assert_same_rows
 from tests.llm.plain_versions import cosine_links
 
@@ -65,13 +66,12 @@ def test_sharded_search_has_high_recall_and_no_false_link(spark):
     assert found[0].audited_recall >= 0.99
 
 
-def test_a_search_that_misses_the_audit_says_so(spark, monkeypatch):
+def test_a_search_that_misses_the_audit_gives_way_to_an_exact_one(spark, monkeypatch):
     monkeypatch.setattr(embeddings, "_ATTEMPTS", 1)
     rows = [(n, vector.tolist(), 0) for n, vector in enumerate(planted(3, 0, [2] * 150, 0.05))]
     with pytest.warns(UserWarning, match="audited links"):
-        found = near_duplicate_vectors(table(spark, rows), 0.98, IndexSettings(degree=1, beam=2))
-    linked = found.selectExpr("avg(n_links)", "max(audited_recall)").first()
-    assert linked[0] == pytest.approx(linked[1]) and linked[1] < 0.95
+        found = near_duplicate_vectors(table(spark, rows), 0.98, IndexSettings(128, 1, 2))
+    assert_same_rows(found, [(*row, 1.0, 300) for row in cosine_links(rows, 0.98)])
 
 
 def test_the_audit_notices_missed_links_however_rare(spark, monkeypatch):
@@ -81,7 +81,30 @@ def test_the_audit_notices_missed_links_however_rare(spark, monkeypatch):
     rows = [(n, vector.tolist(), 0) for n, vector in enumerate(planted(5, 1500, [2] * 2, 0.05))]
     with pytest.warns(UserWarning, match="audited links"):
         found = near_duplicate_vectors(table(spark, rows), 0.98, IndexSettings(audit_size=16))
-    assert found.select("audited_recall", "audited_vectors").first() == (0.0, 4)
+    assert_same_rows(found, [(*row, 1.0, 4) for row in cosine_links(rows, 0.98)])
+
+
+@pytest.mark.parametrize("count", [25_000, 100_000])
+def test_the_audit_collects_no_more_of_a_larger_table_without_links(spark, monkeypatch, count):
+    probed, true_links = [], embeddings._true_links
+
+    def counted(points, sample, threshold):
+        probed.append(len(sample))
+        return true_links(points, sample, threshold)
+
+    monkeypatch.setattr(embeddings, "_true_links", counted)
+    vector = "transform(sequence(1, 48), n -> float(hash(id, n))) AS embedding"
+    points = spark.range(count).selectExpr("id", "0L AS space", "1L AS copies", vector)
+    assert embeddings._audit(points, 0.98, IndexSettings())[1] == 0
+    assert probed == [IndexSettings().audit_size]
+
+
+def test_the_job_finds_planted_links(spark):
+    vectors = planted(7, 3000, [2] * 20 + [6], noise=0.08)
+    rows = [(n, vector.tolist(), int(n % 9 == 0)) for n, vector in enumerate(vectors)]
+    found = embedding_components(spark, Tables(spark, {"embeddings": table(spark, rows)}))
+    expected = [(*row, row[0] == row[2], 1.0) for row in cosine_links(rows, 0.98)]
+    assert_same_rows(found.drop("audited_vectors"), expected)
 
 
 def test_the_audit_stops_once_enough_probes_have_links(spark):
