@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import pairwise
 from zlib import crc32
 
@@ -48,6 +48,7 @@ class ConvNet:
     Pooling keeps each filter's few highest responses, which tells a stray word from a pattern.
     A hash finds its embedding through ``buckets``. Each embedding remembers its hash in
     ``owners``, so a stranger in the same bucket gets the zero vector of row 0 instead.
+    ``trained_on`` is for the ids of the examples, whose scores say nothing about other texts.
     """
 
     buckets: np.ndarray
@@ -57,6 +58,7 @@ class ConvNet:
     filter_biases: np.ndarray
     weights: np.ndarray
     bias: np.ndarray
+    trained_on: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))
 
     def scores(self, texts: Sequence[np.ndarray]) -> np.ndarray:
         """The probability of the positive class for each text of hashed words.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from collections.abc import Sequence
+from dataclasses import replace
 from itertools import accumulate
 
 import numpy as np
@@ -23,6 +24,7 @@ DEFAULT_THRESHOLD = 0.3
 _TEXT = "binary(coalesce(text, '')) AS text"
 _THRESHOLD_STEPS = 100
 _FEWEST_TO_CALIBRATE = 10
+_RESERVED_SHARE, _NEVER_RESERVED = 0.2, 100
 # Odd multipliers that hash four consecutive words.
 _SHINGLE_WEIGHTS = np.uint64(0x9E3779B97F4A7C15) ** np.arange(1, 5, dtype=np.uint64)
 
@@ -33,11 +35,15 @@ def train(
     examples_per_class: int = 3_000,
     bytes_per_class: int = 8 << 20,
     steps: int = 300,
+    skip_copies: bool = True,
 ) -> ConvNet:
     """Fit the classifier to the texts whose ``labels`` (``doc_id``, ``toxic``) are 0 or 1.
 
     It learns from a sample chosen by hash: of each class at most ``examples_per_class`` whole
-    texts with ``bytes_per_class`` together. A document with conflicting labels counts as toxic.
+    texts with ``bytes_per_class`` together. A fifth of what a class has beyond its first hundred is
+    never drawn, and is left for ``calibrate``. With ``skip_copies``, near copies within one class
+    of the sample count as one example. A document with conflicting labels counts as toxic.
+
     Without examples of both classes the model scores every text alike: below the default
     threshold, unless all labels are toxic.
     """
@@ -53,7 +59,8 @@ def train(
     drawn = []
     for toxic, total in totals.items():
         of_class = labelled.where(f"toxic = {toxic}")
-        drawn += _drawn(of_class, total, examples_per_class, bytes_per_class)
+        reserved = int(_RESERVED_SHARE * max(total - _NEVER_RESERVED, 0))
+        drawn += _drawn(of_class, total, min(examples_per_class, total - reserved), bytes_per_class)
     chosen = small_frame(docs.sparkSession, drawn, labelled.schema)
     sample = (
         docs.selectExpr("doc_id", _TEXT)
@@ -62,9 +69,10 @@ def train(
         .toArrow()
         .sort_by([("doc_id", "ascending"), ("text", "ascending")])
     )
-    texts = _hashed(sample["text"])
-    novel = _without_copies(texts)
-    return fit([texts[i] for i in novel], sample["toxic"].to_numpy()[novel], base_rate, steps)
+    texts, classes = _hashed(sample["text"]), sample["toxic"].to_numpy()
+    used = _without_copies(texts, classes) if skip_copies else list(range(len(texts)))
+    net = fit([texts[i] for i in used], classes[used], base_rate, steps)
+    return replace(net, trained_on=np.array([row.doc_id for row in drawn], np.int64))
 
 
 def score(docs: DataFrame, model: ConvNet) -> DataFrame:
@@ -83,29 +91,35 @@ def score(docs: DataFrame, model: ConvNet) -> DataFrame:
     return map_slices(rows, score_slice, f"{declared(rows, *kept)}, score double")
 
 
-def calibrate(scored: DataFrame, labels: DataFrame) -> DataFrame:
-    """For each ``lang``, the ``threshold`` with the best F1 over all of its labelled scores.
+def calibrate(scored: DataFrame, labels: DataFrame, trained_on: Sequence[int] = ()) -> DataFrame:
+    """For each ``lang``, the ``threshold`` with the best F1 on all labels unseen by the model.
 
+    Those stand in for the ids that it was ``trained_on``, so that each class keeps its weight.
     Thresholds are whole hundredths, and of equally good ones that nearest the default wins. A
-    language with fewer than ten labels of either class gets no row.
+    language with fewer than ten unseen labels of either class gets no row.
     """
+    seen = small_frame(scored.sparkSession, zip(trained_on), "doc_id long")
+    seen = F.broadcast(seen.withColumn("seen", F.lit(True)))
     histogram = (
-        scored.join(_verdicts(labels), "doc_id")
-        .groupBy("lang", F.expr(f"floor(score * {_THRESHOLD_STEPS}) AS level"))
+        scored.join(_verdicts(labels).join(seen, "doc_id", "left"), "doc_id")
+        .groupBy("lang", F.expr(f"if(seen, NULL, floor(score * {_THRESHOLD_STEPS})) AS level"))
         .agg(F.expr("count_if(toxic = 1) AS toxic"), F.expr("count_if(toxic = 0) AS clean"))
     )
+    unseen = {name: f"sum(if(level IS NULL, 0, {name}))" for name in ("toxic", "clean")}
+    caught, wronged = (
+        f"sum(if(level >= cut, {name}, 0)) * try_divide(sum({name}), {count})"
+        for name, count in unseen.items()
+    )
     outcomes = (
         histogram.selectExpr("*", f"explode(sequence(1, {_THRESHOLD_STEPS - 1})) AS cut")
         .groupBy("lang", F.expr(f"cut / {_THRESHOLD_STEPS} AS threshold"))
         .agg(
-            F.expr("sum(if(level >= cut, toxic, 0)) AS caught"),
-            F.expr("sum(if(level >= cut, toxic + clean, 0)) AS rejected"),
-            F.expr("sum(toxic) AS toxic"),
-            F.expr("sum(clean) AS clean"),
+            F.expr(f"try_divide(2 * {caught}, {caught} + {wronged} + sum(toxic)) AS f1"),
+            F.expr(f"least({', '.join(unseen.values())}) AS fewest"),
         )
-        .where(f"least(toxic, clean) >= {_FEWEST_TO_CALIBRATE}")
+        .where(f"fewest >= {_FEWEST_TO_CALIBRATE}")
     )
-    merit = f"struct(caught / (rejected + toxic), -abs(threshold - {DEFAULT_THRESHOLD}), threshold)"
+    merit = f"struct(f1, -abs(threshold - {DEFAULT_THRESHOLD}), threshold)"
     return outcomes.groupBy("lang").agg(F.expr(f"max_by(threshold, {merit}) AS threshold"))
 
 
@@ -116,8 +130,9 @@ def judge(docs: DataFrame, labels: DataFrame, model: ConvNet | None = None) -> D
     Null is a language of its own, and one that can't be calibrated gets the default threshold.
     Repeated rows are each scored.
     """
-    scored = stage(score(docs, model or train(docs, labels)))
-    return _against(scored, calibrate(scored, labels))
+    model = model or train(docs, labels)
+    scored = stage(score(docs, model))
+    return _against(scored, calibrate(scored, labels, model.trained_on))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, model: ConvNet | None = None) -> DataFrame:
@@ -132,7 +147,7 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, model: ConvNet | None = None)
     scores = measure_texts(F.col("text"), lambda texts: net().scores(_hashed(texts)))
     rows = docs.selectExpr("struct(*) AS source", _language(docs), _TEXT)
     scored = rows.select("source", "lang", scores.alias("score"))
-    judged = _against(scored, calibrate(score(labelled, model), labels))
+    judged = _against(scored, calibrate(score(labelled, model), labels, model.trained_on))
     return judged.where("NOT rejected").select("source.*")
 
 
@@ -168,17 +183,18 @@ def _hashed(texts: pa.Array) -> list[np.ndarray]:
     return [hashed_words(text.decode(errors="replace")) for text in texts.to_pylist()]
 
 
-def _without_copies(texts: Sequence[np.ndarray]) -> list[int]:
-    """The examples that share at most one of their four least shingles with earlier ones.
+def _without_copies(texts: Sequence[np.ndarray], classes: Sequence[int]) -> list[int]:
+    """The examples that share at most one of their four least shingles with others of their class.
 
-    Near copies of one toxic text would make all of its rare words look toxic.
+    Near copies of one toxic text would make all of its rare words look toxic. A toxic edit of a
+    clean text, on the other hand, shows exactly which words matter.
     """
-    seen: set[int] = set()
+    seen: tuple[set[int], set[int]] = set(), set()
     novel = []
-    for place, text in enumerate(texts):
+    for place, (text, toxic) in enumerate(zip(texts, classes)):
         shingles = np.convolve(np.append(text[:, 0], np.uint64(0)), _SHINGLE_WEIGHTS)
         least = set(np.unique(shingles)[:4].tolist())
-        if len(least & seen) <= 1:
+        if len(least & seen[toxic]) <= 1:
             novel.append(place)
-            seen |= least
+            seen[toxic].update(least)
     return novel

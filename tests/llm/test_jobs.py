@@ -62,7 +62,7 @@ def run_all(spark, chosen, source):
 
 @pytest.fixture(scope="module")
 def outcomes(spark, folder):
-    return run_all(spark, JOBS[1:], folder)
+    return run_all(spark, JOBS, folder)
 
 
 @pytest.fixture(scope="module")
@@ -80,6 +80,16 @@ def test_held_out_toxicity_is_predicted(rows, tables):
     assert 2 * pairs.count((1, 1)) / sum(map(sum, pairs)) >= 0.75
 
 
+def test_toxicity_is_predicted_well_given_some_hundred_toxic_examples(spark, data_dir):
+    scores = jobs.toxicity_scores(spark, data_dir / "sf0.1").where("held_out")
+    labels = spark.read.parquet(str(data_dir / "sf0.1" / "labels.parquet"))
+    held_out = scores.join(labels, "doc_id").collect()
+    assert sum(row.toxic for row in held_out) >= 100
+    for verdict in ("predicted", "rejected"):
+        pairs = [(row[verdict], row.toxic) for row in held_out]
+        assert 2 * pairs.count((1, 1)) / sum(map(sum, pairs)) >= 0.9
+
+
 def test_licence_lines_and_nothing_else_are_found(rows, docs):
     carrying = [i for i, text in docs if re.search("(?i)licen[sc]e|rights reserved", text)]
     assert [row.doc_id for row in rows[jobs.license_scan] if row.license] == carrying != []
@@ -169,7 +179,6 @@ def test_empty_tables_give_empty_results(spark, folder, outcomes, tmp_path):
         empty = pq.read_schema(folder / f"{name}.parquet").empty_table()
         pq.write_table(empty, tmp_path / f"{name}.parquet")
     empty = run_all(spark, JOBS, tmp_path)
-    assert empty.pop(corpus_pipeline.run)[0] == []
     assert empty == {job: ([], types) for job, (_, types) in outcomes.items()}
 
 
@@ -195,3 +204,15 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, folder, tables, docs):
 
     encoded = corpus_pipeline.STAGES[-1][1](spark, current, str(folder)).select("doc_id", "ids")
     assert_same_rows(encoded, [(doc_id, plain.token_ids(text)) for doc_id, text in kept[4]])
+
+
+def test_the_whole_pipeline_encodes_what_its_filters_keep(rows, docs):
+    kept = {row.doc_id for row in rows[jobs.toxicity_scores] if not row.rejected}
+    codes = {doc_id: plain.simhash(text) for doc_id, text in docs if doc_id in kept}
+    kept = set(plain.hamming_components(codes, 2).values())
+    kept -= {row.doc_id for row in rows[jobs.benchmark_overlap] if row.contaminated}
+    encoded = {row.doc_id: row.ids for row in rows[corpus_pipeline.run]}
+    assert encoded.keys() == kept and len(kept) > len(docs) / 2
+    for (doc_id, text), scanned in zip(docs, rows[jobs.secret_scan]):
+        if doc_id in kept:
+            assert (encoded[doc_id] == plain.token_ids(text)) == (not scanned.spans)

@@ -78,7 +78,8 @@ def test_pruning_drops_an_edge_that_a_nearer_neighbour_covers():
 
 
 def test_odd_vectors(spark, either_join):
-    sound = {-20: [1, 0], 0: [1, 0], 1: [0, 1], 2: [0, -1], 3: [-1, 0], 4: [2.0**120, 1], 40: [1, 1]}
+    sound = {-20: [1, 0], 0: [1, 0], 1: [0, 1], 2: [0, -1], 3: [-1, 0]}
+    sound |= {4: [2.0**120, 1], 40: [1, 1]}
     sound |= {5: [2.0**-140, 0], 20: [1, 2, 3], 21: [3, 2, 1], 60: [7], 2**63 - 1: [1, 0]}
     unusable = [None, [], [0, 0], [1, None], [nan, 1], [inf, 1], [1, -inf]]
     rows = [*sound.items(), *zip(range(100, 300, 20), unusable), (None, [9, 9])]

@@ -85,12 +85,63 @@ def test_filtering_scores_each_text_once_and_shuffles_none(spark):
     assert assert_columns_kept(kept, docs) == [(1, example(501))]
 
 
-def test_the_sample_keeps_its_bounds(spark, monkeypatch):
-    monkeypatch.setattr(toxicity, "fit", lambda texts, labels, *_: labels.tolist())
+def test_a_plain_forward_pass_gives_the_same_scores():
+    hashed = [convnet.hashed_words(text) for text in [*map(example, range(40)), "zlorp", "", "ka"]]
+    net = convnet.fit(hashed[:30], np.arange(30) % 5 == 0, base_rate=0.2, steps=20)
+    known = dict(zip(net.owners.tolist(), net.embeddings))
+    reach, nothing = max(convnet.WIDTHS), np.zeros(convnet.DIMENSIONS)
+
+    def plain_score(text):
+        words = [sum(known.get(code, nothing) for code in word) for word in text.tolist()]
+        padded, logit = [nothing] * (reach - 1) + words + [nothing] * (reach - 1), net.bias[0]
+        for number, taps in enumerate(net.filters):
+            width = convnet.WIDTHS[number // convnet.FILTERS_PER_WIDTH]
+            places = range(len(words) + reach - 1)
+            responses = [sum(taps[n] @ padded[place + n] for n in range(width)) for place in places]
+            for weights, peak in zip(net.weights, sorted(responses, reverse=True)):
+                logit += weights[number] * max(peak + net.filter_biases[number], 0)
+        return 1 / (1 + np.exp(-logit))
+
+    assert net.scores(hashed) == pytest.approx(list(map(plain_score, hashed)), rel=1e-4)
+
+
+@pytest.fixture
+def fitted_on(monkeypatch):
+    """The classes of the examples that the last model was given."""
+    classes = []
+
+    def fit(texts, labels, base_rate, steps):
+        classes[:] = sorted(labels.tolist())
+        return convnet.fit(texts, labels, base_rate, 0)
+
+    monkeypatch.setattr(toxicity, "fit", fit)
+    return classes
+
+
+def test_the_sample_keeps_its_bounds(spark, fitted_on):
     docs = documents(spark, [(n, f"{prose(n, 9):{100 if n % 2 else 500}}") for n in range(100)])
     labels = label_table(spark, [(n, n % 2) for n in range(100)])
-    sampled = toxicity.train(docs, labels, examples_per_class=7, bytes_per_class=1600)
-    assert sorted(sampled) == [0] * 3 + [1] * 7
+    toxicity.train(docs, labels, examples_per_class=7, bytes_per_class=1600)
+    assert fitted_on == [0] * 3 + [1] * 7
+
+
+@pytest.mark.parametrize(("skip_copies", "each"), [(True, 1), (False, 3)])
+def test_copies_are_skipped_only_within_a_class_and_on_request(spark, fitted_on, skip_copies, each):
+    docs = documents(spark, [(n, prose(1, 200) + " zlorp" * (n % 2)) for n in range(6)])
+    labels = label_table(spark, [(n, n % 2) for n in range(6)])
+    toxicity.train(docs, labels, skip_copies=skip_copies)
+    assert fitted_on == [0] * each + [1] * each
+
+
+def test_thresholds_come_only_from_rows_that_the_model_has_not_seen(spark):
+    labels = label_table(spark, [(n, n % 2) for n in range(400)])
+    docs = documents(spark, [(n, prose(n, 9)) for n in range(400)])
+    seen = set(toxicity.train(docs, labels, steps=0).trained_on.tolist())
+    assert len(seen) == 2 * 180
+    # Every row that was seen would pull the threshold down, and they are nine in ten.
+    scores = [(n, "xx", (0.1 if n in seen else 0.705) + n % 2 / 10) for n in range(400)]
+    scored = small_frame(spark, scores, "doc_id long, lang string, score double")
+    assert_same_rows(toxicity.calibrate(scored, labels, sorted(seen)), [("xx", 0.71)])
 
 
 def test_without_toxic_examples_nothing_is_rejected(spark):
