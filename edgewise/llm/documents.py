@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgewise.plans.broadcast import broadcast_bytes, broadcast_if_small, row_bytes
+from edgewise.plans.broadcast import broadcast_bytes, broadcast_if_small
 from edgewise.plans.scratch import save
 
 # A document's id, or for a row without one a number above 2^62 that follows from its text.
@@ -34,7 +34,7 @@ class Screen:
 
     def __init__(self, bitmaps: DataFrame) -> None:
         names = [name for name in bitmaps.columns if name != "block"]
-        self._slots = max(broadcast_bytes(bitmaps.sparkSession) // row_bytes(bitmaps), 1)
+        self._slots = self.capacity(bitmaps.sparkSession, len(names)) // 64
         # Each word is rotated, or ids with a stride of 64 would all fall on one bit.
         turn = "(hash(block) & 63)"
         words = (
@@ -47,6 +47,11 @@ class Screen:
         self.rows = F.broadcast(saved.rows)
         self.fill = saved.metrics["ones"] / (64 * self._slots * len(names))
 
+    @staticmethod
+    def capacity(spark: SparkSession, bitmaps: int) -> int:
+        """How many consecutive keys have a bit of their own in a screen of so many bitmaps."""
+        return 64 * max(broadcast_bytes(spark) // (8 * (bitmaps + 2)), 1)
+
     def serves(self, key: Column) -> Column:
         """The condition that joins a key to its slot among the ``rows``."""
         return F.pmod(F.shiftright(key, 6), F.lit(self._slots)) == self.rows["slot"]

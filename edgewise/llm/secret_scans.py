@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from math import ceil
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgewise.llm.documents import BIT, BLOCK, Screen, keyed_texts, packed, unpacked
+from edgewise.llm.documents import BIT, BLOCK, KEY, Screen, keyed_texts, packed, unpacked
 from edgewise.llm.spans import gaps_between, let, match_spans
 from edgewise.llm.trigrams import TrigramQuery, can_match_nothing, trigram_query
-from edgewise.plans.frames import literal
+from edgewise.plans.frames import literal, union_all
+from edgewise.plans.scratch import save_result
 
 _PIECE_BYTES = 1 << 16
 
@@ -69,14 +73,18 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     Each rule's pattern gives a Boolean query over trigrams. Intersecting their postings names the
     candidate documents, and only those are searched with the pattern. A rule without a mandatory
     trigram searches every document. No text is shuffled: the candidates are broadcast in a fixed
-    size, and if they outgrow it, more documents than needed are searched.
+    size. A corpus that would outgrow it is indexed and searched a slice of its files at a time.
 
     A span is a whole match, in code points with the end exclusive. One rule's matches don't
     overlap, those of different rules may; they are ordered by start, then as the rules are. Null
     and empty texts have none. Every row is verified on its own text, so repeated rows, repeated
     ids and null ids each get their own result.
     """
-    return _with_secrets(keyed_texts(docs), rules).select("doc_id", "secrets")
+
+    def find(some: DataFrame) -> DataFrame:
+        return _with_secrets(keyed_texts(some), rules).select("doc_id", "secrets")
+
+    return _by_slice(docs, len(rules), find)
 
 
 def redact_secrets(
@@ -94,7 +102,11 @@ def redact_secrets(
 
     # Cutting UTF-8 by code points would walk the text from its start for every gap.
     redacted = let(F.encode(F.make_valid_utf8("text"), "UTF-32"), rebuild)
-    return unpacked(_with_secrets(packed(docs), rules), F.when(F.size("secrets") > 0, redacted))
+
+    def redact(some: DataFrame) -> DataFrame:
+        return unpacked(_with_secrets(packed(some), rules), F.when(F.size("secrets") > 0, redacted))
+
+    return _by_slice(docs, len(rules), redact)
 
 
 def trigram_index(texts: DataFrame, trigrams: Collection[str]) -> DataFrame:
@@ -127,6 +139,23 @@ def candidates(index: DataFrame, queries: Mapping[str, TrigramQuery]) -> DataFra
     )
 
 
+def _by_slice(docs: DataFrame, rules: int, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Work on as many documents at a time as a screen tells apart.
+
+    Spark reads only the files of a slice. Rows that don't come from files are sliced by their ids.
+    Each result is written, so that only one slice's screen has to be broadcast at a time.
+    """
+    count = ceil(docs.count() / Screen.capacity(docs.sparkSession, rules))
+    if count <= 1:
+        return work(docs)
+    try:
+        unit = F.xxhash64(docs.metadataColumn("_metadata")["file_path"])
+        slices = [docs.where(F.pmod(unit, F.lit(count)) == n) for n in range(count)]
+    except AnalysisException:
+        slices = [docs.where(f"pmod(xxhash64({KEY} div 64), {count}) = {n}") for n in range(count)]
+    return union_all(save_result(partial(work, some)).rows for some in slices)
+
+
 def _with_secrets(texts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     if not rules:
         raise ValueError("a scan needs at least one rule")

@@ -6,10 +6,12 @@ import re
 import pytest
 
 from edgewise.llm import secret_scans
-from edgewise.llm.documents import keyed_texts
+from edgewise.llm.documents import Screen, keyed_texts
 from edgewise.llm.secret_scans import RULES, Rule, find_secrets, redact_secrets
 from edgewise.llm.trigrams import trigram_query
-from tests.helpers import assert_same_rows, physical_plan
+from edgewise.plans.broadcast import BROADCAST_BYTES_SETTING
+from edgewise.session import scoped_settings
+from tests.helpers import assert_same_rows, operator_rows, physical_plan
 from tests.llm.corpora import ODD_ROWS, assert_columns_kept, assert_no_python, documents
 from tests.llm.plain_versions import GENERIC_SECRETS, secrets
 
@@ -93,6 +95,21 @@ def test_spans_equal_a_plain_search(spark):
     assert [kind for kind, _, _ in secrets(rows[-1][1], kinds)] == list(FORMATS)
 
 
+def test_a_large_corpus_keeps_its_index_and_is_read_once_in_slices(spark, monkeypatch, tmp_path):
+    screens, slices = [], []
+    monkeypatch.setattr(secret_scans, "keyed_texts", lambda d: slices.append(d) or keyed_texts(d))
+    monkeypatch.setattr(Screen, "serves", lambda *a, f=Screen.serves: screens.append(a[0]) or f(*a))
+    text = f"if(hash(id) % 4 = 0, '{ACCESS}', 'nothing') AS text"
+    spark.range(0, 1920, 1, 30).selectExpr("id AS doc_id", text).write.parquet(f"{tmp_path}/docs")
+    settings = {BROADCAST_BYTES_SETTING: 240, "spark.sql.adaptive.enabled": "false"}
+    with scoped_settings(spark, settings):
+        docs = spark.read.parquet(f"{tmp_path}/docs").select("doc_id", "text")
+        found = find_secrets(docs, secret_scans.GENERIC_RULES[1:2]).where("size(secrets) = 1")
+        assert sum(dict(operator_rows(some))["Scan parquet"] for some in slices) == 1920
+    assert_same_rows(found.select("doc_id"), docs.where(docs.text == ACCESS).drop("text").collect())
+    assert len(screens) == 3 and max(screen.fill for screen in screens) < 0.5
+
+
 def test_redaction_merges_overlaps_and_keeps_the_rest(spark):
     leaks = [(100, f"😀 token={'0f' * 20} é {ACCESS}\ufeff."), (None, ACCESS)]
     leaks += [(101, "a" * 24 + ACCESS)]
