@@ -116,12 +116,15 @@ def _scan(texts: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
         )
     )
     verified, first = "known = array_join(seen, ' ')", "coalesce(start, 0) = 0"
+    sought = "xxhash64(seen)"
     if not hashed.small:
         places = _screened(places, hashed.rows).where(f"{first} OR seen IS NOT NULL")
+        # Most texts' first words open no window, and must not all be shuffled to one task.
+        sought = f"if(seen IS NULL, xxhash64(key), {sought})"
     hit = f"if({verified}, struct(start, start + length AS end), NULL)"
     items = f"collect_set(item_ids) FILTER (WHERE {verified})"
     return (
-        places.join(hashed.rows, F.expr("xxhash64(seen) = hash"), "left")
+        places.join(hashed.rows, F.expr(f"{sought} = hash"), "left")
         .where(f"{first} OR {verified}")
         .groupBy("doc_id", "key", "variant", "n_words")
         .agg(
