@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from edgewise.plans.frames import literal
+
 JSON_OPTIONS = {
     "ignoreNullFields": "false",
     "timeZone": "UTC",
@@ -16,11 +18,13 @@ JSON_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'",
 }
 
-# Spark's parser refuses valid JSON with about this many levels, or digits in one number.
+# Spark's parser refuses valid JSON with about this many levels or digits in one number, and with
+# this many characters in one member name.
 _PARSER_LIMIT = 990
-_LEVELS_KEPT = 100
-_TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"|[-0-9][-+.eE0-9]*+|.'
-_NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][-+]?[0-9]+)?\z"
+_LONGEST_NAME = 50_000
+# Spark walks a value by recursion, and one three times this deep overflows a task's stack.
+_DEEPEST_VALUE = 500
+_TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"|[-0-9][-+.eE0-9]*+|[a-z]++|.'
 
 
 def with_object(rows: DataFrame, name: str, text: Column | str) -> DataFrame:
@@ -28,61 +32,78 @@ def with_object(rows: DataFrame, name: str, text: Column | str) -> DataFrame:
 
     Of a repeated member name the last value counts. That is a session setting in Spark, which
     this function turns on and leaves on, as it is read only when the plan runs. An object that
-    is too deep for Spark's parser keeps its outer hundred levels.
+    Spark's parser refuses for its size keeps all its content too. No VARIANT can be arbitrarily
+    deep, so the lists and objects below its outer 500 levels are held as strings of their JSON.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    text = F.col(text) if isinstance(text, str) else text
     # Spark's parser stops after one value and overlooks what follows. So the text is parsed inside
     # a list, followed by its own hash, which comes second only if the text is exactly one value.
-    seal = F.xxhash64(text)
-
-    def parse(value: Column) -> Column:
-        sealed = F.concat(F.lit("["), value, F.lit(","), seal.cast("string"), F.lit("]"))
-        return F.try_parse_json(sealed)
-
-    second_try = F.when(_may_exceed_limits(text), parse(_within_limits(text)))
-    parsed = F.when(text.rlike(r"\A[ \t\r\n]*\{"), F.coalesce(parse(text), second_try))
-    whole = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
+    sealed = "concat('[', _text, ',', string(xxhash64(_text)), ']')"
+    tokens = f"regexp_extract_all({sealed}, {literal(_TOKEN)}, 0)"
+    may_exceed_limits = f"""octet_length(_text) > {_PARSER_LIMIT} AND (
+        length(_text) - length(translate(_text, '[{{', '')) > {_PARSER_LIMIT}
+        OR _text RLIKE '[-+.eE0-9]{{{_PARSER_LIMIT}}}'
+        OR length(_text) > {_LONGEST_NAME} AND exists({tokens}, t -> length(t) > {_LONGEST_NAME})
+    )"""
+    second_try = f"if({may_exceed_limits}, {_assembled(tokens)}, NULL)"
+    parsed = F.expr(f"coalesce(try_parse_json({sealed}), {second_try})")
+    parsed = F.when(F.col("_text").rlike(r"\A[ \t\r\n]*\{"), parsed)
+    whole = F.try_variant_get("_sealed", "$[1]", "bigint") == F.xxhash64("_text")
     # Filters are not pushed through a generator, so a later one doesn't parse the text again.
     return (
-        rows.withColumn("_sealed", F.explode(F.array(parsed)))
+        rows.withColumn("_text", F.col(text) if isinstance(text, str) else text)
+        .withColumn("_sealed", F.explode(F.array(parsed)))
         .withColumn(name, F.when(whole, F.try_variant_get("_sealed", "$[0]", "variant")))
-        .drop("_sealed")
-    )
-
-
-def _may_exceed_limits(text: Column) -> Column:
-    return (F.octet_length(text) > _PARSER_LIMIT) & (
-        (F.regexp_count(text, F.lit(r"[\[{]")) > _PARSER_LIMIT)
-        | text.rlike(f"[-+.eE0-9]{{{_PARSER_LIMIT}}}")
+        .drop("_text", "_sealed")
     )
 
 
-def _within_limits(text: Column) -> Column:
-    """Text that is just as valid, with long numbers rounded and the deepest levels emptied.
+def _assembled(tokens: str) -> str:
+    """SQL for the value of JSON tokens, put together without ever parsing more than one level.
 
-    The fold keeps the text of every open container, innermost first.
+    The fold keeps the open containers, innermost first: their ``items``, names and values in turn,
+    their ``text``, and their ``shape``. That has a short stand-in for each item, and is valid JSON
+    exactly if the container is.
     """
 
-    def step(nest: Column, token: Column) -> Column:
-        def appended(level: int, more: Column) -> Column:
-            outer = F.slice(nest, level + 2, F.size(nest))
-            return F.concat(F.array(F.concat(nest[level], more)), outer)
-
-        rounded = F.replace(token.cast("double").cast("string"), F.lit("Infinity"), F.lit("1e999"))
-        closed = F.concat(nest[0], token)
-        emptied = F.when(F.try_parse_json(closed).isNull(), "invalid").otherwise("[]")
-        closed = F.when(F.size(nest) > _LEVELS_KEPT + 1, emptied).otherwise(closed)
-        return (
-            F.when(token.isin("[", "{"), F.concat(F.array(token), nest))
-            .when(token.isin("]", "}") & (F.size(nest) > 1), appended(1, closed))
-            .when((F.length(token) > _PARSER_LIMIT) & token.rlike(_NUMBER), appended(0, rounded))
-            .otherwise(appended(0, token))
-        )
-
-    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
-    start = F.expr("CAST(array('') AS array<string>)")
-    return F.aggregate(tokens, start, step, lambda nest: F.when(F.size(nest) == 1, nest[0]))
+    def extended(level: int, items: str, text: str, shape: str) -> str:
+        added = {"items": items, "text": text, "shape": shape}
+        grown = ", ".join(f"nest[{level}].{name} || {more} {name}" for name, more in added.items())
+        return f"array(struct({grown})) || slice(nest, {level + 2}, size(nest))"
+
+    nothing = "CAST(array() AS array<variant>)"
+    number = "token RLIKE '^-?(0|[1-9][0-9]*)([.][0-9]+)?([eE][-+]?[0-9]+)?$'"
+    rounded = "replace(string(double(token)), 'Infinity', '1e999')"
+    short = f"if(length(token) > {_PARSER_LIMIT} AND {number}, {rounded}, token)"
+    scalar = f"try_variant_get(try_parse_json('[' || {short} || ']'), '$[0]', 'variant')"
+    stand_in = f"""if({scalar} IS NULL, '?', if(token LIKE '"%', '""', ' 0'))"""
+
+    # Read from the end, the first member of each name is the one that counts.
+    names = "CAST(filter(reverse(nest[0].items), (item, n) -> n % 2 = 1) AS array<string>)"
+    value = "element_at(nest[0].items, int(1 - 2 * array_position(names, name)))"
+    members = f"map_from_entries(transform(array_distinct(names), name -> (name, {value})))"
+    valid = "try_parse_json(nest[0].shape || token) IS NOT NULL"
+    container = f"""CASE
+        WHEN NOT {valid} THEN NULL
+        WHEN size(nest) > {_DEEPEST_VALUE + 2} THEN CAST(nest[0].text || token AS variant)
+        WHEN token = ']' THEN to_variant_object(nest[0].items)
+        ELSE transform(array({names}), names -> to_variant_object({members}))[0]
+    END"""
+    opened = f"array(struct({nothing} AS items, token AS text, token AS shape)) || nest"
+    closed = extended(1, f"array({container})", "nest[0].text || token", f"if({valid}, ' 0', '?')")
+    nest_type = "array<struct<items: array<variant>, text: string, shape: string>>"
+    step = f"""CASE
+        WHEN token IN ('[', '{{') THEN {opened}
+        WHEN token IN (']', '}}') AND size(nest) > 1 THEN {closed}
+        WHEN token RLIKE '^["0-9a-z-]' THEN {extended(0, f"array({scalar})", "token", stand_in)}
+        ELSE {extended(0, nothing, "token", "token")}
+    END"""
+    return f"""aggregate(
+        {tokens},
+        CAST(array(({nothing}, '', '')) AS {nest_type}),
+        (nest, token) -> {step},
+        nest -> if(size(nest) = 1 AND nest[0].shape = ' 0', nest[0].items[0], NULL)
+    )"""
 
 
 def member(value: Column | str, name: str) -> Column:

@@ -1,5 +1,6 @@
 import random
 from datetime import datetime, timedelta
+from json import dumps
 
 import pytest
 from pyspark.sql import functions as F
@@ -38,6 +39,34 @@ def test_json_is_read_as_strictly_as_by_the_standard_library(spark):
     assert_same_rows(rows.select("key", "json_type"), expected)
 
 
+def test_json_beyond_the_limits_of_the_parser_keeps_its_content(spark):
+    def nested_in(levels, core):
+        return '{"k":[1,' * (levels // 2) + core + "]}" * (levels // 2)
+
+    name = "n" * 60_000
+    kept = {text: text for text in [f'{{"a":[],"{name}":{nested_in(498, "null")}}}']}
+    kept[f'{{"{name}": 1, "{name}": [true, 2.5]}}'] = f'{{"{name}":[true,2.5]}}'
+    for levels in (1100, 1800):
+        kept[nested_in(levels, '"core"')] = nested_in(500, dumps(nested_in(levels - 500, '"core"')))
+    broken = ["1true", "{1:2}", "[1}"]
+    kept |= {nested_in(1100, core): None for core in broken} | {f'{{"{name}": 1}} 2': None}
+    rows = small_frame(spark, zip(kept), "text string")
+    found = json.with_object(rows, "value", "text").select("text", F.to_json("value"))
+    assert dict(found.collect()) == kept
+    members = member_rows(rows.selectExpr("*", "len(text) AS n").where("n > 60000"), "n", "text")
+    assert sorted(row[2] for row in members.collect() if row[1] == name) == ["array", "object"]
+
+
+def test_json_is_read_as_strictly_beyond_the_limits_of_the_parser(spark):
+    texts = [f'{{"long": 0.{"0" * 1000}, "own": {text}}}' for text in damaged_documents(1500)]
+    found = json.with_object(small_frame(spark, zip(texts), "text string"), "value", "text")
+    shortened = json.with_object(found, "plain", F.replace("text", F.lit("0" * 999)))
+    own = (F.to_json(json.member(name, "own")) for name in ("value", "plain"))
+    pairs = shortened.select(*own).collect()
+    assert all(one == other for one, other in pairs)
+    assert 50 < sum(not one for one, _ in pairs) < 1450
+
+
 def test_raw_values_are_converted_at_great_depth(spark):
     raw = "[" * 3000 + '{"low": -1, "high": 1}' + "]" * 3000
     schema = "entries array<struct<name string, raw string>>"
