@@ -82,7 +82,8 @@ def write_paged(draft: Draft, requests: DataFrame, records: DataFrame, started:
     """Write the envelopes of records that have a ``call_id``, ``slot`` and ``row_count``.
 
     An envelope holds a call's first ``PAGE_RECORDS`` values of ``record``. A longer result goes on
-    in the JSON table ``continuations``, with one line per further ``page``.
+    in the JSON table ``continuations``, with one line per further ``page``. The envelope's metadata
+    says how many ``pages`` there are in all.
     """
     record = json_safe(F.col("record"), records.schema["record"].dataType).alias("record")
     entries = F.array_sort(F.collect_list(F.struct("slot", record)), lambda a, b: a.slot - b.slot)
@@ -91,7 +92,8 @@ def write_paged(draft: Draft, requests: DataFrame, records: DataFrame, started:
     pages = stage(pages.agg(entries["record"].alias("data")))
     draft.replace("continuations", pages.where("page > 0").drop("row_count"), "json")
     answers = requests.select("call_id").join(pages.where("page = 0"), "call_id", "left")
-    write_envelopes(draft, answers, started)
+    count = F.expr(f"greatest(ceil(row_count / {PAGE_RECORDS}), 1)")
+    write_envelopes(draft, answers.withColumn("pages", count), started)
 
 
 def write_envelopes(draft: Draft, answers: DataFrame, started: float) -> None:
@@ -100,8 +102,8 @@ def write_envelopes(draft: Draft, answers: DataFrame, started: float) -> None:
     The calls were answered together, so all report the milliseconds since ``started``.
     """
     elapsed = int((time.monotonic() - started) * 1000)
-    failure = [name for name in ("error", "error_type") if name in answers.columns]
-    metadata = [f"{elapsed}L AS execution_time", "coalesce(row_count, 0) AS row_count", *failure]
+    further = [name for name in ("pages", "error", "error_type") if name in answers.columns]
+    metadata = [f"{elapsed}L AS execution_time", "coalesce(row_count, 0) AS row_count", *further]
     envelopes = answers.selectExpr(
         "call_id", "coalesce(data, array()) AS data", f"struct({', '.join(metadata)}) AS metadata"
     )

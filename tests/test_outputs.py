@@ -201,6 +201,8 @@ def test_long_answers_go_on_in_pages_and_empty_ones_have_envelopes(run, monkeypa
         own = [record(row) for row in sorted(rows) if row.call_id == envelope["call_id"]]
         assert [r for p in pages if p["call_id"] == envelope["call_id"] for r in p["data"]] == own
         assert envelope["metadata"]["row_count"] == len(own)
+        page_count = sum(page["call_id"] == envelope["call_id"] for page in pages)
+        assert envelope["metadata"]["pages"] == page_count
     assert len({row.call_id for row in rows}) < len(envelopes) < len(pages)
 
 
