@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgewise.plans.broadcast import broadcast_bytes
 from edgewise.plans.frames import union_all
 from edgewise.plans.network import both_ways, gather
 from edgewise.plans.scratch import save, stage
-from edgewise.plans.skew import grid_join, lookup
 
 # A trait's share of a class starts from the overall share, weighted like this many vertices.
 _SMOOTHING = 5
+# What a class takes in a broadcast, beside its name.
+_CLASS_BYTES = 32
 
 
 def classify_vertices(
@@ -46,57 +49,72 @@ def classify_vertices(
             f"array({', '.join(f'xxhash64({i}, {t})' for i, t in enumerate(traits))}) AS traits",
         )
     )
-    examples = save(
-        _candidate_features(described, near, len(traits)),
-        mixed="coalesce(min(label) < max(label), false)",
-    )
-    chance = "prior"
-    if examples.metrics["mixed"]:
-        training = examples.rows.where("label IS NOT NULL")
+    rows, class_count = _with_candidates(described, near, len(traits))
+    chance = "exp(c.features[0])"
+    if class_count > 1:
+        examples = rows.where("known IS NOT NULL").select("known", F.inline("candidates"))
+        training = stage(examples.selectExpr("int(known = candidate) AS label", "features"))
         learner = LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-4)
         model = learner.fit(training.withColumn("features", array_to_vector("features")))
-        terms = [f"{float(w)!r}D * features[{i}]" for i, w in enumerate(model.coefficients)]
+        terms = [f"{float(w)!r}D * c.features[{i}]" for i, w in enumerate(model.coefficients)]
         chance = f"1 / (1 + exp(-greatest({model.intercept!r}D + {' + '.join(terms)}, -700)))"
-    scored = examples.rows.where("label IS NULL").withColumn("chance", F.expr(chance))
+    chances = f"transform(candidates, c -> struct({chance} AS chance, c.candidate)) AS chances"
+    scored = rows.where("known IS NULL").selectExpr("id", chances)
+    total = "aggregate(chances, 0D, (total, c) -> total + c.chance) AS total"
     return gather(
-        union_all([scored, described.where("known IS NULL").select("id")]),
-        predicted="max(struct(chance, candidate)).candidate",
-        confidence="max(chance) / sum(chance)",
+        scored.selectExpr("id", "array_max(chances) AS best", total),
+        predicted="max(best).candidate",
+        confidence="try_divide(max(best.chance), sum(total))",
     )
 
 
-def _candidate_features(vertices: DataFrame, near: DataFrame, trait_count: int) -> DataFrame:
-    held = vertices.selectExpr("id", "known", "around", "posexplode(traits) AS (slot, trait)")
-    labelled = held.where("known IS NOT NULL").withColumnRenamed("known", "candidate")
-    tallies = save(
-        labelled.groupBy("slot", "trait", "candidate").agg(F.count("*").alias("alike")),
-        labelled="greatest(sum(if(slot = 0, alike, 0)), 1)",
-    )
-    counts = tallies.rows.drop("slot")
-    priors = tallies.rows.where("slot = 0").groupBy("candidate")
-    priors = priors.agg(F.expr(f"sum(alike) / {tallies.metrics['labelled']} AS prior"))
-    sides = (rows.withColumn("everyone", F.lit(0)) for rows in (vertices.select("id"), priors))
-    candidates = (
-        grid_join(*map(stage, sides), "everyone")
-        .join(near, ["id", "candidate"], "left")
-        .selectExpr("id", "candidate", "prior", "coalesce(near, 0) AS near")
-    )
+def _with_candidates(
+    vertices: DataFrame, near: DataFrame, trait_count: int
+) -> tuple[DataFrame, int]:
+    """The vertices with the features of their ``candidates``, and the number of classes.
 
-    peers = counts.groupBy("trait").agg(F.sum("alike").alias("peers"))
-    others_alike = "coalesce(alike, 0) - int(known <=> candidate)"
-    others = "coalesce(peers, 0) - int(known IS NOT NULL)"
-    lift = f"ln((({others_alike}) / prior + {_SMOOTHING}) / ({others} + {_SMOOTHING}))"
-    features = [
-        "ln(prior)",
-        "log1p(near)",
-        "(near + prior) / (around + 1)",
-        *(f"max(if(slot = {slot}, lift, NULL))" for slot in range(trait_count)),
-    ]
-    return (
-        lookup(held, peers, "trait", "left")
-        .join(candidates, "id")
-        .join(counts, ["trait", "candidate"], "left")
-        .withColumns({"lift": F.expr(lift), "label": F.expr("int(known = candidate)")})
-        .groupBy("id", "candidate", "label", "prior", "near", "around")
-        .agg(F.expr(f"array({', '.join(features)}) AS features"))
+    All that is known about a vertex is brought into its row, where it meets a broadcast list of the
+    classes. If they are too many for that, a vertex gets a row for each block of them that fits.
+    """
+    labelled = vertices.where("known IS NOT NULL").withColumnRenamed("known", "candidate")
+    classes = save(
+        labelled.groupBy("candidate").count(),
+        classes="count(1)",
+        labelled="greatest(sum(count), 1)",
+        size=f"coalesce(sum({_CLASS_BYTES} + octet_length(string(candidate))), 0)",
     )
+    held = labelled.selectExpr("candidate", "explode(traits) AS trait")
+    tallies = stage(held.groupBy("trait", "candidate").agg(F.count("*").alias("alike")))
+
+    def lift(slot: int) -> str:
+        alike = f"coalesce(alike{slot}[n], 0) - int(known <=> c.candidate)"
+        peers = f"coalesce(peers{slot}, 0) - int(known IS NOT NULL)"
+        return f"ln((({alike}) / c.prior + {_SMOOTHING}) / ({peers} + {_SMOOTHING}))"
+
+    nearby = "coalesce(near[c.candidate], 0)"
+    features = ["ln(c.prior)", f"log1p({nearby})", f"({nearby} + c.prior) / (around + 1)"]
+    features += map(lift, range(trait_count))
+    candidate = f"struct(c.candidate, array({', '.join(features)}) AS features)"
+
+    fitting = ceil(classes.metrics["size"] / max(broadcast_bytes(vertices.sparkSession), 1))
+    block_count, blocks = max(min(fitting, classes.metrics["classes"]), 1), []
+    for block in range(block_count):
+
+        def listed(value: str) -> str:
+            inside = f"pmod(hash(candidate), {block_count}) = {block}"
+            return f"collect_list(if({inside}, struct(candidate, {value}), NULL))"
+
+        prior = f"count / {classes.metrics['labelled']} AS prior"
+        own = classes.rows.selectExpr(f"sort_array({listed(prior)})").scalar()
+        by_trait = tallies.groupBy("trait").agg(
+            F.sum("alike").alias("peers"), F.expr(f"map_from_entries({listed('alike')}) AS alike")
+        )
+        in_order = "transform(classes, c -> alike[c.candidate]) AS alike"
+        by_trait = stage(by_trait.withColumn("classes", own).selectExpr("trait", "peers", in_order))
+        rows = vertices.join(gather(near, near=f"map_from_entries({listed('near')})"), "id", "left")
+        for slot in range(trait_count):
+            shares = by_trait.toDF(*(f"{name}{slot}" for name in by_trait.columns))
+            rows = rows.join(shares, F.expr(f"traits[{slot}] = trait{slot}"), "left")
+        candidates = f"transform(classes, (c, n) -> {candidate}) AS candidates"
+        blocks.append(rows.withColumn("classes", own).selectExpr("id", "known", candidates))
+    return union_all(blocks), classes.metrics["classes"]

@@ -8,6 +8,8 @@ from edgewise import Tables
 from edgewise.functions import nested
 from edgewise.learning.classes import classify_vertices
 from edgewise.operators.json_properties import member_rows
+from edgewise.plans.broadcast import BROADCAST_BYTES_SETTING
+from edgewise.session import scoped_settings
 from edgewise.sources.assets import asset_graph
 from edgewise.sources.films import FILM_SCHEMAS, film_graph
 from edgewise.sources.tables import small_frame
@@ -68,10 +70,12 @@ def test_a_rare_class_wins_though_it_leads_in_no_trait(spark):
     assert_same_rows(predicted, [(0, "rare")])
 
 
-def test_confidence_is_shared_among_all_classes(spark):
+@pytest.mark.parametrize("settings", [{}, {BROADCAST_BYTES_SETTING: 250}], ids=["whole", "blocks"])
+def test_confidence_is_shared_among_all_classes(spark, settings):
     vertices = spark.range(61).selectExpr("id", "if(id > 0, string(id % 12), NULL) known", "0 town")
     pairs = small_frame(spark, [], "src long, dst long")
-    predicted = classify_vertices(vertices, pairs, [], "town").first()
+    with scoped_settings(spark, settings):
+        predicted = classify_vertices(vertices, pairs, [], "town").first()
     assert predicted.confidence == pytest.approx(1 / 12)
 
 
