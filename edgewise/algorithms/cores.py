@@ -92,16 +92,17 @@ def _weaken(network: Network, state: DataFrame) -> DataFrame:
 
     Only the two ends of that span are counted, so even a hub gets at most one row per position.
     """
-    changes = (
-        network.send(network.last_written.where("now < was"))
-        .selectExpr("id", "stack(2, now, 1, was, -1) AS (at, change)")
-        .groupBy("id", "at")
-        .agg(F.expr("struct(at, sum(change) AS change) AS entry"))
-        .repartition("id")
+    ends = network.send(network.last_written.where("now < was")).selectExpr(
+        "id", "inline(array(struct(now AS at, 1L AS change), struct(was AS at, -1L AS change)))"
     )
+    # Counting ahead of the shuffle takes a second one, which only a hub's messages are worth.
+    if network.has_hubs:
+        ends = ends.groupBy("id", "at").agg(F.sum("change").alias("change"))
+    summed = ends.repartition("id").groupBy("id", "at").agg(F.sum("change").alias("change"))
     own = {name: f"first({name}, true)" for name in ("support", "was", "now")}
-    heard = gather(union_all([state, changes]), changes="collect_list(entry)", **own)
-    support = f"if(size(changes) = 0, support, {_WEAKENED}) AS support"
-    weakened = heard.selectExpr("id", support, "now AS was", "now < was AS fell", "support AS held")
-    changed = "fell OR support != held AS changed"
-    return weakened.selectExpr("id", "support", "was", "size(support) AS now", changed)
+    changes = "collect_list(if(change != 0, struct(at, change), NULL))"
+    heard = gather(union_all([state, summed]), changes=changes, lowest="min(at)", **own)
+    hit = "coalesce(lowest < now, false)"
+    support = f"if({hit}, {_WEAKENED}, support) AS support"
+    weakened = heard.selectExpr("id", support, "now AS was", f"now < was OR {hit} AS changed")
+    return weakened.selectExpr("id", "support", "was", "size(support) AS now", "changed")

@@ -9,15 +9,20 @@ share of the arcs. Walks through any other busy vertex are spread over a grid of
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgewise.plans.broadcast import broadcast_bytes, row_bytes
 from edgewise.plans.frames import union_all
 from edgewise.plans.network import gather
 from edgewise.plans.scratch import save, stage
-from edgewise.plans.skew import grid_join, hot_rows, lookup
+from edgewise.plans.skew import Grid, blocks_for, grid_join, hot_rows, lookup
 from edgewise.session import task_count
 
+_Join = Callable[[DataFrame, DataFrame], DataFrame]
+
 # A task can list this many times the rows of a hot key before that takes noticeably long.
 _WALKS_PER_HOT_ROW = 10
 
@@ -29,15 +34,15 @@ def trail_counts(arcs: DataFrame, starts: DataFrame, hub_walks: int | None = Non
     repeats an edge only by circling a self-loop twice or by going there, back and there again, so
     walks are counted and those are subtracted.
     """
-    arcs, hubs = _with_hubs(arcs, hub_walks)
+    arcs, hubs, join = _with_hubs(arcs, hub_walks)
     onward = _avoiding(arcs, hubs, "src")
-    walks = _walks(arcs, starts, 2, onward)
-    longest = _step(walks.where("hops = 2"), onward)
+    walks = _walks(arcs, starts, 2, onward, join)
+    longest = _step(walks.where("hops = 2"), onward, join)
     trails = _summed(union_all([walks, longest, _repeating(walks.where("hops = 1"), arcs)]))
     if hubs is None:
         parts = [trails.selectExpr("start", "hops", "ways", "int(ways > 0) AS ends")]
     else:
-        parts = _through_hubs(stage(trails), walks, _walks(arcs, hubs, 2, arcs), hubs)
+        parts = _through_hubs(stage(trails), walks, _walks(arcs, hubs, 2, arcs, join), hubs)
     return (
         union_all(parts)
         .groupBy("start", "hops")
@@ -101,7 +106,7 @@ def pair_distances(
     Pairs are distinct rows of two different vertices ``origin`` and ``goal``. Walks grow forward
     from the origins and backward from the goals for half the distance each, and meet in the middle.
     """
-    arcs, hubs = _with_hubs(arcs.selectExpr("src", "dst", "1L AS ways"), hub_walks)
+    arcs, hubs, _ = _with_hubs(arcs.selectExpr("src", "dst", "1L AS ways"), hub_walks)
     reverse = arcs.selectExpr("dst AS src", "src AS dst", "ways")
     onward, backward = (_avoiding(rows, hubs, "src") for rows in (arcs, reverse))
     pairs = stage(pairs)
@@ -143,33 +148,53 @@ def _meet(pairs: DataFrame, from_origins: DataFrame, from_goals: DataFrame) -> D
     return union_all(met).selectExpr("origin", "goal", "hops1 + hops2 hops", "ways1 * ways2 ways")
 
 
-def _with_hubs(arcs: DataFrame, bound: int | None) -> tuple[DataFrame, DataFrame | None]:
-    """The arcs, saved, and the ``id`` of each hub if there are any."""
-    saved = save(arcs, arcs="count(1)")
+def _with_hubs(arcs: DataFrame, bound: int | None) -> tuple[DataFrame, DataFrame | None, _Join]:
+    """The arcs, saved, the ``id`` of each hub if there are any, and a join for steps along them.
+
+    That join needn't count keys. It broadcasts arcs that are few, or else has a grid from degrees.
+    """
+    spark, saved = arcs.sparkSession, save(arcs, arcs="count(1)")
     if bound is None:
-        spark = arcs.sparkSession
         bound = max(saved.metrics["arcs"] / task_count(spark), _WALKS_PER_HOT_ROW * hot_rows(spark))
-    ends = saved.rows.selectExpr("stack(2, src, true, dst, false) AS (id, leaving)")
-    through = gather(ends, walks="double(count_if(leaving)) * count_if(NOT leaving)")
-    hubs = save(through.where(F.col("walks") > bound), hubs="count(1)")
-    return saved.rows, hubs.rows.select("id") if hubs.metrics["hubs"] else None
+    through = gather(
+        saved.rows.selectExpr("stack(2, src, true, dst, false) AS (id, leaving)"),
+        hub=f"double(count_if(leaving)) * count_if(NOT leaving) > {bound}",
+        _rows=blocks_for(spark, "count_if(NOT leaving)"),
+        _columns=blocks_for(spark, "count_if(leaving)"),
+    )
+    busy = "bigint(_rows) * _columns > 1"
+    found = save(through.where(f"hub OR {busy}"), hubs="count_if(hub)", busy=f"count_if({busy})")
+    grid = Grid(found.rows.where(busy).drop("hub") if found.metrics["busy"] else None)
+
+    def join(walks: DataFrame, onward: DataFrame) -> DataFrame:
+        if saved.metrics["arcs"] * row_bytes(onward) > broadcast_bytes(spark):
+            return grid_join(walks, onward, "id", grid)
+        return walks.repartition(task_count(spark), "start", "id").join(F.broadcast(onward), "id")
+
+    return saved.rows, found.rows.where("hub").select("id") if found.metrics["hubs"] else None, join
+
+
+def _counted_join(walks: DataFrame, onward: DataFrame) -> DataFrame:
+    return grid_join(walks, onward, "id")
 
 
 def _avoiding(rows: DataFrame, hubs: DataFrame | None, column: str) -> DataFrame:
     return rows if hubs is None else rows.join(hubs.toDF(column), column, "left_anti")
 
 
-def _walks(arcs: DataFrame, starts: DataFrame, most: int, onward: DataFrame) -> DataFrame:
+def _walks(
+    arcs: DataFrame, starts: DataFrame, most: int, onward: DataFrame, join: _Join = _counted_join
+) -> DataFrame:
     """The walks of up to ``most`` hops from each ``id``: one of the arcs, then ``onward`` ones."""
     first = lookup(arcs, starts.selectExpr("id AS src").distinct(), "src", "left_semi")
     layers = [stage(first.selectExpr("src AS start", "dst AS id", "1 AS hops", "ways"))]
     while len(layers) < most:
-        layers.append(stage(_summed(_step(layers[-1], onward))))
+        layers.append(stage(_summed(_step(layers[-1], onward, join))))
     return union_all(layers)
 
 
-def _step(walks: DataFrame, arcs: DataFrame) -> DataFrame:
-    further = grid_join(walks, arcs.selectExpr("src AS id", "dst", "ways AS arc_ways"), "id")
+def _step(walks: DataFrame, arcs: DataFrame, join: _Join = _counted_join) -> DataFrame:
+    further = join(walks, arcs.selectExpr("src AS id", "dst", "ways AS arc_ways"))
     return further.selectExpr("start", "dst AS id", "hops + 1 AS hops", "ways * arc_ways AS ways")
 
 

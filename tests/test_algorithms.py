@@ -24,6 +24,7 @@ from edgewise.learning.embeddings import embed_vertices
 from edgewise.operators import overlap, recommend
 from edgewise.plans import network, skew
 from edgewise.plans.skew import HOT_ROWS_SETTING
+from edgewise.plans.broadcast import BROADCAST_BYTES_SETTING
 from edgewise.session import scoped_settings
 from edgewise.sources.tables import small_frame
 from tests import brute_force
@@ -98,8 +99,9 @@ def test_core_numbers_around_a_clique_and_a_star(spark):
     assert_same_rows(cores.core_numbers(arc_frame(spark, pairs)), expected)
 
 
-@pytest.mark.parametrize("hub_walks", [14, None])
-def test_trail_counts_with_and_without_hubs(spark, hub_walks):
+@pytest.mark.parametrize(("hub_walks", "broadcast"), [(14, False), (None, True)])
+def test_trail_counts_with_and_without_hubs(spark, monkeypatch, hub_walks, broadcast):
+    monkeypatch.setattr(skew, "_BLOCK_ROWS", 2)
     edges = random_edges(1, vertices=25, count=70)
     ends = defaultdict(list)
     for hops in (1, 2, 3):
@@ -107,7 +109,8 @@ def test_trail_counts_with_and_without_hubs(spark, hub_walks):
             if all(a[1] == b[0] for a, b in pairwise(trail)):
                 ends[trail[0][0], hops].append(trail[-1][1])
     arcs = arc_frame(spark, edges).groupBy("src", "dst").count().toDF("src", "dst", "ways")
-    counts = path_counts.trail_counts(arcs, id_frame(spark, range(25)), hub_walks)
+    with scoped_settings(spark, {} if broadcast else {BROADCAST_BYTES_SETTING: 0}):
+        counts = path_counts.trail_counts(arcs, id_frame(spark, range(25)), hub_walks)
     assert_same_rows(counts, [(*key, len(last), len(set(last))) for key, last in ends.items()])
 
 
