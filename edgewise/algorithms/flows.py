@@ -115,7 +115,8 @@ def _saturated(arcs: DataFrame, sources: DataFrame, targets: DataFrame) -> DataF
         "id", "far", "-flow", "-flow", f"height < {gap}"
     )
     direct = arcs.rows.where("src_role = 'source' AND dst_role = 'target'")
-    return between.union(last).union(direct.selectExpr("src", "dst", "capacity", "capacity", "true"))
+    direct = direct.selectExpr("src", "dst", "capacity", "capacity", "true")
+    return between.union(last).union(direct)
 
 
 def _residual_graph(arcs: Saved) -> DataFrame:
@@ -123,11 +124,12 @@ def _residual_graph(arcs: Saved) -> DataFrame:
 
     A target takes nothing back, which a null height stands for.
     """
-    sides = arcs.rows.selectExpr(
+    ends = "src_role IS NOT NULL AS from_source", "dst_role IS NOT NULL AS to_target"
+    sides = arcs.rows.selectExpr("*", *ends).selectExpr(
         """stack(
             2,
-            dst, dst_role, src, capacity, 0L, if(src_role IS NULL, 1, 0),
-            src, src_role, dst, 0L, if(dst_role IS NULL, 0L, -capacity), if(dst_role IS NULL, 1, NULL)
+            dst, dst_role, src, capacity, 0L, if(from_source, 0, 1),
+            src, src_role, dst, 0L, if(to_target, -capacity, 0L), if(to_target, NULL, 1)
         ) AS (id, role, far, capacity, flow, far_height)"""
     )
     totals = (F.sum(name).alias(name) for name in ("capacity", "flow"))
@@ -151,11 +153,11 @@ def _residual_graph(arcs: Saved) -> DataFrame:
         "0L AS flow",
         "1 AS far_height",
     )
-    return union_all([dealt, joints]).selectExpr(*_PAIR, "capacity", "flow", "far_height", "1 height")
+    return union_all([dealt, joints]).withColumn("height", F.lit(1))
 
 
 def _pulse(residual: DataFrame) -> DataFrame:
-    """What each vertex ``pushed`` of its ``excess``, lowest neighbours first, and how it is ``raised``.
+    """What each vertex ``pushed`` of its ``excess``, to the lowest first, and is ``raised`` to.
 
     All vertices rise, not only those with an excess, which keeps heights close to distances without
     searches in between. Rising by at most two keeps a vertex from ending up more than one above a
@@ -178,7 +180,7 @@ def _pulse(residual: DataFrame) -> DataFrame:
 
 def _delivered(state: DataFrame) -> DataFrame:
     """The residual graph after a pulse. Only news is shuffled; the rows stay with their vertex."""
-    own = state.selectExpr(*_PAIR, "capacity", "flow + pushed AS flow", "far_height", "raised height")
+    own = state.selectExpr(*_PAIR, "capacity", "flow + pushed flow", "far_height", "raised height")
     news = state.where("far_height > 0 AND (pushed > 0 OR raised > height)").selectExpr(
         "far", "far_port", "id", "port", "0L", "-pushed", "raised", "0"
     )

@@ -144,7 +144,8 @@ def _lists(arcs: DataFrame, forward: bool, longest: int) -> _Lists:
     sizes = arcs.groupBy("src").agg(F.count("*").alias("size"))
     hubs = save(sizes.where(f"size > {longest}"), hubs="count(1)")
     # Intersecting lists takes far more work than their size suggests, so they stay spread out.
-    short = arcs.join(hubs.rows, "src", "left_anti").repartition(task_count(arcs.sparkSession), "src")
+    short = arcs.join(hubs.rows, "src", "left_anti")
+    short = short.repartition(task_count(arcs.sparkSession), "src")
     heads = union_all([short.groupBy("src").agg(F.collect_list("dst").alias("members")), hubs.rows])
     long = stage(arcs.join(hubs.rows, "src", "left_semi")) if hubs.metrics["hubs"] else None
     return _Lists(stage(heads), long)

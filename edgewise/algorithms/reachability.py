@@ -79,7 +79,7 @@ class ReachabilityIndex(NamedTuple):
             return F.expr(f"coalesce({met}, false)")
 
         answers = {forward: reaches("one", "other"), backward: reaches("other", "one")}
-        return rows.select("pair.*", *(found.alias(name) for name, found in answers.items() if name))
+        return rows.select("pair.*", *(own.alias(name) for name, own in answers.items() if name))
 
 
 def two_hop_labels(arcs: DataFrame) -> DataFrame:

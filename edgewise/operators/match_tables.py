@@ -84,8 +84,8 @@ class MatchDelta:
             own, on = self._links[number], _shared(self._links[number], rows)
             edges = self._bound(number, f"{SIGN} = 0" if number < first else "true")
             edges, partial = edges.withColumnRenamed(SIGN, "_own"), broadcast_if_small(rows)
-            rows = edges.join(partial.rows, on) if partial.small else grid_join(partial.rows, edges, on)
-            rows = rows.where(f"_own IN (0, {SIGN})").drop("_own")
+            join = DataFrame.join if partial.small else grid_join
+            rows = join(edges, partial.rows, on).where(f"_own IN (0, {SIGN})").drop("_own")
             for earlier in (self._links[n] for n in joined):
                 if own.may_share_edges(earlier):
                     rows = rows.where(F.col(own.link.name) != F.col(earlier.link.name))

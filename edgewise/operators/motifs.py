@@ -20,6 +20,9 @@ from edgewise.algorithms.multiway import Atom, multiway_join
 from edgewise.graph import PropertyGraph
 from edgewise.sources.mapping import EdgeSource, MappingError
 
+# A source of edges, and whether they are followed in their direction.
+_Way = tuple[EdgeSource, bool]
+
 
 class Place(NamedTuple):
     """A vertex variable, with the label that it must have, if any, and a SQL condition."""
@@ -156,7 +159,7 @@ def _end_labels(source: EdgeSource, forward: bool) -> tuple[str, str]:
     return labels if forward else labels[::-1]
 
 
-def _ways(graph: PropertyGraph, link: Link, labels: dict[str, str]) -> list[tuple[EdgeSource, bool]]:
+def _ways(graph: PropertyGraph, link: Link, labels: dict[str, str]) -> list[_Way]:
     """The sources and directions of a link's edges that fit the labels known for its ends."""
     ways = [
         (source, forward)
@@ -171,7 +174,7 @@ def _ways(graph: PropertyGraph, link: Link, labels: dict[str, str]) -> list[tupl
 
 def _edges(
     graph: PropertyGraph,
-    ways: list[tuple[EdgeSource, bool]],
+    ways: list[_Way],
     where: str,
     edge: str,
     demands: dict[str, tuple[str, str]],
@@ -186,5 +189,6 @@ def _edges(
     rows = graph.union(sources, (), frames).where(where)
     rows = rows.selectExpr(f"{edge} AS edge", "_walked[0] AS src", "_walked[1] AS dst")
     for end, (label, condition) in demands.items():
-        rows = rows.join(graph.vertices(label).where(condition).selectExpr(f"key {end}"), end, "semi")
+        keys = graph.vertices(label).where(condition).selectExpr(f"key AS {end}")
+        rows = rows.join(keys, end, "left_semi")
     return rows.select("edge", "src", "dst")

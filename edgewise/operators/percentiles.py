@@ -134,10 +134,10 @@ def _narrowed(values: DataFrame, ranges: Saved, wanted: str, whole: bool) -> Dat
         values.join(unsettled, "group")
         .where("value BETWEEN low AND high")
         .groupBy("group", "count", "skipped", bucket.alias("bucket"))
-        .agg(F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("inside"))
+        .agg(F.expr("min(value) AS low"), F.expr("max(value) AS high"), F.expr("count(1) inside"))
     )
     upto = "sum(inside) OVER (PARTITION BY group, skipped ORDER BY bucket)"
     buckets = histogram.withColumn("skipped", F.expr(f"skipped + {upto} - inside"))
-    position = _position("per_cent")
-    holds = f"exists({wanted}, per_cent -> {position} > skipped AND {position} < skipped + inside + 1)"
+    place = f"{_position('per_cent')} - skipped"
+    holds = f"exists({wanted}, per_cent -> {place} > 0 AND {place} < inside + 1)"
     return ranges.rows.where("low = high").unionByName(buckets.where(holds).drop("bucket"))

@@ -66,7 +66,7 @@ def lookup(rows: DataFrame, other: DataFrame, on: str | list[str], how: str = "i
 
 
 class Grid(NamedTuple):
-    """Each busy key with the ``_rows`` and ``_columns`` of its ``blocks``; None if there is none."""
+    """Each busy key with the ``_rows`` and ``_columns`` of its ``blocks``, or None."""
 
     blocks: DataFrame | None
 
@@ -98,7 +98,9 @@ def grid_join(
 def hub_join(left: DataFrame, right: DataFrame, on: str | list[str]) -> DataFrame:
     """A ``grid_join`` if any key is busy, and else a plain one, which Spark plans as it likes."""
     grid = _measured_grid(left, right, [on] if isinstance(on, str) else on)
-    return left.join(right, on).drop(SALT) if grid.blocks is None else grid_join(left, right, on, grid)
+    if grid.blocks is None:
+        return left.join(right, on).drop(SALT)
+    return grid_join(left, right, on, grid)
 
 
 def _measured_grid(left: DataFrame, right: DataFrame, keys: list[str]) -> Grid:

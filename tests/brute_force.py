@@ -806,7 +806,7 @@ def source_side(capacities, sources, targets):
     while True:
         came_from, queue = dict.fromkeys(sources), list(sources)
         for vertex in queue:
-            onward = [dst for dst, left in residual[vertex].items() if left and dst not in came_from]
+            onward = [dst for dst in +residual[vertex] if dst not in came_from]
             came_from |= dict.fromkeys(onward, vertex)
             queue += onward
             if (end := next((dst for dst in onward if dst in targets), None)) is not None:

@@ -338,10 +338,11 @@ def _asset_tables(dice):
 def _ownership_rows(dice):
     """More of the asset graph, with the labels, types and values that jobs look for."""
     keys = [2**63 - 1, -(2**63), *range(100, 140)]
-    moments = [datetime(year, 1, 1) - timedelta(microseconds=n) for year in (2023, 2024) for n in (0, 1)]
+    moments = [datetime(2023, 1, 1), datetime(2024, 1, 1)]
+    moments += [moment - timedelta(microseconds=1) for moment in moments]
 
     def vertex():
-        labels = dice.some(["Account", "Account", "Account", "Flagged", "flagged", "Depot", None], 2)
+        labels = dice.some(["Account"] * 3 + ["Flagged", "flagged", "Depot", None], 2)
         numbers = dice.pick([-1, 0, 1000, 1001, -(2**63)]), dice.pick([3.9, 4.0, NAN, INFINITY])
         return labels, dice.pick(NAMES), "a", *numbers, dice.pick(moments), None
 

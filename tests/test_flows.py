@@ -32,7 +32,8 @@ def ids(spark, vertices):
 @pytest.mark.parametrize("hot_rows", [4, 100_000])
 def test_there_are_as_many_paths_as_the_nearest_minimum_cut_has_edges(spark, hot_rows):
     arcs, sources, targets = islands(hot_rows)
-    edges = small_frame(spark, [(n, *arc) for n, arc in enumerate(arcs)], "key long, src long, dst long")
+    rows = [(key, *arc) for key, arc in enumerate(arcs)]
+    edges = small_frame(spark, rows, "key long, src long, dst long")
     with scoped_settings(spark, {HOT_ROWS_SETTING: hot_rows}):
         found = disjoint_paths(edges, ids(spark, sources), ids(spark, targets)).collect()
     check_disjoint_paths(dict(enumerate(arcs)), sources, targets, found)
@@ -45,14 +46,14 @@ def test_a_cut_weighs_capacities(spark):
         capacities[src, dst] += capacity
     side = source_side(capacities, sources, targets)
     frame = small_frame(spark, rows, "src long, dst long, capacity int")
-    expected = [(a, b, total) for (a, b), total in capacities.items() if a in side and b not in side]
+    expected = [(a, b, n) for (a, b), n in capacities.items() if a in side and b not in side]
     assert_same_rows(minimum_cut(frame, ids(spark, sources), ids(spark, targets)), expected)
 
 
 def test_a_hub_is_split_into_ports_of_bounded_size(spark, monkeypatch):
     graphs, pulse = [], flows._pulse
     monkeypatch.setattr(flows, "_pulse", lambda rows: graphs.append(rows) or pulse(rows))
-    arcs = spark.range(1, 3001).selectExpr("stack(2, id, 0L, 2, 0L, -id, 1) AS (src, dst, capacity)")
+    arcs = spark.range(1, 3001).selectExpr("stack(2, id, 0L, 2, 0L, -id, 1) (src, dst, capacity)")
     with scoped_settings(spark, {HOT_ROWS_SETTING: 500}):
         cut = minimum_cut(arcs, spark.range(1, 3001), spark.range(-3000, 0))
     assert_same_rows(cut, [(0, -spoke, 1) for spoke in range(1, 3001)])

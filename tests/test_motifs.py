@@ -28,13 +28,18 @@ def random_arcs(seed, count):
 
 @pytest.mark.parametrize(
     ("shape", "distinct", "longest"),
-    [("xab xbc xca", False, 3), ("xab ybc xcd yad xdb ycc", True, 4), ("xab ybc xcd yda", False, 99)],
+    [
+        ("xab xbc xca", False, 3),
+        ("xab ybc xcd yad xdb ycc", True, 4),
+        ("xab ybc xcd yda", False, 99),
+    ],
 )
 def test_a_multiway_join_finds_every_assignment(spark, shape, distinct, longest):
     arcs = {"x": random_arcs(1, 90), "y": random_arcs(2, 120)}
     frames = {name: small_frame(spark, rows, ARCS) for name, rows in arcs.items()}
     found = multiway_join([Atom(frames[r], a, b) for r, a, b in shape.split()], distinct, longest)
-    choices = (dict(zip(found.columns, row)) for row in product(range(11), repeat=len(found.columns)))
+    names = found.columns
+    choices = (dict(zip(names, row)) for row in product(range(11), repeat=len(names)))
     fitting = [c for c in choices if all((c[a], c[b]) in arcs[r] for r, a, b in shape.split())]
     expected = [c for c in fitting if not distinct or len(set(c.values())) == len(c)]
     assert expected
@@ -102,7 +107,7 @@ def versions(count):
     dice = random.Random(5)
 
     def edge():
-        return dice.choice(["OWNS", "PAID"]), dice.randrange(7), dice.randrange(7), dice.randrange(5)
+        return dice.choice(["OWNS", "PAID"]), *map(dice.randrange, (7, 7, 5))
 
     labels, edges = dict.fromkeys(range(7), "Account"), {key: edge() for key in range(60)}
     for number in range(count):
@@ -112,11 +117,11 @@ def versions(count):
 
 
 def graph_of(spark, labels, edges, note=""):
-    vertices = small_frame(spark, [(v, [own]) for v, own in labels.items()], "v long, l array<string>")
+    vertices = small_frame(spark, labels.items(), "vertex_id long, label string")
     others = (f"'{note}' AS {name}" for name in "name tier balance score opened_at tags".split())
     columns = "edge_id long, edge_type string, src_id long, dst_id long, amount long, note string"
     frames = {
-        "vertices_after": vertices.selectExpr("v AS vertex_id", "l AS labels", *others),
+        "vertices_after": vertices.selectExpr("vertex_id", "array(label) AS labels", *others),
         "edges_after": small_frame(spark, [(k, *row, note) for k, row in edges.items()], columns),
     }
     return asset_graph(spark, Tables(spark, frames))

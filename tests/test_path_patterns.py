@@ -16,7 +16,7 @@ from tests.helpers import assert_same_rows
 
 # A pattern beside a regular expression, in which a capital is an edge that is followed backwards.
 LETTERS = {"a": out("a"), "b": out("b"), "A": in_("a"), "B": in_("b")}
-STEPS = [*((path, text) for text, path in LETTERS.items()), (both("a"), "[aA]"), (PathPattern(), "")]
+STEPS = [*zip(LETTERS.values(), LETTERS), (both("a"), "[aA]"), (PathPattern(), "")]
 WORDS = ["".join(word) for length in range(5) for word in product(LETTERS, repeat=length)]
 
 
@@ -72,7 +72,7 @@ def nearest(arcs, source, automaton):
 @pytest.mark.parametrize("each", [False, True])
 def test_the_search_ends_on_cycles_and_reaches_any_depth(spark, each):
     dice = random.Random(3)
-    arcs = [(dice.choice([0, *range(12)]), dice.randrange(12), dice.randrange(2)) for _ in range(40)]
+    arcs = [(dice.choice([0, *range(12)]), *map(dice.randrange, (12, 2))) for _ in range(40)]
     # Only the second lap of this ring ends in the right state to leave it.
     arcs += [(20 + n, 20 + (n + 1) % 7, 0) for n in range(7)] + [(25, 30, 1)]
     automaton = out("a").then(out("a")).repeat().then(out("b")).repeat().automaton()
@@ -85,7 +85,8 @@ def test_the_search_ends_on_cycles_and_reaches_any_depth(spark, each):
         automaton,
         each,
     )
-    assert_same_rows(found, rows if each else {r[0]: r for r in sorted(rows, reverse=True)}.values())
+    least = {row[0]: row for row in sorted(rows, reverse=True)}
+    assert_same_rows(found, rows if each else least.values())
 
 
 def test_a_traversal_goes_along_paths_across_labels(tiny):

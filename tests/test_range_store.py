@@ -29,7 +29,7 @@ def table(spark):
     a, b, c = (f"(pmod(xxhash64({seed}, id), 1000000) / 1e6)" for seed in range(3))
     return spark.range(ROWS).selectExpr(
         "id AS key",
-        f"CASE id % 50 WHEN 0 THEN NULL WHEN 1 THEN {2**63 - 1}L ELSE bigint(exp(20 * {a})) END amount",
+        f"if(id % 50 > 1, bigint(exp(20 * {a})), if(id % 2 = 0, NULL, {2**63 - 1}L)) AS amount",
         f"CASE id % 997 WHEN 0 THEN double('nan') WHEN 1 THEN double('inf') ELSE {b} END AS score",
         f"TIMESTAMP_NTZ '2020-01-01' + INTERVAL 1000 DAYS * {c} AS opened",
         "hex(hash(id)) AS row",
@@ -63,7 +63,8 @@ def test_a_range_on_any_property_skips_parts_and_row_groups(spark, table, stored
 
 
 def test_ranges_combine_and_may_match_nothing(table, stored):
-    both = stored.search({"amount": Between(None, 5), "score": Between(0, 0.1), "row": Between("8")})
+    ranges = {"amount": Between(None, 5), "score": Between(0, 0.1), "row": Between("8")}
+    both = stored.search(ranges)
     expected = table.where("amount <= 5 AND score <= 0.1 AND row >= '8'").collect()
     assert_same_rows(both.rows, expected)
     assert expected and both.parts_read < 16
@@ -73,11 +74,11 @@ def test_ranges_combine_and_may_match_nothing(table, stored):
 
 
 def test_texts_and_properties_with_few_values_order_a_store_too(spark, table):
-    rows = table.where("key < 5000").selectExpr("key", "row", "key % 2 = 0 AS even", "date(opened) day")
+    rows = table.selectExpr("key", "row", "key % 2 = 0 AS even", "date(opened) AS day")
     store = RangeStore(Store(spark))
-    store.write(rows, "key", ["row", "even", "day"])
-    for ranges in ({"row": Between("A", "B")}, {"even": Between(True)}, {"day": NARROW["opened"][0]}):
-        assert store.search(ranges).parts_skipped >= 8
+    store.write(rows.where("key < 5000"), "key", ["row", "even", "day"])
+    ranges = {"row": Between("A", "B"), "even": Between(True), "day": NARROW["opened"][0]}
+    assert all(store.search({name: ranges[name]}).parts_skipped >= 8 for name in ranges)
     assert store.search({"even": Between(True)}).rows.count() == 2500
 
 

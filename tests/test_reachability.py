@@ -32,12 +32,13 @@ def test_a_stored_index_answers_every_pair(spark, tmp_path):
     arcs = [tuple(sorted(dice.sample(range(40), 2))) for _ in range(70)]
     arcs += [arc[::-1] for arc in arcs[:3]] + [arcs[5], (8, 8), (41, 41), (42, 43), (43, 42)]
     successors = adjacency(range(45), arcs)
-    beyond = {v: set().union(*(reachable(successors, w) for w in successors[v])) for v in successors}
+    beyond = {v: set().union(*(reachable(successors, w) for w in successors[v])) for v in range(45)}
     pairs = [*product([*successors, None], repeat=2), (8, 8)]
 
     ReachabilityIndex.build(small_frame(spark, arcs, ARCS)).write(Store(spark, tmp_path))
     asked = small_frame(spark, pairs, "other long, unit long")
-    found = ReachabilityIndex.read(Store(spark, tmp_path)).answer(asked, "other", "unit", "to", "fro")
+    index = ReachabilityIndex.read(Store(spark, tmp_path))
+    found = index.answer(asked, "other", "unit", "to", "fro")
     expected = [(a, b, b in beyond.get(a, ()), a in beyond.get(b, ())) for a, b in pairs]
     assert_same_rows(found, expected)
 
