@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgewise.algorithms.hierarchy import find_roots
 from edgewise.plans.network import Ledger, network_of
 
 
@@ -20,12 +21,17 @@ class Automaton(NamedTuple):
 
 
 def accepted_ends(
-    arcs: DataFrame, sources: DataFrame, automaton: Automaton, each: bool = False
+    arcs: DataFrame,
+    sources: DataFrame,
+    automaton: Automaton,
+    each: bool = False,
+    routes: bool = False,
 ) -> DataFrame:
     """Each ``id`` at which an accepted walk from a source ends, with its fewest ``hops``.
 
     Arcs carry the number of their ``symbol``. ``origin`` is the least source with such a walk of
-    that length. With ``each``, every source is searched from and reported on its own.
+    that length. With ``each``, every source is searched from and reported on its own. With
+    ``routes``, ``route`` lists the vertices of one such walk, the same in every run.
 
     The search is breadth-first over pairs of a vertex and a state. It visits a pair only once, so
     it ends on any cycle. The product of graph and automaton is never built: arcs are laid out once,
@@ -33,18 +39,30 @@ def accepted_ends(
     """
     apart = ["origin"] if each else []
     keys = ["id", "state", *apart]
-    firsts = [F.min(name).alias(name) for name in ("hops", "origin") if name not in keys]
+    came_by = "struct(origin, src AS id, state) AS previous" if routes else "0 AS previous"
+    firsts = [F.min(n).alias(n) for n in ("hops", "origin", "previous") if n not in keys]
     moves = f"from_json('{json.dumps(automaton.moves)}', 'array<array<array<int>>>')"
-    step = ["id", f"explode({moves}[state][symbol]) AS state", "hops + 1 AS hops", "origin"]
+    step = ["id", f"{moves}[state][symbol] AS states", "hops + 1 AS hops", "origin", came_by]
+    start = ["id", "array(state) AS states", "0 AS hops", "origin", came_by]
+
+    def first_arrivals(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("state", F.explode("states")).groupBy(*keys).agg(*firsts)
 
     with network_of(arcs) as network:
         visited = Ledger(network, keys)
-        starts = sources.selectExpr("id", "0 AS state", "0 AS hops", "id AS origin")
-        frontier = visited.add(starts.groupBy(*keys).agg(*firsts))
+        starts = sources.selectExpr("id", "id AS src", "id AS origin", "0 AS state")
+        frontier = visited.add(first_arrivals(starts.selectExpr(*start)))
         while frontier is not None:
-            arrivals = network.send(frontier).selectExpr(*step)
-            frontier = visited.add(arrivals.groupBy(*keys).agg(*firsts))
+            frontier = visited.add(first_arrivals(network.send(frontier).selectExpr(*step)))
+
+    reached = _with_routes(visited.rows) if routes else visited.rows
+    accepted = reached.where(F.col("state").isin(*automaton.accepting))
+    walk = F.struct("hops", "origin", *(["route"] if routes else []))
+    return accepted.groupBy("id", *apart).agg(F.min(walk).alias("walk")).select("id", "walk.*")
+
 
-    accepted = visited.rows.where(F.col("state").isin(*automaton.accepting))
-    nearest = accepted.groupBy("id", *apart).agg(F.expr("min(struct(hops, origin)) AS nearest"))
-    return nearest.select("id", "nearest.*")
+def _with_routes(visited: DataFrame) -> DataFrame:
+    """The search passes on only the pair before, and routes are put together once at the end."""
+    pairs = visited.withColumn("pair", F.struct("origin", "id", "state"))
+    trees = find_roots(pairs.selectExpr("pair AS id", "if(hops > 0, previous, NULL) parent"), True)
+    return pairs.join(trees.selectExpr("id AS pair", "route.id AS route"), "pair")

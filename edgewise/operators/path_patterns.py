@@ -150,12 +150,14 @@ def path_ends(
     labels: Iterable[str],
     path: PathPattern,
     each: bool = False,
+    routes: bool = False,
 ) -> DataFrame:
     """The ``label`` and ``key`` of each vertex at which the path ends, from any of the sources.
 
     Sources have a ``label``, which is one of ``labels``, and a ``key``. Paths pass only through
     existing vertices. ``hops`` is the length of the shortest, and ``origin`` holds label and key of
-    the least source that has one so short. With ``each``, there is a row per source and end.
+    the least source that has one so short. With ``each``, there is a row per source and end. With
+    ``routes``, ``route`` lists the ids of the vertices on one shortest path.
     """
     edges = [source for step in path.symbols for source in graph.edge_sources(*step.types)]
     labels = {*labels, *(end.label for source in edges for end in (source.start, source.end))}
@@ -163,8 +165,11 @@ def path_ends(
     starts = sources.selectExpr(f"{naming.vertex('label', 'key')} AS id")
     no_arcs = starts.selectExpr("id AS src", "id AS dst", "0 AS symbol").limit(0)
     arcs = union_all([no_arcs, *_arcs(graph, path.symbols, naming)]).distinct()
-    return accepted_ends(arcs, starts, path.automaton(), each).selectExpr(
-        f"inline(array({naming.parts('id')}))", "hops", f"{naming.parts('origin')} AS origin"
+    found = accepted_ends(arcs, starts, path.automaton(), each, routes)
+    stop = naming.parts("stop")
+    route = [f"transform(route, stop -> {stop}.label || ':' || {stop}.key) route"] if routes else []
+    return found.selectExpr(
+        f"inline(array({naming.parts('id')}))", "hops", f"{naming.parts('origin')} origin", *route
     )
 
 

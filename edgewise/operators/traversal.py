@@ -19,6 +19,7 @@ from edgewise.functions import elements, values
 from edgewise.operators.path_patterns import PathPattern, path_ends
 from edgewise.operators.percentiles import exact_percentiles
 from edgewise.plans.frames import quoted, union_all
+from edgewise.plans.scratch import save
 from edgewise.plans.skew import SALT, hub_join, lookup, reshuffled
 from edgewise.sources.mapping import EDGE_COLUMNS, VERTEX_COLUMNS, ElementSource
 
@@ -323,45 +324,76 @@ class VertexTraversal(ElementTraversal):
         return replace(self.both_e(*types).other_v(), steps=self._steps("both", *types))
 
     def repeat(
-        self, step: Callable[[VertexTraversal], VertexTraversal], times: int, emit: bool = False
+        self,
+        step: Callable[[VertexTraversal], VertexTraversal],
+        times: int | None = None,
+        emit: bool = False,
     ) -> VertexTraversal:
-        """Apply a step several times; with ``emit``, keep the results of every pass.
+        """Apply a step several ``times``; with ``emit``, keep the results of every pass.
+
+        Without a number it is applied until nothing new turns up, and gives all that it led to:
+        each vertex once for each combination of kept values. That ends on cycles too. A path that
+        ``along`` can describe is faster that way, as its edges are then shuffled only once.
 
         Results multiply at a hub. So each hop first counts what meets at every vertex, and spreads
-        a busy one over tasks. To go on for as long as there is anything new, use ``along``.
+        a busy one over tasks.
         """
-        if times < 1:
+        if times is not None and times < 1:
             raise ValueError("a step must be repeated at least once")
-        nested = _TRAIL in self.kept
-        passes = [step(self if nested else self.keep(**{_TRAIL: F.hash("key", *self.kept)}))]
-        while len(passes) < times:
-            passes.append(step(passes[-1]))
-        result = passes[0].union(*passes[1:]) if emit else passes[-1]
-        result = result if nested else result._without(_TRAIL)
+        if times is None:
+            result = self._closure(step)._with_trail()
+        else:
+            passes = [step(self._with_trail())]
+            while len(passes) < times:
+                passes.append(step(passes[-1]))
+            result = passes[0].union(*passes[1:]) if emit else passes[-1]
+        result = result if _TRAIL in self.kept else result._without(_TRAIL)
         return replace(result, steps=self._steps("repeat", times, emit))
 
-    def along(self, path: PathPattern, hops: str = "hops") -> VertexTraversal:
+    def along(self, path: PathPattern, hops: str = "hops", route: str = "") -> VertexTraversal:
         """From each vertex, every vertex at which a path of the pattern ends, once.
 
-        The length of the shortest such path is kept under the name ``hops``.
+        The length of the shortest such path is kept under the name ``hops``, and the ids of its
+        vertices under the name ``route`` if one is given.
         """
-        found = self._path_ends(path, each=True).withColumnRenamed("origin", "_origin")
+        found = self._path_ends(path, True, route)
         here = self.rows.selectExpr(*self.kept, "struct(label, key) AS _origin")
         arrived = self._arrived("along", hub_join(here, found, "_origin"), self.kept)
-        return arrived.keep(**{hops: "_hops"})._without("_hops", "_origin")
+        return arrived._keeping_as(hops=hops, origin="", route=route)
 
-    def nearest_along(self, path: PathPattern) -> VertexTraversal:
+    def nearest_along(self, path: PathPattern, route: str = "") -> VertexTraversal:
         """Like ``along``, but from all vertices together, which is one search instead of many.
 
         Each end comes once, and keeps its fewest ``hops`` and the least ``origin`` that is so near.
         """
-        found = self._path_ends(path, each=False).withColumnRenamed("origin", "_origin")
-        arrived = self._arrived("nearest_along", found, ())
-        return arrived.keep(hops="_hops", origin="_origin")._without("_hops", "_origin")
-
-    def _path_ends(self, path: PathPattern, each: bool) -> DataFrame:
-        found = path_ends(self.graph, self.rows, (s.label for s in self.sources), path, each)
-        return found.withColumnsRenamed({name: f"_{name}" for name in ("label", "key", "hops")})
+        arrived = self._arrived("nearest_along", self._path_ends(path, False, route), ())
+        return arrived._keeping_as(hops="hops", origin="origin", route=route)
+
+    def _closure(self, step: Callable[[VertexTraversal], VertexTraversal]) -> VertexTraversal:
+        kept = self._without(_TRAIL).kept
+        result = F.struct(*kept, F.col("label").alias("_label"), F.col("key").alias("_key"))
+        frontier, seen = self, save(self.rows.select(result.alias("result")).limit(0))
+        while True:
+            found = step(frontier._with_trail()).rows.select(result, F.lit(True))
+            both = seen.rows.select("result", F.lit(False).alias("new")).union(found)
+            merged = both.groupBy("result").agg(F.bool_and("new").alias("new"))
+            seen = seen.succeeded_by(merged, new="count_if(new)")
+            if not seen.metrics["new"]:
+                return self._arrived("repeat", seen.rows.select("result.*"), kept)
+            frontier = self._arrived("repeat", seen.rows.where("new").select("result.*"), kept)
+
+    def _with_trail(self) -> VertexTraversal:
+        return self if _TRAIL in self.kept else self.keep(**{_TRAIL: F.hash("key", *self.kept)})
+
+    def _path_ends(self, path: PathPattern, each: bool, route: str) -> DataFrame:
+        labels = (source.label for source in self.sources)
+        found = path_ends(self.graph, self.rows, labels, path, each, bool(route))
+        return found.toDF(*(f"_{name}" for name in found.columns))
+
+    def _keeping_as(self, **names: str) -> VertexTraversal:
+        """Keep the columns of a path under the given names, and drop those without one."""
+        wanted = {name: f"_{column}" for column, name in names.items() if name}
+        return self.keep(**wanted)._without(*(f"_{column}" for column in names))
 
     def _arrived(self, step: str, ends: DataFrame, kept: tuple[str, ...]) -> VertexTraversal:
         sources = tuple(self.graph.mapping.vertices)

@@ -11,6 +11,8 @@ from hypothesis import strategies as st
 from edgewise import PathPattern, both, in_, out
 from edgewise.algorithms.regular_paths import accepted_ends
 from edgewise.jobs.ownership import MONEY_TRAIL
+from edgewise.plans.skew import HOT_ROWS_SETTING
+from edgewise.session import scoped_settings
 from edgewise.sources.tables import small_frame
 from tests.helpers import assert_same_rows
 
@@ -89,11 +91,27 @@ def test_the_search_ends_on_cycles_and_reaches_any_depth(spark, each):
     assert_same_rows(found, rows if each else least.values())
 
 
-def test_a_traversal_goes_along_paths_across_labels(tiny):
+def test_a_traversal_goes_along_paths_across_labels(spark, tiny):
     homes_of_circle = out("KNOWS", where="since IS NOT NULL").repeat(0).then(out("LIVES_IN"))
     people = tiny.V(["Person:2", "Person:3", "Person:4"]).keep(who="key")
-    found = people.along(homes_of_circle, hops="steps").project("who", "name", "steps")
-    assert_same_rows(found, [(2, "Oslo", 1), (3, "Rome", 1), (3, "Oslo", 2)])
+    with scoped_settings(spark, {HOT_ROWS_SETTING: 2}):
+        found = people.along(homes_of_circle, "steps", "via").project("who", "name", "steps", "via")
+    expected = [(2, "Oslo", 1, ["Person:2", "City:1"]), (3, "Rome", 1, ["Person:3", "City:2"])]
+    assert_same_rows(found, [*expected, (3, "Oslo", 2, ["Person:3", "Person:1", "City:1"])])
+
+
+def test_a_route_may_pass_a_vertex_twice(tiny):
+    even = out("KNOWS").repeat(2, 2).repeat()
+    found = tiny.V(["Person:1"], ["Person"]).nearest_along(even, route="via").project("key", "via")
+    walks = {3: "123", 2: "12312", 4: "12344", 1: "1231231"}
+    assert_same_rows(found, [(key, [f"Person:{n}" for n in walk]) for key, walk in walks.items()])
+
+
+def test_any_step_can_be_repeated_until_nothing_is_new(tiny):
+    people = tiny.V(["Person:1", "Person:3", "Person:5"]).keep(start="name")
+    found = people.repeat(lambda step: step.out("KNOWS").where("key != 2 OR start = 'Ada'"))
+    expected = [("Ada", 1), ("Ada", 2), ("Ada", 3), ("Ada", 4), ("Cy 'o", 1), ("Cy 'o", 4)]
+    assert_same_rows(found.project("start", "key"), expected)
 
 
 def test_a_path_of_unknown_edges_can_only_be_empty(tiny):
