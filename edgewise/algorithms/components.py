@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from math import inf
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +18,20 @@ _STEPS_BEFORE_CONTRACTING = 16
 _SHARE_LEFT_TO_SHRINK = 0.25
 
 
+class TooDeep(Exception):
+    """A search would take more supersteps than it was allowed."""
+
+
+@dataclass
+class _Allowance:
+    steps: float
+
+    def spend(self) -> None:
+        if self.steps < 1:
+            raise TooDeep
+        self.steps -= 1
+
+
 def connected_components(edges: DataFrame, steps: int = _STEPS_BEFORE_CONTRACTING) -> DataFrame:
     """Each ``id`` at an end of an edge, with the smallest id connected to it as ``component``.
 
@@ -54,17 +71,18 @@ def _spread_least(network: Network, steps: int) -> Saved:
     return state
 
 
-def strong_components(arcs: DataFrame) -> DataFrame:
+def strong_components(arcs: DataFrame, most_steps: float = inf) -> DataFrame:
     """Each ``id`` on a cycle, with the smallest id of its strong component as ``component``.
 
     Vertices on no cycle may be missing or be components of their own. A chain of vertices with one
-    arc in and one out lies on a cycle as a whole or not at all, so one of them stands for it.
+    arc in and one out lies on a cycle as a whole or not at all, so one of them stands for it. Any
+    other deep shape takes a superstep per hop, and ``TooDeep`` is raised after ``most_steps``.
     """
     arcs = stage(arcs.select("src", "dst"))
     runs = directed_runs(arcs)
     rings = runs.where("run IS NULL").selectExpr("id AS src")
     contracted = renamed(arcs.join(rings, "src", "left_anti"), runs.where("run != id"))
-    labels = _strong_labels(contracted.where("src != dst"))
+    labels = _strong_labels(contracted.where("src != dst"), _Allowance(most_steps))
     cyclic = stage(with_group_size(labels, "label", "size").where("size > 1").drop("size"))
     followers = lookup(runs.where("run != id"), cyclic.toDF("run", "label"), "run")
     found = [cyclic, followers.drop("run")]
@@ -74,7 +92,7 @@ def strong_components(arcs: DataFrame) -> DataFrame:
     return _named_by_least(union_all(found))
 
 
-def _strong_labels(arcs: DataFrame) -> DataFrame:
+def _strong_labels(arcs: DataFrame, allowance: _Allowance) -> DataFrame:
     """A ``label`` per strong component: the least hash of one of its ``id``s.
 
     Each pass trims dead ends, then gives every vertex the least hash that reaches it and the least
@@ -86,12 +104,12 @@ def _strong_labels(arcs: DataFrame) -> DataFrame:
         arcs = remaining.rows
         ways = arcs.selectExpr("stack(2, src, dst, true, dst, src, false) AS (src, dst, forward)")
         with network_of(ways) as network:
-            trimmed = _trim(network)
+            trimmed = _trim(network, allowance)
             if trimmed.metrics["dead"]:
                 remaining = remaining.succeeded_by(among(arcs, trimmed.rows))
                 trimmed.release()
                 continue
-            colours = _colour(network, trimmed.rows)
+            colours = _colour(network, trimmed.rows, allowance)
         found.append(colours.where("ahead = behind").selectExpr("id", "ahead AS label"))
         undecided = colours.where("ahead != behind").select("id", "ahead", "behind")
         if undecided.isEmpty():
@@ -102,7 +120,7 @@ def _strong_labels(arcs: DataFrame) -> DataFrame:
         remaining = remaining.succeeded_by(arcs.select("src", "dst"))
 
 
-def _trim(network: Network) -> Saved:
+def _trim(network: Network, allowance: _Allowance) -> Saved:
     """Remove, again and again, the vertices without arcs in or arcs out.
 
     This stops with some still ``dead`` once so few are left that a smaller network would pay.
@@ -113,6 +131,7 @@ def _trim(network: Network) -> Saved:
     state = network.advance(degrees, **metrics)
     few = _SHARE_LEFT_TO_SHRINK * state.metrics["left"]
     while state.metrics["dead"] and state.metrics["left"] > few:
+        allowance.spend()
         farewells = network.send(state.rows.where(dead_end))
         lost = gather(farewells, lost_ins="count_if(forward)", lost_outs="count_if(NOT forward)")
         degrees = beside(state.rows.where(f"NOT ({dead_end})"), lost).selectExpr(
@@ -122,11 +141,12 @@ def _trim(network: Network) -> Saved:
     return state
 
 
-def _colour(network: Network, vertices: DataFrame) -> DataFrame:
+def _colour(network: Network, vertices: DataFrame, allowance: _Allowance) -> DataFrame:
     metrics = {"moving": "count_if(moving)"}
     start = vertices.selectExpr("id", "xxhash64(id) ahead", "xxhash64(id) behind", "true AS moving")
     state = network.advance(start, **metrics)
     while state.metrics["moving"]:
+        allowance.spend()
         offers = gather(
             network.send(network.last_written.where("moving")),
             new_ahead="min(ahead) FILTER (WHERE NOT forward)",

@@ -1,4 +1,9 @@
-"""A directed graph with each cycle taken as one unit, and the levels of such an acyclic graph."""
+"""A directed graph with each cycle taken as one unit, and the levels of such an acyclic graph.
+
+Both take a superstep per hop. A graph that turns out too deep for that is shortened: vertices with
+few arcs are bypassed by arcs between their neighbours, and get their results from those afterwards.
+That shrinks chains, trees and ladders by a factor with each pass, whatever their length.
+"""
 
 from __future__ import annotations
 
@@ -7,13 +12,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgewise.algorithms.components import strong_components
+from edgewise.algorithms.components import TooDeep, strong_components
 from edgewise.plans.frames import union_all
 from edgewise.plans.network import beside, gather, network_of, renamed
 from edgewise.plans.scratch import Saved, save, stage
 from edgewise.plans.skew import lookup
 
-_STEPS_BEFORE_SHORTENING = 32
+_STEPS_BEFORE_SHORTENING = 96
 # Shortening goes on for as long as a pass takes out this share of the vertices.
 _WORTHWHILE_SHARE = 0.08
 
@@ -30,10 +35,17 @@ class Condensation(NamedTuple):
     arcs: DataFrame
 
 
-def condense(arcs: DataFrame) -> Condensation:
+class _Bypass(NamedTuple):
+    """The arcs into and out of the vertices that one pass took out."""
+
+    entering: DataFrame
+    leaving: DataFrame
+
+
+def condense(arcs: DataFrame, steps: int = _STEPS_BEFORE_SHORTENING) -> Condensation:
     """The condensation of any arcs, parallel ones and self-loops included."""
     arcs = stage(arcs.select("src", "dst").distinct())
-    members = strong_components(arcs.where("src != dst")).toDF("id", "unit").where("id != unit")
+    members = _strong_members(arcs.where("src != dst"), max(steps, 1)).where("id != unit")
     merged = stage(renamed(arcs, members).distinct())
     cyclic = merged.where("src = dst").selectExpr("src AS id")
     return Condensation(members, cyclic, merged.where("src != dst"))
@@ -50,14 +62,10 @@ def unit_levels(vertices: DataFrame, arcs: DataFrame) -> DataFrame:
 def levels(arcs: DataFrame, steps: int = _STEPS_BEFORE_SHORTENING) -> DataFrame:
     """Each ``id`` of an acyclic graph with its ``level``: the length of the longest path to it.
 
-    A vertex passes its level on once all that lead to it have done so, which takes a superstep per
-    level. A graph that is deeper than ``steps`` is shortened instead: vertices with few arcs are
-    bypassed by longer arcs, and get their levels afterwards. That shrinks chains, trees and ladders
-    by a factor with each pass. A cycle is an error.
+    A vertex passes its level on once all that lead to it have done so. After so many ``steps``, the
+    rest of the graph is shortened. A cycle is an error.
     """
-    # An arc without a start gives the level that a vertex has for certain.
-    ends = arcs.selectExpr("explode(array(src, dst)) AS dst", "0 AS length").distinct()
-    remaining = stage(union_all([arcs.selectExpr("src", "dst", "1 AS length"), ends]))
+    remaining = stage(_with_floors(arcs, 1))
     settled, bypassed = [], []
     while True:
         state = _passed_on(remaining, steps)
@@ -67,17 +75,43 @@ def levels(arcs: DataFrame, steps: int = _STEPS_BEFORE_SHORTENING) -> DataFrame:
         pending = state.rows.where("waiting >= 0")
         onward = lookup(remaining, pending.selectExpr("id AS src"), "src", "left_semi")
         floors = pending.selectExpr("id AS dst", "level AS length")
-        remaining = _shortened(union_all([onward, floors]), bypassed)
+        remaining = _shortened(union_all([onward, floors]), steps, bypassed)
 
     known = stage(union_all([*settled, state.rows]).select("id", "level"))
     filled: list[DataFrame] = []
-    for entering in reversed(bypassed):
+    for entering, _ in reversed(bypassed):
         before = lookup(entering, union_all([known, *filled]).toDF("src", "level"), "src", "left")
         longest = before.groupBy("dst").agg(F.expr("max(coalesce(level, 0) + length)"))
         filled = [stage(union_all([*filled, longest.toDF("id", "level")]))]
     return union_all([known, *filled])
 
 
+def _strong_members(arcs: DataFrame, steps: int) -> DataFrame:
+    """A bypassed vertex belongs to a unit if it lies between two of the unit's vertices."""
+    bypassed: list[_Bypass] = []
+    try:
+        return strong_components(arcs, steps).toDF("id", "unit")
+    except TooDeep:
+        shorter = _shortened(_with_floors(arcs, 0), steps, bypassed, loops=False)
+    members = _strong_members(shorter.where("src IS NOT NULL"), 2 * steps)
+    for entering, leaving in reversed(bypassed):
+        sides = entering.dropna().select("dst", "src"), leaving.select("src", "dst")
+        before, after = (
+            lookup(side.toDF("own", "id"), members, "id", "left").selectExpr("own", "nvl(unit, id)")
+            for side in sides
+        )
+        members = stage(members.union(before.intersect(after)))
+    names = stage(members.groupBy("unit").agg(F.expr("least(unit, min(id)) AS name")))
+    others = lookup(members.where("id != unit"), names, "unit").drop("unit")
+    return stage(others.union(names).toDF("id", "unit"))
+
+
+def _with_floors(arcs: DataFrame, length: int) -> DataFrame:
+    """The arcs with a length, and for each vertex one without a start: its least possible level."""
+    ends = arcs.selectExpr("explode(array(src, dst)) AS dst", "0 AS length").distinct()
+    return union_all([arcs.selectExpr("src", "dst", f"{length} AS length"), ends])
+
+
 def _passed_on(arcs: DataFrame, steps: int) -> Saved:
     """Each ``id``'s ``level`` so far, and the arcs that it is ``waiting`` for; -1 once it sent."""
     metrics = {"ready": "count_if(waiting = 0)", "waiting": "count_if(waiting > 0)"}
@@ -98,23 +132,29 @@ def _passed_on(arcs: DataFrame, steps: int) -> Saved:
     return state
 
 
-def _shortened(arcs: DataFrame, bypassed: list[DataFrame]) -> DataFrame:
-    """The arcs that are left when bypassing no longer pays. Each pass adds those into its own."""
+def _shortened(arcs: DataFrame, few: int, bypassed: list[_Bypass], loops: bool = True) -> DataFrame:
+    """What is left when bypassing no longer pays, or vertices are ``few``. Passes are listed.
+
+    Bypassing a vertex on a cycle of two leaves a self-loop, unless ``loops`` are unwanted.
+    """
     size = {"vertices": "count_if(src IS NULL)", "arcs": "count(src)"}
-    left = save(arcs, **size)
-    while left.metrics["arcs"]:
+    left = save(arcs.select("src", "dst", "length"), **size)
+    while left.metrics["arcs"] and left.metrics["vertices"] > few:
         before, chosen = left.metrics["vertices"], _thin_and_apart(left.rows, len(bypassed))
-        entering = stage(left.rows.join(chosen.toDF("dst"), "dst", "left_semi"))
-        leaving = left.rows.selectExpr("src AS dst", "dst AS beyond", "length AS further")
-        shortcuts = entering.join(leaving, "dst").selectExpr(
+        ends = left.rows.selectExpr("*", "stack(2, dst, true, src, false) AS (id, enters)")
+        touching = stage(ends.where("id IS NOT NULL").join(chosen, "id").drop("id"))
+        entering, leaving = (touching.where(side).drop("enters") for side in ("enters", "!enters"))
+        shortcuts = entering.join(leaving.toDF("dst", "beyond", "further"), "dst").selectExpr(
             "src", "beyond AS dst", "length + further AS length"
         )
+        if not loops:
+            shortcuts = shortcuts.where("src IS DISTINCT FROM dst")
         others = left.rows
         for end in ("dst", "src"):
             others = others.join(chosen, F.coalesce(end, "dst") == F.col("id"), "left_anti")
         merged = union_all([shortcuts, others]).groupBy("src", "dst")
         left = left.succeeded_by(merged.agg(F.max("length").alias("length")), **size)
-        bypassed.append(entering)
+        bypassed.append(_Bypass(entering, leaving))
         if left.metrics["vertices"] > (1 - _WORTHWHILE_SHARE) * before:
             break
     return left.rows

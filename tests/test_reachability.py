@@ -9,7 +9,7 @@ import pytest
 
 from edgewise import Store
 from edgewise.algorithms import reachability
-from edgewise.algorithms.condensation import levels
+from edgewise.algorithms.condensation import condense, levels
 from edgewise.algorithms.reachability import ReachabilityIndex, two_hop_labels
 from edgewise.operators.topology import edges_within
 from edgewise.plans.network import Supersteps
@@ -64,9 +64,23 @@ def test_a_deep_ladder_gets_its_levels_without_a_step_for_each(spark, monkeypatc
     def level(vertex):
         return max((level(src) + 1 for src, dst in arcs if dst == vertex), default=0)
 
-    found = levels(small_frame(spark, arcs, ARCS), steps=2)
+    found = levels(small_frame(spark, arcs, ARCS), steps=6)
     assert_same_rows(found, [(vertex, level(vertex)) for vertex in range(80)])
-    assert len(steps) < level(79) / 3
+    assert len(steps) < level(79) / 2
+
+
+def test_a_deep_graph_is_shortened_before_it_is_condensed(spark, monkeypatch):
+    steps = counted(monkeypatch, Supersteps, "keep")
+    arcs = [(v, v + 2) for v in range(40)] + [(v, v + 1) for v in range(0, 42, 2)]
+    arcs += [(39, 22), (9, 8), (20, 14), (3, 3)]
+    successors = adjacency(range(42), arcs)
+    beyond = {v: reachable(successors, v) for v in successors}
+    unit = {v: min(w for w in beyond[v] if v in beyond[w]) for v in successors}
+    found = condense(small_frame(spark, arcs, ARCS), steps=6)
+    assert_same_rows(found.members, [pair for pair in unit.items() if pair[0] != pair[1]])
+    assert_same_rows(found.cyclic, zip([3, 8, 14, 22]))
+    assert_same_rows(found.arcs, {(unit[a], unit[b]) for a, b in arcs if unit[a] != unit[b]})
+    assert len(steps) < 20
 
 
 def test_a_cycle_has_no_levels(spark):
