@@ -95,7 +95,8 @@ def _saturated(arcs: DataFrame, sources: DataFrame, targets: DataFrame) -> DataF
     useful = "src != dst AND NOT src_role <=> 'target' AND NOT dst_role <=> 'source'"
     arcs = save(summed.where(useful), ends="2 * count(1)", total="coalesce(sum(capacity), 0)")
 
-    steps = Supersteps(arcs.rows.sparkSession, arcs.metrics["ends"])
+    # A row that is sorted in every step weighs about twice as much as one that is only scanned.
+    steps = Supersteps(arcs.rows.sparkSession, 2 * arcs.metrics["ends"])
     # Heights rise by at most two in a pulse, which bounds how many different ones there are.
     restless = "min(if(excess > 0 OR raised > height, height, NULL))"
     residual = _residual_graph(arcs)

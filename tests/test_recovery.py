@@ -32,7 +32,9 @@ def repeated_losses(spark, pause):
 
 
 @pytest.mark.usefixtures("hot_keys_everywhere")
-@pytest.mark.parametrize("name", ["weighted_shortest_paths", "recommend_parts", "links_as_of"])
+@pytest.mark.parametrize(
+    "name", ["weighted_shortest_paths", "recommend_parts", "links_as_of", "edge_disjoint_paths"]
+)
 def test_a_job_recomputes_what_is_lost(spark, odd_dir, name):
     with repeated_losses(spark, pause=1.5):
         run_and_verify(spark, name, odd_dir)
