@@ -220,4 +220,5 @@ def test_the_summary_of_overlapping_labels_counts_each_element_once(run):
     sizes = {row.label_a: row.vertices_a for row in rows if row.label_a is not None}
     assert {entry["label"]: entry["count"] for entry in summary["nodeLabels"]} == sizes
     assert (summary["totalNodes"], summary["totalRelationships"]) == rows[0][-2:]
-    assert [entry["type"] for entry in summary["relationshipTypes"]] == ["", "OWNS", "owns"]
+    types = [entry["type"] for entry in summary["relationshipTypes"]]
+    assert types == ["", "OWNS", "PAID", "SENT_TO", "owns", "paid"]
