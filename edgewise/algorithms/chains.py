@@ -28,7 +28,8 @@ def directed_runs(arcs: DataFrame) -> DataFrame:
 def undirected_runs(arcs: DataFrame) -> DataFrame:
     """Each ``id`` with two neighbours, and the smaller end of its chain of such as its ``run``.
 
-    Every pair must be given as two arcs. The run is null on a ring made of nothing else.
+    A vertex takes part if its arcs to all its neighbours are given. The run is null on a ring made
+    of nothing else.
     """
     around = arcs.withColumnRenamed("src", "id")
     degrees = gather(around, degree="count(1)", low="min(dst)", high="max(dst)")

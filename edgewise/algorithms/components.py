@@ -147,14 +147,15 @@ def _colour(network: Network, vertices: DataFrame, allowance: _Allowance) -> Dat
     state = network.advance(start, **metrics)
     while state.metrics["moving"]:
         allowance.spend()
+        moving = network.last_written.where("moving")
         offers = gather(
-            network.send(network.last_written.where("moving")),
+            network.send(moving),
             new_ahead="min(ahead) FILTER (WHERE NOT forward)",
             new_behind="min(behind) FILTER (WHERE forward)",
         )
         falls = "coalesce(new_ahead < ahead OR new_behind < behind, false)"
-        lowered = beside(state.rows, offers).where("ahead IS NOT NULL")
-        lowered = lowered.selectExpr(
+        lowered = beside(*network.addressed(state.rows, moving, offers))
+        lowered = lowered.where("ahead IS NOT NULL").selectExpr(
             "id",
             "least(ahead, new_ahead) AS ahead",
             "least(behind, new_behind) AS behind",

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgewise.algorithms.chains import undirected_runs
 from edgewise.plans.frames import union_all
-from edgewise.plans.network import Network, among, both_ways, gather, network_of, renamed
+from edgewise.plans.network import Network, among, both_ways, gather, renamed
 from edgewise.plans.scratch import Saved, save, stage
-from edgewise.plans.skew import lookup
+from edgewise.plans.skew import hot_rows, lookup
 
 # How many supporters each position has lost: the running sum of the ``changes``, written out.
 _LOST = """aggregate(
@@ -27,7 +29,10 @@ _WEAKENED = f"""filter(
     (held, position) -> held > position
 )"""
 
+_RESULT = ("id", "support[0] AS degree", "now AS core")
+
 _OPEN_SHARE_TO_SHRINK = 0.25
+_STEPS_BEFORE_CONTRACTING = 12
 
 
 def core_numbers(pairs: DataFrame) -> DataFrame:
@@ -35,43 +40,65 @@ def core_numbers(pairs: DataFrame) -> DataFrame:
 
     A vertex's bound starts at its degree and falls to the largest k for which k neighbours have a
     bound of k or more (Montresor, De Pellegrini and Miorandi, 2013). Each keeps those counts,
-    so only a vertex whose bound has just fallen sends anything. All vertices of a chain have the
-    same core number, so one stands for them.
+    so only a vertex whose bound has just fallen sends anything. Chains and trees of any depth take
+    a logarithmic number of steps.
     """
-    arcs = both_ways(stage(pairs))
-    degrees = stage(gather(arcs.withColumnRenamed("src", "id"), degree="count(1)"))
-    runs = undirected_runs(arcs)
-    contracted = renamed(arcs, runs.where("run != id")).where("src != dst")
-    standing = degrees.join(runs, "id", "left").withColumn("run", F.coalesce("run", "id"))
-    cores = _settled_bounds(contracted, _highest_possible_core(degrees)).toDF("run", "core")
-    return lookup(standing, cores, "run").select("id", "degree", "core")
+    return _settled(save(both_ways(pairs.select("src", "dst")), arcs="count(1)"))
 
 
-def _settled_bounds(arcs: DataFrame, highest: int) -> DataFrame:
-    """Each ``id`` with the bound at which it comes to rest.
+def _settled(arcs: Saved, pending: DataFrame | None = None) -> DataFrame:
+    """The result for the ``pending`` state, or for all vertices. The arcs are released.
 
     A fall from ``was`` to ``now`` weakens only the bounds between the two. Vertices outside the
-    span of all falls are therefore finished, and are set aside with their arcs once they are most.
+    span of all falls are therefore finished, and can be set aside with their arcs.
     """
+    large = arcs.metrics["arcs"] > hot_rows(arcs.rows.sparkSession)
+    with closing(Network(arcs.rows, arcs.metrics["arcs"])) as network:
+        state = _lowered(network, _first_bounds(network) if pending is None else pending, large)
+    if state.metrics["low"] is None:
+        arcs.release()
+        return state.rows.selectExpr(*_RESULT)
+    pending = state.rows.where(_is_open(state))
+    arcs = arcs.succeeded_by(among(arcs.rows, pending), arcs="count(1)")
+    rest = (_settled_by_chains if _only_trees_fall(state) else _settled)(arcs, pending)
+    return state.rows.where(f"NOT {_is_open(state)}").selectExpr(*_RESULT).union(rest)
+
+
+def _settled_by_chains(arcs: Saved, pending: DataFrame) -> DataFrame:
+    """A chain of vertices with two supporters each falls as a whole, so one stands for them."""
+    tight = pending.where("get(support, 1) = 2").selectExpr("id AS src")
+    followers = undirected_runs(lookup(arcs.rows, tight, "src", "left_semi")).where("run != id")
+    arcs = arcs.succeeded_by(renamed(arcs.rows, followers).where("src != dst"), arcs="count(1)")
+    others = stage(_settled(arcs, pending.join(followers, "id", "left_anti")))
+    leaders = others.selectExpr("id AS run", "core AS now")
+    led = lookup(pending.drop("now").join(followers, "id"), leaders, "run")
+    return others.union(led.selectExpr(*_RESULT))
+
+
+def _first_bounds(network: Network) -> DataFrame:
+    degrees = network.advance(network.out_totals(degree="count(1)")).rows
+    highest = _highest_possible_core(degrees)
     bound = f"int(least(degree, {highest}))"
-    start = [f"array_repeat(degree, {bound}) support", f"{highest + 1} AS was", f"{bound} AS now"]
+    support = f"array_repeat(degree, {bound}) AS support"
+    return degrees.selectExpr("id", support, f"{highest + 1} AS was", f"{bound} AS now")
+
+
+def _lowered(network: Network, start: DataFrame, large: bool) -> Saved:
+    """The state when no bound falls any more, or when it pays to go on with a smaller graph."""
     span = {"low": "min(if(now < was, now, NULL))", "high": "max(if(now < was, was, NULL))"}
-    finished, pending, remaining = [], None, save(arcs)
-    while True:
-        with network_of(remaining.rows) as network:
-            if pending is None:
-                pending = network.out_totals(degree="count(1)").selectExpr("id", *start)
-            state, open_share = network.advance(pending, **span), 1.0
-            while state.metrics["low"] is not None and open_share > _OPEN_SHARE_TO_SHRINK:
-                share = f"avg(int({_is_open(state)}))"
-                state = network.amend(_weaken(network, state.rows), **span, share=share)
-                open_share = state.metrics["share"] if state.metrics["whole"] else open_share
-        if state.metrics["low"] is None:
-            remaining.release()
-            return union_all([*finished, state.rows]).select("id", "now")
-        finished.append(state.rows.where(f"NOT {_is_open(state)}"))
-        pending = state.rows.where(_is_open(state))
-        remaining = remaining.succeeded_by(among(remaining.rows, pending))
+    state, steps = network.advance(start, **span), 0
+    while state.metrics["low"] is not None:
+        if steps >= _STEPS_BEFORE_CONTRACTING and _only_trees_fall(state):
+            break
+        share = f"avg(int({_is_open(state)}))"
+        state, steps = network.amend(_weaken(network, state.rows), **span, share=share), steps + 1
+        if large and state.metrics["whole"] and state.metrics["share"] <= _OPEN_SHARE_TO_SHRINK:
+            break
+    return state
+
+
+def _only_trees_fall(state: Saved) -> bool:
+    return state.metrics["high"] <= 2
 
 
 def _is_open(state: Saved) -> str:
@@ -92,7 +119,8 @@ def _weaken(network: Network, state: DataFrame) -> DataFrame:
 
     Only the two ends of that span are counted, so even a hub gets at most one row per position.
     """
-    ends = network.send(network.last_written.where("now < was")).selectExpr(
+    fallen = network.last_written.where("now < was")
+    ends = network.send(fallen).selectExpr(
         "id", "inline(array(struct(now AS at, 1L AS change), struct(was AS at, -1L AS change)))"
     )
     # Counting ahead of the shuffle takes a second one, which only a hub's messages are worth.
@@ -101,7 +129,8 @@ def _weaken(network: Network, state: DataFrame) -> DataFrame:
     summed = ends.repartition("id").groupBy("id", "at").agg(F.sum("change").alias("change"))
     own = {name: f"first({name}, true)" for name in ("support", "was", "now")}
     changes = "collect_list(if(change != 0, struct(at, change), NULL))"
-    heard = gather(union_all([state, summed]), changes=changes, lowest="min(at)", **own)
+    met = union_all(network.addressed(state, fallen, summed))
+    heard = gather(met, changes=changes, lowest="min(at)", **own)
     hit = "coalesce(lowest < now, false)"
     support = f"if({hit}, {_WEAKENED}, support) AS support"
     weakened = heard.selectExpr("id", support, "now AS was", f"now < was OR {hit} AS changed")

@@ -42,10 +42,15 @@ class Supersteps:
             "spark.sql.adaptive.enabled": "false",
             "spark.sql.shuffle.partitions": self.partitions,
             "spark.sql.autoBroadcastJoinThreshold": -1,
+            # Every step is planned anew, and needs neither inferred filters nor a long description.
+            "spark.sql.constraintPropagation.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
         }
         self._spark, self.session = spark, side_session(spark, settings)
+        self._task_rows = hot_rows(spark)
         self._state: Saved | None = None
         self._amended: Saved | None = None
+        self._inbox: Saved | None = None
         self._amendments = 0
 
     def keep(self, rows: DataFrame, **metrics: str) -> Saved:
@@ -67,9 +72,7 @@ class Supersteps:
         The metrics then cover just the rows that changed since the whole state was last written.
         The further metric ``whole`` tells which is the case.
         """
-        latest, size = self._amended or self._state, self._state.metrics.get("_size")
-        few = size is not None and latest.metrics["_changed"] <= _AMENDED_SHARE * size
-        if not few or self._amendments == _MOST_AMENDMENTS:
+        if not self._amending:
             sizes = {"_size": "count(1)", "_changed": "count_if(changed)"}
             saved = self.advance(state, **metrics, **sizes)
             return replace(saved, metrics={**saved.metrics, "whole": True})
@@ -79,13 +82,33 @@ class Supersteps:
             both = rows.selectExpr("*", "1 AS _age").union(self._amended.rows.selectExpr("*", "2"))
             rows = gather(both, **{n: f"min_by({n}, _age)" for n in rows.columns if n != "id"})
         saved = self.keep(rows, **metrics, _changed="count(1)")
-        if self._amended:
-            self._amended.release()
-        self._amended, self._amendments = saved, self._amendments + 1
+        for spent in filter(None, (self._amended, self._inbox)):
+            spent.release()
+        self._amended, self._inbox, self._amendments = saved, None, self._amendments + 1
         unchanged = self._state.rows.join(saved.rows.hint("shuffle_hash"), "id", "left_anti")
         current = unchanged.unionByName(saved.rows)
         return replace(saved, rows=current, metrics={**saved.metrics, "whole": False})
 
+    def addressed(
+        self, state: DataFrame, senders: DataFrame, inbox: DataFrame
+    ) -> tuple[DataFrame, DataFrame]:
+        """The part of the state that the next ``amend`` must be given, and the messages for it.
+
+        While few rows change, that is only the rows which send or get a message.
+        """
+        if not self._amending:
+            return state, inbox
+        self._inbox = self.keep(inbox)
+        ids = senders.select("id").union(self._inbox.rows.select("id"))
+        return state.join(ids.hint("shuffle_hash"), "id", "left_semi"), self._inbox.rows
+
+    @property
+    def _amending(self) -> bool:
+        """A state that isn't worth several tasks costs less to rewrite than to keep track of."""
+        latest, size = self._amended or self._state, self._state.metrics.get("_size", 0)
+        few = size > self._task_rows and latest.metrics["_changed"] <= _AMENDED_SHARE * size
+        return few and self._amendments < _MOST_AMENDMENTS
+
     @property
     def last_written(self) -> DataFrame:
         """A part of the state that holds at least the rows which the last superstep changed."""
@@ -100,7 +123,7 @@ class Network(Supersteps):
     of a hub are spread over several partitions, each of which gets a copy of the hub's state.
     """
 
-    def __init__(self, arcs: DataFrame, arc_count: int, vertex_count: int) -> None:
+    def __init__(self, arcs: DataFrame, arc_count: int, vertex_count: int = 0) -> None:
         super().__init__(arcs.sparkSession, arc_count + vertex_count)
         self._hubs = hot_keys(arcs, ["src"]) if arc_count > hot_rows(arcs.sparkSession) else None
         if self._hubs is None:

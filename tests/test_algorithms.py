@@ -229,6 +229,28 @@ def test_a_long_chain_costs_core_numbers_only_a_few_supersteps(spark, checkpoint
     assert len(checkpoints) < 20
 
 
+@pytest.mark.parametrize("hot_rows", [40, 100_000])
+def test_deep_trees_cost_core_numbers_only_a_few_supersteps(spark, checkpoints, hot_rows):
+    cliques = [*combinations(range(5), 2), *combinations(range(5, 9), 2)]
+    # A trunk that forks, a bridge between the cliques, a chain that ends in a ring, and a loop.
+    stems = [
+        [0, *range(1000, 1400)],
+        [1200, *range(2000, 2100)],
+        [1, *range(3000, 3100), 5],
+        [2, *range(4000, 4100), 4050],
+        [3050, *range(5000, 5050), 3050],
+        [3020, *range(6000, 6100)],
+    ]
+    # With a leaf on every vertex, no stem is a chain before the leaves are gone.
+    leaves = [(v, -v) for stem in stems for v in stem]
+    pairs = simple_pairs([*cliques, *leaves, *(pair for stem in stems for pair in pairwise(stem))])
+    neighbours = brute_force.undirected({end for pair in pairs for end in pair}, pairs)
+    expected = [(v, len(neighbours[v]), core) for v, core in brute_force.peel(neighbours).items()]
+    with scoped_settings(spark, {HOT_ROWS_SETTING: hot_rows}):
+        assert_same_rows(cores.core_numbers(arc_frame(spark, pairs)), expected)
+    assert len(checkpoints) < 70
+
+
 def test_a_long_chain_costs_strong_components_only_a_few_supersteps(spark, checkpoints):
     tree = [(5000 + child // 3, 5000 + child) for child in range(1, 400)]
     arcs = simple_arcs(with_chains([*random_edges(7, vertices=40, count=120), *tree]))

@@ -109,6 +109,7 @@ def test_a_superstep_shuffles_only_its_messages_and_survives_losing_the_cache(sp
     assert spark.conf.getAll == before
 
 
+@pytest.mark.usefixtures("hot_keys_everywhere")
 def test_an_amended_state_is_whole_and_still_needs_no_shuffle(spark):
     with network_of(spark.range(50).selectExpr("id AS src", "id AS dst")) as network:
         state, wholes = network.advance(network.out_totals(value="count(1)")), []
@@ -122,6 +123,22 @@ def test_an_amended_state_is_whole_and_still_needs_no_shuffle(spark):
     assert_same_rows(grouped, enumerate([1, 2, 3, 2] + [1] * 46))
 
 
+@pytest.mark.parametrize(("hot_rows", "regrouped"), [(6, [1, 2]), (50, range(50))])
+def test_of_a_large_state_only_senders_and_receivers_are_regrouped(spark, hot_rows, regrouped):
+    ring = spark.range(50).selectExpr("id AS src", "(id + 1) % 50 AS dst")
+    with scoped_settings(spark, {HOT_ROWS_SETTING: hot_rows}), network_of(ring) as network:
+        state = network.advance(network.out_totals(value="count(1)")).rows
+        state = network.amend(state.selectExpr("*", "id = 1 AS changed")).rows
+        senders = network.last_written.where("changed")
+        inbox = gather(network.send(senders), heard="sum(value)")
+        met = beside(*network.addressed(state, senders, inbox))
+        assert_same_rows(met.select("id"), zip(regrouped))
+        assert ("Exchange" in physical_plan(in_session(met, network.session))) == (hot_rows == 50)
+        raised = "value + coalesce(heard, 0) AS value", "heard IS NOT NULL AS changed"
+        state = network.amend(met.selectExpr("id", *raised)).rows
+    assert_same_rows(state.drop("changed"), enumerate([1, 1, 2] + [1] * 47))
+
+
 def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     outer = scratch.stage(spark.range(1))
     with scratch.scratch_scope():
