@@ -73,7 +73,7 @@ def build_index(
 
     It has a row per distinct vector: its ``length``, ``shard``, ``node`` number, ``embedding``,
     ``edges`` and ``ids``. Copies tie in every search, so only the smallest of their ids can ever be
-    returned, and those stand for them all.
+    returned, and those stand for them all. ``most_neighbours`` records the count.
     """
     rows = _first_of_each(_usable(vectors), _DIGEST, "id", count + 1)
     rows = rows.join(_cuts(rows, settings.shard_size, "shards"), "length")
@@ -96,7 +96,8 @@ def build_index(
 
     passed = declared(shards, "length", "shard", "embedding")
     schema = f"{passed}, node int, edges array<int>, ids array<long>"
-    return stage(map_groups(shards, ["length", "shard"], build, schema))
+    nodes = map_groups(shards, ["length", "shard"], build, schema)
+    return stage(nodes.withColumn("most_neighbours", F.lit(count)))
 
 
 def search(
@@ -107,20 +108,25 @@ def search(
 ) -> DataFrame:
     """``nearest_neighbours`` from an index. Every block of queries searches every shard.
 
-    While the audit falls short, the search is repeated with twice the beam. That always ends,
-    because a beam as wide as a shard is an exact search.
+    The first block holds the audited queries. While they fall short, it is searched again with
+    twice the beam, which always ends because a beam as wide as a shard is an exact search. The
+    other blocks are then searched once, with the beam that passed.
     """
     if settings.least_recall > 1:
         raise ValueError("no search can find more than all neighbours")
+    if not index.where(F.col("most_neighbours") < count).isEmpty():
+        raise ValueError(f"the index was built for fewer than {count} neighbours")
+    index = index.drop("most_neighbours")
     queries = save(_usable(queries), count="count(1)")
     one_in = max(ceil(queries.metrics["count"] / settings.audit_size), 1)
+    audited = f"pmod(xxhash64(1, id), {one_in}) = 0"
     blocks = _cuts(queries.rows, settings.block_size, "blocks")
     shards = index.groupBy("length").agg(F.max("shard").alias("last_shard"))
     asked = queries.rows.join(blocks, "length").join(broadcast_if_small(shards).rows, "length")
     asked = asked.selectExpr(
         *queries.rows.columns,
-        "int(pmod(xxhash64(id), blocks)) AS block",
-        f"pmod(xxhash64(1, id), {one_in}) = 0 AS audited",
+        f"if({audited}, 0, int(pmod(xxhash64(id), blocks))) AS block",
+        f"{audited} AS audited",
         "explode(sequence(0, last_shard)) AS shard",
     )
     nodes = index.join(blocks, "length")
@@ -128,13 +134,16 @@ def search(
 
     tasks, beam = union_all([nodes, asked]), max(settings.beam, count + 1)
     while True:
-        best = save(_ranked(tasks, count, beam))
+        best = save(_ranked(tasks.where("block = 0"), count, beam))
         recall = _recall(best.rows)
         if recall is None or recall >= settings.least_recall:
             break
         best.release()
         beam *= 2
-    found = best.rows.where("NOT exact").select("query_id", "rank", "vec_id", "score")
+    found = best.rows.where("NOT exact")
+    if queries.metrics["count"] > settings.block_size:
+        found = found.union(stage(_ranked(tasks.where("block > 0"), count, beam)))
+    found = found.select("query_id", "rank", "vec_id", "score")
     return found.withColumn("audited_recall", F.lit(recall).cast("double"))
 
 

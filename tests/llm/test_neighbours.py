@@ -6,6 +6,7 @@ from math import inf, nan
 import numpy as np
 import pytest
 
+from edgewise.llm import neighbours
 from edgewise.llm.kernels import search_graph
 from edgewise.llm.neighbours import GraphSettings, build_index, nearest_neighbours, search
 from edgewise.sources.tables import small_frame
@@ -62,6 +63,23 @@ def test_results_come_from_the_graph_and_a_poor_one_gets_a_wider_beam(spark):
     assert recall_of(audited, vectors, 5) >= 0.95
 
 
+def test_only_the_audited_block_is_searched_again(spark, monkeypatch):
+    searches, ranked = [], neighbours._ranked
+
+    def recorded(tasks, count, beam):
+        searches.append((beam, {row.id for row in tasks.select("id").dropna().collect()}))
+        return ranked(tasks, count, beam)
+
+    monkeypatch.setattr(neighbours, "_ranked", recorded)
+    vectors, narrow = cloud("directions"), replace(SMALL, beam=8, audit_size=50)
+    given = table(spark, vectors.items())
+    rows = nearest_neighbours(given, given.where("vec_id % 20 = 0"), 5, narrow).collect()
+    *trials, (beam, others) = searches
+    assert len(trials) > 1 and beam == trials[-1][0] and others
+    assert all(ids == set(range(0, 2000, 20)) - others for _, ids in trials)
+    assert recall_of(rows, vectors, 5) >= 0.9
+
+
 def test_copies_share_a_node_and_shards_stay_even(spark):
     index = build_index(table(spark, cloud("hot groups").items()), 4, SMALL)
     assert [row.ids for row in index.where("size(ids) > 1").collect()] == [[0, 3, 6, 9, 12]]
@@ -69,6 +87,12 @@ def test_copies_share_a_node_and_shards_stay_even(spark):
     assert sum(sizes) == 2000 - 666 and max(sizes) < 1.1 * SMALL.shard_size
 
 
+def test_an_index_refuses_to_give_more_neighbours_than_it_kept_copies_for(spark):
+    copies = table(spark, [(vec_id, [1.0]) for vec_id in range(9)])
+    with pytest.raises(ValueError, match="fewer than 3 neighbours"):
+        search(build_index(copies, 2), copies, 3)
+
+
 def test_pruning_drops_an_edge_that_a_nearer_neighbour_covers():
     angles = np.radians([0, 10, 12, -40])
     vectors = np.column_stack([np.cos(angles), np.sin(angles)]).astype(np.float32)
