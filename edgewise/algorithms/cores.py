@@ -11,7 +11,7 @@ from edgewise.algorithms.chains import undirected_runs
 from edgewise.plans.frames import union_all
 from edgewise.plans.network import Network, among, both_ways, gather, renamed
 from edgewise.plans.scratch import Saved, save, stage
-from edgewise.plans.skew import hot_rows, lookup
+from edgewise.plans.skew import lookup
 
 # How many supporters each position has lost: the running sum of the ``changes``, written out.
 _LOST = """aggregate(
@@ -52,9 +52,8 @@ def _settled(arcs: Saved, pending: DataFrame | None = None) -> DataFrame:
     A fall from ``was`` to ``now`` weakens only the bounds between the two. Vertices outside the
     span of all falls are therefore finished, and can be set aside with their arcs.
     """
-    large = arcs.metrics["arcs"] > hot_rows(arcs.rows.sparkSession)
     with closing(Network(arcs.rows, arcs.metrics["arcs"])) as network:
-        state = _lowered(network, _first_bounds(network) if pending is None else pending, large)
+        state = _lowered(network, _first_bounds(network) if pending is None else pending)
     if state.metrics["low"] is None:
         arcs.release()
         return state.rows.selectExpr(*_RESULT)
@@ -76,14 +75,14 @@ def _settled_by_chains(arcs: Saved, pending: DataFrame) -> DataFrame:
 
 
 def _first_bounds(network: Network) -> DataFrame:
-    degrees = network.advance(network.out_totals(degree="count(1)")).rows
+    degrees = network.out_totals(degree="count(1)")
     highest = _highest_possible_core(degrees)
     bound = f"int(least(degree, {highest}))"
     support = f"array_repeat(degree, {bound}) AS support"
     return degrees.selectExpr("id", support, f"{highest + 1} AS was", f"{bound} AS now")
 
 
-def _lowered(network: Network, start: DataFrame, large: bool) -> Saved:
+def _lowered(network: Network, start: DataFrame) -> Saved:
     """The state when no bound falls any more, or when it pays to go on with a smaller graph."""
     span = {"low": "min(if(now < was, now, NULL))", "high": "max(if(now < was, was, NULL))"}
     state, steps = network.advance(start, **span), 0
@@ -92,7 +91,7 @@ def _lowered(network: Network, start: DataFrame, large: bool) -> Saved:
             break
         share = f"avg(int({_is_open(state)}))"
         state, steps = network.amend(_weaken(network, state.rows), **span, share=share), steps + 1
-        if large and state.metrics["whole"] and state.metrics["share"] <= _OPEN_SHARE_TO_SHRINK:
+        if state.metrics["whole"] and state.metrics["share"] <= _OPEN_SHARE_TO_SHRINK:
             break
     return state
 

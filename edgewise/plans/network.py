@@ -94,9 +94,9 @@ class Supersteps:
     ) -> tuple[DataFrame, DataFrame]:
         """The part of the state that the next ``amend`` must be given, and the messages for it.
 
-        While few rows change, that is only the rows which send or get a message.
+        While few rows of a large state change, that is only the rows which send or get a message.
         """
-        if not self._amending:
+        if not self._amending or self._state.metrics["_size"] <= self._task_rows:
             return state, inbox
         self._inbox = self.keep(inbox)
         ids = senders.select("id").union(self._inbox.rows.select("id"))
@@ -104,9 +104,8 @@ class Supersteps:
 
     @property
     def _amending(self) -> bool:
-        """A state that isn't worth several tasks costs less to rewrite than to keep track of."""
-        latest, size = self._amended or self._state, self._state.metrics.get("_size", 0)
-        few = size > self._task_rows and latest.metrics["_changed"] <= _AMENDED_SHARE * size
+        latest, size = self._amended or self._state, self._state.metrics.get("_size")
+        few = size is not None and latest.metrics["_changed"] <= _AMENDED_SHARE * size
         return few and self._amendments < _MOST_AMENDMENTS
 
     @property

@@ -109,7 +109,6 @@ def test_a_superstep_shuffles_only_its_messages_and_survives_losing_the_cache(sp
     assert spark.conf.getAll == before
 
 
-@pytest.mark.usefixtures("hot_keys_everywhere")
 def test_an_amended_state_is_whole_and_still_needs_no_shuffle(spark):
     with network_of(spark.range(50).selectExpr("id AS src", "id AS dst")) as network:
         state, wholes = network.advance(network.out_totals(value="count(1)")), []
