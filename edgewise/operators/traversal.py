@@ -7,7 +7,8 @@ bag semantics: an element that is reached twice appears twice, until ``dedup``.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
+from functools import cached_property
 from itertools import starmap
 from typing import TYPE_CHECKING, ClassVar, Self
 
@@ -19,6 +20,7 @@ from edgewise.functions import elements, values
 from edgewise.operators.path_patterns import PathPattern, path_ends
 from edgewise.operators.percentiles import exact_percentiles
 from edgewise.plans.frames import quoted, union_all
+from edgewise.plans.ordering import without_first
 from edgewise.plans.scratch import save
 from edgewise.plans.skew import SALT, hub_join, lookup, reshuffled
 from edgewise.sources.mapping import EDGE_COLUMNS, VERTEX_COLUMNS, ElementSource
@@ -40,18 +42,25 @@ _LISTING_TYPE = (
 
 @dataclass(frozen=True, repr=False, eq=False)
 class Traversal:
-    """Steps that apply to any stream of results. ``rows`` is the stream as a DataFrame."""
+    """Steps that apply to any stream of results."""
 
     graph: PropertyGraph
-    rows: DataFrame
+    _stream: DataFrame
     sources: tuple[ElementSource, ...]
     steps: tuple[str, ...]
     kept: tuple[str, ...] = ()
     hopped: bool = False
+    # How best to skip depends on the next step, so a ``skip`` is only noted at first.
+    _skipped: int = field(default=0, kw_only=True)
 
     def __repr__(self) -> str:
         return ".".join(("g", *self.steps))
 
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The results as a DataFrame."""
+        return without_first(self._stream, self._skipped) if self._skipped else self._stream
+
     def where(self, condition: Column | str) -> Self:
         """Keep the results for which a condition on their columns is true."""
         return self._then("where", self.rows.where(condition), condition)
@@ -61,12 +70,15 @@ class Traversal:
         return self._then("order_by", self.rows.orderBy(*order), *order)
 
     def skip(self, count: int) -> Self:
-        """Drop the first results. Follow it by ``limit``, or all the others share one task."""
-        return self._then("skip", self.rows.offset(count), count)
+        """Drop the first results. Unless ``limit`` follows at once, all are numbered and saved."""
+        if count < 0:
+            raise ValueError(f"{count} results cannot be skipped")
+        return replace(self._then("skip", self._stream, count), _skipped=self._skipped + count)
 
     def limit(self, count: int) -> Self:
         """Keep ``count`` results: the first after ``order_by``, otherwise any, anew in each use."""
-        return self._then("limit", self.rows.limit(count), count)
+        rest = self._stream.offset(self._skipped) if self._skipped else self._stream
+        return self._then("limit", rest.limit(count), count)
 
     def dedup(self) -> Self:
         """Keep each result once, with the kept values of any one of its occurrences."""
@@ -137,7 +149,10 @@ class Traversal:
         return ValueTraversal(self.graph, rows, (), steps, self.kept)
 
     def _then(self, step: str, rows: DataFrame, *arguments: object) -> Self:
-        return replace(self, rows=rows, steps=self._steps(step, *arguments))
+        return replace(self._with_rows(rows), steps=self._steps(step, *arguments))
+
+    def _with_rows(self, rows: DataFrame) -> Self:
+        return replace(self, _stream=rows, _skipped=0)
 
     def _steps(self, step: str, *arguments: object) -> tuple[str, ...]:
         return (*self.steps, f"{step}({', '.join(map(repr, arguments))})")
@@ -402,7 +417,7 @@ class VertexTraversal(ElementTraversal):
 
     def _without(self, *names: str) -> VertexTraversal:
         kept = tuple(name for name in self.kept if name not in names)
-        return replace(self, rows=self.rows.drop(*names), kept=kept)
+        return replace(self._with_rows(self.rows.drop(*names)), kept=kept)
 
     def _incident(self, step: str, directions: list[str], types: tuple[str, ...]) -> EdgeTraversal:
         labels = {source.label for source in self.sources}
@@ -454,7 +469,7 @@ class EdgeTraversal(ElementTraversal):
     def both_v(self) -> VertexTraversal:
         """The vertices at both ends."""
         both_ways = self.rows.withColumn("_direction", F.explode(F.lit(["out", "in"])))
-        return replace(replace(self, rows=both_ways).other_v(), steps=self._steps("both_v"))
+        return replace(self._with_rows(both_ways).other_v(), steps=self._steps("both_v"))
 
     def other_v(self) -> VertexTraversal:
         """The end from which the edge was not reached."""

@@ -128,3 +128,15 @@ def in_order(
         .join(F.broadcast(carried), ["_group", "_slice"], "left")
         .select(*rows.columns, *results)
     )
+
+
+def without_first(rows: DataFrame, count: int) -> DataFrame:
+    """All but the first ``count`` rows, in their order. ``offset`` would put them into one task."""
+    # Places rise without gaps within a slice. They are saved to make every reader see the same.
+    numbers = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    placed = stage(rows.withColumns(numbers))
+    slices = placed.groupBy("_slice").agg(F.min("_place").alias("low"), F.count("*").alias("size"))
+    left = f"{count} - (sum(size) OVER (ORDER BY _slice) - size) AS to_skip"
+    reached = slices.selectExpr("low", "size", left).where("to_skip >= 0 AND to_skip < size")
+    (start,) = reached.selectExpr("min(low + to_skip)").first()
+    return placed.where(F.col("_place") >= start).orderBy("_place").drop(*numbers)

@@ -3,6 +3,8 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from edgewise.plans.ordering import without_first
+from edgewise.session import scoped_settings
 from edgewise.sources.tables import small_frame
 from tests.helpers import assert_same_rows, column
 from tests.tiny_graph import BIG, JOINED
@@ -165,3 +167,34 @@ def test_counts_can_be_traversed_further(tiny):
     per_name = tiny.V().group_count("name")
     assert column(per_name.count()) == [6] and column(per_name.count().count()) == [1]
     assert per_name.where("count > 1").limit(5).first() == ("Ada", 2)
+
+
+@pytest.mark.parametrize("count", [0, 1, 3, 1000])
+def test_skipping_without_a_limit_keeps_all_the_rest_in_order(tiny, count):
+    names = tiny.V().values("name")
+    tied = names.union(names).order_by(F.desc("value"))
+    assert list(tied.skip(count)) == list(tied)[count:]
+    assert list(tied.skip(1).skip(count).limit(2)) == list(tied)[count + 1 : count + 3]
+
+
+def test_skipped_results_stay_away_in_later_steps(tiny):
+    people = tiny.V().has_label("Person").order_by("key")
+    later = people.where(F.col("key") >= list(people)[2].key)
+    expected = later.out("KNOWS").project("id").collect()
+    assert_same_rows(people.skip(2).out("KNOWS").project("id"), expected)
+    with pytest.raises(ValueError):
+        people.skip(-1)
+
+
+def test_a_page_merges_only_the_leaders_of_each_task(tiny):
+    page = tiny.V().order_by("name").skip(2).limit(2).rows
+    assert "TakeOrderedAndProject" in page._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("count", [249, 250, 251])
+def test_the_rows_after_a_skip_are_spread_over_tasks(spark, count):
+    with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        rest = without_first(spark.range(1000, numPartitions=4), count)
+        ids, tasks = zip(*rest.withColumn("task", F.spark_partition_id()).collect())
+    assert list(ids) == list(range(count, 1000))
+    assert max(map(tasks.count, set(tasks))) < 250
