@@ -20,6 +20,7 @@ from edgewise.functions import elements, values
 from edgewise.operators.path_patterns import PathPattern, path_ends
 from edgewise.operators.percentiles import exact_percentiles
 from edgewise.plans.frames import quoted, union_all
+from edgewise.plans.network import Ledger
 from edgewise.plans.ordering import without_first
 from edgewise.plans.scratch import save
 from edgewise.plans.skew import SALT, hub_join, lookup, reshuffled
@@ -387,15 +388,16 @@ class VertexTraversal(ElementTraversal):
     def _closure(self, step: Callable[[VertexTraversal], VertexTraversal]) -> VertexTraversal:
         kept = self._without(_TRAIL).kept
         result = F.struct(*kept, F.col("label").alias("_label"), F.col("key").alias("_key"))
-        frontier, seen = self, save(self.rows.select(result.alias("result")).limit(0))
+        frontier, seen = self, Ledger(None, ["result"])
         while True:
-            found = step(frontier._with_trail()).rows.select(result, F.lit(True))
-            both = seen.rows.select("result", F.lit(False).alias("new")).union(found)
-            merged = both.groupBy("result").agg(F.bool_and("new").alias("new"))
-            seen = seen.succeeded_by(merged, new="count_if(new)")
-            if not seen.metrics["new"]:
+            # As a struct, a result with null parts joins like any other.
+            reached = step(frontier._with_trail()).rows.select(result.alias("result"))
+            found = save(reached.distinct())
+            new = seen.add(found.rows)
+            found.release()
+            if new is None:
                 return self._arrived("repeat", seen.rows.select("result.*"), kept)
-            frontier = self._arrived("repeat", seen.rows.where("new").select("result.*"), kept)
+            frontier = self._arrived("repeat", new.select("result.*"), kept)
 
     def _with_trail(self) -> VertexTraversal:
         return self if _TRAIL in self.kept else self.keep(**{_TRAIL: F.hash("key", *self.kept)})

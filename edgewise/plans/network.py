@@ -177,10 +177,15 @@ def network_of(arcs: DataFrame, vertex_count: int = 0) -> Iterator[Network]:
 
 
 class Ledger:
-    """The rows that a search has found, one per key. A step writes only those that it adds."""
+    """The rows that a search has found, one per key. A step writes only those that it adds.
 
-    def __init__(self, steps: Supersteps, keys: list[str]) -> None:
+    A search whose size is unknown has no ``steps``. Its rows are then saved as tables, which Spark
+    scans without a shuffle whenever it can tell that few rows are being added.
+    """
+
+    def __init__(self, steps: Supersteps | None, keys: list[str]) -> None:
         self._steps, self._keys = steps, keys
+        self._keep = steps.keep if steps else save
         self._parts: list[Saved] = []
         self._folds: list[int] = []
 
@@ -194,11 +199,11 @@ class Ledger:
         They can be read until more rows have been added.
         """
         if self._parts:
-            rows = rows.join(self.rows.hint("shuffle_hash"), self._keys, "left_anti")
-        added = self._steps.keep(rows, added="count(1)")
+            rows = rows.join(self._to_check(rows), self._keys, "left_anti")
+        added = self._keep(rows, added="count(1)")
         while len(self._folds) >= _FOLD_AT and self._folds[-_FOLD_AT] == self._folds[-1]:
             spent = self._parts[-_FOLD_AT:]
-            folded = self._steps.keep(union_all(p.rows for p in spent).repartition(*self._keys))
+            folded = self._keep(union_all(p.rows for p in spent).repartition(*self._keys))
             self._parts[-_FOLD_AT:], self._folds[-_FOLD_AT:] = [folded], [self._folds[-1] + 1]
             for part in spent:
                 part.release()
@@ -206,6 +211,11 @@ class Ledger:
         self._folds.append(0)
         return added.rows if added.metrics["added"] else None
 
+    def _to_check(self, offered: DataFrame) -> DataFrame:
+        if self._steps:
+            return self.rows.hint("shuffle_hash")
+        return self.rows.join(offered, self._keys, "left_semi")
+
 
 def gather(messages: DataFrame, **aggregates: str) -> DataFrame:
     """Combine the messages for each ``id`` with the named SQL aggregates."""

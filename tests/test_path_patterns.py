@@ -8,9 +8,22 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from edgewise import PathPattern, both, in_, out
+from edgewise import (
+    EdgeSource,
+    End,
+    GraphMapping,
+    PathPattern,
+    PropertyGraph,
+    Tables,
+    VertexSource,
+    both,
+    in_,
+    out,
+)
 from edgewise.algorithms.regular_paths import accepted_ends
 from edgewise.jobs.ownership import MONEY_TRAIL
+from edgewise.plans import network
+from edgewise.plans.scratch import save
 from edgewise.plans.skew import HOT_ROWS_SETTING
 from edgewise.session import scoped_settings
 from edgewise.sources.tables import small_frame
@@ -114,6 +127,26 @@ def test_any_step_can_be_repeated_until_nothing_is_new(tiny):
     assert_same_rows(found.project("start", "key"), expected)
 
 
+def test_a_repetition_writes_only_what_each_pass_adds(spark, monkeypatch):
+    written = []
+
+    def recorded(rows, **metrics):
+        saved = save(rows, **metrics, size="count(1)")
+        written.append(saved.metrics["size"])
+        return saved
+
+    monkeypatch.setattr(network, "save", recorded)
+    # A ring of seven stops, the first of which leads to all the others as well.
+    stops = spark.range(507).selectExpr("id AS n", "if(id < 7, pmod(id - 1, 7), 0) AS previous")
+    onward = EdgeSource("NEXT", "stops", End("Stop", "previous"), End("Stop", "n"), key="n")
+    mapping = GraphMapping("ring", [VertexSource("Stop", "stops", key="n")], [onward])
+    start = PropertyGraph(mapping, Tables(spark, {"stops": stops})).V(["Stop:0"])
+    found = start.keep(note="string(NULL)").repeat(lambda stop: stop.out("NEXT"))
+    assert_same_rows(found.project("key", "note"), [(key, None) for key in range(507)])
+    # The first six passes are folded into one table after the seventh.
+    assert written == [501, 1, 1, 1, 1, 1, 1, 506, 0]
+
+
 def test_a_path_of_unknown_edges_can_only_be_empty(tiny):
     found = tiny.V(["City:1"]).nearest_along(out("FLIES_TO").repeat(0))
     assert_same_rows(found.project("id", "hops", "origin"), [("City:1", 0, ("City", 1))])
