@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from edgewise.algorithms.condensation import condense
 from edgewise.plans.frames import union_all
-from edgewise.plans.network import gather
-from edgewise.plans.scratch import save
+from edgewise.plans.network import beside, gather, renamed
+from edgewise.plans.scratch import save, stage
 from edgewise.plans.skew import lookup
 from edgewise.sources.store import Store
 
@@ -53,6 +53,26 @@ class ReachabilityIndex(NamedTuple):
             for name, rows in self._asdict().items():
                 draft.replace(name, rows)
 
+    def extended(self, arcs: DataFrame) -> ReachabilityIndex:
+        """The index of the graph with further arcs. The earlier arcs aren't needed for that.
+
+        An arc beside a path that exists changes nothing. If there are others, the labels stand in
+        for the earlier arcs: they connect the same units, by two hops at most.
+        """
+        asked = self.answer(arcs.select("src", "dst").distinct(), "src", "dst")
+        unforeseen = renamed(asked.where("NOT reaches").drop("reaches"), self.members)
+        added = save(unforeseen, arcs="count(1)")
+        if not added.metrics["arcs"]:
+            return self
+        leaving = self.labels.selectExpr("id AS src", "explode(outs) AS dst")
+        entering = self.labels.selectExpr("explode(ins) AS src", "id AS dst")
+        units = self.build(union_all([added.rows, leaving, entering]))
+        merged = units.members.toDF("id", "merged")
+        members = lookup(self.members.toDF("member", "id"), merged, "id", "left")
+        members = units.members.union(members.selectExpr("member", "coalesce(merged, id)"))
+        cyclic = units.cyclic.union(self.cyclic.join(merged, "id", "left_anti")).distinct()
+        return units._replace(members=stage(members), cyclic=stage(cyclic))
+
     def answer(
         self,
         pairs: DataFrame,
@@ -67,15 +87,16 @@ class ReachabilityIndex(NamedTuple):
         null or unknown reaches nothing. An answer takes lookups only, however long its path is.
         """
         rows = pairs.select(F.struct("*"), one, other).toDF("pair", "one", "other")
+        units = beside(self.labels, self.cyclic.withColumn("cyclic", F.lit(True)))
         for end in ("one", "other"):
             rows = lookup(rows, self.members.toDF(end, "unit"), end, "left")
             rows = rows.withColumn(end, F.coalesce("unit", end)).drop("unit")
             own = (f"array_append({name}, id) AS {end}_{name}" for name in ("outs", "ins"))
-            rows = lookup(rows, self.labels.selectExpr(f"id AS {end}", *own), end, "left")
-        rows = lookup(rows, self.cyclic.selectExpr("id AS one", "true AS cyclic"), "one", "left")
+            known = units.selectExpr(f"id AS {end}", f"cyclic AS {end}_cyclic", *own)
+            rows = lookup(rows, known, end, "left")
 
         def reaches(start: str, end: str) -> Column:
-            met = f"if(one = other, cyclic, arrays_overlap({start}_outs, {end}_ins))"
+            met = f"if(one = other, one_cyclic, arrays_overlap({start}_outs, {end}_ins))"
             return F.expr(f"coalesce({met}, false)")
 
         answers = {forward: reaches("one", "other"), backward: reaches("other", "one")}

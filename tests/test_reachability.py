@@ -43,6 +43,23 @@ def test_a_stored_index_answers_every_pair(spark, tmp_path):
     assert_same_rows(found, expected)
 
 
+def test_an_index_takes_further_arcs_without_the_earlier_ones(spark):
+    earlier = [(1, 2), (2, 1), (2, 3), (3, 4), (4, 5), (5, 4), (6, 7), (8, 8), (10, 11), (11, 10)]
+    # Arcs that merge two cycles, join two pieces, bring a new vertex, loop, and change nothing.
+    later = [(5, 2), (7, 3), (4, 0), (6, 6), (1, 5), (1, 5)]
+    successors = adjacency(range(12), earlier + later)
+    beyond = {v: set().union(*(reachable(successors, w) for w in successors[v])) for v in range(12)}
+    pairs = list(product(successors, repeat=2))
+
+    index = ReachabilityIndex.build(small_frame(spark, earlier, ARCS))
+    assert index.extended(small_frame(spark, [(1, 5), (4, 4)], ARCS)) is index
+    extended = index.extended(small_frame(spark, later, ARCS))
+    found = extended.answer(small_frame(spark, pairs, ARCS), "src", "dst")
+    assert_same_rows(found, [(a, b, b in beyond[a]) for a, b in pairs])
+    assert_same_rows(extended.members, [(2, 1), (3, 1), (4, 1), (5, 1), (11, 10)])
+    assert_same_rows(extended.cyclic, zip([1, 6, 8, 10]))
+
+
 def test_a_deep_chain_and_a_hub_take_few_passes_and_short_labels(spark, monkeypatch):
     length, passes = 2000, counted(monkeypatch, reachability, "_filed")
     chain = spark.range(length).selectExpr("id AS src", "id + 1 AS dst")
