@@ -1,6 +1,12 @@
 """Bounds on what jobs shuffle, write and hold in one task, on graphs made up for the tests."""
 
+import random
+from collections import Counter
+
+import pyarrow as pa
+
 from edgewise.algorithms import routes
+from edgewise.operators import recommend
 from edgewise.sources.tables import small_frame
 from tests.helpers import assert_same_rows
 
@@ -18,3 +24,34 @@ def test_a_route_search_makes_no_offers_that_the_other_side_rules_out(spark, mon
     found = routes.best_routes(arcs, small_frame(spark, [(0, 1)], "origin long, goal long"), 1)
     assert_same_rows(found.select("cost", "route"), [(99, [0, 2, 4, 3, 1])])
     assert max(sizes) <= 5
+
+
+def test_origins_that_reach_the_same_middle_share_its_list(spark, monkeypatch):
+    def weigh(table):
+        place = pa.array([1], "int32")
+        return pa.table({"origin": [0], "target": [0], "score": [table.nbytes], "place": place})
+
+    monkeypatch.setattr(recommend, "largest_sums", lambda count: weigh)
+    first = spark.range(2000).selectExpr("id AS origin", "0L AS middle", "1L AS weight")
+    second = spark.range(500).selectExpr("0L AS middle", "99 * id AS target", "1L AS weight")
+    known = first.selectExpr("origin", "0L AS target")
+    batches = recommend.best_two_hop(first, second, known, 1).collect()
+    assert sum(batch.score for batch in batches) < 2000 * 500
+
+
+def test_packed_lists_keep_any_ids_and_weights(spark):
+    dice = random.Random(1)
+    ids = [-(2**63), -129, -1, 0, 127, 128, 2**14, 2**53 + 1, 2**63 - 2, 2**63 - 1]
+    arcs = [(a, b, dice.choice([1, 127, 128, 2**28])) for a in ids for b in dice.sample(ids, 4)]
+    expected = []
+    for origin in ids:
+        scores, own = Counter(), {b: weight for a, b, weight in arcs if a == origin}
+        for middle, target, weight in arcs:
+            if middle in own and target not in own:
+                scores[target] += own[middle] * weight
+        best = sorted(scores, key=lambda target: (-scores[target], target))[:3]
+        expected += [(origin, t, scores[t], place) for place, t in enumerate(best, 1)]
+    first = small_frame(spark, arcs, "origin long, middle long, weight long")
+    second = first.toDF("middle", "target", "weight")
+    known = first.selectExpr("origin", "middle AS target")
+    assert_same_rows(recommend.best_two_hop(first, second, known, 3), expected)
