@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from contextlib import closing
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgewise.plans.network import beside, both_ways, gather, network_of
+from edgewise.plans.network import Network, beside, both_ways, gather, network_of
+from edgewise.plans.scratch import save
 from edgewise.sources.tables import small_frame
 
 # HyperLogLog's standard error is 1.04 / sqrt(2^bits): 0.8% for one count, 4.6% for one per vertex.
 _COUNT_BITS = 14
 _REACH_BITS = 9
+_NEIGHBOURHOOD = f"hll_union(hll_sketch_agg(dst, {_REACH_BITS}), hll_sketch_agg(id, {_REACH_BITS}))"
 
 # A quantile's rank is off by at most the number of values divided by this.
 _QUANTILE_ACCURACY = 10_000
@@ -76,12 +80,74 @@ def estimate_reach(pairs: DataFrame, hops: int) -> DataFrame:
     The first is exact. For the others each vertex holds a sketch of the set, and merges its
     neighbours' sketches once per hop (Boldi, Rosa and Vigna, 2011).
     """
-    sketch = f"hll_union(hll_sketch_agg(dst, {_REACH_BITS}), hll_sketch_agg(id, {_REACH_BITS}))"
-    further = "array_append(reach, greatest(array_max(reach), hll_sketch_estimate(sketch)))"
     with network_of(both_ways(pairs)) as network:
-        state = network.advance(network.out_totals(reach="array(count(1) + 1)", sketch=sketch)).rows
-        for _ in range(hops - 1):
-            heard = network.send(state).select("id", "sketch").union(state.select("id", "sketch"))
-            grown = beside(state.drop("sketch"), gather(heard, sketch="hll_union_agg(sketch)"))
-            state = network.advance(grown.selectExpr("id", f"{further} AS reach", "sketch")).rows
-    return state.drop("sketch")
+        if not network.has_hubs:
+            return _reach(network, hops)
+        degrees = network.advance(network.out_totals(n="count(1)"), hub="max(struct(n, id)).id")
+        is_hub = F.col("id") == F.lit(degrees.metrics["hub"])
+        arcs = save(_with_distances(network, degrees.rows, is_hub, hops), arcs="count(1)")
+    with closing(Network(arcs.rows, arcs.metrics["arcs"])) as network:
+        reach = _reach_around_hub(network, is_hub, hops)
+    arcs.release()
+    return reach
+
+
+def _reach(network: Network, hops: int) -> DataFrame:
+    start = network.out_totals(reach="array(count(1) + 1)", sketch=_NEIGHBOURHOOD)
+    state = network.advance(start).rows
+    for _ in range(hops - 1):
+        heard = network.send(state).select("id", "sketch").union(state.select("id", "sketch"))
+        state = network.advance(_estimated(_merged(state, heard))).rows
+    return state.select("id", "reach")
+
+
+def _merged(state: DataFrame, heard: DataFrame) -> DataFrame:
+    return beside(state.drop("sketch"), gather(heard, sketch="hll_union_agg(sketch)"))
+
+
+def _estimated(state: DataFrame) -> DataFrame:
+    further = "array_append(reach, greatest(array_max(reach), hll_sketch_estimate(sketch)))"
+    return state.withColumn("reach", F.expr(further))
+
+
+def _with_distances(network: Network, vertices: DataFrame, is_hub: Column, hops: int) -> DataFrame:
+    """The arcs and a self-loop per vertex, with the receiver's ``distance`` from the hub.
+
+    Distances run from 1, which the hub has too, to ``hops``, which stands for all beyond as well.
+    """
+    state = vertices.select("id", F.when(is_hub, 0).otherwise(hops).alias("distance"))
+    for hop in range(hops - 1):
+        found = gather(network.send(state.where(f"distance = {hop}")), found="min(distance) + 1")
+        nearer = beside(state, found).selectExpr("id", "least(distance, found) AS distance")
+        state = network.advance(nearer).rows
+    state = state.selectExpr("id", "greatest(distance, 1) AS distance")
+    arcs = network.send(state).selectExpr("id AS src", "src AS dst", "distance")
+    return arcs.union(state.selectExpr("id AS src", "id AS dst", "distance"))
+
+
+def _reach_around_hub(network: Network, is_hub: Column, hops: int) -> DataFrame:
+    """Within h hops, a vertex at distance d from the hub reaches all that the hub does in h - d.
+
+    So it is given that sketch of the hub, and is sent only the sketches that add something to it.
+    """
+    start = network.out_totals(
+        reach="array(count(1))",
+        sketch=_NEIGHBOURHOOD,
+        own="max(if(dst = id, distance, 0))",
+        farthest="max(distance)",
+    )
+    state, balls = network.advance(start).rows, []
+    for hop in range(2, hops + 1):
+        ball = F.lit(state.where(is_hub).collect()[0].sketch)
+        balls.append(F.hll_union(ball, ball))
+        given = {hop - radius: ball for radius, ball in enumerate(balls, start=1)}
+        # Up to this distance the sketch is of no use. A generator has it computed only once.
+        idle = (F.when(F.hll_union(ball, "sketch") == ball, far) for far, ball in given.items())
+        covered = F.explode(F.array(F.coalesce(*idle, F.lit(0)))).alias("covered")
+        senders = state.select("id", "sketch", "farthest", covered).where("farthest > covered")
+        merged = _merged(state, network.send(senders).where("distance > covered"))
+        own = F.coalesce(*(F.when(F.col("own") == far, ball) for far, ball in given.items()))
+        sketch = F.coalesce(F.hll_union("sketch", own), "sketch", own)
+        grown = _estimated(merged.withColumn("sketch", sketch))
+        state = network.advance(grown if hop < hops else grown.drop("sketch")).rows
+    return state.select("id", "reach")

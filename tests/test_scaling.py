@@ -4,10 +4,14 @@ import random
 from collections import Counter
 
 import pyarrow as pa
+import pytest
 
-from edgewise.algorithms import routes
+from edgewise.algorithms import routes, sketches
 from edgewise.operators import recommend
+from edgewise.plans.skew import HOT_ROWS_SETTING
+from edgewise.session import scoped_settings
 from edgewise.sources.tables import small_frame
+from tests import brute_force
 from tests.helpers import assert_same_rows
 
 
@@ -55,3 +59,24 @@ def test_packed_lists_keep_any_ids_and_weights(spark):
     second = first.toDF("middle", "target", "weight")
     known = first.selectExpr("origin", "middle AS target")
     assert_same_rows(recommend.best_two_hop(first, second, known, 3), expected)
+
+
+def test_sketches_that_add_nothing_to_a_hubs_are_not_sent(spark, monkeypatch):
+    sent, gather = [], sketches.gather
+
+    def counting(messages, **aggregates):
+        sent.append(messages.count() if "sketch" in aggregates else 0)
+        return gather(messages, **aggregates)
+
+    monkeypatch.setattr(sketches, "gather", counting)
+    pairs = [*((0, v) for v in range(1, 2000)), *((v, v + 1) for v in range(1, 2010))]
+    with scoped_settings(spark, {HOT_ROWS_SETTING: 500}):
+        found = sketches.estimate_reach(small_frame(spark, pairs, "src long, dst long"), 4)
+    neighbours, reach = brute_force.undirected(range(2011), pairs), dict(found.collect())
+    for vertex in (0, 1, 700, *range(1995, 2011)):
+        ball, sizes = {vertex}, []
+        for _ in range(4):
+            ball = ball.union(*(neighbours[v] for v in ball))
+            sizes.append(len(ball))
+        assert reach[vertex] == pytest.approx(sizes, rel=0.15)
+    assert len(reach) == 2011 and sum(sent) < 200
