@@ -12,8 +12,8 @@ from pyspark.sql.types import DataType, IntegralType
 
 from edgewise.operators.pattern import Pattern
 from edgewise.operators.traversal import EdgeTraversal, VertexTraversal
-from edgewise.plans.frames import quoted, union_all
-from edgewise.plans.skew import lookup, reshuffled
+from edgewise.plans.frames import estimated_bytes, quoted, union_all
+from edgewise.plans.skew import Hubs, hot_rows, lookup, reshuffled
 from edgewise.sources.mapping import (
     EDGE_COLUMNS,
     VERTEX_COLUMNS,
@@ -28,6 +28,9 @@ from edgewise.sources.tables import Tables
 
 Ids = Sequence[str] | DataFrame | None
 
+# A table with fewer bytes than this for each row of a hot key is too small for hubs to matter.
+_HUB_ROW_BYTES = 128
+
 
 class PropertyGraph:
     """Vertices and edges as lazy projections of the tables that a mapping names.
@@ -100,15 +103,26 @@ class PropertyGraph:
             kept = kept.join(keys, column, "left_semi")
         return kept.select(*map(quoted, edges.columns))
 
-    def with_dangling(self, edges: DataFrame, source: EdgeSource) -> DataFrame:
-        """Add ``_dangling``, which is true for the rows that ``attached`` would drop."""
+    def with_dangling(self, edges: DataFrame, source: EdgeSource, hubs: Hubs = Hubs()) -> DataFrame:
+        """Add ``_dangling``, which is true for the rows that ``attached`` would drop.
+
+        The edges at the given ``hubs`` are spread over tasks, by their ends and their ``key``.
+        """
         flagged = edges
         for end, column in ((source.start, "src"), (source.end, "dst")):
             keys = self.vertices(end.label).selectExpr(f"key AS {column}", f"true AS _has_{column}")
-            flagged = flagged.join(keys, column, "left")
+            flagged = hubs.join(flagged, keys, column, "left", by=["key", "src", "dst"])
         dangling = "_has_src IS NULL OR _has_dst IS NULL AS _dangling"
         return flagged.selectExpr(*map(quoted, edges.columns), dangling)
 
+    def hubs_in(self, rows: DataFrame, source: EdgeSource) -> Hubs:
+        """The hot keys at either end of some rows of a source's table, found from a sample."""
+        if estimated_bytes(rows) <= _HUB_ROW_BYTES * hot_rows(self.spark):
+            return Hubs()
+        ends = (F.col(quoted(end.column)) for end in (source.start, source.end))
+        keys = F.array(*(end.cast(self.mapping.key_type) for end in ends))
+        return Hubs.of(rows.select(F.explode(keys).alias("key")), "key")
+
     def vertex_sources(self, *labels: str) -> list[VertexSource]:
         """The sources of the given labels, or of all."""
         return with_labels(self.mapping.vertices, labels)

@@ -88,6 +88,19 @@ class Hubs(NamedTuple):
             tasks_for(rows.sparkSession, count), key, SALT
         )
 
+    def join(
+        self, rows: DataFrame, other: DataFrame, key: str, how: str, by: Sequence[str]
+    ) -> DataFrame:
+        """An inner or left join in which each part of a hub's rows meets a copy of its match.
+
+        Adaptive execution splits a partition only once it is large in compressed form, by when
+        sorting it takes gigabytes.
+        """
+        if not self.keys:
+            return rows.join(other, key, how)
+        copies = other.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._parts_of(key) - 1)))
+        return self._salted(rows, key, by).join(copies, [key, SALT], how).drop(SALT)
+
     def _salted(self, rows: DataFrame, key: str, by: Sequence[str]) -> DataFrame:
         return rows.withColumn(SALT, F.pmod(F.hash(*by), self._parts_of(key)))
 

@@ -18,7 +18,8 @@ def ingest_edges(graph: PropertyGraph, source: EdgeSource, draft: Draft, batch:
     keyed = batch.withColumn("key", F.col(source.key))
     fresh = unseen(draft, ["edges", "quarantine"], keyed, "key")
     edges = fresh.selectExpr(*graph.projection(source))
-    checked = graph.with_dangling(edges, source).selectExpr(*edges.columns, f"{_OUTCOME} AS reason")
+    flagged = graph.with_dangling(edges, source, graph.hubs_in(batch, source))
+    checked = flagged.selectExpr(*edges.columns, f"{_OUTCOME} AS reason")
     tables = {"edges": edges.columns, "quarantine": checked.columns}
     draft.split(checked, F.expr("if(reason IS NULL, 'edges', 'quarantine')"), tables, append=True)
 

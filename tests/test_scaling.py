@@ -5,14 +5,18 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from edgewise.algorithms import routes, sketches
 from edgewise.operators import recommend
 from edgewise.plans.skew import HOT_ROWS_SETTING
 from edgewise.session import scoped_settings
+from edgewise.sources.films import FILM_SCHEMAS
+from edgewise.sources.store import Store
 from edgewise.sources.tables import small_frame
 from tests import brute_force
 from tests.helpers import assert_same_rows
+from tests.verify import JOBS
 
 
 def test_a_route_search_makes_no_offers_that_the_other_side_rules_out(spark, monkeypatch):
@@ -80,3 +84,44 @@ def test_sketches_that_add_nothing_to_a_hubs_are_not_sent(spark, monkeypatch):
             sizes.append(len(ball))
         assert reach[vertex] == pytest.approx(sizes, rel=0.15)
     assert len(reach) == 2011 and sum(sent) < 200
+
+
+@pytest.fixture(scope="module")
+def star_dir(spark, tmp_path_factory):
+    """A film graph of 2,000 people who each link to person 0. Only that one is verified."""
+    folder, day = tmp_path_factory.mktemp("star"), "timestamp_ntz'2025-01-01 00:00:00'"
+    times = f"{day} AS created_at", f"{day} AS received_at"
+    filled = {
+        "people": ("id AS person_id", "id = 0 AS verified"),
+        "links": ("id AS link_id", "id AS src_id", "0L AS dst_id", *times),
+    }
+    for table, schema in FILM_SCHEMAS.items():
+        rows = small_frame(spark, [], schema)
+        if table in filled:
+            rows = rows.unionByName(spark.range(2000).selectExpr(*filled[table]), True)
+        rows.coalesce(1).write.parquet(str(folder / f"{table}.parquet"))
+    return str(folder)
+
+
+@pytest.fixture
+def as_if_large(spark):
+    """Have small tables shuffled like large ones."""
+    settings = {
+        HOT_ROWS_SETTING: 50,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with scoped_settings(spark, settings):
+        yield
+
+
+def rows_per_file(spark, folder, table):
+    rows = Store(spark, folder).read(table).select(F.input_file_name().alias("file"))
+    return [row["count"] for row in rows.groupBy("file").count().collect()]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_stream_ingests_a_hubs_links_in_several_tasks(spark, star_dir, tmp_path):
+    JOBS["stream_link_ingest"](spark, star_dir, tmp_path)
+    sizes = rows_per_file(spark, tmp_path, "edges")
+    assert sum(sizes) == 2000 and max(sizes) < 800
