@@ -47,6 +47,7 @@ class PropertyGraph:
         self.tables = tables
         self.spark = tables.spark
         self._frames: dict[ElementSource, DataFrame] = {}
+        self._hubs: dict[EdgeSource, Hubs] = {}
 
     def V(self, ids: Ids = None, labels: Sequence[str] = ()) -> VertexTraversal:
         """Start a traversal at all vertices, or those in a list or a DataFrame's column ``id``.
@@ -115,6 +116,12 @@ class PropertyGraph:
         dangling = "_has_src IS NULL OR _has_dst IS NULL AS _dangling"
         return flagged.selectExpr(*map(quoted, edges.columns), dangling)
 
+    def hubs(self, source: EdgeSource) -> Hubs:
+        """The hubs in all of a source's table, which are looked for only once."""
+        if source not in self._hubs:
+            self._hubs[source] = self.hubs_in(self.table_rows(source, null_ends=True), source)
+        return self._hubs[source]
+
     def hubs_in(self, rows: DataFrame, source: EdgeSource) -> Hubs:
         """The hot keys at either end of some rows of a source's table, found from a sample."""
         if estimated_bytes(rows) <= _HUB_ROW_BYTES * hot_rows(self.spark):

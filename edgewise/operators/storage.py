@@ -83,7 +83,8 @@ def _with_outcome(graph: PropertyGraph, source: EdgeSource) -> DataFrame:
         rows = rows.groupBy(*columns).agg(F.count("*").alias("_rows"))
     else:
         rows = rows.selectExpr("*", "1L AS _rows")
-    edges = graph.with_dangling(rows.selectExpr(*graph.projection(source), "_rows"), source)
+    edges = rows.selectExpr(*graph.projection(source), "_rows")
+    edges = graph.with_dangling(edges, source, graph.hubs(source))
     first = """CASE WHEN src IS NULL OR dst IS NULL THEN 'null_end'
                     WHEN _dangling THEN 'dangling' ELSE 'stored' END"""
     return edges.selectExpr(

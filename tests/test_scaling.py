@@ -125,3 +125,10 @@ def test_a_stream_ingests_a_hubs_links_in_several_tasks(spark, star_dir, tmp_pat
     JOBS["stream_link_ingest"](spark, star_dir, tmp_path)
     sizes = rows_per_file(spark, tmp_path, "edges")
     assert sum(sizes) == 2000 and max(sizes) < 800
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_store_gets_a_hubs_edges_from_several_tasks(spark, star_dir, tmp_path):
+    JOBS["build_graph_store"](spark, star_dir, tmp_path)
+    sizes = rows_per_file(spark, tmp_path, "edges")
+    assert sum(sizes) == 2000 and max(sizes) < 800
