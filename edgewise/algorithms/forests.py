@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgewise.algorithms.components import connected_components
-from edgewise.algorithms.hierarchy import find_roots
+from edgewise.algorithms.hierarchy import find_roots, rank_lists
 from edgewise.plans.frames import union_all
 from edgewise.plans.network import both_ways, gather, renamed
 from edgewise.plans.ordering import Next, in_order
@@ -100,11 +100,23 @@ def cut_vertices(pairs: DataFrame) -> DataFrame:
 
 
 def _shallow_forest(pairs: DataFrame) -> DataFrame:
-    """Any spanning forest will do. Preferring edges at hubs merges trees in very few passes."""
+    """Any spanning forest will do. Hooking vertices to their largest neighbour leaves few trees."""
     degrees = stage(gather(pairs.selectExpr("explode(array(src, dst)) AS id"), degree="count(1)"))
     sized = lookup(lookup(pairs, degrees.toDF("src", "a"), "src"), degrees.toDF("dst", "b"), "dst")
-    ranked = sized.selectExpr("src", "dst", "struct(-greatest(a, b) AS rank, src, dst) AS edge")
-    return minimum_forest(ranked).select("edge.src", "edge.dst", "tree")
+    # Hooks lead to a higher degree, or else to a higher id, so they close no cycle.
+    upward = sized.selectExpr(
+        "if(a <= b, src, dst) AS id", "if(a <= b, dst, src) AS parent", "greatest(a, b) AS degree"
+    )
+    offers = union_all([upward, degrees.select("id")])
+    hooks = stage(gather(offers, parent="max_by(parent, degree)"))
+    roots = stage(find_roots(hooks).select("id", "root"))
+
+    rooted = lookup(lookup(pairs, roots.toDF("src", "a"), "src"), roots.toDF("dst", "b"), "dst")
+    between = minimum_forest(rooted.selectExpr("a src", "b dst", "struct(a, b, src, dst) AS edge"))
+    trees = between.selectExpr("explode(array(edge.a, edge.b)) AS root", "tree").distinct()
+    hooked = lookup(hooks.where("parent IS NOT NULL").join(roots, "id"), trees, "root", "left")
+    within = hooked.selectExpr("id AS src", "parent AS dst", "coalesce(tree, root) AS tree")
+    return stage(within.union(between.select("edge.src", "edge.dst", "tree")))
 
 
 def _toured(forest: DataFrame) -> DataFrame:
@@ -122,7 +134,7 @@ def _toured(forest: DataFrame) -> DataFrame:
     )
     pair = F.expr("least(id.start, id.end)"), F.expr("greatest(id.start, id.end)")
     below = stage(
-        find_roots(steps)
+        rank_lists(steps, 2 * forest.count())
         .groupBy(*pair, F.col("root.end").alias("tree"))
         .agg(F.expr("max_by(id, depth) down"), F.expr("min(depth) up"), F.expr("max(depth) entry"))
         .selectExpr("down.end id", "tree", "down.start parent", "up + 1 first", "entry + 1 last")

@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from edgewise.plans.frames import union_all
-from edgewise.plans.scratch import save
+from edgewise.plans.scratch import save, stage
+from edgewise.plans.skew import hot_rows
+
+# One in this many members of a long list is a milestone.
+_MILESTONE_EVERY = 8
 
 
 def find_roots(parents: DataFrame, routes: bool = False) -> DataFrame:
@@ -15,30 +19,59 @@ def find_roots(parents: DataFrame, routes: bool = False) -> DataFrame:
     the ids from the root down. Every pass replaces a vertex's pointer by its ancestor's pointer,
     which doubles the distance covered, so a chain of length n takes log n passes.
     """
-    metrics = {"rooted": "count_if(rooted)", "pending": "count_if(NOT rooted)"}
-    below_top = ["if(parent IS NULL, array(), array(id)) AS route"] if routes else []
-    joined_route = ["concat(above.route, route) AS route"] if routes else []
-    latest = save(
-        parents.selectExpr(
-            "id",
-            "coalesce(parent, id) AS top",
-            "bigint(parent IS NOT NULL) AS depth",
-            "parent IS NULL AS rooted",
-            *below_top,
-        ),
-        **metrics,
-    )
-    settled: list[DataFrame] = []
-    # Depths have no gaps: once a pass roots nobody, all that are still pending hang on cycles.
-    while latest.metrics["rooted"] and latest.metrics["pending"]:
-        ancestors = union_all([*settled, latest.rows]).selectExpr("id AS top", "struct(*) AS above")
-        jumped = latest.rows.where("NOT rooted").join(ancestors, "top")
-        settled.append(latest.rows.where("rooted"))
-        columns = ["id", "above.top", "depth + above.depth AS depth", "above.rooted", *joined_route]
-        latest = save(jumped.selectExpr(*columns), **metrics)
-    return union_all([*settled, latest.rows]).selectExpr(
+    return _doubled(_pointers(parents, routes), "rooted").selectExpr(
         "id",
         "if(rooted, top, NULL) AS root",
         "if(rooted, depth, NULL) AS depth",
         *(["if(rooted, array_prepend(route, top), NULL) AS route"] if routes else []),
     )
+
+
+def rank_lists(parents: DataFrame, size: int) -> DataFrame:
+    """Like ``find_roots`` for about ``size`` rows that form long chains and no cycle.
+
+    Pointers are doubled only as far as the next milestone, and the chains of milestones are ranked
+    in the same way. So the rows written grow like the chains, without a logarithmic factor.
+    """
+    return _ranked(_pointers(parents, False), size).selectExpr("id", "top AS root", "depth")
+
+
+def _ranked(pointers: DataFrame, size: int) -> DataFrame:
+    if size <= hot_rows(pointers.sparkSession):
+        return _doubled(pointers, "rooted")
+
+    def is_milestone(column: str) -> str:
+        return f"pmod(xxhash64({size}L, {column}), {_MILESTONE_EVERY}) = 0"
+
+    near = _doubled(pointers, f"(rooted OR {is_milestone('top')})")
+    milestones = stage(_ranked(near.where(is_milestone("id")), size // _MILESTONE_EVERY))
+    return near.where("rooted").unionByName(_jumped(near.where("NOT rooted"), milestones))
+
+
+def _pointers(parents: DataFrame, routes: bool) -> DataFrame:
+    return parents.selectExpr(
+        "id",
+        "coalesce(parent, id) AS top",
+        "bigint(parent IS NOT NULL) AS depth",
+        "parent IS NULL AS rooted",
+        *(["if(parent IS NULL, array(), array(id)) AS route"] if routes else []),
+    )
+
+
+def _doubled(pointers: DataFrame, done: str) -> DataFrame:
+    """The pointers, each moved up until it meets the condition ``done``."""
+    metrics = {"done": f"count_if({done})", "pending": f"count_if(NOT {done})"}
+    latest = save(pointers, **metrics)
+    settled: list[DataFrame] = []
+    # Depths have no gaps: once a pass settles nobody, all that are still pending hang on cycles.
+    while latest.metrics["done"] and latest.metrics["pending"]:
+        jumped = _jumped(latest.rows.where(f"NOT {done}"), union_all([*settled, latest.rows]))
+        settled.append(latest.rows.where(done))
+        latest = save(jumped, **metrics)
+    return union_all([*settled, latest.rows])
+
+
+def _jumped(pointers: DataFrame, ancestors: DataFrame) -> DataFrame:
+    route = ["concat(above.route, route) AS route"] if "route" in pointers.columns else []
+    joined = pointers.join(ancestors.selectExpr("id AS top", "struct(* EXCEPT (id)) above"), "top")
+    return joined.selectExpr("id", "above.top", "depth + above.depth depth", "above.rooted", *route)

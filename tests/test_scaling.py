@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from edgewise.algorithms import routes, sketches
+from edgewise.algorithms import forests, hierarchy, routes, sketches
 from edgewise.operators import recommend
 from edgewise.plans.skew import HOT_ROWS_SETTING
 from edgewise.session import scoped_settings
@@ -132,3 +132,19 @@ def test_a_store_gets_a_hubs_edges_from_several_tasks(spark, star_dir, tmp_path)
     JOBS["build_graph_store"](spark, star_dir, tmp_path)
     sizes = rows_per_file(spark, tmp_path, "edges")
     assert sum(sizes) == 2000 and max(sizes) < 800
+
+
+def test_a_long_tour_is_ranked_without_rewriting_it_in_every_pass(spark, monkeypatch):
+    written, save = [], hierarchy.save
+
+    def counting(rows, **metrics):
+        saved = save(rows, **metrics, written="count(1)")
+        written.append(saved.metrics["written"])
+        return saved
+
+    monkeypatch.setattr(hierarchy, "save", counting)
+    with scoped_settings(spark, {HOT_ROWS_SETTING: 1000}):
+        found = forests.cut_vertices(spark.range(1, 4001).selectExpr("0L AS src", "id AS dst"))
+    spokes = list(range(1, 4001))
+    assert_same_rows(found, [(0, 4000, 3999, spokes), *((v, 1, 0, [0]) for v in spokes)])
+    assert sum(written) < 8 * 2 * len(spokes)
