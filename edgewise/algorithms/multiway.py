@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from edgewise.algorithms.triangles import by_rising_degree
 from edgewise.plans.frames import union_all
 from edgewise.plans.scratch import save, stage
-from edgewise.plans.skew import grid_join
+from edgewise.plans.skew import Hubs, grid_join, hot_rows
 from edgewise.session import task_count
 
 _LONGEST_ARRAY = 256
@@ -67,8 +67,12 @@ def multiway_join(
             if distinct:
                 matches = matches.where(f"{variable} NOT IN ({', '.join(variables[:place])})")
         owned = [lookup for lookup in lookups.values() if lookup.owner == variable]
+        hubs = _often_listed(leading_to[variable])
         for demanded in (*loops[variable], *(lookup.heads() for lookup in owned)):
-            matches = demanded if matches is None else matches.join(demanded, variable)
+            if matches is None:
+                matches = demanded
+            else:
+                matches = hubs.join(matches, demanded, variable, "inner", by=variables[:place])
         ahead = [leading_to[later] for later in variables[place + 1 :]]
         matches = _narrowed(matches, variables[: place + 1], ahead, consulted, owned)
         consulted += owned
@@ -93,10 +97,12 @@ class _Lists:
     """``heads`` has each ``src`` with its ``members`` if they are few, and else with its ``size``.
 
     The members of the latter are among the ``long`` arcs, which are None if there are none.
+    The ``popular`` vertices are on very many lists.
     """
 
     heads: DataFrame
     long: DataFrame | None
+    popular: Hubs
 
 
 class _Lookup(NamedTuple):
@@ -119,6 +125,13 @@ def _common(lookups: Sequence[_Lookup]) -> str:
     return "common" + "_".join(map(str, sorted({lookup.number for lookup in lookups})))
 
 
+def _often_listed(lookups: Sequence[_Lookup]) -> Hubs:
+    """The vertices at which the matches that come from some lists pile up."""
+    popular = [lookup.lists.popular for lookup in lookups]
+    keys = frozenset(key for hubs in popular for key in hubs.keys)
+    return Hubs(keys, max((hubs.parts for hubs in popular), default=1))
+
+
 def _binding_order(atoms: Sequence[Atom]) -> list[str]:
     """Each next variable is the one with the most atoms to those before it, and then in all."""
     if not atoms:
@@ -140,7 +153,9 @@ def _binding_order(atoms: Sequence[Atom]) -> list[str]:
 
 
 def _lists(arcs: DataFrame, forward: bool, longest: int) -> _Lists:
-    arcs = stage(arcs.select("src", "dst") if forward else arcs.selectExpr("dst src", "src dst"))
+    turned = arcs.select("src", "dst") if forward else arcs.selectExpr("dst src", "src dst")
+    saved = save(turned, arcs="count(1)")
+    arcs, many = saved.rows, saved.metrics["arcs"] > hot_rows(arcs.sparkSession)
     sizes = arcs.groupBy("src").agg(F.count("*").alias("size"))
     hubs = save(sizes.where(f"size > {longest}"), hubs="count(1)")
     # Intersecting lists takes far more work than their size suggests, so they stay spread out.
@@ -148,7 +163,7 @@ def _lists(arcs: DataFrame, forward: bool, longest: int) -> _Lists:
     short = short.repartition(task_count(arcs.sparkSession), "src")
     heads = union_all([short.groupBy("src").agg(F.collect_list("dst").alias("members")), hubs.rows])
     long = stage(arcs.join(hubs.rows, "src", "left_semi")) if hubs.metrics["hubs"] else None
-    return _Lists(stage(heads), long)
+    return _Lists(stage(heads), long, Hubs.of(arcs, "dst") if many else Hubs())
 
 
 def _narrowed(

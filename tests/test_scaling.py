@@ -2,12 +2,14 @@
 
 import random
 from collections import Counter
+from itertools import combinations
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from edgewise.algorithms import forests, hierarchy, routes, sketches
+from edgewise.algorithms.multiway import cliques
 from edgewise.operators import recommend
 from edgewise.plans.skew import HOT_ROWS_SETTING
 from edgewise.session import scoped_settings
@@ -15,7 +17,7 @@ from edgewise.sources.films import FILM_SCHEMAS
 from edgewise.sources.store import Store
 from edgewise.sources.tables import small_frame
 from tests import brute_force
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, partition_sizes
 from tests.verify import JOBS
 
 
@@ -148,3 +150,12 @@ def test_a_long_tour_is_ranked_without_rewriting_it_in_every_pass(spark, monkeyp
     spokes = list(range(1, 4001))
     assert_same_rows(found, [(0, 4000, 3999, spokes), *((v, 1, 0, [0]) for v in spokes)])
     assert sum(written) < 8 * 2 * len(spokes)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_cliques_through_a_hub_are_closed_in_several_tasks(spark):
+    hubs = [-3, -2, -1]
+    pairs = [*combinations(hubs, 2), *((hub, v) for hub in hubs for v in range(2000))]
+    found = cliques(small_frame(spark, pairs, "src long, dst long"), 4)
+    assert_same_rows(found, [([*hubs, v],) for v in range(2000)])
+    assert max(partition_sizes(found)) < 800
