@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType, StructType
 from edgewise.graph import PropertyGraph
 from edgewise.operators.summary import element_counts
 from edgewise.plans.frames import quoted, union_all
-from edgewise.plans.skew import lookup
+from edgewise.plans.skew import reshuffled
 from edgewise.sources.mapping import (
     EDGE_COLUMNS,
     EdgeSource,
@@ -164,14 +164,16 @@ def _as_set(entries: Column) -> Column:
 def _moved_edges(
     graph: PropertyGraph, source: EdgeSource, label: str, moves: DataFrame
 ) -> DataFrame:
-    edges = graph.distinct_frame(source)
+    edges, hubs, way = graph.distinct_frame(source), graph.hubs(source), ["key", "src", "dst"]
     for end, key, text_id in ((source.start, "src", "start_id"), (source.end, "dst", "end_id")):
         if end.label == label:
             new_id = F.concat(F.lit(f"{label}:"), "_new")
-            edges = lookup(edges, moves.withColumnRenamed("key", key), key)
+            own = moves.selectExpr(f"{reshuffled('key')} AS {key}", "_new")
+            edges = hubs.join(edges, own, key, "inner", by=way)
             edges = edges.withColumns({key: F.col("_new"), text_id: new_id}).drop("_new")
         else:
-            edges = edges.join(graph.vertices(end.label).selectExpr(f"key {key}"), key, "left_semi")
+            keys = graph.vertices(end.label).selectExpr(f"key AS {key}")
+            edges = hubs.join(edges, keys, key, "left_semi", by=way)
     return edges.select(*map(quoted, graph.frame(source).columns))
 
 

@@ -159,3 +159,10 @@ def test_the_cliques_through_a_hub_are_closed_in_several_tasks(spark):
     found = cliques(small_frame(spark, pairs, "src long, dst long"), 4)
     assert_same_rows(found, [([*hubs, v],) for v in range(2000)])
     assert max(partition_sizes(found)) < 800
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_fusing_vertices_moves_a_hubs_edges_in_several_tasks(spark, star_dir, tmp_path):
+    JOBS["merge_duplicate_vertices"](spark, star_dir, tmp_path)
+    sizes = rows_per_file(spark, tmp_path, "edges")
+    assert sum(sizes) == 2000 and max(sizes) < 800
