@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from edgewise.plans.frames import quoted
 from edgewise.plans.scratch import save
-from edgewise.session import task_count
+from edgewise.session import in_session, side_session, task_count
 from edgewise.sources.tables import small_frame
 
 HOT_ROWS_SETTING = "spark.edgewise.hotKeyRows"
@@ -66,6 +66,18 @@ def tasks_for(spark: SparkSession, rows: int) -> int:
     return max(1, busy, ceil(rows / _MOST_TASK_ROWS))
 
 
+def sized_for(rows: DataFrame, count: int) -> DataFrame:
+    """Rows to be written, in a session that gives every shuffle the ``tasks_for`` so many."""
+    spark = rows.sparkSession
+    if count <= _MOST_TASK_ROWS:
+        return rows
+    settings = {
+        "spark.sql.shuffle.partitions": max(task_count(spark), tasks_for(spark, count)),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    return in_session(rows, side_session(spark, settings))
+
+
 class Hubs(NamedTuple):
     """The hot values of one key, and the number of ``parts`` into which their rows are dealt."""
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from edgewise.functions.times import bucket, from_micros, micros_in
 from edgewise.plans.scratch import stage
-from edgewise.plans.skew import lookup
+from edgewise.plans.skew import lookup, sized_for
 from edgewise.sources.store import Draft, Store
 from edgewise.streaming.timed_links import record_links, time_range
 
@@ -25,7 +25,7 @@ def update_bursts(gap: timedelta, fewest_receivers: int, draft: Draft, links: Da
     width = micros_in(gap)
     fresh = record_links(draft, links)
     changes = _rebuilt(draft, fresh, width) if "bursts" in draft else _bursts(fresh, width)
-    changes = draft.merge("bursts", changes, _cancel)
+    changes = draft.merge("bursts", sized_for(changes, fresh.count()), _cancel)
     draft.merge("alerts", changes.where(f"receivers >= {fewest_receivers}"), _cancel)
 
 

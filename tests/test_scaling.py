@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from edgewise.algorithms import forests, hierarchy, routes, sketches
 from edgewise.algorithms.multiway import cliques
 from edgewise.operators import recommend
+from edgewise.plans import skew
 from edgewise.plans.skew import HOT_ROWS_SETTING
 from edgewise.session import scoped_settings
 from edgewise.sources.films import FILM_SCHEMAS
@@ -166,3 +167,11 @@ def test_fusing_vertices_moves_a_hubs_edges_in_several_tasks(spark, star_dir, tm
     JOBS["merge_duplicate_vertices"](spark, star_dir, tmp_path)
     sizes = rows_per_file(spark, tmp_path, "edges")
     assert sum(sizes) == 2000 and max(sizes) < 800
+
+
+def test_the_bursts_of_a_large_batch_are_built_in_small_tasks(spark, star_dir, tmp_path):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(skew, "_MOST_TASK_ROWS", 100)
+        JOBS["stream_fanout_alerts"](spark, star_dir, tmp_path)
+    sizes = rows_per_file(spark, tmp_path, "bursts")
+    assert sum(sizes) == 2000 and max(sizes) < 150
