@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from edgewise.plans.frames import union_all
 from edgewise.plans.network import both_ways, gather, network_of
 from edgewise.plans.scratch import Saved, save
-from edgewise.plans.skew import lookup
+from edgewise.plans.skew import hot_rows, lookup
 from edgewise.session import task_count
 
 # If all vertices moved at once, neighbours would keep swapping places. One in this many sits out.
 _ONE_SITS_OUT_OF = 4
 
+_OPTION = ("id", "degree", "community", "volume")
+
 
 def propagate_labels(pairs: DataFrame, iterations: int) -> DataFrame:
     """The ``community`` of each ``id`` with a neighbour, after synchronous label propagation.
@@ -73,7 +75,8 @@ def _degrees(arcs: DataFrame) -> Saved:
     inside = "sum(if(src = id, weight, 0))"
     sums = gather(arcs.withColumnRenamed("dst", "id"), degree="sum(weight)", inside=inside)
     modularity = "sum(inside) / sum(degree) - sum(pow(degree, 2)) / pow(sum(degree), 2)"
-    return save(sums, total="coalesce(sum(degree), 0)", modularity=f"coalesce({modularity}, 0)")
+    metrics = {"total": "sum(degree)", "largest": "max(degree)", "modularity": modularity}
+    return save(sums, **{name: f"coalesce({value}, 0)" for name, value in metrics.items()})
 
 
 def _between_communities(arcs: DataFrame, moved: DataFrame) -> DataFrame:
@@ -86,6 +89,7 @@ def _move_vertices(arcs: DataFrame, degrees: Saved, level: int, sweeps: int) ->
     """Arcs carry their receiver's degree, so that a hub's options are scored where they lie.
 
     Every vertex gets one self-loop without weight, over which it hears of the option to stay.
+    Adding up options ahead of the shuffle by vertex takes a second one, which only a hub is worth.
     """
     receivers = degrees.rows.selectExpr("id AS dst", "degree")
     between = arcs.where("src != dst").join(receivers, "dst")
@@ -93,21 +97,28 @@ def _move_vertices(arcs: DataFrame, degrees: Saved, level: int, sweeps: int) ->
     gain = f"weight - degree / {degrees.metrics['total']}D * (volume - if(stays, degree, 0))"
     best = f"max(struct({gain}, stays, xxhash64(community), community)).community"
     state = degrees.rows.selectExpr("id", "id AS community", "degree")
+    most = hot_rows(arcs.sparkSession)
     with network_of(between.unionByName(loops)) as network:
         for sweep in range(sweeps):
             senders = _with_volume(state) if sweep else state.withColumnRenamed("degree", "volume")
             may_move = f"pmod(xxhash64(id, '{level}/{sweep}'), {_ONE_SITS_OUT_OF}) > 0"
-            options = (
-                network.send(senders)
-                .where(f"src = id OR {may_move}")
-                .groupBy("id", "degree", "community", "volume")
-                .agg(F.expr("sum(weight) AS weight"), F.expr("bool_or(src = id) AS stays"))
-            )
-            swept = network.advance(gather(options, community=best, degree="max(degree)"))
+            sent = network.send(senders).where(f"src = id OR {may_move}")
+            votes = sent.selectExpr(*_OPTION, "weight", "src = id AS stays")
+            shares = [votes.where(f"degree <= {most}").repartition(network.partitions, "id")]
+            if degrees.metrics["largest"] > most:
+                shares.append(votes.where(f"degree > {most}"))
+            swept = network.advance(union_all(_chosen(share, best) for share in shares))
             state = swept.rows
     return swept
 
 
+def _chosen(votes: DataFrame, best: str) -> DataFrame:
+    options = votes.groupBy(*_OPTION).agg(
+        F.expr("sum(weight) AS weight"), F.expr("bool_or(stays) AS stays")
+    )
+    return gather(options, community=best, degree="max(degree)")
+
+
 def _with_volume(vertices: DataFrame) -> DataFrame:
     """Each vertex with its community's summed degrees, salted as one may hold most vertices."""
     salted = vertices.withColumn("salt", F.pmod(F.hash("id"), task_count(vertices.sparkSession)))

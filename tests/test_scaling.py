@@ -1,6 +1,7 @@
 """Bounds on what jobs shuffle, write and hold in one task, on graphs made up for the tests."""
 
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -8,17 +9,17 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from edgewise.algorithms import forests, hierarchy, routes, sketches
+from edgewise.algorithms import communities, forests, hierarchy, routes, sketches
 from edgewise.algorithms.multiway import cliques
 from edgewise.operators import recommend
-from edgewise.plans import skew
+from edgewise.plans import network, skew
 from edgewise.plans.skew import HOT_ROWS_SETTING
 from edgewise.session import scoped_settings
 from edgewise.sources.films import FILM_SCHEMAS
 from edgewise.sources.store import Store
 from edgewise.sources.tables import small_frame
 from tests import brute_force
-from tests.helpers import assert_same_rows, partition_sizes
+from tests.helpers import assert_same_rows, partition_sizes, physical_plan
 from tests.verify import JOBS
 
 
@@ -175,3 +176,27 @@ def test_the_bursts_of_a_large_batch_are_built_in_small_tasks(spark, star_dir, t
         JOBS["stream_fanout_alerts"](spark, star_dir, tmp_path)
     sizes = rows_per_file(spark, tmp_path, "bursts")
     assert sum(sizes) == 2000 and max(sizes) < 150
+
+
+@pytest.fixture
+def supersteps(monkeypatch):
+    """The plan and the metrics of each superstep."""
+    steps, checkpoint = [], network.checkpoint
+
+    def recording(rows, **metrics):
+        saved = checkpoint(rows, **metrics)
+        steps.append((physical_plan(rows), saved.metrics))
+        return saved
+
+    monkeypatch.setattr(network, "checkpoint", recording)
+    return steps
+
+
+def test_a_sweep_shuffles_the_votes_of_ordinary_vertices_once(spark, supersteps):
+    groups = [pair for low in (0, 6) for pair in combinations(range(low, low + 6), 2)]
+    pairs = small_frame(spark, [*groups, (0, 6)], "src long, dst long")
+    members, _ = communities.louvain(pairs, sweeps=2, least_gain=1)
+    # The cached arcs, the senders and the votes.
+    assert len(re.findall(r"^\(\d+\) Exchange", supersteps[0][0], re.MULTILINE)) == 3
+    with scoped_settings(spark, {HOT_ROWS_SETTING: 5}):
+        assert_same_rows(communities.louvain(pairs, sweeps=2, least_gain=1)[0], members.collect())
