@@ -1,7 +1,8 @@
 """Chainable traversals in the style of Gremlin.
 
 Each step wraps the DataFrame of the step before, so a traversal is one lazy Spark plan. Steps have
-bag semantics: an element that is reached twice appears twice, until ``dedup``.
+bag semantics: an element that is reached twice appears twice, until ``dedup``. A first hop over
+large edge tables counts its start vertices beforehand, so that a few of them cost no shuffle.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql.types import ArrayType, DataType, NullType
 from edgewise.functions import elements, values
 from edgewise.operators.path_patterns import PathPattern, path_ends
 from edgewise.operators.percentiles import exact_percentiles
+from edgewise.plans.broadcast import to_meet
 from edgewise.plans.frames import quoted, union_all
 from edgewise.plans.network import Ledger
 from edgewise.plans.ordering import without_first
@@ -443,7 +445,7 @@ class VertexTraversal(ElementTraversal):
             salted = here.withColumn(SALT, F.col(_TRAIL)), edges.withColumn(SALT, F.hash(*_WAY))
             rows = hub_join(*salted, on)
         else:
-            rows = here.join(edges, on)
+            rows = (here if self.hopped else to_meet(here, edges)).join(edges, on)
         if _TRAIL in self.kept:
             rows = rows.withColumn(_TRAIL, F.hash(_TRAIL, *_WAY))
         rows, sources = rows.drop("_label", "_key"), tuple(dict.fromkeys(sides))

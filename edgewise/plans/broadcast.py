@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edgewise.plans.frames import estimated_bytes
 from edgewise.plans.scratch import save
 
 BROADCAST_BYTES_SETTING = "spark.edgewise.broadcastBytes"
@@ -39,3 +40,16 @@ def broadcast_if_small(rows: DataFrame, extra_bytes: str = "0") -> JoinSide:
     saved = save(rows, size=f"coalesce(sum({row_bytes(rows)}L + {extra_bytes}), 0)")
     small = saved.metrics["size"] <= broadcast_bytes(rows.sparkSession)
     return JoinSide(F.broadcast(saved.rows) if small else saved.rows, small)
+
+
+def to_meet(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """Rows that are cheap to compute twice, ready for a join with a table.
+
+    If the table is large they are measured, as Spark would see how few a filter left only after
+    shuffling all of it. Too many to broadcast get a merge join, whose hot keys Spark splits.
+    """
+    bound = broadcast_bytes(rows.sparkSession)
+    if estimated_bytes(table) <= bound:
+        return rows
+    size = f"coalesce(sum({row_bytes(rows)}L + octet_length(string(struct(*)))), 0)"
+    return rows.hint("broadcast" if rows.selectExpr(size).first()[0] <= bound else "merge")

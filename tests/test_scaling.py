@@ -13,9 +13,10 @@ from edgewise.algorithms import communities, forests, hierarchy, routes, sketche
 from edgewise.algorithms.multiway import cliques
 from edgewise.operators import recommend
 from edgewise.plans import network, skew
+from edgewise.plans.broadcast import BROADCAST_BYTES_SETTING
 from edgewise.plans.skew import HOT_ROWS_SETTING
 from edgewise.session import scoped_settings
-from edgewise.sources.films import FILM_SCHEMAS
+from edgewise.sources.films import FILM_SCHEMAS, film_graph
 from edgewise.sources.store import Store
 from edgewise.sources.tables import small_frame
 from tests import brute_force
@@ -200,3 +201,12 @@ def test_a_sweep_shuffles_the_votes_of_ordinary_vertices_once(spark, supersteps)
     assert len(re.findall(r"^\(\d+\) Exchange", supersteps[0][0], re.MULTILINE)) == 3
     with scoped_settings(spark, {HOT_ROWS_SETTING: 5}):
         assert_same_rows(communities.louvain(pairs, sweeps=2, least_gain=1)[0], members.collect())
+
+
+@pytest.mark.parametrize(("starts", "shuffled"), [("verified", False), ("true", True)])
+def test_a_hop_from_few_vertices_does_not_shuffle_the_edges(spark, star_dir, starts, shuffled):
+    settings = {BROADCAST_BYTES_SETTING: 1000, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with scoped_settings(spark, settings):
+        edges = film_graph(spark, star_dir).V().where(starts).keep(origin="id").in_e().rows
+        assert ("hashpartitioning" in physical_plan(edges)) == shuffled
+        assert edges.count() == 2000
