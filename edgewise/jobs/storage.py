@@ -39,14 +39,17 @@ SELECT label, outcome, count(*) AS row_count FROM outcomes GROUP BY ALL
 """
 
 
-def export_graph_json(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
+def export_graph_json(
+    spark: SparkSession, source: Source, output: Output = None, compression: str | None = None
+) -> DataFrame:
     """Export the graph as JSON lines, and return each element as read back from them.
 
     Nulls are written, integers are exact and times keep their microseconds. NaN and infinities
-    become null. ``filled`` counts an element's non-null properties.
+    become null. ``filled`` counts an element's non-null properties. Unless ``compression`` names
+    a codec or 'none', the files are gzipped if the tables hold more than 32 MiB.
     """
     store = Store(spark, output)
-    json_export.export_json(film_graph(spark, source), store)
+    json_export.export_json(film_graph(spark, source), store, compression)
     return union_all(map(_exported, json_export.read_export(store).values()))
 
 

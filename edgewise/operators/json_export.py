@@ -8,20 +8,31 @@ from pyspark.sql.types import StructType
 
 from edgewise.functions import elements, json
 from edgewise.graph import PropertyGraph
-from edgewise.plans.frames import union_all
+from edgewise.plans.frames import estimated_bytes, union_all
 from edgewise.sources.files import Location
 from edgewise.sources.store import Store
 
 _TABLES = {"vertex": "nodes", "edge": "relationships"}
 
+# JSON takes about ten times the space of its tables, so only this much is exported as plain text.
+_PLAIN_TABLE_BYTES = 32 << 20
 
-def export_json(graph: PropertyGraph, store: Store) -> None:
+
+def export_json(graph: PropertyGraph, store: Store, compression: str | None = None) -> None:
     """Write each element once, to the tables ``nodes`` and ``relationships``.
 
     Every source has its own sub-folder, and its record schema is committed with the files. Earlier
     exports stay on disk. Another tool finds the current one without this library: the last JSON
     file in ``_manifests`` has ``notes.folders``, the two folders relative to the output.
+
+    ``compression`` is a codec of Spark's text files, or 'none'. By default, tables of more than
+    32 MiB in all are exported with gzip, to files that end in ``.gz``.
     """
+    if compression is None:
+        read = {source.table for source in graph.mapping.sources}
+        size = sum(estimated_bytes(graph.tables[table]) for table in read)
+        compression = "gzip" if size > _PLAIN_TABLE_BYTES else "none"
+    options = {"compression": compression, "zlib.compress.level": "BEST_SPEED"}
     lines, sources = [], {}
     for source in graph.mapping.sources:
         rows = graph.distinct_frame(source)
@@ -33,7 +44,7 @@ def export_json(graph: PropertyGraph, store: Store) -> None:
         lines.append(texts.withColumns({"source": F.lit(name), "table": F.lit(table)}))
     with store.commit() as draft:
         tables = dict.fromkeys(_TABLES.values(), ["value"])
-        draft.split(union_all(lines), F.col("table"), tables, "text", partition_by=["source"])
+        draft.split(union_all(lines), F.col("table"), tables, "text", ["source"], options=options)
         draft.notes["sources"] = sources
         draft.notes["folders"] = {
             table: draft.paths(table)[0].removeprefix(f"{store.folder}/") for table in tables

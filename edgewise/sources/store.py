@@ -161,6 +161,7 @@ class Draft(Store):
         file_format: str = "parquet",
         partition_by: Sequence[str] = (),
         append: bool = False,
+        options: Mapping[str, str] | None = None,
     ) -> None:
         """Write each row to the table that ``destination`` names, all in one pass.
 
@@ -168,7 +169,8 @@ class Draft(Store):
         """
         written = dict.fromkeys(chain(*tables.values(), partition_by))
         routed = rows.select(*map(quoted, written), destination.alias(_ROUTE))
-        parent = self._write("-".join(tables), routed, file_format, [_ROUTE, *partition_by])
+        folders = [_ROUTE, *partition_by]
+        parent = self._write("-".join(tables), routed, file_format, folders, options)
         for table, columns in tables.items():
             path = f"{parent}/{_ROUTE}={table}"
             Location(self.spark, f"{self.folder}/{path}").make_folder()

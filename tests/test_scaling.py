@@ -1,5 +1,7 @@
 """Bounds on what jobs shuffle, write and hold in one task, on graphs made up for the tests."""
 
+import gzip
+import json
 import random
 import re
 from collections import Counter
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 
 from edgewise.algorithms import communities, forests, hierarchy, routes, sketches
 from edgewise.algorithms.multiway import cliques
-from edgewise.operators import recommend
+from edgewise.operators import json_export, recommend
 from edgewise.plans import network, skew
 from edgewise.plans.broadcast import BROADCAST_BYTES_SETTING
 from edgewise.plans.skew import HOT_ROWS_SETTING
@@ -210,3 +212,12 @@ def test_a_hop_from_few_vertices_does_not_shuffle_the_edges(spark, star_dir, sta
         edges = film_graph(spark, star_dir).V().where(starts).keep(origin="id").in_e().rows
         assert ("hashpartitioning" in physical_plan(edges)) == shuffled
         assert edges.count() == 2000
+
+
+def test_a_large_export_is_gzipped_and_reads_back_the_same(spark, star_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(json_export, "_PLAIN_TABLE_BYTES", 1000)
+    plain = JOBS["export_graph_json"](spark, star_dir, tmp_path / "plain", compression="none")
+    assert_same_rows(JOBS["export_graph_json"](spark, star_dir, tmp_path / "auto"), plain.collect())
+    files = [gzip.decompress(file.read_bytes()) for file in (tmp_path / "auto").rglob("part-*")]
+    assert len({json.loads(line)["id"] for file in files for line in file.splitlines()}) == 4000
+    assert not list((tmp_path / "plain").rglob("*.gz"))
