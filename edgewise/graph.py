@@ -101,7 +101,7 @@ class PropertyGraph:
         kept = edges
         for end, column in ((source.start, "src"), (source.end, "dst")):
             keys = self.vertices(end.label).selectExpr(f"key AS {column}")
-            kept = kept.join(keys, column, "left_semi")
+            kept = self.hubs(source).join(kept, keys, column, "left_semi", by=["src", "dst"])
         return kept.select(*map(quoted, edges.columns))
 
     def with_dangling(self, edges: DataFrame, source: EdgeSource, hubs: Hubs = Hubs()) -> DataFrame:

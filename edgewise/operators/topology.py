@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from edgewise.algorithms.reachability import ReachabilityIndex
 from edgewise.graph import PropertyGraph
 from edgewise.plans.frames import quoted, union_all
+from edgewise.plans.skew import tasks_for
 
 
 def vertex_keys(graph: PropertyGraph, label: str, where: str = "true") -> DataFrame:
@@ -113,9 +114,11 @@ def degrees(graph: PropertyGraph) -> DataFrame:
         )
         for source in graph.mapping.edges
     )
+    edge_count = union_all(graph.frame(s).select("src") for s in graph.mapping.edges).count()
     pairs = (
         ends.selectExpr("least(a, b) AS low", "greatest(a, b) AS high", "a <= b AS rises")
         .selectExpr("low.label l1", "low.key k1", "high.label l2", "high.key k2", "rises")
+        .repartition(tasks_for(graph.spark, edge_count), "l1", "k1", "l2", "k2")
         .groupBy("l1", "k1", "l2", "k2")
         .agg(F.expr("count_if(rises) AS up"), F.expr("count_if(NOT rises) AS down"))
     )

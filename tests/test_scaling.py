@@ -221,3 +221,15 @@ def test_a_large_export_is_gzipped_and_reads_back_the_same(spark, star_dir, tmp_
     files = [gzip.decompress(file.read_bytes()) for file in (tmp_path / "auto").rglob("part-*")]
     assert len({json.loads(line)["id"] for file in files for line in file.splitlines()}) == 4000
     assert not list((tmp_path / "plain").rglob("*.gz"))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_degrees_are_counted_in_small_tasks_also_at_a_hub(spark, star_dir, monkeypatch):
+    monkeypatch.setattr(skew, "_MOST_TASK_ROWS", 100)
+    graph = film_graph(spark, star_dir)
+    links = graph.source("CONNECTS_TO")
+    assert max(partition_sizes(graph.attached(graph.frame(links), links))) < 800
+    degrees = JOBS["vertex_degrees"](spark, star_dir)
+    assert re.search(r"hashpartitioning\(l1.*, 20\)", physical_plan(degrees))
+    spokes = [(f"Person:{key}", 1, 0, 1) for key in range(1, 2000)]
+    assert_same_rows(degrees, [("Person:0", 1, 2000, 1999), *spokes])
