@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from math import inf
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgewise.algorithms.chains import directed_runs
@@ -17,6 +17,8 @@ from edgewise.plans.skew import lookup, with_group_size
 _STEPS_BEFORE_CONTRACTING = 16
 _SHARE_LEFT_TO_SHRINK = 0.25
 
+_NO_HASH = f"{2**63 - 1}L"
+
 
 class TooDeep(Exception):
     """A search would take more supersteps than it was allowed."""
@@ -98,6 +100,9 @@ def _strong_labels(arcs: DataFrame, allowance: _Allowance) -> DataFrame:
     Each pass trims dead ends, then gives every vertex the least hash that reaches it and the least
     that it reaches. Where the two agree, the vertex is in that hash's component. Only arcs between
     other vertices with the same two hashes can still lie on a cycle, and go into the next pass.
+
+    A hub's component tends to hold most of the graph. So if there are hubs, the first pass spreads
+    only the hash of the best connected vertex, which changes any other at most twice.
     """
     remaining, found = save(arcs), []
     while True:
@@ -109,9 +114,11 @@ def _strong_labels(arcs: DataFrame, allowance: _Allowance) -> DataFrame:
                 remaining = remaining.succeeded_by(among(arcs, trimmed.rows))
                 trimmed.release()
                 continue
-            colours = _colour(network, trimmed.rows, allowance)
-        found.append(colours.where("ahead = behind").selectExpr("id", "ahead AS label"))
-        undecided = colours.where("ahead != behind").select("id", "ahead", "behind")
+            seeds = _best_connected(trimmed.rows) if network.has_hubs and not found else F.lit(True)
+            colours = _colour(network, trimmed.rows.withColumn("moving", seeds), allowance)
+        decided = F.expr(f"ahead = behind AND ahead != {_NO_HASH}")
+        found.append(colours.where(decided).selectExpr("id", "ahead AS label"))
+        undecided = colours.where(~decided).select("id", "ahead", "behind")
         if undecided.isEmpty():
             remaining.release()
             return union_all(found)
@@ -141,9 +148,14 @@ def _trim(network: Network, allowance: _Allowance) -> Saved:
     return state
 
 
+def _best_connected(degrees: DataFrame) -> Column:
+    return F.col("id") == F.lit(degrees.selectExpr("max(struct(ins * outs, id)).id").first()[0])
+
+
 def _colour(network: Network, vertices: DataFrame, allowance: _Allowance) -> DataFrame:
     metrics = {"moving": "count_if(moving)"}
-    start = vertices.selectExpr("id", "xxhash64(id) ahead", "xxhash64(id) behind", "true AS moving")
+    own = f"if(moving, xxhash64(id), {_NO_HASH})"
+    start = vertices.selectExpr("id", f"{own} AS ahead", f"{own} AS behind", "moving")
     state = network.advance(start, **metrics)
     while state.metrics["moving"]:
         allowance.spend()

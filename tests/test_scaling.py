@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from edgewise.algorithms import communities, forests, hierarchy, routes, sketches
+from edgewise.algorithms import communities, components, forests, hierarchy, routes, sketches
 from edgewise.algorithms.multiway import cliques
 from edgewise.operators import json_export, recommend
 from edgewise.plans import network, skew
@@ -233,3 +233,13 @@ def test_degrees_are_counted_in_small_tasks_also_at_a_hub(spark, star_dir, monke
     assert re.search(r"hashpartitioning\(l1.*, 20\)", physical_plan(degrees))
     spokes = [(f"Person:{key}", 1, 0, 1) for key in range(1, 2000)]
     assert_same_rows(degrees, [("Person:0", 1, 2000, 1999), *spokes])
+
+
+def test_the_members_of_a_hubs_strong_component_send_at_most_twice(spark, supersteps):
+    dice = random.Random(2)
+    arcs = {(v, w) for v in range(600) for w in ((v + 1) % 600, *dice.sample(range(600), 2))}
+    arcs = [(a, b) for a, b in arcs | {(v, 0) for v in range(0, 600, 6)} if a != b]
+    with scoped_settings(spark, {HOT_ROWS_SETTING: 50}):
+        found = components.strong_components(small_frame(spark, arcs, "src long, dst long"))
+    assert_same_rows(found, [(v, 0) for v in range(600)])
+    assert sum(metrics.get("moving", 0) for _, metrics in supersteps) <= 2 * 600
