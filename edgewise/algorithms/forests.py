@@ -13,8 +13,8 @@ from edgewise.algorithms.hierarchy import find_roots, rank_lists
 from edgewise.plans.frames import union_all
 from edgewise.plans.network import both_ways, gather, renamed
 from edgewise.plans.ordering import Next, in_order
-from edgewise.plans.scratch import save, stage
-from edgewise.plans.skew import lookup
+from edgewise.plans.scratch import Saved, save, stage
+from edgewise.plans.skew import SALT, Hubs, hot_rows, lookup
 
 
 def minimum_forest(edges: DataFrame) -> DataFrame:
@@ -26,8 +26,7 @@ def minimum_forest(edges: DataFrame) -> DataFrame:
     """
     remaining, passes = save(_least_per_pair(edges), edges="count(1)"), []
     while remaining.metrics["edges"]:
-        arcs = both_ways(remaining.rows).withColumnRenamed("src", "id")
-        picks = gather(arcs, pick="min(struct(edge, dst))").select("id", "pick.*")
+        picks = _least_per_vertex(remaining)
         # An edge that both of its ends pick is kept for the larger, so the smaller becomes a root.
         taken = picks.groupBy("edge").agg(F.expr("max(struct(id, dst AS parent)) AS ends"))
         taken = stage(taken.select("edge", "ends.*"))
@@ -47,6 +46,16 @@ def minimum_forest(edges: DataFrame) -> DataFrame:
     return stage(union_all(forest))
 
 
+def _least_per_vertex(edges: Saved) -> DataFrame:
+    """Finding a least struct takes a sort, for which a file split of a large table is too much."""
+    arcs, count = both_ways(edges.rows).withColumnRenamed("src", "id"), 2 * edges.metrics["edges"]
+    least = "min(struct(edge, dst))"
+    if count > hot_rows(arcs.sparkSession):
+        parts = Hubs.of(arcs, "id").deal(arcs, count, "id", by=["dst"]).groupBy("id", SALT)
+        arcs = parts.agg(F.expr(f"{least} AS pick")).select("id", "pick.*")
+    return gather(arcs, pick=least).select("id", "pick.*")
+
+
 def _least_per_pair(edges: DataFrame) -> DataFrame:
     pair = F.expr("least(src, dst) AS low"), F.expr("greatest(src, dst) AS high")
     return edges.where("src != dst").groupBy(*pair).agg(F.min("edge")).toDF("src", "dst", "edge")

@@ -243,3 +243,19 @@ def test_the_members_of_a_hubs_strong_component_send_at_most_twice(spark, supers
         found = components.strong_components(small_frame(spark, arcs, "src long, dst long"))
     assert_same_rows(found, [(v, 0) for v in range(600)])
     assert sum(metrics.get("moving", 0) for _, metrics in supersteps) <= 2 * 600
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_forest_picks_its_edges_in_small_tasks(spark, monkeypatch):
+    sizes, gather = [], forests.gather
+
+    def measured(arcs, **aggregates):
+        sizes.extend(partition_sizes(arcs) if "pick" in aggregates else [])
+        return gather(arcs, **aggregates)
+
+    monkeypatch.setattr(forests, "gather", measured)
+    monkeypatch.setattr(skew, "_MOST_TASK_ROWS", 200)
+    pairs = small_frame(spark, combinations(range(60), 2), "src long, dst long")
+    forest = forests.minimum_forest(pairs.selectExpr("*", "struct(src, dst) AS edge"))
+    assert_same_rows(forest.select("edge.*"), [(0, v) for v in range(1, 60)])
+    assert max(sizes) <= 200
