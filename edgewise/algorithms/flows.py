@@ -7,26 +7,30 @@ along the arcs to a target.
 
 The residual graph has a row for each vertex ``id`` and neighbour ``far``, with the ``capacity`` for
 pushing that way, the net ``flow`` pushed, and the heights of both. A vertex with too many rows for
-one task is split into *ports*, which are joined by arcs that no cut would cross.
+one task is split into *ports*, which are joined by arcs that no cut would cross. Most heights
+change in most pulses, so the rows are packed into ``Blocks`` while the flow is pushed.
 """
 
 from __future__ import annotations
 
+from contextlib import closing
 from itertools import count
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgewise.algorithms.hierarchy import find_roots
+from edgewise.plans.blocks import Arrays, Blocks, Outcome, has_integers, joints, with_ports
+from edgewise.plans.broadcast import broadcast_if_small
 from edgewise.plans.frames import union_all
-from edgewise.plans.network import Supersteps, gather
+from edgewise.plans.network import gather
 from edgewise.plans.ordering import RunningTotal, in_order
 from edgewise.plans.scratch import Saved, save, stage
 from edgewise.plans.skew import hot_rows, lookup
 
-_PAIR = ("id", "port", "far", "far_port")
-
-_PUSH_ORDER = "PARTITION BY id, port ORDER BY far_height NULLS LAST, hash(id, far), far, far_port"
+# A target takes nothing back, as no other vertex gets this high.
+_TARGET_HEIGHT = 2**31 - 1
 
 # Walking on, a path that comes back to one of its vertices forgets the detour.
 _WITHOUT_DETOURS = """if(size(array_distinct(walk.src)) = size(walk), walk, aggregate(
@@ -95,24 +99,12 @@ def _saturated(arcs: DataFrame, sources: DataFrame, targets: DataFrame) -> DataF
     useful = "src != dst AND NOT src_role <=> 'target' AND NOT dst_role <=> 'source'"
     arcs = save(summed.where(useful), ends="2 * count(1)", total="coalesce(sum(capacity), 0)")
 
-    # A row that is sorted in every step weighs about twice as much as one that is only scanned.
-    steps = Supersteps(arcs.rows.sparkSession, 2 * arcs.metrics["ends"])
-    # Heights rise by at most two in a pulse, which bounds how many different ones there are.
-    restless = "min(if(excess > 0 OR raised > height, height, NULL))"
     residual = _residual_graph(arcs)
-    while True:
-        state = steps.advance(_pulse(residual), heights="collect_set(height)", restless=restless)
-        # No residual path descends past a height that no vertex has.
-        occupied, lowest = set(state.metrics["heights"]), state.metrics["restless"]
-        gap = next(height for height in count(1) if height not in occupied)
-        if lowest is None or lowest > gap:
-            break
-        residual = _delivered(state.rows)
-
-    between = state.rows.where("flow > 0").selectExpr(
+    flows, gap = (_pulse if has_integers(residual, "id") else _pulse_by_number)(residual)
+    between = flows.where("flow > 0").selectExpr(
         "far AS src", "id AS dst", "capacity", "flow", f"far_height < {gap} AND height > {gap} cut"
     )
-    last = state.rows.where("far_height IS NULL").selectExpr(
+    last = flows.where(f"far_height = {_TARGET_HEIGHT}").selectExpr(
         "id", "far", "-flow", "-flow", f"height < {gap}"
     )
     direct = arcs.rows.where("src_role = 'source' AND dst_role = 'target'")
@@ -123,73 +115,119 @@ def _saturated(arcs: DataFrame, sources: DataFrame, targets: DataFrame) -> DataF
 def _residual_graph(arcs: Saved) -> DataFrame:
     """Sources and targets have no rows. A source has height 0, and a target has pushed all it can.
 
-    A target takes nothing back, which a null height stands for.
+    Every other vertex starts at height 1.
     """
     ends = "src_role IS NOT NULL AS from_source", "dst_role IS NOT NULL AS to_target"
     sides = arcs.rows.selectExpr("*", *ends).selectExpr(
-        """stack(
+        f"""stack(
             2,
             dst, dst_role, src, capacity, 0L, if(from_source, 0, 1),
-            src, src_role, dst, 0L, if(to_target, -capacity, 0L), if(to_target, NULL, 1)
+            src, src_role, dst, 0L, if(to_target, -capacity, 0L), if(to_target, {_TARGET_HEIGHT}, 1)
         ) AS (id, role, far, capacity, flow, far_height)"""
     )
     totals = (F.sum(name).alias(name) for name in ("capacity", "flow"))
     rows = stage(sides.where("role IS NULL").groupBy("id", "far", "far_height").agg(*totals))
     ports = f"int(ceil(count(1) / {max(hot_rows(rows.sparkSession), 1)}))"
-    hubs = stage(gather(rows, ports=ports).where("ports > 1"))
-    dealt = (
-        rows.join(hubs, "id", "left")
-        .join(hubs.toDF("far", "far_ports"), "far", "left")
-        .selectExpr(
-            *rows.columns,
-            "pmod(hash(far), coalesce(ports, 1)) AS port",
-            "pmod(hash(id), coalesce(far_ports, 1)) AS far_port",
-        )
+    hubs = broadcast_if_small(gather(rows, ports=ports).where("ports > 1")).rows
+    inner = joints(hubs).selectExpr(
+        "*", f"{arcs.metrics['total'] + 1}L AS capacity", "0L AS flow", "1 AS far_height"
     )
-    joints = hubs.selectExpr("id", "explode(sequence(1, ports - 1)) AS other").selectExpr(
-        "id",
-        "id AS far",
-        "stack(2, 0, other, other, 0) AS (port, far_port)",
-        f"{arcs.metrics['total'] + 1}L AS capacity",
-        "0L AS flow",
-        "1 AS far_height",
-    )
-    return union_all([dealt, joints]).withColumn("height", F.lit(1))
+    return union_all([with_ports(rows, hubs), inner])
 
 
-def _pulse(residual: DataFrame) -> DataFrame:
-    """What each vertex ``pushed`` of its ``excess``, to the lowest first, and is ``raised`` to.
+def _pulse(residual: DataFrame) -> tuple[DataFrame, int]:
+    """Pulse until no more flow can reach a source. Gives the rows with a flow, and the gap.
 
-    All vertices rise, not only those with an excess, which keeps heights close to distances without
-    searches in between. Rising by at most two keeps a vertex from ending up more than one above a
-    neighbour that is pushing to it at the same time.
+    No residual path descends past a height that no vertex has, and the gap is the least of those.
     """
-    whole = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    share = "greatest(least(excess - coalesce(lower, 0), capacity - flow), 0)"
-    lowest = "min(if(flow + pushed < capacity, far_height, NULL)) OVER (PARTITION BY id, port)"
-    return (
-        residual.selectExpr(
-            "*",
-            f"-sum(flow) OVER ({_PUSH_ORDER} {whole}) AS excess",
-            f"sum(capacity - flow) OVER ({_PUSH_ORDER} {earlier}) AS lower",
-        )
-        .selectExpr("* EXCEPT (lower)", f"if(far_height <= height + 1, {share}, 0) AS pushed")
-        .selectExpr("*", f"least({lowest} + 1, height + 2) AS raised")
+    ends = residual.selectExpr(
+        "* EXCEPT (far_port)",
+        "if(far_height = 1, far_port, NULL) AS far_port",
+        "0 AS lane",
+        "hash(id, far) AS lot",
     )
+    kept = "far", "far_port", "far_height", "capacity", "flow", "lot"
+    with closing(Blocks(ends, residual.count(), kept)) as blocks:
+        mail = blocks.start(_before_pushing)
+        while True:
+            following = blocks.step(_push_and_raise, mail)
+            reports = following.metrics["reports"]
+            occupied = {height for heights, _ in reports for height in heights}
+            gap = next(height for height in count(1) if height not in occupied)
+            if all(lowest > gap for _, lowest in reports):
+                break
+            mail.release()
+            mail = following
+        flows = blocks.read(_flowing, mail, "id", "far", "capacity", "flow", "height", "far_height")
+    mail.release()
+    following.release()
+    kind = residual.schema["id"].dataType
+    return flows.withColumns({end: F.col(end).cast(kind) for end in ("id", "far")}), gap
+
+
+def _pulse_by_number(residual: DataFrame) -> tuple[DataFrame, int]:
+    """``_pulse`` for ids of any other type than integers."""
+    ids = residual.selectExpr("explode(array(id, far)) AS name").distinct()
+    numbers = stage(ids.withColumn("number", F.monotonically_increasing_id()))
+
+    def translated(rows: DataFrame, old: str, new: str) -> DataFrame:
+        for end in ("id", "far"):
+            rows = lookup(rows, numbers.withColumnRenamed(old, end), end)
+            rows = rows.drop(end).withColumnRenamed(new, end)
+        return rows
+
+    flows, gap = _pulse(stage(translated(residual, "name", "number")))
+    return translated(flows, "number", "name"), gap
+
+
+def _before_pushing(block: Arrays) -> Outcome:
+    told = {"pushed": np.zeros_like(block["flow"]), "height": np.ones_like(block["flow"])}
+    return {"flow": block["flow"], "height": np.ones_like(block["port"])}, told, None
+
+
+def _push_and_raise(block: Arrays, state: Arrays, heard: Arrays) -> Outcome:
+    """One pulse: each vertex pushes its excess, to the lowest first, and then rises.
 
-
-def _delivered(state: DataFrame) -> DataFrame:
-    """The residual graph after a pulse. Only news is shuffled; the rows stay with their vertex."""
-    own = state.selectExpr(*_PAIR, "capacity", "flow + pushed flow", "far_height", "raised height")
-    news = state.where("far_height > 0 AND (pushed > 0 OR raised > height)").selectExpr(
-        "far", "far_port", "id", "port", "0L", "-pushed", "raised", "0"
-    )
-    return (
-        own.union(news.toDF(*own.columns).repartition("id", "port"))
-        .groupBy(*_PAIR)
-        .agg(
-            *(F.sum(name).alias(name) for name in ("capacity", "flow")),
-            *(F.max(name).alias(name) for name in ("far_height", "height")),
-        )
-    )
+    All vertices rise, not only those with an excess, which keeps heights close to distances without
+    searches in between. Rising by at most two keeps a vertex from ending up more than one above a
+    neighbour that is pushing to it at the same time. It also bounds the report: the different
+    heights, and the lowest at which a vertex had an excess or rose.
+    """
+    vertex, height = block["vertex"].astype(np.intp), state["height"].astype(np.int64)
+    flow, far_height = _delivered(block, state, heard)
+    room, excess = block["capacity"] - flow, np.zeros_like(height)
+    np.subtract.at(excess, vertex, flow)
+
+    ways = np.flatnonzero((room > 0) & (far_height <= np.where(excess > 0, height + 1, -1)[vertex]))
+    order = block["far_port"], block["far"], block["lot"], far_height, vertex
+    ways = ways[np.lexsort([key[ways] for key in order])]
+    lower = room[ways].cumsum() - room[ways]
+    lower -= lower[np.searchsorted(vertex[ways], vertex[ways])]
+    pushed = np.zeros_like(flow)
+    pushed[ways] = np.clip(excess[vertex[ways]] - lower, 0, room[ways])
+
+    raised = height + 2
+    np.minimum.at(raised, vertex, np.where(pushed < room, far_height, _TARGET_HEIGHT) + 1)
+    restless = height[(excess > 0) | (raised > height)]
+    report = np.unique(height).tolist(), int(restless.min(initial=_TARGET_HEIGHT))
+    told = {"pushed": pushed, "height": raised[vertex]}
+    return {"flow": flow + pushed, "height": raised}, told, report
+
+
+def _delivered(block: Arrays, state: Arrays, heard: Arrays) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's flow and far height, with the news of the last pulse."""
+    far_height = np.maximum(block["far_height"], heard["height"], dtype=np.int64)
+    return state["flow"].astype(np.int64) - heard["pushed"], far_height
+
+
+def _flowing(block: Arrays, state: Arrays, heard: Arrays) -> Arrays:
+    flow, far_height = _delivered(block, state, heard)
+    columns = {
+        "id": block["id"][block["vertex"]],
+        "far": block["far"],
+        "capacity": block["capacity"],
+        "flow": flow,
+        "height": state["height"][block["vertex"]],
+        "far_height": far_height,
+    }
+    return {name: values[flow != 0] for name, values in columns.items()}

@@ -7,6 +7,7 @@ import pytest
 
 from edgewise.algorithms import flows
 from edgewise.algorithms.flows import disjoint_paths, minimum_cut
+from edgewise.plans import network
 from edgewise.plans.skew import HOT_ROWS_SETTING
 from edgewise.session import scoped_settings
 from edgewise.sources.tables import small_frame
@@ -65,3 +66,27 @@ def test_a_path_forgets_its_detours(spark):
     walk = [(n, *arc) for n, arc in enumerate(zip(stops, stops[1:]))]
     walks = small_frame(spark, [(walk,)], "walk array<struct<key: int, src: int, dst: int>>")
     assert walks.selectExpr(f"{flows._WITHOUT_DETOURS}.key").first()[0] == [0, 6, 9]
+
+
+def test_a_pulse_writes_rows_for_blocks_and_not_for_arcs(spark, monkeypatch):
+    sizes, checkpoint = [], network.checkpoint
+
+    def counting(rows, **metrics):
+        saved = checkpoint(rows, **metrics)
+        sizes.append(saved.rows.count())
+        return saved
+
+    monkeypatch.setattr(network, "checkpoint", counting)
+    legs = "stack(3, 0L, id, 3, id, -id, 2, -id, 9999L, 300) AS (src, dst, capacity)"
+    cut = minimum_cut(spark.range(1, 1001).selectExpr(legs), ids(spark, [0]), ids(spark, [9999]))
+    assert_same_rows(cut, [(v, -v, 2) for v in range(1, 1001)])
+    assert max(sizes) < 10
+
+
+@pytest.mark.parametrize(("kind", "name"), [("string", str), ("int", int)])
+def test_a_cut_keeps_the_type_of_its_ids_and_large_capacities(spark, kind, name):
+    rows = [(name(v), name(v + 1), 2**55 + abs(v - 2)) for v in range(5)]
+    arcs = small_frame(spark, rows, f"src {kind}, dst {kind}, capacity long")
+    cut = minimum_cut(arcs, *(small_frame(spark, [(name(v),)], f"id {kind}") for v in (0, 5)))
+    assert cut.dtypes == arcs.dtypes
+    assert_same_rows(cut, [rows[2]])
