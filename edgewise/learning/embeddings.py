@@ -2,9 +2,19 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+from math import ceil
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from edgewise.plans.network import Network, both_ways, gather
+from edgewise.plans.scratch import save
+from edgewise.plans.skew import SALT, Hubs
 
-from edgewise.plans.network import both_ways, gather, network_of
+# A direction travels in this many bits a dimension, as integers from -_LARGEST to _LARGEST.
+_BITS = 12
+_LARGEST = 2 ** (_BITS - 1) - 1
 
 
 def embed_vertices(pairs: DataFrame, size: int = 32, steps: int = 3, seed: int = 0) -> DataFrame:
@@ -14,21 +24,78 @@ def embed_vertices(pairs: DataFrame, size: int = 32, steps: int = 3, seed: int =
     weighted sum of its own and its neighbours'. A vertex's weight falls with its degree, so that a
     hub doesn't pull the whole graph to one point. Each dimension is a column, which makes the sums
     plain aggregates.
+
+    The random vectors aren't shuffled, as a receiver can draw them from the sender's id. Later ones
+    are sent rounded to 12 bits a dimension, which shows in about the fourth decimal of the result.
     """
     if steps < 1:
         raise ValueError("it takes at least one step to learn from the graph")
     names = [f"x{i}" for i in range(size)]
-    length = "sqrt(" + " + ".join(f"{x} * {x}" for x in names) + ")"
-    draws = [f"xxhash64({seed}L, id, {i}) / {2**63}D AS {x}" for i, x in enumerate(names)]
-    sums = {x: f"sum({x})" for x in names}
-    with network_of(both_ways(pairs)) as network:
-        start = network.out_totals(voices="count(1) + 1").selectExpr("*", *draws)
-        state = network.advance(start).rows
-        for _ in range(steps):
-            scaled = state.selectExpr("*", f"{length} * sqrt(voices) AS scale")
-            votes = scaled.selectExpr("id", *(f"{x} / scale AS {x}" for x in names))
-            heard = network.send(votes).select(*votes.columns).union(votes)
-            state = network.advance(gather(heard, voices="count(1)", **sums)).rows
+    draws = [f"xxhash64({seed}L, src, {i}) / {2**63}D AS {x}" for i, x in enumerate(names)]
+    saved = save(pairs.select("src", "dst"), arcs="2 * count(1)")
+    arcs = both_ways(saved.rows)
+    hubs = Hubs.of(arcs, "dst")
+    with closing(Network(arcs, saved.metrics["arcs"], by_sender=True)) as network:
+        votes = network.out_totals(voices="count(1) + 1")
+        state = network.advance(_heard(network, hubs, votes, draws, names)).rows
+        for _ in range(steps - 1):
+            votes = _packed(_totals(state, hubs, names), names)
+            state = network.advance(_heard(network, hubs, votes, _unpacked(names), names)).rows
+    saved.release()
     unit = ", ".join(f"{x} / length" for x in names)
-    measured = state.selectExpr("*", f"{length} AS length")
+    measured = _totals(state, hubs, names).selectExpr("*", f"{_length(names)} AS length")
     return measured.selectExpr("id", f"array({unit}) AS embedding")
+
+
+def _heard(
+    network: Network, hubs: Hubs, votes: DataFrame, vector: list[str], names: list[str]
+) -> DataFrame:
+    """Each vertex's weighted sum, a hub's in parts. Votes become a ``vector`` after the shuffle."""
+    own = votes.withColumn("src", F.col("id"))
+    part = F.when(F.col("id").isin(*hubs.keys), F.pmod(F.hash("src"), hubs.parts)).otherwise(0)
+    sent = network.send(votes).select(*own.columns).union(own).withColumn(SALT, part)
+    arrived = sent.repartition("id", SALT).selectExpr("id", SALT, "voices", *vector)
+    weighed = arrived.selectExpr("*", f"1 / ({_length(names)} * sqrt(voices)) AS weight")
+    sums = (F.expr(f"sum({x} * weight) AS {x}") for x in names)
+    return weighed.groupBy("id", SALT).agg(F.count("*").alias("voices"), *sums)
+
+
+def _totals(state: DataFrame, hubs: Hubs, names: list[str]) -> DataFrame:
+    """A row per vertex. Only the parts of hubs are shuffled to get there."""
+    if not hubs.keys:
+        return state.drop(SALT)
+    is_hub = F.col("id").isin(*hubs.keys)
+    joined = gather(state.where(is_hub), **{name: f"sum({name})" for name in ("voices", *names)})
+    return state.where(~is_hub).drop(SALT).union(joined)
+
+
+def _packed(vectors: DataFrame, names: list[str]) -> DataFrame:
+    """The vectors' directions, as a string of bits that is cut into 64-bit words."""
+    peak = "greatest(0, " + ", ".join(f"abs({x})" for x in names) + ")"
+    codes = (f"bigint(rint({x} * scale)) + {_LARGEST} AS {x}" for x in names)
+    words: list[list[str]] = [[] for _ in range(ceil(len(names) * _BITS / 64))]
+    for i, x in enumerate(names):
+        word, shift = divmod(i * _BITS, 64)
+        words[word].append(f"shiftleft({x}, {shift})")
+        if shift + _BITS > 64:
+            words[word + 1].append(f"shiftright({x}, {64 - shift})")
+    return (
+        vectors.selectExpr("*", f"{_LARGEST} / {peak} AS scale")
+        .selectExpr("id", "voices", *codes)
+        .selectExpr("id", "voices", *(f"{' | '.join(w)} AS word{n}" for n, w in enumerate(words)))
+    )
+
+
+def _unpacked(names: list[str]) -> list[str]:
+    columns = []
+    for i, x in enumerate(names):
+        word, shift = divmod(i * _BITS, 64)
+        bits = f"shiftrightunsigned(word{word}, {shift})"
+        if shift + _BITS > 64:
+            bits += f" | shiftleft(word{word + 1}, {64 - shift})"
+        columns.append(f"double((({bits}) & {2**_BITS - 1}) - {_LARGEST}) AS {x}")
+    return columns
+
+
+def _length(names: list[str]) -> str:
+    return "sqrt(" + " + ".join(f"{x} * {x}" for x in names) + ")"

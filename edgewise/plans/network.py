@@ -120,9 +120,13 @@ class Network(Supersteps):
     State is a DataFrame with one row per ``id``. It is partitioned like the arcs, so a superstep
     shuffles nothing but its messages, which Spark combines before they leave the task. The arcs
     of a hub are spread over several partitions, each of which gets a copy of the hub's state.
+
+    Arcs that are sorted ``by_sender`` keep a long message's copies together, where they compress.
     """
 
-    def __init__(self, arcs: DataFrame, arc_count: int, vertex_count: int = 0) -> None:
+    def __init__(
+        self, arcs: DataFrame, arc_count: int, vertex_count: int = 0, by_sender: bool = False
+    ) -> None:
         super().__init__(arcs.sparkSession, arc_count + vertex_count)
         self._hubs = hot_keys(arcs, ["src"]) if arc_count > hot_rows(arcs.sparkSession) else None
         if self._hubs is None:
@@ -134,6 +138,8 @@ class Network(Supersteps):
             part = F.pmod(F.hash(*arcs.columns), F.expr("coalesce(_parts, 1)"))
             arcs = self._with_parts(arcs).select(*arcs.columns, part.alias("_part"))
         laid_out = in_session(arcs, self.session).repartition(self.partitions, *self._keys)
+        if by_sender:
+            laid_out = laid_out.sortWithinPartitions("src")
         self._cached = in_session(laid_out.persist(), self._spark)
 
     @property
