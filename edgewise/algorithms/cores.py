@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from contextlib import closing
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgewise.algorithms.chains import undirected_runs
+from edgewise.plans.blocks import Arrays, Blocks, Outcome, has_integers, joints, with_ports
+from edgewise.plans.broadcast import broadcast_if_small
 from edgewise.plans.frames import union_all
 from edgewise.plans.network import Network, among, both_ways, gather, renamed
 from edgewise.plans.scratch import Saved, save, stage
-from edgewise.plans.skew import lookup
+from edgewise.plans.skew import hot_rows, lookup
 
 # How many supporters each position has lost: the running sum of the ``changes``, written out.
 _LOST = """aggregate(
@@ -33,6 +36,7 @@ _RESULT = ("id", "support[0] AS degree", "now AS core")
 
 _OPEN_SHARE_TO_SHRINK = 0.25
 _STEPS_BEFORE_CONTRACTING = 12
+_MOST_STEPS_IN_BLOCKS = 200
 
 
 def core_numbers(pairs: DataFrame) -> DataFrame:
@@ -41,9 +45,82 @@ def core_numbers(pairs: DataFrame) -> DataFrame:
     A vertex's bound starts at its degree and falls to the largest k for which k neighbours have a
     bound of k or more (Montresor, De Pellegrini and Miorandi, 2013). Each keeps those counts,
     so only a vertex whose bound has just fallen sends anything. Chains and trees of any depth take
-    a logarithmic number of steps.
+    a logarithmic number of steps. A large graph has its bounds lowered in ``Blocks`` first.
     """
-    return _settled(save(both_ways(pairs.select("src", "dst")), arcs="count(1)"))
+    arcs = save(both_ways(pairs.select("src", "dst")), arcs="count(1)")
+    if arcs.metrics["arcs"] > hot_rows(pairs.sparkSession) and has_integers(arcs.rows, "src"):
+        return _settled_in_blocks(arcs)
+    return _settled(arcs)
+
+
+def _settled_in_blocks(arcs: Saved) -> DataFrame:
+    """Like ``_settled``, which is left only the deep trees and the very slow cascades."""
+    ends = arcs.rows.toDF("id", "far")
+    degrees = stage(gather(ends, degree="count(1)"))
+    highest = _highest_possible_core(degrees)
+    ports = f"int(ceil(degree / {max(hot_rows(ends.sparkSession), highest, 1)})) AS ports"
+    hubs = broadcast_if_small(degrees.selectExpr("id", ports).where("ports > 1")).rows
+    lanes = joints(hubs).selectExpr("*", f"explode(sequence(1, {highest})) AS lane")
+    ends = union_all([with_ports(ends, hubs).selectExpr("*", "0 AS lane"), lanes])
+
+    with closing(Blocks(ends, arcs.metrics["arcs"], ["lane"])) as blocks:
+        mail, latest = blocks.start(lambda block: _capped_degrees(block, highest)), [1, highest]
+        for steps in range(1, _MOST_STEPS_IN_BLOCKS + 1):
+            spent, mail = mail, blocks.step(_lower_block, mail)
+            spent.release()
+            # A fall takes two steps to reach the first port of a hub.
+            earlier, latest = latest, [end for span in mail.metrics["reports"] for end in span]
+            falls = earlier + latest
+            if not falls or steps >= _STEPS_BEFORE_CONTRACTING and max(falls) <= 2:
+                break
+        bounds = degrees.join(blocks.read(_bounds_in_block, mail, "id", "bound"), "id")
+        mail.release()
+    if not falls:
+        arcs.release()
+        return bounds.selectExpr("id", "degree", "int(bound) AS core")
+    unsettled = bounds.where(f"bound > {min(falls)} AND bound <= {max(falls)}")
+    towards = lookup(arcs.rows, stage(unsettled.selectExpr("id AS dst")), "dst", "left_semi")
+    return _settled(arcs.succeeded_by(towards, arcs="count(1)"), _untold(bounds, "bound", highest))
+
+
+def _capped_degrees(block: Arrays, highest: int) -> Outcome:
+    bound = np.minimum(np.bincount(block["vertex"]), highest)
+    return {"bound": bound}, {"bound": bound[block["vertex"]]}, None
+
+
+def _lower_block(block: Arrays, state: Arrays, heard: Arrays) -> Outcome:
+    """Lower each bound that has too few supporters, and report the span of the falls.
+
+    The first port of a hub decides for all. Each other port repeats its bound, and tells it the nth
+    highest of the bounds that it hears over the nth lane of their joint.
+    """
+    vertex, was, offered = block["vertex"].astype(np.intp), state["bound"], heard["bound"]
+    relays = np.flatnonzero(block["lane"])
+    relays = relays[block["port"][vertex[relays]] > 0]
+    weak = np.bincount(vertex, offered >= was[vertex]) < was
+    ranked = (weak | (block["port"] > 0))[vertex]
+    ranked[relays] = False
+
+    keys = np.sort((vertex[ranked] << 32) - offered[ranked])
+    bounds = -keys & 0xFFFFFFFF
+    owners = (keys + bounds) >> 32
+    counts = np.bincount(owners, minlength=len(was))
+    firsts = counts.cumsum() - counts
+    supporting = bounds > np.arange(len(keys)) - firsts[owners]
+    now = np.where(weak, np.bincount(owners[supporting], minlength=len(was)), was).astype(np.int32)
+
+    ports, lanes = vertex[relays], block["lane"][relays]
+    now[ports] = offered[relays]
+    told, fallen = now[vertex], now < was
+    places = np.where(lanes <= counts[ports], firsts[ports] + lanes - 1, len(bounds))
+    told[relays] = np.append(bounds, 0)[places]
+    span = [int(now[fallen].min()), int(was[fallen].max())] if fallen.any() else []
+    return {"bound": now}, {"bound": told}, span
+
+
+def _bounds_in_block(block: Arrays, state: Arrays, _: Arrays) -> Arrays:
+    first = block["port"] == 0
+    return {"id": block["id"][first], "bound": state["bound"][first]}
 
 
 def _settled(arcs: Saved, pending: DataFrame | None = None) -> DataFrame:
@@ -77,9 +154,13 @@ def _settled_by_chains(arcs: Saved, pending: DataFrame) -> DataFrame:
 def _first_bounds(network: Network) -> DataFrame:
     degrees = network.out_totals(degree="count(1)")
     highest = _highest_possible_core(degrees)
-    bound = f"int(least(degree, {highest}))"
-    support = f"array_repeat(degree, {bound}) AS support"
-    return degrees.selectExpr("id", support, f"{highest + 1} AS was", f"{bound} AS now")
+    return _untold(degrees, f"least(degree, {highest})", highest)
+
+
+def _untold(degrees: DataFrame, bound: str, highest: int) -> DataFrame:
+    """The state in which every vertex has yet to tell its neighbours its bound."""
+    support = f"array_repeat(degree, int({bound})) AS support"
+    return degrees.selectExpr("id", support, f"{highest + 1} AS was", f"int({bound}) AS now")
 
 
 def _lowered(network: Network, start: DataFrame) -> Saved:

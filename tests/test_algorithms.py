@@ -284,3 +284,23 @@ def test_cut_vertices_of_a_sparse_graph_with_long_chains(spark):
     pairs = simple_pairs(with_chains(random_edges(8, vertices=300, count=330)))
     neighbours = brute_force.undirected({end for pair in pairs for end in pair}, pairs)
     assert_same_rows(forests.cut_vertices(arc_frame(spark, pairs)), brute_force.losses(neighbours))
+
+
+def test_a_large_graph_gets_its_cores_without_a_row_per_vertex_and_step(spark, checkpoints):
+    hubs = [(hub, v) for hub in (-1, -2) for v in range(hub + 1, 300, -hub)]
+    pairs = simple_pairs([*random_edges(9, vertices=300, count=1500), *hubs])
+    neighbours = brute_force.undirected({end for pair in pairs for end in pair}, pairs)
+    expected = [(v, len(neighbours[v]), core) for v, core in brute_force.peel(neighbours).items()]
+    with scoped_settings(spark, {HOT_ROWS_SETTING: 30}):
+        assert_same_rows(cores.core_numbers(arc_frame(spark, pairs)), expected)
+    assert max(checkpoints) < 10
+
+
+@pytest.mark.usefixtures("hot_keys_everywhere")
+def test_a_cascade_that_outlasts_the_blocks_goes_on_from_their_bounds(spark, monkeypatch):
+    monkeypatch.setattr(cores, "_MOST_STEPS_IN_BLOCKS", 5)
+    strip = [(v, v + step) for v in range(20) for step in (1, 2)]
+    pairs = [*strip, *combinations(range(100, 106), 2), (10, 100), (11, 200)]
+    neighbours = brute_force.undirected({end for pair in pairs for end in pair}, pairs)
+    expected = [(v, len(neighbours[v]), core) for v, core in brute_force.peel(neighbours).items()]
+    assert_same_rows(cores.core_numbers(arc_frame(spark, pairs)), expected)
