@@ -9,6 +9,7 @@ about log n entries for each.
 
 from __future__ import annotations
 
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -16,17 +17,17 @@ from pyspark.sql import functions as F
 
 from edgewise.algorithms.condensation import condense
 from edgewise.plans.frames import union_all
-from edgewise.plans.network import beside, gather, renamed
+from edgewise.plans.network import Supersteps, beside, gather, renamed
 from edgewise.plans.scratch import save, stage
-from edgewise.plans.skew import lookup
+from edgewise.plans.skew import Hubs, lookup
 from edgewise.sources.store import Store
 
-_LISTS = {
-    "outs": "outward",
-    "ins": "NOT outward",
-    "new_outs": "outward AND new",
-    "new_ins": "NOT outward AND new",
-}
+_SIDES = {"outs": "outward", "ins": "NOT outward"}
+
+# An arc's end stands for about this many entries and paths in a pass.
+_ROWS_PER_END = 4
+# A checkpoint inherits a size estimate that every join multiplies. A table knows its true size.
+_PASSES_PER_TABLE = 3
 
 
 class ReachabilityIndex(NamedTuple):
@@ -108,52 +109,84 @@ def two_hop_labels(arcs: DataFrame) -> DataFrame:
 
     Each pass joins the entries so far into entries for longer paths, and drops those that a hub
     already covers (Jiang, Fu, Wong and Xu, 2014). The passes are logarithmic in the graph's depth.
+    Labels stay in their partitions, and an entry is checked again only if a label at its ends grew.
     """
+    spark = arcs.sparkSession
     ends = arcs.selectExpr("stack(2, src, true, dst, false) AS (id, leaving)")
     # Like degrees are ranked at random, or a chain of rising degrees would get long labels.
     rank = "int(log2(double(count_if(leaving) + 1) * (count_if(NOT leaving) + 1)))"
-    nothing = (f"slice(array(id), 1, 0) AS {name}" for name in _LISTS)
-    labels = save(gather(ends, rank=rank).selectExpr("*", *nothing))
-    paths = arcs.selectExpr("src", "dst", "true AS new")
-    while True:
+    ranks = save(gather(ends, rank=rank, ends="count(1)"), ends="coalesce(sum(ends), 0)")
+    steps = Supersteps(spark, _ROWS_PER_END * ranks.metrics["ends"])
+    nothing = (f"slice(array(id), 1, 0) AS {age}{side}" for age in ("", "new_") for side in _SIDES)
+    labels = steps.advance(ranks.rows.repartition("id").selectExpr("id", "rank", *nothing)).rows
+    ranks.release()
+    paths, hubs = arcs.selectExpr("src", "dst"), Hubs.of(ends, "id")
+    for passes in count(1):
         grown = "count_if(size(new_outs) + size(new_ins) > 0)"
-        labels = labels.succeeded_by(_filed(paths, labels.rows), grown=grown)
-        if not labels.metrics["grown"]:
-            return labels.rows.select("id", "outs", "ins")
-        paths = _known_and_longer_paths(labels.rows)
-
-
-def _filed(paths: DataFrame, labels: DataFrame) -> DataFrame:
-    """Labels that hold each path at its end of lower rank, unless the old ones have a hub on it."""
-    distinct = paths.groupBy("src", "dst").agg(F.bool_and("new").alias("new"))
-    uncovered = (
-        distinct.join(labels.selectExpr("id AS src", "rank AS src_rank", "outs"), "src")
-        .join(labels.selectExpr("id AS dst", "rank AS dst_rank", "ins"), "dst")
-        .where("NOT arrays_overlap(outs, ins)")
-    )
+        state = steps.advance(_filed(paths, labels, hubs), grown=grown)
+        if not state.metrics["grown"]:
+            return state.succeeded_by(state.rows.select("id", "outs", "ins")).rows
+        if passes % _PASSES_PER_TABLE == 0:
+            table = save(state.rows)
+            state = steps.advance(table.rows.repartition("id"))
+            table.release()
+        labels = state.rows
+        listed = Hubs.of(labels.selectExpr("explode(outs || ins) AS hub"), "hub")
+        hubs = Hubs(hubs.keys | listed.keys)
+        paths = _doubtful_and_longer_paths(labels, hubs)
+
+
+def _with_label(rows: DataFrame, labels: DataFrame, key: str, hubs: Hubs) -> DataFrame:
+    """Join rows to labels without moving the labels, except those of ``hubs``, which are copied."""
+    if not hubs.keys:
+        return rows.join(labels.hint("shuffle_hash"), key)
+    is_hub = F.col(key).isin(*hubs.keys)
+    ordinary = rows.where(~is_hub).join(labels.hint("shuffle_hash"), key)
+    return ordinary.union(rows.where(is_hub).join(F.broadcast(labels.where(is_hub)), key))
+
+
+def _filed(paths: DataFrame, labels: DataFrame, hubs: Hubs) -> DataFrame:
+    """The labels with each path at its end of lower rank, unless they have a hub on it."""
+    starts = labels.selectExpr("id AS src", "rank AS src_rank", "outs")
+    stops = labels.selectExpr("id AS dst", "rank AS dst_rank", "ins")
+    met = _with_label(_with_label(paths.distinct(), starts, "src", hubs), stops, "dst", hubs)
     rises = "if(src_rank = dst_rank, xxhash64(src) < xxhash64(dst), src_rank < dst_rank)"
-    entries = uncovered.selectExpr(
-        f"{rises} AS outward", "if(outward, src, dst) AS id", "if(outward, dst, src) AS hub", "new"
+    changes = met.selectExpr(
+        f"{rises} AS outward",
+        "if(outward, src, dst) AS id",
+        "if(outward, dst, src) AS hub",
+        "array_contains(if(outward, outs, ins), hub) AS known",
+        "arrays_overlap(outs, ins) AS covered",
     )
-    lists = {name: f"collect_list(if({holds}, hub, NULL))" for name, holds in _LISTS.items()}
-    return gather(union_all([labels.select("id", "rank"), entries]), rank="max(rank)", **lists)
+    lists, updated = {}, []
+    for side, holds in _SIDES.items():
+        lists[f"added_{side}"] = f"collect_list(if({holds} AND NOT covered, hub, NULL))"
+        lists[f"dropped_{side}"] = f"collect_list(if({holds} AND covered, hub, NULL))"
+        updated += [
+            f"nvl(array_except({side}, dropped_{side}) || added_{side}, {side}) AS {side}",
+            f"nvl(added_{side}, array()) AS new_{side}",
+        ]
+    news = gather(changes.where("known = covered").repartition("id"), **lists)
+    return labels.join(news.hint("shuffle_hash"), "id", "left").selectExpr("id", "rank", *updated)
 
 
-def _known_and_longer_paths(labels: DataFrame) -> DataFrame:
-    """The paths of single entries, and the ``new`` ones of two entries that haven't met before.
+def _doubtful_and_longer_paths(labels: DataFrame, hubs: Hubs) -> DataFrame:
+    """The paths of entries that a new one may cover, and of two entries that haven't met before.
 
     Two entries are joined at a vertex that ranks below at least one of their far ends.
     """
-    leaving = labels.selectExpr("id AS src", "explode(outs) AS dst", "new_outs AS recent")
-    entering = labels.selectExpr("explode(ins) AS src", "id AS dst", "new_ins AS recent")
     through = labels.selectExpr("explode(ins) AS src", "new_ins", "outs", "new_outs").selectExpr(
         "src", "explode(if(array_contains(new_ins, src), outs, new_outs)) AS dst"
     )
-    onward = leaving.join(labels.withColumnRenamed("id", "dst"), "dst").selectExpr(
-        "src", "explode(if(array_contains(recent, dst), outs, new_outs)) AS dst"
-    )
-    backward = entering.join(labels.withColumnRenamed("id", "src"), "src").selectExpr(
-        "explode(if(array_contains(recent, src), ins, new_ins)) AS src", "dst"
-    )
-    known = union_all([leaving, entering]).selectExpr("src", "dst", "false AS new")
-    return known.union(union_all([through, onward, backward]).selectExpr("src", "dst", "true"))
+
+    def beyond(side: str, opposite: str) -> DataFrame:
+        entries = labels.selectExpr("id AS owner", f"explode({side}) AS id", f"new_{side} recent")
+        entries = entries.selectExpr(
+            "owner", "id", "array_contains(recent, id) AS new", "size(recent) > 0 AS grew"
+        )
+        doubtful = f"size(if(grew, {opposite}, new_{opposite})) > 0"
+        ends = f"if(new, {side}, new_{side}) || if({doubtful}, array(id), array())"
+        return _with_label(entries, labels, "id", hubs).selectExpr("owner", f"explode({ends})")
+
+    onward, backward = beyond("outs", "ins"), beyond("ins", "outs")
+    return union_all([through, onward.toDF("src", "dst"), backward.toDF("dst", "src")])

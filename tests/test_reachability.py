@@ -108,3 +108,22 @@ def test_a_cycle_has_no_levels(spark):
 def test_keys_of_different_labels_are_not_mixed_up(tiny):
     with pytest.raises(ValueError, match="several labels"):
         edges_within(tiny)
+
+
+@pytest.mark.usefixtures("hot_keys_everywhere")
+def test_settled_entries_are_not_filed_again_and_covered_ones_go(spark, monkeypatch):
+    sizes, filed = [], reachability._filed
+
+    def measured(paths, *others):
+        sizes.append(paths.count())
+        return filed(paths, *others)
+
+    monkeypatch.setattr(reachability, "_filed", measured)
+    spokes = [arc for v in range(100, 600) for arc in ((v, 6), (6, -v))]
+    # The last arc runs beside the chain through the hub, which takes some passes to show.
+    arcs = [*spokes, *((v, v + 1) for v in range(12)), (0, 12)]
+    labels = {row.id: row for row in two_hop_labels(small_frame(spark, arcs, ARCS)).collect()}
+    assert len(sizes) > 2 and max(sizes[1:]) < 100
+    assert 12 not in labels[0].outs and 0 not in labels[12].ins
+    for a, b in product(range(13), repeat=2):
+        assert (a <= b) == bool({a, *labels[a].outs} & {b, *labels[b].ins})
