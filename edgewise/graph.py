build_graph_store: shuffle bare edges, once per end

Symptom: Checking the edges shuffled about seven times the size of the input.
Evidence: On 0.10 GB, links crossed three shuffles (133, 237 and 242 MB): one to count copies and one per end. The last two also carried three text ids a row.
Fix: Copies are counted in the shuffle that the start join needs anyway, and text ids are made after the joins. Partitions are half the size, so that the narrower rows don't enlarge a task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1095 -> 853 s, shuffle 6.70 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.29 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 781 -> 663 MB; at 6 GB of input CPU 3780 -> 3052 s, shuffle 43.22 -> 19.68 GB, spill 0.00 -> 0.00 GB, read 7.84 -> 7.85 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 776 -> 671 MB; with hot keys, at 1 GB of input CPU 980 -> 951 s, shuffle 6.70 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.26 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 764 -> 697 MB.

@@ -12,8 +12,9 @@ from pyspark.sql.types import DataType, IntegralType
 
 from edgewise.operators.pattern import Pattern
 from edgewise.operators.traversal import EdgeTraversal, VertexTraversal
+from edgewise.plans.broadcast import broadcast_by_spark
 from edgewise.plans.frames import estimated_bytes, quoted, union_all
-from edgewise.plans.skew import Hubs, hot_rows, lookup, reshuffled
+from edgewise.plans.skew import SALT, Hubs, hot_rows, lookup, reshuffled
 from edgewise.sources.mapping import (
     EDGE_COLUMNS,
     VERTEX_COLUMNS,
@@ -116,6 +117,27 @@ class PropertyGraph:
         dangling = "_has_src IS NULL OR _has_dst IS NULL AS _dangling"
         return flagged.selectExpr(*map(quoted, edges.columns), dangling)
 
+    def without_copies(self, edges: DataFrame, source: EdgeSource, hubs: Hubs) -> DataFrame:
+        """The keys and properties of each distinct edge, with the number of its ``_rows``.
+
+        Copies have the same start, so they meet in the shuffle that ``with_dangling`` needs for
+        that end anyway, unless Spark broadcasts the vertices there.
+        """
+        kept = dict.fromkeys(["key", "src", "dst", *_names_in_edge(source).values()])
+        rows = edges.select(*map(quoted, kept))
+        if not broadcast_by_spark(self.vertices(source.start.label).select("key")):
+            rows = hubs.partition(rows, "src", by=["key", "src", "dst"])
+        return rows.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias("_rows")).drop(SALT)
+
+    def reprojected(self, edges: DataFrame, source: EdgeSource, *others: str) -> DataFrame:
+        """Whole edges from their keys and properties alone, followed by some other columns.
+
+        Their text ids are then made here, and no shuffle before this step carries them.
+        """
+        names = _names_in_edge(source).items()
+        columns = (f"{quoted(name)} AS {quoted(column)}" for column, name in names)
+        return edges.selectExpr(*columns, *others).selectExpr(*self.projection(source), *others)
+
     def hubs(self, source: EdgeSource) -> Hubs:
         """The hubs in all of a source's table, which are looked for only once."""
         if source not in self._hubs:
@@ -317,6 +339,14 @@ def _repeats(source: ElementSource) -> bool:
     return source.kind == "edge" and source.repeats
 
 
+def _names_in_edge(source: EdgeSource) -> dict[str, str]:
+    """The name under which an edge shows each column that it takes from its table."""
+    names = {source.start.column: "src", source.end.column: "dst"}
+    names |= {source.key: "key", source.label_column: "type"}
+    names |= {column: name for name, column in source.properties.items()}
+    return {column: names[column] for column in source.columns}
+
+
 def _one_row_per_key(rows: DataFrame, source: VertexSource) -> DataFrame:
     """The least row of each non-null key, so that the choice is the same in every run."""
     key, *others = map(quoted, dict.fromkeys(source.columns))

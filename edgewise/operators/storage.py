@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType, StructType
 from edgewise.graph import PropertyGraph
 from edgewise.operators.summary import element_counts
 from edgewise.plans.frames import quoted, union_all
-from edgewise.plans.skew import reshuffled
+from edgewise.plans.skew import in_half_size_tasks, reshuffled
 from edgewise.sources.mapping import (
     EDGE_COLUMNS,
     EdgeSource,
@@ -65,7 +65,7 @@ def write_clean_graph(graph: PropertyGraph, store: Store) -> DataFrame:
         vertices = _write_vertices(draft, graph, graph.vertices(), repeats=False)
         tables = {"edges": graph.edges().columns, "quarantine": edges.columns}
         destination = F.expr("if(_outcome = 'stored', 'edges', 'quarantine')")
-        draft.split(edges, destination, tables, partition_by=["type"])
+        draft.split(in_half_size_tasks(edges), destination, tables, partition_by=["type"])
     held = [
         vertices.selectExpr("label", "'stored' AS outcome", "1L AS _copies"),
         store.read("edges").selectExpr("type AS label", "'stored' AS outcome", "1L AS _copies"),
@@ -78,13 +78,13 @@ def _with_outcome(graph: PropertyGraph, source: EdgeSource) -> DataFrame:
     # An empty foreign key in a vertex's own row is an absent edge, not a broken one.
     in_vertex_row = any(vertex.table == source.table for vertex in graph.mapping.vertices)
     rows = graph.table_rows(source, null_ends=not in_vertex_row)
+    edges, hubs = rows.selectExpr(*graph.projection(source)), graph.hubs(source)
     if source.repeats:
-        columns = map(quoted, dict.fromkeys(source.columns))
-        rows = rows.groupBy(*columns).agg(F.count("*").alias("_rows"))
+        edges = graph.without_copies(edges, source, hubs)
     else:
-        rows = rows.selectExpr("*", "1L AS _rows")
-    edges = rows.selectExpr(*graph.projection(source), "_rows")
-    edges = graph.with_dangling(edges, source, graph.hubs(source))
+        edges = edges.selectExpr("*", "1L AS _rows")
+    edges = graph.with_dangling(edges, source, hubs)
+    edges = graph.reprojected(edges, source, "_rows", "_dangling")
     first = """CASE WHEN src IS NULL OR dst IS NULL THEN 'null_end'
                     WHEN _dangling THEN 'dangling' ELSE 'stored' END"""
     return edges.selectExpr(

@@ -27,6 +27,12 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
 
 
+def broadcast_by_spark(rows: DataFrame) -> bool:
+    """Whether Spark takes the rows to be small enough to broadcast without being told."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
 def row_bytes(rows: DataFrame) -> int:
     """What a row counts against that bound, without its texts and lists."""
     return 8 * (len(rows.columns) + 1)

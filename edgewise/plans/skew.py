@@ -17,6 +17,7 @@ from edgewise.sources.tables import small_frame
 HOT_ROWS_SETTING = "spark.edgewise.hotKeyRows"
 SALT = "_salt"
 
+_PARTITION_BYTES_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 _DEFAULT_HOT_ROWS = 100_000
 _HOT_KEYS_PER_TASK = 4
 _SAMPLED_ROWS_PER_HOT_KEY = 200
@@ -78,6 +79,22 @@ def sized_for(rows: DataFrame, count: int) -> DataFrame:
     return in_session(rows, side_session(spark, settings))
 
 
+def in_half_size_tasks(rows: DataFrame) -> DataFrame:
+    """Rows to be written, in a session whose shuffle partitions have half the usual size.
+
+    This is for tasks that hold much more than they read, which adaptive execution can't see:
+    those that both group and join their rows, or make them wider.
+    """
+    spark = rows.sparkSession
+    utilities = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils")
+    usual_bytes = utilities.byteStringAsBytes(spark.conf.get(_PARTITION_BYTES_SETTING))
+    settings = {
+        "spark.sql.shuffle.partitions": 2 * int(spark.conf.get("spark.sql.shuffle.partitions")),
+        _PARTITION_BYTES_SETTING: ceil(usual_bytes / 2),
+    }
+    return in_session(rows, side_session(spark, settings))
+
+
 class Hubs(NamedTuple):
     """The hot values of one key, and the number of ``parts`` into which their rows are dealt."""
 
@@ -113,6 +130,16 @@ class Hubs(NamedTuple):
         copies = other.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._parts_of(key) - 1)))
         return self._salted(rows, key, by).join(copies, [key, SALT], how).drop(SALT)
 
+    def partition(self, rows: DataFrame, key: str, by: Sequence[str]) -> DataFrame:
+        """Shuffle rows as ``join`` would. If there are hubs, this adds the column ``SALT``.
+
+        Grouping them by all their columns then takes no further shuffle, and nor does the join.
+        """
+        if not self.keys:
+            return rows.repartition(key)
+        salt = F.pmod(F.hash(*by), self._parts_of(key))
+        return rows.repartition(key, salt).withColumn(SALT, salt)
+
     def _salted(self, rows: DataFrame, key: str, by: Sequence[str]) -> DataFrame:
         return rows.withColumn(SALT, F.pmod(F.hash(*by), self._parts_of(key)))
 
