merge_link_pairs: read the links twice, not twice per month

Symptom: Merging read ten times as many rows as there are links, and every further month added two full scans.
Evidence: On 0.07 GB with four months, links were scanned 8 times. The month filter skips no Parquet data, and each later month ran it twice: for its id range and for its rows.
Fix: The fingerprint pass also finds each month's id range, and one more pass sets the due months apart in the shared folder. Each month is still merged and committed on its own, then released.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 727 -> 836 s, shuffle 3.80 -> 3.80 GB, spill 0.00 -> 0.00 GB, read 7.29 -> 3.46 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 2782 -> 3115 s, shuffle 22.94 -> 22.99 GB, spill 0.76 -> 0.76 GB, read 43.92 -> 20.88 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 742 -> 678 s, shuffle 3.61 -> 3.61 GB, spill 0.00 -> 0.00 GB, read 7.00 -> 3.30 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -2,39 +2,42 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgewise.plans.scratch import save_parts, scratch_scope
 from edgewise.sources.store import Draft, Store
-from edgewise.streaming.batches import record_unseen
+from edgewise.streaming.batches import KeyRange, record_unseen
 
 _LINK_COLUMNS = ["link_id", "src_id", "dst_id", "weight", "channel", "created_at"]
+_MONTH = "trunc(date(received_at), 'month')"
 
 
 def merge_by_month(store: Store, links: DataFrame) -> None:
     """Merge links into the table ``pairs``, with one commit per month of ``received_at``.
 
-    A month is skipped if its link ids have the same fingerprint as when it was last merged.
+    A month is skipped if its link ids have the same fingerprint as when it was last merged. The
+    links are read twice at most, however many months they span.
     """
     links = links.dropna(subset=["src_id", "dst_id"])
-    month = F.expr("string(trunc(date(received_at), 'month'))")
-    fingerprint = F.expr("concat(count(1), ':', sum(CAST(xxhash64(link_id) AS decimal(28))))")
-    for name, delivered in sorted(links.groupBy(month).agg(fingerprint).collect()):
-        if store.notes.get("months", {}).get(name) == delivered:
-            continue
-        start = f"TIMESTAMP_NTZ '{name}'"
-        batch = links.where(f"received_at >= {start} AND received_at < {start} + INTERVAL 1 MONTH")
-        with store.commit() as draft:
-            merge_batch(draft, batch)
-            draft.notes.setdefault("months", {})[name] = delivered
+    merged = store.notes.get("months", {})
+    months = sorted(_describe_months(links).collect())
+    due = {month.name: month for month in months if merged.get(month.name) != month.fingerprint}
+    with scratch_scope():
+        for name, batch in _batches(links, list(due)):
+            with store.commit() as draft:
+                merge_batch(draft, batch, (due[name].least_id, due[name].greatest_id))
+                draft.notes.setdefault("months", {})[name] = due[name].fingerprint
     if "pairs" not in store:
         with store.commit() as draft:
             merge_batch(draft, links)
 
 
-def merge_batch(draft: Draft, links: DataFrame) -> None:
+def merge_batch(draft: Draft, links: DataFrame, id_range: KeyRange = None) -> None:
     """Add links to their pairs' totals. A link that was merged before changes nothing."""
-    fresh = record_unseen(draft, "merged_links", links.select(*_LINK_COLUMNS), "link_id")
+    fresh = record_unseen(draft, "merged_links", links.select(*_LINK_COLUMNS), "link_id", id_range)
     totals = fresh.selectExpr(
         "src_id",
         "dst_id",
@@ -53,6 +56,33 @@ def read_pairs(store: Store) -> DataFrame:
     return store.read("pairs", _combine).drop("last_link_id")
 
 
+def _describe_months(links: DataFrame) -> DataFrame:
+    """Each month's ``name``, which is its first day, with the fingerprint and range of its ids."""
+    months = links.groupBy(F.expr(f"{_MONTH} AS month")).agg(
+        F.expr("concat(count(1), ':', sum(CAST(xxhash64(link_id) AS decimal(28)))) AS fingerprint"),
+        F.expr("min(link_id) AS least_id"),
+        F.expr("max(link_id) AS greatest_id"),
+    )
+    return months.selectExpr("string(month) AS name", "* EXCEPT (month)")
+
+
+def _batches(links: DataFrame, months: Sequence[str]) -> Iterator[tuple[str, DataFrame]]:
+    """Each of the months with its links, which can be read until the next one is asked for.
+
+    Spark skips no Parquet data by a time without a zone, so a filter per month would read all
+    links each time. Several months are set apart in one pass instead.
+    """
+    if len(months) == 1:
+        start = f"TIMESTAMP_NTZ '{months[0]}'"
+        within = f"received_at >= {start} AND received_at < {start} + INTERVAL 1 MONTH"
+        yield months[0], links.where(within)
+    elif months:
+        dated = links.selectExpr(*_LINK_COLUMNS, f"{_MONTH} AS month")
+        for name, saved in save_parts(dated, "month", months).items():
+            yield name, saved.rows
+            saved.release()
+
+
 def _combine(totals: DataFrame) -> DataFrame:
     return (
         totals.groupBy("src_id", "dst_id")

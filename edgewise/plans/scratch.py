@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
@@ -18,6 +18,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from edgewise.session import in_session, side_session
 from edgewise.sources.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -26,6 +27,9 @@ _RUN = f"edgewise-{uuid4().hex}"
 _PATIENCE_SECONDS = 30
 _SAVED_IN_SCOPE: ContextVar[list[Saved]] = ContextVar("saved_in_scope")
 
+# A task that may keep several files open needn't sort its rows by the folder that they go to.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": 16}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, which also takes the session's checkpoints.
@@ -108,6 +112,25 @@ def save(rows: DataFrame, **metrics: str) -> Saved:
     return Saved(*write_measured(rows, write, metrics), Location(spark, folder))
 
 
+def save_parts(rows: DataFrame, column: str, names: Sequence[str]) -> dict[str, Saved]:
+    """``save`` the rows of each named value of a column apart and without it, all in one pass.
+
+    The names are used in paths, so they must be plain text, such as numbers or dates.
+    """
+    spark = rows.sparkSession
+    folder, schema = scratch_folder(spark), rows.drop(column).schema
+    wanted = rows.where(F.col(column).isin(*names))
+    writer = in_session(wanted, side_session(spark, _UNSORTED_WRITE)).write
+    writer.partitionBy(column).parquet(folder)
+    parts = {}
+    for name in names:
+        path = f"{folder}/{column}={name}"
+        location = Location(spark, path)
+        location.make_folder()
+        parts[name] = Saved(spark.read.schema(schema).parquet(path), {}, location)
+    return parts
+
+
 def save_result(compute: Callable[[], DataFrame]) -> Saved:
     """``save`` what a function returns, and release all that it saved on the way there."""
     with scratch_scope():

@@ -20,6 +20,7 @@ from edgewise.sources.store import Draft, Store
 from edgewise.sources.tables import small_frame
 
 Update = Callable[[Draft, DataFrame], None]
+KeyRange = tuple[object, object] | None
 
 
 def start_stream(
@@ -46,20 +47,25 @@ def catch_up(stream: DataFrame, store: Store, update: Update) -> Store:
     return store
 
 
-def unseen(store: Store, tables: Sequence[str], rows: DataFrame, key: str) -> DataFrame:
+def unseen(
+    store: Store, tables: Sequence[str], rows: DataFrame, key: str, key_range: KeyRange = None
+) -> DataFrame:
     """One copy of each row whose key is in none of the tables.
 
     Only the stored keys in the batch's range are read. Keys that rise with time let Parquet skip
-    nearly all of the history that way.
+    nearly all of the history that way. Giving the least and greatest key as ``key_range`` saves
+    the pass over the rows that finds them.
     """
     stored = [store.read(table).select(key) for table in tables if table in store]
     if not stored:
         return rows.distinct()
-    low, high = rows.agg(F.min(key), F.max(key)).first()
+    low, high = key_range or rows.agg(F.min(key), F.max(key)).first()
     seen = union_all(stored).where(F.col(key).between(F.lit(low), F.lit(high)))
     return rows.distinct().join(seen, key, "left_anti").select(*rows.columns)
 
 
-def record_unseen(draft: Draft, table: str, rows: DataFrame, key: str) -> DataFrame:
+def record_unseen(
+    draft: Draft, table: str, rows: DataFrame, key: str, key_range: KeyRange = None
+) -> DataFrame:
     """Append the rows that the table doesn't hold yet, and return them."""
-    return draft.append(table, unseen(draft, [table], rows, key))
+    return draft.append(table, unseen(draft, [table], rows, key, key_range))
