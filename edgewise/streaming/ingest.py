stream_link_ingest: shuffle bare links, once per end

Symptom: Loading links shuffled about seven times the size of the input.
Evidence: On 0.08 GB, links crossed three shuffles (123, 230 and 234 MB): one to drop copies and one per end. The last two also carried three text ids a row.
Fix: Copies are dropped in the shuffle that the start join needs anyway, and text ids are made after the joins. Partitions are half the size, so that the narrower rows don't enlarge a task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 604 -> 626 s, shuffle 6.01 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 1.60 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 508 -> 556 MB; at 6 GB of input CPU 2554 -> 2117 s, shuffle 36.29 -> 16.08 GB, spill 0.00 -> 0.00 GB, read 9.60 -> 9.61 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 709 -> 438 MB; with hot keys, at 1 GB of input CPU 701 -> 593 s, shuffle 5.98 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 1.56 -> 1.56 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 508 -> 556 MB.

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgewise.graph import PropertyGraph
+from edgewise.plans.broadcast import broadcast_by_spark
+from edgewise.plans.frames import quoted
+from edgewise.plans.skew import Hubs, in_half_size_tasks
 from edgewise.sources.mapping import EdgeSource
 from edgewise.sources.store import Draft, Store
 from edgewise.streaming.batches import unseen
@@ -15,16 +18,30 @@ _OUTCOME = "CASE WHEN src IS NULL OR dst IS NULL THEN 'null_end' WHEN _dangling
 
 def ingest_edges(graph: PropertyGraph, source: EdgeSource, draft: Draft, batch: DataFrame) -> None:
     """Append each new row of a source to ``edges``, or with a ``reason`` to ``quarantine``."""
+    hubs = graph.hubs_in(batch, source)
+    batch = _by_start(graph, source, batch, hubs)
     keyed = batch.withColumn("key", F.col(source.key))
     fresh = unseen(draft, ["edges", "quarantine"], keyed, "key")
     edges = fresh.selectExpr(*graph.projection(source))
-    flagged = graph.with_dangling(edges, source, graph.hubs_in(batch, source))
+    flagged = graph.reprojected(graph.with_dangling(edges, source, hubs), source, "_dangling")
     checked = flagged.selectExpr(*edges.columns, f"{_OUTCOME} AS reason")
     tables = {"edges": edges.columns, "quarantine": checked.columns}
-    draft.split(checked, F.expr("if(reason IS NULL, 'edges', 'quarantine')"), tables, append=True)
+    destination = F.expr("if(reason IS NULL, 'edges', 'quarantine')")
+    draft.split(in_half_size_tasks(checked), destination, tables, append=True)
 
 
 def read_outcomes(store: Store) -> DataFrame:
     """Every row handled so far, with 'stored' or the reason for its rejection as ``outcome``."""
     stored = store.read("edges").withColumn("outcome", F.lit("stored"))
     return stored.unionByName(store.read("quarantine").withColumnRenamed("reason", "outcome"))
+
+
+def _by_start(graph: PropertyGraph, source: EdgeSource, rows: DataFrame, hubs: Hubs) -> DataFrame:
+    """Rows shuffled as the join with their start vertices needs them, unless it needs no shuffle.
+
+    Copies have the same start, so dropping them then takes no shuffle of its own.
+    """
+    if broadcast_by_spark(graph.vertices(source.start.label).select("key")):
+        return rows
+    key, start, end = map(quoted, (source.key, source.start.column, source.end.column))
+    return hubs.partition(rows, start, by=[key, start, end])

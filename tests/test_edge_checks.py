@@ -12,6 +12,7 @@ from edgewise.session import scoped_settings
 from edgewise.sources.films import FILM_SCHEMAS, film_graph
 from edgewise.sources.store import Draft, Store
 from edgewise.sources.tables import small_frame
+from edgewise.streaming.ingest import ingest_edges, read_outcomes
 from tests.helpers import assert_same_rows, physical_plan
 from tests.verify import JOBS, run_and_verify
 
@@ -117,6 +118,32 @@ def test_edges_keep_their_ids_and_types_whatever_their_columns_are_called(spark)
     assert_same_rows(store.read("edges"), graph.edges().collect())
 
 
+def test_a_stream_shuffles_links_once_per_end_and_no_text_ids(spark, tables, joins, shuffles):
+    JOBS["stream_link_ingest"](spark, tables)
+    assert sum("note" in columns for columns in shuffles) == (1 if joins == "broadcast" else 2)
+    assert not TEXTS & set().union(*shuffles)
+
+
+@pytest.mark.usefixtures("joins")
+def test_a_stream_handles_nulls_copies_and_shared_ids_in_any_batch(spark, tables, tmp_path):
+    JOBS["stream_link_ingest"](spark, tables, tmp_path / "output")
+    graph, store = film_graph(spark, tables), Store(spark, tmp_path / "output")
+    known_ids = [SOUND[0], NULL_ENDS[0], DANGLING[0], link(1, 3, 3)]
+    new, without_id = link(8, 1, 2), SOUND[4]
+    for links in ([*known_ids, new, new, without_id], []):
+        batch = small_frame(spark, links, FILM_SCHEMAS["links"])
+        with store.commit() as draft:
+            ingest_edges(graph, graph.source("CONNECTS_TO"), draft, batch)
+    outcomes = {"stored": [*SOUND, new, without_id], "null_end": NULL_ENDS, "dangling": DANGLING}
+    expected = [
+        (*edge, outcome)
+        for outcome, links in outcomes.items()
+        for edge in as_edges(spark, tables, links).collect()
+    ]
+    assert_same_rows(read_outcomes(store), expected)
+    assert store.read("edges").dtypes == as_edges(spark, tables, []).dtypes
+
+
 def test_half_size_tasks_follow_the_session_and_leave_it_alone(spark):
     size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     settings = {"spark.sql.shuffle.partitions": "30", size: "2k"}
